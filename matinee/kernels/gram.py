@@ -1,0 +1,86 @@
+"""Products of a sparse matrix whose rows arrive in batches, as sorted ``indices`` and their ``values``."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+
+from matinee.kernels.arrays import numbers, row_lists
+
+STRIPE_SCHEMA = "first_row int, places binary, sums binary"
+STRIPE_ROWS = 64
+
+_STRIPES = pa.schema({"first_row": pa.int32(), "places": pa.binary(), "sums": pa.binary()})
+_CELLS_PER_STEP = 1 << 22
+# A row that fills more than this share of the columns is cheaper to multiply as a dense one.
+_DENSE_SHARE = 1 / 8
+
+
+def _rows_by_length(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Row numbers, indices and values of groups of equally long rows, which NumPy can treat as matrices."""
+    lengths = numbers(pc.list_value_length(batch["indices"]))
+    starts = np.cumsum(lengths) - lengths
+    indices, values = (numbers(pc.list_flatten(batch[name])) for name in ("indices", "values"))
+    for length in np.unique(lengths).tolist():
+        rows = np.flatnonzero(lengths == length)
+        step = max(1, _CELLS_PER_STEP // (length * max(length, 128)))
+        for group in np.split(rows, range(step, len(rows), step)):
+            cells = starts[group, None] + np.arange(length)
+            yield group, indices[cells], values[cells]
+
+
+def _stripe(first_row: int, block: np.ndarray) -> pa.RecordBatch:
+    places = np.flatnonzero(block != 0).astype(np.int32)
+    return pa.record_batch([[first_row], [places.tobytes()], [block.ravel()[places].tobytes()]], _STRIPES)
+
+
+def partial_gram(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """This partition's share of the lower triangle of A'A, in stripes of rows."""
+    gram = np.zeros((size, size))
+    for batch in batches:
+        dense = []
+        for _, indices, values in _rows_by_length(batch):
+            if indices.shape[1] > _DENSE_SHARE * size:
+                dense.append(np.zeros((len(indices), size)))
+                np.put_along_axis(dense[-1], indices, values, axis=1)
+            else:
+                high, low = np.tril_indices(indices.shape[1])
+                places = indices[:, high].astype(np.intp) * size + indices[:, low]
+                np.add.at(gram.reshape(-1), places.ravel(), (values[:, high] * values[:, low]).ravel())
+        if dense:
+            rows = np.vstack(dense)
+            for first in range(0, size, STRIPE_ROWS):
+                end = first + STRIPE_ROWS
+                gram[first:end, :end] += rows[:, first:end].T @ rows[:, :end]
+    for first in range(0, size, STRIPE_ROWS):
+        yield _stripe(first, np.tril(gram[first : first + STRIPE_ROWS], first))
+
+
+def add_stripes(target: np.ndarray, stripes: pa.Table, first_row: int = 0) -> np.ndarray:
+    """Add stripes to a matrix whose top row is row ``first_row`` of the whole."""
+    for top, places, sums in zip(*(stripes[name] for name in _STRIPES.names)):
+        below = target[top.as_py() - first_row :].reshape(-1)
+        below[np.frombuffer(places.as_buffer(), np.int32)] += np.frombuffer(sums.as_buffer())
+    return target
+
+
+def sum_stripe(size: int, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the parts of one stripe as they arrive."""
+    total = np.zeros((STRIPE_ROWS, size))
+    for batch in parts:
+        first_row = batch["first_row"][0].as_py()
+        add_stripes(total, batch, first_row)
+    yield _stripe(first_row, total)
+
+
+def project(basis: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Multiply each row by a dense matrix, giving ``id`` and ``factors``."""
+    for batch in batches:
+        factors = np.zeros((len(batch), basis.value.shape[1]))
+        for rows, indices, values in _rows_by_length(batch):
+            factors[rows] = (values[:, None, :] @ basis.value[indices])[:, 0]
+        yield pa.record_batch({"id": batch["id"], "factors": row_lists(factors)})

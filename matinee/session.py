@@ -1,0 +1,33 @@
+"""The Spark session that the command line uses. Every function of the library also accepts your own."""
+
+from __future__ import annotations
+
+from pyspark import SparkConf
+from pyspark.sql import SparkSession
+
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Adaptive execution picks broadcasts by measured size and splits the partitions of hot join keys.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The legacy INT96 encoding has no min/max statistics, so time ranges could not skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streaming state has an entry per user and movie, which outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def get_session(app_name: str = "matinee") -> SparkSession:
+    """Return the running session, or start one with the recommended settings that the cluster leaves open."""
+    running = SparkSession.getActiveSession()
+    if running is not None:
+        return running
+    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    submitted = SparkConf()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if not submitted.contains(name):
+            spark.conf.set(name, value)
+    return spark

@@ -1,0 +1,55 @@
+"""Intermediate results, kept in the shared folder ``spark.checkpoint.dir`` so that they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from matinee.sources import storage
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured is None and not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="matinee-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """Make an empty folder in the shared folder. It is removed when the application ends."""
+    path = storage.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    system, location = storage.file_system(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame once for several readers, and cut its lineage."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+class RollingTable:
+    """The state of an iterative job. Only the latest copy is kept, so space does not grow with the iterations."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = new_folder(spark, purpose)
+        self._saves = 0
+
+    def save(self, state: DataFrame) -> DataFrame:
+        """Write the next state and return it. The frame that the previous call returned is void afterwards."""
+        previous, path = (storage.join(self._folder, f"state-{self._saves + step}") for step in (0, 1))
+        state.write.option("parquet.enable.dictionary", "false").parquet(path)
+        if self._saves:
+            system, location = storage.file_system(self._spark, previous)
+            system.delete(location, True)
+        self._saves += 1
+        return self._spark.read.schema(state.schema).parquet(path)

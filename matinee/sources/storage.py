@@ -1,0 +1,82 @@
+"""Paths, folder listings and small JSON documents, on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import json
+import math
+from datetime import date
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def join(folder: str, *names: str) -> str:
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def file_system(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds ``path``, and the path as it wants it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = file_system(spark, path)
+    return system.exists(location)
+
+
+def is_same(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two spellings, say a relative one and a URI, name one place."""
+    first, second = (system.makeQualified(at) for system, at in (file_system(spark, path), file_system(spark, other)))
+    return first.equals(second)
+
+
+def require(spark: SparkSession, path: str, what: str) -> None:
+    if not exists(spark, path):
+        raise FileNotFoundError(f"No {what} at {path}")
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it is missing."""
+    system, location = file_system(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def size_bytes(spark: SparkSession, path: str) -> int:
+    system, location = file_system(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def _jsonable(value: Any) -> Any:
+    if isinstance(value, dict):
+        return {key: _jsonable(item) for key, item in value.items()}
+    if isinstance(value, list | tuple):
+        return [_jsonable(item) for item in value]
+    if isinstance(value, float) and not math.isfinite(value):
+        return None
+    return value.isoformat() if isinstance(value, date) else value
+
+
+def write_text(spark: SparkSession, path: str, text: str, *, overwrite: bool = True) -> None:
+    system, location = file_system(spark, path)
+    stream = system.create(location, overwrite)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def write_json(spark: SparkSession, path: str, document: Any, *, overwrite: bool = True) -> None:
+    """Write a report or another small document as one JSON file. Dates become ISO text and NaN becomes null."""
+    write_text(spark, path, json.dumps(_jsonable(document), indent=2) + "\n", overwrite=overwrite)
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    system, location = file_system(spark, path)
+    stream = system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
