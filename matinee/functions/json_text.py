@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from matinee.functions.once import let
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
 
@@ -25,8 +27,7 @@ def _sole_value(text: Column | str, data_type: str) -> Column:
         intact = parsed["complete"] & parsed["damage"].isNull() & (F.size(parsed["content"]) == 1)
         return F.when(intact, parsed["content"])
 
-    # Passing the envelope through a lambda makes Spark parse it once rather than once per field.
-    return F.transform(F.array(envelope), content)[0]
+    return let(envelope, content)
 
 
 def parse_object(text: Column | str, fields: str) -> Column:

@@ -26,7 +26,7 @@ def as_utc(moment: datetime) -> datetime:
 
 def parse_utc(text: Column) -> Column:
     """Read an ISO time without zone as UTC; null if it is no real time."""
-    suffix = F.when(F.length(text) == _LENGTH_WITHOUT_SECONDS, ":00Z").otherwise("Z")
+    suffix = F.when(F.octet_length(text) == _LENGTH_WITHOUT_SECONDS, ":00Z").otherwise("Z")
     return F.concat(text, suffix).try_cast("timestamp")
 
 
@@ -39,7 +39,7 @@ def parse_iso(text: Column) -> Column:
     return (
         F.when(~text.rlike(_ISO_TIME), None)
         .when(sign.isin("+", "-"), F.timestamp_micros(F.unix_micros(wall_clock) - offset_micros))
-        .otherwise(parse_utc(F.replace(text, F.lit("Z"))))
+        .otherwise(parse_utc(F.substring_index(text, "Z", 1)))
     )
 
 

@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matinee.concurrency import together
 from matinee.operators import drift
 from matinee.sources import storage
 from matinee.sources.interactions import read_interactions
@@ -54,8 +55,10 @@ def check_drift(
     spark = recent.sparkSession
     baseline = _saved_histograms(spark, baseline_folder)
     compared = materialize(drift.compare(baseline, drift.histograms(drift.row_counts(recent))))
-    tests = sorted(records(drift.drift_tests(compared, level)), key=lambda test: test["test"])
-    (sizes,) = records(drift.side_sizes(compared))
+    tests, (sizes,) = together(
+        spark, lambda: records(drift.drift_tests(compared, level)), lambda: records(drift.side_sizes(compared))
+    )
+    tests.sort(key=lambda test: drift.DISTRIBUTIONS.index(test["distribution"]))
     messages = [test["message"] for test in tests if test["drift_detected"]]
     if messages:
         log.warning("Drift detected: %s", "; ".join(messages))

@@ -5,11 +5,13 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.concurrency import together
 from matinee.models import serving
 from matinee.models.store import open_models
 from matinee.operators import prediction_log, tracking
@@ -17,14 +19,14 @@ from matinee.operators.requests import REQUEST_SCHEMA, malformed_requests, valid
 from matinee.sources import storage
 from matinee.sources.logs import ZULU_TIME, log_writer, read_log
 from matinee.sources.scratch import materialize
-from matinee.sources.tables import local_frame
+from matinee.sources.tables import local_frame, read_for_parsing
 
 log = logging.getLogger(__name__)
 
 
 def screen_requests(spark: SparkSession, requests_path: str, logs_folder: str) -> DataFrame:
     """Validate a table of requests, and append the malformed ones with their reason to the 'malformed' log."""
-    requests = validate_requests(spark.read.schema(REQUEST_SCHEMA).parquet(requests_path))
+    requests = materialize(validate_requests(read_for_parsing(spark, requests_path, REQUEST_SCHEMA)))
     log_writer(malformed_requests(requests)).save(storage.join(logs_folder, "malformed"))
     return requests
 
@@ -63,10 +65,13 @@ def recommend_by_arm(
 
 def log_responses(events: DataFrame, logs_folder: str) -> None:
     """Append impression, watch, interaction and feedback events, told apart by ``event_type``, to their logs."""
-    for event_type, log_name in tracking.EVENT_LOGS.items():
+
+    def append(event_type: str, log_name: str) -> None:
         shaped = tracking.response_records(events.where(F.col("event_type") == event_type), event_type)
         log_writer(shaped).save(storage.join(logs_folder, log_name))
 
+    together(events.sparkSession, *(partial(append, *route) for route in tracking.EVENT_LOGS.items()))
+
 
 class Trace(NamedTuple):
     requests: DataFrame

@@ -5,11 +5,13 @@ from __future__ import annotations
 import time
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.concurrency import together
 from matinee.functions.times import utc_date
 from matinee.jobs import drift
 from matinee.models.evaluation import CUTOFFS, evaluate
@@ -24,7 +26,8 @@ from matinee.operators.joins import stack
 from matinee.operators.silver import quality_report
 from matinee.sources import storage
 from matinee.sources.interactions import read_interactions, read_pairs_table
-from matinee.sources.tables import local_frame, records
+from matinee.sources.scratch import materialize
+from matinee.sources.tables import records
 
 MODEL_TYPES = ("hybrid", "svd")
 
@@ -41,6 +44,17 @@ def describe_split(labelled: DataFrame) -> dict[str, Any]:
     return records(labelled.agg(F.count_if(trains).alias("n_train"), *sizes, *window))[0]
 
 
+def _check_data(interactions: DataFrame, baseline_folder: str, reports_folder: str) -> dict[str, Any]:
+    """Write the quality report and, if there is a baseline, the drift report."""
+    spark = interactions.sparkSession
+    (quality,) = records(quality_report(interactions, rated_rows(interactions)))
+    storage.write_json(spark, storage.join(reports_folder, "quality_report.json"), quality)
+    if not drift.has_baseline(spark, baseline_folder):
+        return {"quality": quality, "drift": None}
+    report_path = storage.join(reports_folder, "drift_report.json")
+    return {"quality": quality, "drift": drift.check_drift(interactions, baseline_folder, report_path)}
+
+
 def train(
     spark: SparkSession,
     data_path: str,
@@ -65,32 +79,39 @@ def train(
         raise ValueError(f"Unknown model type {model_type!r}; expected one of {MODEL_TYPES}")
     started = time.monotonic()
     interactions = read_interactions(spark, data_path)
-    rated = rated_rows(interactions)
-    (quality,) = records(quality_report(interactions, rated))
-    storage.write_json(spark, storage.join(reports_folder, "quality_report.json"), quality)
-    run: dict[str, Any] = {"quality": quality, "drift": None}
-    if drift.has_baseline(spark, baseline_folder):
-        report_path = storage.join(reports_folder, "drift_report.json")
-        run["drift"] = drift.check_drift(interactions, baseline_folder, report_path)
-
-    labelled = (splits.split_temporal if model_type == "svd" else splits.split_with_validation)(rated, test_share)
+    split = splits.split_temporal if model_type == "svd" else splits.split_with_validation
+    labelled = split(rated_rows(interactions), test_share)
     training = labelled.where(F.col("split") != "test")
-    run["split"] = describe_split(labelled)
-    if not run["split"]["n_train"]:
+    if training.isEmpty():
         raise ValueError(f"{data_path} has too few rated rows to train on")
-    if model_type == "svd":
-        model = fit_svd(training, svd).model
-    else:
-        fit = fit_hybrid(training, hybrid)
-        model, run["epochs"], run["best_validation_rmse"] = fit.model, fit.history, fit.best_validation_rmse
-    card = replace(model.card, model_version=model_version, training_commit=training_commit)
-    save_model(replace(model, card=card), model_path)
 
+    def fit_and_save() -> dict[str, Any]:
+        fit = fit_svd(training, svd) if model_type == "svd" else fit_hybrid(training, hybrid)
+        card = replace(fit.model.card, model_version=model_version, training_commit=training_commit)
+        save_model(replace(fit.model, card=card), model_path)
+        return fit.diagnostics()
+
+    checks, diagnostics, sizes = together(
+        spark,
+        lambda: _check_data(interactions, baseline_folder, reports_folder),
+        fit_and_save,
+        lambda: describe_split(labelled),
+    )
     saved = load_model(spark, model_path)
-    run["model"] = {**saved.describe(), "size_mib": storage.size_bytes(spark, model_path) / BYTES_PER_MIB}
-    run["evaluation"] = records(evaluate(saved, splits.rows_of(labelled, "test"), cutoffs))
-    drift.save_baseline(training, baseline_folder)
-    run["seconds"] = time.monotonic() - started
+    metrics, description, _ = together(
+        spark,
+        lambda: records(evaluate(saved, splits.rows_of(labelled, "test"), cutoffs)),
+        saved.describe,
+        lambda: drift.save_baseline(training, baseline_folder),
+    )
+    run = {
+        **checks,
+        "split": sizes,
+        "model": {**description, "size_mib": storage.size_bytes(spark, model_path) / BYTES_PER_MIB},
+        "fit": diagnostics,
+        "evaluation": metrics,
+        "seconds": time.monotonic() - started,
+    }
     storage.write_json(spark, storage.join(reports_folder, "training_report.json"), run)
     return run
 
@@ -104,21 +125,6 @@ def train_neural(
     return history
 
 
-def report_evaluation(
-    models: Sequence[Recommender], test: DataFrame, report_path: str, cutoffs: Sequence[int] = CUTOFFS
-) -> DataFrame:
-    """Evaluate models on the same ratings, and write the metrics with each model's description as JSON."""
-    metrics = stack(
-        [
-            evaluate(model, test, cutoffs).withColumn("model_version", F.lit(model.card.model_version).cast("string"))
-            for model in models
-        ]
-    )
-    report = {"models": [model.describe() for model in models], "evaluation": records(metrics)}
-    storage.write_json(test.sparkSession, report_path, report)
-    return local_frame(test.sparkSession, report["evaluation"], metrics.schema)
-
-
 def evaluate_versions(
     spark: SparkSession,
     models_folder: str,
@@ -128,7 +134,15 @@ def evaluate_versions(
     versions: Sequence[str] = ("default",),
     cutoffs: Sequence[int] = CUTOFFS,
 ) -> DataFrame:
-    """Measure the error, precision and recall of saved models on a table of later ratings."""
-    saved = open_models(spark, models_folder, store_content=True)
+    """Measure error, precision and recall of saved models on later ratings, and report them with each model's sizes."""
+    saved, test = open_models(spark, models_folder, store_content=True), read_pairs_table(spark, ratings_path)
     models = [saved.load(version) for version in versions]
-    return report_evaluation(models, read_pairs_table(spark, ratings_path), report_path, cutoffs)
+
+    def measured(model: Recommender) -> DataFrame:
+        version = F.lit(model.card.model_version).cast("string")
+        return materialize(evaluate(model, test, cutoffs).withColumn("model_version", version))
+
+    metrics = stack(together(spark, *(partial(measured, model) for model in models)))
+    report = {"models": together(spark, *(model.describe for model in models)), "evaluation": records(metrics)}
+    storage.write_json(spark, report_path, report)
+    return metrics

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.concurrency import together
 from matinee.functions.times import last_complete_week
 from matinee.operators import watch_through
 from matinee.operators.watch_through import WatchRule
@@ -42,24 +43,25 @@ def report_watch_through(
     )
     events = requests.select("event_type", "ts").union(watches.select("event_type", "ts"))
     plausible = watch_through.is_plausible()
-    rows_dropped, watch_rows = events.agg(
-        F.count("*") - F.count_if(plausible), F.count_if(plausible & (F.col("event_type") == "watch"))
-    ).first()
+    census = events.agg(F.count("*") - F.count_if(plausible), F.count_if(plausible & (F.col("event_type") == "watch")))
+    labelled, (rows_dropped, watch_rows), unreadable = together(
+        spark,
+        lambda: materialize(watch_through.attribute_all(requests, watches, rule)),
+        census.first,
+        lambda: sum(map(bronze.count_unreadable, _SIDES)),
+    )
     if not watch_rows:
         raise ValueError(f"{bronze_folder} has no watch events")
-    labelled = materialize(watch_through.attribute_all(requests, watches, rule))
     if labelled.isEmpty():
         raise ValueError(f"{bronze_folder} has no request that recommended a movie")
 
-    labelled.write.mode("overwrite").option("timeZone", "UTC").csv(
-        detail_path, header=True, escape='"', timestampFormat=ZONELESS_TIME
+    detail = labelled.write.mode("overwrite").options(header=True, escape='"', timeZone="UTC")
+    summary, _ = together(
+        spark, lambda: watch_through.summarize(labelled), lambda: detail.csv(detail_path, timestampFormat=ZONELESS_TIME)
     )
-    unreadable = sum(map(bronze.count_unreadable, _SIDES))
     if unreadable:
         log.warning("Skipped %d unreadable files in %s", unreadable, bronze_folder)
-    return watch_through.summarize(labelled).selectExpr(
-        "*", f"{rows_dropped}L AS rows_dropped", f"{unreadable}L AS unreadable_files"
-    )
+    return summary.selectExpr("*", f"{rows_dropped}L AS rows_dropped", f"{unreadable}L AS unreadable_files")
 
 
 def publish_weekly_watch_through(

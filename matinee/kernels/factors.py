@@ -60,11 +60,15 @@ class FactorLearner:
             errors = batch["rating"] - self._unclipped(*own, batch).clip(*TRAINING_RANGE)
             squared_error += float(errors @ errors)
 
-            _, row_numbers, counts = np.unique(rows, return_inverse=True, return_counts=True)
-            rate = rates[counts[row_numbers] - 1].reshape(2, -1)
-            updates = own[::-1] * (rate * errors)[:, :, None]
-            updates[:, :, 0] = rate * errors
-            own *= (rate * self.regularization)[:, :, None]
-            updates -= own
-            add_rows(vectors, rows, updates.clip(-MAX_UPDATE, MAX_UPDATE, out=updates))
+            _, firsts, row_numbers, counts = np.unique(rows, return_index=True, return_inverse=True, return_counts=True)
+            rate = rates[counts[row_numbers] - 1].reshape(2, -1, 1)
+            updates = own[::-1] * errors[:, None]
+            updates[:, :, 0] = errors
+            updates -= self.regularization * own
+            updates *= rate
+            own += updates.clip(-MAX_UPDATE, MAX_UPDATE, out=updates)
+            # Assigning is much faster than accumulating, which only a vector's further visits need.
+            vectors[rows[firsts]] = own.reshape(len(rows), -1)[firsts]
+            further = np.delete(np.arange(len(rows)), firsts)
+            add_rows(vectors, rows[further], updates.reshape(len(rows), -1)[further])
         return squared_error

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -11,8 +12,9 @@ from pyarrow.fs import FileSystem
 _BLOCK_BYTES = 8 << 20
 
 
-def _sha256(uri: str) -> str:
-    system, path = FileSystem.from_uri(uri)
+def _sha256(location: str) -> str:
+    # Hadoop names a file without escapes, and has its own scheme for S3.
+    system, path = FileSystem.from_uri(quote(location, safe=":/@").replace("s3a://", "s3://", 1))
     digest = hashlib.sha256()
     with system.open_input_stream(path, compression=None) as stream:
         while block := stream.read(_BLOCK_BYTES):

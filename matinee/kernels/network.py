@@ -18,12 +18,18 @@ Layers = list[tuple[np.ndarray, np.ndarray]]
 
 
 def _adam_step(gradient: np.ndarray, first: np.ndarray, second: np.ndarray, rate: float) -> np.ndarray:
-    """Update both moments in place and return the step to subtract."""
+    """Update both moments, which are kept as decayed sums, in place, and return the step to subtract."""
     # The tiny offset keeps idle moments from decaying into subnormal numbers, which are very slow.
     gradient = gradient + 1e-15
-    first += (1 - _FIRST_DECAY) * (gradient - first)
-    second += (1 - _SECOND_DECAY) * (gradient * gradient - second)
-    return rate * first / (np.sqrt(second) + _EPSILON)
+    first *= _FIRST_DECAY
+    first += gradient
+    second *= _SECOND_DECAY
+    second += np.square(gradient, out=gradient)
+    step = np.sqrt(second, out=gradient)
+    step += _EPSILON / math.sqrt(1 - _SECOND_DECAY)
+    np.divide(first, step, out=step)
+    step *= rate * (1 - _FIRST_DECAY) / math.sqrt(1 - _SECOND_DECAY)
+    return step
 
 
 @dataclass(frozen=True)

@@ -57,6 +57,7 @@ class FactorRanker:
         self.movie_ids = movies["movie_id"].combine_chunks()
         self.movies = movie_vectors(movies)
         self.prepare(movies)
+        self.columns = np.ascontiguousarray(self.movies.T)
 
     def prepare(self, movies: pa.Table) -> None:
         """Take whatever else is needed from the sorted movies."""
@@ -67,7 +68,7 @@ class FactorRanker:
         return scores
 
     def scores(self, users: pa.RecordBatch) -> np.ndarray:
-        return self.without_nan(user_vectors(users, self.global_mean) @ self.movies.T)
+        return self.without_nan(user_vectors(users, self.global_mean) @ self.columns)
 
     def shortlist(self, users: pa.RecordBatch, n: int) -> Shortlist:
         return shortlist(self.scores(users), n)
@@ -123,7 +124,7 @@ class HybridRanker(FactorRanker):
     def _add_closeness(self, scores: np.ndarray, weight: float, preferred: np.ndarray, values: np.ndarray) -> None:
         term = preferred[:, None] - values
         np.abs(term, out=term)
-        np.minimum(term, CLOSENESS_RANGE, out=term)
+        term.clip(0, CLOSENESS_RANGE, out=term)
         term -= CLOSENESS_RANGE
         term *= self.content_weight * weight / CLOSENESS_RANGE
         scores -= term
@@ -133,7 +134,7 @@ class HybridRanker(FactorRanker):
         weights = np.zeros((len(users), len(self.genres)))
         rows, columns, found = _positions(users["favourites"], favourites.field("genre"), self.genres)
         weights[rows, columns] = numbers(favourites.field("weight"))[found]
-        scores = np.hstack([user_vectors(users, self.global_mean), weights]) @ self.movies.T
+        scores = np.hstack([user_vectors(users, self.global_mean), weights]) @ self.columns
 
         quality = numbers(users["quality_pref"].fill_null(DEFAULT_QUALITY_PREF))
         popularity = numbers(users["popularity_pref"].fill_null(DEFAULT_POPULARITY_PREF))

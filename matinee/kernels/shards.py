@@ -40,7 +40,7 @@ class Learner(Protocol):
         """Update the vectors in place by one pass over the examples; returns the sum of squared errors met."""
 
 
-def _example_type(learner: Learner) -> np.dtype:
+def example_type(learner: Learner) -> np.dtype:
     return np.dtype(
         [("user", "i4"), ("movie", "i4"), ("fits", "i4"), ("rating", "f4"), ("inputs", "f4", (learner.n_inputs,))]
     )
@@ -50,7 +50,7 @@ def pack_shard(learner: Learner, rows: pa.Table) -> pa.Table:
     """Number a shard's vectors as ``slot``, and turn its rows into binary pieces that refer to those numbers."""
     rows = rows.sort_by([("row_key", "ascending"), ("rating", "ascending")]).combine_chunks()
     users, movies = (rows[name].chunk(0).dictionary_encode() for name in ("user_id", "movie_id"))
-    examples = np.empty(len(rows), _example_type(learner))
+    examples = np.empty(len(rows), example_type(learner))
     examples["user"] = numbers(users.indices)
     examples["movie"] = numbers(movies.indices) + len(users.dictionary)
     examples["fits"], examples["rating"] = numbers(rows["fits"]), numbers(rows["rating"])
@@ -96,7 +96,7 @@ def train_shard(
     """
     replicas, earlier_reports = _split_state(state)
     replicas, shard = replicas.sort_by("slot"), replicas["shard"][0].as_py()
-    examples = np.frombuffer(b"".join(pieces.sort_by("piece")["examples"].to_pylist()), _example_type(learner))
+    examples = np.frombuffer(b"".join(pieces.sort_by("piece")["examples"].to_pylist()), example_type(learner))
     fitting, held_out = examples[examples["fits"] == 1], examples[examples["fits"] == 0]
     reports = []
     if epochs_done:

@@ -9,6 +9,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.concurrency import together
 from matinee.functions.ratings import MAX_STARS, MIN_STARS
 from matinee.kernels.factors import FactorLearner
 from matinee.models.recommenders import CONTENT_WEIGHT, Content, HybridModel, ModelCard
@@ -54,10 +55,9 @@ class HybridFit(NamedTuple):
     model: HybridModel
     history: list[dict[str, Any]]
 
-    @property
-    def best_validation_rmse(self) -> float | None:
-        errors = (epoch["validation_rmse"] for epoch in self.history)
-        return min((error for error in errors if error is not None), default=None)
+    def diagnostics(self) -> dict[str, Any]:
+        errors = [epoch["validation_rmse"] for epoch in self.history if epoch["validation_rmse"] is not None]
+        return {"best_validation_rmse": min(errors, default=None), "epochs": self.history}
 
 
 def _root(mean_square: float | None) -> float | None:
@@ -75,7 +75,6 @@ def _descend(trainer: ShardedTrainer, settings: HybridSettings) -> None:
         if stalled >= settings.patience:
             slower = trainer.learner.learning_rate * settings.rate_decay
             trainer.learner, stalled = replace(trainer.learner, learning_rate=slower), 0
-    trainer.validate()
 
 
 def fit_hybrid(training: DataFrame, settings: HybridSettings = HybridSettings()) -> HybridFit:
@@ -86,14 +85,13 @@ def fit_hybrid(training: DataFrame, settings: HybridSettings = HybridSettings())
     """
     fits = F.col("split") == "fit"
     fitting = training.where(fits)
-    (mean,) = fitting.agg(F.avg("rating")).first()
+    spark = training.sparkSession
+    content, (mean,) = together(spark, Content.of(training, seen=fitting).stored, fitting.agg(F.avg("rating")).first)
     if mean is None:
         raise ValueError("There are no rated rows to train on")
-    content = Content.of(training, seen=fitting).stored()
     validation = mark_known(training.where(~fits), fitting).where("known").drop("known")
     offset = mean + settings.content_weight * F.col("content_score")
     examples = materialize(examples_of(content.score(fitting.unionByName(validation)), F.array(offset), fits))
-    (baseline_mse,) = examples.where(~F.col("fits")).agg(F.avg((F.col("rating") - mean) ** 2)).first()
 
     learner = FactorLearner(
         settings.n_factors,
@@ -106,7 +104,9 @@ def fit_hybrid(training: DataFrame, settings: HybridSettings = HybridSettings())
     progress = 1 - (1 - settings.learning_rate) ** min(settings.epochs_per_merge, settings.n_epochs)
     trainer = ShardedTrainer(examples, learner, progress, settings.sharding, settings.seed)
     _descend(trainer, settings)
-    parameters = trainer.vectors().selectExpr(
+    baseline = examples.where(~F.col("fits")).agg(F.avg((F.col("rating") - mean) ** 2))
+    vectors, (baseline_mse,), _ = together(spark, trainer.vectors, baseline.first, trainer.validate)
+    parameters = vectors.selectExpr(
         "entity_type", "entity_id", "vector[0] AS bias", f"slice(vector, 2, {settings.n_factors}) AS factors"
     )
 

@@ -48,8 +48,9 @@ class NeuralModel:
 
     def predict(self, interactions: DataFrame, *kept: str) -> DataFrame:
         """The ``kept`` columns, whether both ids are ``known``, and if so the unclipped ``predicted`` rating."""
-        inputs = F.concat("user_vector", "movie_vector", self.encoders.metadata_vector()).cast("array<float>")
-        encoded = attach(interactions, self.embeddings, "vector").select(*kept, inputs.alias("inputs"))
+        metadata = self.encoders.metadata_vector(interactions)
+        inputs = F.concat("user_vector", "movie_vector", metadata).cast("array<float>").alias("inputs")
+        encoded = attach(interactions, self.embeddings, "vector").select(*kept, inputs)
         schema = encoded.drop("inputs").withColumn("predicted", F.lit(None).cast("double")).schema
         scored = encoded.mapInArrow(partial(score_batches, self.network, self.weights), schema)
         return scored.select(*kept, F.isnotnull("predicted").alias("known"), "predicted")
@@ -87,7 +88,7 @@ class NeuralFit(NamedTuple):
 def fit_neural(rated: DataFrame, settings: NeuralSettings = NeuralSettings()) -> NeuralFit:
     """Fit encoders and network to the rated rows. Shards run Adam on their own rows and merge after each epoch."""
     encoders = fit_encoders(rated)
-    examples = materialize(examples_of(rated, encoders.metadata_vector(), F.lit(True)))
+    examples = materialize(examples_of(rated, encoders.metadata_vector(rated), F.lit(True)))
     mean, variance = examples.agg(F.avg("rating"), population_variance(F.col("rating"))).first()
     network = NetworkLearner(
         width=settings.embedding_width,

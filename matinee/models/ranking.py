@@ -44,10 +44,8 @@ class Catalogue:
         self._movies = movies
         self._make_ranker = make_ranker
         first_block = movies.limit(movies_per_block + 1).toArrow()
-        if len(first_block) > movies_per_block:
-            self._blocks = _count_buckets(movies, movies_per_block)
-        else:
-            self._blocks = min(len(first_block), 1)
+        self.size = len(first_block) if len(first_block) <= movies_per_block else movies.count()
+        self._blocks = math.ceil(self.size / movies_per_block)
         if self._blocks == 1:
             self._only_block = movies.sparkSession.sparkContext.broadcast(first_block.combine_chunks())
 
@@ -120,6 +118,6 @@ def approximate_catalogue(
 
 def ranked_rows(lists: DataFrame) -> DataFrame:
     """One row per user and ``rank`` from 1, with ``movie_id`` and, if the lists have scores, ``score``."""
-    rows = lists.select("*", F.posexplode("movies").alias("place", "movie_id"))
-    score = [F.get("scores", "place").alias("score")] if "scores" in lists.columns else []
-    return rows.select("user_id", (F.col("place") + 1).alias("rank"), "movie_id", *score)
+    parallel = {"movie_id": "movies"} | ({"score": "scores"} if "scores" in lists.columns else {})
+    entries = F.arrays_zip(*(F.col(source).alias(name) for name, source in parallel.items()))
+    return lists.select("user_id", F.posexplode(entries)).selectExpr("user_id", "pos + 1 AS rank", "col.*")

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.concurrency import together
 from matinee.functions.numbers import dot
 from matinee.functions.ratings import clip_to_scale
 from matinee.kernels.ranking import FactorRanker, HybridRanker
 from matinee.models.ranking import MOVIES_PER_BLOCK, Catalogue, approximate_catalogue
 from matinee.operators import profiles
-from matinee.operators.joins import lookup, side_by_side
+from matinee.operators.cleaning import with_both_ids
+from matinee.operators.joins import broadcast_if_small, lookup, side_by_side
 from matinee.operators.ordering import leaders
 from matinee.operators.requests import DEFAULT_LIST_LENGTH
 from matinee.sources.interactions import PAIR
@@ -42,51 +44,66 @@ def _as_list(ranked: DataFrame, column: str) -> Column:
 
 @dataclass(frozen=True, kw_only=True)
 class Recommender(ABC):
-    """``users`` and ``movies`` hold an id, ``bias`` and ``factors``; ``popular`` holds ``rank`` and ``movie_id``."""
+    """``users`` and ``movies`` hold an id, ``bias`` and ``factors``; ``popular`` holds ``rank`` and ``movie_id``.
+
+    A ``long_lived`` model stores what it knows about its users on first use, which pays if it answers many batches.
+    """
 
     card: ModelCard
     users: DataFrame
     movies: DataFrame
     popular: DataFrame
     movies_per_block: int = MOVIES_PER_BLOCK
+    long_lived: bool = False
 
+    @property
     @abstractmethod
-    def _rank(self, users: DataFrame) -> DataFrame:
-        """The lists of rows of ``self.users`` that have a length ``n``."""
+    def _catalogue(self) -> Catalogue: ...
 
     @abstractmethod
     def cold_start(self, users: DataFrame, longest: int) -> DataFrame:
         """Lists of length ``n``, which is at most ``longest``, for users about whom nothing is known."""
 
-    def _with_offset(self, pairs: DataFrame) -> DataFrame:
-        return pairs.withColumn("_offset", F.lit(0.0))
+    def _ranking_inputs(self) -> DataFrame:
+        """The users with everything that the catalogue needs to rank for them."""
+        return self.users
+
+    @cached_property
+    def _audience(self) -> DataFrame:
+        return materialize(self._ranking_inputs()) if self.long_lived else self._ranking_inputs()
+
+    def _scored(self, pairs: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+        """Join the parameters to the pairs and add the unclipped ``_score``, which is null for an unknown id."""
+        score = self.card.global_mean + F.expr("_user_bias + _movie_bias") + dot("_user_factors", "_movie_factors")
+        return lookup(lookup(pairs, users, "user_id"), movies, "movie_id").withColumn("_score", score)
 
-    def predict(self, pairs: DataFrame, *kept: str) -> DataFrame:
+    def predict(self, pairs: DataFrame, *details: str) -> DataFrame:
         """Add ``predicted`` stars and whether both ids are ``known``. If not, or for NaN, the mean is predicted."""
-        movies = self.movies.selectExpr("movie_id", "bias AS _movie_bias", "factors AS _movie_factors")
         users = self.users.selectExpr("user_id", "bias AS _user_bias", "factors AS _user_factors")
-        mean, score = F.lit(self.card.global_mean), F.col("_score")
-        scored = lookup(lookup(self._with_offset(pairs), users, "user_id"), movies, "movie_id").withColumn(
-            "_score", mean + F.expr("_user_bias + _movie_bias + _offset") + dot("_user_factors", "_movie_factors")
+        movies = self.movies.selectExpr("movie_id", "bias AS _movie_bias", "factors AS _movie_factors")
+        score = F.col("_score")
+        predicted = F.when(score.isNull() | F.isnan(score), self.card.global_mean).otherwise(clip_to_scale(score))
+        return self._scored(pairs, users, movies).select(
+            *pairs.columns, score.isNotNull().alias("known"), predicted.alias("predicted"), *details
         )
-        predicted = F.when(score.isNull() | F.isnan(score), mean).otherwise(clip_to_scale(score))
-        return scored.select(*pairs.columns, score.isNotNull().alias("known"), predicted.alias("predicted"), *kept)
 
     def top_movies(self, n: int = DEFAULT_LIST_LENGTH, among: DataFrame | None = None) -> DataFrame:
         """The ``n`` best ``movies`` and their ``scores`` for every user of the model, or for those ``among`` some."""
-        users = self.users if among is None else self.users.join(among, "user_id", "left_semi")
-        return self._rank(users.withColumn("n", F.lit(n)))
+        users = self._audience if among is None else self._audience.join(among, "user_id", "left_semi")
+        return self._catalogue.rank(users.withColumn("n", F.lit(n)))
 
     def unknown(self, users: DataFrame) -> DataFrame:
         """Those of some distinct users whom the model does not know."""
-        return users.join(self.users, "user_id", "left_anti")
+        return lookup(users, self.users.select("user_id"), "user_id", "left_anti")
 
     def recommend(self, users: DataFrame, longest: int) -> DataFrame:
         """``movies`` for distinct users who each want ``n`` of them, at most ``longest``, ``known`` or not."""
-        users = materialize(users.select("user_id", "n"))
-        personal = self._rank(self.users.join(users, "user_id")).selectExpr("user_id", "true AS known", "movies")
-        general = self.cold_start(self.unknown(users), longest).selectExpr("user_id", "false AS known", "movies")
-        return personal.unionByName(general)
+        users = users.select("user_id", "n")
+        personal = self._catalogue.rank(self._audience.join(users, "user_id"))
+        general = self.cold_start(self.unknown(users), longest)
+        return personal.selectExpr("user_id", "true AS known", "movies").union(
+            general.selectExpr("user_id", "false AS known", "movies")
+        )
 
     def popular_list(self) -> Column:
         return _as_list(self.popular, "movie_id")
@@ -99,8 +116,8 @@ class Recommender(ABC):
 
     def describe(self) -> dict[str, Any]:
         """The model's version, type, hyperparameters and sizes."""
-        (sizes,) = records(side_by_side(*(rows.agg(F.count("*").alias(name)) for name, rows in self._counted().items())))
-        return {**vars(self.card), **sizes}
+        counts = (rows.agg(F.count("*").alias(name)) for name, rows in self._counted().items())
+        return {**vars(self.card), **records(side_by_side(*counts))[0]}
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -111,9 +128,6 @@ class SvdModel(Recommender):
     def _catalogue(self) -> Catalogue:
         return Catalogue(self.movies, partial(FactorRanker, global_mean=self.card.global_mean), self.movies_per_block)
 
-    def _rank(self, users: DataFrame) -> DataFrame:
-        return self._catalogue.rank(users)
-
     def approximate_top_movies(self, n: int = DEFAULT_LIST_LENGTH, recall: float = 0.97) -> DataFrame:
         """Like :meth:`top_movies`, but finding only about ``recall`` of the best, by scoring few of the movies."""
         mean = self.card.global_mean
@@ -121,7 +135,7 @@ class SvdModel(Recommender):
         return catalogue.rank(self.users.withColumn("n", F.lit(n)))
 
     def cold_start(self, users: DataFrame, longest: int) -> DataFrame:
-        """A draw from the popular movies that depends only on the user's id. A pool too small to draw from stays whole."""
+        """A draw from the popular movies that depends only on the user's id; all of them if they are too few."""
         pool = F.col("pool")
         lots = F.transform(pool, lambda movie: F.struct(F.xxhash64("user_id", movie), movie.alias("movie_id")))
         drawn = F.when(F.size(pool) > F.col("n"), F.slice(F.sort_array(lots)["movie_id"], 1, F.col("n")))
@@ -138,15 +152,18 @@ class Content:
 
     @classmethod
     def of(cls, interactions: DataFrame, seen: DataFrame | None = None) -> Content:
-        history = profiles.seen_pairs(interactions if seen is None else seen)
+        history = with_both_ids(interactions if seen is None else seen).select(*PAIR)
         return cls(profiles.user_profiles(interactions), profiles.movie_features(interactions), history)
 
     def stored(self) -> Content:
         """Compute profiles and features once, for work that reads them several times."""
-        return replace(self, profiles=materialize(self.profiles), features=materialize(self.features))
+        steps = (partial(materialize, table) for table in (self.profiles, self.features))
+        return Content(*together(self.seen.sparkSession, *steps), self.seen)
 
     def score(self, pairs: DataFrame) -> DataFrame:
-        return profiles.with_content_score(pairs, self.profiles, self.features)
+        """Add the content score and its terms to any pairs."""
+        with_taste = lookup(pairs, profiles.as_taste(self.profiles), "user_id")
+        return profiles.with_content_score(lookup(with_taste, profiles.as_traits(self.features), "movie_id"))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -182,15 +199,19 @@ class HybridModel(Recommender):
         )
         return Catalogue(self._candidates, ranker, self.movies_per_block)
 
-    def _rank(self, users: DataFrame) -> DataFrame:
-        # Pairs are distinct and only candidates are kept, so no user's list can outgrow the catalogue.
-        seen = lookup(self.content.seen.select(*PAIR), self._candidates.select("movie_id"), "movie_id", "left_semi")
-        excluded = seen.where(F.lit(self.exclude_seen)).groupBy("user_id").agg(F.collect_list("movie_id").alias("seen"))
-        described = users.join(self.content.profiles, "user_id", "left").join(excluded, "user_id", "left")
-        return self._catalogue.rank(described.select("*", self._noise_key("user_id")))
+    def _ranking_inputs(self) -> DataFrame:
+        candidates = broadcast_if_small(self._candidates.select("movie_id"), self._catalogue.size)
+        seen = lookup(self.content.seen.where(F.lit(self.exclude_seen)), candidates, "movie_id", "left_semi")
+        # A set of candidates cannot outgrow the catalogue, however many rows its user has.
+        excluded = seen.groupBy("user_id").agg(F.collect_set("movie_id").alias("seen"))
+        described = self.users.join(self.content.profiles, "user_id", "left").join(excluded, "user_id", "left")
+        return described.select("*", self._noise_key("user_id"))
 
-    def _with_offset(self, pairs: DataFrame) -> DataFrame:
-        return self.content.score(pairs).withColumn("_offset", self.content_weight * F.col("content_score"))
+    def _scored(self, pairs: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+        users = users.join(profiles.as_taste(self.content.profiles), "user_id", "left")
+        movies = movies.join(profiles.as_traits(self.content.features), "movie_id", "left")
+        scored = profiles.with_content_score(super()._scored(pairs, users, movies))
+        return scored.withColumn("_score", F.col("_score") + self.content_weight * F.col("content_score"))
 
     def explain(self, pairs: DataFrame) -> DataFrame:
         """Add the prediction and ``matching_genres``, the movie's genres that are among the user's favourites."""
@@ -204,8 +225,9 @@ class HybridModel(Recommender):
         return listed.selectExpr("user_id", "best.movie_id AS movies", "best.popularity AS scores")
 
     def tables(self) -> dict[str, DataFrame]:
-        return {**super().tables(), **vars(self.content)}
+        return {**super().tables(), **vars(self.content), "seen": self.content.seen.distinct()}
 
     def _counted(self) -> dict[str, DataFrame]:
         with_genres = self.content.profiles.where(F.isnotnull("favourites"))
-        return {**super()._counted(), "n_user_profiles": with_genres, "n_movies_with_features": self._candidates}
+        described = self.movies.join(self.content.features, "movie_id", "left_semi")
+        return {**super()._counted(), "n_user_profiles": with_genres, "n_movies_with_features": described}

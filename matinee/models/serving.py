@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.concurrency import together
 from matinee.functions.arms import assign_arm
 from matinee.functions.times import utc_date
 from matinee.models.recommenders import ModelCard, Recommender
@@ -43,18 +45,19 @@ def answer_by_arm(requests: DataFrame, models: Mapping[str, Recommender]) -> Dat
     """Answer the accepted requests from the model of each user's arm, named in ``model``; a lone model serves all."""
     arm = assign_arm("user_id") if len(models) > 1 else F.lit(next(iter(models)))
     routed = requests.where("accepted").withColumn("model", arm)
-    wishes = materialize(_longest_wishes(routed))
-    lists = [model.recommend(wishes.where(arm == name), MAX_LIST_LENGTH) for name, model in models.items()]
-    return _hand_out(routed, materialize(stack(lists)))
+    wishes = _longest_wishes(routed)
+    rankings = (partial(model.recommend, wishes.where(arm == name), MAX_LIST_LENGTH) for name, model in models.items())
+    return _hand_out(routed, materialize(stack(together(requests.sparkSession, *rankings))))
 
 
 def prediction_records(answers: DataFrame, card: ModelCard, run_id: str) -> DataFrame:
-    """A prediction-log record per answer, with its day ``dt``.
+    """A prediction-log record per answer, with its day ``dt``, arranged so that a day gets few files of even size.
 
     ``request_id`` is derived from the run and the request number, so a repeated task writes the same id again.
     """
     digest = F.md5(F.concat_ws("/", F.lit(run_id), "request_no"))
-    return answers.where("accepted").select(
+    by_day = answers.where("accepted").withColumn("dt", utc_date("ts")).hint("rebalance", "dt")
+    return by_day.select(
         F.regexp_replace(digest, "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5").alias("request_id"),
         "request_no",
         "ts",
@@ -63,7 +66,7 @@ def prediction_records(answers: DataFrame, card: ModelCard, run_id: str) -> Data
         F.expr("int(NULL) AS latency_ms"),
         F.lit(card.model_version or "unknown").alias("model_version"),
         F.lit("unknown" if card.training_commit is None else card.training_commit).alias("pipeline_git_commit"),
-        utc_date("ts").alias("dt"),
+        "dt",
     )
 
 

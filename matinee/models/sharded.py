@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from matinee.concurrency import together
 from matinee.kernels import shards
 from matinee.kernels.arrays import row_lists, unpack_rows
 from matinee.kernels.shards import Learner
@@ -71,7 +72,9 @@ def assign_shards(examples: DataFrame, n_rows: int, n_shards: int) -> DataFrame:
 class ShardedTrainer:
     """Trains a learner on stored :func:`examples_of`. ``progress_per_example`` is the r of the merge rule."""
 
-    def __init__(self, examples: DataFrame, learner: Learner, progress_per_example: float, sharding: Sharding, seed: int):
+    def __init__(
+        self, examples: DataFrame, learner: Learner, progress_per_example: float, sharding: Sharding, seed: int
+    ):
         self.learner = learner
         self.history: dict[int, Epoch] = {}
         self._seed = seed
@@ -89,8 +92,10 @@ class ShardedTrainer:
             )
         )
         pieces = packed.where(F.isnotnull("examples")).selectExpr("shard AS owner", "slot AS piece", "examples")
-        self._pieces = materialize(pieces)
-        self._replicas = materialize(self._weigh(packed.where(F.isnull("examples")), progress_per_example))
+        replicas = self._weigh(packed.where(F.isnull("examples")), progress_per_example)
+        self._pieces, self._replicas = together(
+            packed.sparkSession, lambda: materialize(pieces), lambda: materialize(replicas)
+        )
         self._state = self._replicas.selectExpr(
             "shard", "slot", "key", "share", "gain", "binary(NULL) AS vector", "CAST(NULL AS array<double>) AS report"
         )

@@ -92,8 +92,8 @@ def verify_model(spark: SparkSession, path: str) -> bool:
     """Whether a model loads, every value of it can be read, and it has at least one user and one movie."""
     try:
         tables = load_model(spark, path).tables()
-        digests = stack([table.select(F.lit(name).alias("part"), F.xxhash64("*").alias("digest")) for name, table in tables.items()])
-        readable = {part for part, _ in digests.groupBy("part").agg(F.bit_xor("digest")).collect()}
+        digests = [table.selectExpr(f"'{name}' AS part", "xxhash64(*) AS digest") for name, table in tables.items()]
+        readable = {part for part, _ in stack(digests).groupBy("part").agg(F.bit_xor("digest")).collect()}
     except (FileNotFoundError, ValueError, PySparkException, Py4JJavaError) as failure:
         log.warning("The model at %s cannot be read: %s", path, failure)
         return False
@@ -180,8 +180,8 @@ class Releases:
 
     def save_all(self, models_folder: str) -> None:
         """Save every model that has a card into a new collection."""
-        versions = self.cards().select("model_version")
-        carded = {part: lookup(rows, versions, "model_version", "left_semi") for part, rows in self._parameters().items()}
+        versions, tables = self.cards().select("model_version"), self._parameters()
+        carded = {part: lookup(rows, versions, "model_version", "left_semi") for part, rows in tables.items()}
         _parts(self.cards(), carded, "model_version").write.partitionBy("model_version", "part").parquet(models_folder)
 
 

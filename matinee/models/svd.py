@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,6 @@ from matinee.kernels.arrays import row_lists
 from matinee.models.recommenders import ModelCard, SvdModel
 from matinee.operators import features
 from matinee.sources.scratch import materialize
-from matinee.sources.tables import local_frame
 
 SPECTRUM_SCHEMA = "component int, singular_value double, energy_share double, n_users bigint, n_movies bigint"
 
@@ -46,8 +45,16 @@ class SvdSettings:
 
 
 class SvdFit(NamedTuple):
+    """``spectrum`` has a record of ``SPECTRUM_SCHEMA`` for each factor."""
+
     model: SvdModel
-    spectrum: DataFrame
+    spectrum: list[dict[str, Any]]
+
+    def diagnostics(self) -> dict[str, Any]:
+        return {
+            "singular_values": [component["singular_value"] for component in self.spectrum],
+            "energy_explained": sum(component["energy_share"] for component in self.spectrum),
+        }
 
 
 def _by_gram_matrix(rows: DataFrame, size: int, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -137,4 +144,4 @@ def fit_svd(rated: DataFrame, settings: SvdSettings = SvdSettings()) -> SvdFit:
         | {"n_users": n_users, "n_movies": n_movies}
         for number, value in enumerate(values.tolist(), 1)
     ]
-    return SvdFit(model, local_frame(spark, components, SPECTRUM_SCHEMA))
+    return SvdFit(model, components)

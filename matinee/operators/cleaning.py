@@ -64,23 +64,33 @@ def derive_ratings(
     unknown = sorted(set(strategies) - set(STRATEGIES))
     if unknown:
         raise ValueError(f"Unknown strategies {unknown}; expected some of {STRATEGIES}")
-    strategy, stars = F.col("strategy"), finite("rating")
-    minutes, runtime = F.col("watch_minutes"), F.col("runtime")
-    explicit = (strategy == "explicit_only") | ((strategy == "hybrid") & stars.isNotNull())
-    order = file_order(interactions)
-    rows = (
-        with_both_ids(interactions)
-        .withColumn("strategy", F.explode(F.lit(list(strategies))))
-        .select(
-            "strategy",
-            *dict.fromkeys([*PAIR, *order]),
-            F.when(explicit, stars).when(minutes > 0, rating_from_completion(minutes, runtime)).alias("rating"),
-            F.when(explicit, "explicit").when(runtime > 0, "runtime").otherwise("minutes").alias("rule"),
-        )
-        .where(is_on_scale(F.col("rating")))
+    stars, minutes, runtime = finite("rating"), F.col("watch_minutes"), F.col("runtime")
+    rows = with_both_ids(interactions).select(
+        *PAIR,
+        F.col("row_no" if "row_no" in interactions.columns else "ts").alias("order"),
+        stars.alias("stars"),
+        F.when(minutes > 0, rating_from_completion(minutes, runtime)).alias("implied"),
+        (runtime > 0).eqNullSafe(True).alias("by_runtime"),
     )
-    pairs = materialize(keep_last(rows, ["strategy", *PAIR], order).select("strategy", *PAIR, "rating", "rule"))
+
+    def outcome(strategy: str) -> Column:
+        """An aggregate of plain numbers, so that it runs in Spark's hash aggregate."""
+        explicit = F.isnotnull("stars") if strategy == "hybrid" else F.lit(strategy == "explicit_only")
+        rating = F.when(explicit, F.col("stars")).otherwise(F.col("implied"))
+        usable = is_on_scale(rating)
+        order = F.when(usable, F.coalesce(F.col("order").cast("long"), F.lit(_END_OF_TIME)))
+        rule = F.when(F.max_by(explicit, order), "explicit").when(F.max_by("by_runtime", order), "runtime")
+        return F.struct(
+            F.lit(strategy).alias("strategy"),
+            F.max_by(rating, order).alias("rating"),
+            rule.otherwise("minutes").alias("rule"),
+            F.count_if(usable & ~explicit & F.col("by_runtime")).alias("by_runtime"),
+            F.count_if(usable & ~explicit & ~F.col("by_runtime")).alias("by_minutes"),
+        )
+
+    outcomes = materialize(rows.groupBy(*PAIR).agg(F.array(*map(outcome, strategies)).alias("outcomes")))
+    pairs = outcomes.select(*PAIR, F.inline("outcomes")).where(F.isnotnull("rating"))
     return DerivedRatings(
-        drop_sparse_jointly(pairs, min_pairs, within=["strategy"]),
-        rows.where(F.col("rule") != "explicit").groupBy("strategy", "rule").agg(F.count("*").alias("n_rows")),
+        drop_sparse_jointly(pairs.select("strategy", *PAIR, "rating", "rule"), min_pairs, within=["strategy"]),
+        pairs.groupBy("strategy").agg(*(F.sum(name).alias(name) for name in ("by_runtime", "by_minutes"))),
     )

@@ -7,10 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.concurrency import together
 from matinee.functions.numbers import or_zero, population_variance
+from matinee.functions.once import let
 from matinee.operators.features import attach, per_entity
 from matinee.operators.ordering import with_position
-from matinee.sources.interactions import METADATA_NUMBERS, PAIR
+from matinee.sources.interactions import METADATA_NUMBERS, PAIR, genre_list
 
 # Every row gets one flag per genre, so a vocabulary beyond this is a data fault, not a workload.
 MAX_GENRES = 10_000
@@ -31,24 +33,23 @@ class Encoders:
             return F.lit(0.0)
         return (or_zero(name) - self.means[name]) / self.deviations[name]
 
-    def genre_flags(self) -> Column:
+    def genre_flags(self, rows: DataFrame) -> Column:
         """A 1 or 0 for each genre of the vocabulary; other genres are ignored."""
         vocabulary = F.lit(self.genres).cast("array<string>")
 
         def flags(names: Column) -> Column:
             return F.transform(vocabulary, lambda genre: F.array_contains(names, genre).cast("int"))
 
-        # Passing the row's genres through a lambda makes Spark split them once rather than once per flag.
-        return F.transform(F.array("genres"), flags)[0]
+        return let(genre_list(rows), flags)
 
-    def metadata_vector(self) -> Column:
+    def metadata_vector(self, rows: DataFrame) -> Column:
         """The genre flags followed by the scaled numbers."""
-        return F.concat(self.genre_flags(), F.array(*map(self.scaled, METADATA_NUMBERS)))
+        return F.concat(self.genre_flags(rows), F.array(*map(self.scaled, METADATA_NUMBERS)))
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``user_idx`` and ``movie_idx`` (null for unseen ids), ``genre_flags`` and the ``scaled_*`` numbers."""
         scaled = {f"scaled_{name}": self.scaled(name) for name in METADATA_NUMBERS}
-        return attach(rows, self.index, "idx").withColumns({"genre_flags": self.genre_flags(), **scaled})
+        return attach(rows, self.index, "idx").withColumns({"genre_flags": self.genre_flags(rows), **scaled})
 
 
 def index_ids(rows: DataFrame) -> DataFrame:
@@ -57,18 +58,21 @@ def index_ids(rows: DataFrame) -> DataFrame:
     return with_position(entities, ["entity_id"], "idx", within=["entity_type"])
 
 
-def fit_encoders(rated: DataFrame) -> Encoders:
-    names = rated.select(F.explode("genres").alias("genre")).distinct().limit(MAX_GENRES + 1).collect()
+def _vocabulary(rated: DataFrame) -> list[str]:
+    spellings = rated.select("genres").distinct()
+    names = spellings.select(F.explode(genre_list(rated)).alias("genre")).distinct().limit(MAX_GENRES + 1).collect()
     if len(names) > MAX_GENRES:
         raise ValueError(f"More than {MAX_GENRES} distinct genres; the genres column does not hold categories")
+    return sorted(row["genre"] for row in names)
+
 
+def fit_encoders(rated: DataFrame) -> Encoders:
     def moments(value: Column) -> Column:
         return F.array(or_zero(F.avg(value)), F.sqrt(population_variance(value)))
 
-    found = rated.agg(*(moments(or_zero(name)).alias(name) for name in METADATA_NUMBERS)).first().asDict()
-    return Encoders(
-        index=index_ids(rated),
-        genres=sorted(row["genre"] for row in names),
-        means={name: mean for name, (mean, _) in found.items()},
-        deviations={name: deviation for name, (_, deviation) in found.items()},
+    statistics = rated.agg(*(moments(or_zero(name)).alias(name) for name in METADATA_NUMBERS))
+    index, genres, found = together(
+        rated.sparkSession, lambda: index_ids(rated), lambda: _vocabulary(rated), lambda: statistics.first().asDict()
     )
+    means = {name: mean for name, (mean, _) in found.items()}
+    return Encoders(index, genres, means, deviations={name: deviation for name, (_, deviation) in found.items()})

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_ROWS = 200_000
+
 
 def lookup(facts: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join facts to a table with one row per key, in a way that lets Spark split a hot key over many tasks.
@@ -28,6 +30,11 @@ def lookup(facts: DataFrame, table: DataFrame, keys: str | Sequence[str], how: s
     return facts.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
+def broadcast_if_small(stored: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Mark a stored table of short rows for broadcast if it has few enough, which spares the other side its shuffle."""
+    return F.broadcast(stored) if (stored.count() if n_rows is None else n_rows) <= BROADCAST_ROWS else stored
+
+
 def stack(frames: Sequence[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)

@@ -8,12 +8,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from matinee.sources.scratch import materialize
 from matinee.sources.tables import local_frame
 
-SORTABLE_KEYS = 100_000
+SORTABLE_KEYS = 25_000
 _ROW_BITS = 33
 
 
@@ -59,69 +58,69 @@ def with_position(frame: DataFrame, order: Sequence[str], name: str, within: Seq
     return placed.join(offsets, run).select(*frame.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 
-def sort_key(order: Sequence[Column | str]) -> Column:
-    """The columns of an order as one comparable value. They must be numbers or text."""
-    parts = (F.col(part) if isinstance(part, str) else part for part in order)
-    return F.struct(*(part.alias(f"part_{index}") for index, part in enumerate(parts)))
-
-
-def _literal(key: Row, key_type: StructType) -> Column:
-    return sort_key([F.lit(value).cast(field.dataType) for value, field in zip(key, key_type)])
+def _precedes(order: Sequence[Column], key: Sequence, or_equals: bool) -> Column:
+    """Compare in dictionary order, column by column, which is much cheaper than comparing structs."""
+    condition = F.lit(or_equals)
+    for column, value in reversed(list(zip(order, key))):
+        condition = (column < value) | ((column == value) & condition)
+    return condition
 
 
 def _pick(keys: DataFrame, shares: Sequence[float]) -> list[Row]:
     """Sort a bounded number of keys and return those found the given shares of the way through them."""
-    ordered = keys.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-    places = (F.floor(F.size("keys") * share).cast("int") for share in shares)
-    return [key for key in ordered.select(*(F.get("keys", place) for place in places)).first() if key is not None]
+    ordered = keys.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("keys"))
+    picked = ordered.selectExpr(*(f"get(keys, int(size(keys) * {share!r}D))" for share in shares))
+    return [key for key in picked.first() if key is not None]
 
 
 def _select(keys: DataFrame, positions: Sequence[int], total: int, sortable: int) -> list[Row]:
     if total <= sortable:
         return _pick(keys, [(position + 0.5) / total for position in positions])
-    margin = 2 / math.sqrt(sortable)
+    margin = 1.5 / math.sqrt(sortable)
     shares = sorted(min(max(at / total + side, 0), 1 - 1e-9) for at in positions for side in (-margin, margin))
     pivots = list(dict.fromkeys(_pick(keys.sample(sortable / total), shares)))
-    key = F.col("key")
-    fences = [_literal(pivot, keys.schema["key"].dataType) for pivot in pivots]
-    counts = (F.count_if(test) for fence in fences for test in (key < fence, key <= fence))
-    # Even segments lie between two pivots; odd segments are the copies of one pivot.
-    edges = [0, *keys.agg(*counts, F.count("*")).first()]
+    order = [F.col(name) for name in keys.columns]
+    fences = [F.lit(False), *(_precedes(order, pivot, at) for pivot in pivots for at in (False, True)), F.lit(True)]
+    edges = keys.agg(*map(F.count_if, fences)).first()
     found = []
+    # Even segments lie between two pivots; odd segments are the copies of one pivot.
     for segment, (start, end) in enumerate(zip(edges, edges[1:])):
         inside = [position - start for position in positions if start <= position < end]
-        above, is_pivot = divmod(segment, 2)
-        if is_pivot:
-            found += [pivots[above]] * len(inside)
+        if segment % 2:
+            found += [pivots[segment // 2]] * len(inside)
         elif inside:
-            band = keys.where(key > fences[above - 1]) if above else keys
-            band = band.where(key < fences[above]) if above < len(fences) else band
+            band = keys.where(~fences[segment] & fences[segment + 1])
             found += _select(materialize(band) if end - start > sortable else band, inside, end - start, sortable)
     return found
 
 
+def _as_columns(order: Sequence[Column | str]) -> list[Column]:
+    return [F.col(part) if isinstance(part, str) else part for part in order]
+
+
 def keys_at(
-    frame: DataFrame, key: Column, positions: Sequence[int], total: int, sortable: int = SORTABLE_KEYS
+    frame: DataFrame, order: Sequence[Column | str], positions: Sequence[int], total: int, sortable: int = SORTABLE_KEYS
 ) -> list[Row]:
-    """The values of a :func:`sort_key` at ascending positions (from 0) among the ``total`` rows of a frame.
+    """The values of ``order``, numbers or text without nulls, at ascending positions (from 0) among ``total`` rows.
 
     This is selection after Floyd and Rivest (1975): a sample brackets each position, exact counts confirm the
-    bracket, and the search goes on inside it. Each step leaves about one row in eighty, without a shuffle, and the
+    bracket, and the search goes on inside it. Each step leaves about one row in fifty, without a shuffle, and the
     result is exact whatever the sample. No task sorts more than about ``sortable`` keys.
     """
-    return _select(frame.select(key.alias("key")), positions, total, sortable) if positions else []
+    keys = frame.select(*(part.alias(f"part_{index}") for index, part in enumerate(_as_columns(order))))
+    return _select(keys, positions, total, sortable) if positions else []
 
 
-def among_first(frame: DataFrame, key: Column, sizes: Sequence[int], total: int) -> list[Column]:
-    """For each of the ascending sizes, a condition that holds for that many rows of the frame: the first by key."""
-    last_keys = keys_at(frame, key, [size - 1 for size in sizes if size], total)
-    key_type = frame.select(key).schema[0].dataType
-    return [F.lit(False)] * (len(sizes) - len(last_keys)) + [key <= _literal(last, key_type) for last in last_keys]
+def among_first(frame: DataFrame, order: Sequence[Column | str], sizes: Sequence[int], total: int) -> list[Column]:
+    """For each of the ascending sizes, a condition that holds for that many rows: the first in a total order."""
+    last_keys = keys_at(frame, order, [size - 1 for size in sizes if size], total)
+    nothing = [F.lit(False)] * (len(sizes) - len(last_keys))
+    return nothing + [_precedes(_as_columns(order), last, or_equals=True) for last in last_keys]
 
 
 def exact_median(frame: DataFrame, value: str, total: int) -> float | None:
     """The interpolated median of a column with ``total`` values and no nulls, however many of them differ."""
     if not total:
         return None
-    (low,), (high,) = keys_at(frame, sort_key([value]), [(total - 1) // 2, total // 2], total)
+    (low,), (high,) = keys_at(frame, [value], [(total - 1) // 2, total // 2], total)
     return (low + high) / 2

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.functions.once import computed_once
 from matinee.functions.text import SPACE, first_match, strip
 from matinee.functions.times import parse_iso
 
@@ -17,36 +20,46 @@ EVENT_FIELDS = {
 }
 EVENT_TYPES = tuple(EVENT_FIELDS)
 
-# The payload formats of the activity topic.
-WATCH_PATTERN = r"GET /data/m/([^/]++)/([0-9]++)\.mpg"
-RATING_PATTERN = r"GET /rate/([^=]++)=([1-5])"
-REQUEST_PATTERN = "status|result:|recommendation request"
+# The payload formats of the activity topic. A watch yields <movie>/<minute>, and a rating <movie>=<stars>.
+WATCH_PATTERN = r"GET /data/m/([^/]++/[0-9]++)\.mpg"
+RATING_PATTERN = r"GET /rate/([^=]++=[1-5])"
 STATUS_PATTERN = rf"status{SPACE}++([0-9]++)"
 LATENCY_PATTERN = rf"(?<![0-9])([0-9]++){SPACE}++ms"
 RESULT_MARKER = "result:"
-RESULT_ENDING_PATTERN = rf",{SPACE}++[0-9]++{SPACE}++ms\z"
+RESULT_ENDING_PATTERN = rf",{SPACE}++[0-9]++{SPACE}++ms{SPACE}*+\z"
+# A line can only be of a type if it contains one of these.
+MARKERS = {
+    "watch": ("GET /data/m/",),
+    "rating": ("GET /rate/",),
+    "request": ("status", RESULT_MARKER, "recommendation request"),
+}
 
 
-def _computed_once(**columns: Column) -> Column:
-    """Select columns through a generator, which stops Spark from copying their expressions into later filters."""
-    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+def _has_marker(text: str, *event_types: str) -> Column:
+    return reduce(or_, (F.col(text).contains(marker) for name in event_types for marker in MARKERS[name]), F.lit(False))
 
 
 def _dissect(lines: DataFrame) -> DataFrame:
-    """Replace ``line`` by its time, user, payload and the type that the payload has; each may be null."""
+    """Replace ``line`` by its time, user and payload, the payload's type, and what a watch or rating is about."""
     carried = [name for name in lines.columns if name != "line"]
     parts = lines.select(*carried, F.split("line", ",", 3).alias("parts")).select(
         *carried,
-        _computed_once(**{name: strip(F.get("parts", at)) for at, name in enumerate(("time", "user_id", "payload"))}),
+        computed_once(
+            time=strip(F.get("parts", 0)),
+            user_id=strip(F.get("parts", 1)),
+            payload=F.get("parts", 2),
+            watched=F.regexp_extract(F.get("parts", 2), WATCH_PATTERN, 1),
+        ),
     )
-    payload = F.col("payload")
+    is_watch = F.col("watched") != ""
     event_type = (
-        F.when(payload.rlike(WATCH_PATTERN), "watch")
-        .when(payload.rlike(RATING_PATTERN), "rating")
-        .when(payload.rlike(REQUEST_PATTERN), "request")
+        F.when(is_watch, "watch")
+        .when(F.col("payload").rlike(RATING_PATTERN), "rating")
+        .when(_has_marker("payload", "request"), "request")
     )
-    typed = _computed_once(event_type=event_type, ts=parse_iso(F.col("time")))
-    return parts.select(*carried, typed, "user_id", "payload")
+    subject = F.when(is_watch, F.col("watched")).otherwise(F.regexp_extract("payload", RATING_PATTERN, 1))
+    typed = computed_once(event_type=event_type, ts=parse_iso(F.col("time")))
+    return parts.select(*carried, typed, "user_id", "payload", subject.alias("subject"))
 
 
 def _reject_reason() -> Column:
@@ -60,7 +73,7 @@ def _reject_reason() -> Column:
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Give each ``line`` its ``event_type``, ``ts`` and ``user_id``, or else a ``reject_reason``."""
-    judged = _dissect(lines).withColumn("reject_reason", _reject_reason()).drop("payload")
+    judged = _dissect(lines).withColumn("reject_reason", _reject_reason()).drop("payload", "subject")
     accepted = F.isnull("reject_reason")
     return judged.withColumns({name: F.when(accepted, F.col(name)) for name in ("event_type", "ts", "user_id")})
 
@@ -70,23 +83,22 @@ def parse_events(lines: DataFrame, event_types: Sequence[str] = EVENT_TYPES) ->
     unknown = sorted(set(event_types) - set(EVENT_TYPES))
     if unknown:
         raise ValueError(f"Unknown event types {unknown}; expected some of {EVENT_TYPES}")
-    events = _dissect(lines).where(_reject_reason().isNull() & F.col("event_type").isin(*event_types))
+    candidates = lines if set(event_types) == set(EVENT_TYPES) else lines.where(_has_marker("line", *event_types))
+    events = _dissect(candidates).where(_reject_reason().isNull() & F.col("event_type").isin(*event_types))
     watch, rating, request = (F.col("event_type") == name for name in EVENT_TYPES)
-
-    def group(pattern: str, index: int) -> Column:
-        return F.regexp_extract("payload", pattern, index)
-
+    separator = F.when(watch, "/").when(rating, "=")
+    number = F.call_function("substring_index", "subject", separator, F.lit(-1)).try_cast("int")
     result = F.coalesce(F.get(F.split("payload", RESULT_MARKER, 2), 1), F.lit(""))
     return events.withColumns(
         {
-            "movie_id": strip(F.when(watch, group(WATCH_PATTERN, 1)).when(rating, group(RATING_PATTERN, 1))),
-            "minute": F.when(watch, group(WATCH_PATTERN, 2).try_cast("int")),
-            "rating": F.when(rating, group(RATING_PATTERN, 2).try_cast("int")),
+            "movie_id": strip(F.call_function("substring_index", "subject", separator, F.lit(1))),
+            "minute": F.when(watch, number),
+            "rating": F.when(rating, number),
             "status": F.when(request, first_match("payload", STATUS_PATTERN)),
             "response_ms": F.when(request, first_match("payload", LATENCY_PATTERN)),
             "result_raw": F.when(request, strip(F.regexp_replace(result, RESULT_ENDING_PATTERN, ""))),
         }
-    ).drop("payload")
+    ).drop("payload", "subject")
 
 
 def events_of_type(lines: DataFrame, event_type: str) -> DataFrame:

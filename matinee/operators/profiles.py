@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,9 +11,9 @@ from matinee.functions.numbers import finite, or_zero
 from matinee.functions.ratings import is_on_scale
 from matinee.kernels.ranking import CLOSENESS_RANGE, GENRE_WEIGHT, POPULARITY_WEIGHT, QUALITY_WEIGHT
 from matinee.operators.cleaning import with_both_ids
-from matinee.operators.joins import lookup, stack
+from matinee.operators.joins import broadcast_if_small, lookup, stack
 from matinee.operators.ordering import keep_first, with_position
-from matinee.sources.interactions import PAIR, file_order
+from matinee.sources.interactions import PAIR, file_order, genre_list
 from matinee.sources.scratch import materialize
 
 FAVOURITE_GENRES = 10
@@ -27,7 +29,7 @@ def movie_features(interactions: DataFrame) -> DataFrame:
     )
     return keep_first(rows, ["movie_id"], order).select(
         "movie_id",
-        "genres",
+        genre_list(rows).alias("genres"),
         or_zero("popularity").alias("popularity"),
         or_zero("vote_average").alias("vote_average"),
         or_zero(F.col("vote_count").try_cast("long")).alias("vote_count"),
@@ -39,7 +41,7 @@ def genre_profiles(interactions: DataFrame, n_genres: int = FAVOURITE_GENRES) ->
     vote = F.greatest(finite("rating"), F.lit(MIN_GENRE_VOTE))
     scores = (
         with_both_ids(interactions)
-        .select("user_id", F.explode("genres").alias("genre"), vote.alias("vote"))
+        .select("user_id", F.explode(genre_list(interactions)).alias("genre"), vote.alias("vote"))
         .groupBy("user_id", "genre")
         .agg(F.sum("vote").alias("score"))
     )
@@ -80,30 +82,27 @@ def user_profiles(interactions: DataFrame) -> DataFrame:
     return taste_profiles(interactions).drop("n_rows").join(favourites, "user_id", "left")
 
 
-def seen_pairs(interactions: DataFrame) -> DataFrame:
-    """One row per pair, with the last rating on the star scale that it got, if any."""
-    rated = is_on_scale(F.col("rating"))
-    order = F.col("row_no") if "row_no" in interactions.columns else F.struct("ts", "rating")
-    return with_both_ids(interactions).groupBy(*PAIR).agg(F.max_by("rating", F.when(rated, order)).alias("rating"))
-
-
 def user_history(interactions: DataFrame) -> DataFrame:
-    """Each user's sorted ``seen_movies`` and movie-to-rating map ``ratings``.
+    """Each user's sorted ``seen_movies``, and ``ratings``, which maps a movie to its last rating on the star scale.
 
     Rows are reduced to pairs first, so a history is never longer than the catalogue.
     """
+    order = F.col("row_no") if "row_no" in interactions.columns else F.struct("ts", "rating")
+    last_rating = F.max_by("rating", F.when(is_on_scale(F.col("rating")), order))
     histories = (
-        seen_pairs(interactions)
+        with_both_ids(interactions)
+        .groupBy(*PAIR)
+        .agg(last_rating.alias("rating"))
         .groupBy("user_id")
         .agg(
-            F.sort_array(F.collect_list(F.struct("movie_id", "rating"))).alias("entries"),
             F.count("*").alias("n_seen"),
+            F.sort_array(F.collect_list("movie_id")).alias("seen_movies"),
             F.count("rating").alias("n_rated"),
             F.avg("rating").alias("mean_rating"),
+            F.collect_list(F.when(F.isnotnull("rating"), F.struct("movie_id", "rating"))).alias("ratings"),
         )
     )
-    ratings = F.map_from_entries(F.filter("entries", lambda entry: entry["rating"].isNotNull()))
-    return histories.withColumns({"seen_movies": F.col("entries.movie_id"), "ratings": ratings}).drop("entries")
+    return histories.withColumn("ratings", F.map_from_entries("ratings"))
 
 
 def genre_vectors(interactions: DataFrame) -> DataFrame:
@@ -119,36 +118,45 @@ def genre_vectors(interactions: DataFrame) -> DataFrame:
             ),
         ]
     )
-    return lookup(entries, vocabulary, "genre", "inner").select(
+    n_genres = vocabulary.count()
+    return lookup(entries, broadcast_if_small(vocabulary, n_genres), "genre", "inner").select(
         "entity_type",
         "entity_id",
         F.col("genre_idx").cast("int"),
         "genre",
         "value",
-        F.lit(vocabulary.count()).alias("n_genres"),
+        F.lit(n_genres).alias("n_genres"),
     )
 
 
-def with_content_score(pairs: DataFrame, profiles: DataFrame, features: DataFrame) -> DataFrame:
-    """Add how well the movie fits the user: three terms, their sum ``content_score``, and ``matching_genres``.
+def as_taste(profiles: DataFrame) -> DataFrame:
+    """Each user's profile as the one column that :func:`with_content_score` reads."""
+    return profiles.select("user_id", F.struct("favourites", "quality_pref", "popularity_pref").alias("_taste"))
+
+
+def as_traits(features: DataFrame) -> DataFrame:
+    """Each movie's features as the one column that :func:`with_content_score` reads."""
+    return features.select("movie_id", F.struct("genres", "vote_average", "popularity").alias("_traits"))
+
+
+def with_content_score(pairs: DataFrame) -> DataFrame:
+    """Replace taste and traits by how well they fit: three terms, their sum ``content_score``, and ``matching_genres``.
 
     A term is 0 where the user's preference or the movie's value is unknown.
     """
-    movies = features.select("movie_id", F.struct("genres", "vote_average", "popularity").alias("_movie"))
-    users = profiles.select("user_id", F.struct("favourites", "quality_pref", "popularity_pref").alias("_user"))
-    movie, user = F.col("_movie"), F.col("_user")
+    user, movie = F.col("_taste"), F.col("_traits")
 
-    def closeness(preference: str, value: str, scale=lambda number: number) -> Column:
+    def closeness(preference: str, value: str, scale: Callable[[Column], Column] = F.positive) -> Column:
         distance = F.abs(scale(user[preference]) - scale(movie[value]))
         return F.greatest(F.when(movie[value] > 0, 1 - distance / CLOSENESS_RANGE), F.lit(0.0))
 
     shared = F.filter(user["favourites"], lambda favourite: F.array_contains(movie["genres"], favourite["genre"]))
     shared_weight = or_zero(F.aggregate(shared["weight"], F.lit(0.0), lambda total, weight: total + weight))
-    scored = lookup(lookup(pairs, movies, "movie_id"), users, "user_id").select(
-        *pairs.columns,
-        F.coalesce(shared["genre"], F.array()).alias("matching_genres"),
-        (GENRE_WEIGHT * shared_weight).alias("genre_term"),
-        (QUALITY_WEIGHT * closeness("quality_pref", "vote_average")).alias("quality_term"),
-        (POPULARITY_WEIGHT * closeness("popularity_pref", "popularity", F.log1p)).alias("popularity_term"),
-    )
+    terms = {
+        "matching_genres": F.coalesce(shared["genre"], F.array()),
+        "genre_term": GENRE_WEIGHT * shared_weight,
+        "quality_term": QUALITY_WEIGHT * closeness("quality_pref", "vote_average"),
+        "popularity_term": POPULARITY_WEIGHT * closeness("popularity_pref", "popularity", F.log1p),
+    }
+    scored = pairs.withColumns(terms).drop("_taste", "_traits")
     return scored.withColumn("content_score", F.expr("genre_term + quality_term + popularity_term"))

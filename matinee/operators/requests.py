@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.functions.once import computed_once
 from matinee.functions.text import SPACE, first_match
 
 REQUEST_SCHEMA = "request_no bigint, ts timestamp, raw_user_id string, params array<struct<name string, value string>>"
@@ -33,7 +34,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         F.isnull("n") | (F.col("n") > MAX_LIST_LENGTH), "INVALID_PARAMETER"
     )
     accepted = error_code.isNull()
-    return requests.withColumns(read).select(
+    return requests.select("*", computed_once(**read)).select(
         *requests.columns,
         accepted.alias("accepted"),
         error_code.alias("error_code"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from matinee.operators.cleaning import time_order
 from matinee.operators.joins import lookup
-from matinee.operators.ordering import among_first, sort_key
+from matinee.operators.ordering import among_first
 from matinee.sources.interactions import PAIR, file_order
 
 TEST_SHARE = 0.2
@@ -22,21 +23,21 @@ def _rows_kept(total: int, held_out_share: float) -> int:
     return math.floor(total * (1 - Fraction(str(held_out_share))))
 
 
-def _split(rows: DataFrame, key: Column, test_share: float) -> DataFrame:
+def _split(rows: DataFrame, order: Sequence[Column | str], test_share: float) -> DataFrame:
     total = rows.count()
-    (trains,) = among_first(rows, key, [_rows_kept(total, test_share)], total)
+    (trains,) = among_first(rows, order, [_rows_kept(total, test_share)], total)
     return rows.withColumn("split", F.when(trains, "train").otherwise("test"))
 
 
 def split_temporal(rows: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
     """Label the latest rows of the whole table 'test' and the others 'train', so that no future leaks in."""
-    return _split(rows, sort_key(time_order(rows)), test_share)
+    return _split(rows, time_order(rows), test_share)
 
 
 def split_random(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = 42) -> DataFrame:
     """Label rows 'test' or 'train' by a seeded hash, which does not depend on how the table is stored."""
     identity = file_order(rows)
-    return _split(rows, sort_key([F.xxhash64(F.lit(seed), *identity), *identity]), test_share)
+    return _split(rows, [F.xxhash64(F.lit(seed), *identity), *identity], test_share)
 
 
 def split_with_validation(
@@ -46,7 +47,7 @@ def split_with_validation(
     total = rows.count()
     training = _rows_kept(total, test_share)
     sizes = [_rows_kept(training, validation_share), training]
-    fits, trains = among_first(rows, sort_key(time_order(rows)), sizes, total)
+    fits, trains = among_first(rows, time_order(rows), sizes, total)
     return rows.withColumn("split", F.when(fits, "fit").when(trains, "validation").otherwise("test"))
 
 

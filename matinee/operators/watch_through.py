@@ -48,18 +48,21 @@ def impressions(requests: DataFrame, *carried: str) -> DataFrame:
     return listed.withColumn("position", F.col("position") + 1)
 
 
+def totals() -> list[Column]:
+    """Aggregates of watch events: the minutes watched, rewatches included, and the first and last time."""
+    return [F.count("minute").alias("watch_minutes"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")]
+
+
 def watch_totals(watches: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Per pair: the minutes watched, rewatches included, and the first and last time. Also works on a stream."""
-    return watches.groupBy(*PAIR, *within).agg(
-        F.count("minute").alias("watch_minutes"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
-    )
+    """The :func:`totals` of each pair. Also works on a stream."""
+    return watches.groupBy(*PAIR, *within).agg(*totals())
 
 
 def attribute(
-    shown: DataFrame, totals: DataFrame, rule: WatchRule = WatchRule(), within: Sequence[str] = ()
+    shown: DataFrame, watched: DataFrame, rule: WatchRule = WatchRule(), within: Sequence[str] = ()
 ) -> DataFrame:
     """Label each impression with its pair's watch, if that was long enough. One watch can credit many."""
-    qualified = totals.where(rule.is_long_enough("watch_minutes")).selectExpr(
+    qualified = watched.where(rule.is_long_enough("watch_minutes")).selectExpr(
         *PAIR, *within, "watch_minutes AS minutes_watched", "first_ts AS first_watch_ts"
     )
     return lookup(shown, qualified, [*PAIR, *within]).withColumns(
@@ -82,16 +85,16 @@ def rate_percent(credited: str = "watched_through", shown: str = "impressions")
 def summarize(labelled: DataFrame) -> DataFrame:
     """One row on labelled impressions, which are read several times and should therefore be stored."""
     credited = F.col("watched_through")
-    totals = labelled.agg(
+    summary = labelled.agg(
         F.count("*").alias("impressions"),
         F.count_if(credited).alias("watched_through"),
         F.count_distinct("user_id").alias("users"),
         F.count_distinct("movie_id").alias("movies"),
         F.avg(F.when(credited, F.col("minutes_watched"))).alias("avg_minutes"),
     )
-    (found,) = records(totals)
+    (found,) = records(summary)
     median_delay = exact_median(labelled.where(credited), "delay_seconds", found["watched_through"])
-    return local_frame(labelled.sparkSession, [found], totals.schema).select(
+    return local_frame(labelled.sparkSession, [found], summary.schema).select(
         "impressions",
         "watched_through",
         rate_percent(),
@@ -108,11 +111,11 @@ def _in_weeks(events: DataFrame, first: int, last: int) -> DataFrame:
 
 
 def _weekly_labels(shown: DataFrame, watches: DataFrame, weeks: range, rule: WatchRule) -> DataFrame:
-    """Judge impressions in their own week and in the next, each time by the watches of that week alone."""
+    """Label impressions in their own week and in the next, each time by the watches of that week alone."""
     own_week = week_number("recommended_at")
-    judged = shown.withColumn("week", F.explode(F.array(own_week, own_week + 1)))
+    repeated = shown.withColumn("week", F.explode(F.array(own_week, own_week + 1)))
     watched = _in_weeks(watches, weeks.start, weeks.stop - 1).withColumn("week", week_number("ts"))
-    wanted = judged.where(F.col("week").between(weeks.start, weeks.stop - 1))
+    wanted = repeated.where(F.col("week").between(weeks.start, weeks.stop - 1))
     labelled = attribute(wanted, watch_totals(watched, ["week"]), rule, ["week"])
     return labelled.withColumn("week_start", F.date_from_unix_date(F.col("week") * 7))
 
@@ -136,7 +139,7 @@ def sampled_weekly_rates(
     seed: int = 42,
     rule: WatchRule = WatchRule(),
 ) -> DataFrame:
-    """Estimate :func:`weekly_rates` from a share of the impressions, each judged against all watches.
+    """Estimate :func:`weekly_rates` from a share of the impressions, each repeated against all watches.
 
     Sampling the watches too would lose minutes and bias the rate down. The draw is a seeded hash of the impression.
     Copies of one request hash alike, so they are counted first and that share of the copies is taken.

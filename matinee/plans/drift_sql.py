@@ -43,7 +43,8 @@ def _ks_test(values: str) -> str:
     return f"""
         WITH sample AS ({values}), steps AS (
             SELECT abs(count(*) FILTER (recent) OVER (ORDER BY value) / count(*) FILTER (recent) OVER ()
-                       - count(*) FILTER (NOT recent) OVER (ORDER BY value) / count(*) FILTER (NOT recent) OVER ()) AS gap
+                       - count(*) FILTER (NOT recent) OVER (ORDER BY value) / count(*) FILTER (NOT recent) OVER ())
+                   AS gap
             FROM sample
         ), summary AS (
             SELECT count(*) FILTER (NOT recent) AS n_baseline, count(*) FILTER (recent) AS n_recent,

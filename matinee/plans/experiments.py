@@ -7,12 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.functions import arms
 from matinee.jobs import experiments as experiment_jobs
 from matinee.operators import experiments, online_metrics, tracking
 from matinee.operators.watch_through import WatchRule
 from matinee.plans.inputs import service_log
 from matinee.sources import storage
-from matinee.sources.logs import ARCHIVE_SCHEMA
+from matinee.sources.bronze import Bronze
+from matinee.sources.logs import read_archive
 from matinee.sources.scratch import new_folder
 from matinee.sources.tables import table_path
 
@@ -26,7 +28,7 @@ def load_served_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_response_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interaction, impression, watch and feedback records as one typed table."""
-    lines = spark.read.schema(ARCHIVE_SCHEMA).parquet(table_path(data_dir, "service_logs"))
+    lines = read_archive(spark, table_path(data_dir, "service_logs"))
     return tracking.response_events(lines.where(F.col("log_name").isin(*tracking.EVENT_LOGS.values())))
 
 
@@ -49,6 +51,17 @@ def online_ndcg_at_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     return _arm_scores(spark, data_dir, k).select("model", "lists", "avg_ndcg", "std_ndcg")
 
 
+def assign_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The arm that each user who has asked for recommendations belongs to, with the traffic that they bring."""
+    users = Bronze(spark, data_dir).read("request").groupBy("user_id").agg(F.count("*").alias("requests"))
+    return users.withColumn("model", arms.assign_arm("user_id"))
+
+
+def longest_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's longest logged watch, which is the one that per-arm watch-through goes by."""
+    return online_metrics.longest_watches(service_log(spark, data_dir, "watch")).drop("line_id")
+
+
 def arm_watch_through(spark: SparkSession, data_dir: str, rule: WatchRule = WatchRule()) -> DataFrame:
     """Watch-through per arm and overall, from the impression and watch logs."""
     impressions, watches = service_log(spark, data_dir, "impression"), service_log(spark, data_dir, "watch")
@@ -88,7 +101,8 @@ def ranking_t_test(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
 
 def experiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main findings of the written experiment report, ending in a deployment decision."""
-    logs, report_path = table_path(data_dir, "service_logs"), storage.join(new_folder(spark, "experiment"), "report.json")
+    logs = table_path(data_dir, "service_logs")
+    report_path = storage.join(new_folder(spark, "experiment"), "report.json")
     return experiment_jobs.report_experiment(spark, logs, logs, report_path).select(
         *("users", "requests_a", "requests_b", "assignment_passed"),
         *("ctr_percent_a", "ctr_percent_b", "precision_a", "precision_b"),

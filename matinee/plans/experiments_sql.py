@@ -1,6 +1,6 @@
 """The results of the experiment queries, in DuckDB SQL. Tests that end in a normal or t tail have none."""
 
-from matinee.plans.common_sql import log_records, rounded
+from matinee.plans.common_sql import arm_of, log_records, rounded
 
 _WHO = {"timestamp": "TIMESTAMP", "user_id": "TEXT", "model": "TEXT"}
 
@@ -74,6 +74,10 @@ SELECT model, count(line_id) AS lists, {_or_zero("sum(ndcg)", "lists", 4)} AS av
 {_LISTS_BY_SCOPE}
 """
 
+ARM_ASSIGNMENTS = f"""
+SELECT user_id, count(*) AS requests, {arm_of("user_id")} AS model FROM request_events GROUP BY user_id
+"""
+
 LONGEST_WATCHES = f"""
 SELECT user_id, movie_id, ts AS watched_at, watch_duration_minutes AS minutes FROM ({_WATCHES})
 WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND ts IS NOT NULL AND minutes IS NOT NULL

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matinee.functions.ratings import is_on_scale
 from matinee.jobs import layers
 from matinee.models.recommenders import Content
-from matinee.operators import cleaning, encoding, features, profiles, splits
+from matinee.operators import cleaning, encoding, features, profiles, sparsity, splits
 from matinee.plans import inputs
 from matinee.sources import storage
 from matinee.sources.bronze import Bronze
@@ -20,6 +20,8 @@ from matinee.sources.tables import records, table_path
 
 log = logging.getLogger(__name__)
 
+_RATING = ("row_no", *PAIR, "rating")
+
 
 def clean_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest row of each pair, with repaired minutes and rating."""
@@ -33,6 +35,23 @@ def derive_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return derived.ratings
 
 
+def filter_sparse_sequential(
+    spark: SparkSession, data_dir: str, min_user_rows: int = 5, min_movie_rows: int = 3
+) -> DataFrame:
+    """The rated rows that remain after dropping rare users and then the movies that this leaves rare."""
+    return sparsity.drop_sparse_in_turn(inputs.rated(spark, data_dir).select(*_RATING), min_user_rows, min_movie_rows)
+
+
+def filter_sparse_joint(spark: SparkSession, data_dir: str, min_rows: int = 3) -> DataFrame:
+    """The rated rows whose user and movie both have enough of them, counted before anything is dropped."""
+    return sparsity.drop_sparse_jointly(inputs.rated(spark, data_dir).select(*_RATING), min_rows)
+
+
+def index_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense numbers from 0 for the users and for the movies of the rated rows, in the order of their ids."""
+    return encoding.index_ids(inputs.rated(spark, data_dir))
+
+
 def split_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's side of a split by time, and whether a model of the training rows could score it."""
     labelled = splits.split_temporal(inputs.interactions(spark, data_dir))
@@ -74,8 +93,8 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies that each user has seen, and how many of them they rated and how well."""
-    history = inputs.joined(profiles.user_history(inputs.interactions(spark, data_dir)), ",", "seen_movies")
-    return history.select("user_id", "n_seen", "seen_movies", "n_rated", "mean_rating")
+    histories = profiles.user_history(inputs.interactions(spark, data_dir))
+    return inputs.joined(histories.drop("ratings"), ",", "seen_movies")
 
 
 def item_content_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +122,8 @@ def neural_features(spark: SparkSession, data_dir: str) -> DataFrame:
     rated = inputs.rated(spark, data_dir)
     flags = F.array_join(F.col("genre_flags").cast("array<string>"), "").alias("genre_flags")
     scaled = (f"scaled_{name}" for name in METADATA_NUMBERS)
-    return encoding.fit_encoders(rated).encode(rated).select("row_no", "user_idx", "movie_idx", "rating", flags, *scaled)
+    encoded = encoding.fit_encoders(rated).encode(rated)
+    return encoded.select("row_no", "user_idx", "movie_idx", "rating", flags, *scaled)
 
 
 def content_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,11 +69,23 @@ GROUP BY user_id, movie_id
 
 POPULAR_MOVIES = ranked_by_popularity(RATED, 50)
 
+FILTERED_IN_TURN = f"""
+SELECT row_no, user_id, movie_id, rating FROM (FROM ({RATED}) QUALIFY count(*) OVER (PARTITION BY user_id) >= 5)
+QUALIFY count(*) OVER (PARTITION BY movie_id) >= 3
+"""
+
+FILTERED_JOINTLY = f"""
+SELECT row_no, user_id, movie_id, rating FROM ({RATED})
+QUALIFY count(*) OVER (PARTITION BY user_id) >= 3 AND count(*) OVER (PARTITION BY movie_id) >= 3
+"""
+
+SORTED_INDEX = f"""
+SELECT *, row_number() OVER (PARTITION BY entity_type ORDER BY entity_id) - 1 AS idx
+FROM (SELECT 'user' AS entity_type, user_id AS entity_id FROM ({RATED}) UNION SELECT 'movie', movie_id FROM ({RATED}))
+"""
+
 RATING_MATRIX = f"""
-WITH surviving AS (
-    FROM (FROM ({RATED}) QUALIFY count(*) OVER (PARTITION BY user_id) >= 5)
-    QUALIFY count(*) OVER (PARTITION BY movie_id) >= 3
-), users AS (
+WITH surviving AS ({FILTERED_IN_TURN}), users AS (
     SELECT user_id, row_number() OVER (ORDER BY min(row_no)) - 1 AS user_idx, avg(rating) AS user_mean
     FROM surviving GROUP BY user_id
 ), movies AS (
@@ -106,11 +118,15 @@ FROM ({IDENTIFIED}) QUALIFY row_no = min(row_no) OVER (PARTITION BY movie_id)
 MOVIE_FEATURES = f"SELECT * REPLACE ({joined('genres', '|')} AS genres) FROM ({MOVIE_FEATURE_LISTS})"
 
 GENRE_PROFILES = f"""
-SELECT user_id, genre, (row_number() OVER (PARTITION BY user_id ORDER BY sum(vote) DESC, genre))::INT AS rank,
-       sum(vote) / sum(sum(vote)) OVER (PARTITION BY user_id) AS weight
-FROM (SELECT user_id, unnest({genre_names("genres")}) AS genre, greatest(coalesce({finite("rating")}, 3), 3) AS vote
-      FROM ({IDENTIFIED}))
-GROUP BY user_id, genre QUALIFY rank <= 10
+WITH votes AS (
+    SELECT user_id, unnest({genre_names("genres")}) AS genre, greatest(coalesce({finite("rating")}, 3), 3) AS vote
+    FROM ({IDENTIFIED})
+), ranked AS (
+    SELECT user_id, genre, (row_number() OVER (PARTITION BY user_id ORDER BY sum(vote) DESC, genre))::INT AS rank,
+           sum(vote) / sum(sum(vote)) OVER (PARTITION BY user_id) AS weight
+    FROM votes GROUP BY user_id, genre
+)
+SELECT * FROM ranked WHERE ranked.rank <= 10
 """
 
 TASTE_PROFILES = f"""

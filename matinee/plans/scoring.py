@@ -37,9 +37,8 @@ def predict_hybrid(
 ) -> DataFrame:
     """Each hybrid model's rating for each pair that was rated lately."""
     releases, pairs = Releases(spark, data_dir), _rated_pairs(spark, data_dir)
-    return stack(
-        [releases.load(version).predict(pairs).select(F.lit(version).alias("model_version"), "*") for version in versions]
-    )
+    predictions = {version: releases.load(version).predict(pairs) for version in versions}
+    return stack([rows.select(F.lit(version).alias("model_version"), "*") for version, rows in predictions.items()])
 
 
 def recommend_svd(
@@ -109,7 +108,8 @@ def _evaluated(spark: SparkSession, data_dir: str, versions: Sequence[str]) -> D
 def evaluate_svd_model(spark: SparkSession, data_dir: str, version: str = SVD_VERSION) -> DataFrame:
     """Error, precision and recall of the SVD model on later ratings, for known users and for all."""
     return _evaluated(spark, data_dir, [version]).select(
-        "k", "n_test", "rmse", "users", "known_users", "precision_known", "recall_known", "precision_at_k", "recall_at_k"
+        *("k", "n_test", "rmse", "users", "known_users"),
+        *("precision_known", "recall_known", "precision_at_k", "recall_at_k"),
     )
 
 

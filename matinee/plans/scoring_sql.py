@@ -41,7 +41,8 @@ def _best(scores: str, n: int) -> str:
 
 SVD_LISTS = _best(
     f"""SELECT user_id, movie_id, {_COLLABORATIVE} AS total, if(isnan(total), global_mean, total) AS score
-        FROM ({_users(SVD_VERSION)}) u JOIN model_movies m USING (model_version) JOIN model_cards USING (model_version)""",
+        FROM ({_users(SVD_VERSION)}) u
+        JOIN model_movies m USING (model_version) JOIN model_cards USING (model_version)""",
     20,
 )
 

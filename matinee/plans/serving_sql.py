@@ -13,7 +13,9 @@ def _positive(text: str) -> str:
 _OTHER_NAMES = "list_sort(list_distinct(list_transform(params, lambda param: nullif(param.name, 'n'))))"
 
 VALIDATED_REQUESTS = f"""
-WITH asked AS (SELECT *, list_filter(params, lambda param: param.name = 'n')[1] AS wish FROM serve_requests), judged AS (
+WITH asked AS (
+    SELECT *, list_filter(params, lambda param: param.name = 'n')[1] AS wish FROM serve_requests
+), checked AS (
     SELECT request_no, {_positive("raw_user_id")} AS id, {joined(_OTHER_NAMES, ",")} AS others,
            CASE WHEN wish IS NULL THEN 20 ELSE try_cast({_positive("wish.value")} AS INT) END AS wanted,
            CASE WHEN id IS NULL THEN 'INVALID_USER_ID' WHEN (wanted <= 100) IS NOT TRUE THEN 'INVALID_PARAMETER' END
@@ -22,7 +24,7 @@ WITH asked AS (SELECT *, list_filter(params, lambda param: param.name = 'n')[1]
 )
 SELECT request_no, error_code IS NULL AS accepted, error_code, if(accepted, id, NULL) AS user_id,
        if(accepted, wanted, NULL) AS n, if(accepted, others, NULL) AS unexpected_params
-FROM judged
+FROM checked
 """
 
 _ACCEPTED = f"FROM ({VALIDATED_REQUESTS}) JOIN serve_requests USING (request_no) WHERE accepted"
@@ -36,7 +38,8 @@ def _rankings(version: str) -> str:
 
 RESPONSES = f"""
 SELECT request_no, if(accepted, 200, 400) AS http_status, error_code, user_id,
-       if(accepted, {joined("movies", ",")}, NULL) AS recommendations, if(accepted, len(movies), NULL)::INT AS n_returned
+       if(accepted, {joined("movies", ",")}, NULL) AS recommendations,
+       if(accepted, len(movies), NULL)::INT AS n_returned
 FROM (SELECT *, coalesce(ranking, (SELECT list(movie_id ORDER BY rank) FROM ({POPULAR_MOVIES})), [])[:n] AS movies
       FROM ({VALIDATED_REQUESTS}) LEFT JOIN ({_rankings(HYBRID_VERSION)}) USING (user_id))
 """

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 from datetime import date, datetime
 from typing import Any
@@ -21,8 +20,6 @@ from matinee.sources import storage
 from matinee.sources.scratch import new_folder
 from matinee.sources.tables import local_frame, table_path
 
-log = logging.getLogger(__name__)
-
 # Merging after every epoch gives each one a validation error.
 LEARNING_CURVE_SETTINGS = HybridSettings(epochs_per_merge=1, factor_deviation=0.2)
 
@@ -33,7 +30,7 @@ def fit_svd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the SVD model on all rated rows; returns its singular values and the energy that each explains."""
     model, spectrum = svd.fit_svd(inputs.rated(spark, data_dir))
     store.save_model(model, new_folder(spark, "model"))
-    return spectrum
+    return local_frame(spark, spectrum, svd.SPECTRUM_SCHEMA)
 
 
 def fit_hybrid(spark: SparkSession, data_dir: str, settings: HybridSettings = HybridSettings()) -> DataFrame:
@@ -51,8 +48,7 @@ def fit_hybrid_epochs(
     fit = hybrid.fit_hybrid(labelled.where(F.col("split") != "test"), settings)
     model_path = new_folder(spark, "model")
     store.save_model(fit.model, model_path)
-    curve = {"best_validation_rmse": fit.best_validation_rmse, "epochs": fit.history}
-    storage.write_json(spark, storage.join(model_path, "_learning_curve.json"), curve)
+    storage.write_json(spark, storage.join(model_path, "_learning_curve.json"), fit.diagnostics())
     return local_frame(spark, fit.history, hybrid.HISTORY_SCHEMA).drop("seconds")
 
 
@@ -103,7 +99,9 @@ def train_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
 def automated_retraining(spark: SparkSession, data_dir: str, run_time: datetime = inputs.RETRAINING_TIME) -> DataFrame:
     """A scheduled retraining from bronze, with the training file as the earlier baseline; describes the release."""
     folder = new_folder(spark, "retraining")
-    silver, models, baseline, reports = (storage.join(folder, name) for name in ("silver", "models", "baseline", "reports"))
+    silver, models, baseline, reports = (
+        storage.join(folder, name) for name in ("silver", "models", "baseline", "reports")
+    )
     drift.save_histograms(row_counts(inputs.interactions(spark, data_dir)), baseline)
     releases.retrain(spark, data_dir, silver, models, baseline, reports, run_time=run_time)
 

@@ -9,11 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from matinee.functions.times import last_complete_week
 from matinee.jobs.watch_through import publish_weekly_watch_through, report_watch_through
 from matinee.operators import watch_through
+from matinee.operators.watch_through import WatchRule
 from matinee.plans.inputs import MONITORING_DATE
 from matinee.sources.bronze import Bronze
 from matinee.sources.scratch import new_folder
 
 
+def explode_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One impression for each movie of each served list."""
+    return watch_through.impressions(Bronze(spark, data_dir).read("request"))
+
+
+def watch_minutes(spark: SparkSession, data_dir: str, rule: WatchRule = WatchRule()) -> DataFrame:
+    """Each user's minutes per movie, with the first and last time and whether that is long enough to count."""
+    totals = watch_through.watch_totals(Bronze(spark, data_dir).read("watch"))
+    return totals.withColumn("qualified", rule.is_long_enough("watch_minutes"))
+
+
 def attribute_watch_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recommended movie with whether, when and for how long the user then watched it."""
     bronze = Bronze(spark, data_dir)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from matinee.operators.joins import stack
 from matinee.operators.parsing import EVENT_TYPES
 from matinee.sources import storage
-from matinee.sources.tables import local_frame
+from matinee.sources.tables import local_frame, stream_table
 
 EVENT_SCHEMAS = {
     "watch": "ts timestamp, user_id string, movie_id string, minute int",
@@ -34,6 +34,10 @@ _PARQUET_MAGIC = b"PAR1"
 _LARGEST_EMPTY_FILE = 1 << 16
 
 
+def _names(schema: str) -> list[str]:
+    return [field.split()[0] for field in schema.split(", ")]
+
+
 def _readable_name(listed_file: str) -> str:
     """Spark lists files as URIs, with escapes, but opens them by their plain names."""
     return unquote(listed_file)
@@ -56,17 +60,25 @@ class Bronze:
         reader = self.spark.read.schema(schema).option("ignoreCorruptFiles", self.skip_unreadable)
         return reader.parquet(*paths, recursiveFileLookup=recursive)
 
+    def _is_stream_owned(self) -> bool:
+        return storage.exists(self.spark, storage.join(self.folder, _STREAM_LOG))
+
+    def _type_folders(self, event_type: str) -> list[str]:
+        """The type's folders, except one that a stream writes.
+
+        That one is read from the root, through the stream's log, which hides the files of failed batches.
+        """
+        names = [f"{event_type}_events", f"{event_type}_events.parquet"]
+        names += [] if self._is_stream_owned() else [f"event_type={event_type}"]
+        paths = (storage.join(self.folder, name) for name in names)
+        return [path for path in paths if storage.exists(self.spark, path)]
+
     def _scans(self, event_type: str) -> list[DataFrame]:
-        schema, present = EVENT_SCHEMAS[event_type], storage.children(self.spark, self.folder)
-        names, scans = [f"{event_type}_events", f"{event_type}_events.parquet"], []
-        if _STREAM_LOG in present:
-            # Reading from the root goes through the stream's log, which hides the files of failed batches.
-            logged = self._scan(f"{schema}, event_type string", [self.folder], recursive=False)
-            scans.append(logged.where(F.col("event_type") == event_type))
-        else:
-            names.append(f"event_type={event_type}")
-        paths = [storage.join(self.folder, name) for name in names if name in present]
-        return [*scans, self._scan(schema, paths, recursive=True)] if paths else scans
+        schema, folders = EVENT_SCHEMAS[event_type], self._type_folders(event_type)
+        scans = [self._scan(schema, folders, recursive=True)] if folders else []
+        if self._is_stream_owned():
+            scans.append(self.ingested().where(F.col("event_type") == event_type))
+        return scans
 
     def read(self, event_type: str, files: Sequence[str] | None = None) -> DataFrame:
         """The events of one type; if ``files`` are given, no other file is opened."""
@@ -75,17 +87,27 @@ class Bronze:
             scans = self._scans(event_type)
         else:
             scans = [self._scan(schema, list(map(_readable_name, files)), recursive=True)] if files else []
-        columns = [f"'{event_type}' AS event_type", *(field.split()[0] for field in schema.split(", "))]
+        columns = [f"'{event_type}' AS event_type", *_names(schema)]
         return stack([scan.selectExpr(*columns) for scan in scans or [local_frame(self.spark, [], schema)]])
 
     def events(self, event_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
         """The events of several types in one table; fields that a type lacks are null."""
         return stack([self.read(event_type) for event_type in event_types])
 
+    def follow(self, event_type: str, files_per_batch: int | None = None) -> DataFrame:
+        """The events of one type as a stream: those present, then those of every file that arrives."""
+        schema = EVENT_SCHEMAS[event_type]
+        streams = [stream_table(self.spark, path, schema, files_per_batch) for path in self._type_folders(event_type)]
+        if self._is_stream_owned():
+            logged = stream_table(self.spark, self.folder, INGESTED_SCHEMA, files_per_batch, recursive=False)
+            streams.append(logged.where(F.col("event_type") == event_type))
+        if not streams:
+            raise FileNotFoundError(f"{self.folder} has no folder of {event_type} events to follow")
+        return stack([stream.select(*_names(schema)) for stream in streams])
+
     def ingested(self) -> DataFrame:
         """What ingestion wrote, with each event's offset and the day and hour under which it is filed."""
-        columns = [field.split()[0] for field in INGESTED_SCHEMA.split(", ")]
-        return self._scan(INGESTED_SCHEMA, [self.folder], recursive=False).select(*columns)
+        return self._scan(INGESTED_SCHEMA, [self.folder], recursive=False).select(*_names(INGESTED_SCHEMA))
 
     def files(self, event_type: str) -> list[str]:
         """The files of one type, in name order."""
@@ -118,7 +140,7 @@ class Bronze:
         return len(silent) - small.where(F.startswith("content", magic) & F.endswith("content", magic)).count()
 
     def append(self, events: DataFrame) -> None:
-        if _STREAM_LOG in storage.children(self.spark, self.folder):
+        if self._is_stream_owned():
             raise ValueError(f"{self.folder} is written by a stream, whose readers would not see added files")
         events.write.mode("append").partitionBy("event_type").parquet(self.folder)
 

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.json_text import parse_object
+from matinee.functions.once import computed_once
 from matinee.functions.times import parse_utc
 from matinee.sources import storage
-from matinee.sources.tables import local_frame, stream_table
+from matinee.sources.tables import local_frame, read_for_parsing, stream_table
 
 ARCHIVE_SCHEMA = "line_id bigint, log_name string, log_file string, line string"
 
@@ -56,6 +57,10 @@ def _is_archive(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    return read_for_parsing(spark, path, ARCHIVE_SCHEMA)
+
+
 def read_log(spark: SparkSession, location: str, log_name: str, *, required: bool = False) -> DataFrame:
     """The lines of one log, with a ``line_id`` that rises within each file. A missing log is empty."""
     if required:
@@ -63,7 +68,7 @@ def read_log(spark: SparkSession, location: str, log_name: str, *, required: boo
     elif not storage.exists(spark, location):
         return local_frame(spark, [], ARCHIVE_SCHEMA)
     if _is_archive(location):
-        return spark.read.schema(ARCHIVE_SCHEMA).parquet(location).where(F.col("log_name") == log_name)
+        return read_archive(spark, location).where(F.col("log_name") == log_name)
     return spark.read.text(location, recursiveFileLookup=True).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.lit(log_name).alias("log_name"),
@@ -88,8 +93,7 @@ def parse_records(lines: DataFrame, *fields: str) -> DataFrame:
     """
     record = parse_object("line", ", ".join(f"{name} {FIELD_TYPES[name]}" for name in fields))
     carried = [name for name in lines.columns if name != "line"]
-    # The generator keeps Spark from copying the parse into every later filter.
-    parsed = lines.select(*carried, F.explode(F.array(record)).alias("record"))
+    parsed = lines.select(*carried, computed_once(record=record))
     records = parsed.where(F.isnotnull("record")).select(*carried, "record.*")
     return records.withColumn("timestamp", parse_utc(F.col("timestamp"))) if "timestamp" in fields else records
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,9 @@ from pyspark.sql.types import StructType
 
 from matinee.sources import storage
 
+_WORTH_SPREADING_BYTES = 512 << 10
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def table_path(data_dir: str, name: str) -> str:
     return storage.join(data_dir, f"{name}.parquet")
@@ -28,15 +32,30 @@ def records(report: DataFrame) -> list[dict[str, Any]]:
     return report.toArrow().to_pylist()
 
 
+def read_for_parsing(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a table of text whose first column tells its rows apart, in enough partitions to keep every core busy.
+
+    Spark sizes partitions by compressed bytes, which says little about the cost of parsing them. A table that would
+    occupy only a few cores is therefore spread first; one large enough to occupy them is never shuffled.
+    """
+    rows, cores = spark.read.schema(schema).parquet(path), spark.sparkContext.defaultParallelism
+    files = rows.inputFiles()
+    if 2 * len(files) > cores:
+        return rows
+    size = sum(storage.size_bytes(spark, unquote(file)) for file in files)
+    is_underused = _WORTH_SPREADING_BYTES < size < cores * _SMALLEST_SPLIT_BYTES / 2
+    return rows.repartition(cores, rows.columns[0]) if is_underused else rows
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not storage.exists(spark, path):
         return local_frame(spark, [], schema)
     return spark.read.schema(schema).parquet(path)
 
 
-def stream_table(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a folder in which Parquet files arrive."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+def stream_table(
+    spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None, recursive: bool = True
+) -> DataFrame:
+    """Follow a folder in which Parquet files arrive. Unless ``recursive``, subfolders must be partitions."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(schema).options(**limit).parquet(folder, recursiveFileLookup=recursive)

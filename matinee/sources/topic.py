@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.sources.tables import stream_table
+from matinee.sources.tables import read_for_parsing, stream_table
 
 TOPIC_SCHEMA = "msg_offset bigint, received_at timestamp, line string"
 
@@ -35,7 +35,7 @@ def from_kafka(messages: DataFrame) -> DataFrame:
 def read_topic(spark: SparkSession, source: str) -> DataFrame:
     if source.startswith(_KAFKA):
         return from_kafka(spark.read.format("kafka").options(**kafka_options(source)).load())
-    return spark.read.schema(TOPIC_SCHEMA).parquet(source)
+    return read_for_parsing(spark, source, TOPIC_SCHEMA)
 
 
 def stream_topic(spark: SparkSession, source: str, batch_size: int | None = None) -> DataFrame:

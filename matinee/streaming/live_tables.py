@@ -5,10 +5,11 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from matinee.concurrency import together
 from matinee.functions.times import utc_date
 from matinee.operators import online_metrics, silver, watch_through
 from matinee.operators.joins import lookup, stack
@@ -21,6 +22,8 @@ from matinee.sources.keyed_table import KeyedTable
 from matinee.sources.scratch import materialize
 
 _TOTALS_SCHEMA = "user_id string, movie_id string, watch_minutes bigint, first_ts timestamp, last_ts timestamp"
+_SHOWN_SCHEMA = "user_id string, movie_id string, recommended_at timestamp, copies bigint"
+_DAYS_SCHEMA = "request_date date, impressions bigint, watched_through bigint"
 
 
 class LiveTable(ABC):
@@ -124,63 +127,51 @@ class LiveWatchThrough(LiveTable):
         super().__init__(spark, folder)
         self._rule = rule
         self._pairs = self._keyed("pairs", _TOTALS_SCHEMA, PAIR)
-        self._impressions = self._keyed("impressions", "user_id string, movie_id string, recommended_at timestamp", [])
-        self._days = self._keyed("days", "request_date date, impressions bigint, watched_through bigint", ["request_date"])
+        self._shown = self._keyed("shown", _SHOWN_SCHEMA, keys=[])
+        self._days = self._keyed("days", _DAYS_SCHEMA, ["request_date"])
 
     def writer(self, requests: DataFrame, watches: DataFrame) -> DataStreamWriter:
-        events = stack(
-            [
-                requests.selectExpr("true AS is_request", "ts", "user_id", "result_raw"),
-                watches.selectExpr("false AS is_request", "ts", "user_id", "movie_id", "minute"),
-            ]
-        )
-        return self._writer(events.where(watch_through.is_plausible()))
-
-    def _pair_changes(self, shown: DataFrame, watches: DataFrame, batch_id: int) -> DataFrame:
-        """For each pair that the batch mentions and that has a watch: its totals ``before`` and ``after``."""
-        arrived = watch_through.watch_totals(watches)
-        mentioned = shown.select(*PAIR).union(arrived.select(*PAIR)).distinct()
-        known = self._pairs.read(before=batch_id, matching=mentioned)
-        totals = "struct(watch_minutes, first_ts, last_ts)"
-        return (
-            stack([known.selectExpr("*", f"{totals} AS before"), arrived])
-            .groupBy(*PAIR)
-            .agg(
-                F.expr("struct(max(before.watch_minutes) AS watch_minutes, max(before.first_ts) AS first_ts) AS before"),
-                F.expr(
-                    "struct(sum(watch_minutes) AS watch_minutes, min(first_ts) AS first_ts, max(last_ts) AS last_ts)"
-                    " AS after"
-                ),
-                F.expr("bool_or(before IS NULL) AS changed"),
-            )
-        )
+        shown = watch_through.impressions(requests.where(watch_through.is_plausible())).drop("position")
+        return self._writer(stack([shown, watches.where(watch_through.is_plausible()).select(*PAIR, "ts", "minute")]))
+
+    def _pair_changes(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The new totals of each watched pair that the batch mentions, beside the old ones."""
+        known = self._pairs.read(before=batch_id, matching=arrived.select(*PAIR).distinct())
+        old = known.selectExpr("*", "watch_minutes AS old_watch_minutes", "first_ts AS old_first_ts")
+        watched = arrived.where(F.isnull("recommended_at")).withColumn("changed", F.lit(True))
+        merged = {"watch_minutes": F.sum, "first_ts": F.min, "last_ts": F.max}
+        merged |= dict.fromkeys(["old_watch_minutes", "old_first_ts", "changed"], F.max)
+        return stack([old, watched]).groupBy(*PAIR).agg(*(merge(name).alias(name) for name, merge in merged.items()))
+
+    def _credits(self, minutes: str, first_ts: str) -> Column:
+        earned = self._rule.is_long_enough(minutes) & self._rule.is_in_window("recommended_at", first_ts)
+        return F.when(earned, F.col("copies")).otherwise(0)
+
+    def _revised_days(self, shown: DataFrame, pairs: DataFrame, batch_id: int) -> DataFrame:
+        qualified = pairs.where(self._rule.is_long_enough("watch_minutes"))
+        earlier = lookup(self._shown.read(before=batch_id), qualified.where("changed"), PAIR, "inner")
+        day, credits = utc_date("recommended_at"), self._credits("watch_minutes", "first_ts")
+        additions = lookup(shown, qualified, PAIR).select(day, "copies", credits)
+        corrections = earlier.select(day, F.lit(0), credits - self._credits("old_watch_minutes", "old_first_ts"))
+        revisions = additions.union(corrections).withColumn("revised", F.lit(True))
+        days = self._days.read(before=batch_id).withColumn("revised", F.lit(False)).union(revisions)
+        totals = (F.sum(name).alias(name) for name in ("impressions", "watched_through"))
+        merged = days.groupBy("request_date").agg(*totals, F.max("revised").alias("revised"))
+        return merged.where("revised").drop("revised")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        shown = watch_through.impressions(batch.where("is_request")).drop("position")
-        pairs = materialize(self._pair_changes(shown, batch.where("NOT is_request"), batch_id))
-        changed = pairs.where("changed")
-        qualifying = changed.where(self._rule.is_long_enough("after.watch_minutes")).select(*PAIR)
-        earlier = self._impressions.read(before=batch_id, matching=qualifying)
-
-        def credit(moment: str):
-            long_enough = self._rule.is_long_enough(f"{moment}.watch_minutes")
-            return F.when(long_enough & self._rule.is_in_window("recommended_at", f"{moment}.first_ts"), 1).otherwise(0)
-
-        judged = lookup(stack([earlier.selectExpr("*", "0 AS new"), shown.selectExpr("*", "1 AS new")]), pairs, PAIR)
-        revisions = judged.select(
-            utc_date("recommended_at").alias("request_date"),
-            F.col("new").alias("impressions"),
-            (credit("after") - (1 - F.col("new")) * credit("before")).alias("watched_through"),
-            F.lit(True).alias("revised"),
-        )
-        days = stack([self._days.read(before=batch_id), revisions]).groupBy("request_date").agg(
-            F.sum("impressions").alias("impressions"),
-            F.sum("watched_through").alias("watched_through"),
-            F.bool_or("revised").alias("revised"),
+        # One pass reduces both kinds of event; the rows for watches are those without a time of recommendation.
+        reduced = batch.groupBy(*PAIR, "recommended_at").agg(F.count("*").alias("copies"), *watch_through.totals())
+        arrived = materialize(reduced)
+        shown = arrived.where(F.isnotnull("recommended_at")).select(*PAIR, "recommended_at", "copies")
+        pairs = materialize(self._pair_changes(arrived, batch_id))
+        changed = pairs.where("changed").select(*PAIR, "watch_minutes", "first_ts", "last_ts")
+        together(
+            self._spark,
+            lambda: self._days.upsert(self._revised_days(shown, pairs, batch_id), batch_id),
+            lambda: self._pairs.upsert(changed, batch_id),
+            lambda: self._shown.upsert(shown, batch_id),
         )
-        self._days.upsert(days.where("revised").drop("revised"), batch_id)
-        self._pairs.upsert(changed.select(*PAIR, "after.*"), batch_id)
-        self._impressions.upsert(shown, batch_id)
 
     def read(self) -> DataFrame:
         return self._days.read().select("*", watch_through.rate_percent())

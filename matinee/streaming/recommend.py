@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,6 +13,7 @@ from matinee.models.recommenders import Recommender
 from matinee.operators.requests import malformed_requests, validate_requests
 from matinee.sources import storage
 from matinee.sources.logs import ZULU_TIME, log_writer
+from matinee.sources.scratch import materialize
 
 
 def _replacing(writer: DataFrameWriter, *folders: str) -> DataFrameWriter:
@@ -23,11 +26,12 @@ def answer_writer(requests: DataFrame, model: Recommender, logs_folder: str, pro
     A batch writes to subfolders named after the stream and itself, so a replay replaces its own earlier attempt and
     nothing else.
     """
+    model = replace(model, long_lived=True)
 
     def answer_batch(batch: DataFrame, batch_id: int) -> None:
         stream_id = storage.read_json(batch.sparkSession, storage.join(progress_folder, "metadata"))["id"]
         own_folder = F.lit(f"{stream_id}-{batch_id}").alias("batch")
-        validated = validate_requests(batch)
+        validated = materialize(validate_requests(batch))
         malformed = malformed_requests(validated).select("*", own_folder)
         _replacing(log_writer(malformed), "batch").save(storage.join(logs_folder, "malformed"))
         answered = serving.prediction_records(serving.answer(validated, model), model.card, stream_id)

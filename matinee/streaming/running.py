@@ -2,21 +2,37 @@
 
 from __future__ import annotations
 
+import signal
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql.streaming import DataStreamWriter
 
 
+@contextmanager
+def _set_by_signals(stop: threading.Event) -> Iterator[None]:
+    caught = (signal.SIGINT, signal.SIGTERM) if threading.current_thread() is threading.main_thread() else ()
+    earlier = {number: signal.signal(number, lambda *_: stop.set()) for number in caught}
+    try:
+        yield
+    finally:
+        for number, handler in earlier.items():
+            signal.signal(number, handler)
+
+
 def run(writer: DataStreamWriter, every_seconds: float | None = None, stop: threading.Event | None = None) -> None:
-    """Process what is pending and return; or, with ``every_seconds``, take a batch that often until ``stop`` is set.
+    """Process what is pending and return; or, with ``every_seconds``, take a batch that often until stopped.
 
-    Stopping is clean: whatever has arrived by then is still written.
+    SIGINT, SIGTERM and the event ``stop`` all stop the job cleanly: whatever has arrived by then is still written.
     """
     if every_seconds is not None:
+        stop = stop or threading.Event()
         query = writer.trigger(processingTime=f"{round(every_seconds * 1000)} milliseconds").start()
         try:
-            while not (stop and stop.is_set()) and not query.awaitTermination(1):
-                pass
+            with _set_by_signals(stop):
+                while not stop.is_set() and not query.awaitTermination(1):
+                    pass
         finally:
             query.stop()
     writer.trigger(availableNow=True).start().awaitTermination()

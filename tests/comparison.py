@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
@@ -20,25 +21,25 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def _order(row: tuple) -> tuple:
-    exact = [(value is not None, value) for value in row if value is not None and not isinstance(value, float)]
-    inexact = [round(value, 6) for value in row if isinstance(value, float)]
-    return [value is None for value in row], exact, inexact
+def _sorted(table: pa.Table) -> pa.Table:
+    inexact = [field.name for field in table.schema if pa.types.is_floating(field.type)]
+    keys = {name: table[name] for name in table.column_names if name not in inexact}
+    keys |= {name: pc.round(table[name], 6) for name in inexact}
+    return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_order)
-
-
-def _agree(found, expected) -> bool:
-    if isinstance(found, float) and isinstance(expected, float):
-        return math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-10) or (math.isnan(found) and math.isnan(expected))
-    return found == expected and type(found) is type(expected)
+def _agree(found: pa.ChunkedArray, expected: pa.ChunkedArray) -> np.ndarray:
+    same_nulls = pc.equal(found.is_null(), expected.is_null()).to_numpy()
+    if pa.types.is_floating(found.type):
+        return same_nulls & np.isclose(found.to_numpy(), expected.to_numpy(), rtol=1e-9, atol=1e-10, equal_nan=True)
+    return same_nulls & pc.equal(found, expected).fill_null(True).to_numpy()
 
 
 def assert_same_rows(found: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    found, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (found, expected))
+    found, expected = (_sorted(side.toArrow() if isinstance(side, DataFrame) else side) for side in (found, expected))
     assert found.column_names == expected.column_names
+    assert found.schema.types == expected.schema.types, f"{found.schema.types} instead of {expected.schema.types}"
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
-    for found_row, expected_row in zip(_sorted_rows(found), _sorted_rows(expected)):
-        assert all(map(_agree, found_row, expected_row)), f"{found_row} instead of {expected_row}"
+    for name in found.column_names:
+        wrong = np.flatnonzero(~_agree(found[name], expected[name]))[:1]
+        assert not len(wrong), f"{found.take(wrong).to_pylist()} instead of {expected.take(wrong).to_pylist()}"
