@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import permutations
 
 import numpy as np
 
@@ -44,6 +45,13 @@ class FactorLearner:
     def predict(self, vectors: np.ndarray, examples: np.ndarray) -> np.ndarray:
         return self._unclipped(vectors[examples["user"]], vectors[examples["movie"]], examples).clip(*self.rating_range)
 
+    def effort(self, vectors: np.ndarray, examples: np.ndarray) -> np.ndarray:
+        """An example's curvature is 1 for a bias, and for factors the squared length of the factors that they meet."""
+        own, met = (np.concatenate([examples[one], examples[other]]) for one, other in permutations(("user", "movie")))
+        lengths = np.einsum("ij,ij->i", vectors[:, 1:], vectors[:, 1:])
+        curvatures = [np.bincount(own, weights, len(vectors)) for weights in (None, lengths[met])]
+        return self.learning_rate * np.column_stack(curvatures)
+
     def train(self, vectors: np.ndarray, examples: np.ndarray) -> float:
         """Every example makes its own update, but the updates of a batch are computed from the same vectors.
 

@@ -13,6 +13,8 @@ from matinee.kernels.arrays import matrix
 
 # Adam's decay rates for the two moments, and its guard against division by zero (Kingma and Ba, 2015).
 _FIRST_DECAY, _SECOND_DECAY, _EPSILON = 0.9, 0.999, 1e-8
+# Adam's steps do not depend on curvature, so an example counts as this many times the rate in a merge.
+_EFFORT_PER_RATE = 10
 
 Layers = list[tuple[np.ndarray, np.ndarray]]
 
@@ -98,6 +100,11 @@ class NetworkLearner:
                 slope *= values[depth] > 0
         return float(errors @ errors), slope
 
+    def effort(self, vectors: np.ndarray, examples: np.ndarray) -> np.ndarray:
+        visits = sum(np.bincount(examples[side], minlength=len(vectors)) for side in ("user", "movie"))
+        visits[-self.n_shared :] = len(examples)
+        return np.outer(visits, [_EFFORT_PER_RATE * self.learning_rate] * 2)
+
     def train(self, vectors: np.ndarray, examples: np.ndarray) -> float:
         """One epoch of Adam with fresh moments. Only the embeddings that a batch uses are touched."""
         shared = slice(-self.n_shared, None)
@@ -125,10 +132,11 @@ def score_batches(
     learner: NetworkLearner, shared: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Replace the column ``inputs`` by ``predicted``, which is null where the inputs are."""
-    layers = learner.layers(shared)
+    # Computing in double precision and rounding once keeps a row's result independent of the batch that it is in.
+    layers = learner.layers(shared.astype(np.float64))
     for batch in batches:
         known = batch["inputs"].is_valid().to_numpy(zero_copy_only=False)
-        predicted = np.zeros(len(batch))
+        predicted = np.zeros(len(batch), np.float32)
         if known.any():
             predicted[known] = learner.activations(layers, matrix(batch["inputs"].drop_null()))[-1][:, 0]
-        yield batch.drop_columns("inputs").append_column("predicted", pa.array(predicted, mask=~known))
+        yield batch.drop_columns("inputs").append_column("predicted", pa.array(predicted, pa.float64(), mask=~known))

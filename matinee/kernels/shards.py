@@ -1,4 +1,4 @@
-"""The task-side steps of sharded training: pack a shard, train it, and add up the replicas of each vector."""
+"""The task-side steps of sharded training: pack a shard, train it, and merge the replicas of each vector."""
 
 from __future__ import annotations
 
@@ -12,8 +12,10 @@ import pyarrow.compute as pc
 
 from matinee.kernels.arrays import add_rows, hashed_normal, matrix, numbers, pack_rows, unpack_rows
 
-PACKED_SCHEMA = "shard int, slot int, entity_type string, entity_id string, visits bigint, examples binary"
-STATE_SCHEMA = "shard int, slot int, key bigint, share float, gain float, vector binary, report array<double>"
+PACKED_SCHEMA = "shard int, slot int, entity_type string, entity_id string, examples binary"
+STATE_SCHEMA = (
+    "shard int, slot int, key bigint, leads boolean, vector binary, effort binary, start binary, report array<double>"
+)
 REPORT_FIELDS = ("epoch", "fit_error", "validation_error", "seconds")
 
 _EXAMPLES_PER_PIECE = 1 << 14
@@ -39,6 +41,9 @@ class Learner(Protocol):
     def train(self, vectors: np.ndarray, examples: np.ndarray) -> float:
         """Update the vectors in place by one pass over the examples; returns the sum of squared errors met."""
 
+    def effort(self, vectors: np.ndarray, examples: np.ndarray) -> np.ndarray:
+        """Learning rate times curvature over one pass, for each vector's first element and for its others."""
+
 
 def example_type(learner: Learner) -> np.dtype:
     return np.dtype(
@@ -62,14 +67,11 @@ def pack_shard(learner: Learner, rows: pa.Table) -> pa.Table:
         "shared": pa.array(np.arange(learner.n_shared)).cast(users.dictionary.type),
     }
     sizes = [len(part) for part in ids.values()]
-    visits = sum(np.bincount(examples[side], examples["fits"], sum(sizes)) for side in ("user", "movie"))
-    visits[sum(sizes[:2]) :] = examples["fits"].sum()
     replicas = pa.table(
         {
             "slot": np.arange(sum(sizes), dtype=np.int32),
             "entity_type": pa.array(list(ids)).take(np.repeat(range(len(ids)), sizes)),
             "entity_id": pa.concat_arrays(ids.values()),
-            "visits": visits.astype(np.int64),
         }
     )
     starts = np.arange(0, len(examples), _EXAMPLES_PER_PIECE, dtype=np.int32)
@@ -83,14 +85,14 @@ def _split_state(state: pa.Table) -> tuple[pa.Table, pa.Table]:
     return state.filter(pc.invert(is_report)), state.filter(is_report)
 
 
-def _with_vectors(replicas: pa.Table, vectors: np.ndarray) -> pa.Table:
-    return replicas.set_column(replicas.schema.get_field_index("vector"), "vector", pack_rows(vectors))
+def _replaced(table: pa.Table, **columns: pa.Array) -> pa.Table:
+    return pa.table([columns.get(name, table[name]) for name in table.column_names], table.schema)
 
 
 def train_shard(
     learner: Learner, seed: int, epochs_done: int, epochs: Sequence[int], state: pa.Table, pieces: pa.Table
 ) -> pa.Table:
-    """Validate the vectors as they stand, train them for some epochs, and return each one's part of the new value.
+    """Validate the vectors as they stand, then train them for some epochs.
 
     Losses travel with the state as ``report`` rows, which unlike accumulators count once if a task is repeated.
     """
@@ -108,22 +110,35 @@ def train_shard(
         noise = hashed_normal(numbers(replicas["key"]), np.arange(learner.width) + seed * learner.width)
         start = learner.initialise(noise).astype(np.float32)
 
-    vectors = start.copy()
+    vectors, effort = start.copy(), np.zeros((len(start), 2))
     for epoch in epochs:
         began = time.perf_counter()
+        effort += learner.effort(vectors, fitting)
         order = np.random.default_rng([seed, shard, epoch]).permutation(len(fitting))
         reports.append([epoch, learner.train(vectors, fitting.take(order)), None, time.perf_counter() - began])
 
-    share, gain = (numbers(replicas[name])[:, None] for name in ("share", "gain"))
-    trained = _with_vectors(replicas, share * start + gain * (vectors - start))
+    # The merge needs a vector's starting value just once, so only its leading replica sends it.
+    sent_start = pc.if_else(replicas["leads"], pack_rows(start), None)
+    trained = _replaced(replicas, vector=pack_rows(vectors), effort=pack_rows(effort), start=sent_start)
     report_rows = pa.Table.from_pylist([{"shard": shard, "report": report} for report in reports], trained.schema)
     return pa.concat_tables([trained, earlier_reports, report_rows])
 
 
-def add_replicas(width: int, state: pa.Table) -> pa.Table:
-    """Give every replica the sum of the parts that all replicas of its ``key`` returned."""
-    replicas, reports = _split_state(state)
+def merge_replicas(width: int, state: pa.Table) -> pa.Table:
+    """Give all replicas of a ``key`` one value: the start plus their summed changes, scaled by the gain."""
+    is_shared = pc.is_valid(state["leads"])
+    replicas, others = state.filter(is_shared), state.filter(pc.invert(is_shared))
     keys, key_numbers = np.unique(numbers(replicas["key"]), return_inverse=True)
-    sums = np.zeros((len(keys), width), np.float32)
-    add_rows(sums, key_numbers, unpack_rows(replicas["vector"], width))
-    return pa.concat_tables([_with_vectors(replicas, sums[key_numbers]), reports])
+    start = unpack_rows(replicas.filter(replicas["leads"]).sort_by("key")["start"], width)
+
+    def per_key(values: np.ndarray) -> np.ndarray:
+        sums = np.zeros((len(keys), values.shape[1]), np.float32)
+        add_rows(sums, key_numbers, values)
+        return sums
+
+    effort = unpack_rows(replicas["effort"], 2) + np.finfo(np.float32).tiny
+    gain = np.expm1(-per_key(effort)) / per_key(np.expm1(-effort))
+    changes = per_key(unpack_rows(replicas["vector"], width) - start[key_numbers])
+    merged = start + np.repeat(gain, [1, width - 1], axis=1) * changes
+    state = pa.concat_tables([_replaced(replicas, vector=pack_rows(merged[key_numbers])), others])
+    return _replaced(state, **dict.fromkeys(["effort", "start"], pa.nulls(len(state), pa.binary())))

@@ -30,9 +30,9 @@ _MERGES_PER_JOB = 5
 class HybridSettings:
     """Hyperparameters. ``regularization`` is the L2 weight per rating.
 
-    Shards exchange their vectors every ``epochs_per_merge`` epochs; 10 needs a tenth of the shuffles of 1 and is
-    about as accurate, but only 1 gives a validation error for every epoch. After ``patience`` checks, one per five
-    merges, without a new best validation error, the learning rate is multiplied by ``rate_decay``.
+    Shards merge their vectors ``n_merges`` times, evenly spread over the epochs. Ten are nearly as accurate as one
+    per epoch at a fraction of the shuffles, but only an epoch that ends in a merge gets a validation error. After
+    ``patience`` checks, one per five merges, without a new best one, the learning rate is multiplied by ``rate_decay``.
     """
 
     n_factors: int = 100
@@ -40,7 +40,7 @@ class HybridSettings:
     regularization: float = 0.005
     content_weight: float = CONTENT_WEIGHT
     n_epochs: int = 50
-    epochs_per_merge: int = 10
+    n_merges: int = 10
     factor_deviation: float = 0.02
     bias_deviation: float = 0.01
     patience: int = 10
@@ -65,10 +65,11 @@ def _root(mean_square: float | None) -> float | None:
 
 
 def _descend(trainer: ShardedTrainer, settings: HybridSettings) -> None:
-    epochs_per_job = _MERGES_PER_JOB * settings.epochs_per_merge
+    epochs_per_merge = max(1, settings.n_epochs // settings.n_merges)
+    epochs_per_job = _MERGES_PER_JOB * epochs_per_merge
     best, stalled = math.inf, 0
     for done in range(0, settings.n_epochs, epochs_per_job):
-        trainer.run(min(epochs_per_job, settings.n_epochs - done), settings.epochs_per_merge)
+        trainer.run(min(epochs_per_job, settings.n_epochs - done), epochs_per_merge)
         errors = [epoch.validation_mse for epoch in trainer.history.values() if epoch.validation_mse is not None]
         if errors:
             best, stalled = (errors[-1], 0) if errors[-1] < best else (best, stalled + 1)
@@ -101,8 +102,7 @@ def fit_hybrid(training: DataFrame, settings: HybridSettings = HybridSettings())
         settings.bias_deviation,
         (MIN_STARS, MAX_STARS),
     )
-    progress = 1 - (1 - settings.learning_rate) ** min(settings.epochs_per_merge, settings.n_epochs)
-    trainer = ShardedTrainer(examples, learner, progress, settings.sharding, settings.seed)
+    trainer = ShardedTrainer(examples, learner, settings.sharding, settings.seed)
     _descend(trainer, settings)
     baseline = examples.where(~F.col("fits")).agg(F.avg((F.col("rating") - mean) ** 2))
     vectors, (baseline_mse,), _ = together(spark, trainer.vectors, baseline.first, trainer.validate)

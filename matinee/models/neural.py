@@ -22,8 +22,6 @@ from matinee.sources.scratch import materialize
 HISTORY_SCHEMA = "epoch int, n_rows bigint, rating_variance double, loss double"
 
 _EPOCHS_PER_JOB = 5
-# Roughly how much of the way to its optimum an embedding moves per example, relative to Adam's rate.
-_PROGRESS_PER_RATE = 10
 
 
 @dataclass(frozen=True)
@@ -98,8 +96,7 @@ def fit_neural(rated: DataFrame, settings: NeuralSettings = NeuralSettings()) ->
         batch_size=settings.batch_size,
         initial_output=mean,
     )
-    progress = min(_PROGRESS_PER_RATE * settings.learning_rate, 1.0)
-    trainer = ShardedTrainer(examples, network, progress, settings.sharding, settings.seed)
+    trainer = ShardedTrainer(examples, network, settings.sharding, settings.seed)
     for done in range(0, settings.n_epochs, _EPOCHS_PER_JOB):
         trainer.run(min(_EPOCHS_PER_JOB, settings.n_epochs - done))
 

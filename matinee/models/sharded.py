@@ -5,10 +5,10 @@ examples touch and trains them locally; a shuffle then merges the replicas of ea
 Nothing is broadcast or collected, and a hot movie costs one replica per shard however many ratings it has.
 
 Merging must neither add the shards' changes, which overshoots for a vector that every shard has already fitted, nor
-average them, which starves a vector whose few ratings lie in different shards. If between two merges one example
-closes a share r of a vector's distance to its optimum, n examples close p(n) = 1 - (1 - r)^n of it. The changes are
-therefore added with the *gain* p(all examples) / sum of p(a shard's examples), which moves every vector about as far
-as sequential training would.
+average them, which starves a vector whose few ratings lie in different shards. Descent with *effort* e, the sum of
+learning rate times curvature, closes the share p(e) = 1 - exp(-e) of the distance to the optimum. The changes are
+therefore added with the *gain* p(all effort) / sum of p(a shard's effort), which moves every vector about as far as
+sequential training would.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matinee.concurrency import together
 from matinee.kernels import shards
@@ -69,12 +70,22 @@ def assign_shards(examples: DataFrame, n_rows: int, n_shards: int) -> DataFrame:
     return examples.join(heavy, "user_id", "left").withColumn("shard", shard).drop("spread")
 
 
+def _place() -> Column:
+    return F.expr("shiftleft(bigint(shard), 32) + slot")
+
+
+def _link_replicas(replicas: DataFrame) -> DataFrame:
+    """Give the replicas of a vector one ``key``, the place of the one that ``leads``; that is null for a sole one."""
+    # A vector has at most one replica per shard.
+    vector = Window.partitionBy("entity_type", "entity_id")
+    key = F.min(_place()).over(vector)
+    return replicas.withColumns({"key": key, "leads": F.when(F.count("*").over(vector) > 1, key == _place())})
+
+
 class ShardedTrainer:
-    """Trains a learner on stored :func:`examples_of`. ``progress_per_example`` is the r of the merge rule."""
+    """Trains a learner on the output of :func:`examples_of`, which is read several times and should be stored."""
 
-    def __init__(
-        self, examples: DataFrame, learner: Learner, progress_per_example: float, sharding: Sharding, seed: int
-    ):
+    def __init__(self, examples: DataFrame, learner: Learner, sharding: Sharding, seed: int):
         self.learner = learner
         self.history: dict[int, Epoch] = {}
         self._seed = seed
@@ -92,32 +103,11 @@ class ShardedTrainer:
             )
         )
         pieces = packed.where(F.isnotnull("examples")).selectExpr("shard AS owner", "slot AS piece", "examples")
-        replicas = self._weigh(packed.where(F.isnull("examples")), progress_per_example)
+        replicas = _link_replicas(packed.where(F.isnull("examples")).drop("examples"))
         self._pieces, self._replicas = together(
             packed.sparkSession, lambda: materialize(pieces), lambda: materialize(replicas)
         )
-        self._state = self._replicas.selectExpr(
-            "shard", "slot", "key", "share", "gain", "binary(NULL) AS vector", "CAST(NULL AS array<double>) AS report"
-        )
-
-    @staticmethod
-    def _weigh(replicas: DataFrame, progress_per_example: float) -> DataFrame:
-        """Give the replicas of a vector one ``key``, the place of the first, and their weights in the merge."""
-        vector = Window.partitionBy("entity_type", "entity_id")
-        visits, all_visits = F.col("visits"), F.sum("visits").over(vector)
-
-        def progress(n: Column) -> Column:
-            return 1 - F.pow(1 - progress_per_example, n)
-
-        return replicas.select(
-            "shard",
-            "slot",
-            "entity_type",
-            "entity_id",
-            F.min(_place()).over(vector).alias("key"),
-            (visits / all_visits).cast("float").alias("share"),
-            (progress(all_visits) / F.sum(progress(visits)).over(vector)).cast("float").alias("gain"),
-        )
+        self._state = self._replicas.to(StructType.fromDDL(shards.STATE_SCHEMA))
 
     def _by(self, number: str, frame: DataFrame) -> GroupedData:
         """Group by a number below the number of shards, one group per task."""
@@ -138,7 +128,7 @@ class ShardedTrainer:
         width = self.learner.width
         homed = state.selectExpr("*", f"pmod(hash(key), {self._n_shards}) AS home")
         return self._by("home", homed).applyInArrow(
-            lambda rows: shards.add_replicas(width, rows.drop_columns("home")), shards.STATE_SCHEMA
+            lambda rows: shards.merge_replicas(width, rows.drop_columns("home")), shards.STATE_SCHEMA
         )
 
     def _record(self, state: DataFrame) -> None:
@@ -181,7 +171,3 @@ class ShardedTrainer:
         named = self._replicas.where(first).select("key", "entity_type", "entity_id")
         values = self._state.where(first).select("key", F.arrow_udf(decode, "array<double>")("vector").alias("vector"))
         return materialize(values.join(named, "key").drop("key"))
-
-
-def _place() -> Column:
-    return F.expr("shiftleft(bigint(shard), 32) + slot")

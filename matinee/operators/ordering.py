@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from matinee.sources.scratch import materialize
 from matinee.sources.tables import local_frame
 
-SORTABLE_KEYS = 25_000
+SORTABLE_KEYS = 100_000
 _ROW_BITS = 33
 
 
@@ -104,7 +104,7 @@ def keys_at(
     """The values of ``order``, numbers or text without nulls, at ascending positions (from 0) among ``total`` rows.
 
     This is selection after Floyd and Rivest (1975): a sample brackets each position, exact counts confirm the
-    bracket, and the search goes on inside it. Each step leaves about one row in fifty, without a shuffle, and the
+    bracket, and the search goes on inside it. Each step leaves about one row in a hundred, without a shuffle, and the
     result is exact whatever the sample. No task sorts more than about ``sortable`` keys.
     """
     keys = frame.select(*(part.alias(f"part_{index}") for index, part in enumerate(_as_columns(order))))

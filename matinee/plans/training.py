@@ -21,7 +21,7 @@ from matinee.sources.scratch import new_folder
 from matinee.sources.tables import local_frame, table_path
 
 # Merging after every epoch gives each one a validation error.
-LEARNING_CURVE_SETTINGS = HybridSettings(epochs_per_merge=1, factor_deviation=0.2)
+LEARNING_CURVE_SETTINGS = HybridSettings(n_merges=50, factor_deviation=0.2)
 
 _TEST_ROW = ("row_no", "user_id", "movie_id", "rating")
 

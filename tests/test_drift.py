@@ -24,7 +24,9 @@ def test_equal_values_step_together_in_the_ks_test(spark):
 
 
 def test_a_value_outside_the_baseline_is_in_no_bin_but_counts(spark):
-    bins = rows_of(drift.stability_index(compared(spark, range(1, 11), [1, 1, 2, 5, 10, 12])), "bin", "recent_share", "psi")
+    bins = rows_of(
+        drift.stability_index(compared(spark, range(1, 11), [1, 1, 2, 5, 10, 12])), "bin", "recent_share", "psi"
+    )
     assert [share * 6 for _, share, _ in bins] == pytest.approx([2, 1, 0, 0, 1, 0, 0, 0, 0, 1], abs=1e-5)
     assert bins[0][2] == pytest.approx(7.290778)
 

@@ -11,15 +11,14 @@ from matinee.operators import experiments, online_metrics
 from matinee.operators.watch_through import WatchRule
 from matinee.plans import experiments as queries
 from matinee.plans.experiments_sql import LIST_SCORES
-from tests.builders import log_lines, only_row, rows_of
-from tests.builders import at as moment
+from tests.builders import at, log_lines, only_row, rows_of
 from tests.comparison import run_sql
 
 # All log records below are made up.
 
 
 def stamp(**offset):
-    return moment(**offset).replace(tzinfo=None).isoformat()
+    return at(**offset).replace(tzinfo=None).isoformat()
 
 
 def served(user_id, model, movies, **fields):
@@ -27,7 +26,9 @@ def served(user_id, model, movies, **fields):
 
 
 def response(user_id, movie_id, model, kind="click"):
-    return {"event_type": "interaction", "user_id": user_id, "movie_id": movie_id, "model": model, "interaction_type": kind}
+    return {
+        "event_type": "interaction", "user_id": user_id, "movie_id": movie_id, "model": model, "interaction_type": kind
+    }
 
 
 def scores(spark, requests, responses, k=10):
@@ -40,7 +41,9 @@ def write_log(path, records):
 
 
 def test_all_is_not_the_sum_of_the_arms(spark):
-    requests = [served("1", "A", ["a", "b", "a"]), served("2", "all", ["a"]), served(None, "A", ["a"]), served("1", "B", [])]
+    requests = [
+        served("1", "A", ["a", "b", "a"]), served("2", "all", ["a"]), served(None, "A", ["a"]), served("1", "B", [])
+    ]
     responses = [response("1", "a", "A"), response("1", "a", "A"), response("1", "b", "B"), response(None, "a", "A")]
     found = rows_of(scores(spark, requests, responses), "model", "lists", "impressions", "clicked", "ctr_percent")
     assert found == [("A", 2, 4, 2, 50), ("B", 0, 0, 0, 0), ("all", 3, 5, 3, 60)]
@@ -58,18 +61,23 @@ def clicks(n_a, n_b):
 
 
 def test_z_test(spark):
-    found = rows_of(experiments.ctr_z_test(scores(spark, *clicks(20, 30))), "z_statistic", "p_value", "ci_low", "ci_high")
+    found = rows_of(
+        experiments.ctr_z_test(scores(spark, *clicks(20, 30))), "z_statistic", "p_value", "ci_low", "ci_high"
+    )
     assert found[0] == pytest.approx((1.632993, 0.102470, -0.019222, 0.219222), abs=1e-6)
 
 
 def test_tests_with_an_empty_arm_find_nothing(spark):
     lopsided = scores(spark, [served("1", "A", ["m"])] * 2, [response("1", "m", "A")])
     assert rows_of(experiments.ctr_z_test(lopsided), "z_statistic", "p_value", "ci_low") == [(0, 1, None)]
-    assert rows_of(experiments.ranking_t_test(lopsided), "t_statistic", "p_value", "significant") == [(None, 1, False)] * 2
+    outcomes = rows_of(experiments.ranking_t_test(lopsided), "t_statistic", "p_value", "significant")
+    assert outcomes == [(None, 1, False)] * 2
 
 
 def latency_test(spark, times_a, times_b):
-    requests = [served("1", arm, [], response_time_ms=ms) for arm, times in zip("AB", (times_a, times_b)) for ms in times]
+    requests = [
+        served("1", arm, [], response_time_ms=ms) for arm, times in zip("AB", (times_a, times_b)) for ms in times
+    ]
     return experiments.latency_t_test(online_metrics.arm_latencies(log_lines(spark, "ab", requests)))
 
 
@@ -91,9 +99,11 @@ def test_the_ranking_t_test_matches_brute_force(spark, data_dir):
 
 
 def test_request_stats_can_count_from_a_reset(spark):
-    requests = [served("1", "A", [], timestamp=stamp(days=day), response_time_ms=ms) for day, ms in enumerate([9, 1, 1.01])]
+    requests = [
+        served("1", "A", [], timestamp=stamp(days=day), response_time_ms=ms) for day, ms in enumerate([9, 1, 1.01])
+    ]
     lines = log_lines(spark, "ab", [*requests, {"timestamp": stamp(days=1), "model": "A", "success": False}])
-    assert rows_of(online_metrics.arm_request_stats(lines, since=moment(days=1))) == [
+    assert rows_of(online_metrics.arm_request_stats(lines, since=at(days=1))) == [
         ("A", 3, 2, 1, 66.67, 1.0, 0),
         ("B", 0, 0, 0, 0, 0, 0),
     ]
@@ -108,8 +118,12 @@ def test_arm_watch_through_goes_by_the_first_of_the_longest_watches(spark, tmp_p
     logs = write_log(tmp_path / "shown.jsonl", shown), write_log(tmp_path / "watch.jsonl", watches)
     verdict = ("difference", "lift_percent", "better_model", "meaningful")
     assert rows_of(jobs.compare_watch_through(spark, *logs), *verdict) == [(100, 0, "B", True)]
-    assert rows_of(jobs.compare_watch_through(spark, *logs, rule=WatchRule(21, 8)), *verdict) == [(-100, -100, "A", True)]
-    assert rows_of(jobs.compare_watch_through(spark, logs[0], str(tmp_path / "absent")), *verdict) == [(0, 0, "tie", False)]
+    assert rows_of(jobs.compare_watch_through(spark, *logs, rule=WatchRule(21, 8)), *verdict) == [
+        (-100, -100, "A", True)
+    ]
+    assert rows_of(jobs.compare_watch_through(spark, logs[0], str(tmp_path / "absent")), *verdict) == [
+        (0, 0, "tie", False)
+    ]
     lines = log_lines(spark, "impression", shown), log_lines(spark, "watch", watches)
     assert rows_of(online_metrics.arm_watch_through(*lines, allow_earlier=False), "wtr_percent") == [(0,)] * 3
 
@@ -117,7 +131,8 @@ def test_arm_watch_through_goes_by_the_first_of_the_longest_watches(spark, tmp_p
 @pytest.mark.parametrize(("clicked", "decision"), [((20, 30), "continue"), ((50, 20), "deploy_a")])
 def test_the_report_decides_by_click_through(spark, tmp_path, clicked, decision):
     requests, responses = clicks(*clicked)
-    logs = write_log(tmp_path / "ab.jsonl", [*requests, served("A0", "B", [])]), write_log(tmp_path / "in.jsonl", responses)
+    requests.append(served("A0", "B", []))
+    logs = write_log(tmp_path / "ab.jsonl", requests), write_log(tmp_path / "in.jsonl", responses)
     report = only_row(jobs.report_experiment(spark, *logs, str(tmp_path / "report.json")))
     assert json.loads((tmp_path / "report.json").read_text()) == report
     assert (report["decision"], report["assignment_passed"], report["latency_p_value"]) == (decision, False, None)

@@ -46,12 +46,12 @@ def test_the_two_sparsity_filters_differ(spark):
 def test_a_temporal_split_cuts_through_ties_and_puts_undated_rows_last(spark):
     times = [None, at(days=1), at(), at(days=1), at(days=1)]
     rows = conform(frame(spark, WATCHED, [(number, "u", "m", ts) for number, ts in enumerate(times)]))
-    assert [split for _, split in rows_of(splits.split_temporal(rows, 0.4), "row_no", "split")] == [
-        *["test", "train", "train", "train", "test"]
-    ]
-    assert [split for _, split in rows_of(splits.split_with_validation(rows), "row_no", "split")] == [
-        *["test", "fit", "fit", "fit", "validation"]
-    ]
+
+    def sides(labelled):
+        return [split for _, split in rows_of(labelled, "row_no", "split")]
+
+    assert sides(splits.split_temporal(rows, 0.4)) == ["test", "train", "train", "train", "test"]
+    assert sides(splits.split_with_validation(rows)) == ["test", "fit", "fit", "fit", "validation"]
 
 
 @pytest.mark.parametrize("size", [0, 1])
@@ -77,7 +77,9 @@ def test_biases_residuals_and_popularity(spark):
     assert biases == pytest.approx({"": 0, "u1": 0.2, "u2": 0.7, "u3": -1.8, "m1": 0.7, "m2": -1.3, "m3": 1.2})
     residuals = features.bias_residuals(features.rating_cells(rated), features.entity_biases(rated))
     assert [row[-1] for row in rows_of(residuals)] == pytest.approx([0.3, 0.3, -1.2, -0.7, 1.3])
-    assert rows_of(features.popular_movies(rated), "rank", "movie_id", "score") == [(1, "m1", 9), (2, "m2", 5), (3, "m3", 5)]
+    assert rows_of(features.popular_movies(rated), "rank", "movie_id", "score") == [
+        (1, "m1", 9), (2, "m2", 5), (3, "m3", 5)
+    ]
 
 
 def test_popularity_rounds_the_mean_first_with_halves_to_even(spark):
@@ -103,7 +105,9 @@ def test_the_feature_job_saves_matrix_index_and_summary(spark, tmp_path):
 
 
 def test_a_history_remembers_the_last_valid_rating(spark):
-    history = only_row(profiles.user_history(ratings(spark, [("u", "b", 2), ("u", "b", 4), ("u", "b", 9), ("u", "a", None)])))
+    history = only_row(
+        profiles.user_history(ratings(spark, [("u", "b", 2), ("u", "b", 4), ("u", "b", 9), ("u", "a", None)]))
+    )
     assert (history["seen_movies"], history["ratings"], history["mean_rating"]) == (["a", "b"], [("b", 4)], 4)
 
 
@@ -113,7 +117,9 @@ def test_genre_weights_are_shares_of_all_votes_even_beyond_the_top(spark):
 
 
 def test_content_terms_are_zero_where_something_is_unknown(spark):
-    rows = [(1, "u", "m1", 5, "A, A, B", 8, math.e - 1), (2, "u", "m2", 5, "B", 0, -3), (3, "blank", "m2", 5, None, 0, None)]
+    rows = [
+        (1, "u", "m1", 5, "A, A, B", 8, math.e - 1), (2, "u", "m2", 5, "B", 0, -3), (3, "blank", "m2", 5, None, 0, None)
+    ]
     pairs = frame(spark, "user_id string, movie_id string", [("u", "m1"), ("u", "m2"), ("u", "new"), ("blank", "m1")])
     scored = Content.of(conform(frame(spark, DESCRIBED, rows))).score(pairs)
     assert [row[-1] for row in rows_of(scored)] == pytest.approx([0, 2.8, 1, 0])

@@ -19,7 +19,10 @@ from matinee.models.sharded import Sharding
 from matinee.models.svd import SvdSettings, fit_svd
 from matinee.operators import splits
 from matinee.plans import training
+from matinee.plans.common_sql import RATED
+from matinee.plans.features_sql import by_time
 from tests.builders import only_row, planted_ratings, ratings, rows_of
+from tests.comparison import run_sql
 
 
 def residual_matrix(triples):
@@ -77,7 +80,7 @@ def test_many_shards_learn_as_well_as_one_despite_a_hot_user_and_a_hot_movie(spa
 
 def test_the_learning_curve_is_true_and_test_ratings_leave_no_trace(spark):
     triples = planted_ratings(1500)
-    settings = HybridSettings(n_factors=4, n_epochs=6, epochs_per_merge=1, sharding=Sharding(min_shards=3))
+    settings = HybridSettings(n_factors=4, n_epochs=6, n_merges=6, sharding=Sharding(min_shards=3))
     labelled = splits.split_with_validation(ratings(spark, triples))
     model, history = fit_hybrid(labelled.where("split != 'test'"), settings)
     assert [epoch["epoch"] for epoch in history] == [1, 2, 3, 4, 5, 6]
@@ -101,7 +104,7 @@ def test_fitting_nothing_fails(spark):
 
 def test_network_gradients_match_finite_differences():
     learner, random = NetworkLearner(3, 2, (5, 4), 0.001, 32, 3.0), np.random.default_rng(0)
-    shared, inputs, targets = random.normal(size=(learner.n_shared, 3)), random.normal(size=(6, 8)), random.normal(size=6)
+    shared, inputs, targets = (random.normal(size=shape) for shape in ((learner.n_shared, 3), (6, 8), 6))
     gradient = np.zeros_like(shared)
     _, input_gradient = learner.backpropagate(learner.layers(shared), inputs, targets, learner.layers(gradient))
 
@@ -118,7 +121,9 @@ def test_network_gradients_match_finite_differences():
 
 def test_the_network_beats_the_mean_and_reloads(spark, tmp_path):
     triples = planted_ratings(5000, hot_share=1 / 3)
-    model, history = fit_neural(ratings(spark, triples[:4000]), NeuralSettings(n_epochs=5, sharding=Sharding(min_shards=4)))
+    model, history = fit_neural(
+        ratings(spark, triples[:4000]), NeuralSettings(n_epochs=5, sharding=Sharding(min_shards=4))
+    )
     assert history[-1]["loss"] < 0.5 * history[0]["rating_variance"]
     test = ratings(spark, [*triples[4000:], ("stranger", "m1", 3), (None, None, 3)])
     *known, stranger, blank = predicted = rows_of(model.predict(test, "row_no", "rating"))
@@ -135,10 +140,32 @@ def test_default_settings_beat_the_mean_on_held_out_rows(spark, data_dir, query)
 
 
 def test_the_rate_decays_once_validation_stalls(spark):
-    noise = [(user, movie, 1 + hash(number * 7919) % 5) for number, (user, movie, _) in enumerate(planted_ratings(400))]
+    noise = [(user, movie, 1 + number % 5) for number, (user, movie, _) in enumerate(planted_ratings(400))]
     rows = splits.split_with_validation(ratings(spark, noise)).where("split != 'test'")
-    settings = HybridSettings(n_factors=20, learning_rate=0.05, n_epochs=60, epochs_per_merge=4, factor_deviation=0.1)
+    settings = HybridSettings(n_factors=20, learning_rate=0.05, n_epochs=60, n_merges=15, factor_deviation=0.1)
     history = fit_hybrid(rows, replace(settings, patience=1, rate_decay=1e-9, sharding=Sharding(min_shards=1))).history
     errors = [epoch["train_rmse"] for epoch in history]
     assert errors[39] < 0.99 * errors[20]
     assert errors[59] == pytest.approx(errors[40], rel=1e-4)
+
+
+def test_the_default_learning_curves_fall_below_their_baselines(spark, data_dir):
+    hybrid = rows_of(training.fit_hybrid_epochs(spark, data_dir))
+    epochs, _, _, train, validation, baseline = zip(*hybrid)
+    assert epochs == tuple(range(1, 51))
+    assert train[-1] < train[0] and min(validation) < 0.9 * baseline[0]
+    first, *_, last = rows_of(training.train_neural(spark, data_dir), "epoch", "loss", "rating_variance")
+    assert last[1] < min(first[1], 0.5 * last[2])
+
+
+def test_an_svd_training_run_has_the_error_of_the_exact_decomposition(spark, data_dir):
+    rows = run_sql(by_time(RATED), data_dir).to_pandas().rename(columns={"user_id": "user", "movie_id": "movie"})
+    train, test = (rows.loc[rows["split"] == split, ["user", "movie", "rating"]] for split in ("train", "test"))
+    left, values, right = np.linalg.svd(residual_matrix(train), full_matrices=False)
+    users, movies, mean = *(train.groupby(key)["rating"].mean() for key in ("user", "movie")), train["rating"].mean()
+    scores = left[:, :100] * values[:100] @ right[:100] + np.add.outer(users.to_numpy(), movies.to_numpy()) - mean
+    user, movie = users.index.get_indexer(test["user"]), movies.index.get_indexer(test["movie"])
+    predicted = np.where((user >= 0) & (movie >= 0), scores[user, movie].clip(1, 5), mean)
+    (found,) = rows_of(training.train_svd(spark, data_dir), "n_train", "n_users", "n_movies", "global_mean", "rmse")
+    rmse = math.sqrt(np.mean((predicted - test["rating"]) ** 2))
+    assert found == pytest.approx((len(train), len(users), len(movies), mean, rmse), rel=1e-9)

@@ -102,7 +102,9 @@ def test_arms(spark):
 
 def test_only_one_complete_json_value_is_valid(spark):
     # Deliberately damaged JSON, made up for this test.
-    damaged = ['{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1} x', '{"a":1}]', '{"a":[1', "{'a':1}", '{"a":NaN}', "", None]
+    damaged = [
+        '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1} x', '{"a":1}]', '{"a":[1', "{'a':1}", '{"a":NaN}', "", None
+    ]
     other_values = ["null", "12", '"text"', '[{"a":1}]']
     texts = [' {"a":1,"b":[{}],"a":2} ', *other_values, *damaged]
     assert evaluate(spark, "string", texts, json_text.is_json) == [True] * 5 + [False] * len(damaged)

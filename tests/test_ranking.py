@@ -22,7 +22,7 @@ USERS, MOVIES = random_parameters("", 12, seed=1), random_parameters("m", 30, se
 
 def brute_force(users, movies, n):
     for user_id, user_bias, tastes in sorted(users):
-        scores = {movie_id: MEAN + user_bias + bias + float(np.dot(tastes, traits)) for movie_id, bias, traits in movies}
+        scores = {movie_id: MEAN + user_bias + bias + np.dot(tastes, traits) for movie_id, bias, traits in movies}
         ordered = sorted((-MEAN if math.isnan(score) else -score, movie_id) for movie_id, score in scores.items())
         yield from ((user_id, rank, movie_id, -score) for rank, (score, movie_id) in enumerate(ordered[:n], 1))
 

@@ -65,7 +65,9 @@ def test_released_models_survive_saving_with_every_value(spark, data_dir, tmp_pa
 
 
 def test_a_training_run_checks_drift_once_it_has_a_baseline(spark, tmp_path):
-    rows = [(number, *triple) for number, triple in enumerate([*planted_ratings(1000), (None, "m1", 3), ("1", "m1", 9)])]
+    rows = [
+        (number, *triple) for number, triple in enumerate([*planted_ratings(1000), (None, "m1", 3), ("1", "m1", 9)])
+    ]
     paths = [write_file(tmp_path / "rows.parquet", RATINGS_SCHEMA, rows)]
     paths += [str(tmp_path / name) for name in ("model", "baseline", "reports")]
     with pytest.raises(ValueError, match="Unknown model type"):

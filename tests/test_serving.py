@@ -65,7 +65,9 @@ def test_answers_fall_back_are_logged_by_day_and_can_be_traced(spark, tmp_path):
 def test_one_arm_stands_in_for_a_missing_one(spark, tmp_path):
     models = str(tmp_path / "models")
     for version in ("a", "b"):
-        save_model(svd_model(spark, [], MOVIES, popular=[f"{version}{n}" for n in range(12)]), version_path(models, version))
+        save_model(
+            svd_model(spark, [], MOVIES, popular=[f"{version}{n}" for n in range(12)]), version_path(models, version)
+        )
     requests = request_file(tmp_path, ("1", None), ("+01", None), ("2", None))
 
     def served(version_a, version_b):
@@ -113,7 +115,9 @@ def test_latency_and_diversity_of_incomplete_records(spark):
 def test_the_approximate_summary_is_close_to_the_exact_one(spark):
     record = "named_struct('user_id', if(id % 3 = 0, '', string(id)), 'latency_ms', id, 'topk', array(struct(item_id)))"
     lines = spark.range(90_000).selectExpr("id", "string(id % 4000) AS item_id")
-    summary = only_row(prediction_log.approximate_summary(lines.selectExpr("'day' AS log_file", f"to_json({record}) AS line")))
+    summary = only_row(
+        prediction_log.approximate_summary(lines.selectExpr("'day' AS log_file", f"to_json({record}) AS line"))
+    )
     assert summary["requests"] == 90_000
     assert (summary["approx_users"], summary["approx_movies"]) == pytest.approx((60_001, 4000), rel=0.03)
     assert summary["approx_p95_ms"] == pytest.approx(85_500, abs=90)

@@ -100,7 +100,9 @@ def test_a_credit_is_earned_by_a_later_minute_and_lost_to_an_earlier_watch(spark
 
     def after(name, **events):
         bronze = write_bronze(tmp_path, name, **events)
-        return rows_of(jobs.stream_watch_through(spark, bronze, str(table), **CATCH_UP), "impressions", "watched_through")
+        return rows_of(
+            jobs.stream_watch_through(spark, bronze, str(table), **CATCH_UP), "impressions", "watched_through"
+        )
 
     assert after("0", watch=watching("7", "a", 19), request=[asking("7", "a, b")]) == [(2, 0)]
     assert after("1", watch=watching("7", "a", 1)) == [(2, 1)]
@@ -118,7 +120,9 @@ def test_watch_through_in_random_order_equals_the_batch_labels(spark, tmp_path):
         write_bronze(tmp_path, str(part), watch=watches[part::3], request=requests[part::3])
     live = jobs.stream_watch_through(spark, str(tmp_path), str(tmp_path / "table"), **CATCH_UP)
     bronze = Bronze(spark, str(tmp_path))
-    labels = rows_of(watch_through.attribute_all(bronze.read("request"), bronze.read("watch")), "recommended_at", "watched_through")
+    labels = rows_of(
+        watch_through.attribute_all(bronze.read("request"), bronze.read("watch")), "recommended_at", "watched_through"
+    )
     days = {ts.date(): [credit for other, credit in labels if other.date() == ts.date()] for ts, _ in labels}
     assert rows_of(live.drop("rate_percent")) == [(day, len(credits), sum(credits)) for day, credits in days.items()]
 
@@ -133,7 +137,9 @@ def test_arm_counters_follow_json_lines(spark, tmp_path):
     crash_before_commit(table / "progress")
     later = [{**request, "response_time_ms": 100}, {**request, "success": False, "response_time_ms": 900}]
     (log / "1.jsonl").write_text("\n".join(map(as_line, later)))
-    assert rows_of(jobs.stream_arm_counters(spark, str(log), str(table), **CATCH_UP)) == [("A", date(2025, 4, 3), 3, 1, 400, 1)]
+    assert rows_of(jobs.stream_arm_counters(spark, str(log), str(table), **CATCH_UP)) == [
+        ("A", date(2025, 4, 3), 3, 1, 400, 1)
+    ]
 
 
 def test_each_request_is_answered_exactly_once(spark, tmp_path):
@@ -145,7 +151,9 @@ def test_each_request_is_answered_exactly_once(spark, tmp_path):
         write_file(tmp_path / "requests" / name, REQUEST_SCHEMA, list(requests))
         jobs.stream_recommend(spark, *folders, version="v1", **CATCH_UP)
         lines = read_log(spark, str(tmp_path / "logs" / "prediction"), "prediction")
-        return rows_of(parse_records(lines, "request_no", "request_id", "topk"), "request_no", "request_id", "topk.item_id")
+        return rows_of(
+            parse_records(lines, "request_no", "request_id", "topk"), "request_no", "request_id", "topk.item_id"
+        )
 
     (first,) = after("0.parquet", (1, at(), "3", [("n", "4")]), (2, at(), "bad", None))
     crash_before_commit(tmp_path / "progress")
