@@ -25,8 +25,9 @@ def get_session(app_name: str = "matinee") -> SparkSession:
     running = SparkSession.getActiveSession()
     if running is not None:
         return running
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
-    submitted = SparkConf()
+    # Intermediate results are checkpoints, which Spark would otherwise keep for good.
+    builder = SparkSession.builder.appName(app_name).config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    spark, submitted = builder.getOrCreate(), SparkConf()
     for name, value in RECOMMENDED_SETTINGS.items():
         if not submitted.contains(name):
             spark.conf.set(name, value)

@@ -50,7 +50,8 @@ def test_all_is_not_the_sum_of_the_arms(spark):
 
 
 def test_ranking_scores_use_the_best_response_within_the_cutoff(spark):
-    responses = [response("1", "b", "A"), response("1", "c", "A", None), response("1", "c", "A", "watch"), response("1", "d", "A")]
+    reactions = [("b", "click"), ("c", None), ("c", "watch"), ("d", "click")]
+    responses = [response("1", movie, "A", kind) for movie, kind in reactions]
     arm = only_row(scores(spark, [served("1", "A", list("abcd"))], responses, k=3).where("model = 'A'"))
     assert (arm["ndcg"]["mean"], arm["avg_precision"], arm["clicked"]) == pytest.approx((0.619906, 0.6667, 2))
 
@@ -110,9 +111,10 @@ def test_request_stats_can_count_from_a_reset(spark):
 
 
 def test_arm_watch_through_goes_by_the_first_of_the_longest_watches(spark, tmp_path):
-    shown = [{"event_type": "recommendation", "timestamp": stamp(), "user_id": arm, "movie_id": "m", "model": arm} for arm in "AB"]
+    pairs = {arm: {"user_id": arm, "movie_id": "m"} for arm in "AB"}
+    shown = [{"event_type": "recommendation", "timestamp": stamp(), **pairs[arm], "model": arm} for arm in "AB"]
     watches = [
-        {"event_type": "watch", "timestamp": stamp(days=day), "user_id": arm, "movie_id": "m", "watch_duration_minutes": length}
+        {"event_type": "watch", "timestamp": stamp(days=day), **pairs[arm], "watch_duration_minutes": length}
         for arm, day, length in [("A", 8, 30), ("A", 1, 30), ("A", 1, 25), ("B", -9, 20)]
     ]
     logs = write_log(tmp_path / "shown.jsonl", shown), write_log(tmp_path / "watch.jsonl", watches)

@@ -63,8 +63,9 @@ def test_one_descent_step_follows_the_update_rule():
     vectors = np.array([[0.2, 1.0], [-0.4, 0.5]], np.float32)
     error = 5 - (3 + 0.2 - 0.4 + 0.5)
     assert learner.train(vectors, np.array([(0, 1, 1, 5, [3])], example_type(learner))) == pytest.approx(error**2)
-    expected = [[0.2 + 0.1 * (error - 0.1), 1 + 0.1 * (error * 0.5 - 0.5)], [-0.4 + 0.1 * (error + 0.2), 0.5 + 0.1 * (error - 0.25)]]
-    np.testing.assert_allclose(vectors, expected, rtol=1e-5)
+    user = [0.2 + 0.1 * (error - 0.1), 1 + 0.1 * (error * 0.5 - 0.5)]
+    movie = [-0.4 + 0.1 * (error + 0.2), 0.5 + 0.1 * (error - 0.25)]
+    np.testing.assert_allclose(vectors, [user, movie], rtol=1e-5)
 
 
 def test_many_shards_learn_as_well_as_one_despite_a_hot_user_and_a_hot_movie(spark):
