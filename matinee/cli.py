@@ -26,7 +26,7 @@ from matinee.jobs import (
     training,
     watch_through,
 )
-from matinee.session import get_session
+from matinee.runtime.session import get_session
 from matinee.streaming import jobs as streaming
 
 log = logging.getLogger("matinee")

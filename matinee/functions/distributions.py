@@ -18,7 +18,7 @@ def _flush(p_value: Column) -> Column:
 
 
 def _apply(function: Callable[..., float], *arguments: Column) -> Column:
-    return F.arrow_udf(tails.over_arrays(function), "double", F.ArrowUDFType.SCALAR)(*arguments)
+    return F.arrow_udf(tails.over_arrays(function), "double")(*arguments)
 
 
 def kolmogorov_p_value(x: Column) -> Column:

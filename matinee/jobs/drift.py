@@ -8,13 +8,13 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matinee.concurrency import together
 from matinee.operators import drift
-from matinee.sources import storage
+from matinee.runtime import storage
+from matinee.runtime.concurrency import together
+from matinee.runtime.frames import local_frame, records
+from matinee.runtime.scratch import materialize
 from matinee.sources.interactions import read_interactions
 from matinee.sources.metric_store import GAUGE_SCHEMA, MetricStore
-from matinee.sources.scratch import materialize
-from matinee.sources.tables import local_frame, records
 
 log = logging.getLogger(__name__)
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matinee.operators import experiments, online_metrics
 from matinee.operators.watch_through import WatchRule
-from matinee.sources import storage
+from matinee.runtime import storage
+from matinee.runtime.frames import local_frame, records
 from matinee.sources.logs import read_log
-from matinee.sources.tables import local_frame, records
 
 
 def report_experiment(

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from matinee.sources import storage
+from matinee.runtime import storage
+from matinee.runtime.frames import records
 from matinee.sources.metric_store import MetricStore
-from matinee.sources.tables import records
 
 
 def export_gauges(spark: SparkSession, metrics_folder: str, output_path: str) -> None:

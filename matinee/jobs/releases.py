@@ -17,26 +17,30 @@ from matinee.jobs.training import train
 from matinee.models.hybrid import HybridSettings
 from matinee.models.registry import Registry, version_for
 from matinee.models.store import MODEL_CARD, verify_model, version_path
-from matinee.sources import storage
+from matinee.runtime import storage
+from matinee.runtime.scratch import materialize
 from matinee.sources.digests import combined_digest, file_digests
 
 log = logging.getLogger(__name__)
 
 MANIFEST = "_manifest.json"
+SNAPSHOTS = "_snapshots"
 
 
 def write_manifest(
     spark: SparkSession, data_path: str, split: Mapping[str, Any], models_folder: str, version: str
 ) -> str:
     """Record a version's training window and the hash of each input file in its folder; returns the record's path."""
-    snapshots = file_digests(spark, data_path)
+    folder, snapshots = version_path(models_folder, version), materialize(file_digests(spark, data_path))
+    snapshots.write.json(storage.join(folder, SNAPSHOTS), "overwrite")
     manifest = {
         "model_version": version,
         **{name: split[name] for name in ("n_train", "window_start", "window_end")},
+        "data_path": data_path,
         "data_hash": combined_digest(snapshots),
-        "snapshots": snapshots,
+        "files_listed_in": SNAPSHOTS,
     }
-    path = storage.join(version_path(models_folder, version), MANIFEST)
+    path = storage.join(folder, MANIFEST)
     storage.write_json(spark, path, manifest)
     return path
 

@@ -11,15 +11,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.concurrency import together
 from matinee.models import serving
 from matinee.models.store import open_models
 from matinee.operators import prediction_log, tracking
 from matinee.operators.requests import REQUEST_SCHEMA, malformed_requests, validate_requests
-from matinee.sources import storage
+from matinee.runtime import storage
+from matinee.runtime.concurrency import together
+from matinee.runtime.frames import local_frame
+from matinee.runtime.scratch import materialize
 from matinee.sources.logs import ZULU_TIME, log_writer, read_log
-from matinee.sources.scratch import materialize
-from matinee.sources.tables import local_frame, read_for_parsing
+from matinee.sources.tables import read_for_parsing
 
 log = logging.getLogger(__name__)
 

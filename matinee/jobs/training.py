@@ -11,7 +11,6 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.concurrency import together
 from matinee.functions.times import utc_date
 from matinee.jobs import drift
 from matinee.models.evaluation import CUTOFFS, evaluate
@@ -21,13 +20,14 @@ from matinee.models.recommenders import Recommender
 from matinee.models.store import BYTES_PER_MIB, load_model, open_models, save_model
 from matinee.models.svd import SvdSettings, fit_svd
 from matinee.operators import splits
-from matinee.operators.cleaning import rated_rows
+from matinee.operators.interactions import rated_rows
 from matinee.operators.joins import stack
 from matinee.operators.silver import quality_report
-from matinee.sources import storage
+from matinee.runtime import storage
+from matinee.runtime.concurrency import together
+from matinee.runtime.frames import records
+from matinee.runtime.scratch import materialize
 from matinee.sources.interactions import read_interactions, read_pairs_table
-from matinee.sources.scratch import materialize
-from matinee.sources.tables import records
 
 MODEL_TYPES = ("hybrid", "svd")
 

@@ -8,14 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.concurrency import together
 from matinee.functions.times import last_complete_week
 from matinee.operators import watch_through
 from matinee.operators.watch_through import WatchRule
+from matinee.runtime.concurrency import together
+from matinee.runtime.scratch import materialize
 from matinee.sources.bronze import Bronze, latest_files, sample_files
 from matinee.sources.logs import ZONELESS_TIME
 from matinee.sources.metric_store import MetricStore
-from matinee.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 

@@ -15,7 +15,7 @@ _MANY_DEGREES = 1e6
 def over_arrays(function: Callable[..., float]) -> Callable[..., pa.Array]:
     """Lift a function of numbers to Arrow arrays; a null argument gives null."""
 
-    def lifted(*arrays):
+    def lifted(*arrays: pa.Array) -> pa.Array:
         rows = zip(*(array.to_pylist() for array in arrays))
         return pa.array([None if None in row else function(*row) for row in rows], pa.float64())
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from matinee.functions.numbers import or_zero
 from matinee.models.recommenders import Recommender
+from matinee.operators.interactions import PAIR
 from matinee.operators.joins import lookup, side_by_side
-from matinee.sources.interactions import PAIR
 
 CUTOFFS = (5, 10, 20)
 RELEVANT_STARS = 3.5

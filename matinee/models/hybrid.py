@@ -9,14 +9,14 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.concurrency import together
 from matinee.functions.ratings import MAX_STARS, MIN_STARS
 from matinee.kernels.factors import FactorLearner
 from matinee.models.recommenders import CONTENT_WEIGHT, Content, HybridModel, ModelCard
 from matinee.models.sharded import ShardedTrainer, Sharding, examples_of
 from matinee.operators.features import of_type, popular_movies
 from matinee.operators.splits import mark_known
-from matinee.sources.scratch import materialize
+from matinee.runtime.concurrency import together
+from matinee.runtime.scratch import materialize
 
 HISTORY_SCHEMA = (
     "epoch int, n_fit bigint, n_validation bigint, train_rmse double, validation_rmse double, "

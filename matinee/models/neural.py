@@ -16,8 +16,8 @@ from matinee.kernels.network import NetworkLearner, score_batches
 from matinee.models.sharded import ShardedTrainer, Sharding, examples_of
 from matinee.operators.encoding import Encoders, fit_encoders
 from matinee.operators.features import attach
-from matinee.sources import storage
-from matinee.sources.scratch import materialize
+from matinee.runtime import storage
+from matinee.runtime.scratch import materialize
 
 HISTORY_SCHEMA = "epoch int, n_rows bigint, rating_variance double, loss double"
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from matinee.kernels.probing import ProbingRanker, index_block
 from matinee.kernels.ranking import FactorRanker, MakeRanker, rank_batches, rank_tile
-from matinee.sources.scratch import materialize
-from matinee.sources.tables import local_frame
+from matinee.runtime.concurrency import task_count
+from matinee.runtime.scratch import materialize
 
 LIST_SCHEMA = "user_id string, movies array<string>, scores array<double>"
 
@@ -53,15 +53,12 @@ class Catalogue:
         """For each user, up to ``n`` ``movies``, best first, and their ``scores``."""
         spark = users.sparkSession
         if not self._blocks:
-            return users.select("user_id", F.array().alias("movies"), F.array().alias("scores")).unionByName(
-                local_frame(spark, [], LIST_SCHEMA)
-            )
+            empty = {"movies": F.array().cast("array<string>"), "scores": F.array().cast("array<double>")}
+            return users.select("user_id").withColumns(empty)
         if self._blocks > 1:
             return self._rank_in_tiles(users)
-        # Scoring costs far more per byte than anything Spark sizes partitions for, so use every core.
-        tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
         rank = partial(rank_batches, self._make_ranker, self._only_block)
-        return users.repartition(tasks, "user_id").mapInArrow(rank, LIST_SCHEMA)
+        return users.repartition(task_count(spark), "user_id").mapInArrow(rank, LIST_SCHEMA)
 
     def _rank_in_tiles(self, users: DataFrame) -> DataFrame:
         users = materialize(users)

@@ -10,19 +10,18 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.concurrency import together
 from matinee.functions.numbers import dot
 from matinee.functions.ratings import clip_to_scale
 from matinee.kernels.ranking import FactorRanker, HybridRanker
 from matinee.models.ranking import MOVIES_PER_BLOCK, Catalogue, approximate_catalogue
 from matinee.operators import profiles
-from matinee.operators.cleaning import with_both_ids
+from matinee.operators.interactions import PAIR, with_both_ids
 from matinee.operators.joins import broadcast_if_small, lookup, side_by_side
 from matinee.operators.ordering import leaders
 from matinee.operators.requests import DEFAULT_LIST_LENGTH
-from matinee.sources.interactions import PAIR
-from matinee.sources.scratch import materialize
-from matinee.sources.tables import records
+from matinee.runtime.concurrency import together
+from matinee.runtime.frames import records
+from matinee.runtime.scratch import materialize
 
 CONTENT_WEIGHT = 0.25
 SCORE_NOISE = 0.01

@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 
 from matinee.functions.times import as_utc
-from matinee.sources import storage
+from matinee.runtime import storage
 
 # The newest trained model, the one that serves unless another is named, and the one approved for good.
 STAGES = ("candidate", "default", "stable")

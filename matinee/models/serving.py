@@ -8,13 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.concurrency import together
 from matinee.functions.arms import assign_arm
 from matinee.functions.times import utc_date
 from matinee.models.recommenders import ModelCard, Recommender
 from matinee.operators.joins import lookup, stack
 from matinee.operators.requests import MAX_LIST_LENGTH
-from matinee.sources.scratch import materialize
+from matinee.runtime.concurrency import together
+from matinee.runtime.scratch import materialize
 
 # The experiment log keeps the full length of a list but only this many of its movies.
 LOGGED_MOVIES = 10

@@ -23,12 +23,12 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matinee.concurrency import together
 from matinee.kernels import shards
 from matinee.kernels.arrays import row_lists, unpack_rows
 from matinee.kernels.shards import Learner
-from matinee.sources.interactions import PAIR, file_order
-from matinee.sources.scratch import RollingTable, materialize
+from matinee.operators.interactions import PAIR, file_order
+from matinee.runtime.concurrency import task_count, together
+from matinee.runtime.scratch import RollingTable, materialize
 
 # A user with more than this share of a shard's rows is spread over several shards.
 _HEAVY_SHARE = 1 / 8
@@ -41,6 +41,9 @@ class Sharding:
     rows_per_shard: int = 500_000
     min_shards: int = 8
 
+    def count(self, n_rows: int) -> int:
+        return self.min_shards * math.ceil(n_rows / self.rows_per_shard / self.min_shards)
+
 
 @dataclass
 class Epoch:
@@ -96,7 +99,8 @@ class ShardedTrainer:
         self.n_validation = n_rows - self.n_fit
         if not self.n_fit:
             raise ValueError("There are no rated rows to train on")
-        self._n_shards = max(sharding.min_shards, math.ceil(n_rows / sharding.rows_per_shard))
+        self._n_shards = sharding.count(n_rows)
+        self._n_tasks = min(self._n_shards, task_count(examples.sparkSession))
         packed = materialize(
             self._by("shard", assign_shards(examples, n_rows, self._n_shards)).applyInArrow(
                 lambda rows: shards.pack_shard(learner, rows), shards.PACKED_SCHEMA
@@ -110,8 +114,8 @@ class ShardedTrainer:
         self._state = self._replicas.to(StructType.fromDDL(shards.STATE_SCHEMA))
 
     def _by(self, number: str, frame: DataFrame) -> GroupedData:
-        """Group by a number below the number of shards, one group per task."""
-        return frame.repartitionById(self._n_shards, number).groupBy(number)
+        """Group by a number below the number of shards, with the groups dealt evenly to the tasks."""
+        return frame.repartitionById(self._n_tasks, number).groupBy(number)
 
     def _train(self, state: DataFrame, epochs: Sequence[int]) -> DataFrame:
         learner, seed, done = self.learner, self._seed, self._epochs_done

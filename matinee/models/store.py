@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 from matinee.functions.numbers import finite, or_zero
 from matinee.models.recommenders import CONTENT_WEIGHT, Content, HybridModel, ModelCard, Recommender, SvdModel
 from matinee.models.registry import STAGES, Registry
-from matinee.operators.cleaning import rated_rows
 from matinee.operators.features import popular_movies
+from matinee.operators.interactions import rated_rows
 from matinee.operators.joins import lookup, stack
-from matinee.sources import storage
+from matinee.runtime import storage
+from matinee.runtime.frames import local_frame, records
 from matinee.sources.interactions import read_interactions
-from matinee.sources.tables import local_frame, read_or_empty, records, table_path
+from matinee.sources.tables import read_or_empty, table_path
 
 log = logging.getLogger(__name__)
 
@@ -107,13 +108,14 @@ def inspect_models(spark: SparkSession, models_folder: str) -> DataFrame:
     per_file = (
         spark.read.schema(schema)
         .parquet(models_folder, pathGlobFilter="*.parquet")
-        .groupBy("model_version", "_metadata.file_path", "_metadata.file_size")
+        .select("*", "_metadata.file_name", "_metadata.file_size", magnitude.alias("magnitude"))
+        .groupBy("model_version", "part", "file_name", "file_size")
         .agg(
             F.first("card", ignorenulls=True).alias("card"),
             F.count_if(F.col("part") == "users").alias("n_users"),
             F.count_if(F.col("part") == "movies").alias("n_movies"),
             F.sum(F.abs(finite("bias"))).alias("bias_abs_sum"),
-            F.sum(magnitude).alias("factor_abs_sum"),
+            F.sum("magnitude").alias("factor_abs_sum"),
         )
     )
     totals = ["n_users", "n_movies", "bias_abs_sum", "factor_abs_sum"]
@@ -179,7 +181,7 @@ class Releases:
         return SvdModel(**common) if found[0]["model_type"] == "svd" else HybridModel(**common, content=self._content)
 
     def save_all(self, models_folder: str) -> None:
-        """Save every model that has a card into a new collection."""
+        """Save the card and the parameters of every model into a new collection."""
         versions, tables = self.cards().select("model_version"), self._parameters()
         carded = {part: lookup(rows, versions, "model_version", "left_semi") for part, rows in tables.items()}
         _parts(self.cards(), carded, "model_version").write.partitionBy("model_version", "part").parquet(models_folder)

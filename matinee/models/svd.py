@@ -22,7 +22,7 @@ from matinee.kernels import gram
 from matinee.kernels.arrays import row_lists
 from matinee.models.recommenders import ModelCard, SvdModel
 from matinee.operators import features
-from matinee.sources.scratch import materialize
+from matinee.runtime.scratch import materialize
 
 SPECTRUM_SCHEMA = "component int, singular_value double, energy_share double, n_users bigint, n_movies bigint"
 

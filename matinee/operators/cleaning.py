@@ -10,29 +10,13 @@ from pyspark.sql import functions as F
 
 from matinee.functions.numbers import finite, or_zero
 from matinee.functions.ratings import clip_to_scale, is_on_scale, rating_from_completion
+from matinee.operators.interactions import PAIR, file_order, time_order, with_both_ids
 from matinee.operators.ordering import keep_last
 from matinee.operators.sparsity import drop_sparse_jointly
-from matinee.sources.interactions import PAIR, file_order
-from matinee.sources.scratch import materialize
+from matinee.runtime.scratch import materialize
 
 STRATEGIES = ("explicit_only", "implicit_only", "hybrid")
 
-_END_OF_TIME = 2**63 - 1
-
-
-def with_both_ids(interactions: DataFrame) -> DataFrame:
-    return interactions.where(F.isnotnull("user_id") & F.isnotnull("movie_id"))
-
-
-def rated_rows(interactions: DataFrame) -> DataFrame:
-    """The rows that a model can learn from: both ids and a rating on the star scale. Repeated pairs all stay."""
-    return with_both_ids(interactions).where(is_on_scale(F.col("rating")))
-
-
-def time_order(interactions: DataFrame) -> list[Column | str]:
-    """By time, undated rows last, then by position in the file."""
-    return [F.coalesce(F.unix_micros("ts"), F.lit(_END_OF_TIME)), *file_order(interactions)]
-
 
 def clean_interactions(interactions: DataFrame) -> DataFrame:
     """The latest row of each pair, with whole minutes (0 if missing) and whole stars (1 if missing)."""
@@ -67,7 +51,7 @@ def derive_ratings(
     stars, minutes, runtime = finite("rating"), F.col("watch_minutes"), F.col("runtime")
     rows = with_both_ids(interactions).select(
         *PAIR,
-        F.col("row_no" if "row_no" in interactions.columns else "ts").alias("order"),
+        (F.col("row_no") if "row_no" in interactions.columns else time_order(interactions)[0]).alias("order"),
         stars.alias("stars"),
         F.when(minutes > 0, rating_from_completion(minutes, runtime)).alias("implied"),
         (runtime > 0).eqNullSafe(True).alias("by_runtime"),
@@ -78,7 +62,7 @@ def derive_ratings(
         explicit = F.isnotnull("stars") if strategy == "hybrid" else F.lit(strategy == "explicit_only")
         rating = F.when(explicit, F.col("stars")).otherwise(F.col("implied"))
         usable = is_on_scale(rating)
-        order = F.when(usable, F.coalesce(F.col("order").cast("long"), F.lit(_END_OF_TIME)))
+        order = F.when(usable, F.col("order"))
         rule = F.when(F.max_by(explicit, order), "explicit").when(F.max_by("by_runtime", order), "runtime")
         return F.struct(
             F.lit(strategy).alias("strategy"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from matinee.functions.distributions import kolmogorov_p_value
 from matinee.functions.numbers import or_zero
 from matinee.functions.ratings import is_on_scale
-from matinee.operators.cleaning import with_both_ids
+from matinee.operators.interactions import with_both_ids
 from matinee.operators.joins import stack
 
 RATING, USER_ACTIVITY, MOVIE_POPULARITY = DISTRIBUTIONS = ("rating", "user_activity", "movie_popularity")

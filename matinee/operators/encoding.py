@@ -7,12 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.concurrency import together
 from matinee.functions.numbers import or_zero, population_variance
 from matinee.functions.once import let
 from matinee.operators.features import attach, per_entity
+from matinee.operators.interactions import METADATA_NUMBERS, PAIR, genre_list
 from matinee.operators.ordering import with_position
-from matinee.sources.interactions import METADATA_NUMBERS, PAIR, genre_list
+from matinee.runtime.concurrency import together
 
 # Every row gets one flag per genre, so a vocabulary beyond this is a data fault, not a workload.
 MAX_GENRES = 10_000

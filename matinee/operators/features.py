@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.numbers import nearest_quotient
+from matinee.operators.interactions import PAIR
 from matinee.operators.joins import lookup, stack
 from matinee.operators.ordering import leaders, with_position
-from matinee.sources.interactions import PAIR
-from matinee.sources.scratch import materialize
+from matinee.runtime.scratch import materialize
 
 POPULAR_POOL = 50
 

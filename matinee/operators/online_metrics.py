@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from matinee.functions.arms import ARMS
 from matinee.functions.numbers import nearest_quotient, or_zero, percent, population_variance, ratio, round_half_even
 from matinee.functions.times import as_utc, utc_date
+from matinee.operators.interactions import PAIR
 from matinee.operators.joins import lookup, stack
+from matinee.operators.log_records import parse_records
 from matinee.operators.ordering import keep_last
 from matinee.operators.tracking import events_of, served_items
 from matinee.operators.watch_through import WatchRule
-from matinee.sources.interactions import PAIR
-from matinee.sources.logs import parse_records
-from matinee.sources.tables import local_frame
+from matinee.runtime.frames import local_frame
 
 SCOPES = (*ARMS, "all")
 LATENCY_BUDGET_MS = 600

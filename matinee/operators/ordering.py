@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from matinee.sources.scratch import materialize
-from matinee.sources.tables import local_frame
+from matinee.runtime.frames import local_frame
+from matinee.runtime.scratch import materialize
 
 SORTABLE_KEYS = 100_000
 _ROW_BITS = 33

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.joins import lookup
+from matinee.operators.log_records import parse_records
 from matinee.operators.online_metrics import LATENCY_BUDGET_MS
 from matinee.operators.ordering import keep_first
-from matinee.sources.logs import parse_records
-from matinee.sources.scratch import materialize
+from matinee.runtime.scratch import materialize
 
 TRACED_FIELDS = ("model_version", "latency_ms", "serving_image", "feature_schema_version", "experiment_id", "ab_arm")
 

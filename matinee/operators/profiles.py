@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from matinee.functions.numbers import finite, or_zero
 from matinee.functions.ratings import is_on_scale
 from matinee.kernels.ranking import CLOSENESS_RANGE, GENRE_WEIGHT, POPULARITY_WEIGHT, QUALITY_WEIGHT
-from matinee.operators.cleaning import with_both_ids
+from matinee.operators.interactions import PAIR, file_order, genre_list, with_both_ids
 from matinee.operators.joins import broadcast_if_small, lookup, stack
 from matinee.operators.ordering import keep_first, with_position
-from matinee.sources.interactions import PAIR, file_order, genre_list
-from matinee.sources.scratch import materialize
+from matinee.runtime.scratch import materialize
 
 FAVOURITE_GENRES = 10
 # Watching a movie at all shows interest, so a row never counts for less than this many stars.

@@ -9,10 +9,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.cleaning import time_order
+from matinee.operators.interactions import PAIR, file_order, time_order
 from matinee.operators.joins import lookup
 from matinee.operators.ordering import among_first
-from matinee.sources.interactions import PAIR, file_order
 
 TEST_SHARE = 0.2
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.sources.logs import FIELD_TYPES, parse_records
+from matinee.operators.log_records import FIELD_TYPES, parse_records
 
 # The log that each type of response event belongs in.
 EVENT_LOGS = {"recommendation": "impression", "watch": "watch", "interaction": "interaction", "feedback": "ab"}

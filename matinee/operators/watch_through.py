@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from matinee.functions.numbers import ratio
 from matinee.functions.text import comma_items
 from matinee.functions.times import EPOCH, MICROS_PER_DAY, micros_between, week_number, week_start
+from matinee.operators.interactions import PAIR
 from matinee.operators.joins import lookup
 from matinee.operators.ordering import exact_median
-from matinee.sources.interactions import PAIR
-from matinee.sources.tables import local_frame, records
+from matinee.runtime.frames import local_frame, records
 
 # Times outside this range come from wrong clocks.
 PLAUSIBLE_TIMES = (EPOCH, datetime(2100, 1, 1, tzinfo=UTC))

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from matinee.jobs import ingest
 from matinee.operators import parsing
 from matinee.plans import inputs
+from matinee.runtime.scratch import new_folder
 from matinee.sources.bronze import Bronze
-from matinee.sources.scratch import new_folder
 from matinee.sources.tables import table_path
 
 

@@ -12,10 +12,11 @@ from matinee.jobs import drift as drift_jobs
 from matinee.operators import drift
 from matinee.plans import inputs
 from matinee.plans.inputs import DRIFT_CUTOFF
-from matinee.sources import storage
+from matinee.runtime import storage
+from matinee.runtime.frames import local_frame
+from matinee.runtime.scratch import new_folder
 from matinee.sources.metric_store import MetricStore
-from matinee.sources.scratch import new_folder
-from matinee.sources.tables import local_frame, table_path
+from matinee.sources.tables import table_path
 
 
 def _sides(spark: SparkSession, data_dir: str, cutoff: datetime) -> tuple[DataFrame, DataFrame]:

@@ -12,10 +12,10 @@ from matinee.jobs import experiments as experiment_jobs
 from matinee.operators import experiments, online_metrics, tracking
 from matinee.operators.watch_through import WatchRule
 from matinee.plans.inputs import service_log
-from matinee.sources import storage
+from matinee.runtime import storage
+from matinee.runtime.scratch import new_folder
 from matinee.sources.bronze import Bronze
 from matinee.sources.logs import read_archive
-from matinee.sources.scratch import new_folder
 from matinee.sources.tables import table_path
 
 

@@ -11,12 +11,13 @@ from matinee.functions.ratings import is_on_scale
 from matinee.jobs import layers
 from matinee.models.recommenders import Content
 from matinee.operators import cleaning, encoding, features, profiles, sparsity, splits
+from matinee.operators.interactions import METADATA_NUMBERS, PAIR
 from matinee.plans import inputs
-from matinee.sources import storage
+from matinee.runtime import storage
+from matinee.runtime.frames import records
+from matinee.runtime.scratch import new_folder
 from matinee.sources.bronze import Bronze
-from matinee.sources.interactions import METADATA_NUMBERS, PAIR
-from matinee.sources.scratch import new_folder
-from matinee.sources.tables import records, table_path
+from matinee.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 

@@ -7,7 +7,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.operators.cleaning import rated_rows
+from matinee.operators.interactions import rated_rows
 from matinee.sources.interactions import read_interactions
 from matinee.sources.logs import read_log
 from matinee.sources.tables import table_path

@@ -9,9 +9,10 @@ from matinee.jobs import metadata
 from matinee.operators import validation
 from matinee.operators.metadata import movie_documents, movie_table
 from matinee.plans import inputs
+from matinee.runtime.frames import local_frame
+from matinee.runtime.scratch import new_folder
 from matinee.sources.metadata import read_cache, read_responses
-from matinee.sources.scratch import new_folder
-from matinee.sources.tables import local_frame, table_path
+from matinee.sources.tables import table_path
 
 RUN_YEAR = inputs.MONITORING_DATE.year
 

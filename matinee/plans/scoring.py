@@ -12,14 +12,14 @@ from matinee.jobs.training import evaluate_versions
 from matinee.models import evaluation
 from matinee.models.ranking import ranked_rows
 from matinee.models.store import Releases
+from matinee.operators.interactions import PAIR
 from matinee.operators.joins import stack
 from matinee.operators.requests import DEFAULT_LIST_LENGTH
 from matinee.plans import inputs
 from matinee.plans.inputs import CHALLENGER_VERSION, HYBRID_VERSION, SVD_VERSION
-from matinee.sources import storage
+from matinee.runtime import storage
+from matinee.runtime.scratch import new_folder
 from matinee.sources.bronze import Bronze
-from matinee.sources.interactions import PAIR
-from matinee.sources.scratch import new_folder
 from matinee.sources.tables import table_path
 
 

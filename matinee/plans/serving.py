@@ -8,7 +8,7 @@ from matinee.jobs import serving
 from matinee.operators import prediction_log
 from matinee.plans import inputs
 from matinee.plans.inputs import CHALLENGER_VERSION, HYBRID_VERSION
-from matinee.sources.scratch import new_folder
+from matinee.runtime.scratch import new_folder
 from matinee.sources.tables import table_path
 
 

@@ -16,9 +16,10 @@ from matinee.models.registry import Registry, version_for
 from matinee.operators import splits
 from matinee.operators.drift import row_counts
 from matinee.plans import inputs
-from matinee.sources import storage
-from matinee.sources.scratch import new_folder
-from matinee.sources.tables import local_frame, table_path
+from matinee.runtime import storage
+from matinee.runtime.frames import local_frame
+from matinee.runtime.scratch import new_folder
+from matinee.sources.tables import table_path
 
 # Merging after every epoch gives each one a validation error.
 LEARNING_CURVE_SETTINGS = HybridSettings(n_merges=50, factor_deviation=0.2)

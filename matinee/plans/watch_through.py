@@ -11,8 +11,8 @@ from matinee.jobs.watch_through import publish_weekly_watch_through, report_watc
 from matinee.operators import watch_through
 from matinee.operators.watch_through import WatchRule
 from matinee.plans.inputs import MONITORING_DATE
+from matinee.runtime.scratch import new_folder
 from matinee.sources.bronze import Bronze
-from matinee.sources.scratch import new_folder
 
 
 def explode_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

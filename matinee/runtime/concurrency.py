@@ -1,4 +1,4 @@
-"""Overlap Spark actions that do not depend on each other."""
+"""Keep the cluster's cores busy."""
 
 from __future__ import annotations
 
@@ -10,6 +10,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks suit work that costs far more per byte than anything that Spark sizes partitions for."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run steps at the same time, so that one's idle cores serve the others; returns their results in order.
 

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matinee.sources import storage
+from matinee.runtime import storage
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from matinee.operators.joins import stack
 from matinee.operators.parsing import EVENT_TYPES
-from matinee.sources import storage
-from matinee.sources.tables import local_frame, stream_table
+from matinee.runtime import storage
+from matinee.runtime.frames import local_frame
+from matinee.sources.tables import stream_table
 
 EVENT_SCHEMAS = {
     "watch": "ts timestamp, user_id string, movie_id string, minute int",

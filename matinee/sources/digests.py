@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.kernels.hashing import hash_files
-from matinee.sources.tables import records
 
 _PREFIX = "sha256:"
+_WORD_DIGITS = 8
 
 
-def file_digests(spark: SparkSession, path: str, in_memory_bytes: int = 64 << 20) -> list[dict[str, str]]:
-    """The ``uri`` and ``sha256`` of every data file at or below ``path``, in name order.
+def file_digests(spark: SparkSession, path: str, in_memory_bytes: int = 64 << 20) -> DataFrame:
+    """The ``uri`` and ``sha256`` of every data file at or below ``path``.
 
     Spark reads a file as one value, so files above ``in_memory_bytes`` are streamed through Arrow instead.
     """
@@ -24,11 +21,15 @@ def file_digests(spark: SparkSession, path: str, in_memory_bytes: int = 64 << 20
     large = files.where(F.col("length") > in_memory_bytes).select("path")
     if not large.isEmpty():
         digests = digests.unionByName(large.mapInArrow(hash_files, "path string, digest string"))
-    named = digests.select(F.col("path").alias("uri"), F.concat(F.lit(_PREFIX), "digest").alias("sha256"))
-    return sorted(records(named), key=lambda file: file["uri"])
+    return digests.select(F.col("path").alias("uri"), F.concat(F.lit(_PREFIX), "digest").alias("sha256"))
+
 
+def combined_digest(files: DataFrame) -> str:
+    """A single file's own digest, or else one that changes with any file's content but not with names or order.
 
-def combined_digest(files: Sequence[Mapping[str, str]]) -> str:
-    """A single file's own digest, or else one that changes with any file's content but not with its name."""
-    digests = sorted(file["sha256"] for file in files)
-    return digests[0] if len(digests) == 1 else _PREFIX + hashlib.sha256("\n".join(digests).encode()).hexdigest()
+    The digests are added word by word, which any number of tasks can share, and the sums are hashed.
+    """
+    starts = range(len(_PREFIX) + 1, len(_PREFIX) + 65, _WORD_DIGITS)
+    sums = [F.expr(f"sum(bigint(conv(substr(sha256, {start}, {_WORD_DIGITS}), 16, 10)))") for start in starts]
+    of_many = F.concat(F.lit(_PREFIX), F.sha2(F.concat_ws(",", *sums), 256))
+    return files.agg(F.when(F.count("*") == 1, F.max("sha256")).otherwise(of_many)).first()[0]

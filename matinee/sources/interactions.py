@@ -2,17 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, TimestampNTZType
+from pyspark.sql import DataFrame, SparkSession
 
-from matinee.functions.numbers import finite
-from matinee.functions.text import genre_names, strip
-from matinee.functions.times import parse_utc
-from matinee.sources import storage
-
-PAIR = ["user_id", "movie_id"]
-METADATA_NUMBERS = ("runtime", "vote_average", "vote_count", "popularity", "revenue", "budget")
+from matinee.operators.interactions import PAIR, conform
+from matinee.runtime import storage
 
 
 def read_pairs_table(spark: SparkSession, path: str) -> DataFrame:
@@ -25,45 +18,5 @@ def read_pairs_table(spark: SparkSession, path: str) -> DataFrame:
     return table
 
 
-def conform(table: DataFrame) -> DataFrame:
-    """Bring any interaction table into the shape that the operators expect.
-
-    Ids are text, the time is called ``ts``, and watch minutes and metadata numbers are finite or null.
-    Columns that the table lacks are null, so silver can be used wherever gold can. ``row_no``,
-    the position in the file, is kept if present.
-    """
-    types = {field.name: field.dataType for field in table.schema}
-
-    def column(name: str) -> Column:
-        return F.col(name) if name in types else F.lit(None)
-
-    time = "ts" if "ts" in types else "timestamp"
-    if isinstance(types.get(time), TimestampNTZType):
-        ts = parse_utc(F.col(time).cast("string"))
-    else:
-        ts = column(time).try_cast("timestamp")
-    genres = column("genres").cast("array<string>" if isinstance(types.get("genres"), ArrayType) else "string")
-    return table.select(
-        *(["row_no"] if "row_no" in types else []),
-        *(F.col(name).cast("string") for name in PAIR),
-        ts.alias("ts"),
-        column("rating").try_cast("double").alias("rating"),
-        genres.alias("genres"),
-        *(finite(column(name).try_cast("double")).alias(name) for name in ("watch_minutes", *METADATA_NUMBERS)),
-    )
-
-
 def read_interactions(spark: SparkSession, path: str) -> DataFrame:
     return conform(read_pairs_table(spark, path))
-
-
-def genre_list(interactions: DataFrame) -> Column:
-    """The names in the column ``genres``, whether it holds text or lists. Never null."""
-    if isinstance(interactions.schema["genres"].dataType, ArrayType):
-        return F.filter(F.transform(F.coalesce("genres", F.array()), strip), lambda name: name != "")
-    return genre_names("genres")
-
-
-def file_order(interactions: DataFrame) -> list[str]:
-    """The columns that tell rows apart and order them: the position in the file, or else the pair."""
-    return ["row_no"] if "row_no" in interactions.columns else PAIR

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from matinee.operators.joins import lookup
 from matinee.operators.ordering import keep_last
-from matinee.sources import storage
-from matinee.sources.tables import local_frame
+from matinee.runtime import storage
+from matinee.runtime.frames import local_frame
 
 _COMMITTED = "_COMMITTED"
 _VERSION_NAME = re.compile(r"v(\d+)-(changes|full)")

@@ -1,17 +1,13 @@
-"""Parquet tables, and frames for results whose size is fixed."""
+"""Parquet tables."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from typing import Any
 from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from matinee.sources import storage
+from matinee.runtime import storage
+from matinee.runtime.frames import local_frame
 
 _WORTH_SPREADING_BYTES = 512 << 10
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -21,17 +17,6 @@ def table_path(data_dir: str, name: str) -> str:
     return storage.join(data_dir, f"{name}.parquet")
 
 
-def local_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str | StructType) -> DataFrame:
-    """A frame of a few rows; fields that a row lacks are null."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
-
-
-def records(report: DataFrame) -> list[dict[str, Any]]:
-    """Fetch a frame whose number of rows does not grow with the data, such as a summary."""
-    return report.toArrow().to_pylist()
-
-
 def read_for_parsing(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a table of text whose first column tells its rows apart, in enough partitions to keep every core busy.
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from matinee.functions.times import utc_date, utc_hour
 from matinee.operators.parsing import EVENT_TYPES, parse_events
-from matinee.sources import storage
+from matinee.runtime import storage
 
 
 def bronze_writer(

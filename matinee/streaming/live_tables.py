@@ -9,17 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from matinee.concurrency import together
 from matinee.functions.times import utc_date
 from matinee.operators import online_metrics, silver, watch_through
-from matinee.operators.joins import lookup, stack
+from matinee.operators.interactions import PAIR
+from matinee.operators.joins import broadcast_if_small, lookup, stack
 from matinee.operators.parsing import parse_events
 from matinee.operators.silver import SilverRules
 from matinee.operators.watch_through import WatchRule
-from matinee.sources import storage
-from matinee.sources.interactions import PAIR
+from matinee.runtime import storage
+from matinee.runtime.concurrency import together
+from matinee.runtime.scratch import materialize
 from matinee.sources.keyed_table import KeyedTable
-from matinee.sources.scratch import materialize
 
 _TOTALS_SCHEMA = "user_id string, movie_id string, watch_minutes bigint, first_ts timestamp, last_ts timestamp"
 _SHOWN_SCHEMA = "user_id string, movie_id string, recommended_at timestamp, copies bigint"
@@ -109,7 +109,7 @@ class LiveSilver(LiveTable):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         arrived = materialize(silver.pair_facts(batch))
-        known = self._facts.read(before=version, matching=arrived.select(*PAIR))
+        known = self._facts.read(before=version, matching=broadcast_if_small(arrived.select(*PAIR)))
         self._facts.upsert(silver.merge_pair_facts(known.unionByName(arrived)), version)
 
     def read(self) -> DataFrame:
@@ -134,9 +134,9 @@ class LiveWatchThrough(LiveTable):
         shown = watch_through.impressions(requests.where(watch_through.is_plausible())).drop("position")
         return self._writer(stack([shown, watches.where(watch_through.is_plausible()).select(*PAIR, "ts", "minute")]))
 
-    def _pair_changes(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+    def _pair_changes(self, arrived: DataFrame, size: int, batch_id: int) -> DataFrame:
         """The new totals of each watched pair that the batch mentions, beside the old ones."""
-        known = self._pairs.read(before=batch_id, matching=arrived.select(*PAIR).distinct())
+        known = self._pairs.read(before=batch_id, matching=broadcast_if_small(arrived.select(*PAIR).distinct(), size))
         old = known.selectExpr("*", "watch_minutes AS old_watch_minutes", "first_ts AS old_first_ts")
         watched = arrived.where(F.isnull("recommended_at")).withColumn("changed", F.lit(True))
         merged = {"watch_minutes": F.sum, "first_ts": F.min, "last_ts": F.max}
@@ -164,11 +164,12 @@ class LiveWatchThrough(LiveTable):
         reduced = batch.groupBy(*PAIR, "recommended_at").agg(F.count("*").alias("copies"), *watch_through.totals())
         arrived = materialize(reduced)
         shown = arrived.where(F.isnotnull("recommended_at")).select(*PAIR, "recommended_at", "copies")
-        pairs = materialize(self._pair_changes(arrived, batch_id))
+        size = arrived.count()
+        pairs = materialize(self._pair_changes(arrived, size, batch_id))
         changed = pairs.where("changed").select(*PAIR, "watch_minutes", "first_ts", "last_ts")
         together(
             self._spark,
-            lambda: self._days.upsert(self._revised_days(shown, pairs, batch_id), batch_id),
+            lambda: self._days.upsert(self._revised_days(shown, broadcast_if_small(pairs, size), batch_id), batch_id),
             lambda: self._pairs.upsert(changed, batch_id),
             lambda: self._shown.upsert(shown, batch_id),
         )

@@ -11,9 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from matinee.models import serving
 from matinee.models.recommenders import Recommender
 from matinee.operators.requests import malformed_requests, validate_requests
-from matinee.sources import storage
+from matinee.runtime import storage
+from matinee.runtime.scratch import materialize
 from matinee.sources.logs import ZULU_TIME, log_writer
-from matinee.sources.scratch import materialize
 
 
 def _replacing(writer: DataFrameWriter, *folders: str) -> DataFrameWriter:

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from matinee.operators.interactions import conform
+from matinee.runtime.frames import records
 from matinee.sources.bronze import EVENT_SCHEMAS
-from matinee.sources.interactions import conform
 from matinee.sources.logs import ARCHIVE_SCHEMA
-from matinee.sources.tables import records
 
 START = datetime(2025, 4, 3, tzinfo=UTC)
 RATINGS_SCHEMA = "row_no bigint, user_id string, movie_id string, rating double"

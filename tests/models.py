@@ -8,7 +8,7 @@ import numpy as np
 
 from matinee.models.recommenders import Content, HybridModel, ModelCard, SvdModel
 from matinee.models.store import PART_SCHEMAS
-from matinee.sources.interactions import conform
+from matinee.operators.interactions import conform
 from tests.builders import RATINGS_SCHEMA, frame
 
 MEAN = 3.0

@@ -8,7 +8,7 @@ import pytest
 from matinee.jobs.layers import build_features
 from matinee.models.recommenders import Content
 from matinee.operators import cleaning, encoding, features, profiles, sparsity, splits
-from matinee.sources.interactions import conform
+from matinee.operators.interactions import conform
 from tests.builders import RATINGS_SCHEMA, at, frame, only_row, ratings, rows_of, write_file
 
 TINY = [("u1", "m1", 5), ("u1", "m2", 3), ("u2", "m1", 4), ("u2", "m3", 5), ("u3", "m2", 2)]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from matinee.functions import arms, distributions, json_text, numbers, ratings, text, times
 from matinee.kernels import tails
 from matinee.kernels.arrays import hashed_normal, pack_rows, unpack_rows
-from matinee.sources.tables import records
+from matinee.runtime.frames import records
 from tests.builders import frame
 
 X = "x"

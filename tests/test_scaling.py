@@ -8,10 +8,10 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.concurrency import together
 from matinee.models.sharded import assign_shards, examples_of
 from matinee.operators import joins, ordering
-from matinee.sources.scratch import materialize
+from matinee.runtime.concurrency import together
+from matinee.runtime.scratch import materialize
 from tests.builders import frame, only_row, planted_ratings, ratings, rows_of
 
 

@@ -10,9 +10,12 @@ import pytest
 
 from matinee.jobs.ingest import ingest, scan_range
 from matinee.jobs.monitoring import export_gauges
-from matinee.sources import digests, logs, scratch, storage, topic
+from matinee.operators.interactions import conform, genre_list
+from matinee.operators.log_records import parse_records
+from matinee.runtime import scratch, storage
+from matinee.sources import digests, logs, topic
 from matinee.sources.bronze import Bronze, latest_files, sample_files
-from matinee.sources.interactions import conform, genre_list, read_interactions
+from matinee.sources.interactions import read_interactions
 from matinee.sources.keyed_table import KeyedTable
 from matinee.sources.metric_store import GAUGE_SCHEMA, MetricStore
 from tests.builders import asking, at, frame, only_row, rows_of, watching, write_bronze, write_file
@@ -84,7 +87,7 @@ def test_chosen_files_are_read_without_opening_the_others(spark, tmp_path):
 def test_a_log_is_read_from_json_lines_and_a_missing_one_is_empty(spark, tmp_path):
     # Made-up lines, two of them damaged on purpose.
     (tmp_path / "ab.jsonl").write_text('{"user_id":"\\u00e9","timestamp":"2025-04-03T00:00:00"}\n{"user\n\n{}\n')
-    found = logs.parse_records(logs.read_log(spark, str(tmp_path), "ab"), "user_id", "timestamp")
+    found = parse_records(logs.read_log(spark, str(tmp_path), "ab"), "user_id", "timestamp")
     assert rows_of(found, "line_id", "user_id", "timestamp") == [(0, "é", at()), (3, None, None)]
     assert logs.read_log(spark, str(tmp_path / "absent"), "ab").isEmpty()
     with pytest.raises(FileNotFoundError):
@@ -154,9 +157,13 @@ def test_small_and_large_files_get_their_true_digest(spark, tmp_path):
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     files = digests.file_digests(spark, str(tmp_path), in_memory_bytes=100)
-    assert [file["sha256"] for file in files] == [f"sha256:{hashlib.sha256(c).hexdigest()}" for c in contents.values()]
-    assert digests.combined_digest(files[:1]) == files[0]["sha256"]
-    assert digests.combined_digest(files) == digests.combined_digest(files[::-1]) != digests.combined_digest(files * 2)
+    expected = [f"sha256:{hashlib.sha256(content).hexdigest()}" for content in contents.values()]
+    assert [digest for _, digest in rows_of(files)] == expected
+    assert digests.combined_digest(files.where("uri LIKE '%small one%'")) == expected[0]
+    before = digests.combined_digest(files)
+    assert before == digests.combined_digest(digests.file_digests(spark, str(tmp_path)))
+    (tmp_path / "a small one.bin").write_bytes(b"c" * 10)
+    assert before != digests.combined_digest(digests.file_digests(spark, str(tmp_path)))
 
 
 def test_scratch_space_lies_in_the_checkpoint_folder_and_keeps_one_state(spark):

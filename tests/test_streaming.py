@@ -12,10 +12,11 @@ import pytest
 from matinee.models.store import save_model, version_path
 from matinee.operators import silver, watch_through
 from matinee.operators.joins import stack
+from matinee.operators.log_records import parse_records
 from matinee.operators.parsing import parse_events
 from matinee.operators.requests import REQUEST_SCHEMA
 from matinee.sources.bronze import Bronze
-from matinee.sources.logs import parse_records, read_log
+from matinee.sources.logs import read_log
 from matinee.sources.topic import TOPIC_SCHEMA, read_topic, stream_topic
 from matinee.streaming import jobs
 from matinee.streaming.ingest import bronze_writer
