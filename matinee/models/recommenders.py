@@ -14,10 +14,10 @@ from matinee.functions.numbers import dot
 from matinee.functions.ratings import clip_to_scale
 from matinee.kernels.ranking import FactorRanker, HybridRanker
 from matinee.models.ranking import MOVIES_PER_BLOCK, Catalogue, approximate_catalogue
-from matinee.operators import profiles
 from matinee.operators.interactions import PAIR, with_both_ids
 from matinee.operators.joins import broadcast_if_small, lookup, side_by_side
 from matinee.operators.ordering import leaders
+from matinee.operators.profiles import as_taste, as_traits, movie_features, user_profiles, with_content_score
 from matinee.operators.requests import DEFAULT_LIST_LENGTH
 from matinee.runtime.concurrency import together
 from matinee.runtime.frames import records
@@ -57,7 +57,8 @@ class Recommender(ABC):
 
     @property
     @abstractmethod
-    def _catalogue(self) -> Catalogue: ...
+    def _catalogue(self) -> Catalogue:
+        """The candidate movies, made ready for ranking once."""
 
     @abstractmethod
     def cold_start(self, users: DataFrame, longest: int) -> DataFrame:
@@ -105,9 +106,11 @@ class Recommender(ABC):
         )
 
     def popular_list(self) -> Column:
+        """The popular movies, best first, as an array to use in any frame."""
         return _as_list(self.popular, "movie_id")
 
     def tables(self) -> dict[str, DataFrame]:
+        """Everything besides the card that must be saved, by name."""
         return {"users": self.users, "movies": self.movies, "popular": self.popular}
 
     def _counted(self) -> dict[str, DataFrame]:
@@ -151,8 +154,9 @@ class Content:
 
     @classmethod
     def of(cls, interactions: DataFrame, seen: DataFrame | None = None) -> Content:
+        """Derive all three from interactions, or the last from the rows ``seen`` if given."""
         history = with_both_ids(interactions if seen is None else seen).select(*PAIR)
-        return cls(profiles.user_profiles(interactions), profiles.movie_features(interactions), history)
+        return cls(user_profiles(interactions), movie_features(interactions), history)
 
     def stored(self) -> Content:
         """Compute profiles and features once, for work that reads them several times."""
@@ -161,8 +165,8 @@ class Content:
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add the content score and its terms to any pairs."""
-        with_taste = lookup(pairs, profiles.as_taste(self.profiles), "user_id")
-        return profiles.with_content_score(lookup(with_taste, profiles.as_traits(self.features), "movie_id"))
+        with_taste = lookup(pairs, as_taste(self.profiles), "user_id")
+        return with_content_score(lookup(with_taste, as_traits(self.features), "movie_id"))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -207,9 +211,9 @@ class HybridModel(Recommender):
         return described.select("*", self._noise_key("user_id"))
 
     def _scored(self, pairs: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
-        users = users.join(profiles.as_taste(self.content.profiles), "user_id", "left")
-        movies = movies.join(profiles.as_traits(self.content.features), "movie_id", "left")
-        scored = profiles.with_content_score(super()._scored(pairs, users, movies))
+        users = users.join(as_taste(self.content.profiles), "user_id", "left")
+        movies = movies.join(as_traits(self.content.features), "movie_id", "left")
+        scored = with_content_score(super()._scored(pairs, users, movies))
         return scored.withColumn("_score", F.col("_score") + self.content_weight * F.col("content_score"))
 
     def explain(self, pairs: DataFrame) -> DataFrame:

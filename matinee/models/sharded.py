@@ -2,7 +2,7 @@
 
 The examples are cut into shards of bounded size, by user. Each shard keeps a *replica* of just the vectors that its
 examples touch and trains them locally; a shuffle then merges the replicas of each vector and sends the result back.
-Nothing is broadcast or collected, and a hot movie costs one replica per shard however many ratings it has.
+No vector is broadcast or collected, and a hot movie costs one replica per shard however many ratings it has.
 
 Merging must neither add the shards' changes, which overshoots for a vector that every shard has already fitted, nor
 average them, which starves a vector whose few ratings lie in different shards. Descent with *effort* e, the sum of

@@ -126,7 +126,7 @@ def longest_watches(watch_lines: DataFrame) -> DataFrame:
 def arm_watch_through(
     impression_lines: DataFrame, watch_lines: DataFrame, rule: WatchRule = WatchRule(), allow_earlier: bool = True
 ) -> DataFrame:
-    """Watch-through per scope, judging each impression by its pair's longest watch.
+    """Watch-through per scope, labelling each impression by its pair's longest watch.
 
     Unless ``allow_earlier`` is switched off, a watch from before the impression is within the window.
     """

@@ -73,9 +73,9 @@ def _reject_reason() -> Column:
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Give each ``line`` its ``event_type``, ``ts`` and ``user_id``, or else a ``reject_reason``."""
-    judged = _dissect(lines).withColumn("reject_reason", _reject_reason()).drop("payload", "subject")
+    checked = _dissect(lines).withColumn("reject_reason", _reject_reason()).drop("payload", "subject")
     accepted = F.isnull("reject_reason")
-    return judged.withColumns({name: F.when(accepted, F.col(name)) for name in ("event_type", "ts", "user_id")})
+    return checked.withColumns({name: F.when(accepted, F.col(name)) for name in ("event_type", "ts", "user_id")})
 
 
 def parse_events(lines: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> DataFrame:

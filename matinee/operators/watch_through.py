@@ -139,7 +139,7 @@ def sampled_weekly_rates(
     seed: int = 42,
     rule: WatchRule = WatchRule(),
 ) -> DataFrame:
-    """Estimate :func:`weekly_rates` from a share of the impressions, each repeated against all watches.
+    """Estimate :func:`weekly_rates` from a share of the impressions, each labelled by all watches.
 
     Sampling the watches too would lose minutes and bias the rate down. The draw is a seeded hash of the impression.
     Copies of one request hash alike, so they are counted first and that share of the copies is taken.

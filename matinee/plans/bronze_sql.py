@@ -6,7 +6,7 @@ _TIME = r"^(\d{4}-\d\d-\d\d)[T ]((?:[01]\d|2[0-3]):\d\d)(?:(:[0-5]\d)(?:(\.\d{1,
 _WATCH = r"GET /data/m/([^/]+)/(\d+)\.mpg"
 _RATING = r"GET /rate/([^=]+)=([1-5])"
 
-_JUDGED_LINES = f"""
+_CHECKED_LINES = f"""
 WITH split AS (
     SELECT *, regexp_extract(line, '(?s)^([^,]*),([^,]*),(.*)$', ['time', 'user', 'payload']) AS part,
            line LIKE '%,%,%' AS has_fields
@@ -30,14 +30,14 @@ FROM stripped
 CLASSIFIED_LINES = f"""
 SELECT msg_offset, if(reject_reason IS NULL, event_type, NULL) AS event_type, if(reject_reason IS NULL, ts, NULL) AS ts,
        if(reject_reason IS NULL, user_id, NULL) AS user_id, reject_reason
-FROM ({_JUDGED_LINES})
+FROM ({_CHECKED_LINES})
 """
 
 
 def _events(event_type: str, fields: str) -> str:
     return f"""
         SELECT msg_offset, ts, user_id, {fields}
-        FROM ({_JUDGED_LINES}) WHERE reject_reason IS NULL AND event_type = '{event_type}'"""
+        FROM ({_CHECKED_LINES}) WHERE reject_reason IS NULL AND event_type = '{event_type}'"""
 
 
 def _group(pattern: str, number: int = 1) -> str:

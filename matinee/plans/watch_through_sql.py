@@ -47,7 +47,7 @@ def _thursday(ts: str) -> str:
 
 
 WEEKLY_RATES = f"""
-WITH judged AS (
+WITH repeated AS (
     SELECT *, {_thursday("recommended_at")} + unnest([0, 7]) AS week_start FROM ({IMPRESSIONS})
 ), watched AS (
     SELECT user_id, movie_id, {_thursday("ts")} AS week_start, min(ts) AS first_ts
@@ -56,7 +56,7 @@ WITH judged AS (
 SELECT week_start, {_RATE}
 FROM (SELECT week_start,
              (epoch_us(first_ts) - epoch_us(recommended_at)) / 1e6 BETWEEN 0 AND {_WEEK_SECONDS} AS watched_through
-      FROM judged LEFT JOIN watched USING (user_id, movie_id, week_start))
+      FROM repeated LEFT JOIN watched USING (user_id, movie_id, week_start))
 WHERE week_start >= DATE '1970-01-01' AND week_start + 6 < DATE '2025-04-11' GROUP BY week_start
 """
 

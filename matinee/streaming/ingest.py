@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from matinee.functions.times import utc_date, utc_hour
@@ -20,7 +21,10 @@ def bronze_writer(
     There is no shuffle and no state. The file sink lists a batch's files only once they are complete, which makes
     delivery exactly-once for readers of the folder.
     """
-    arrival = {"dt": utc_date("received_at"), **({"hour": utc_hour("received_at")} if by_hour else {})}
+    arrival = {"dt": utc_date("received_at")}
+    if by_hour:
+        # With two digits, folder names sort by time.
+        arrival["hour"] = F.lpad(utc_hour("received_at"), 2, "0")
     events = parse_events(lines, event_types).withColumns(arrival).drop("received_at")
     return (
         events.writeStream.format("parquet")

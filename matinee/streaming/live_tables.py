@@ -119,8 +119,8 @@ class LiveSilver(LiveTable):
 class LiveWatchThrough(LiveTable):
     """Daily watch-through, revised as late requests and watches arrive.
 
-    A batch touches only the pairs that it mentions. Their impressions are judged by the pair's totals before and after
-    the batch, and the difference is added to each day, so a credit can be both earned and taken back.
+    A batch touches only the pairs that it mentions. Their impressions are labelled by the pair's totals before and
+    after the batch, and the difference is added to each day, so a credit can be both earned and taken back.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rule: WatchRule = WatchRule()):
