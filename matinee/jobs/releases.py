@@ -17,9 +17,11 @@ from matinee.jobs.training import train
 from matinee.models.hybrid import HybridSettings
 from matinee.models.registry import Registry, version_for
 from matinee.models.store import MODEL_CARD, verify_model, version_path
+from matinee.operators.silver import SILVER_SCHEMA
 from matinee.runtime import storage
 from matinee.runtime.scratch import materialize
 from matinee.sources.digests import combined_digest, file_digests
+from matinee.sources.tables import read_or_empty
 
 log = logging.getLogger(__name__)
 
@@ -46,10 +48,14 @@ def write_manifest(
 
 
 def _refresh_silver(spark: SparkSession, bronze_folder: str, silver_path: str) -> bool:
+    """Rebuild silver if possible. Overwriting can fail halfway, so the old rows are kept at hand to be put back."""
+    old_rows = materialize(spark.read.parquet(silver_path)) if storage.children(spark, silver_path) else None
     try:
         return build_silver(spark, bronze_folder, silver_path) is not None
     except (FileNotFoundError, PySparkException, Py4JJavaError) as failure:
         log.warning("Silver could not be refreshed, so the existing table is used: %s", failure)
+        if old_rows is not None and read_or_empty(spark, silver_path, SILVER_SCHEMA).count() != old_rows.count():
+            old_rows.write.mode("overwrite").parquet(silver_path)
         return False
 
 

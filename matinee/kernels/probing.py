@@ -13,6 +13,7 @@ from matinee.kernels.ranking import EXCLUDED, FactorRanker, Shortlist, movie_vec
 # Movies with non-finite parameters cannot be clustered. They share a cell that is always scored.
 _STRAY = -1
 _CLUSTERING_STEPS = 12
+_MOST_SCORES_AT_ONCE = 1 << 24
 
 
 def _centres(vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
@@ -52,8 +53,6 @@ def index_block(panel: pa.Table, global_mean: float, n: int, recall: float, movi
 class ProbingRanker(FactorRanker):
     """Scores only the cells whose centres a user likes most. The scores that it does compute are exact."""
 
-    cells_per_step = 1 << 22
-
     def prepare(self, movies: pa.Table) -> None:
         labels, cells = np.unique(numbers(movies["cell"]), return_inverse=True)
         self.stray = labels == _STRAY
@@ -61,6 +60,8 @@ class ProbingRanker(FactorRanker):
         self.sizes = np.bincount(cells)
         self.members = np.split(np.argsort(cells, kind="stable"), np.cumsum(self.sizes)[:-1])
         self.centres = _centres(np.nan_to_num(self.movies, posinf=0, neginf=0), cells)
+        self.cell_columns = [np.ascontiguousarray(self.movies[members].T) for members in self.members]
+        self.users_per_step = max(1, _MOST_SCORES_AT_ONCE // len(movies))
 
     def shortlist(self, users: pa.RecordBatch, n: int) -> Shortlist:
         vectors = user_vectors(users, self.global_mean)
@@ -74,7 +75,7 @@ class ProbingRanker(FactorRanker):
         for cell in np.flatnonzero(probed.any(axis=0)):
             rows, members = np.flatnonzero(probed[:, cell]), self.members[cell]
             places = (rows * scores.shape[1] + ends[rows, cell])[:, None] + np.arange(-len(members), 0)
-            scores.reshape(-1)[places] = self.without_nan(vectors[rows] @ self.movies[members].T)
+            scores.reshape(-1)[places] = self.without_nan(vectors[rows] @ self.cell_columns[cell])
             movies.reshape(-1)[places] = members
         rows, places, best = shortlist(scores, n)
         return rows, movies[rows, places], best

@@ -20,6 +20,7 @@ DEFAULT_QUALITY_PREF, DEFAULT_POPULARITY_PREF = 5.0, 1.0
 
 EXCLUDED = -np.inf
 _LOWEST = np.finfo(np.float64).min
+_SCORES_IN_CACHE = 1 << 17
 
 Shortlist = tuple[np.ndarray, np.ndarray, np.ndarray]
 MakeRanker = Callable[[pa.Table], "FactorRanker"]
@@ -48,14 +49,12 @@ class FactorRanker:
     Users bring ``user_id``, ``n``, ``bias`` and ``factors``. Ties go to the lower movie id.
     """
 
-    # Scores held at a time; small enough to stay in the processor's cache.
-    cells_per_step = 1 << 17
-
     def __init__(self, movies: pa.Table, global_mean: float):
         movies = movies.sort_by("movie_id")
         self.global_mean = global_mean
         self.movie_ids = movies["movie_id"].combine_chunks()
         self.movies = movie_vectors(movies)
+        self.users_per_step = max(32, _SCORES_IN_CACHE // len(movies))
         self.prepare(movies)
         self.columns = np.ascontiguousarray(self.movies.T)
 
@@ -83,7 +82,7 @@ class FactorRanker:
         return np.minimum(found, wanted), movies[kept], scores[kept]
 
     def rank(self, users: pa.RecordBatch) -> pa.RecordBatch:
-        step = max(16, self.cells_per_step // len(self.movie_ids))
+        step = self.users_per_step
         with np.errstate(invalid="ignore", over="ignore"):
             parts = [self._rank_step(users.slice(start, step)) for start in range(0, len(users), step)]
         lengths, movies, scores = map(np.concatenate, zip(*parts))

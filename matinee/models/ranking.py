@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from matinee.kernels.probing import ProbingRanker, index_block
 from matinee.kernels.ranking import FactorRanker, MakeRanker, rank_batches, rank_tile
-from matinee.runtime.concurrency import task_count
 from matinee.runtime.scratch import materialize
 
 LIST_SCHEMA = "user_id string, movies array<string>, scores array<double>"
@@ -51,14 +50,14 @@ class Catalogue:
 
     def rank(self, users: DataFrame) -> DataFrame:
         """For each user, up to ``n`` ``movies``, best first, and their ``scores``."""
-        spark = users.sparkSession
         if not self._blocks:
             empty = {"movies": F.array().cast("array<string>"), "scores": F.array().cast("array<double>")}
             return users.select("user_id").withColumns(empty)
         if self._blocks > 1:
             return self._rank_in_tiles(users)
+        # Scoring a user costs far more than moving one, so evening out the tasks is worth a shuffle.
         rank = partial(rank_batches, self._make_ranker, self._only_block)
-        return users.repartition(task_count(spark), "user_id").mapInArrow(rank, LIST_SCHEMA)
+        return users.repartition("user_id").mapInArrow(rank, LIST_SCHEMA)
 
     def _rank_in_tiles(self, users: DataFrame) -> DataFrame:
         users = materialize(users)
@@ -103,13 +102,12 @@ def approximate_catalogue(
     panel = users.select("user_id", "bias", "factors").orderBy(F.xxhash64("user_id")).limit(PANEL_USERS).toArrow()
     if not len(panel):
         return Catalogue(movies, partial(FactorRanker, global_mean=global_mean), movies_per_block)
-    blocks = movies.select("movie_id", "bias", "factors").groupBy(
-        _bucket("movie_id", _count_buckets(movies, movies_per_block))
-    )
-    indexed = blocks.applyInArrow(
-        lambda block: index_block(panel, global_mean, n, recall, block),
-        "movie_id string, bias double, factors array<double>, cell int, probes int",
-    )
+    n_blocks = _count_buckets(movies, movies_per_block)
+    # Blocks are random parts of the catalogue, so only each one's few best movies make a user's list.
+    per_block = min(n, math.ceil(n / n_blocks) + 1)
+    blocks = movies.groupBy(_bucket("movie_id", n_blocks))
+    schema = movies.selectExpr("*", "int(NULL) AS cell", "int(NULL) AS probes").schema
+    indexed = blocks.applyInArrow(lambda block: index_block(panel, global_mean, per_block, recall, block), schema)
     return Catalogue(materialize(indexed), partial(ProbingRanker, global_mean=global_mean), movies_per_block)
 
 

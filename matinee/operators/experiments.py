@@ -10,6 +10,8 @@ from matinee.functions.distributions import normal_p_value, student_critical_val
 from matinee.functions.numbers import or_zero, percent, ratio
 from matinee.operators import online_metrics
 from matinee.operators.joins import side_by_side
+from matinee.operators.log_records import parse_records
+from matinee.runtime.scratch import materialize
 
 SIGNIFICANCE_LEVEL = 0.05
 Z_FOR_95_PERCENT = 1.96
@@ -113,10 +115,12 @@ def experiment_report(
     request_lines: DataFrame, interaction_lines: DataFrame, level: float = SIGNIFICANCE_LEVEL
 ) -> DataFrame:
     """One row with the whole analysis. It recommends the arm with a significantly higher click-through rate."""
-    scores = online_metrics.arm_scores(request_lines, interaction_lines)
+    fields = ("timestamp", "user_id", "model", "success", "response_time_ms", "recommendations")
+    requests = materialize(parse_records(request_lines.select("line_id", "line"), *fields))
+    scores = online_metrics.arm_scores(requests, interaction_lines)
     clicks = _z_test(_arms_as_columns(scores, "impressions", "clicked", "ctr_percent", "avg_precision"), level)
     return side_by_side(
-        online_metrics.assignment_audit(request_lines).selectExpr(
+        online_metrics.assignment_audit(requests).selectExpr(
             "users", "requests_a", "requests_b", "passed AS assignment_passed"
         ),
         clicks.selectExpr(
@@ -130,8 +134,8 @@ def experiment_report(
             "CASE WHEN NOT significant THEN 'continue' WHEN difference > 0 THEN 'deploy_b' ELSE 'deploy_a' END"
             " AS decision",
         ),
-        latency_t_test(online_metrics.arm_latencies(request_lines), level).selectExpr(
+        latency_t_test(online_metrics.arm_latencies(requests), level).selectExpr(
             "p_value AS latency_p_value", "ci_low AS latency_ci_low", "ci_high AS latency_ci_high", "faster_arm"
         ),
-        online_metrics.logged_fields(request_lines),
+        online_metrics.logged_fields(requests),
     )

@@ -45,8 +45,11 @@ FIELD_TYPES = {
 def parse_records(lines: DataFrame, *fields: str) -> DataFrame:
     """Replace ``line`` by the named fields, skipping every line that is not one valid JSON object.
 
-    Each line is parsed once, and only the named fields are built. ``timestamp`` is read as UTC.
+    Each line is parsed once, and only the named fields are built. ``timestamp`` is read as UTC. What this
+    function returns may be passed to it again in place of lines, which lets several analyses share one parse.
     """
+    if "line" not in lines.columns:
+        return lines.drop(*(set(FIELD_TYPES) - set(fields)))
     record = parse_object("line", ", ".join(f"{name} {FIELD_TYPES[name]}" for name in fields))
     carried = [name for name in lines.columns if name != "line"]
     parsed = lines.select(*carried, computed_once(record=record))

@@ -7,7 +7,7 @@ import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 @contextmanager
@@ -21,6 +21,14 @@ def _set_by_signals(stop: threading.Event) -> Iterator[None]:
             signal.signal(number, handler)
 
 
+def _await_end_of_batch(query: StreamingQuery) -> None:
+    """Stopping in the middle of a batch is safe, but wastes the work done on it."""
+    last_finished = query.lastProgress
+    while query.status["isTriggerActive"] and query.lastProgress == last_finished:
+        if query.awaitTermination(0.2):
+            return
+
+
 def run(writer: DataStreamWriter, every_seconds: float | None = None, stop: threading.Event | None = None) -> None:
     """Process what is pending and return; or, with ``every_seconds``, take a batch that often until stopped.
 
@@ -33,6 +41,7 @@ def run(writer: DataStreamWriter, every_seconds: float | None = None, stop: thre
             with _set_by_signals(stop):
                 while not stop.is_set() and not query.awaitTermination(1):
                     pass
+            _await_end_of_batch(query)
         finally:
             query.stop()
     writer.trigger(availableNow=True).start().awaitTermination()

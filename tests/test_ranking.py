@@ -93,6 +93,12 @@ def test_approximate_lists_are_full_exactly_scored_and_nearly_right(spark, movie
     assert 0.9 < np.mean([truth[user, movie][0] <= 10 for user, _, movie, _ in found])
 
 
+def test_factors_may_be_lists_that_cannot_hold_nulls(spark):
+    model = svd_model(spark, [("u", 0.0, [1.0])], [])
+    movies = spark.range(9).selectExpr("string(id) AS movie_id", "0D AS bias", "array(double(id)) AS factors")
+    assert rows_of(replace(model, movies=movies).approximate_top_movies(2), "movies") == [(["8", "7"],)]
+
+
 def test_approximate_lists_of_the_released_model_are_repeatable_and_reach_their_recall(spark, data_dir):
     exact = set(rows_of(scoring.recommend_svd(spark, data_dir), "user_id", "movie_id", "score"))
     runs = [rows_of(scoring.approx_recommend_svd(spark, data_dir), "user_id", "movie_id", "score") for _ in range(2)]

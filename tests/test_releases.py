@@ -107,10 +107,14 @@ def test_retraining_releases_only_verified_models_and_every_answer_traces_back(s
     assert (second["silver_refreshed"], second["replaces"]) == (False, first["model_version"])
     assert second["quality"] == first["quality"]
 
+    before = rows_of(spark.read.parquet(silver))
+    failing_write = spark.range(1).selectExpr("string(raise_error('disk full')) AS user_id").write.mode("overwrite")
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="verification"):
+        patch.setattr(releases, "build_silver", lambda *paths: failing_write.parquet(silver))
         patch.setattr(releases, "train", lambda *paths, **options: second)
         retrain(12)
     assert registry.holder("default") == second["model_version"]
+    assert rows_of(spark.read.parquet(silver)) == before
 
     releases.promote(spark, models, first["model_version"], stage="default")
     assert [entry["stage"] for entry in registry.history()] == ["default", *["default", "candidate"] * 2]
