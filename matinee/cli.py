@@ -26,6 +26,7 @@ from matinee.jobs import (
     training,
     watch_through,
 )
+from matinee.plans.named import run_query
 from matinee.runtime.session import get_session
 from matinee.streaming import jobs as streaming
 
@@ -45,6 +46,8 @@ JOBS: tuple[Callable[..., Any], ...] = (
     training.evaluate_versions,
     releases.retrain,
     releases.promote,
+    serving.predict,
+    serving.recommend_all,
     serving.recommend,
     serving.recommend_by_arm,
     serving.trace,
@@ -62,6 +65,7 @@ JOBS: tuple[Callable[..., Any], ...] = (
     streaming.stream_watch_through,
     streaming.stream_arm_counters,
     streaming.stream_recommend,
+    run_query,
 )
 
 

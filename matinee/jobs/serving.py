@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.models import serving
+from matinee.models.ranking import ranked_rows
+from matinee.models.recommenders import SvdModel
 from matinee.models.store import open_models
 from matinee.operators import prediction_log, tracking
-from matinee.operators.requests import REQUEST_SCHEMA, malformed_requests, validate_requests
+from matinee.operators.requests import DEFAULT_LIST_LENGTH, REQUEST_SCHEMA, malformed_requests, validate_requests
 from matinee.runtime import storage
 from matinee.runtime.concurrency import together
 from matinee.runtime.frames import local_frame
 from matinee.runtime.scratch import materialize
+from matinee.sources.interactions import read_pairs_table
 from matinee.sources.logs import ZULU_TIME, log_writer, read_log
 from matinee.sources.tables import read_for_parsing
 
@@ -32,6 +35,31 @@ def screen_requests(spark: SparkSession, requests_path: str, logs_folder: str) -
     return requests
 
 
+def recommend_all(
+    spark: SparkSession,
+    models_folder: str,
+    output_path: str,
+    *,
+    version: str = "default",
+    n: int = DEFAULT_LIST_LENGTH,
+    recall: float | None = None,
+) -> None:
+    """Write the best movies for every user of a saved model. For an SVD model, ``recall`` trades accuracy for speed."""
+    model = open_models(spark, models_folder).load(version)
+    if recall is not None and not isinstance(model, SvdModel):
+        raise ValueError("Only an SVD model can rank approximately")
+    lists = model.top_movies(n) if recall is None else model.approximate_top_movies(n, recall)
+    ranked_rows(lists).write.mode("overwrite").parquet(output_path)
+
+
+def predict(
+    spark: SparkSession, pairs_path: str, models_folder: str, output_path: str, *, version: str = "default"
+) -> None:
+    """Write a table of user-movie pairs again with the rating that a saved model predicts for each."""
+    model = open_models(spark, models_folder).load(version)
+    model.predict(read_pairs_table(spark, pairs_path)).write.mode("overwrite").parquet(output_path)
+
+
 def recommend(
     spark: SparkSession, requests_path: str, models_folder: str, logs_folder: str, *, version: str = "default"
 ) -> DataFrame:
@@ -59,9 +87,13 @@ def recommend_by_arm(
     if not models:
         raise FileNotFoundError(f"Neither {version_a!r} nor {version_b!r} is in {models_folder}")
     answers = serving.answer_by_arm(screen_requests(spark, requests_path, logs_folder), models)
-    logged = serving.experiment_records(answers)
-    log_writer(logged.drop("request_no")).save(storage.join(logs_folder, "ab"))
-    return logged
+    log_requests(answers, logs_folder)
+    return tracking.request_records(answers, "request_no")
+
+
+def log_requests(calls: DataFrame, logs_folder: str) -> None:
+    """Append served calls to the 'ab' log."""
+    log_writer(tracking.request_records(calls)).save(storage.join(logs_folder, "ab"))
 
 
 def log_responses(events: DataFrame, logs_folder: str) -> None:

@@ -20,7 +20,7 @@ from matinee.models.recommenders import Recommender
 from matinee.models.store import BYTES_PER_MIB, load_model, open_models, save_model
 from matinee.models.svd import SvdSettings, fit_svd
 from matinee.operators import splits
-from matinee.operators.interactions import rated_rows
+from matinee.operators.interactions import conform, rated_rows, time_column, time_order
 from matinee.operators.joins import stack
 from matinee.operators.silver import quality_report
 from matinee.runtime import storage
@@ -72,15 +72,18 @@ def train(
 ) -> dict[str, Any]:
     """Train a recommender on the older rated rows, evaluate it on the newer ones, and save it with its reports.
 
-    The data is first tested against the drift baseline, if there is one; drift is reported but stops nothing. What
-    is evaluated is the model as read back from its files. The training rows then become the new baseline.
+    A table without times is split at random. The data is tested against the drift baseline, if there is one; drift
+    is reported but stops nothing. What is evaluated is the model as read back from its files. The training rows then
+    become the new baseline.
     """
     if model_type not in MODEL_TYPES:
         raise ValueError(f"Unknown model type {model_type!r}; expected one of {MODEL_TYPES}")
     started = time.monotonic()
-    interactions = read_interactions(spark, data_path)
-    split = splits.split_temporal if model_type == "svd" else splits.split_with_validation
-    labelled = split(rated_rows(interactions), test_share)
+    table = read_pairs_table(spark, data_path)
+    interactions = conform(table)
+    order = time_order(interactions) if time_column(table) else splits.random_order(interactions)
+    split = splits.split_rows if model_type == "svd" else splits.split_with_validation
+    labelled = split(rated_rows(interactions), test_share, order)
     training = labelled.where(F.col("split") != "test")
     if training.isEmpty():
         raise ValueError(f"{data_path} has too few rated rows to train on")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matinee.functions.numbers import or_zero
 from matinee.models.recommenders import Recommender
 from matinee.operators.interactions import PAIR
-from matinee.operators.joins import lookup, side_by_side
+from matinee.operators.joins import hot_keys, lookup, side_by_side
 
 CUTOFFS = (5, 10, 20)
 RELEVANT_STARS = 3.5
@@ -37,7 +37,7 @@ def rating_errors(model: Recommender, ratings: DataFrame) -> DataFrame:
     def rmse(predicted: Column) -> Column:
         return F.sqrt(F.avg((predicted - F.col("rating")) ** 2))
 
-    return model.predict(ratings.select(*PAIR, "rating")).agg(
+    return model.predict(ratings.select(*PAIR, "rating"), hot_users=hot_keys(ratings, "user_id")).agg(
         F.count("*").alias("n_test"),
         rmse(F.col("predicted")).alias("rmse"),
         rmse(F.lit(model.card.global_mean)).alias("baseline_rmse"),

@@ -14,6 +14,7 @@ from matinee.kernels.factors import FactorLearner
 from matinee.models.recommenders import CONTENT_WEIGHT, Content, HybridModel, ModelCard
 from matinee.models.sharded import ShardedTrainer, Sharding, examples_of
 from matinee.operators.features import of_type, popular_movies
+from matinee.operators.joins import hot_keys
 from matinee.operators.splits import mark_known
 from matinee.runtime.concurrency import together
 from matinee.runtime.scratch import materialize
@@ -87,12 +88,18 @@ def fit_hybrid(training: DataFrame, settings: HybridSettings = HybridSettings())
     fits = F.col("split") == "fit"
     fitting = training.where(fits)
     spark = training.sparkSession
-    content, (mean,) = together(spark, Content.of(training, seen=fitting).stored, fitting.agg(F.avg("rating")).first)
+    content, (mean,), hot_users = together(
+        spark,
+        Content.of(training, seen=fitting).stored,
+        fitting.agg(F.avg("rating")).first,
+        lambda: hot_keys(training, "user_id"),
+    )
     if mean is None:
         raise ValueError("There are no rated rows to train on")
-    validation = mark_known(training.where(~fits), fitting).where("known").drop("known")
+    validation = mark_known(training.where(~fits), fitting, hot_users).where("known").drop("known")
     offset = mean + settings.content_weight * F.col("content_score")
-    examples = materialize(examples_of(content.score(fitting.unionByName(validation)), F.array(offset), fits))
+    scored = content.score(fitting.unionByName(validation), hot_users)
+    examples = materialize(examples_of(scored, F.array(offset), fits))
 
     learner = FactorLearner(
         settings.n_factors,

@@ -16,6 +16,7 @@ from matinee.kernels.network import NetworkLearner, score_batches
 from matinee.models.sharded import ShardedTrainer, Sharding, examples_of
 from matinee.operators.encoding import Encoders, fit_encoders
 from matinee.operators.features import attach
+from matinee.operators.joins import hot_keys
 from matinee.runtime import storage
 from matinee.runtime.scratch import materialize
 
@@ -48,7 +49,8 @@ class NeuralModel:
         """The ``kept`` columns, whether both ids are ``known``, and if so the unclipped ``predicted`` rating."""
         metadata = self.encoders.metadata_vector(interactions)
         inputs = F.concat("user_vector", "movie_vector", metadata).cast("array<float>").alias("inputs")
-        encoded = attach(interactions, self.embeddings, "vector").select(*kept, inputs)
+        embedded = attach(interactions, self.embeddings, "vector", hot_users=hot_keys(interactions, "user_id"))
+        encoded = embedded.select(*kept, inputs)
         schema = encoded.drop("inputs").withColumn("predicted", F.lit(None).cast("double")).schema
         scored = encoded.mapInArrow(partial(score_batches, self.network, self.weights), schema)
         return scored.select(*kept, F.isnotnull("predicted").alias("known"), "predicted")

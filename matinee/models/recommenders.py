@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, partial
 from typing import Any
@@ -72,18 +73,21 @@ class Recommender(ABC):
     def _audience(self) -> DataFrame:
         return materialize(self._ranking_inputs()) if self.long_lived else self._ranking_inputs()
 
-    def _scored(self, pairs: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+    def _scored(self, pairs: DataFrame, users: DataFrame, movies: DataFrame, hot_users: Sequence[str]) -> DataFrame:
         """Join the parameters to the pairs and add the unclipped ``_score``, which is null for an unknown id."""
         score = self.card.global_mean + F.expr("_user_bias + _movie_bias") + dot("_user_factors", "_movie_factors")
-        return lookup(lookup(pairs, users, "user_id"), movies, "movie_id").withColumn("_score", score)
+        return lookup(lookup(pairs, users, "user_id", hot=hot_users), movies, "movie_id").withColumn("_score", score)
 
-    def predict(self, pairs: DataFrame, *details: str) -> DataFrame:
-        """Add ``predicted`` stars and whether both ids are ``known``. If not, or for NaN, the mean is predicted."""
+    def predict(self, pairs: DataFrame, *details: str, hot_users: Sequence[str] = ()) -> DataFrame:
+        """Add ``predicted`` stars and whether both ids are ``known``. If not, or for NaN, the mean is predicted.
+
+        If pairs repeat, name the ``hot_users``, whose rows are then kept spread over the tasks.
+        """
         users = self.users.selectExpr("user_id", "bias AS _user_bias", "factors AS _user_factors")
         movies = self.movies.selectExpr("movie_id", "bias AS _movie_bias", "factors AS _movie_factors")
         score = F.col("_score")
         predicted = F.when(score.isNull() | F.isnan(score), self.card.global_mean).otherwise(clip_to_scale(score))
-        return self._scored(pairs, users, movies).select(
+        return self._scored(pairs, users, movies, hot_users).select(
             *pairs.columns, score.isNotNull().alias("known"), predicted.alias("predicted"), *details
         )
 
@@ -163,9 +167,9 @@ class Content:
         steps = (partial(materialize, table) for table in (self.profiles, self.features))
         return Content(*together(self.seen.sparkSession, *steps), self.seen)
 
-    def score(self, pairs: DataFrame) -> DataFrame:
+    def score(self, pairs: DataFrame, hot_users: Sequence[str] = ()) -> DataFrame:
         """Add the content score and its terms to any pairs."""
-        with_taste = lookup(pairs, as_taste(self.profiles), "user_id")
+        with_taste = lookup(pairs, as_taste(self.profiles), "user_id", hot=hot_users)
         return with_content_score(lookup(with_taste, as_traits(self.features), "movie_id"))
 
 
@@ -210,10 +214,10 @@ class HybridModel(Recommender):
         described = self.users.join(self.content.profiles, "user_id", "left").join(excluded, "user_id", "left")
         return described.select("*", self._noise_key("user_id"))
 
-    def _scored(self, pairs: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+    def _scored(self, pairs: DataFrame, users: DataFrame, movies: DataFrame, hot_users: Sequence[str]) -> DataFrame:
         users = users.join(as_taste(self.content.profiles), "user_id", "left")
         movies = movies.join(as_traits(self.content.features), "movie_id", "left")
-        scored = with_content_score(super()._scored(pairs, users, movies))
+        scored = with_content_score(super()._scored(pairs, users, movies, hot_users))
         return scored.withColumn("_score", F.col("_score") + self.content_weight * F.col("content_score"))
 
     def explain(self, pairs: DataFrame) -> DataFrame:

@@ -11,21 +11,18 @@ from pyspark.sql import functions as F
 from matinee.functions.arms import assign_arm
 from matinee.functions.times import utc_date
 from matinee.models.recommenders import ModelCard, Recommender
-from matinee.operators.joins import lookup, stack
+from matinee.operators.joins import hot_keys, lookup, stack
 from matinee.operators.requests import MAX_LIST_LENGTH
 from matinee.runtime.concurrency import together
 from matinee.runtime.scratch import materialize
 
-# The experiment log keeps the full length of a list but only this many of its movies.
-LOGGED_MOVIES = 10
-
 
 def _longest_wishes(requests: DataFrame) -> DataFrame:
     return requests.where("accepted").groupBy("user_id").agg(F.max("n").alias("n"))
 
 
 def _hand_out(requests: DataFrame, lists: DataFrame) -> DataFrame:
-    answered = lookup(requests, lists.select("user_id", "movies"), "user_id")
+    answered = lookup(requests, lists.select("user_id", "movies"), "user_id", hot=hot_keys(requests, "user_id"))
     return answered.withColumn("recommendations", F.slice("movies", 1, F.col("n"))).drop("movies")
 
 
@@ -68,19 +65,3 @@ def prediction_records(answers: DataFrame, card: ModelCard, run_id: str) -> Data
         F.lit("unknown" if card.training_commit is None else card.training_commit).alias("pipeline_git_commit"),
         "dt",
     )
-
-
-def experiment_records(answers: DataFrame) -> DataFrame:
-    """An 'ab' log record per answer. Requests answered in bulk have no response time of their own."""
-    return answers.selectExpr(
-        "ts AS timestamp",
-        "user_id",
-        "model",
-        "n AS n_requested",
-        "size(recommendations) AS n_returned",
-        "double(NULL) AS response_time_ms",
-        "true AS success",
-        f"slice(recommendations, 1, {LOGGED_MOVIES}) AS recommendations",
-        "string(NULL) AS error",
-        "request_no",
-    )

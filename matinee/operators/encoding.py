@@ -11,6 +11,7 @@ from matinee.functions.numbers import or_zero, population_variance
 from matinee.functions.once import let
 from matinee.operators.features import attach, per_entity
 from matinee.operators.interactions import METADATA_NUMBERS, PAIR, genre_list
+from matinee.operators.joins import hot_keys
 from matinee.operators.ordering import with_position
 from matinee.runtime.concurrency import together
 
@@ -49,7 +50,8 @@ class Encoders:
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``user_idx`` and ``movie_idx`` (null for unseen ids), ``genre_flags`` and the ``scaled_*`` numbers."""
         scaled = {f"scaled_{name}": self.scaled(name) for name in METADATA_NUMBERS}
-        return attach(rows, self.index, "idx").withColumns({"genre_flags": self.genre_flags(rows), **scaled})
+        indexed = attach(rows, self.index, "idx", hot_users=hot_keys(rows, "user_id"))
+        return indexed.withColumns({"genre_flags": self.genre_flags(rows), **scaled})
 
 
 def index_ids(rows: DataFrame) -> DataFrame:

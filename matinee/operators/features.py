@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -31,12 +32,12 @@ def of_type(entities: DataFrame, entity_type: str) -> DataFrame:
     return chosen.withColumnRenamed("entity_id", f"{entity_type}_id")
 
 
-def attach(rows: DataFrame, entities: DataFrame, *columns: str) -> DataFrame:
+def attach(rows: DataFrame, entities: DataFrame, *columns: str, hot_users: Sequence[str] = ()) -> DataFrame:
     """Give each row columns of its user and its movie from a per-entity table, as ``user_*`` and ``movie_*``."""
-    for entity_type in ("user", "movie"):
+    for entity_type, hot in (("user", hot_users), ("movie", ())):
         key = f"{entity_type}_id"
         values = (F.col(name).alias(f"{entity_type}_{name}") for name in columns)
-        rows = lookup(rows, of_type(entities, entity_type).select(key, *values), key)
+        rows = lookup(rows, of_type(entities, entity_type).select(key, *values), key, hot=hot)
     return rows
 
 

@@ -17,6 +17,10 @@ METADATA_NUMBERS = ("runtime", "vote_average", "vote_count", "popularity", "reve
 _END_OF_TIME = 2**63 - 1
 
 
+def time_column(table: DataFrame) -> str | None:
+    return next((name for name in ("ts", "timestamp") if name in table.columns), None)
+
+
 def conform(table: DataFrame) -> DataFrame:
     """Bring any interaction table into the shape that the operators expect.
 
@@ -26,10 +30,10 @@ def conform(table: DataFrame) -> DataFrame:
     """
     types = {field.name: field.dataType for field in table.schema}
 
-    def column(name: str) -> Column:
+    def column(name: str | None) -> Column:
         return F.col(name) if name in types else F.lit(None)
 
-    time = "ts" if "ts" in types else "timestamp"
+    time = time_column(table)
     if isinstance(types.get(time), TimestampNTZType):
         ts = parse_utc(F.col(time).cast("string"))
     else:

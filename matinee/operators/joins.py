@@ -8,23 +8,46 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.runtime.concurrency import task_count
+
 BROADCAST_ROWS = 200_000
+HOT_ROWS = 50_000
+
+_SAMPLED_SHARE = 0.002
+_MOST_SALTED_KEYS = 100
+
+
+def hot_keys(facts: DataFrame, key: str, min_rows: int = HOT_ROWS) -> list[str]:
+    """The most frequent keys that have about ``min_rows`` rows or more, going by a sample."""
+    counts = facts.select(key).sample(_SAMPLED_SHARE, seed=0).dropna().groupBy(key).count()
+    frequent = counts.where(F.col("count") >= min_rows * _SAMPLED_SHARE)
+    return [row[key] for row in frequent.orderBy(F.desc("count")).limit(_MOST_SALTED_KEYS).collect()]
 
 
-def lookup(facts: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join facts to a table with one row per key, in a way that lets Spark split a hot key over many tasks.
+def lookup(
+    facts: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left", hot: Sequence[str] = ()
+) -> DataFrame:
+    """Join facts to a table with one row per key, without leaving a hot key to one task. Null keys match nothing.
 
-    Adaptive execution broadcasts the table if it measures it as small, and otherwise splits oversized partitions.
-    But it only splits a join that reads straight from two shuffles of its own and whose partitioning nothing
-    reuses, which rules out the usual case of a table that was just aggregated by the key. Joining on a computed
-    copy of the first key gives the join its own shuffles. Null keys match nothing.
+    Values of the first key that are known to be ``hot`` are salted: their facts stay as spread out as they arrive,
+    and their table rows are copied to meet them.
+
+    Any other hot key is left to adaptive execution, which broadcasts a table that it measures as small and otherwise
+    splits oversized partitions. It only splits a join that reads straight from two shuffles of its own and whose
+    partitioning nothing reuses, which rules out the usual case of a table that was just aggregated by the key.
+    Joining on a computed copy of the first key gives the join its own shuffles.
     """
     first, *others = [keys] if isinstance(keys, str) else keys
-    theirs = {key: f"_table_{key}" for key in (first, *others)}
+    if hot:
+        salts = F.when(F.col(first).isin(*hot), task_count(facts.sparkSession)).otherwise(1)
+        salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
+        copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return lookup(salted, copied, [first, *others, "_salt"], how).drop("_salt")
 
     def computed_copy(name: str) -> Column:
         return F.concat(name, F.lit(""))
 
+    theirs = {key: f"_table_{key}" for key in (first, *others)}
     matches = [computed_copy(first) == computed_copy(theirs[first])]
     matches += [F.col(key) == F.col(theirs[key]) for key in others]
     return facts.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())

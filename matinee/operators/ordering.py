@@ -13,25 +13,28 @@ from matinee.runtime.frames import local_frame
 from matinee.runtime.scratch import materialize
 
 SORTABLE_KEYS = 100_000
+# A value of monotonically_increasing_id is the partition's number followed by this many bits of row number.
 _ROW_BITS = 33
 
+Order = Sequence[Column | str]
 
-def _keep_one(pick, frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+
+def _keep_one(pick, frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     values = F.struct(*(name for name in frame.columns if name not in keys))
     return frame.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("_kept")).select(*keys, "_kept.*")
 
 
-def keep_first(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def keep_first(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The first row of each key. Every task reduces its own rows before the shuffle, so hot keys cost nothing."""
     return _keep_one(F.min_by, frame, keys, order)
 
 
-def keep_last(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def keep_last(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The last row of each key; see :func:`keep_first`."""
     return _keep_one(F.max_by, frame, keys, order)
 
 
-def leaders(frame: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
+def leaders(frame: DataFrame, order: Order, n: int) -> DataFrame:
     """The first ``n`` rows in ascending ``order``, with their ``rank`` from 1."""
     keyed = frame.select(F.struct(*order).alias("key"), F.struct("*").alias("row"))
     podium = keyed.orderBy("key").limit(n).agg(F.sort_array(F.collect_list(F.struct("key", "row"))).alias("rows"))
@@ -94,12 +97,12 @@ def _select(keys: DataFrame, positions: Sequence[int], total: int, sortable: int
     return found
 
 
-def _as_columns(order: Sequence[Column | str]) -> list[Column]:
+def _as_columns(order: Order) -> list[Column]:
     return [F.col(part) if isinstance(part, str) else part for part in order]
 
 
 def keys_at(
-    frame: DataFrame, order: Sequence[Column | str], positions: Sequence[int], total: int, sortable: int = SORTABLE_KEYS
+    frame: DataFrame, order: Order, positions: Sequence[int], total: int, sortable: int = SORTABLE_KEYS
 ) -> list[Row]:
     """The values of ``order``, numbers or text without nulls, at ascending positions (from 0) among ``total`` rows.
 
@@ -111,7 +114,7 @@ def keys_at(
     return _select(keys, positions, total, sortable) if positions else []
 
 
-def among_first(frame: DataFrame, order: Sequence[Column | str], sizes: Sequence[int], total: int) -> list[Column]:
+def among_first(frame: DataFrame, order: Order, sizes: Sequence[int], total: int) -> list[Column]:
     """For each of the ascending sizes, a condition that holds for that many rows: the first in a total order."""
     last_keys = keys_at(frame, order, [size - 1 for size in sizes if size], total)
     nothing = [F.lit(False)] * (len(sizes) - len(last_keys))

@@ -9,9 +9,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.interactions import PAIR, file_order, time_order
+from matinee.operators.interactions import file_order, time_order
 from matinee.operators.joins import lookup
-from matinee.operators.ordering import among_first
+from matinee.operators.ordering import Order, among_first
 
 TEST_SHARE = 0.2
 
@@ -22,31 +22,27 @@ def _rows_kept(total: int, held_out_share: float) -> int:
     return math.floor(total * (1 - Fraction(str(held_out_share))))
 
 
-def _split(rows: DataFrame, order: Sequence[Column | str], test_share: float) -> DataFrame:
-    total = rows.count()
-    (trains,) = among_first(rows, order, [_rows_kept(total, test_share)], total)
-    return rows.withColumn("split", F.when(trains, "train").otherwise("test"))
-
+def random_order(rows: DataFrame, seed: int = 42) -> list[Column | str]:
+    """A shuffled order that depends on the seed and the rows, not on how the table is stored."""
+    identity = file_order(rows)
+    return [F.xxhash64(F.lit(seed), *identity), *identity]
 
-def split_temporal(rows: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
-    """Label the latest rows of the whole table 'test' and the others 'train', so that no future leaks in."""
-    return _split(rows, time_order(rows), test_share)
 
+def split_rows(rows: DataFrame, test_share: float = TEST_SHARE, order: Order | None = None) -> DataFrame:
+    """Label the last rows of the whole table 'test' and the others 'train'.
 
-def split_random(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = 42) -> DataFrame:
-    """Label rows 'test' or 'train' by a seeded hash, which does not depend on how the table is stored."""
-    identity = file_order(rows)
-    return _split(rows, [F.xxhash64(F.lit(seed), *identity), *identity], test_share)
+    The order is that of time unless another is given, so that no future leaks into training.
+    """
+    total = rows.count()
+    (trains,) = among_first(rows, order or time_order(rows), [_rows_kept(total, test_share)], total)
+    return rows.withColumn("split", F.when(trains, "train").otherwise("test"))
 
 
-def split_with_validation(
-    rows: DataFrame, test_share: float = TEST_SHARE, validation_share: float = TEST_SHARE
-) -> DataFrame:
-    """Label rows 'fit', 'validation' and 'test' in time order; the validation share is of the non-test rows."""
+def split_with_validation(rows: DataFrame, test_share: float = TEST_SHARE, order: Order | None = None) -> DataFrame:
+    """Like :func:`split_rows`, with the training rows split once more in the same way, into 'fit' and 'validation'."""
     total = rows.count()
     training = _rows_kept(total, test_share)
-    sizes = [_rows_kept(training, validation_share), training]
-    fits, trains = among_first(rows, time_order(rows), sizes, total)
+    fits, trains = among_first(rows, order or time_order(rows), [_rows_kept(training, test_share), training], total)
     return rows.withColumn("split", F.when(fits, "fit").when(trains, "validation").otherwise("test"))
 
 
@@ -54,9 +50,9 @@ def rows_of(labelled: DataFrame, *splits: str) -> DataFrame:
     return labelled.where(F.col("split").isin(*splits)).drop("split")
 
 
-def mark_known(rows: DataFrame, training: DataFrame) -> DataFrame:
+def mark_known(rows: DataFrame, training: DataFrame, hot_users: Sequence[str] = ()) -> DataFrame:
     """Add ``known``: whether the row's user and its movie both occur in the training rows."""
-    for key in PAIR:
-        rows = lookup(rows, training.select(key).distinct().withColumn(f"_has_{key}", F.lit(True)), key)
+    for key, hot in (("user_id", hot_users), ("movie_id", ())):
+        rows = lookup(rows, training.select(key).distinct().withColumn(f"_has_{key}", F.lit(True)), key, hot=hot)
     known = F.isnotnull("_has_user_id") & F.isnotnull("_has_movie_id")
     return rows.withColumn("known", known).drop("_has_user_id", "_has_movie_id")

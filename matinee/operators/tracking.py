@@ -16,6 +16,8 @@ EVENT_DETAILS = {
     "interaction": ("interaction_type", "model", "session_id", "watch_duration_minutes", "rating_value"),
     "feedback": ("rating", "model"),
 }
+# The experiment log keeps the full length of a list but only this many of its movies.
+LOGGED_MOVIES = 10
 
 
 def served_items(request_lines: DataFrame, *fields: str) -> DataFrame:
@@ -52,6 +54,30 @@ def response_events(lines: DataFrame) -> DataFrame:
     )
 
 
+def _optional(rows: DataFrame, name: str, data_type: str) -> Column:
+    return (F.col(name) if name in rows.columns else F.lit(None)).cast(data_type)
+
+
+def request_records(calls: DataFrame, *carried: str) -> DataFrame:
+    """Shape served calls (``ts``, ``user_id``, ``model``, ``n``, ``recommendations``) as records of the 'ab' log.
+
+    Calls may also have ``response_seconds``, and an ``error`` if they failed.
+    """
+    movies, error = F.coalesce("recommendations", F.array()), _optional(calls, "error", "string")
+    return calls.select(
+        *carried,
+        F.col("ts").alias("timestamp"),
+        "user_id",
+        "model",
+        F.col("n").alias("n_requested"),
+        F.size(movies).alias("n_returned"),
+        F.bround(_optional(calls, "response_seconds", "double") * 1000, 2).alias("response_time_ms"),
+        error.isNull().alias("success"),
+        F.slice(movies, 1, LOGGED_MOVIES).alias("recommendations"),
+        error.alias("error"),
+    )
+
+
 def response_records(events: DataFrame, event_type: str) -> DataFrame:
     """Shape events of one type, with columns as in :func:`response_events`, as log records.
 
@@ -59,8 +85,7 @@ def response_records(events: DataFrame, event_type: str) -> DataFrame:
     """
 
     def detail(field: str) -> Column:
-        source = "rating" if field == "rating_value" else field
-        return (F.col(source) if source in events.columns else F.lit(None)).cast(FIELD_TYPES[field]).alias(field)
+        return _optional(events, "rating" if field == "rating_value" else field, FIELD_TYPES[field]).alias(field)
 
     return events.select(
         F.col("ts").alias("timestamp"),

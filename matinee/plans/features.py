@@ -55,7 +55,7 @@ def index_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's side of a split by time, and whether a model of the training rows could score it."""
-    labelled = splits.split_temporal(inputs.interactions(spark, data_dir))
+    labelled = splits.split_rows(inputs.interactions(spark, data_dir))
     training = splits.rows_of(labelled, "train")
     scorable = (F.col("known") & is_on_scale(F.col("rating"))).eqNullSafe(True)
     test = splits.mark_known(splits.rows_of(labelled, "test"), training).withColumn("scorable", scorable)
@@ -66,7 +66,8 @@ def split_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_random(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Each row's side of a repeatable random split with exact sizes."""
-    return splits.split_random(inputs.interactions(spark, data_dir), seed=seed).select("row_no", "split")
+    rows = inputs.interactions(spark, data_dir)
+    return splits.split_rows(rows, order=splits.random_order(rows, seed)).select("row_no", "split")
 
 
 def rating_biases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from matinee.models.hybrid import HybridSettings
 from matinee.models.registry import Registry, version_for
 from matinee.operators import splits
 from matinee.operators.drift import row_counts
+from matinee.operators.joins import hot_keys
 from matinee.plans import inputs
 from matinee.runtime import storage
 from matinee.runtime.frames import local_frame
@@ -38,7 +39,8 @@ def fit_hybrid(spark: SparkSession, data_dir: str, settings: HybridSettings = Hy
     """Fit the hybrid model on the older rated rows, and predict the newest ones."""
     labelled = splits.split_with_validation(inputs.rated(spark, data_dir))
     model = hybrid.fit_hybrid(labelled.where(F.col("split") != "test"), settings).model
-    return model.predict(splits.rows_of(labelled, "test").select(*_TEST_ROW))
+    test = splits.rows_of(labelled, "test").select(*_TEST_ROW)
+    return model.predict(test, hot_users=hot_keys(test, "user_id"))
 
 
 def fit_hybrid_epochs(
@@ -61,7 +63,7 @@ def train_neural(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_neural(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the neural model on the older rated rows, and predict the newest ones."""
-    labelled = splits.split_temporal(inputs.rated(spark, data_dir))
+    labelled = splits.split_rows(inputs.rated(spark, data_dir))
     model = neural.fit_neural(splits.rows_of(labelled, "train")).model
     return model.predict(splits.rows_of(labelled, "test"), *_TEST_ROW)
 
@@ -126,7 +128,7 @@ def automated_retraining(spark: SparkSession, data_dir: str, run_time: datetime
 
 def training_manifest(spark: SparkSession, data_dir: str, run_time: datetime = inputs.RETRAINING_TIME) -> DataFrame:
     """Write and read back the record of which data a model trained at ``run_time`` would be based on."""
-    split = training.describe_split(splits.split_temporal(inputs.rated(spark, data_dir)))
+    split = training.describe_split(splits.split_rows(inputs.rated(spark, data_dir)))
     data_path, models_folder = table_path(data_dir, "interactions"), new_folder(spark, "models")
     path = releases.write_manifest(spark, data_path, split, models_folder, version_for(run_time))
     schema = "model_version string, n_train bigint, window_start string, window_end string, data_hash string"

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matinee.operators.interactions import PAIR, conform
 from matinee.runtime import storage
 
 
 def read_pairs_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table about users and movies as it is; fail if it or one of its id columns is missing."""
+    """Read a table about users and movies with its ids as text; fail if it or one of its id columns is missing."""
     storage.require(spark, path, "interaction table")
     table = spark.read.parquet(path)
     missing = [name for name in PAIR if name not in table.columns]
     if missing:
         raise ValueError(f"The table at {path} lacks the columns {missing}")
-    return table
+    return table.withColumns({name: F.col(name).cast("string") for name in PAIR})
 
 
 def read_interactions(spark: SparkSession, path: str) -> DataFrame:

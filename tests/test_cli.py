@@ -42,3 +42,10 @@ def test_a_job_prints_its_report_and_a_failure_gives_a_non_zero_exit_code(spark,
     assert cli.main(["build-silver", bronze, str(tmp_path / "silver")]) == 0
     assert json.loads(capsys.readouterr().out)["rows_removed"] == 1
     assert cli.main(["retrain", *(str(tmp_path / "absent" / name) for name in "abcde")]) == 1
+
+
+def test_a_named_query_runs_from_the_command_line(spark, tiny_dir, tmp_path):
+    output = str(tmp_path / "popular")
+    assert cli.main(["run-query", "popular_movies", tiny_dir, "--output-path", output]) == 0
+    assert spark.read.parquet(output).count() == 50
+    assert cli.main(["run-query", "unheard_of", tiny_dir]) == 1

@@ -50,7 +50,7 @@ def test_a_temporal_split_cuts_through_ties_and_puts_undated_rows_last(spark):
     def sides(labelled):
         return [split for _, split in rows_of(labelled, "row_no", "split")]
 
-    assert sides(splits.split_temporal(rows, 0.4)) == ["test", "train", "train", "train", "test"]
+    assert sides(splits.split_rows(rows, 0.4)) == ["test", "train", "train", "train", "test"]
     assert sides(splits.split_with_validation(rows)) == ["test", "fit", "fit", "fit", "validation"]
 
 
@@ -63,7 +63,8 @@ def test_a_random_split_is_exact_even_and_independent_of_the_layout(spark):
     rows = spark.range(30_001).toDF("row_no")
 
     def held_out(table, seed=42):
-        return {number for (number,) in rows_of(splits.rows_of(splits.split_random(table, seed=seed), "test"))}
+        labelled = splits.split_rows(table, order=splits.random_order(table, seed))
+        return {number for number, split in rows_of(labelled) if split == "test"}
 
     chosen = held_out(rows)
     assert len(chosen) == 6001

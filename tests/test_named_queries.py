@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -27,6 +28,7 @@ from matinee.plans import (
     watch_through_sql,
 )
 from tests.comparison import assert_same_rows, run_sql
+from tests.mutation import write_mutated_copy
 
 STATEMENTS = {
     bronze.parse_log_lines: bronze_sql.CLASSIFIED_LINES,
@@ -116,6 +118,18 @@ def test_query_matches_its_sql(spark, data_dir, query, capsys):
     assert_same_rows(result, expected)
 
 
+@pytest.fixture(scope="module")
+def mutated_dir(tiny_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("mutated")
+    write_mutated_copy(Path(tiny_dir), folder)
+    return str(folder)
+
+
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_its_sql_on_corrupted_tables(spark, mutated_dir, query):
+    assert_same_rows(query(spark, mutated_dir), run_sql(STATEMENTS[query], mutated_dir))
+
+
 def test_a_time_range_reaches_the_scan(spark, data_dir, capsys):
     bronze.scan_bronze_range(spark, data_dir).explain("formatted")
     assert capsys.readouterr().out.count("GreaterThanOrEqual(ts,") == 3

@@ -13,6 +13,7 @@ from matinee.operators import joins, ordering
 from matinee.runtime.concurrency import together
 from matinee.runtime.scratch import materialize
 from tests.builders import frame, only_row, planted_ratings, ratings, rows_of
+from tests.comparison import assert_same_rows
 
 
 def largest_task_share(rows):
@@ -38,6 +39,20 @@ def test_lookup_splits_a_hot_key_that_a_plain_join_leaves_in_one_task(spark, set
     assert joined.where("total IS NOT NULL").count() == 90_000
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
+def test_salting_spreads_hot_keys_even_without_adaptive_execution(spark, settings, how):
+    settings({"spark.sql.shuffle.partitions": 32, "spark.sql.autoBroadcastJoinThreshold": -1})
+    settings({"spark.sql.adaptive.enabled": False})
+    key = "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN 'hot and unknown' ELSE string(id % 997) END AS key"
+    facts = spark.range(90_000, numPartitions=16).selectExpr("id", key)
+    table = facts.where("key NOT LIKE '%unknown'").groupBy("key").agg(F.sum("id").alias("total"))
+    hot = joins.hot_keys(facts, "key", min_rows=10_000)
+    assert sorted(hot) == ["hot", "hot and unknown"]
+    joined = materialize(joins.lookup(facts, table, "key", how, hot))
+    assert largest_task_share(joined) < 0.25
+    assert_same_rows(joined, facts.join(table, "key", how).select(joined.columns))
+
+
 def test_lookup_never_matches_a_null_key(spark):
     facts = frame(spark, "a string, b int", [("x", 1), ("x", None), (None, 1), ("", 1)])
     table = frame(spark, "a string, b int, c int", [("x", 1, 10), ("x", None, 20), (None, 1, 30)])

@@ -98,6 +98,26 @@ def test_response_logs_are_appended_to_and_read_back_unchanged(spark, tmp_path):
     assert rows_of(tracking.response_events(lines), *written.columns) == [event for event in events for _ in range(2)]
 
 
+def test_a_failed_call_is_logged_with_its_error_and_its_time_in_milliseconds(spark, tmp_path):
+    schema = "ts timestamp, user_id string, model string, n int, recommendations array<string>"
+    calls = frame(
+        spark, f"{schema}, response_seconds double, error string", [(at(), "7", "A", 5, None, 0.1234567, "down")]
+    )
+    serving.log_requests(calls, str(tmp_path))
+    (record,) = logged(tmp_path / "ab")
+    assert list(record.values()) == ["2025-04-03T00:00:00.000000", "7", "A", 5, 0, 123.46, False, [], "down"]
+
+
+def test_lists_and_predictions_are_written_for_whole_tables(spark, tmp_path):
+    models, lists, rated = (str(tmp_path / name) for name in ("models", "lists", "rated"))
+    save_model(svd_model(spark, [("7", 0, [1.0])], [("1", 0, [1.0]), ("2", 0, [0.5])]), version_path(models, "v1"))
+    serving.recommend_all(spark, models, lists, version="v1", n=1)
+    assert rows_of(spark.read.parquet(lists)) == [("7", 1, "1", 4)]
+    pairs = write_file(tmp_path / "pairs.parquet", "user_id int, movie_id int", [(7, 2)])
+    serving.predict(spark, pairs, models, rated, version="v1")
+    assert rows_of(spark.read.parquet(rated)) == [("7", "2", True, 3.5)]
+
+
 def test_latency_and_diversity_of_incomplete_records(spark):
     records = [{"latency_ms": ms, "topk": [{"item_id": "a"}, None, {}]} for ms in (600, 601, 600)]
     lines = log_lines(spark, "prediction", [*records, {"model_version": "v"}, {"model_version": "w", "latency_ms": 0}])
