@@ -53,4 +53,5 @@ def population_variance(value: Column) -> Column:
 
 
 def dot(left: Column | str, right: Column | str) -> Column:
+    """The dot product of two equally long arrays."""
     return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)

@@ -107,6 +107,8 @@ def log_responses(events: DataFrame, logs_folder: str) -> None:
 
 
 class Trace(NamedTuple):
+    """The traced requests, and the ids that were asked for but are in no log."""
+
     requests: DataFrame
     not_found: list[str]
 

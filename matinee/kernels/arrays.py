@@ -22,6 +22,7 @@ def owners(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def ragged_lists(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+    """Cut flat values into a column of lists of the given lengths."""
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, values)
 

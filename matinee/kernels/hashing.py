@@ -23,5 +23,6 @@ def _sha256(location: str) -> str:
 
 
 def hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the hexadecimal SHA-256 ``digest`` of the file at each ``path``."""
     for batch in batches:
         yield batch.append_column("digest", pa.array(map(_sha256, batch["path"].to_pylist()), pa.string()))

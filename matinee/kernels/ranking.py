@@ -40,6 +40,7 @@ def user_vectors(users: pa.RecordBatch | pa.Table, global_mean: float) -> np.nda
 
 
 def movie_vectors(movies: pa.Table) -> np.ndarray:
+    """The counterpart of :func:`user_vectors`."""
     return np.column_stack([matrix(movies["factors"]), numbers(movies["bias"]), np.ones(len(movies))])
 
 
@@ -158,11 +159,13 @@ def _positions(lists: pa.Array, elements: pa.Array, known: pa.Array) -> tuple[np
 def rank_batches(
     make_ranker: MakeRanker, movies: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Rank a partition's users against a broadcast catalogue."""
     ranker = make_ranker(movies.value)
     return (ranker.rank(batch) for batch in batches if len(batch))
 
 
 def rank_tile(make_ranker: MakeRanker, users: pa.Table, movies: pa.Table) -> pa.Table:
+    """Rank one group of users against one block of movies."""
     if not len(users) or not len(movies):
         return pa.table({})
     ranker = make_ranker(movies)

@@ -46,6 +46,7 @@ class Learner(Protocol):
 
 
 def example_type(learner: Learner) -> np.dtype:
+    """The binary layout of one example."""
     return np.dtype(
         [("user", "i4"), ("movie", "i4"), ("fits", "i4"), ("rating", "f4"), ("inputs", "f4", (learner.n_inputs,))]
     )

@@ -27,6 +27,8 @@ _EPOCHS_PER_JOB = 5
 
 @dataclass(frozen=True)
 class NeuralSettings:
+    """The shape of the network and the settings of Adam."""
+
     embedding_width: int = 64
     hidden_layers: tuple[int, ...] = (128, 64)
     n_epochs: int = 10

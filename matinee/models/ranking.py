@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from matinee.kernels.probing import ProbingRanker, index_block
@@ -32,6 +32,19 @@ def _count_buckets(frame: DataFrame, rows_per_bucket: int) -> int:
     return max(1, math.ceil(frame.count() / rows_per_bucket))
 
 
+def _merge_lists(lists: DataFrame, users: DataFrame) -> DataFrame:
+    """The best ``n`` of each user's several lists; a user without any movie gets an empty list."""
+    entries = lists.select("user_id", F.inline(F.arrays_zip("movies", "scores")).alias("movie_id", "score"))
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "movie_id"))
+    wanted = F.when(F.col("rank") <= F.col("n"), F.struct("rank", "movie_id", "score"))
+    return (
+        users.join(entries.withColumn("rank", rank), "user_id", "left")
+        .groupBy("user_id")
+        .agg(F.sort_array(F.collect_list(wanted)).alias("best"))
+        .selectExpr("user_id", "best.movie_id AS movies", "best.score AS scores")
+    )
+
+
 class Catalogue:
     """Movies made ready for ranking.
 
@@ -54,36 +67,26 @@ class Catalogue:
             empty = {"movies": F.array().cast("array<string>"), "scores": F.array().cast("array<double>")}
             return users.select("user_id").withColumns(empty)
         if self._blocks > 1:
-            return self._rank_in_tiles(users)
+            users = materialize(users)
+            return _merge_lists(self._rank_in_tiles(users), users.select("user_id", "n"))
         # Scoring a user costs far more than moving one, so evening out the tasks is worth a shuffle.
-        rank = partial(rank_batches, self._make_ranker, self._only_block)
-        return users.repartition("user_id").mapInArrow(rank, LIST_SCHEMA)
+        spread = users.repartition("user_id")
+        return spread.mapInArrow(partial(rank_batches, self._make_ranker, self._only_block), LIST_SCHEMA)
 
     def _rank_in_tiles(self, users: DataFrame) -> DataFrame:
-        users = materialize(users)
+        """One list per user and block."""
         groups, make_ranker = _count_buckets(users, USERS_PER_TILE), self._make_ranker
 
-        def tiled(frame: DataFrame, group: Column, block: Column):
+        def tiled(frame: DataFrame, group: Column, block: Column) -> GroupedData:
             placed = frame.withColumn("group", group).withColumn("block", block)
             numbered = placed.withColumn("tile", F.col("group") * self._blocks + F.col("block"))
             return numbered.repartitionById(groups * self._blocks, "tile").groupBy("tile")
 
-        best_of_blocks = (
+        return (
             tiled(users, _bucket("user_id", groups), _every_bucket(self._blocks))
             .cogroup(tiled(self._movies, _every_bucket(groups), _bucket("movie_id", self._blocks)))
             .applyInArrow(lambda group, block: rank_tile(make_ranker, group, block), LIST_SCHEMA)
         )
-        rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("scores"), "movies"))
-        return (
-            best_of_blocks.select("user_id", F.inline(F.arrays_zip("movies", "scores")))
-            .withColumn("rank", rank)
-            .join(users.select("user_id", "n"), "user_id")
-            .where(F.col("rank") <= F.col("n"))
-            .groupBy("user_id")
-            .agg(F.sort_array(F.collect_list(F.struct("rank", "movies", "scores"))).alias("best"))
-            .join(users.select("user_id"), "user_id", "right")
-            .select("user_id", *(F.coalesce(f"best.{name}", F.array()).alias(name) for name in ("movies", "scores")))
-        )
 
 
 def approximate_catalogue(

@@ -30,6 +30,8 @@ SCORE_NOISE = 0.01
 
 @dataclass(frozen=True)
 class ModelCard:
+    """What a model is and where it came from. ``global_mean`` is its training rows' mean rating."""
+
     model_type: str
     global_mean: float
     hyperparams: dict[str, Any] = field(default_factory=dict)

@@ -15,6 +15,7 @@ STAGES = ("candidate", "default", "stable")
 
 
 def version_for(run_time: datetime) -> str:
+    """The name of the version that a run at this time produces."""
     return f"recsys-{as_utc(run_time):%Y%m%d-%H%M}"
 
 

@@ -54,6 +54,7 @@ BYTES_PER_MIB = 1 << 20
 
 
 def version_path(models_folder: str, version: str) -> str:
+    """The folder of one version in a collection of models."""
     return storage.join(models_folder, f"model_version={version}")
 
 
@@ -67,6 +68,7 @@ def _parts(cards: DataFrame, tables: Mapping[str, DataFrame], *keys: str) -> Dat
 
 
 def save_model(model: Recommender, path: str) -> None:
+    """Write a model's card and tables in one job, replacing whatever model is at ``path``."""
     card = local_frame(model.users.sparkSession, [vars(model.card)], CARD_SCHEMA)
     _parts(card, model.tables()).write.mode("overwrite").partitionBy("part").parquet(path)
 

@@ -29,6 +29,7 @@ SPECTRUM_SCHEMA = "component int, singular_value double, energy_share double, n_
 MAX_SHORT_SIDE = 1_000_000
 # Singular values below this share of the largest are rounding noise.
 _NEGLIGIBLE = 1e-6
+_FACTOR_SCHEMA = "id string, factors array<double>"
 
 
 @dataclass(frozen=True)
@@ -95,6 +96,17 @@ def _sparse_rows(residuals: DataFrame, long_key: str, short_key: str, short_ids:
     )
 
 
+def _decompose(rows: DataFrame, size: int, settings: SvdSettings) -> tuple[np.ndarray, np.ndarray, float]:
+    """The leading singular values, their vectors on the shorter side, and the sum of all squared cells."""
+    k = max(min(settings.n_factors, size - 1), 0)
+    (energy,) = rows.agg(F.sum("energy")).first()
+    if not k or not energy:
+        return np.zeros(k), np.eye(size, k), 0.0
+    solve = _by_gram_matrix if size <= settings.max_gram_size else _by_lanczos
+    values, vectors = solve(rows, size, k)
+    return np.where(values < _NEGLIGIBLE * values[0], 0, values), vectors, energy
+
+
 def fit_svd(rated: DataFrame, settings: SvdSettings = SvdSettings()) -> SvdFit:
     """Remove the global, user and movie means from the ratings and factorise the rest; missing cells are zeros.
 
@@ -105,28 +117,21 @@ def fit_svd(rated: DataFrame, settings: SvdSettings = SvdSettings()) -> SvdFit:
     n_users, n_movies, global_mean = biases.selectExpr(
         "count_if(entity_type = 'user')", "count_if(entity_type = 'movie')", "first(global_mean)"
     ).first()
-    short, long = ("movie", "user") if n_movies <= n_users else ("user", "movie")
-    size = min(n_users, n_movies)
-    if size > MAX_SHORT_SIDE:
+    if min(n_users, n_movies) > MAX_SHORT_SIDE:
         raise ValueError(f"An exact SVD needs at most {MAX_SHORT_SIDE} users or movies; train a hybrid model instead")
-    k = max(min(settings.n_factors, size - 1), 0)
-
+    short, long = ("movie", "user") if n_movies <= n_users else ("user", "movie")
     short_ids = features.of_type(biases, short).select(f"{short}_id").toArrow().column(0).sort()
     rows = _sparse_rows(features.bias_residuals(cells, biases), f"{long}_id", f"{short}_id", short_ids)
-    (energy,) = rows.agg(F.sum("energy")).first()
-    values, vectors = np.zeros(k), np.eye(size, k)
-    if k and energy:
-        values, vectors = (_by_gram_matrix if size <= settings.max_gram_size else _by_lanczos)(rows, size, k)
-        values = np.where(values < _NEGLIGIBLE * values[0], 0, values)
+    values, vectors, energy = _decompose(rows, len(short_ids), settings)
 
+    # Projecting onto the vectors multiplies the longer side by the singular values, which belong with the users.
     short_factors = basis = vectors
     if short == "user":
         short_factors, basis = vectors * values, vectors / np.where(values > 0, values, np.inf)
     shared_basis = spark.sparkContext.broadcast(np.ascontiguousarray(basis))
-    factor_schema = "id string, factors array<double>"
     factors = {
-        short: spark.createDataFrame(pa.table({"id": short_ids, "factors": row_lists(short_factors)}), factor_schema),
-        long: rows.mapInArrow(partial(gram.project, shared_basis), factor_schema),
+        short: spark.createDataFrame(pa.table({"id": short_ids, "factors": row_lists(short_factors)}), _FACTOR_SCHEMA),
+        long: rows.mapInArrow(partial(gram.project, shared_basis), _FACTOR_SCHEMA),
     }
 
     def parameters(side: str) -> DataFrame:
@@ -134,14 +139,19 @@ def fit_svd(rated: DataFrame, settings: SvdSettings = SvdSettings()) -> SvdFit:
         return features.of_type(biases, side).select(key, "bias").join(factors[side].toDF(key, "factors"), key)
 
     model = SvdModel(
-        card=ModelCard("svd", global_mean, {"n_factors": k, "regularization": settings.regularization}),
+        card=ModelCard("svd", global_mean, {"n_factors": len(values), "regularization": settings.regularization}),
         users=parameters("user"),
         movies=parameters("movie"),
         popular=features.popular_movies(rated, settings.n_popular).select("rank", "movie_id"),
     )
     components = [
-        {"component": number, "singular_value": value, "energy_share": value**2 / energy if energy else 0.0}
-        | {"n_users": n_users, "n_movies": n_movies}
+        {
+            "component": number,
+            "singular_value": value,
+            "energy_share": value**2 / energy if energy else 0.0,
+            "n_users": n_users,
+            "n_movies": n_movies,
+        }
         for number, value in enumerate(values.tolist(), 1)
     ]
     return SvdFit(model, components)

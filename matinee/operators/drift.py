@@ -18,6 +18,7 @@ from matinee.functions.numbers import or_zero
 from matinee.functions.ratings import is_on_scale
 from matinee.operators.interactions import with_both_ids
 from matinee.operators.joins import stack
+from matinee.runtime.frames import local_frame
 
 RATING, USER_ACTIVITY, MOVIE_POPULARITY = DISTRIBUTIONS = ("rating", "user_activity", "movie_popularity")
 HISTOGRAM_SCHEMA = "distribution string, value double, n bigint"
@@ -60,6 +61,7 @@ def row_counts(interactions: DataFrame, distributions: Sequence[str] = DISTRIBUT
 
 
 def histograms(counts: DataFrame) -> DataFrame:
+    """From :func:`row_counts`: how often each rating occurs, and how many users and movies have each row count."""
     value = F.when(_is(RATING), F.col("rating")).otherwise(F.col("n_rows")).cast("double")
     n = F.when(_is(RATING), F.col("n_rows")).otherwise(1)
     return counts.groupBy("distribution", value.alias("value")).agg(F.sum(n).alias("n"))
@@ -79,7 +81,9 @@ def baseline_statistics(counts: DataFrame, histogram: DataFrame) -> DataFrame:
         or_zero(F.sum(F.when(_is(MOVIE_POPULARITY), n))).alias("movies"),
     ).withColumn("sparsity", F.expr("1 - try_divide(rows, users * movies)"))
 
-    every_section = histogram.sparkSession.range(1).select(F.explode(F.lit(list(DISTRIBUTIONS))).alias("distribution"))
+    # A blank row gives a distribution without values its statistics too, as nulls.
+    blanks = [{"distribution": name} for name in DISTRIBUTIONS]
+    every_section = local_frame(counts.sparkSession, blanks, HISTOGRAM_SCHEMA)
     section = Window.partitionBy("distribution")
     centred = stack([histogram, every_section]).withColumn(
         "mean", F.sum(value * n).over(section) / F.sum(n).over(section)
@@ -119,9 +123,12 @@ def compare(baseline: DataFrame, recent: DataFrame) -> DataFrame:
 def ks_tests(compared: DataFrame, level: float = SIGNIFICANCE_LEVEL) -> DataFrame:
     """The two-sample Kolmogorov-Smirnov test, for each distribution that has values on both sides."""
     whole = Window.partitionBy("distribution")
-    below = [F.try_divide(F.sum(n).over(whole.orderBy("value")), F.sum(n).over(whole)) for n in compared.columns[2:]]
+
+    def share_up_to(n: str) -> Column:
+        return F.try_divide(F.sum(n).over(whole.orderBy("value")), F.sum(n).over(whole))
+
     tests = (
-        compared.withColumn("gap", F.abs(below[0] - below[1]))
+        compared.withColumn("gap", F.abs(share_up_to("n_baseline") - share_up_to("n_recent")))
         .groupBy("distribution")
         .agg(
             *(F.sum(f"n_{side}").alias(f"n_{side}") for side in SIDES),
@@ -162,20 +169,20 @@ def stability_index(compared: DataFrame, bins: int = PSI_BINS) -> DataFrame:
                  WHEN low = high THEN {bins // 2}
                  ELSE least({bins} * (value - low) DIV (high - low), {bins - 1}) END"""
     )
-    # The baseline's lowest value always exists, so it also opens every bin, be it with a count of 0.
-    opened = F.when(F.col("value") == F.col("low"), F.sequence(F.lit(0), F.lit(bins - 1)))
-    binned = (
-        ranged.withColumn("own_bin", bin_number.cast("int"))
-        .withColumn("bin", F.explode(opened.otherwise(F.array("own_bin"))))
-        .groupBy("distribution", "bin")
-        .agg(*(F.expr(f"sum(if(bin <=> own_bin, n_{side}, 0)) AS n_{side}") for side in SIDES))
+
+    def shares_of(side: str) -> Column:
+        shares = (f"try_divide(sum(if(bin = {number}, n_{side}, 0)), sum(n_{side}))" for number in range(bins))
+        return F.array(*map(F.expr, shares)).alias(side)
+
+    floored = (
+        ranged.withColumn("bin", bin_number)
+        .groupBy("distribution")
+        .agg(*map(shares_of, SIDES))
+        .select("distribution", F.posexplode(F.arrays_zip(*SIDES)).alias("bin", "share"))
+        .where(F.isnotnull("share.baseline") & F.isnotnull("share.recent"))
+        .withColumns({f"{side}_share": F.greatest(f"share.{side}", F.lit(PSI_MIN_SHARE)) for side in SIDES})
+        .drop("share")
     )
-    shares = binned.select(
-        "distribution",
-        "bin",
-        *(F.try_divide(f"n_{side}", F.sum(f"n_{side}").over(whole)).alias(f"{side}_share") for side in SIDES),
-    ).dropna()
-    floored = shares.withColumns({name: F.greatest(name, F.lit(PSI_MIN_SHARE)) for name in shares.columns[2:]})
     term = F.expr("(recent_share - baseline_share) * ln(recent_share / baseline_share)")
     psi = F.col("psi")
     stable, moderate, significant = PSI_LEVELS

@@ -69,6 +69,8 @@ def _vocabulary(rated: DataFrame) -> list[str]:
 
 
 def fit_encoders(rated: DataFrame) -> Encoders:
+    """Learn the id index, the genre vocabulary and each number's mean and population deviation."""
+
     def moments(value: Column) -> Column:
         return F.array(or_zero(F.avg(value)), F.sqrt(population_variance(value)))
 

@@ -47,6 +47,7 @@ def split_with_validation(rows: DataFrame, test_share: float = TEST_SHARE, order
 
 
 def rows_of(labelled: DataFrame, *splits: str) -> DataFrame:
+    """The rows on the given sides of a split."""
     return labelled.where(F.col("split").isin(*splits)).drop("split")
 
 

@@ -38,6 +38,7 @@ class WatchRule:
 
 
 def is_plausible() -> Column:
+    """Whether an event's ``ts`` can come from a working clock."""
     return F.col("ts").between(*PLAUSIBLE_TIMES)
 
 

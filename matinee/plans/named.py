@@ -22,6 +22,7 @@ from matinee.plans import (
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the query modules, by name."""
     modules = (bronze, layers, metadata, features, training, scoring, serving, drift, watch_through, experiments)
     return {
         name: query

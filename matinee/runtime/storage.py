@@ -32,6 +32,7 @@ def is_same(spark: SparkSession, path: str, other: str) -> bool:
 
 
 def require(spark: SparkSession, path: str, what: str) -> None:
+    """Fail with a plain message if ``what`` is not at ``path``."""
     if not exists(spark, path):
         raise FileNotFoundError(f"No {what} at {path}")
 

@@ -30,7 +30,7 @@ INGESTED_SCHEMA = (
 
 FILE_SHARE = 0.3
 
-_STREAM_LOG = "_spark_metadata"
+_LOADED, _STREAMED = "loaded", "streamed"
 _PARQUET_MAGIC = b"PAR1"
 _LARGEST_EMPTY_FILE = 1 << 16
 
@@ -48,9 +48,10 @@ def _readable_name(listed_file: str) -> str:
 class Bronze:
     """A bronze folder.
 
-    The events of a type lie at any depth below ``event_type=<type>``, which is what ingestion writes, or below
-    ``<type>_events`` or ``<type>_events.parquet``. A type without files is empty. With ``skip_unreadable``,
-    damaged files are passed over instead of failing the job.
+    Batch loads go to ``loaded/event_type=<type>`` and the stream's files to ``streamed/event_type=<type>``. Events
+    from elsewhere may lie at any depth below ``<type>_events`` or ``<type>_events.parquet``. Readers see all of them,
+    and a type without files is empty. With ``skip_unreadable``, damaged files are passed over instead of failing
+    the job.
     """
 
     spark: SparkSession
@@ -61,24 +62,26 @@ class Bronze:
         reader = self.spark.read.schema(schema).option("ignoreCorruptFiles", self.skip_unreadable)
         return reader.parquet(*paths, recursiveFileLookup=recursive)
 
-    def _is_stream_owned(self) -> bool:
-        return storage.exists(self.spark, storage.join(self.folder, _STREAM_LOG))
+    @property
+    def stream_folder(self) -> str:
+        """Always read as a whole, through the stream's own log, which hides the files of failed batches."""
+        return storage.join(self.folder, _STREAMED)
 
-    def _type_folders(self, event_type: str) -> list[str]:
-        """The type's folders, except one that a stream writes.
-
-        That one is read from the root, through the stream's log, which hides the files of failed batches.
-        """
-        names = [f"{event_type}_events", f"{event_type}_events.parquet"]
-        names += [] if self._is_stream_owned() else [f"event_type={event_type}"]
+    def _existing(self, *names: str) -> list[str]:
         paths = (storage.join(self.folder, name) for name in names)
         return [path for path in paths if storage.exists(self.spark, path)]
 
+    def _type_folders(self, event_type: str) -> list[str]:
+        return self._existing(
+            f"{_LOADED}/event_type={event_type}", f"{event_type}_events", f"{event_type}_events.parquet"
+        )
+
     def _scans(self, event_type: str) -> list[DataFrame]:
         schema, folders = EVENT_SCHEMAS[event_type], self._type_folders(event_type)
         scans = [self._scan(schema, folders, recursive=True)] if folders else []
-        if self._is_stream_owned():
-            scans.append(self.ingested().where(F.col("event_type") == event_type))
+        for streamed in self._existing(_STREAMED):
+            events = self._scan(INGESTED_SCHEMA, [streamed], recursive=False)
+            scans.append(events.where(F.col("event_type") == event_type))
         return scans
 
     def read(self, event_type: str, files: Sequence[str] | None = None) -> DataFrame:
@@ -99,16 +102,17 @@ class Bronze:
         """The events of one type as a stream: those present, then those of every file that arrives."""
         schema = EVENT_SCHEMAS[event_type]
         streams = [stream_table(self.spark, path, schema, files_per_batch) for path in self._type_folders(event_type)]
-        if self._is_stream_owned():
-            logged = stream_table(self.spark, self.folder, INGESTED_SCHEMA, files_per_batch, recursive=False)
-            streams.append(logged.where(F.col("event_type") == event_type))
+        for streamed in self._existing(_STREAMED):
+            events = stream_table(self.spark, streamed, INGESTED_SCHEMA, files_per_batch, recursive=False)
+            streams.append(events.where(F.col("event_type") == event_type))
         if not streams:
             raise FileNotFoundError(f"{self.folder} has no folder of {event_type} events to follow")
         return stack([stream.select(*_names(schema)) for stream in streams])
 
     def ingested(self) -> DataFrame:
-        """What ingestion wrote, with each event's offset and the day and hour under which it is filed."""
-        return self._scan(INGESTED_SCHEMA, [self.folder], recursive=False).select(*_names(INGESTED_SCHEMA))
+        """What ingestion wrote, with each event's offset and, if streamed, the day and hour that it is filed under."""
+        scans = [self._scan(INGESTED_SCHEMA, [path], recursive=False) for path in self._existing(_LOADED, _STREAMED)]
+        return stack([local_frame(self.spark, [], INGESTED_SCHEMA), *scans])
 
     def files(self, event_type: str) -> list[str]:
         """The files of one type, in name order."""
@@ -141,9 +145,8 @@ class Bronze:
         return len(silent) - small.where(F.startswith("content", magic) & F.endswith("content", magic)).count()
 
     def append(self, events: DataFrame) -> None:
-        if self._is_stream_owned():
-            raise ValueError(f"{self.folder} is written by a stream, whose readers would not see added files")
-        events.write.mode("append").partitionBy("event_type").parquet(self.folder)
+        """Add parsed events, in one folder per type."""
+        events.write.mode("append").partitionBy("event_type").parquet(storage.join(self.folder, _LOADED))
 
 
 def latest_files(files: Sequence[str], n: int = 10_000) -> list[str]:

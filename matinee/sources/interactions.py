@@ -20,4 +20,5 @@ def read_pairs_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_interactions(spark: SparkSession, path: str) -> DataFrame:
+    """Read any interaction table in the shape that the operators expect."""
     return conform(read_pairs_table(spark, path))

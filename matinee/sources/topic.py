@@ -17,6 +17,7 @@ _KAFKA = "kafka://"
 
 
 def kafka_options(source: str) -> dict[str, str]:
+    """Reader options that follow a topic from its start."""
     servers, _, topic = source.removeprefix(_KAFKA).partition("/")
     if not servers or not topic:
         raise ValueError(f"Expected {_KAFKA}<servers>/<topic>, not {source!r}")
@@ -33,6 +34,7 @@ def from_kafka(messages: DataFrame) -> DataFrame:
 
 
 def read_topic(spark: SparkSession, source: str) -> DataFrame:
+    """Everything that the topic holds now."""
     if source.startswith(_KAFKA):
         return from_kafka(spark.read.format("kafka").options(**kafka_options(source)).load())
     return read_for_parsing(spark, source, TOPIC_SCHEMA)

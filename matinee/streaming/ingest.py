@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from matinee.functions.times import utc_date, utc_hour
 from matinee.operators.parsing import EVENT_TYPES, parse_events
 from matinee.runtime import storage
+from matinee.sources.bronze import Bronze
 
 
 def bronze_writer(
@@ -29,5 +30,6 @@ def bronze_writer(
     return (
         events.writeStream.format("parquet")
         .partitionBy("event_type", *arrival)
-        .options(path=bronze_folder, checkpointLocation=storage.join(bronze_folder, "_progress"))
+        .option("path", Bronze(lines.sparkSession, bronze_folder).stream_folder)
+        .option("checkpointLocation", storage.join(bronze_folder, "_progress"))
     )

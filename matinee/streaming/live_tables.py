@@ -27,7 +27,7 @@ _DAYS_SCHEMA = "request_date date, impressions bigint, watched_through bigint"
 
 
 class LiveTable(ABC):
-    """A job whose progress and tables share one folder. Tables are versioned by batch, so replays change nothing."""
+    """A job whose progress and tables share one folder, and whose result a replayed batch does not change."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -148,11 +148,12 @@ class LiveWatchThrough(LiveTable):
         return F.when(earned, F.col("copies")).otherwise(0)
 
     def _revised_days(self, shown: DataFrame, pairs: DataFrame, batch_id: int) -> DataFrame:
+        """The new totals of the days that gain impressions, or whose earlier ones may have changed their label."""
         qualified = pairs.where(self._rule.is_long_enough("watch_minutes"))
         earlier = lookup(self._shown.read(before=batch_id), qualified.where("changed"), PAIR, "inner")
-        day, credits = utc_date("recommended_at"), self._credits("watch_minutes", "first_ts")
-        additions = lookup(shown, qualified, PAIR).select(day, "copies", credits)
-        corrections = earlier.select(day, F.lit(0), credits - self._credits("old_watch_minutes", "old_first_ts"))
+        day, credited = utc_date("recommended_at"), self._credits("watch_minutes", "first_ts")
+        additions = lookup(shown, qualified, PAIR).select(day, "copies", credited)
+        corrections = earlier.select(day, F.lit(0), credited - self._credits("old_watch_minutes", "old_first_ts"))
         revisions = additions.union(corrections).withColumn("revised", F.lit(True))
         days = self._days.read(before=batch_id).withColumn("revised", F.lit(False)).union(revisions)
         totals = (F.sum(name).alias(name) for name in ("impressions", "watched_through"))

@@ -7,8 +7,7 @@ import threading
 from datetime import date
 from pathlib import Path
 
-import pytest
-
+from matinee.jobs.ingest import ingest
 from matinee.models.store import save_model, version_path
 from matinee.operators import silver, watch_through
 from matinee.operators.joins import stack
@@ -41,7 +40,7 @@ def arrive(folder: Path, offset: int, *lines: str) -> str:
     return str(folder)
 
 
-def test_ingestion_files_by_arrival_and_survives_a_crash(spark, tmp_path):
+def test_ingestion_files_by_arrival_survives_a_crash_and_coexists_with_batch_loads(spark, tmp_path):
     source = arrive(tmp_path / "topic", 0, "1969-01-01T00:00,7,GET /data/m/a/1.mpg", "malformed")
     bronze = Bronze(spark, str(tmp_path / "bronze"))
     jobs.stream_bronze(spark, source, bronze.folder, **CATCH_UP)
@@ -54,10 +53,11 @@ def test_ingestion_files_by_arrival_and_survives_a_crash(spark, tmp_path):
         (26, "watch", date(2025, 4, 4), 1),
     ]
     assert (len(bronze.files("watch")), bronze.count_unreadable("watch")) == (2, 0)
-    with pytest.raises(ValueError, match="written by a stream"):
-        bronze.append(bronze.ingested())
+
+    ingest(spark, source, bronze.folder, limit=1)
+    assert bronze.read("watch").count() == 3
     downstream = jobs.stream_watch_minutes(spark, bronze.folder, str(tmp_path / "minutes"), **CATCH_UP)
-    assert rows_of(downstream, "movie_id", "watch_minutes") == [("a", 2)]
+    assert rows_of(downstream, "movie_id", "watch_minutes") == [("a", 3)]
 
 
 def test_a_clean_stop_writes_what_is_pending(spark, tmp_path):
