@@ -19,6 +19,7 @@ from matinee.models.registry import Registry, version_for
 from matinee.models.store import MODEL_CARD, verify_model, version_path
 from matinee.operators.silver import SILVER_SCHEMA
 from matinee.runtime import storage
+from matinee.runtime.concurrency import together
 from matinee.runtime.scratch import materialize
 from matinee.sources.digests import combined_digest, file_digests
 from matinee.sources.tables import read_or_empty
@@ -87,11 +88,16 @@ def retrain(
     if not verify_model(spark, model_path):
         raise RuntimeError(f"The model at {model_path} failed verification and was not released")
 
+    manifest_path, artifact_hash = together(
+        spark,
+        lambda: write_manifest(spark, silver_path, run["split"], models_folder, version),
+        lambda: combined_digest(file_digests(spark, model_path)),
+    )
     card = {
         **run["model"],
         "created_at": run_time,
-        "manifest": storage.read_json(spark, write_manifest(spark, silver_path, run["split"], models_folder, version)),
-        "artifact_hash": combined_digest(file_digests(spark, model_path)),
+        "manifest": storage.read_json(spark, manifest_path),
+        "artifact_hash": artifact_hash,
         "metrics_offline": run["evaluation"],
     }
     storage.write_json(spark, storage.join(model_path, MODEL_CARD), card)

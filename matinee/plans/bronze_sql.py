@@ -55,19 +55,14 @@ REQUEST_EVENTS = _events(
         nullif({_group(f"([0-9]+){SPACE}+ms")}, '') AS response_ms, {_RESULT_WITHOUT_LATENCY} AS result_raw""",
 )
 
-_ALL_EVENTS = f"""
+ALL_EVENTS = f"""
 SELECT msg_offset, event_type, * EXCLUDE (msg_offset, event_type) FROM (
     SELECT 'watch' AS event_type, * FROM ({WATCH_EVENTS})
     UNION ALL BY NAME SELECT 'rating' AS event_type, * FROM ({RATING_EVENTS})
     UNION ALL BY NAME SELECT 'request' AS event_type, * FROM ({REQUEST_EVENTS}))
 """
 
-EARLIEST_EVENTS = f"SELECT * FROM ({_ALL_EVENTS}) ORDER BY msg_offset LIMIT 10000"
-
-EVENTS_BY_ARRIVAL = f"""
-SELECT event.*, timezone('UTC', received_at)::DATE AS dt, hour(timezone('UTC', received_at))::INT AS hour
-FROM ({_ALL_EVENTS}) event JOIN log_lines USING (msg_offset)
-"""
+EARLIEST_EVENTS = f"SELECT * FROM ({ALL_EVENTS}) ORDER BY msg_offset LIMIT 10000"
 
 EVENTS_IN_RANGE = """
 SELECT * FROM (

@@ -120,13 +120,6 @@ LEFT JOIN (SELECT *, if(success, response_time_ms, NULL)::DECIMAL(24, 6) AS late
 GROUP BY model
 """
 
-DAILY_ARM_COUNTERS = f"""
-SELECT model, "timestamp"::DATE AS request_date, count(*) AS total_requests,
-       count(*) FILTER (NOT success) AS failed_requests, avg(response_time_ms) FILTER (success) AS avg_response_ms,
-       count(*) FILTER (success AND response_time_ms > 600) AS slow_requests
-FROM ({REQUESTS}) WHERE model IN ('A', 'B') AND success IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY ALL
-"""
-
 ASSIGNMENT_AUDIT = f"""
 SELECT count(DISTINCT user_id) AS users, count(DISTINCT user_id) FILTER (model = 'A') AS users_a,
        count(DISTINCT user_id) FILTER (model = 'B') AS users_b, count(*) FILTER (model = 'A') AS requests_a,

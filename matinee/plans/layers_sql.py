@@ -5,7 +5,7 @@ from matinee.plans.common_sql import ranked_by_popularity
 from matinee.plans.metadata_sql import CACHED_MOVIES, DELIVERED, MOVIE_TABLE, typed_movies
 
 
-def _silver(watches: str, ratings: str) -> str:
+def silver_of(watches: str, ratings: str) -> str:
     return f"""
         WITH given AS ({ratings}), watched AS (
             SELECT user_id, movie_id, count(minute) AS watch_minutes, max(ts) AS timestamp FROM ({watches}) GROUP BY ALL
@@ -23,13 +23,9 @@ def _silver(watches: str, ratings: str) -> str:
         SELECT * FROM of_active_users QUALIFY count(*) OVER (PARTITION BY movie_id) >= 2"""
 
 
-SILVER = _silver("FROM watch_events", "FROM rating_events")
-SILVER_BY_WATCH_TIME = _silver("FROM watch_events", "FROM rating_events WHERE false")
-SILVER_WITH_TOPIC = _silver(
-    f"FROM watch_events UNION ALL BY NAME FROM ({WATCH_EVENTS})",
-    f"FROM rating_events UNION ALL BY NAME FROM ({RATING_EVENTS})",
-)
-_SILVER_OF_TOPIC = _silver(WATCH_EVENTS, RATING_EVENTS)
+SILVER = silver_of("FROM watch_events", "FROM rating_events")
+SILVER_BY_WATCH_TIME = silver_of("FROM watch_events", "FROM rating_events WHERE false")
+_SILVER_OF_TOPIC = silver_of(WATCH_EVENTS, RATING_EVENTS)
 
 SILVER_QUALITY = f"""
 SELECT initial_rows, final_rows, initial_rows - final_rows AS rows_removed,

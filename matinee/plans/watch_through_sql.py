@@ -4,8 +4,8 @@ from matinee.plans.common_sql import comma_items
 
 _PLAUSIBLE = "BETWEEN TIMESTAMPTZ '1970-01-01 00:00:00Z' AND TIMESTAMPTZ '2100-01-01 00:00:00Z'"
 _WEEK_SECONDS = 7 * 86_400
-_RATE = """count(*) AS impressions, count(*) FILTER (watched_through) AS watched_through,
-           100 * count(*) FILTER (watched_through) / count(*) AS rate_percent"""
+RATE_COLUMNS = """count(*) AS impressions, count(*) FILTER (watched_through) AS watched_through,
+                  100 * count(*) FILTER (watched_through) / count(*) AS rate_percent"""
 
 IMPRESSIONS = f"""
 SELECT user_id, ts AS recommended_at, generate_subscripts(items, 1)::INT AS position, unnest(items) AS movie_id
@@ -29,7 +29,7 @@ WHERE recommended_at {_PLAUSIBLE}
 """
 
 OVERALL_SUMMARY = f"""
-SELECT {_RATE}, count(DISTINCT user_id) AS users, count(DISTINCT movie_id) AS movies,
+SELECT {RATE_COLUMNS}, count(DISTINCT user_id) AS users, count(DISTINCT movie_id) AS movies,
        count(*) / users AS impressions_per_user, avg(minutes_watched) FILTER (labelled.watched_through) AS avg_minutes,
        median(delay_seconds) FILTER (labelled.watched_through) AS median_delay_seconds,
        (SELECT count(*) FROM (SELECT ts FROM watch_events UNION ALL SELECT ts FROM request_events)
@@ -37,10 +37,6 @@ SELECT {_RATE}, count(DISTINCT user_id) AS users, count(DISTINCT movie_id) AS mo
 FROM ({LABELLED_IMPRESSIONS}) labelled
 """
 
-DAILY_RATES = f"""
-SELECT timezone('UTC', recommended_at)::DATE AS request_date, {_RATE} FROM ({LABELLED_IMPRESSIONS}) GROUP BY 1
-"""
-
 
 def _thursday(ts: str) -> str:
     return f"(date_trunc('week', timezone('UTC', {ts})::DATE - 3)::DATE + 3)"
@@ -53,7 +49,7 @@ WITH repeated AS (
     SELECT user_id, movie_id, {_thursday("ts")} AS week_start, min(ts) AS first_ts
     FROM watch_events GROUP BY ALL HAVING count(minute) >= 20
 )
-SELECT week_start, {_RATE}
+SELECT week_start, {RATE_COLUMNS}
 FROM (SELECT week_start,
              (epoch_us(first_ts) - epoch_us(recommended_at)) / 1e6 BETWEEN 0 AND {_WEEK_SECONDS} AS watched_through
       FROM repeated LEFT JOIN watched USING (user_id, movie_id, week_start))
