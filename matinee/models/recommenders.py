@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, partial
 from typing import Any
@@ -16,7 +15,7 @@ from matinee.functions.ratings import clip_to_scale
 from matinee.kernels.ranking import FactorRanker, HybridRanker
 from matinee.models.ranking import MOVIES_PER_BLOCK, Catalogue, approximate_catalogue
 from matinee.operators.interactions import PAIR, with_both_ids
-from matinee.operators.joins import broadcast_if_small, lookup, side_by_side
+from matinee.operators.joins import HotKeys, broadcast_if_small, lookup, side_by_side
 from matinee.operators.ordering import leaders
 from matinee.operators.profiles import as_taste, as_traits, movie_features, user_profiles, with_content_score
 from matinee.operators.requests import DEFAULT_LIST_LENGTH
@@ -75,12 +74,12 @@ class Recommender(ABC):
     def _audience(self) -> DataFrame:
         return materialize(self._ranking_inputs()) if self.long_lived else self._ranking_inputs()
 
-    def _scored(self, pairs: DataFrame, users: DataFrame, movies: DataFrame, hot_users: Sequence[str]) -> DataFrame:
+    def _scored(self, pairs: DataFrame, users: DataFrame, movies: DataFrame, hot_users: HotKeys | None) -> DataFrame:
         """Join the parameters to the pairs and add the unclipped ``_score``, which is null for an unknown id."""
         score = self.card.global_mean + F.expr("_user_bias + _movie_bias") + dot("_user_factors", "_movie_factors")
         return lookup(lookup(pairs, users, "user_id", hot=hot_users), movies, "movie_id").withColumn("_score", score)
 
-    def predict(self, pairs: DataFrame, *details: str, hot_users: Sequence[str] = ()) -> DataFrame:
+    def predict(self, pairs: DataFrame, *details: str, hot_users: HotKeys | None = None) -> DataFrame:
         """Add ``predicted`` stars and whether both ids are ``known``. If not, or for NaN, the mean is predicted.
 
         If pairs repeat, name the ``hot_users``, whose rows are then kept spread over the tasks.
@@ -169,7 +168,7 @@ class Content:
         steps = (partial(materialize, table) for table in (self.profiles, self.features))
         return Content(*together(self.seen.sparkSession, *steps), self.seen)
 
-    def score(self, pairs: DataFrame, hot_users: Sequence[str] = ()) -> DataFrame:
+    def score(self, pairs: DataFrame, hot_users: HotKeys | None = None) -> DataFrame:
         """Add the content score and its terms to any pairs."""
         with_taste = lookup(pairs, as_taste(self.profiles), "user_id", hot=hot_users)
         return with_content_score(lookup(with_taste, as_traits(self.features), "movie_id"))
@@ -216,7 +215,7 @@ class HybridModel(Recommender):
         described = self.users.join(self.content.profiles, "user_id", "left").join(excluded, "user_id", "left")
         return described.select("*", self._noise_key("user_id"))
 
-    def _scored(self, pairs: DataFrame, users: DataFrame, movies: DataFrame, hot_users: Sequence[str]) -> DataFrame:
+    def _scored(self, pairs: DataFrame, users: DataFrame, movies: DataFrame, hot_users: HotKeys | None) -> DataFrame:
         users = users.join(as_taste(self.content.profiles), "user_id", "left")
         movies = movies.join(as_traits(self.content.features), "movie_id", "left")
         scored = with_content_score(super()._scored(pairs, users, movies, hot_users))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.numbers import nearest_quotient
 from matinee.operators.interactions import PAIR
-from matinee.operators.joins import lookup, stack
+from matinee.operators.joins import HotKeys, lookup, stack
 from matinee.operators.ordering import leaders, with_position
 from matinee.runtime.scratch import materialize
 
@@ -32,9 +31,9 @@ def of_type(entities: DataFrame, entity_type: str) -> DataFrame:
     return chosen.withColumnRenamed("entity_id", f"{entity_type}_id")
 
 
-def attach(rows: DataFrame, entities: DataFrame, *columns: str, hot_users: Sequence[str] = ()) -> DataFrame:
+def attach(rows: DataFrame, entities: DataFrame, *columns: str, hot_users: HotKeys | None = None) -> DataFrame:
     """Give each row columns of its user and its movie from a per-entity table, as ``user_*`` and ``movie_*``."""
-    for entity_type, hot in (("user", hot_users), ("movie", ())):
+    for entity_type, hot in (("user", hot_users), ("movie", None)):
         key = f"{entity_type}_id"
         values = (F.col(name).alias(f"{entity_type}_{name}") for name in columns)
         rows = lookup(rows, of_type(entities, entity_type).select(key, *values), key, hot=hot)

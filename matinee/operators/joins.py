@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType, TimestampType
 
 from matinee.runtime.concurrency import task_count
 
@@ -14,23 +16,45 @@ BROADCAST_ROWS = 200_000
 HOT_ROWS = 50_000
 
 _SAMPLED_SHARE = 0.002
-_MOST_SALTED_KEYS = 100
+_PIECES_PER_HOT_ROWS = 4
+_HASHED_TYPES = (NumericType, StringType, TimestampType)
 
+HotKeys = Mapping[str | int, int]
 
-def hot_keys(facts: DataFrame, key: str, min_rows: int = HOT_ROWS) -> list[str]:
-    """The most frequent keys that have about ``min_rows`` rows or more, going by a sample."""
+
+def hot_keys(facts: DataFrame, key: str, min_rows: int = HOT_ROWS) -> HotKeys:
+    """The keys that have about ``min_rows`` rows or more, going by a sample, each with the number of its salts."""
     counts = facts.select(key).sample(_SAMPLED_SHARE, seed=0).dropna().groupBy(key).count()
-    frequent = counts.where(F.col("count") >= min_rows * _SAMPLED_SHARE)
-    return [row[key] for row in frequent.orderBy(F.desc("count")).limit(_MOST_SALTED_KEYS).collect()]
+    return salts_by_size(counts, key, F.col("count") / _SAMPLED_SHARE, min_rows)
+
+
+def salts_by_size(counted: DataFrame, key: str, n_rows: Column, min_rows: int = HOT_ROWS) -> HotKeys:
+    """The keys that are known to have ``min_rows`` rows or more, each with the number of its salts.
+
+    Only the two largest keys per task are fetched. Any further one holds less than half of an average task's rows,
+    so splitting it would gain nothing.
+    """
+    tasks = task_count(counted.sparkSession)
+    sizes = counted.select(key, n_rows.alias("n_rows")).where(F.col("n_rows") >= min_rows)
+    return {
+        name: min(tasks, 2 ** math.ceil(math.log2(_PIECES_PER_HOT_ROWS * size / min_rows)))
+        for name, size in sizes.orderBy(F.desc("n_rows")).limit(2 * tasks).collect()
+    }
+
+
+def _salt_count(key: str, hot: HotKeys) -> Column:
+    counts = sorted(set(hot.values()))
+    cases = [F.when(F.col(key).isin([name for name in hot if hot[name] == count]), count) for count in counts]
+    return F.coalesce(*cases, F.lit(1))
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left", hot: Sequence[str] = ()
+    facts: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left", hot: HotKeys | None = None
 ) -> DataFrame:
     """Join facts to a table with one row per key, without leaving a hot key to one task. Null keys match nothing.
 
-    Values of the first key that are known to be ``hot`` are salted: their facts stay as spread out as they arrive,
-    and their table rows are copied to meet them.
+    Values of the first key that are known to be ``hot`` are salted: their facts are dealt out by a hash of their
+    plain columns and of the partition that they come from, and their table rows are copied to meet them.
 
     Any other hot key is left to adaptive execution, which broadcasts a table that it measures as small and otherwise
     splits oversized partitions. It only splits a join that reads straight from two shuffles of its own and whose
@@ -39,10 +63,11 @@ def lookup(
     """
     first, *others = [keys] if isinstance(keys, str) else keys
     if hot:
-        salts = F.when(F.col(first).isin(*hot), task_count(facts.sparkSession)).otherwise(1)
-        salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
+        salts = _salt_count(first, hot)
+        plain = [field.name for field in facts.schema if isinstance(field.dataType, _HASHED_TYPES)]
+        salt = F.when(salts > 1, F.pmod(F.hash(*plain, F.spark_partition_id()), salts)).otherwise(0)
         copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return lookup(salted, copied, [first, *others, "_salt"], how).drop("_salt")
+        return lookup(facts.withColumn("_salt", salt), copied, [first, *others, "_salt"], how).drop("_salt")
 
     def computed_copy(name: str) -> Column:
         return F.concat(name, F.lit(""))

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.interactions import file_order, time_order
-from matinee.operators.joins import lookup
+from matinee.operators.joins import HotKeys, lookup
 from matinee.operators.ordering import Order, among_first
 
 TEST_SHARE = 0.2
@@ -51,9 +50,9 @@ def rows_of(labelled: DataFrame, *splits: str) -> DataFrame:
     return labelled.where(F.col("split").isin(*splits)).drop("split")
 
 
-def mark_known(rows: DataFrame, training: DataFrame, hot_users: Sequence[str] = ()) -> DataFrame:
+def mark_known(rows: DataFrame, training: DataFrame, hot_users: HotKeys | None = None) -> DataFrame:
     """Add ``known``: whether the row's user and its movie both occur in the training rows."""
-    for key, hot in (("user_id", hot_users), ("movie_id", ())):
+    for key, hot in (("user_id", hot_users), ("movie_id", None)):
         rows = lookup(rows, training.select(key).distinct().withColumn(f"_has_{key}", F.lit(True)), key, hot=hot)
     known = F.isnotnull("_has_user_id") & F.isnotnull("_has_movie_id")
     return rows.withColumn("known", known).drop("_has_user_id", "_has_movie_id")

@@ -53,6 +53,21 @@ def test_salting_spreads_hot_keys_even_without_adaptive_execution(spark, setting
     assert_same_rows(joined, facts.join(table, "key", how).select(joined.columns))
 
 
+def test_a_hot_key_that_arrives_in_one_partition_is_spread(spark, settings):
+    settings({"spark.sql.shuffle.partitions": 32, "spark.sql.autoBroadcastJoinThreshold": -1})
+    settings({"spark.sql.adaptive.enabled": False})
+    facts = spark.range(90_000, numPartitions=3).selectExpr("id", "if(id < 30000, 'hot', string(id % 997)) AS key")
+    joined = joins.lookup(facts, facts.groupBy("key").count(), "key", hot=joins.hot_keys(facts, "key", 10_000))
+    assert largest_task_share(materialize(joined)) < 0.15
+
+
+def test_the_number_of_salted_keys_follows_the_tasks_and_their_salts_follow_their_size(spark, settings):
+    settings({"spark.sql.shuffle.partitions": 400})
+    counted = spark.range(300).selectExpr("string(id) AS key", "if(id = 0, 1000000, 100 * id) AS n_rows")
+    salts = joins.salts_by_size(counted, "key", F.col("n_rows"), min_rows=1000)
+    assert (len(salts), salts["0"], salts["10"], salts["40"]) == (291, 400, 4, 16)
+
+
 def test_lookup_never_matches_a_null_key(spark):
     facts = frame(spark, "a string, b int", [("x", 1), ("x", None), (None, 1), ("", 1)])
     table = frame(spark, "a string, b int, c int", [("x", 1, 10), ("x", None, 20), (None, 1, 30)])
