@@ -17,17 +17,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 
 from matinee.kernels.arrays import numbers
-from matinee.llm.kernels.texts import (
-    Words,
-    coded,
-    find_sorted,
-    offsets_of,
-    run_bounds,
-    segment_ids,
-    segment_sums,
-    slices,
-    take_or,
-)
+from matinee.llm.kernels.texts import Words, coded, find_sorted, offsets_of, run_bounds, segment_sums, slices, take_or
 
 ID_BITS = 16
 START, END, UNKNOWN, FIRST_WORD = range(4)
@@ -37,7 +27,7 @@ LOG_UNITS = 10**6
 """Logarithms are summed as whole millionths, so that a sum does not depend on the order of its parts."""
 
 _ID_MASK = 2**ID_BITS - 1
-_REQUEST_BYTES = 8 << 20
+_REQUEST_BYTES = 4 << 20
 
 
 def ngram_mask(order: int) -> int:
@@ -45,16 +35,17 @@ def ngram_mask(order: int) -> int:
 
 
 def _squeeze(values: np.ndarray) -> bytes:
-    """Integers as entropy-coded byte planes: about three bytes for a trigram, a fraction of a shuffled row."""
-    planes = values.astype("<i8").view(np.uint8).reshape(-1, 8).T
+    """Integers as entropy-coded byte planes: little more than a byte for a word id, a fraction of a shuffled row."""
+    planes = values.astype(values.dtype.newbyteorder("<")).view(np.uint8).reshape(-1, values.itemsize).T
     compressor = zlib.compressobj(strategy=zlib.Z_RLE)
     parts = [compressor.compress(plane.tobytes()) + compressor.flush(zlib.Z_BLOCK) for plane in planes]
-    return b"".join([*parts, compressor.flush()])
+    return b"".join([bytes([len(planes)]), *parts, compressor.flush()])
 
 
 def _expand(squeezed: pa.BinaryScalar) -> np.ndarray:
-    planes = np.frombuffer(zlib.decompress(squeezed.as_buffer()), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view("<i8").ravel()
+    width, compressed = squeezed.as_buffer()[0], squeezed.as_buffer()[1:]
+    planes = np.frombuffer(zlib.decompress(compressed), np.uint8).reshape(width, -1)
+    return np.ascontiguousarray(planes.T).view(f"<u{width}").ravel().astype(np.int64)
 
 
 def _lower_cased(words: Words) -> tuple[np.ndarray, pa.Array]:
@@ -69,28 +60,40 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": distinct, "count": np.bincount(codes)})
 
 
-def _trigrams(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A trigram for each word and each end of the texts, and the text that it is from."""
+def _token_stream(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts end to end, each as two starts, its words' ids and an end, and their offsets."""
     words = Words(texts)
     codes, distinct = _lower_cased(words)
     ids = numbers(pc.index_in(distinct, vocabulary).fill_null(UNKNOWN - FIRST_WORD)) + FIRST_WORD
-    offsets = offsets_of(words.counts + 3)
-    stream = np.full(offsets[-1], START, np.int64)
-    stream[np.arange(len(codes)) + 3 * segment_ids(words.offsets) + 2] = ids[codes]
-    stream[offsets[1:] - 1] = END
+    edges = np.column_stack([words.offsets[:-1], words.offsets[:-1], words.offsets[1:]]).ravel()
+    stream = np.insert(ids.astype(np.uint16)[codes], edges, np.tile([START, START, END], len(texts)))
     stream[2:][(stream[2:] == stream[1:-1]) & (stream[2:] == stream[:-2])] = UNKNOWN
-    trigrams = stream[:-2] << 2 * ID_BITS | stream[1:-1] << ID_BITS | stream[2:]
-    return trigrams[stream[2:] != START], segment_ids(offsets_of(words.counts + 1))
+    return stream, offsets_of(words.counts + 3)
+
+
+def _is_middle(stream: np.ndarray, share: int = 0, n_shares: int = 1) -> np.ndarray:
+    """Which tokens are the middle of a trigram that belongs to one of a language's shards."""
+    return (stream % np.uint32(n_shares) == share) & (stream != END) & (np.append(stream[1:], START) != START)
+
+
+def _trigrams(stream: np.ndarray, is_middle: np.ndarray) -> np.ndarray:
+    first, middle, last = (stream[np.flatnonzero(is_middle) + shift].astype(np.int64) for shift in (-1, 0, 1))
+    return first << 2 * ID_BITS | middle << ID_BITS | last
+
+
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    for batch in batches:
+        for lang in batch["lang"].unique().to_pylist():
+            for part in slices([batch.filter(pc.equal(batch["lang"], lang))], size=_REQUEST_BYTES):
+                yield lang, part
 
 
 def count_trigrams(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
     """Partial counts ``(lang, gram, count)`` of the trigrams in rows ``(lang, text)``."""
-    for batch in slices(batches):
-        trigrams, owners = _trigrams(batch["text"], vocabulary.value)
-        codes, languages = coded(batch["lang"])
-        keys, counts = np.unique(codes[owners] << 3 * ID_BITS | trigrams, return_counts=True)
-        langs, grams = languages.take(keys >> 3 * ID_BITS), keys & ngram_mask(3)
-        yield pa.record_batch({"lang": langs, "gram": grams, "count": counts})
+    for lang, batch in _by_language(batches):
+        stream, _ = _token_stream(batch["text"], vocabulary.value)
+        grams, counts = np.unique(_trigrams(stream, _is_middle(stream)), return_counts=True)
+        yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": counts})
 
 
 def pack_counts(counts: pa.Table) -> pa.Table:
@@ -103,21 +106,28 @@ def pack_counts(counts: pa.Table) -> pa.Table:
 
 
 def request_trigrams(batches: Iterator[pa.RecordBatch], layout: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Deal the trigrams of rows ``(doc_id, digest, lang, text)`` to shards: a row per shard and slice of documents."""
+    """Deal the trigrams of rows ``(doc_id, digest, lang, text)`` to shards: a row per shard and slice of documents.
+
+    A shard is sent an excerpt of the texts, its own middle words and their neighbours, in which trigrams overlap.
+    """
     vocabulary, shards_of = layout.value
     modelled = (batch.filter(pc.is_in(batch["lang"], pa.array(shards_of.keys(), pa.string()))) for batch in batches)
-    for batch in slices(modelled, size=_REQUEST_BYTES):
-        trigrams, owners = _trigrams(batch["text"], vocabulary)
-        firsts, sizes = np.array([(own.start, len(own)) for own in map(shards_of.get, batch["lang"].to_pylist())]).T
-        shards = firsts[owners] + (trigrams >> ID_BITS & _ID_MASK) % sizes[owners]
-        order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
-        for start, end in pairwise(run_bounds(shards[order])):
-            own = order[start:end]
-            bounds = run_bounds(owners[own])
-            senders = batch.select(["doc_id", "digest"]).take(owners[own[bounds[:-1]]])
-            documents = senders.append_column("n_tokens", pa.array(np.diff(bounds))).to_struct_array()
-            listed = pa.ListArray.from_arrays([0, len(documents)], documents)
-            yield pa.record_batch({"shard": shards[own[:1]], "documents": listed, "asked": [_squeeze(trigrams[own])]})
+    for lang, batch in _by_language(modelled):
+        stream, offsets = _token_stream(batch["text"], vocabulary)
+        for share, shard in enumerate(shards_of[lang]):
+            is_own = _is_middle(stream, share, len(shards_of[lang]))
+            n_tokens = segment_sums(is_own, offsets)
+            senders = batch.select(["doc_id", "digest"]).append_column("n_tokens", pa.array(n_tokens))
+            documents = senders.filter(n_tokens > 0).to_struct_array()
+            if len(documents):
+                yield pa.record_batch(
+                    {
+                        "shard": [shard],
+                        "share": [[share, len(shards_of[lang])]],
+                        "documents": pa.ListArray.from_arrays([0, len(documents)], documents),
+                        "excerpt": [_squeeze(stream[is_own | np.roll(is_own, 1) | np.roll(is_own, -1)])],
+                    }
+                )
 
 
 class Level:
@@ -153,7 +163,8 @@ def score_requests(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[
     for row in (row for batch in batches for row in batch.to_struct_array()):
         if row["shard"].as_py() != current:
             current, levels = row["shard"].as_py(), _levels(row)
-        trigrams, documents = _expand(row["asked"]), pa.RecordBatch.from_struct_array(row["documents"].values)
+        excerpt, documents = _expand(row["excerpt"]), pa.RecordBatch.from_struct_array(row["documents"].values)
+        trigrams = _trigrams(excerpt, _is_middle(excerpt, *row["share"].as_py()))
         probabilities = 1 / (FIRST_WORD + n_words - 1)
         for level in levels:
             probabilities = level.interpolate(trigrams, probabilities)

@@ -22,7 +22,9 @@ from matinee.runtime.scratch import materialize
 VOCABULARY_SIZE = 32_000
 SHARD_TRIGRAMS = 250_000
 
-_REQUESTS = "shard long, documents array<struct<doc_id long, digest long, n_tokens long>>, asked binary"
+_REQUESTS = (
+    "shard long, share array<long>, documents array<struct<doc_id long, digest long, n_tokens long>>, excerpt binary"
+)
 _SHARES = "doc_id long, digest long, n_tokens long, lang string, n_ends long, log_units long"
 
 
