@@ -14,11 +14,9 @@ from matinee.llm.kernels.suffix_array import BoilerplateRules, keep_unique_runs
 from matinee.operators.joins import broadcast_if_small, lookup
 from matinee.runtime.scratch import materialize
 
-GROUP_BYTES = 2 << 20
+GROUP_PAGES = 500
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]/]*\]|[^/?#:\s]+)"
-_PAGE_OVERHEAD_BYTES = 256
-_HELD_GROUPS = 3
 
 
 def host_of(url: str = "url") -> Column:
@@ -27,7 +25,7 @@ def host_of(url: str = "url") -> Column:
 
 
 def extract_main_text(
-    pages: DataFrame, rules: BoilerplateRules = BoilerplateRules(), group_bytes: int = GROUP_BYTES
+    pages: DataFrame, rules: BoilerplateRules = BoilerplateRules(), group_pages: int = GROUP_PAGES
 ) -> DataFrame:
     """Per row ``(page_id, url, html)``: ``page_id``, ``url``, main ``text``, ``n_chars`` and ``n_blocks_removed``.
 
@@ -41,21 +39,21 @@ def extract_main_text(
     count as one, so copies and repeated rows never erase each other, and each gets its own result. A page without a
     host, or alone on its host, has only its markup to go by.
 
-    A host with more than ``group_bytes`` of HTML is dealt by hash into groups of that size, each with its own suffix
-    array. Every page is in one, and as the rules speak of shares, a template is as evident there as in the whole host.
+    A host with more than ``group_pages`` pages is dealt by hash into groups of about that size, each with its own
+    suffix array. Every page is in one. The rules speak of shares, so a template is as evident there as in the whole
+    host; only text whose share is close to a limit can fall on different sides of it in different groups.
     """
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), text_of("html").alias("html"))
-    n_groups = F.ceil(F.sum(F.octet_length("html").cast("long") + _PAGE_OVERHEAD_BYTES) / group_bytes)
-    large_hosts = rows.groupBy(host_of()).agg(n_groups.alias("n_groups")).where("n_groups > 1")
+    n_groups = F.ceil(F.count("*") / group_pages).alias("n_groups")
+    large_hosts = rows.groupBy(host_of()).agg(n_groups).where("n_groups > 1")
 
     parsed = rows.mapInArrow(replace_html_by_blocks, "page_id long, url string, blocks string, rings array<int>")
     sized = lookup(parsed.withColumn("host", host_of()), broadcast_if_small(materialize(large_hosts)), "host")
     identity = F.xxhash64("page_id", "url", "blocks")
     group = F.when(F.isnull("host"), identity).otherwise(F.pmod(identity, F.coalesce("n_groups", F.lit(1))))
-    most_bytes = _HELD_GROUPS * group_bytes
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return keep_unique_runs(batches, rules, most_bytes)
+        return keep_unique_runs(batches, rules)
 
     grouped = sized.withColumn("group", group).drop("n_groups").groupBy("host", "group")
     texts = grouped.applyInArrow(extract, "page_id long, url string, text string, n_blocks_removed long")

@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 from matinee.kernels.arrays import numbers, owners
 from matinee.llm.kernels.texts import Words, coded, offsets_of, run_bounds, segment_ids, segment_sums, slices
 
+_ARRAY_BYTES = 8 << 20
+
 
 @dataclass(frozen=True)
 class BoilerplateRules:
@@ -26,7 +28,7 @@ class BoilerplateRules:
     repeat_tokens: int = 8
     template_share: float = 0.6
     template_pages: int = 4
-    repeat_share: float = 0.002
+    repeat_share: float = 0.01
 
     def __post_init__(self) -> None:
         if self.repeat_tokens < 2:
@@ -118,13 +120,11 @@ def _main_texts(pages: pa.RecordBatch, rules: BoilerplateRules) -> pa.RecordBatc
     )
 
 
-def keep_unique_runs(
-    batches: Iterator[pa.RecordBatch], rules: BoilerplateRules, most_bytes: int
-) -> Iterator[pa.RecordBatch]:
-    """The main texts of one group of a host's pages. One suffix array takes about ``most_bytes`` of text at most."""
+def keep_unique_runs(batches: Iterator[pa.RecordBatch], rules: BoilerplateRules) -> Iterator[pa.RecordBatch]:
+    """The main texts of one group of a host's pages. A group of very long pages takes several suffix arrays."""
     held, n_bytes = [], 0
     for batch in slices(batches, "blocks"):
-        if n_bytes >= most_bytes:
+        if n_bytes >= _ARRAY_BYTES:
             yield _main_texts(pa.concat_batches(held), rules)
             held, n_bytes = [], 0
         held.append(batch)

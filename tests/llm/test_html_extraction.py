@@ -50,9 +50,9 @@ def test_the_suffix_array_holds_exactly_the_repeats_in_sorted_order(depth):
     assert list(np.diff(bounds)) == [count for _, count in sorted(uses.items()) if count > 1]
 
 
-@pytest.mark.parametrize("group_bytes", [60_000, 10_000_000])
-def test_repeats_alone_reveal_the_template_also_when_the_host_is_split(spark, group_bytes):
-    found = extracted(spark, [unmarked_page(article(n), n) for n in range(200)], group_bytes=group_bytes)
+@pytest.mark.parametrize("group_pages", [50, 500])
+def test_repeats_alone_reveal_the_template_also_when_the_host_is_split(spark, group_pages):
+    found = extracted(spark, [unmarked_page(article(n), n) for n in range(200)], group_pages=group_pages)
     assert found == ["\n\n".join(article(n)) for n in range(200)]
 
 
