@@ -1,48 +1,52 @@
 """Fit the SVD recommender: a truncated singular value decomposition of the bias-free rating matrix.
 
-The longer side of the matrix, normally the users, stays distributed throughout. Only the shorter side, normally the
-catalogue, is ever held in one place, and only after its size has been checked.
+The matrix stays distributed, as one sparse row per id of its longer side, normally the users. A block Krylov solver
+has Spark multiply it by blocks of vectors over the shorter side, normally the catalogue. Only those vectors are ever
+held in one place: up to 24 numbers per factor and movie.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.mllib.linalg import SparseVector
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.kernels import gram
+from matinee.kernels import products
 from matinee.kernels.arrays import row_lists
 from matinee.models.recommenders import ModelCard, SvdModel
 from matinee.operators import features
+from matinee.operators.joins import broadcast_if_small, lookup
+from matinee.operators.ordering import with_position
 from matinee.runtime.scratch import materialize
 
 SPECTRUM_SCHEMA = "component int, singular_value double, energy_share double, n_users bigint, n_movies bigint"
 
-MAX_SHORT_SIDE = 1_000_000
 # Singular values below this share of the largest are rounding noise.
 _NEGLIGIBLE = 1e-6
-_FACTOR_SCHEMA = "id string, factors array<double>"
+# An eigenvector is exact once its residual is below this share of the largest eigenvalue.
+_TOLERANCE = 1e-13
+_BLOCKS_BEFORE_RESTART = 6
+_MOST_PASSES = 1000
 
 
 @dataclass(frozen=True)
 class SvdSettings:
     """``regularization`` is only recorded on the card; the decomposition is exact.
 
-    Up to ``max_gram_size`` ids on the shorter side (512 MB at 8,000), one pass over the data is enough.
+    A block of vectors that exceeds ``broadcast_bytes`` is multiplied a few vectors at a time.
     """
 
     n_factors: int = 100
     regularization: float = 0.01
     n_popular: int = features.POPULAR_POOL
-    max_gram_size: int = 8_000
+    broadcast_bytes: int = 128 << 20
 
 
 class SvdFit(NamedTuple):
@@ -58,41 +62,79 @@ class SvdFit(NamedTuple):
         }
 
 
-def _by_gram_matrix(rows: DataFrame, size: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sum A'A over the partitions, stripe by stripe, and take its leading eigenvectors."""
-
-    def sum_stripe(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return gram.sum_stripe(size, parts)
-
-    parts = rows.select("indices", "values").mapInArrow(partial(gram.partial_gram, size), gram.STRIPE_SCHEMA)
-    stripes = parts.groupBy("first_row").applyInArrow(sum_stripe, gram.STRIPE_SCHEMA).toArrow()
-    squares, vectors = np.linalg.eigh(gram.add_stripes(np.zeros((size, size)), stripes), UPLO="L")
-    return np.sqrt(np.maximum(squares[::-1][:k], 0)), vectors[:, ::-1][:, :k]
-
-
-def _by_lanczos(rows: DataFrame, size: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """MLlib's iterative solver, which needs many passes but no square matrix."""
-    vectors = rows.rdd.map(lambda row: SparseVector(size, row["indices"], row["values"])).cache()
-    try:
-        found = RowMatrix(vectors, numCols=size).computeSVD(k, computeU=False)
-        missing = k - len(found.s)
-        return np.pad(found.s.toArray(), (0, missing)), np.pad(found.V.toArray(), ((0, 0), (0, missing)))
-    finally:
-        vectors.unpersist()
-
-
-def _sparse_rows(residuals: DataFrame, long_key: str, short_key: str, short_ids: pa.ChunkedArray) -> DataFrame:
+def _panels(spark: SparkSession, vectors: np.ndarray, most_bytes: int) -> Iterator[Broadcast]:
+    """Broadcast the vectors in turn, as many at once as fit the size; each panel is void once the next is taken."""
+    width = max(1, most_bytes // max(vectors[:, :1].nbytes, 1))
+    for first in range(0, vectors.shape[1], width):
+        panel = spark.sparkContext.broadcast(np.ascontiguousarray(vectors[:, first : first + width]))
+        yield panel
+        panel.destroy()
+
+
+def _gram_product(rows: DataFrame, most_bytes: int, vectors: np.ndarray) -> np.ndarray:
+    """A'(A X). The partitions' shares are summed by a shuffle, stripe by stripe, and only the sum is fetched."""
+    columns = []
+    for panel in _panels(rows.sparkSession, vectors, most_bytes):
+        multiplying = partial(products.partial_product, panel)
+        shares = rows.select("indices", "values").mapInArrow(multiplying, products.STRIPE_SCHEMA)
+        stripes = shares.groupBy("first_row").applyInArrow(products.sum_stripe, products.STRIPE_SCHEMA).toArrow()
+        columns.append(product := np.zeros_like(panel.value))
+        for first, sums in zip(stripes["first_row"].to_pylist(), stripes["sums"]):
+            stripe = np.frombuffer(sums.as_buffer()).reshape(-1, product.shape[1])
+            product[first : first + len(stripe)] = stripe
+    return np.hstack(columns)
+
+
+def _new_directions(candidates: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """Orthonormal vectors for what the candidates add to an orthonormal basis. The second turn removes rounding."""
+    directions = candidates / np.linalg.norm(candidates, axis=0)
+    for _ in range(2):
+        directions = directions - basis @ (basis.T @ directions)
+        squares, mixes = np.linalg.eigh(directions.T @ directions)
+        is_new = squares > _NEGLIGIBLE**2
+        directions = directions @ (mixes[:, is_new] / np.sqrt(squares[is_new]))
+    return directions
+
+
+def leading_eigenvectors(
+    multiply: Callable[[np.ndarray], np.ndarray], size: int, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` largest eigenvalues and their vectors of a symmetric operator, by block Lanczos with thick restarts.
+
+    Each pass extends the basis by the residuals of the best approximations so far. Twice as many as are wanted are
+    followed, since passes over the data cost far more than their width.
+    """
+    width = min(2 * k, size)
+    basis, images, projected = np.empty((size, 0)), np.empty((size, 0)), np.empty((0, 0))
+    residuals = np.random.default_rng(0).standard_normal((size, width))
+    for _ in range(_MOST_PASSES):
+        directions = _new_directions(residuals, basis)
+        new_images = multiply(directions)
+        basis, images = np.hstack([basis, directions]), np.hstack([images, new_images])
+        projected = np.hstack([np.pad(projected, ((0, directions.shape[1]), (0, 0))), basis.T @ new_images])
+        values, mixes = np.linalg.eigh(projected, UPLO="U")
+        values, mixes = values[::-1], np.ascontiguousarray(mixes[:, ::-1][:, : 2 * width])
+        vectors = basis @ mixes[:, :width]
+        residuals = images @ mixes[:, :width] - vectors * values[:width]
+        is_open = np.linalg.norm(residuals, axis=0) > _TOLERANCE * values[0]
+        if not is_open[:k].any() or len(values) == size:
+            return values[:k], vectors[:, :k]
+        residuals = residuals[:, is_open]
+        if len(values) + is_open.sum() > _BLOCKS_BEFORE_RESTART * width:
+            basis, images, projected = basis @ mixes, images @ mixes, np.diag(values[: 2 * width])
+    raise RuntimeError(f"The decomposition did not converge in {_MOST_PASSES} passes")
+
+
+def _sparse_rows(residuals: DataFrame, long_key: str, numbered: DataFrame) -> DataFrame:
     """One row per id of the longer side. Cells are distinct, so a row is at most as long as the shorter side."""
-    spark = residuals.sparkSession
-    numbered = pa.table({short_key: short_ids, "index": np.arange(len(short_ids), dtype=np.int32)})
     return materialize(
-        residuals.join(F.broadcast(spark.createDataFrame(numbered)), short_key)
-        .groupBy(F.col(long_key).alias("id"))
+        lookup(residuals, numbered, numbered.columns[0], "inner")
+        .groupBy(long_key)
         .agg(
             F.sort_array(F.collect_list(F.struct("index", "residual"))).alias("cells"),
             F.expr("sum(residual * residual) AS energy"),
         )
-        .selectExpr("id", "cells.index AS indices", "cells.residual AS values", "energy")
+        .selectExpr(long_key, "cells.index AS indices", "cells.residual AS values", "energy")
     )
 
 
@@ -102,47 +144,54 @@ def _decompose(rows: DataFrame, size: int, settings: SvdSettings) -> tuple[np.nd
     (energy,) = rows.agg(F.sum("energy")).first()
     if not k or not energy:
         return np.zeros(k), np.eye(size, k), 0.0
-    solve = _by_gram_matrix if size <= settings.max_gram_size else _by_lanczos
-    values, vectors = solve(rows, size, k)
+    squares, vectors = leading_eigenvectors(partial(_gram_product, rows, settings.broadcast_bytes), size, k)
+    values = np.sqrt(np.maximum(squares, 0))
     return np.where(values < _NEGLIGIBLE * values[0], 0, values), vectors, energy
 
 
+def _projected(rows: DataFrame, vectors: np.ndarray, most_bytes: int) -> DataFrame:
+    """The rows with their products with the vectors, as ``factors``."""
+    rows = rows.withColumn("factors", F.array().cast("array<double>"))
+    schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+    for panel in _panels(rows.sparkSession, vectors, most_bytes):
+        rows = materialize(rows.mapInArrow(partial(products.extend_factors, panel), schema))
+    return rows
+
+
 def fit_svd(rated: DataFrame, settings: SvdSettings = SvdSettings()) -> SvdFit:
     """Remove the global, user and movie means from the ratings and factorise the rest; missing cells are zeros.
 
     Movie factors are the right singular vectors, and user factors the left ones times the singular values.
     """
-    spark = rated.sparkSession
     cells, biases = features.rating_cells(rated), features.entity_biases(rated)
     n_users, n_movies, global_mean = biases.selectExpr(
         "count_if(entity_type = 'user')", "count_if(entity_type = 'movie')", "first(global_mean)"
     ).first()
-    if min(n_users, n_movies) > MAX_SHORT_SIDE:
-        raise ValueError(f"An exact SVD needs at most {MAX_SHORT_SIDE} users or movies; train a hybrid model instead")
+    size = min(n_users, n_movies)
     short, long = ("movie", "user") if n_movies <= n_users else ("user", "movie")
-    short_ids = features.of_type(biases, short).select(f"{short}_id").toArrow().column(0).sort()
-    rows = _sparse_rows(features.bias_residuals(cells, biases), f"{long}_id", f"{short}_id", short_ids)
-    values, vectors, energy = _decompose(rows, len(short_ids), settings)
+    numbered = with_position(features.of_type(biases, short).select(f"{short}_id"), [f"{short}_id"], "index")
+    rows = _sparse_rows(features.bias_residuals(cells, biases), f"{long}_id", broadcast_if_small(numbered, size))
+    values, vectors, energy = _decompose(rows, size, settings)
 
     # Projecting onto the vectors multiplies the longer side by the singular values, which belong with the users.
     short_factors = basis = vectors
     if short == "user":
         short_factors, basis = vectors * values, vectors / np.where(values > 0, values, np.inf)
-    shared_basis = spark.sparkContext.broadcast(np.ascontiguousarray(basis))
+    by_index = pa.table({"index": np.arange(size), "factors": row_lists(short_factors)})
     factors = {
-        short: spark.createDataFrame(pa.table({"id": short_ids, "factors": row_lists(short_factors)}), _FACTOR_SCHEMA),
-        long: rows.mapInArrow(partial(gram.project, shared_basis), _FACTOR_SCHEMA),
+        short: numbered.join(rated.sparkSession.createDataFrame(by_index), "index"),
+        long: _projected(rows, basis, settings.broadcast_bytes),
     }
 
     def parameters(side: str) -> DataFrame:
         key = f"{side}_id"
-        return features.of_type(biases, side).select(key, "bias").join(factors[side].toDF(key, "factors"), key)
+        return features.of_type(biases, side).select(key, "bias").join(factors[side].select(key, "factors"), key)
 
     model = SvdModel(
         card=ModelCard("svd", global_mean, {"n_factors": len(values), "regularization": settings.regularization}),
         users=parameters("user"),
         movies=parameters("movie"),
-        popular=features.popular_movies(rated, settings.n_popular).select("rank", "movie_id"),
+        popular=features.popular_movies(rated, settings.n_popular).select("rank", "movie_id", "score"),
     )
     components = [
         {
