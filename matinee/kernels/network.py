@@ -9,12 +9,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from matinee.kernels.arrays import matrix
+from matinee.kernels.arrays import matrix, numbers, owners
 
 # Adam's decay rates for the two moments, and its guard against division by zero (Kingma and Ba, 2015).
 _FIRST_DECAY, _SECOND_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 # Adam's steps do not depend on curvature, so an example counts as this many times the rate in a merge.
 _EFFORT_PER_RATE = 10
+_INPUTS_PER_STEP = 1 << 22
 
 Layers = list[tuple[np.ndarray, np.ndarray]]
 
@@ -36,7 +37,11 @@ def _adam_step(gradient: np.ndarray, first: np.ndarray, second: np.ndarray, rate
 
 @dataclass(frozen=True)
 class NetworkLearner:
-    """User embedding, movie embedding and metadata, through ReLU layers to one unclipped rating."""
+    """User embedding, movie embedding and metadata, through ReLU layers to one unclipped rating.
+
+    The network sees a flag for each of ``n_genres``, but an example stores only the indices of its own: in the first
+    ``n_genre_slots`` of its inputs, with -1 in those that it does not need.
+    """
 
     width: int
     n_inputs: int
@@ -44,10 +49,12 @@ class NetworkLearner:
     learning_rate: float
     batch_size: int
     initial_output: float
+    n_genres: int = 0
+    n_genre_slots: int = 0
 
     @property
     def _shapes(self) -> list[tuple[int, int]]:
-        sizes = [2 * self.width + self.n_inputs, *self.hidden, 1]
+        sizes = [2 * self.width + self.n_genres + self.n_inputs - self.n_genre_slots, *self.hidden, 1]
         return list(zip(sizes, sizes[1:]))
 
     @property
@@ -78,9 +85,11 @@ class NetworkLearner:
         weights, biases = layers[-1]
         return [*values, values[-1] @ weights + biases]
 
-    @staticmethod
-    def _inputs(vectors: np.ndarray, examples: np.ndarray) -> np.ndarray:
-        return np.concatenate([vectors[examples["user"]], vectors[examples["movie"]], examples["inputs"]], axis=1)
+    def _inputs(self, vectors: np.ndarray, examples: np.ndarray) -> np.ndarray:
+        genres, scaled = np.split(examples["inputs"], [self.n_genre_slots], axis=1)
+        flags = np.zeros((len(examples), self.n_genres + 1), np.float32)
+        flags[np.arange(len(examples))[:, None], genres.astype(np.intp)] = 1
+        return np.concatenate([vectors[examples["user"]], vectors[examples["movie"]], flags[:, :-1], scaled], axis=1)
 
     def predict(self, vectors: np.ndarray, examples: np.ndarray) -> np.ndarray:
         return self.activations(self.layers(vectors[-self.n_shared :]), self._inputs(vectors, examples))[-1][:, 0]
@@ -131,12 +140,16 @@ class NetworkLearner:
 def score_batches(
     learner: NetworkLearner, shared: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Replace the column ``inputs`` by ``predicted``, which is null where the inputs are."""
+    """Replace ``embeddings``, ``genre_indices`` and ``scaled`` by ``predicted``, null where the embeddings are."""
     # Computing in double precision and rounding once keeps a row's result independent of the batch that it is in.
     layers = learner.layers(shared.astype(np.float64))
-    for batch in batches:
-        known = batch["inputs"].is_valid().to_numpy(zero_copy_only=False)
-        predicted = np.zeros(len(batch), np.float32)
-        if known.any():
-            predicted[known] = learner.activations(layers, matrix(batch["inputs"].drop_null()))[-1][:, 0]
-        yield batch.drop_columns("inputs").append_column("predicted", pa.array(predicted, pa.float64(), mask=~known))
+    step = max(1, _INPUTS_PER_STEP // len(layers[0][0]))
+    for batch in (whole.slice(start, step) for whole in batches for start in range(0, len(whole), step)):
+        known, predicted = numbers(batch["embeddings"].is_valid()), np.zeros(len(batch), np.float32)
+        if len(rows := batch.filter(known)):
+            flags = np.zeros((len(rows), learner.n_genres))
+            flags[owners(rows["genre_indices"]), numbers(rows["genre_indices"].flatten())] = 1
+            inputs = np.hstack([matrix(rows["embeddings"]), flags, matrix(rows["scaled"])])
+            predicted[known] = learner.activations(layers, inputs)[-1][:, 0]
+        carried = batch.drop_columns(["embeddings", "genre_indices", "scaled"])
+        yield carried.append_column("predicted", pa.array(predicted, pa.float64(), mask=~known))

@@ -125,10 +125,8 @@ def train_shard(
     return pa.concat_tables([trained, earlier_reports, report_rows])
 
 
-def merge_replicas(width: int, state: pa.Table) -> pa.Table:
+def merge_replicas(width: int, replicas: pa.Table) -> pa.Table:
     """Give all replicas of a ``key`` one value: the start plus their summed changes, scaled by the gain."""
-    is_shared = pc.is_valid(state["leads"])
-    replicas, others = state.filter(is_shared), state.filter(pc.invert(is_shared))
     keys, key_numbers = np.unique(numbers(replicas["key"]), return_inverse=True)
     start = unpack_rows(replicas.filter(replicas["leads"]).sort_by("key")["start"], width)
 
@@ -141,5 +139,5 @@ def merge_replicas(width: int, state: pa.Table) -> pa.Table:
     gain = np.expm1(-per_key(effort)) / per_key(np.expm1(-effort))
     changes = per_key(unpack_rows(replicas["vector"], width) - start[key_numbers])
     merged = start + np.repeat(gain, [1, width - 1], axis=1) * changes
-    state = pa.concat_tables([_replaced(replicas, vector=pack_rows(merged[key_numbers])), others])
-    return _replaced(state, **dict.fromkeys(["effort", "start"], pa.nulls(len(state), pa.binary())))
+    spent = pa.nulls(len(replicas), pa.binary())
+    return _replaced(replicas, vector=pack_rows(merged[key_numbers]), effort=spent, start=spent)

@@ -24,16 +24,15 @@ HISTORY_SCHEMA = (
     "baseline_rmse double, seconds double"
 )
 
-_MERGES_PER_JOB = 5
+_EPOCHS_PER_CHECK = 5
 
 
 @dataclass(frozen=True)
 class HybridSettings:
     """Hyperparameters. ``regularization`` is the L2 weight per rating.
 
-    Shards merge their vectors ``n_merges`` times, evenly spread over the epochs. Ten are nearly as accurate as one
-    per epoch at a fraction of the shuffles, but only an epoch that ends in a merge gets a validation error. After
-    ``patience`` checks, one per five merges, without a new best one, the learning rate is multiplied by ``rate_decay``.
+    Every epoch ends in a merge of the shards' vectors and gets a validation error. After ``patience`` checks, one per
+    five epochs, without a new best one, the learning rate is multiplied by ``rate_decay``.
     """
 
     n_factors: int = 100
@@ -41,8 +40,7 @@ class HybridSettings:
     regularization: float = 0.005
     content_weight: float = CONTENT_WEIGHT
     n_epochs: int = 50
-    n_merges: int = 10
-    factor_deviation: float = 0.02
+    factor_deviation: float = 0.2
     bias_deviation: float = 0.01
     patience: int = 10
     rate_decay: float = 0.95
@@ -66,11 +64,9 @@ def _root(mean_square: float | None) -> float | None:
 
 
 def _descend(trainer: ShardedTrainer, settings: HybridSettings) -> None:
-    epochs_per_merge = max(1, settings.n_epochs // settings.n_merges)
-    epochs_per_job = _MERGES_PER_JOB * epochs_per_merge
     best, stalled = math.inf, 0
-    for done in range(0, settings.n_epochs, epochs_per_job):
-        trainer.run(min(epochs_per_job, settings.n_epochs - done), epochs_per_merge)
+    for done in range(0, settings.n_epochs, _EPOCHS_PER_CHECK):
+        trainer.run(min(_EPOCHS_PER_CHECK, settings.n_epochs - done))
         errors = [epoch.validation_mse for epoch in trainer.history.values() if epoch.validation_mse is not None]
         if errors:
             best, stalled = (errors[-1], 0) if errors[-1] < best else (best, stalled + 1)
@@ -122,7 +118,7 @@ def fit_hybrid(training: DataFrame, settings: HybridSettings = HybridSettings())
         card=ModelCard("hybrid", mean, {name: getattr(settings, name) for name in recorded}),
         users=of_type(parameters, "user"),
         movies=of_type(parameters, "movie"),
-        popular=popular_movies(fitting).select("rank", "movie_id"),
+        popular=popular_movies(training).select("rank", "movie_id", "score"),
         content=content,
         content_weight=settings.content_weight,
     )

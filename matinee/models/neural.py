@@ -49,32 +49,30 @@ class NeuralModel:
 
     def predict(self, interactions: DataFrame, *kept: str) -> DataFrame:
         """The ``kept`` columns, whether both ids are ``known``, and if so the unclipped ``predicted`` rating."""
-        metadata = self.encoders.metadata_vector(interactions)
-        inputs = F.concat("user_vector", "movie_vector", metadata).cast("array<float>").alias("inputs")
         embedded = attach(interactions, self.embeddings, "vector", hot_users=hot_keys(interactions, "user_id"))
-        encoded = embedded.select(*kept, inputs)
-        schema = encoded.drop("inputs").withColumn("predicted", F.lit(None).cast("double")).schema
+        encoded = embedded.select(
+            *kept,
+            F.concat("user_vector", "movie_vector").cast("array<float>").alias("embeddings"),
+            self.encoders.genre_indices(interactions).alias("genre_indices"),
+            self.encoders.scaled_numbers().cast("array<float>").alias("scaled"),
+        )
+        schema = embedded.select(*kept, F.lit(None).cast("double").alias("predicted")).schema
         scored = encoded.mapInArrow(partial(score_batches, self.network, self.weights), schema)
         return scored.select(*kept, F.isnotnull("predicted").alias("known"), "predicted")
 
     def save(self, path: str) -> None:
-        entities = self.encoders.index.join(self.embeddings, ["entity_type", "entity_id"])
-        entities.write.mode("overwrite").parquet(storage.join(path, "entities"))
-        document = {
-            "encoders": {name: value for name, value in vars(self.encoders).items() if name != "index"},
-            "network": asdict(self.network),
-            "weights": self.weights.tolist(),
-        }
-        storage.write_json(entities.sparkSession, storage.join(path, "network.json"), document)
+        self.encoders.save(path)
+        self.embeddings.write.mode("overwrite").parquet(storage.join(path, "embeddings"))
+        document = {"network": asdict(self.network), "weights": self.weights.tolist()}
+        storage.write_json(self.embeddings.sparkSession, storage.join(path, "network.json"), document)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> NeuralModel:
         storage.require(spark, storage.join(path, "network.json"), "neural model")
         document = storage.read_json(spark, storage.join(path, "network.json"))
-        entities = spark.read.parquet(storage.join(path, "entities"))
         return cls(
-            Encoders(entities.drop("vector"), **document["encoders"]),
-            entities.drop("idx"),
+            Encoders.load(spark, path),
+            spark.read.parquet(storage.join(path, "embeddings")),
             NetworkLearner(**document["network"]),
             np.array(document["weights"], np.float32),
         )
@@ -90,15 +88,22 @@ class NeuralFit(NamedTuple):
 def fit_neural(rated: DataFrame, settings: NeuralSettings = NeuralSettings()) -> NeuralFit:
     """Fit encoders and network to the rated rows. Shards run Adam on their own rows and merge after each epoch."""
     encoders = fit_encoders(rated)
-    examples = materialize(examples_of(rated, encoders.metadata_vector(rated), F.lit(True)))
-    mean, variance = examples.agg(F.avg("rating"), population_variance(F.col("rating"))).first()
+    inputs = F.concat(encoders.genre_indices(rated), encoders.scaled_numbers())
+    ragged, length = materialize(examples_of(rated, inputs, F.lit(True))), F.size("inputs")
+    mean, variance, n_inputs = ragged.agg(F.avg("rating"), population_variance(F.col("rating")), F.max(length)).first()
+    if mean is None:
+        raise ValueError("There are no rated rows to train on")
+    unused_slots = F.array_repeat(F.lit(-1).cast("float"), n_inputs - length)
+    examples = ragged.withColumn("inputs", F.concat(unused_slots, "inputs"))
     network = NetworkLearner(
         width=settings.embedding_width,
-        n_inputs=len(encoders.genres) + len(encoders.means),
+        n_inputs=n_inputs,
         hidden=settings.hidden_layers,
         learning_rate=settings.learning_rate,
         batch_size=settings.batch_size,
         initial_output=mean,
+        n_genres=len(encoders.genres),
+        n_genre_slots=n_inputs - len(encoders.means),
     )
     trainer = ShardedTrainer(examples, network, settings.sharding, settings.seed)
     for done in range(0, settings.n_epochs, _EPOCHS_PER_JOB):

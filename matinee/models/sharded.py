@@ -28,7 +28,7 @@ from matinee.kernels.arrays import row_lists, unpack_rows
 from matinee.kernels.shards import Learner
 from matinee.operators.interactions import PAIR, file_order
 from matinee.runtime.concurrency import task_count, together
-from matinee.runtime.scratch import RollingTable, materialize
+from matinee.runtime.scratch import RollingTable, held_for_now, materialize
 
 # A user with more than this share of a shard's rows is spread over several shards.
 _HEAVY_SHARE = 1 / 8
@@ -117,23 +117,25 @@ class ShardedTrainer:
         """Group by a number below the number of shards, with the groups dealt evenly to the tasks."""
         return frame.repartitionById(self._n_tasks, number).groupBy(number)
 
-    def _train(self, state: DataFrame, epochs: Sequence[int]) -> DataFrame:
+    def _train(self, state: DataFrame, examples: GroupedData, epochs: Sequence[int]) -> DataFrame:
         learner, seed, done = self.learner, self._seed, self._epochs_done
         return (
             self._by("shard", state)
-            .cogroup(self._by("owner", self._pieces))
+            .cogroup(examples)
             .applyInArrow(
                 lambda replicas, pieces: shards.train_shard(learner, seed, done, epochs, replicas, pieces),
                 shards.STATE_SCHEMA,
             )
         )
 
-    def _merge(self, state: DataFrame) -> DataFrame:
-        width = self.learner.width
-        homed = state.selectExpr("*", f"pmod(hash(key), {self._n_shards}) AS home")
-        return self._by("home", homed).applyInArrow(
+    def _merge(self, stored: DataFrame) -> DataFrame:
+        """Merge the vectors that several shards have. The others, which are nearly all users', are not sent along."""
+        width, is_shared = self.learner.width, F.isnotnull("leads")
+        homed = stored.where(is_shared).selectExpr("*", f"pmod(hash(key), {self._n_shards}) AS home")
+        merged = self._by("home", homed).applyInArrow(
             lambda rows: shards.merge_replicas(width, rows.drop_columns("home")), shards.STATE_SCHEMA
         )
+        return merged.union(stored.where(~is_shared))
 
     def _record(self, state: DataFrame) -> None:
         fields = (F.col("report")[at].alias(name) for at, name in enumerate(shards.REPORT_FIELDS))
@@ -146,23 +148,24 @@ class ShardedTrainer:
             if validation_error is not None and self.n_validation:
                 epoch.validation_mse = validation_error / self.n_validation
 
-    def run(self, n_epochs: int, epochs_per_merge: int = 1) -> None:
-        """Train further in one Spark job and save the state, so that a lost executor costs at most this call.
+    def run(self, n_epochs: int) -> None:
+        """Train further. Each epoch's result is saved, so that a lost executor costs at most part of one.
 
-        Validation errors exist for the epochs that end in a merge, and arrive with the step after it.
+        An epoch's validation error arrives with the step after it.
         """
-        state, last = self._state, self._epochs_done + n_epochs
-        while self._epochs_done < last:
-            epochs = range(self._epochs_done + 1, min(self._epochs_done + epochs_per_merge, last) + 1)
-            state, self._epochs_done = self._merge(self._train(state, epochs)), epochs[-1]
-        saved = self._saved.save(state)
-        self._record(saved)
-        self._state = saved.where(F.isnull("report"))
+        with held_for_now() as hold:
+            # The examples are dealt to the tasks once and stay there; only vectors move.
+            pieces = hold(self._pieces.repartitionById(self._n_tasks, "owner"))
+            for epoch in range(self._epochs_done + 1, self._epochs_done + n_epochs + 1):
+                trained = self._saved.save(self._train(self._state, pieces.groupBy("owner"), [epoch]))
+                self._state, self._epochs_done = self._merge(trained), epoch
+        self._record(trained)
+        self._state = self._state.where(F.isnull("report"))
 
     def validate(self) -> None:
         """Measure the validation error of the last epoch."""
         if self.n_validation:
-            self._record(self._train(self._state, []))
+            self._record(self._train(self._state, self._by("owner", self._pieces), []))
 
     def vectors(self) -> DataFrame:
         """The trained ``vector`` of each ``entity_type`` ('user', 'movie' or 'shared') and ``entity_id``."""

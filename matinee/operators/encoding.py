@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.numbers import or_zero, population_variance
@@ -13,11 +14,9 @@ from matinee.operators.features import attach, per_entity
 from matinee.operators.interactions import METADATA_NUMBERS, PAIR, genre_list
 from matinee.operators.joins import hot_keys
 from matinee.operators.ordering import with_position
+from matinee.runtime import storage
 from matinee.runtime.concurrency import together
 
-# Every row gets one flag per genre, so a vocabulary beyond this is a data fault, not a workload.
-MAX_GENRES = 10_000
-
 
 @dataclass(frozen=True)
 class Encoders:
@@ -34,18 +33,23 @@ class Encoders:
             return F.lit(0.0)
         return (or_zero(name) - self.means[name]) / self.deviations[name]
 
-    def genre_flags(self, rows: DataFrame) -> Column:
-        """A 1 or 0 for each genre of the vocabulary; other genres are ignored."""
-        vocabulary = F.lit(self.genres).cast("array<string>")
+    def scaled_numbers(self) -> Column:
+        return F.array(*map(self.scaled, METADATA_NUMBERS))
+
+    def genre_indices(self, rows: DataFrame) -> Column:
+        """The distinct places of a row's genres in the vocabulary, from 0; other genres are ignored."""
+        vocabulary = F.from_json(F.lit(json.dumps(self.genres)), "array<string>")
+        places = F.transform(genre_list(rows), lambda genre: F.array_position(vocabulary, genre) - 1)
+        return F.array_except(places, F.array(F.lit(-1)))
 
-        def flags(names: Column) -> Column:
-            return F.transform(vocabulary, lambda genre: F.array_contains(names, genre).cast("int"))
+    def genre_flags(self, rows: DataFrame) -> Column:
+        """A 1 or 0 for each genre of the vocabulary."""
 
-        return let(genre_list(rows), flags)
+        def flags(indices: Column) -> Column:
+            blank = F.array_repeat(F.lit(0), len(self.genres))
+            return F.transform(blank, lambda _, place: F.array_contains(indices, place).cast("int"))
 
-    def metadata_vector(self, rows: DataFrame) -> Column:
-        """The genre flags followed by the scaled numbers."""
-        return F.concat(self.genre_flags(rows), F.array(*map(self.scaled, METADATA_NUMBERS)))
+        return let(self.genre_indices(rows), flags)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``user_idx`` and ``movie_idx`` (null for unseen ids), ``genre_flags`` and the ``scaled_*`` numbers."""
@@ -53,6 +57,16 @@ class Encoders:
         indexed = attach(rows, self.index, "idx", hot_users=hot_keys(rows, "user_id"))
         return indexed.withColumns({"genre_flags": self.genre_flags(rows), **scaled})
 
+    def save(self, path: str) -> None:
+        self.index.write.mode("overwrite").parquet(storage.join(path, "index"))
+        learnt = {"genres": self.genres, "means": self.means, "deviations": self.deviations}
+        storage.write_json(self.index.sparkSession, storage.join(path, "encoders.json"), learnt)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Encoders:
+        learnt = storage.read_json(spark, storage.join(path, "encoders.json"))
+        return cls(spark.read.parquet(storage.join(path, "index")), **learnt)
+
 
 def index_ids(rows: DataFrame) -> DataFrame:
     """Number the users, and the movies, from 0 in code-point order."""
@@ -61,11 +75,10 @@ def index_ids(rows: DataFrame) -> DataFrame:
 
 
 def _vocabulary(rated: DataFrame) -> list[str]:
+    """The genre names. They describe movies, so they grow with the catalogue at most, not with users or traffic."""
     spellings = rated.select("genres").distinct()
-    names = spellings.select(F.explode(genre_list(rated)).alias("genre")).distinct().limit(MAX_GENRES + 1).collect()
-    if len(names) > MAX_GENRES:
-        raise ValueError(f"More than {MAX_GENRES} distinct genres; the genres column does not hold categories")
-    return sorted(row["genre"] for row in names)
+    names = spellings.select(F.explode(genre_list(rated)).alias("genre")).distinct()
+    return names.toArrow()["genre"].sort().to_pylist()
 
 
 def fit_encoders(rated: DataFrame) -> Encoders:

@@ -12,6 +12,7 @@ from matinee.jobs import layers
 from matinee.models.recommenders import Content
 from matinee.operators import cleaning, encoding, features, profiles, sparsity, splits
 from matinee.operators.interactions import METADATA_NUMBERS, PAIR
+from matinee.operators.joins import hot_keys
 from matinee.plans import inputs
 from matinee.runtime import storage
 from matinee.runtime.frames import records
@@ -58,7 +59,8 @@ def split_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = splits.split_rows(inputs.interactions(spark, data_dir))
     training = splits.rows_of(labelled, "train")
     scorable = (F.col("known") & is_on_scale(F.col("rating"))).eqNullSafe(True)
-    test = splits.mark_known(splits.rows_of(labelled, "test"), training).withColumn("scorable", scorable)
+    test = splits.rows_of(labelled, "test")
+    test = splits.mark_known(test, training, hot_keys(test, "user_id")).withColumn("scorable", scorable)
     return training.selectExpr("row_no", "'train' AS split", "false AS scorable").union(
         test.selectExpr("row_no", "'test' AS split", "scorable")
     )
@@ -120,12 +122,16 @@ def encode_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def neural_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rated row as the neural model sees it: dense ids, genre flags and standardised numbers."""
+    """Each rated row as the neural model sees it: dense ids, genre flags and standardised numbers.
+
+    The encoders are saved, so that later rows can be encoded alike.
+    """
     rated = inputs.rated(spark, data_dir)
     flags = F.array_join(F.col("genre_flags").cast("array<string>"), "").alias("genre_flags")
     scaled = (f"scaled_{name}" for name in METADATA_NUMBERS)
-    encoded = encoding.fit_encoders(rated).encode(rated)
-    return encoded.select("row_no", "user_idx", "movie_idx", "rating", flags, *scaled)
+    encoders = encoding.fit_encoders(rated)
+    encoders.save(new_folder(spark, "encoders"))
+    return encoders.encode(rated).select("row_no", "user_idx", "movie_idx", "rating", flags, *scaled)
 
 
 def content_scores(spark: SparkSession, data_dir: str) -> DataFrame:

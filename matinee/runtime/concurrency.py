@@ -9,6 +9,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_MOST_THREADS = 16
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks suit work that costs far more per byte than anything that Spark sizes partitions for."""
@@ -20,6 +22,6 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     The steps keep the caller's job group and scheduler pool. A failure is raised once all steps have ended.
     """
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(_MOST_THREADS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

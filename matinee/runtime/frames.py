@@ -17,6 +17,18 @@ def local_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
 
 
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` of each file that Spark has listed for a scan. Unlike ``inputFiles``, it fetches none of them."""
+    spark = scan.sparkSession
+    listed = getattr(spark._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).toVector()
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(listed, as_text).toDF(), spark).toDF("path")
+
+
+def count_input_files(scan: DataFrame) -> int:
+    return len(scan._jdf.inputFiles())
+
+
 def records(report: DataFrame) -> list[dict[str, Any]]:
     """Fetch a frame whose number of rows does not grow with the data, such as a summary."""
     return report.toArrow().to_pylist()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +38,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def held_for_now() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A stand-in for :func:`materialize` whose results are let go at the end, as those of a stream's batch must be."""
+    with ExitStack() as releases:
+
+        def hold(frame: DataFrame) -> DataFrame:
+            releases.callback(frame.unpersist)
+            return frame.persist()
+
+        yield hold
+
+
 class RollingTable:
     """The state of an iterative job. Only the latest copy is kept, so space does not grow with the iterations."""
 

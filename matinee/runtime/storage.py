@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import math
+import re
+import uuid
 from datetime import date
 from typing import Any
 
@@ -45,6 +47,14 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def matching(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The names in a folder that begin with a prefix. The others never reach Python, however many they are."""
+    if not exists(spark, folder):
+        return []
+    system, pattern = file_system(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", join(folder, prefix)) + "*")
+    return [status.getPath().getName() for status in system.globStatus(pattern)]
+
+
 def size_bytes(spark: SparkSession, path: str) -> int:
     system, location = file_system(spark, path)
     return system.getContentSummary(location).getLength()
@@ -69,9 +79,19 @@ def write_text(spark: SparkSession, path: str, text: str, *, overwrite: bool = T
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, document: Any, *, overwrite: bool = True) -> None:
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write a report or another small document as one JSON file. Dates become ISO text and NaN becomes null."""
-    write_text(spark, path, json.dumps(_jsonable(document), indent=2) + "\n", overwrite=overwrite)
+    write_text(spark, path, json.dumps(_jsonable(document), indent=2) + "\n")
+
+
+def add_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Write a new record so that it appears whole or not at all; fail if it exists."""
+    folder, _, name = path.rpartition("/")
+    draft = join(folder, f".{name}.{uuid.uuid4().hex}")
+    write_json(spark, draft, document)
+    system, location = file_system(spark, path)
+    if system.exists(location) or not system.rename(file_system(spark, draft)[1], location):
+        raise FileExistsError(f"Another job has written {path}")
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

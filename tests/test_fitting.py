@@ -16,12 +16,13 @@ from matinee.models.evaluation import rating_errors
 from matinee.models.hybrid import HybridSettings, fit_hybrid
 from matinee.models.neural import NeuralModel, NeuralSettings, fit_neural
 from matinee.models.sharded import Sharding
-from matinee.models.svd import SvdSettings, fit_svd
+from matinee.models.svd import SvdSettings, fit_svd, leading_eigenvectors
 from matinee.operators import splits
+from matinee.operators.interactions import conform
 from matinee.plans import training
 from matinee.plans.common_sql import RATED
 from matinee.plans.features_sql import by_time
-from tests.builders import only_row, planted_ratings, ratings, rows_of
+from tests.builders import RATINGS_SCHEMA, frame, only_row, planted_ratings, ratings, rows_of
 from tests.comparison import run_sql
 
 
@@ -36,10 +37,10 @@ def factors_of(table):
     return np.array([factors for *_, factors in rows_of(table)])
 
 
-@pytest.mark.parametrize(("n_users", "n_movies", "max_gram_size"), [(150, 90, 100), (70, 150, 100), (40, 30, 0)])
-def test_svd_is_the_best_approximation_of_its_rank(spark, n_users, n_movies, max_gram_size):
+@pytest.mark.parametrize(("n_users", "n_movies", "most_bytes"), [(150, 90, 10**6), (70, 150, 10**6), (40, 30, 1000)])
+def test_svd_is_the_best_approximation_of_its_rank(spark, n_users, n_movies, most_bytes):
     triples = planted_ratings(1200, n_users, n_movies, hot_share=1 / 3)
-    model, spectrum = fit_svd(ratings(spark, triples), SvdSettings(n_factors=6, max_gram_size=max_gram_size))
+    model, spectrum = fit_svd(ratings(spark, triples), SvdSettings(n_factors=6, broadcast_bytes=most_bytes))
     left, values, right = np.linalg.svd(residual_matrix(triples), full_matrices=False)
     users, movies = factors_of(model.users), factors_of(model.movies)
     assert [part["singular_value"] for part in spectrum] == pytest.approx(values[:6])
@@ -58,6 +59,33 @@ def test_svd_of_degenerate_matrices(spark, triples, values):
     assert rows_of(model.predict(ratings(spark, triples)), "predicted") == [(rating,) for *_, rating in triples]
 
 
+@pytest.mark.parametrize("spectrum", [np.linspace(2, 1, 3000), np.repeat([9, 4, 0], [3, 4, 93]), 0.5 ** np.arange(99)])
+def test_the_solver_copes_with_flat_repeated_and_vanishing_spectra(spectrum):
+    values, vectors = leading_eigenvectors(lambda block: spectrum[:, None] * block, len(spectrum), 10)
+    np.testing.assert_allclose(values, spectrum[:10], atol=1e-12)
+    np.testing.assert_allclose(vectors.T @ vectors, np.eye(10), atol=1e-10)
+
+
+def test_svd_of_a_catalogue_whose_square_would_not_fit(spark):
+    # Separate squares of two users and two movies, whose singular values are twice their swings.
+    swings = [2, 1.5, 1, *[0.25] * 6000]
+    corners = [(user, movie, (-1) ** (user + movie)) for user in (0, 1) for movie in (0, 1)]
+    triples = [(f"{at}/{u}", f"{at}/{m}", 3 + sign * size) for at, size in enumerate(swings) for u, m, sign in corners]
+    _, spectrum = fit_svd(ratings(spark, triples), SvdSettings(n_factors=3))
+    assert [part["singular_value"] for part in spectrum] == pytest.approx([4, 3, 2])
+    assert spectrum[0]["n_movies"] == 12_006
+
+
+def test_the_network_takes_any_number_of_genres(spark):
+    genres = [", ".join(f"g{100 * row + number}" for number in range(100 - row % 2)) for row in range(110)]
+    rows = [(row, f"u{row % 5}", f"m{row % 7}", 1 + row % 5, names) for row, names in enumerate(genres)]
+    rated = conform(frame(spark, f"{RATINGS_SCHEMA}, genres string", rows))
+    model, history = fit_neural(rated, NeuralSettings(hidden_layers=(8,), n_epochs=2, sharding=Sharding(min_shards=1)))
+    assert (model.network.n_genres, model.network.n_genre_slots) == (10_945, 100)
+    given, guessed = np.array(rows_of(model.predict(rated, "rating"), "rating", "predicted")).T
+    assert np.mean((given - guessed) ** 2) < history[1]["loss"] < history[0]["loss"]
+
+
 def test_one_descent_step_follows_the_update_rule():
     learner = FactorLearner(1, 0.1, 0.5, 0, 0, (1, 5))
     vectors = np.array([[0.2, 1.0], [-0.4, 0.5]], np.float32)
@@ -81,7 +109,7 @@ def test_many_shards_learn_as_well_as_one_despite_a_hot_user_and_a_hot_movie(spa
 
 def test_the_learning_curve_is_true_and_test_ratings_leave_no_trace(spark):
     triples = planted_ratings(1500)
-    settings = HybridSettings(n_factors=4, n_epochs=6, n_merges=6, sharding=Sharding(min_shards=3))
+    settings = HybridSettings(n_factors=4, n_epochs=6, sharding=Sharding(min_shards=3))
     labelled = splits.split_with_validation(ratings(spark, triples))
     model, history = fit_hybrid(labelled.where("split != 'test'"), settings)
     assert [epoch["epoch"] for epoch in history] == [1, 2, 3, 4, 5, 6]
@@ -143,11 +171,11 @@ def test_default_settings_beat_the_mean_on_held_out_rows(spark, data_dir, query)
 def test_the_rate_decays_once_validation_stalls(spark):
     noise = [(user, movie, 1 + number % 5) for number, (user, movie, _) in enumerate(planted_ratings(400))]
     rows = splits.split_with_validation(ratings(spark, noise)).where("split != 'test'")
-    settings = HybridSettings(n_factors=20, learning_rate=0.05, n_epochs=60, n_merges=15, factor_deviation=0.1)
+    settings = HybridSettings(n_factors=20, learning_rate=0.05, n_epochs=15, factor_deviation=0.1)
     history = fit_hybrid(rows, replace(settings, patience=1, rate_decay=1e-9, sharding=Sharding(min_shards=1))).history
     errors = [epoch["train_rmse"] for epoch in history]
-    assert errors[39] < 0.99 * errors[20]
-    assert errors[59] == pytest.approx(errors[40], rel=1e-4)
+    assert errors[9] < 0.99 * errors[5]
+    assert errors[14] == pytest.approx(errors[10], rel=1e-4)
 
 
 def test_the_default_learning_curves_fall_below_their_baselines(spark, data_dir):
