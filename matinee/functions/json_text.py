@@ -2,7 +2,7 @@
 
 ``from_json`` stops after the first value and forgives what follows, so two records glued onto one line would
 pass as one. The text is therefore parsed inside an envelope, whose last field is only reached when the text is
-exactly one complete value.
+exactly one complete value. That field holds a hash of the text, which the text cannot supply itself.
 """
 
 from __future__ import annotations
@@ -18,13 +18,13 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 def _sole_value(text: Column | str, data_type: str) -> Column:
     """An array of the one value that ``text`` holds; null if it is malformed or of another type."""
     envelope = F.from_json(
-        F.concat(F.lit('{"content":['), text, F.lit('],"complete":true}')),
-        f"content array<{data_type}>, complete boolean, damage string",
+        F.concat(F.lit('{"content":['), text, F.lit('],"seal":'), F.xxhash64(text).cast("string"), F.lit("}")),
+        f"content array<{data_type}>, seal bigint, damage string",
         _STRICT,
     )
 
     def content(parsed: Column) -> Column:
-        intact = parsed["complete"] & parsed["damage"].isNull() & (F.size(parsed["content"]) == 1)
+        intact = (parsed["seal"] == F.xxhash64(text)) & parsed["damage"].isNull() & (F.size(parsed["content"]) == 1)
         return F.when(intact, parsed["content"])
 
     return let(envelope, content)

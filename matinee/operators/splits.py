@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from matinee.operators.interactions import file_order, time_order
 from matinee.operators.joins import HotKeys, lookup
 from matinee.operators.ordering import Order, among_first
+from matinee.runtime.scratch import materialize
 
 TEST_SHARE = 0.2
 
@@ -27,22 +28,35 @@ def random_order(rows: DataFrame, seed: int = 42) -> list[Column | str]:
     return [F.xxhash64(F.lit(seed), *identity), *identity]
 
 
+def _totally_ordered(rows: DataFrame, order: Order | None) -> tuple[DataFrame, Order]:
+    """Without ``row_no``, repeats of a pair tie. Their content orders them, and a stored number identical ones."""
+    order = order or time_order(rows)
+    if "row_no" in rows.columns:
+        return rows, order
+    content = F.xxhash64(F.to_json(F.struct("*"), {"timeZone": "UTC"}))
+    tie_breakers = {"_content": content, "_copy": F.monotonically_increasing_id()}
+    return materialize(rows.withColumns(tie_breakers)), [*order, *tie_breakers]
+
+
 def split_rows(rows: DataFrame, test_share: float = TEST_SHARE, order: Order | None = None) -> DataFrame:
     """Label the last rows of the whole table 'test' and the others 'train'.
 
     The order is that of time unless another is given, so that no future leaks into training.
     """
-    total = rows.count()
-    (trains,) = among_first(rows, order or time_order(rows), [_rows_kept(total, test_share)], total)
-    return rows.withColumn("split", F.when(trains, "train").otherwise("test"))
+    ordered, order = _totally_ordered(rows, order)
+    total = ordered.count()
+    (trains,) = among_first(ordered, order, [_rows_kept(total, test_share)], total)
+    return ordered.withColumn("split", F.when(trains, "train").otherwise("test")).drop("_content", "_copy")
 
 
 def split_with_validation(rows: DataFrame, test_share: float = TEST_SHARE, order: Order | None = None) -> DataFrame:
     """Like :func:`split_rows`, with the training rows split once more in the same way, into 'fit' and 'validation'."""
-    total = rows.count()
+    ordered, order = _totally_ordered(rows, order)
+    total = ordered.count()
     training = _rows_kept(total, test_share)
-    fits, trains = among_first(rows, order or time_order(rows), [_rows_kept(training, test_share), training], total)
-    return rows.withColumn("split", F.when(fits, "fit").when(trains, "validation").otherwise("test"))
+    fits, trains = among_first(ordered, order, [_rows_kept(training, test_share), training], total)
+    split = F.when(fits, "fit").when(trains, "validation").otherwise("test")
+    return ordered.withColumn("split", split).drop("_content", "_copy")
 
 
 def rows_of(labelled: DataFrame, *splits: str) -> DataFrame:

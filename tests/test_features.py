@@ -8,7 +8,7 @@ import pytest
 from matinee.jobs.layers import build_features
 from matinee.models.recommenders import Content
 from matinee.operators import cleaning, encoding, features, profiles, sparsity, splits
-from matinee.operators.interactions import conform
+from matinee.operators.interactions import conform, time_order
 from tests.builders import RATINGS_SCHEMA, at, frame, only_row, ratings, rows_of, write_file
 
 TINY = [("u1", "m1", 5), ("u1", "m2", 3), ("u2", "m1", 4), ("u2", "m3", 5), ("u3", "m2", 2)]
@@ -132,3 +132,25 @@ def test_encoders_apply_their_training_statistics_to_new_rows(spark):
     encoded = encoding.fit_encoders(training).encode(later)
     found = rows_of(encoded, "user_idx", "movie_idx", "genre_flags", "scaled_vote_average", "scaled_popularity")
     assert found == [(1, None, [0, 1], 0, 3)]
+
+
+@pytest.mark.parametrize("order", [splits.random_order, time_order])
+def test_a_split_is_exact_although_pairs_repeat_and_rows_have_no_number(spark, order):
+    repeats = [("u", "ab"[number % 2], 1 + number % 3) for number in range(100)]
+    rows = conform(frame(spark, "user_id string, movie_id string, rating double", repeats))
+    labelled = splits.split_with_validation(rows, order=order(rows))
+    assert rows_of(labelled.groupBy("split").count()) == [("fit", 64), ("test", 20), ("validation", 16)]
+    assert rows_of(labelled) == rows_of(splits.split_with_validation(rows.repartition(3), order=order(rows)))
+
+
+def test_movies_and_users_are_encoded_over_the_genres_of_the_movies_first_rows(spark):
+    rows = [(1, "u", "m", 5, "B, A, B", 0, 0), (2, "v", "m", 1, "A, Z", 0, 0), (3, "v", "n", None, "C", 0, 0)]
+    assert rows_of(profiles.genre_vectors(conform(frame(spark, DESCRIBED, rows)))) == [
+        ("movie", "m", 0, "A", 1, 3),
+        ("movie", "m", 1, "B", 1, 3),
+        ("movie", "n", 2, "C", 1, 3),
+        ("user", "u", 0, "A", 5 / 15, 3),
+        ("user", "u", 1, "B", 10 / 15, 3),
+        ("user", "v", 0, "A", 3 / 9, 3),
+        ("user", "v", 2, "C", 3 / 9, 3),
+    ]

@@ -105,6 +105,7 @@ def test_only_one_complete_json_value_is_valid(spark):
     damaged = [
         '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1} x', '{"a":1}]', '{"a":[1', "{'a':1}", '{"a":NaN}', "", None
     ]
+    damaged += ['{"a":1}],"complete":true} junk', '{"a":1}],"seal":0} junk']
     other_values = ["null", "12", '"text"', '[{"a":1}]']
     texts = [' {"a":1,"b":[{}],"a":2} ', *other_values, *damaged]
     assert evaluate(spark, "string", texts, json_text.is_json) == [True] * 5 + [False] * len(damaged)
