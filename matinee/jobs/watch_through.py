@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.functions.times import last_complete_week
+from matinee.functions.times import last_complete_week, week_start
 from matinee.operators import watch_through
+from matinee.operators.interactions import PAIR
 from matinee.operators.watch_through import WatchRule
 from matinee.runtime.concurrency import together
 from matinee.runtime.scratch import materialize
@@ -24,6 +26,25 @@ GAUGE = "model_watch_through_rate"
 _SIDES = ("request", "watch")
 
 
+def _label_all(requests: DataFrame, watches: DataFrame, rule: WatchRule) -> tuple[DataFrame, int]:
+    """The stored labels of all impressions, and the number of events with implausible times, from one scan of each."""
+    plausible = F.coalesce(watch_through.is_plausible(), F.lit(False)).alias("plausible")
+    watched = materialize(watches.groupBy(*PAIR, plausible).agg(*watch_through.totals(), F.count("*").alias("n_rows")))
+    # A request that is dropped passes through as a list of one placeholder, so that it is counted once.
+    listed = requests.select("ts", "user_id", plausible, F.expr("if(plausible, result_raw, '-') AS result_raw"))
+    shown = watch_through.impressions(listed, "plausible")
+    labelled = materialize(watch_through.attribute(shown, watched.where("plausible"), rule))
+    census = watched.selectExpr("if(plausible, 'watches', 'dropped') AS kind", "n_rows").union(
+        labelled.selectExpr("if(plausible, 'impressions', 'dropped')", "1")
+    )
+    counts = dict(census.groupBy("kind").sum("n_rows").collect())
+    if "watches" not in counts:
+        raise ValueError("Bronze has no watch events")
+    if "impressions" not in counts:
+        raise ValueError("Bronze has no request that recommended a movie")
+    return labelled.where("plausible").drop("plausible"), counts.get("dropped", 0)
+
+
 def report_watch_through(
     spark: SparkSession,
     bronze_folder: str,
@@ -41,20 +62,10 @@ def report_watch_through(
         bronze.read(side, None if newest_files is None else latest_files(bronze.files(side), newest_files))
         for side in _SIDES
     )
-    events = requests.select("event_type", "ts").union(watches.select("event_type", "ts"))
-    plausible = watch_through.is_plausible()
-    census = events.agg(F.count("*") - F.count_if(plausible), F.count_if(plausible & (F.col("event_type") == "watch")))
-    labelled, (rows_dropped, watch_rows), unreadable = together(
-        spark,
-        lambda: materialize(watch_through.attribute_all(requests, watches, rule)),
-        census.first,
-        lambda: sum(map(bronze.count_unreadable, _SIDES)),
+    (labelled, rows_dropped), *skipped = together(
+        spark, lambda: _label_all(requests, watches, rule), *(partial(bronze.count_unreadable, side) for side in _SIDES)
     )
-    if not watch_rows:
-        raise ValueError(f"{bronze_folder} has no watch events")
-    if labelled.isEmpty():
-        raise ValueError(f"{bronze_folder} has no request that recommended a movie")
-
+    unreadable = sum(skipped)
     detail = labelled.write.mode("overwrite").options(header=True, escape='"', timeZone="UTC")
     summary, _ = together(
         spark, lambda: watch_through.summarize(labelled), lambda: detail.csv(detail_path, timestampFormat=ZONELESS_TIME)
@@ -79,13 +90,15 @@ def publish_weekly_watch_through(
     ``file_share`` reads only a random share of a large layer's files. That is cheap, but it loses watches of the
     impressions that it keeps, so the rate comes out too low.
     """
-    bronze = Bronze(spark, bronze_folder, skip_unreadable=True)
+    last = last_complete_week(run_date)
+    weeks = range(0 if backfill else last, last + 1)
+    period = (week_start(weeks.start - 1), week_start(weeks.stop))
+    bronze = Bronze(spark, bronze_folder, skip_unreadable=True, period=period)
     requests, watches = (
         bronze.read(side, None if file_share is None else sample_files(bronze.files(side), file_share))
         for side in _SIDES
     )
-    last = last_complete_week(run_date)
-    rates = materialize(watch_through.weekly_rates(requests, watches, range(0 if backfill else last, last + 1), rule))
+    rates = materialize(watch_through.weekly_rates(requests, watches, weeks, rule))
     MetricStore(spark, metrics_folder).publish(
         rates.selectExpr(f"'{GAUGE}' AS metric", "map('week', string(week_start)) AS labels", "rate_percent AS value")
     )

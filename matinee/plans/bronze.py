@@ -38,7 +38,7 @@ def ingest_bounded(spark: SparkSession, data_dir: str, limit: int | None = 10_00
     """Load the topic's first accepted events into a new bronze layer, and read the layer back."""
     bronze_folder = new_folder(spark, "bronze")
     ingest.ingest(spark, table_path(data_dir, "log_lines"), bronze_folder, limit=limit)
-    return Bronze(spark, bronze_folder).ingested().drop("dt", "hour")
+    return Bronze(spark, bronze_folder).ingested().drop("dt", "hour", "load_stamp")
 
 
 def scan_bronze_range(

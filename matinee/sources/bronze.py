@@ -3,94 +3,117 @@
 from __future__ import annotations
 
 import math
-import random
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from datetime import datetime
 from fractions import Fraction
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.functions.times import as_utc, utc_date
 from matinee.operators.joins import stack
+from matinee.operators.ordering import among_first, with_position
 from matinee.operators.parsing import EVENT_TYPES
 from matinee.runtime import storage
-from matinee.runtime.frames import local_frame
+from matinee.runtime.frames import input_files, local_frame
 from matinee.sources.tables import stream_table
+from matinee.sources.topic import Position
 
 EVENT_SCHEMAS = {
     "watch": "ts timestamp, user_id string, movie_id string, minute int",
     "rating": "ts timestamp, user_id string, movie_id string, rating int",
     "request": "ts timestamp, user_id string, status string, response_ms string, result_raw string",
 }
-INGESTED_SCHEMA = (
+_PARSED_SCHEMA = (
     "msg_offset bigint, event_type string, ts timestamp, user_id string, movie_id string, minute int, rating int, "
-    "status string, response_ms string, result_raw string, dt date, hour int"
+    "status string, response_ms string, result_raw string"
 )
+_LOADED_SCHEMA = f"{_PARSED_SCHEMA}, load string, event_date date"
+_STREAMED_SCHEMA = f"{_PARSED_SCHEMA}, dt date, hour int"
 
 FILE_SHARE = 0.3
 
-_LOADED, _STREAMED = "loaded", "streamed"
+_LOADED, _STREAMED, _LOAD_RECORDS = "loaded", "streamed", "_loads"
+_BEGUN, _FINISHED = ".begun", ".json"
 _PARQUET_MAGIC = b"PAR1"
 _LARGEST_EMPTY_FILE = 1 << 16
 
+Opener = Callable[[str, str, bool], DataFrame]
+
 
 def _names(schema: str) -> list[str]:
     return [field.split()[0] for field in schema.split(", ")]
 
 
-def _readable_name(listed_file: str) -> str:
+def _readable_names(chosen: DataFrame) -> list[str]:
     """Spark lists files as URIs, with escapes, but opens them by their plain names."""
-    return unquote(listed_file)
+    return [unquote(row["path"]) for row in chosen.select("path").collect()]
 
 
 @dataclass(frozen=True)
 class Bronze:
     """A bronze folder.
 
-    Batch loads go to ``loaded/event_type=<type>`` and the stream's files to ``streamed/event_type=<type>``. Events
-    from elsewhere may lie at any depth below ``<type>_events`` or ``<type>_events.parquet``. Readers see all of them,
-    and a type without files is empty. With ``skip_unreadable``, damaged files are passed over instead of failing
-    the job.
+    Batch loads go to ``loaded/event_type=<type>/load=<time>/event_date=<day>`` and the stream's files to
+    ``streamed/event_type=<type>``. Events from elsewhere may lie at any depth below ``<type>_events`` or
+    ``<type>_events.parquet``. Readers see all of them, except loads that never finished, and a type without files is
+    empty. With ``skip_unreadable``, damaged files are passed over instead of failing the job. A ``period`` promises
+    that only events within it matter, so the loads' folders of other days are not opened.
     """
 
     spark: SparkSession
     folder: str
     skip_unreadable: bool = False
+    period: tuple[datetime, datetime] | None = None
 
-    def _scan(self, schema: str, paths: Sequence[str], recursive: bool) -> DataFrame:
+    def _scan(self, paths: str | Sequence[str], schema: str, recursive: bool) -> DataFrame:
         reader = self.spark.read.schema(schema).option("ignoreCorruptFiles", self.skip_unreadable)
-        return reader.parquet(*paths, recursiveFileLookup=recursive)
+        return reader.load(paths, "parquet", recursiveFileLookup=recursive)
 
     @property
     def stream_folder(self) -> str:
         """Always read as a whole, through the stream's own log, which hides the files of failed batches."""
         return storage.join(self.folder, _STREAMED)
 
+    @property
+    def progress_folder(self) -> str:
+        return storage.join(self.folder, "_progress")
+
     def _existing(self, *names: str) -> list[str]:
         paths = (storage.join(self.folder, name) for name in names)
         return [path for path in paths if storage.exists(self.spark, path)]
 
-    def _type_folders(self, event_type: str) -> list[str]:
-        return self._existing(
-            f"{_LOADED}/event_type={event_type}", f"{event_type}_events", f"{event_type}_events.parquet"
-        )
+    def _loads(self, stage: str) -> list[str]:
+        names = storage.children(self.spark, storage.join(self.folder, _LOAD_RECORDS))
+        return [name.removesuffix(stage) for name in names if name.endswith(stage)]
 
-    def _scans(self, event_type: str) -> list[DataFrame]:
-        schema, folders = EVENT_SCHEMAS[event_type], self._type_folders(event_type)
-        scans = [self._scan(schema, folders, recursive=True)] if folders else []
+    def _is_finished(self, load: Column) -> Column:
+        return ~load.isin(sorted(set(self._loads(_BEGUN)) - set(self._loads(_FINISHED))))
+
+    def _wanted_loads(self, loaded: DataFrame) -> DataFrame:
+        if self.period:
+            loaded = loaded.where(F.col("event_date").between(*(as_utc(end).date() for end in self.period)))
+        return loaded.where(self._is_finished(F.col("load")))
+
+    def _sources(self, event_type: str, opener: Opener) -> list[DataFrame]:
+        schema = EVENT_SCHEMAS[event_type]
+        others = self._existing(f"{event_type}_events", f"{event_type}_events.parquet")
+        sources = [opener(path, schema, True) for path in others]
+        for loaded in self._existing(f"{_LOADED}/event_type={event_type}"):
+            sources.append(self._wanted_loads(opener(loaded, f"{schema}, load string, event_date date", False)))
         for streamed in self._existing(_STREAMED):
-            events = self._scan(INGESTED_SCHEMA, [streamed], recursive=False)
-            scans.append(events.where(F.col("event_type") == event_type))
-        return scans
+            sources.append(opener(streamed, _STREAMED_SCHEMA, False).where(F.col("event_type") == event_type))
+        return sources
 
-    def read(self, event_type: str, files: Sequence[str] | None = None) -> DataFrame:
-        """The events of one type; if ``files`` are given, no other file is opened."""
+    def read(self, event_type: str, files: DataFrame | None = None) -> DataFrame:
+        """The events of one type; if a choice of :meth:`files` is given, no other file is opened."""
         schema = EVENT_SCHEMAS[event_type]
         if files is None:
-            scans = self._scans(event_type)
+            scans = self._sources(event_type, self._scan)
         else:
-            scans = [self._scan(schema, list(map(_readable_name, files)), recursive=True)] if files else []
+            scans = [self._scan(paths, schema, recursive=True)] if (paths := _readable_names(files)) else []
         columns = [f"'{event_type}' AS event_type", *_names(schema)]
         return stack([scan.selectExpr(*columns) for scan in scans or [local_frame(self.spark, [], schema)]])
 
@@ -100,65 +123,87 @@ class Bronze:
 
     def follow(self, event_type: str, files_per_batch: int | None = None) -> DataFrame:
         """The events of one type as a stream: those present, then those of every file that arrives."""
-        schema = EVENT_SCHEMAS[event_type]
-        streams = [stream_table(self.spark, path, schema, files_per_batch) for path in self._type_folders(event_type)]
-        for streamed in self._existing(_STREAMED):
-            events = stream_table(self.spark, streamed, INGESTED_SCHEMA, files_per_batch, recursive=False)
-            streams.append(events.where(F.col("event_type") == event_type))
-        if not streams:
+
+        def opener(path: str, schema: str, recursive: bool) -> DataFrame:
+            return stream_table(self.spark, path, schema, files_per_batch, recursive)
+
+        if not (streams := self._sources(event_type, opener)):
             raise FileNotFoundError(f"{self.folder} has no folder of {event_type} events to follow")
-        return stack([stream.select(*_names(schema)) for stream in streams])
+        return stack([stream.select(*_names(EVENT_SCHEMAS[event_type])) for stream in streams])
 
     def ingested(self) -> DataFrame:
-        """What ingestion wrote, with each event's offset and, if streamed, the day and hour that it is filed under."""
-        scans = [self._scan(INGESTED_SCHEMA, [path], recursive=False) for path in self._existing(_LOADED, _STREAMED)]
-        return stack([local_frame(self.spark, [], INGESTED_SCHEMA), *scans])
-
-    def files(self, event_type: str) -> list[str]:
-        """The files of one type, in name order."""
-        others = [f"/event_type={other}/" for other in EVENT_TYPES if other != event_type]
-        listed = (file for scan in self._scans(event_type) for file in scan.inputFiles())
-        return sorted(file for file in listed if not any(other in file for other in others))
+        """What ingestion wrote: each event's offset, and its ``load_stamp`` or else the ``dt`` and ``hour`` it came."""
+        scans = [local_frame(self.spark, [], f"{_STREAMED_SCHEMA}, load_stamp string")]
+        scans += [self._scan(path, _STREAMED_SCHEMA, recursive=False) for path in self._existing(_STREAMED)]
+        for path in self._existing(_LOADED):
+            loaded = self._wanted_loads(self._scan(path, _LOADED_SCHEMA, recursive=False))
+            scans.append(loaded.select(*_names(_PARSED_SCHEMA), F.substring_index("load", "_", 2).alias("load_stamp")))
+        return stack(scans)
+
+    def files(self, event_type: str) -> DataFrame:
+        """The ``path`` of each file of one type."""
+        listed = map(input_files, self._sources(event_type, self._scan))
+        folder_type, load = (F.regexp_extract("path", f"/{name}=([^/]*)/", 1) for name in ("event_type", "load"))
+        files = stack([local_frame(self.spark, [], "path string"), *listed])
+        return files.where(folder_type.isin("", event_type) & self._is_finished(load))
 
     def inventory(self, event_type: str) -> DataFrame:
         """Each file with its rows and times, and whether :func:`latest_files` and :func:`sample_files` choose it."""
         files = self.files(event_type)
-        latest, sampled = set(latest_files(files)), set(sample_files(files))
-        choices = [{"path": file, "in_latest": file in latest, "sampled": file in sampled} for file in files]
         contents = (
             self.read(event_type)
             .select(F.input_file_name().alias("path"), "ts")
             .groupBy("path")
             .agg(F.count("*").alias("n_rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
         )
-        listed = local_frame(self.spark, choices, "path string, in_latest boolean, sampled boolean")
-        return listed.join(contents, "path", "left").fillna({"n_rows": 0})
+        return (
+            files.join(latest_files(files).withColumn("in_latest", F.lit(True)), "path", "left")
+            .join(sample_files(files).withColumn("sampled", F.lit(True)), "path", "left")
+            .join(contents, "path", "left")
+            .fillna({"in_latest": False, "sampled": False, "n_rows": 0})
+        )
 
     def count_unreadable(self, event_type: str) -> int:
-        """How many files a scan skips: those that yield no row although they are no empty Parquet file."""
-        inventory = replace(self, skip_unreadable=True).inventory(event_type)
-        silent = [_readable_name(row["path"]) for row in inventory.where("n_rows = 0").select("path").collect()]
+        """How many files have no readable footer. The scan names no column, so it decodes nothing else."""
+        with_rows = replace(self, skip_unreadable=True).read(event_type).select(F.input_file_name().alias("path"))
+        silent = _readable_names(self.files(event_type).join(with_rows.distinct(), "path", "left_anti"))
         if not silent:
             return 0
         magic = F.lit(_PARQUET_MAGIC)
         small = self.spark.read.format("binaryFile").load(silent).where(F.col("length") <= _LARGEST_EMPTY_FILE)
         return len(silent) - small.where(F.startswith("content", magic) & F.endswith("content", magic)).count()
 
-    def append(self, events: DataFrame) -> None:
-        """Add parsed events, in one folder per type."""
-        events.write.mode("append").partitionBy("event_type").parquet(storage.join(self.folder, _LOADED))
+    def loaded_position(self) -> Position:
+        """Where in the topic the batch loads that keep track of it have ended."""
+        last = max(self._loads(_FINISHED), key=lambda load: int(load.rpartition("_")[2]), default=None)
+        return storage.read_json(self.spark, storage.join(self.folder, _LOAD_RECORDS, last + _FINISHED)) if last else {}
+
+    def append(self, events: DataFrame, run_time: datetime, end: Position | None = None) -> None:
+        """Add parsed events as one load, which counts only once its record says where in the topic it ``end``s."""
+        load = f"{as_utc(run_time):%Y%m%d_%H%M%S}_{len(self._loads(_BEGUN)):06d}"
+        record = storage.join(self.folder, _LOAD_RECORDS, load)
+        storage.write_text(self.spark, record + _BEGUN, "", overwrite=False)
+        filed = events.withColumns({"load": F.lit(load), "event_date": utc_date("ts")})
+        writer = filed.hint("rebalance", "event_type", "event_date").write.option("mapreduce.output.basename", load)
+        writer.parquet(storage.join(self.folder, _LOADED), "append", ["event_type", "load", "event_date"])
+        storage.add_json(self.spark, record + _FINISHED, end or self.loaded_position())
 
 
-def latest_files(files: Sequence[str], n: int = 10_000) -> list[str]:
-    """The last ``n`` files by name, which for a layout by day and hour are the newest."""
-    return sorted(files)[max(len(files) - n, 0) :]
+def latest_files(files: DataFrame, n: int = 10_000) -> DataFrame:
+    """The last ``n`` files by the time of load or arrival in their paths, and otherwise by name."""
+    filed_at = F.regexp_extract("path", "/(load=[0-9_]+|dt=[0-9-]+(?:/hour=[0-9]+)?)/", 1)
+    return files.orderBy(F.regexp_replace(filed_at, "[^0-9]", "").desc(), F.desc("path")).limit(n)
 
 
-def sample_files(
-    files: Sequence[str], share: float = FILE_SHARE, seed: int = 42, keep_all_up_to: int = 100
-) -> list[str]:
-    """A repeatable random share of the files, each equally likely. A small layer is not worth sampling."""
-    if len(files) <= keep_all_up_to:
-        return sorted(files)
-    size = max(1, math.floor(len(files) * Fraction(str(share))))
-    return sorted(random.Random(seed).sample(sorted(files), size))
+def sample_files(files: DataFrame, share: float = FILE_SHARE, seed: int = 42, keep_all_up_to: int = 100) -> DataFrame:
+    """A random share of the files, each equally likely. A small layer is not worth sampling.
+
+    The draw goes by a file's place in name order, so it repeats for a copy of the layer in another folder.
+    """
+    total = files.count()
+    if total <= keep_all_up_to:
+        return files
+    size = max(1, math.floor(total * Fraction(str(share))))
+    placed = with_position(files, ["path"], "place")
+    (is_drawn,) = among_first(placed, [F.xxhash64(F.lit(seed), "place")], [size], total)
+    return placed.where(is_drawn).drop("place")

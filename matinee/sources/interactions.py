@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from matinee.operators.interactions import PAIR, conform
 from matinee.runtime import storage
+from matinee.sources.replaced_table import current_copy
 
 
 def read_pairs_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a table about users and movies with its ids as text; fail if it or one of its id columns is missing."""
     storage.require(spark, path, "interaction table")
-    table = spark.read.parquet(path)
+    table = spark.read.parquet(current_copy(spark, path))
     missing = [name for name in PAIR if name not in table.columns]
     if missing:
         raise ValueError(f"The table at {path} lacks the columns {missing}")

@@ -15,15 +15,19 @@ from matinee.runtime.frames import local_frame
 
 _COMMITTED = "_COMMITTED"
 _VERSION_NAME = re.compile(r"v(\d+)-(changes|full)")
+# Opening a version costs a reader about as much as reading this many bytes.
+_SMALLEST_VERSION_BYTES = 4 << 20
 
 
 class KeyedTable:
     """Each upsert writes only its own rows, as a numbered version; readers take the newest row of each key.
 
     A version counts once its marker exists, so a failed write is invisible, and writing a committed version again
-    does nothing. With a stream's batch id as the version, a replayed batch is therefore applied exactly once. After
-    ``compact_after`` versions the whole table is written instead, which bounds the work of a read. A table without
-    keys keeps every row.
+    does nothing. With a stream's batch id as the version, a replayed batch is therefore applied exactly once. Once
+    there are ``compact_after`` versions, and the changes have grown to half the size of the last full copy, the whole
+    table is written instead. That bounds the work of a read at a constant cost per changed row.
+
+    Only versions that this object wrote are ever removed. What earlier runs left is listed by :meth:`superseded`.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], compact_after: int = 16):
@@ -51,7 +55,7 @@ class KeyedTable:
         return self._spark.read.schema(self._schema).parquet(*versions.values())
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        return keep_last(rows, self._keys, ["_version"]) if self._keys else rows
+        return keep_last(rows, self._keys, ["_version"])
 
     def read(self, *, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those ``before`` a version. ``matching`` narrows them to its distinct key values."""
@@ -70,7 +74,7 @@ class KeyedTable:
         elif version < following:
             return
         rows, kind = rows.withColumn("_version", F.lit(version).cast("long")), "changes"
-        if len(live) >= self._compact_after:
+        if len(live) >= self._compact_after and self._is_mostly_changes(live):
             rows, kind = self._newest(rows.unionByName(self._stored(live))), "full"
         path = storage.join(self._folder, f"v{version:012d}-{kind}")
         rows.write.mode("overwrite").parquet(path)
@@ -79,6 +83,16 @@ class KeyedTable:
             self._remove_own_versions_before(min(live.values()))
         self._written.append(path)
 
+    def superseded(self) -> list[str]:
+        """The folders of the versions that a later full copy has replaced, for a retention policy to act on."""
+        oldest_in_use = min(self._live_versions().values(), default="")
+        names = filter(_VERSION_NAME.fullmatch, storage.children(self._spark, self._folder))
+        return [path for name in names if (path := storage.join(self._folder, name)) < oldest_in_use]
+
+    def _is_mostly_changes(self, live: dict[int, str]) -> bool:
+        *changes, base = (storage.size_bytes(self._spark, path) for path in live.values())
+        return not changes or 2 * sum(max(size, _SMALLEST_VERSION_BYTES) for size in changes) >= base
+
     def _remove_own_versions_before(self, oldest_in_use: str) -> None:
         """Readers may still be on the generation just replaced, so only older ones written by this object go."""
         while self._written and self._written[0] < oldest_in_use:

@@ -7,7 +7,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.runtime import storage
-from matinee.runtime.frames import local_frame
+from matinee.runtime.frames import count_input_files, local_frame
 
 _WORTH_SPREADING_BYTES = 512 << 10
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -24,10 +24,9 @@ def read_for_parsing(spark: SparkSession, path: str, schema: str) -> DataFrame:
     occupy only a few cores is therefore spread first; one large enough to occupy them is never shuffled.
     """
     rows, cores = spark.read.schema(schema).parquet(path), spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    if 2 * len(files) > cores:
+    if 2 * count_input_files(rows) > cores:
         return rows
-    size = sum(storage.size_bytes(spark, unquote(file)) for file in files)
+    size = sum(storage.size_bytes(spark, unquote(file)) for file in rows.inputFiles())
     is_underused = _WORTH_SPREADING_BYTES < size < cores * _SMALLEST_SPLIT_BYTES / 2
     return rows.repartition(cores, rows.columns[0]) if is_underused else rows
 

@@ -6,43 +6,112 @@ Parquet archive of the topic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.functions.times import as_utc
+from matinee.runtime import storage
 from matinee.sources.tables import read_for_parsing, stream_table
 
 TOPIC_SCHEMA = "msg_offset bigint, received_at timestamp, line string"
+EARLIEST, LATEST = "earliest", "latest"
+
+Position = dict[str, int]
+"""The next offset in each partition. An archive is the one partition '0', and no entry means the topic's start."""
 
 _KAFKA = "kafka://"
+_ARCHIVE_PARTITION = "0"
 
 
-def kafka_options(source: str) -> dict[str, str]:
-    """Reader options that follow a topic from its start."""
+def kafka_options(source: str, start: Position | str | None = None) -> dict[str, str]:
+    """Reader options that follow a topic from a position, which must name all partitions, or from either end."""
     servers, _, topic = source.removeprefix(_KAFKA).partition("/")
     if not servers or not topic:
         raise ValueError(f"Expected {_KAFKA}<servers>/<topic>, not {source!r}")
-    return {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+    offsets = json.dumps({topic: start}) if start and isinstance(start, dict) else start or EARLIEST
+    return {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": offsets}
+
+
+def pacing_options(batch_size: int | None, flush_size: int | None, flush_seconds: float | None) -> dict[str, str]:
+    """Kafka options that begin a batch once enough messages wait or enough time has passed, whichever is first."""
+    options = {"maxOffsetsPerTrigger": str(batch_size)} if batch_size else {}
+    if flush_size and flush_seconds:
+        options["minOffsetsPerTrigger"] = str(min(flush_size, batch_size or flush_size))
+        options["maxTriggerDelay"] = f"{round(1000 * flush_seconds)}ms"
+    return options
 
 
-def from_kafka(messages: DataFrame) -> DataFrame:
+def from_kafka(messages: DataFrame, *carried: str) -> DataFrame:
     """Shape Kafka records as topic rows. Bytes that are not UTF-8 are replaced rather than failing the job."""
     return messages.select(
         F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("received_at"),
         F.make_valid_utf8(F.col("value").cast("string")).alias("line"),
+        *carried,
     )
 
 
-def read_topic(spark: SparkSession, source: str) -> DataFrame:
-    """Everything that the topic holds now."""
+def _precedes(position: Position) -> Column:
+    is_before = F.lit(False)
+    for partition, offset in position.items():
+        is_before |= (F.col("partition") == int(partition)) & (F.col("msg_offset") < offset)
+    return is_before
+
+
+def _partitioned(spark: SparkSession, source: str, start: Position) -> DataFrame:
     if source.startswith(_KAFKA):
-        return from_kafka(spark.read.format("kafka").options(**kafka_options(source)).load())
-    return read_for_parsing(spark, source, TOPIC_SCHEMA)
+        return from_kafka(spark.read.format("kafka").options(**kafka_options(source, start)).load(), "partition")
+    return _from_archive(read_for_parsing(spark, source, TOPIC_SCHEMA), start)
+
+
+def _from_archive(rows: DataFrame, start: Position) -> DataFrame:
+    return rows.withColumn("partition", F.lit(int(_ARCHIVE_PARTITION))).where(~_precedes(start))
+
+
+def read_topic(spark: SparkSession, source: str, start: Position | None = None, end: Position | None = None) -> DataFrame:
+    """Everything that the topic holds now, or the part of it between two positions."""
+    rows = _partitioned(spark, source, start or {})
+    return (rows if end is None else rows.where(_precedes(end))).drop("partition")
+
+
+def topic_end(spark: SparkSession, source: str, start: Position, at: datetime | None = None) -> Position:
+    """The position after the last message that arrived before ``at``, or at all; never before ``start``."""
+    rows = _partitioned(spark, source, start)
+    arrived = rows if at is None else rows.where(F.col("received_at") < as_utc(at))
+    return start | {str(part): last + 1 for part, last in arrived.groupBy("partition").max("msg_offset").collect()}
+
+
+def pinned_start(spark: SparkSession, source: str, start: str, progress_folder: str) -> Position | str:
+    """Where a stream begins: at 'earliest', 'latest', an offset, or a position as JSON.
+
+    The first start is recorded with the stream's progress and holds from then on, whatever a restart asks for.
+    """
+    record = storage.join(progress_folder, "start.json")
+    if not storage.exists(spark, record):
+        if start == LATEST:
+            position = LATEST if source.startswith(_KAFKA) else topic_end(spark, source, {})
+        else:
+            position = {} if start == EARLIEST else json.loads(str(start))
+        storage.add_json(spark, record, {_ARCHIVE_PARTITION: position} if isinstance(position, int) else position)
+    return storage.read_json(spark, record)
+
 
+def stream_topic(
+    spark: SparkSession,
+    source: str,
+    batch_size: int | None = None,
+    start: Position | str | None = None,
+    flush_size: int | None = None,
+    flush_seconds: float | None = None,
+) -> DataFrame:
+    """Follow the topic from a :func:`pinned_start`, paced by :func:`pacing_options`.
 
-def stream_topic(spark: SparkSession, source: str, batch_size: int | None = None) -> DataFrame:
-    """Follow the topic. ``batch_size`` limits a batch, in messages for Kafka and in files for an archive."""
+    In an archive, ``batch_size`` counts files, and a file is never held back for more.
+    """
     if not source.startswith(_KAFKA):
-        return stream_table(spark, source, TOPIC_SCHEMA, batch_size)
-    limit = {"maxOffsetsPerTrigger": batch_size} if batch_size else {}
-    return from_kafka(spark.readStream.format("kafka").options(**kafka_options(source), **limit).load())
+        return _from_archive(stream_table(spark, source, TOPIC_SCHEMA, batch_size), start or {}).drop("partition")
+    options = kafka_options(source, start) | pacing_options(batch_size, flush_size, flush_seconds)
+    return from_kafka(spark.readStream.format("kafka").options(**options).load())

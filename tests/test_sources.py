@@ -2,13 +2,16 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections import Counter
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
-from matinee.jobs.ingest import ingest, scan_range
+from matinee.jobs.ingest import ingest, load_new_events, scan_range
 from matinee.jobs.monitoring import export_gauges
 from matinee.operators.interactions import conform, genre_list
 from matinee.operators.log_records import parse_records
@@ -18,6 +21,7 @@ from matinee.sources.bronze import Bronze, latest_files, sample_files
 from matinee.sources.interactions import read_interactions
 from matinee.sources.keyed_table import KeyedTable
 from matinee.sources.metric_store import GAUGE_SCHEMA, MetricStore
+from matinee.sources.replaced_table import current_copy, replace_table
 from tests.builders import asking, at, frame, only_row, rows_of, watching, write_bronze, write_file
 
 
@@ -65,14 +69,64 @@ def test_a_range_scan_includes_both_ends_and_skips_damaged_files(spark, tmp_path
     assert [Bronze(spark, str(folder)).count_unreadable(kind) for kind in ("watch", "rating", "request")] == [1, 0, 0]
 
 
-def test_file_samples_are_exact_repeatable_and_even():
-    files = [f"{number:04d}" for number in range(110)]
-    assert sample_files(files[:100]) == files[:100]
-    assert len(sample_files(files)) == 33
-    assert sample_files(files) == sample_files(files[::-1]) != sample_files(files, seed=1)
-    draws = [file for seed in range(1000) for file in sample_files(files, seed=seed)]
-    assert all(230 < draws.count(file) < 370 for file in files)
-    assert (latest_files(files, 2), latest_files(files, 0), latest_files(files)) == (files[-2:], [], files)
+def test_file_samples_are_exact_repeatable_and_even(spark):
+    files = spark.range(11_000).selectExpr("lpad(id, 5, '0') AS path")
+    names, drawn = rows_of(files), rows_of(sample_files(files))
+    assert rows_of(sample_files(files.where("path < '00100'"))) == names[:100]
+    assert (len(drawn), sample_files(files.where("path < '00110'")).count()) == (3300, 33)
+    assert drawn == rows_of(sample_files(files.repartition(3))) != rows_of(sample_files(files, seed=1))
+    assert all(230 < count < 370 for count in Counter(name[:2] for (name,) in drawn).values())
+    assert [rows_of(latest_files(files, n)) for n in (2, 0, 20_000)] == [names[-2:], [], names]
+
+
+def test_loads_take_each_line_once_and_are_found_by_load_time_and_pruned_by_event_date(spark, tmp_path, monkeypatch):
+    lines = [(day, at(days=day), f"2025-03-{20 - day}T12:00,7,GET /data/m/m{day}/1.mpg") for day in range(4)]
+    source = write_file(tmp_path / "topic.parquet", topic.TOPIC_SCHEMA, lines)
+    bronze = Bronze(spark, str(tmp_path / "bronze"))
+
+    def load(day):
+        return load_new_events(spark, source, bronze.folder, run_time=at(days=day))
+
+    assert [load(0), load(1), load(1), load(2)] == [False, True, False, True]
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(storage, "add_json", lambda *_: 1 / 0)
+        load(3)
+    assert bronze.read("watch").count() == bronze.files("watch").count() == 2
+    assert load(4)
+    stamps = ["20250404_000000", "20250405_000000", "20250407_000000", "20250407_000000"]
+    assert rows_of(bronze.ingested(), "msg_offset", "load_stamp") == list(enumerate(stamps))
+    assert [Path(path).name[:15] for (path,) in rows_of(bronze.files("watch"))] == stamps
+    assert rows_of(bronze.read("watch", latest_files(bronze.files("watch"), 2)), "movie_id") == [("m2",), ("m3",)]
+    one_day = replace(bronze, period=(at(days=-15), at(days=-15, hours=1)))
+    assert rows_of(one_day.read("watch"), "movie_id") == [("m1",)]
+
+
+def test_kafka_flushes_on_count_or_time_without_a_ceiling_and_starts_where_it_is_told():
+    assert topic.pacing_options(None, 5000, 30) == {"minOffsetsPerTrigger": "5000", "maxTriggerDelay": "30000ms"}
+    assert topic.pacing_options(100, None, None) == {"maxOffsetsPerTrigger": "100"}
+    starts = [topic.kafka_options("kafka://a:1/t", start)["startingOffsets"] for start in ({}, "latest", {"0": 7})]
+    assert starts == ["earliest", "latest", '{"t": {"0": 7}}']
+
+
+def test_a_replaced_table_stays_readable_through_a_failed_write(spark, tmp_path):
+    path = str(tmp_path / "my [table]")
+    for size in (1, 2, 3):
+        replace_table(spark.range(size), path)
+        with pytest.raises(Exception, match="disk full"):
+            replace_table(spark.range(1).selectExpr("bigint(raise_error('disk full')) AS id"), path)
+        assert len(pq.read_table(current_copy(spark, path))) == size
+    assert len(storage.children(spark, path)) == 2
+
+
+def test_a_large_keyed_table_is_not_rewritten_for_small_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("matinee.sources.keyed_table._SMALLEST_VERSION_BYTES", 0)
+
+    def upsert(size):
+        table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"], compact_after=2)
+        table.upsert(spark.range(size).selectExpr("id", "xxhash64(id) AS value"))
+        return len(table.superseded())
+
+    assert list(map(upsert, [20_000, 1, 1, 1, 15_000, 1])) == [0, 0, 0, 0, 0, 5]
 
 
 def test_chosen_files_are_read_without_opening_the_others(spark, tmp_path):
