@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from matinee.functions.times import utc_date, utc_hour
 from matinee.operators.parsing import EVENT_TYPES, parse_events
-from matinee.runtime import storage
 from matinee.sources.bronze import Bronze
 
 
@@ -26,10 +25,11 @@ def bronze_writer(
     if by_hour:
         # With two digits, folder names sort by time.
         arrival["hour"] = F.lpad(utc_hour("received_at"), 2, "0")
+    bronze = Bronze(lines.sparkSession, bronze_folder)
     events = parse_events(lines, event_types).withColumns(arrival).drop("received_at")
     return (
         events.writeStream.format("parquet")
         .partitionBy("event_type", *arrival)
-        .option("path", Bronze(lines.sparkSession, bronze_folder).stream_folder)
-        .option("checkpointLocation", storage.join(bronze_folder, "_progress"))
+        .option("path", bronze.stream_folder)
+        .option("checkpointLocation", bronze.progress_folder)
     )

@@ -1,11 +1,15 @@
 """The streaming jobs from paths to paths.
 
 Each runs until it is interrupted, taking a batch ``every_seconds``; with None, it catches up and returns. A batch
-holds at most ``batch_size`` messages of a Kafka topic, or that many files of a folder.
+takes all that is waiting, unless ``batch_size`` limits it to so many messages of a Kafka topic or files of a folder.
+
+A stream of the topic begins at its ``start``: 'earliest', 'latest', 'loaded' (where bronze's batch loads ended), an
+offset, or an offset per partition as JSON. Once it has run, it resumes from its recorded progress instead.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +22,22 @@ from matinee.operators.watch_through import WatchRule
 from matinee.sources.bronze import Bronze
 from matinee.sources.logs import stream_log
 from matinee.sources.tables import stream_table
-from matinee.sources.topic import stream_topic
+from matinee.sources.topic import EARLIEST, Position, pinned_start, stream_topic
 from matinee.streaming.ingest import bronze_writer
 from matinee.streaming.live_tables import LiveArmCounters, LiveSilver, LiveWatchMinutes, LiveWatchThrough
 from matinee.streaming.recommend import answer_writer
-from matinee.streaming.running import run
+from matinee.streaming.running import run, run_until_stopped
 
 FLUSH_SECONDS = 30.0
 FLUSH_SIZE = 5_000
+AFTER_LOADS = "loaded"
+
+_POLL_SECONDS = 1.0
+
+
+def _position(bronze: Bronze, source: str, start: str, progress_folder: str) -> Position | str:
+    wanted = json.dumps(bronze.loaded_position()) if start == AFTER_LOADS else start
+    return pinned_start(bronze.spark, source, wanted, progress_folder)
 
 
 def stream_bronze(
@@ -35,11 +47,22 @@ def stream_bronze(
     *,
     event_types: Sequence[str] = EVENT_TYPES,
     by_hour: bool = True,
-    batch_size: int | None = FLUSH_SIZE,
+    start: str = EARLIEST,
+    flush_size: int = FLUSH_SIZE,
+    batch_size: int | None = None,
     every_seconds: float | None = FLUSH_SECONDS,
 ) -> None:
-    """Ingest the activity topic into the bronze layer, by event type, day and hour."""
-    run(bronze_writer(stream_topic(spark, source, batch_size), bronze_folder, event_types, by_hour), every_seconds)
+    """Ingest the activity topic into the bronze layer, by event type, day and hour.
+
+    All that is waiting is written as soon as that is ``flush_size`` messages, and after ``every_seconds`` at the
+    latest. An archive's files are written as they arrive.
+    """
+    bronze = Bronze(spark, bronze_folder)
+    position = _position(bronze, source, start, bronze.progress_folder)
+    if every_seconds is not None:
+        paced = stream_topic(spark, source, batch_size, position, flush_size, every_seconds)
+        run_until_stopped(bronze_writer(paced, bronze_folder, event_types, by_hour), min(every_seconds, _POLL_SECONDS))
+    run(bronze_writer(stream_topic(spark, source, batch_size, position), bronze_folder, event_types, by_hour))
 
 
 def stream_silver(
@@ -49,12 +72,14 @@ def stream_silver(
     table_folder: str,
     *,
     rules: SilverRules = SilverRules(),
+    start: str = EARLIEST,
     batch_size: int | None = None,
     every_seconds: float | None = FLUSH_SECONDS,
 ) -> DataFrame:
-    """Keep silver current: start from bronze, then merge in the lines of a source that bronze does not hold."""
-    live, history = LiveSilver(spark, table_folder, rules), Bronze(spark, bronze_folder).events(["watch", "rating"])
-    run(live.writer(history, stream_topic(spark, source, batch_size)), every_seconds)
+    """Keep silver current: start from bronze, then merge in the topic's lines from a start that bronze lacks."""
+    live, bronze = LiveSilver(spark, table_folder, rules), Bronze(spark, bronze_folder)
+    lines = stream_topic(spark, source, batch_size, _position(bronze, source, start, live.progress_folder))
+    run(live.writer(bronze.events(["watch", "rating"]), lines), every_seconds)
     return live.read()
 
 

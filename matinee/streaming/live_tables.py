@@ -1,28 +1,30 @@
-"""Tables that a stream keeps current by upserting the rows that each batch changes."""
+"""Tables that a stream keeps current by upserting the rows that each batch changes.
+
+What a job knows of each key lives in Spark's state store, so a batch costs what it holds, however long the history.
+"""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from matinee.functions.times import utc_date
+from matinee.functions.times import MICROS_PER_DAY
+from matinee.kernels import credits
 from matinee.operators import online_metrics, silver, watch_through
 from matinee.operators.interactions import PAIR
-from matinee.operators.joins import broadcast_if_small, lookup, stack
 from matinee.operators.parsing import parse_events
 from matinee.operators.silver import SilverRules
 from matinee.operators.watch_through import WatchRule
 from matinee.runtime import storage
-from matinee.runtime.concurrency import together
+from matinee.runtime.frames import local_frame, records
 from matinee.runtime.scratch import materialize
 from matinee.sources.keyed_table import KeyedTable
 
 _TOTALS_SCHEMA = "user_id string, movie_id string, watch_minutes bigint, first_ts timestamp, last_ts timestamp"
-_SHOWN_SCHEMA = "user_id string, movie_id string, recommended_at timestamp, copies bigint"
 _DAYS_SCHEMA = "request_date date, impressions bigint, watched_through bigint"
 
 
@@ -32,13 +34,14 @@ class LiveTable(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self.progress_folder = storage.join(folder, "progress")
 
     def _keyed(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self._spark, storage.join(self._folder, name), schema, keys)
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        progress = storage.join(self._folder, "progress")
-        return rows.writeStream.outputMode("update").option("checkpointLocation", progress).foreachBatch(self.apply)
+        updates = rows.writeStream.outputMode("update").option("checkpointLocation", self.progress_folder)
+        return updates.foreachBatch(self.apply)
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -99,81 +102,63 @@ class LiveSilver(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, rules: SilverRules = SilverRules()):
         super().__init__(spark, folder)
         self._rules = rules
-        self._facts = self._keyed("pairs", silver.PAIR_FACTS_SCHEMA, PAIR)
+        self._history = self._keyed("history", silver.PAIR_FACTS_SCHEMA, PAIR)
+        self._streamed = self._keyed("pairs", silver.PAIR_FACTS_SCHEMA, PAIR)
 
     def writer(self, history: DataFrame, lines: DataFrame) -> DataStreamWriter:
         """Start from the bronze events in ``history``, which only the very first start reads, and follow ``lines``."""
-        self._facts.upsert(silver.pair_facts(history), version=0)
-        return self._writer(parse_events(lines.select("line"), ["watch", "rating"]))
+        self._history.upsert(silver.pair_facts(history), version=0)
+        return self._writer(silver.pair_facts(parse_events(lines.select("line"), ["watch", "rating"])))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        arrived = materialize(silver.pair_facts(batch))
-        known = self._facts.read(before=version, matching=broadcast_if_small(arrived.select(*PAIR)))
-        self._facts.upsert(silver.merge_pair_facts(known.unionByName(arrived)), version)
+        self._streamed.upsert(batch)
 
     def read(self) -> DataFrame:
-        return silver.silver_table(materialize(self._facts.read()), self._rules)
+        facts = silver.merge_pair_facts(self._history.read().unionByName(self._streamed.read()))
+        return silver.silver_table(materialize(facts), self._rules)
 
 
 class LiveWatchThrough(LiveTable):
     """Daily watch-through, revised as late requests and watches arrive.
 
-    A batch touches only the pairs that it mentions. Their impressions are labelled by the pair's totals before and
-    after the batch, and the difference is added to each day, so a credit can be both earned and taken back.
+    The state store holds each pair's minutes, its first watch and those of its impressions that could still be
+    credited, in ``groups_per_user`` entries per user; that number must stay the same across restarts. A batch labels
+    the entries that it touches before and after its events, and the difference is added to each day, so a credit can
+    be both earned and taken back.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rule: WatchRule = WatchRule()):
+    def __init__(self, spark: SparkSession, folder: str, rule: WatchRule = WatchRule(), groups_per_user: int = 4):
         super().__init__(spark, folder)
         self._rule = rule
-        self._pairs = self._keyed("pairs", _TOTALS_SCHEMA, PAIR)
-        self._shown = self._keyed("shown", _SHOWN_SCHEMA, keys=[])
+        self._groups_per_user = groups_per_user
         self._days = self._keyed("days", _DAYS_SCHEMA, ["request_date"])
 
     def writer(self, requests: DataFrame, watches: DataFrame) -> DataStreamWriter:
-        shown = watch_through.impressions(requests.where(watch_through.is_plausible())).drop("position")
-        return self._writer(stack([shown, watches.where(watch_through.is_plausible()).select(*PAIR, "ts", "minute")]))
-
-    def _pair_changes(self, arrived: DataFrame, size: int, batch_id: int) -> DataFrame:
-        """The new totals of each watched pair that the batch mentions, beside the old ones."""
-        known = self._pairs.read(before=batch_id, matching=broadcast_if_small(arrived.select(*PAIR).distinct(), size))
-        old = known.selectExpr("*", "watch_minutes AS old_watch_minutes", "first_ts AS old_first_ts")
-        watched = arrived.where(F.isnull("recommended_at")).withColumn("changed", F.lit(True))
-        merged = {"watch_minutes": F.sum, "first_ts": F.min, "last_ts": F.max}
-        merged |= dict.fromkeys(["old_watch_minutes", "old_first_ts", "changed"], F.max)
-        return stack([old, watched]).groupBy(*PAIR).agg(*(merge(name).alias(name) for name, merge in merged.items()))
-
-    def _credits(self, minutes: str, first_ts: str) -> Column:
-        earned = self._rule.is_long_enough(minutes) & self._rule.is_in_window("recommended_at", first_ts)
-        return F.when(earned, F.col("copies")).otherwise(0)
-
-    def _revised_days(self, shown: DataFrame, pairs: DataFrame, batch_id: int) -> DataFrame:
-        """The new totals of the days that gain impressions, or whose earlier ones may have changed their label."""
-        qualified = pairs.where(self._rule.is_long_enough("watch_minutes"))
-        earlier = lookup(self._shown.read(before=batch_id), qualified.where("changed"), PAIR, "inner")
-        day, credited = utc_date("recommended_at"), self._credits("watch_minutes", "first_ts")
-        additions = lookup(shown, qualified, PAIR).select(day, "copies", credited)
-        corrections = earlier.select(day, F.lit(0), credited - self._credits("old_watch_minutes", "old_first_ts"))
-        revisions = additions.union(corrections).withColumn("revised", F.lit(True))
-        days = self._days.read(before=batch_id).withColumn("revised", F.lit(False)).union(revisions)
-        totals = (F.sum(name).alias(name) for name in ("impressions", "watched_through"))
-        merged = days.groupBy("request_date").agg(*totals, F.max("revised").alias("revised"))
-        return merged.where("revised").drop("revised")
+        shown = watch_through.impressions(requests.where(watch_through.is_plausible()))
+        watched = watches.where(watch_through.is_plausible()).dropna(subset=PAIR)
+        events = shown.selectExpr(*PAIR, "0 AS is_watch", "recommended_at AS ts", "0 AS minutes").union(
+            watched.selectExpr(*PAIR, "1", "ts", "int(minute IS NOT NULL)")
+        )
+        movie = F.xxhash64("movie_id").alias("movie")
+        group = F.pmod(movie, F.lit(self._groups_per_user)).alias("group")
+        numbers = events.select("user_id", group, "is_watch", movie, F.unix_micros("ts").alias("time"), "minutes")
+        limits = (self._rule.min_minutes, round(self._rule.window_days * MICROS_PER_DAY))
+        changes = numbers.groupBy("user_id", "group").applyInPandasWithState(
+            lambda _, rows, state: credits.revise(rows, state, *limits),
+            credits.CHANGE_SCHEMA,
+            credits.STATE_SCHEMA,
+            "update",
+            "NoTimeout",
+        )
+        return self._writer(changes)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # One pass reduces both kinds of event; the rows for watches are those without a time of recommendation.
-        reduced = batch.groupBy(*PAIR, "recommended_at").agg(F.count("*").alias("copies"), *watch_through.totals())
-        arrived = materialize(reduced)
-        shown = arrived.where(F.isnotnull("recommended_at")).select(*PAIR, "recommended_at", "copies")
-        size = arrived.count()
-        pairs = materialize(self._pair_changes(arrived, size, batch_id))
-        changed = pairs.where("changed").select(*PAIR, "watch_minutes", "first_ts", "last_ts")
-        together(
-            self._spark,
-            lambda: self._days.upsert(self._revised_days(shown, broadcast_if_small(pairs, size), batch_id), batch_id),
-            lambda: self._pairs.upsert(changed, batch_id),
-            lambda: self._shown.upsert(shown, batch_id),
-        )
+        totals = [F.sum(name).alias(name) for name in ("impressions", "watched_through")]
+        per_day = batch.groupBy(F.expr("date_from_unix_date(int(day)) AS request_date")).agg(*totals)
+        # Fetching these few rows runs a replayed batch too, which the state store expects.
+        changes = local_frame(self._spark, records(per_day), _DAYS_SCHEMA)
+        known = self._days.read(before=batch_id, matching=changes.select("request_date"))
+        self._days.upsert(known.union(changes).groupBy("request_date").agg(*totals), batch_id)
 
     def read(self) -> DataFrame:
         return self._days.read().select("*", watch_through.rate_percent())

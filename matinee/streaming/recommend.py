@@ -12,7 +12,7 @@ from matinee.models import serving
 from matinee.models.recommenders import Recommender
 from matinee.operators.requests import malformed_requests, validate_requests
 from matinee.runtime import storage
-from matinee.runtime.scratch import materialize
+from matinee.runtime.scratch import held_for_now
 from matinee.sources.logs import ZULU_TIME, log_writer
 
 
@@ -27,15 +27,17 @@ def answer_writer(requests: DataFrame, model: Recommender, logs_folder: str, pro
     nothing else.
     """
     model = replace(model, long_lived=True)
+    model.get_ready()
 
     def answer_batch(batch: DataFrame, batch_id: int) -> None:
         stream_id = storage.read_json(batch.sparkSession, storage.join(progress_folder, "metadata"))["id"]
         own_folder = F.lit(f"{stream_id}-{batch_id}").alias("batch")
-        validated = materialize(validate_requests(batch))
-        malformed = malformed_requests(validated).select("*", own_folder)
-        _replacing(log_writer(malformed), "batch").save(storage.join(logs_folder, "malformed"))
-        answered = serving.prediction_records(serving.answer(validated, model), model.card, stream_id)
-        predictions = log_writer(answered.select("*", own_folder), ZULU_TIME)
-        _replacing(predictions, "dt", "batch").save(storage.join(logs_folder, "prediction"))
+        with held_for_now() as hold:
+            validated = hold(validate_requests(batch))
+            malformed = malformed_requests(validated).select("*", own_folder)
+            _replacing(log_writer(malformed), "batch").save(storage.join(logs_folder, "malformed"))
+            answered = serving.prediction_records(serving.answer(validated, model, hold), model.card, stream_id)
+            predictions = log_writer(answered.select("*", own_folder), ZULU_TIME)
+            _replacing(predictions, "dt", "batch").save(storage.join(logs_folder, "prediction"))
 
     return requests.writeStream.option("checkpointLocation", progress_folder).foreachBatch(answer_batch)

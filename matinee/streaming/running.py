@@ -29,19 +29,21 @@ def _await_end_of_batch(query: StreamingQuery) -> None:
             return
 
 
-def run(writer: DataStreamWriter, every_seconds: float | None = None, stop: threading.Event | None = None) -> None:
-    """Process what is pending and return; or, with ``every_seconds``, take a batch that often until stopped.
+def run_until_stopped(writer: DataStreamWriter, every_seconds: float, stop: threading.Event | None = None) -> None:
+    """Look for a batch that often, until SIGINT, SIGTERM or the event ``stop``; the batch in hand is finished."""
+    stop = stop or threading.Event()
+    query = writer.trigger(processingTime=f"{round(every_seconds * 1000)} milliseconds").start()
+    try:
+        with _set_by_signals(stop):
+            while not stop.is_set() and not query.awaitTermination(1):
+                pass
+        _await_end_of_batch(query)
+    finally:
+        query.stop()
 
-    SIGINT, SIGTERM and the event ``stop`` all stop the job cleanly: whatever has arrived by then is still written.
-    """
+
+def run(writer: DataStreamWriter, every_seconds: float | None = None, stop: threading.Event | None = None) -> None:
+    """Process what is pending and return; with ``every_seconds``, :func:`run_until_stopped` first."""
     if every_seconds is not None:
-        stop = stop or threading.Event()
-        query = writer.trigger(processingTime=f"{round(every_seconds * 1000)} milliseconds").start()
-        try:
-            with _set_by_signals(stop):
-                while not stop.is_set() and not query.awaitTermination(1):
-                    pass
-            _await_end_of_batch(query)
-        finally:
-            query.stop()
+        run_until_stopped(writer, every_seconds, stop)
     writer.trigger(availableNow=True).start().awaitTermination()

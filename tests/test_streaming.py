@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import random
 import threading
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
-from matinee.jobs.ingest import ingest
+import pytest
+
+from matinee.jobs.ingest import ingest, load_new_events
 from matinee.models.store import save_model, version_path
 from matinee.operators import silver, watch_through
 from matinee.operators.joins import stack
@@ -19,6 +23,7 @@ from matinee.sources.logs import read_log
 from matinee.sources.topic import TOPIC_SCHEMA, read_topic, stream_topic
 from matinee.streaming import jobs
 from matinee.streaming.ingest import bronze_writer
+from matinee.streaming.live_tables import LiveSilver, LiveWatchThrough
 from matinee.streaming.running import run
 from tests.builders import as_line, asking, at, rows_of, watching, write_bronze, write_file
 from tests.comparison import assert_same_rows
@@ -52,7 +57,7 @@ def test_ingestion_files_by_arrival_survives_a_crash_and_coexists_with_batch_loa
         (25, "rating", date(2025, 4, 4), 1),
         (26, "watch", date(2025, 4, 4), 1),
     ]
-    assert (len(bronze.files("watch")), bronze.count_unreadable("watch")) == (2, 0)
+    assert (bronze.files("watch").count(), bronze.count_unreadable("watch")) == (2, 0)
 
     ingest(spark, source, bronze.folder, limit=1)
     assert bronze.read("watch").count() == 3
@@ -70,6 +75,56 @@ def test_a_clean_stop_writes_what_is_pending(spark, tmp_path):
     assert rows_of(Bronze(spark, str(tmp_path / "bronze")).ingested(), "movie_id", "hour") == [("a", None), ("b", None)]
 
 
+def test_a_backlog_is_drained_without_waiting_for_the_flush_interval(spark, tmp_path):
+    for offset in (0, 10, 20):
+        source = arrive(tmp_path / "topic", offset, *["2025-04-03T00:00,7,GET /rate/a=3"] * 2)
+    bronze, deadline = Bronze(spark, str(tmp_path / "bronze")), time.monotonic() + 90
+    last_commit = Path(bronze.progress_folder, "commits", "2")
+    with ThreadPoolExecutor() as pool:
+        pacing = {"flush_size": 2, "batch_size": 1, "every_seconds": 3600}
+        job = pool.submit(jobs.stream_bronze, spark, source, bronze.folder, **pacing)
+        while not (is_drained := last_commit.exists()) and not job.done() and time.monotonic() < deadline:
+            time.sleep(0.2)
+        for query in spark.streams.active:
+            query.stop()
+        job.result()
+    assert is_drained and bronze.read("rating").count() == 6
+
+
+@pytest.mark.parametrize(("start", "streamed"), [("latest", [9]), ("1", [1, 5, 9]), ("loaded", [5, 9])])
+def test_a_stream_begins_at_its_start_and_then_follows_its_own_progress(spark, tmp_path, start, streamed):
+    line, bronze = "2025-04-03T00:00,7,GET /rate/a=3", Bronze(spark, str(tmp_path / "bronze"))
+    source = arrive(tmp_path / "topic", 0, line, line)
+    load_new_events(spark, source, bronze.folder)
+    arrive(tmp_path / "topic", 5, line)
+    jobs.stream_bronze(spark, source, bronze.folder, start=start, **CATCH_UP)
+    arrive(tmp_path / "topic", 9, line)
+    jobs.stream_bronze(spark, source, bronze.folder, start="latest", **CATCH_UP)
+    assert rows_of(bronze.ingested().where("load_stamp IS NULL"), "msg_offset") == [(offset,) for offset in streamed]
+
+
+@pytest.mark.parametrize("table", [LiveSilver, LiveWatchThrough])
+def test_a_small_batch_touches_only_its_own_state_however_long_the_history(spark, tmp_path, table):
+    live = table(spark, str(tmp_path / "table"))
+
+    def state_after(offset, users):
+        if table is LiveSilver:
+            lines = (f"2025-04-03T00:00,{user},GET /data/m/a/1.mpg" for user in users)
+            history = Bronze(spark, str(tmp_path)).events()
+            writer = live.writer(history, stream_topic(spark, arrive(tmp_path / "topic", offset, *lines)))
+        else:
+            requests = [asking(user, "a") for user in users]
+            bronze = Bronze(spark, write_bronze(tmp_path, str(offset), watch=[], request=requests))
+            writer = live.writer(bronze.follow("request"), bronze.follow("watch"))
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        (state,) = query.lastProgress["stateOperators"]
+        return state["numRowsUpdated"], state["numRowsTotal"]
+
+    assert state_after(0, list(map(str, range(200)))) == (200, 200)
+    assert state_after(1000, ["7"]) == (1, 200)
+
+
 def test_watch_minutes_count_rows_that_follow_a_clock_far_in_the_future(spark, tmp_path):
     bronze, table = write_bronze(tmp_path, "0", watch=watching("7", "a", 1, at(days=30_000))), tmp_path / "table"
     jobs.stream_watch_minutes(spark, bronze, str(table), **CATCH_UP)
@@ -162,3 +217,4 @@ def test_each_request_is_answered_exactly_once(spark, tmp_path):
     assert replayed == first and second[1] != first[1]
     assert first[2] == second[2] == dict(rows_of(model.top_movies(4), "user_id", "movies"))["3"]
     assert spark.read.json(str(tmp_path / "logs" / "malformed")).count() == 1
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
