@@ -34,6 +34,7 @@ log = logging.getLogger("matinee")
 
 JOBS: tuple[Callable[..., Any], ...] = (
     ingest.ingest,
+    ingest.load_new_events,
     ingest.scan_range,
     layers.build_silver,
     layers.build_gold,
@@ -45,11 +46,14 @@ JOBS: tuple[Callable[..., Any], ...] = (
     training.train_neural,
     training.evaluate_versions,
     releases.retrain,
+    releases.train_and_serve,
     releases.promote,
+    releases.apply_release_commands,
     serving.predict,
     serving.recommend_all,
     serving.recommend,
     serving.recommend_by_arm,
+    serving.report_latency,
     serving.trace,
     drift.profile,
     drift.report_drift,

@@ -41,7 +41,12 @@ def save_histograms(counts: DataFrame, baseline_folder: str) -> None:
 
 def save_baseline(interactions: DataFrame, baseline_folder: str) -> list[dict[str, Any]]:
     """Replace the baseline by the three full distributions of these rows and their statistics, which are returned."""
-    spark, counts = interactions.sparkSession, materialize(drift.row_counts(interactions))
+    return publish_baseline(materialize(drift.row_counts(interactions)), baseline_folder)
+
+
+def publish_baseline(counts: DataFrame, baseline_folder: str) -> list[dict[str, Any]]:
+    """The same from stored row counts, which can be prepared before it is known whether they will be published."""
+    spark = counts.sparkSession
     save_histograms(counts, baseline_folder)
     statistics = records(drift.baseline_statistics(counts, _saved_histograms(spark, baseline_folder)))
     storage.write_json(spark, storage.join(baseline_folder, "statistics.json"), statistics)

@@ -9,25 +9,28 @@ from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from matinee.functions.times import as_utc
 from matinee.jobs.layers import build_silver
+from matinee.jobs.serving import recommend
 from matinee.jobs.training import train
 from matinee.models.hybrid import HybridSettings
-from matinee.models.registry import Registry, version_for
-from matinee.models.store import MODEL_CARD, verify_model, version_path
-from matinee.operators.silver import SILVER_SCHEMA
+from matinee.models.registry import STAGES, Registry, version_for
+from matinee.models.store import MODEL_CARD, inspect_models, verify_model, version_path
 from matinee.runtime import storage
 from matinee.runtime.concurrency import together
+from matinee.runtime.frames import records
 from matinee.runtime.scratch import materialize
 from matinee.sources.digests import combined_digest, file_digests
-from matinee.sources.tables import read_or_empty
+from matinee.sources.replaced_table import current_copy
 
 log = logging.getLogger(__name__)
 
 MANIFEST = "_manifest.json"
 SNAPSHOTS = "_snapshots"
+COMMAND_SCHEMA = "command_no bigint, stage string, model_version string"
 
 
 def write_manifest(
@@ -49,17 +52,44 @@ def write_manifest(
 
 
 def _refresh_silver(spark: SparkSession, bronze_folder: str, silver_path: str) -> bool:
-    """Rebuild silver if possible. Overwriting can fail halfway, so the old rows are kept at hand to be put back."""
-    old_rows = materialize(spark.read.parquet(silver_path)) if storage.children(spark, silver_path) else None
+    """Rebuild silver if possible. A rebuild that fails leaves the old table current."""
     try:
         return build_silver(spark, bronze_folder, silver_path) is not None
     except (FileNotFoundError, PySparkException, Py4JJavaError) as failure:
         log.warning("Silver could not be refreshed, so the existing table is used: %s", failure)
-        if old_rows is not None and read_or_empty(spark, silver_path, SILVER_SCHEMA).count() != old_rows.count():
-            old_rows.write.mode("overwrite").parquet(silver_path)
         return False
 
 
+def _unreleased_version(spark: SparkSession, models_folder: str, run_time: datetime) -> str:
+    version = version_for(run_time)
+    if storage.exists(spark, storage.join(version_path(models_folder, version), MODEL_CARD)):
+        raise FileExistsError(f"Version {version} has been released already")
+    return version
+
+
+def _write_card(
+    spark: SparkSession, data_path: str, models_folder: str, run: Mapping[str, Any], run_time: datetime
+) -> None:
+    """Complete the folder of a trained version with its manifest and card, provided that it passes verification."""
+    version = version_for(run_time)
+    model_path = version_path(models_folder, version)
+    if not verify_model(spark, model_path):
+        raise RuntimeError(f"The model at {model_path} failed verification and was not released")
+    manifest_path, artifact_hash = together(
+        spark,
+        lambda: write_manifest(spark, current_copy(spark, data_path), run["split"], models_folder, version),
+        lambda: combined_digest(file_digests(spark, model_path)),
+    )
+    card = {
+        **run["model"],
+        "created_at": run_time,
+        "manifest": storage.read_json(spark, manifest_path),
+        "artifact_hash": artifact_hash,
+        "metrics_offline": run["evaluation"],
+    }
+    storage.write_json(spark, storage.join(model_path, MODEL_CARD), card)
+
+
 def retrain(
     spark: SparkSession,
     bronze_folder: str,
@@ -77,30 +107,12 @@ def retrain(
     Each version has a folder of its own, and the registry changes last, so a failed run leaves serving as it was.
     """
     run_time = as_utc(run_time or datetime.now(UTC))
-    version, registry = version_for(run_time), Registry(spark, models_folder)
+    version, registry = _unreleased_version(spark, models_folder, run_time), Registry(spark, models_folder)
     model_path, reports = version_path(models_folder, version), storage.join(reports_folder, version)
-    if storage.exists(spark, storage.join(model_path, MODEL_CARD)):
-        raise FileExistsError(f"Version {version} has been released already")
-
     refreshed = _refresh_silver(spark, bronze_folder, silver_path)
     identity = {"model_version": version, "training_commit": training_commit}
     run = train(spark, silver_path, model_path, baseline_folder, reports, hybrid=hybrid, **identity)
-    if not verify_model(spark, model_path):
-        raise RuntimeError(f"The model at {model_path} failed verification and was not released")
-
-    manifest_path, artifact_hash = together(
-        spark,
-        lambda: write_manifest(spark, silver_path, run["split"], models_folder, version),
-        lambda: combined_digest(file_digests(spark, model_path)),
-    )
-    card = {
-        **run["model"],
-        "created_at": run_time,
-        "manifest": storage.read_json(spark, manifest_path),
-        "artifact_hash": artifact_hash,
-        "metrics_offline": run["evaluation"],
-    }
-    storage.write_json(spark, storage.join(model_path, MODEL_CARD), card)
+    _write_card(spark, silver_path, models_folder, run, run_time)
     report = {"model_version": version, "silver_refreshed": refreshed, "replaces": registry.holder("default"), **run}
     storage.write_json(spark, storage.join(reports, "retraining_report.json"), report)
     for stage in ("candidate", "default"):
@@ -108,8 +120,62 @@ def retrain(
     return report
 
 
+def train_and_serve(
+    spark: SparkSession,
+    data_path: str,
+    models_folder: str,
+    requests_path: str,
+    logs_folder: str,
+    *,
+    run_time: datetime | None = None,
+    training_commit: str | None = None,
+    hybrid: HybridSettings = HybridSettings(),
+) -> DataFrame:
+    """Train and verify a new hybrid version, then answer a table of requests from its saved files alone.
+
+    The version gets no stage, and its reports and drift baseline go to ``_runs/<version>`` in the models folder.
+    """
+    run_time = as_utc(run_time or datetime.now(UTC))
+    version = _unreleased_version(spark, models_folder, run_time)
+    model_path = version_path(models_folder, version)
+    baseline, reports = (storage.join(models_folder, "_runs", version, name) for name in ("baseline", "reports"))
+    identity = {"model_version": version, "training_commit": training_commit}
+    run = train(spark, data_path, model_path, baseline, reports, hybrid=hybrid, **identity)
+    _write_card(spark, data_path, models_folder, run, run_time)
+    return recommend(spark, requests_path, models_folder, logs_folder, version=version)
+
+
 def promote(spark: SparkSession, models_folder: str, version: str, *, stage: str = "stable") -> None:
     """Give a verified model version a stage. Making an earlier version the default again rolls a release back."""
     if not verify_model(spark, version_path(models_folder, version)):
         raise RuntimeError(f"Version {version} is missing or damaged")
     Registry(spark, models_folder).assign(version, stage)
+
+
+def apply_release_commands(spark: SparkSession, commands_path: str, models_folder: str) -> DataFrame:
+    """Carry out a table of promotions in order of arrival; returns each one's outcome and the stages' holders after it.
+
+    A command that names no stage, no saved version or one that fails verification is refused and changes nothing.
+    """
+    saved = inspect_models(spark, models_folder).select("model_version", "n_users", "n_movies", "is_valid")
+    commands = spark.read.schema(COMMAND_SCHEMA).parquet(commands_path).join(saved, "model_version", "left")
+    has_stage = F.coalesce(F.col("stage").isin(*STAGES), F.lit(False))
+    outcome = (
+        F.when(~has_stage, "bad_stage")
+        .when(F.isnull("is_valid"), "unknown_version")
+        .when(~F.col("is_valid"), "invalid_model")
+        .otherwise("applied")
+    )
+
+    def holder(stage: str) -> Column:
+        given = F.when((outcome == "applied") & (F.col("stage") == stage), F.col("model_version"))
+        # Commands come from people and scheduled runs, so their number does not grow with the data.
+        return F.last(given, ignorenulls=True).over(Window.orderBy("command_no")).alias(f"{stage}_version")
+
+    sizes = (F.when(has_stage, F.col(name)).alias(name) for name in ("n_users", "n_movies"))
+    holders = map(holder, ("candidate", "stable", "default"))
+    judged = commands.select("command_no", "stage", "model_version", outcome.alias("outcome"), *sizes, *holders)
+    judged, registry = materialize(judged), Registry(spark, models_folder)
+    for command in records(judged.where("outcome = 'applied'").orderBy("command_no")):
+        registry.assign(command["model_version"], command["stage"])
+    return judged

@@ -16,6 +16,7 @@ from matinee.models.ranking import ranked_rows
 from matinee.models.recommenders import SvdModel
 from matinee.models.store import open_models
 from matinee.operators import prediction_log, tracking
+from matinee.operators.joins import hot_keys
 from matinee.operators.requests import DEFAULT_LIST_LENGTH, REQUEST_SCHEMA, malformed_requests, validate_requests
 from matinee.runtime import storage
 from matinee.runtime.concurrency import together
@@ -57,7 +58,8 @@ def predict(
 ) -> None:
     """Write a table of user-movie pairs again with the rating that a saved model predicts for each."""
     model = open_models(spark, models_folder).load(version)
-    model.predict(read_pairs_table(spark, pairs_path)).write.mode("overwrite").parquet(output_path)
+    pairs = read_pairs_table(spark, pairs_path)
+    model.predict(pairs, hot_users=hot_keys(pairs, "user_id")).write.mode("overwrite").parquet(output_path)
 
 
 def recommend(
@@ -65,7 +67,8 @@ def recommend(
 ) -> DataFrame:
     """Answer a table of requests from a saved model, and append each answer to the daily 'prediction' log."""
     model = open_models(spark, models_folder).load(version)
-    answers = serving.answer(screen_requests(spark, requests_path, logs_folder), model)
+    requests, _ = together(spark, lambda: screen_requests(spark, requests_path, logs_folder), model.get_ready)
+    answers = serving.answer(requests, model)
     predictions = serving.prediction_records(answers, model.card, run_id=uuid.uuid4().hex)
     log_writer(predictions, ZULU_TIME).partitionBy("dt").save(storage.join(logs_folder, "prediction"))
     return answers
@@ -86,11 +89,19 @@ def recommend_by_arm(
             log.warning("Arm %s has no model: %s", arm, missing)
     if not models:
         raise FileNotFoundError(f"Neither {version_a!r} nor {version_b!r} is in {models_folder}")
-    answers = serving.answer_by_arm(screen_requests(spark, requests_path, logs_folder), models)
+    preparing = (model.get_ready for model in models.values())
+    requests, *_ = together(spark, lambda: screen_requests(spark, requests_path, logs_folder), *preparing)
+    answers = serving.answer_by_arm(requests, models)
     log_requests(answers, logs_folder)
     return tracking.request_records(answers, "request_no")
 
 
+def report_latency(spark: SparkSession, logs_folder: str) -> DataFrame:
+    """Summarise the response times in the 'prediction' log by model version, and those in the 'ab' log by arm."""
+    lines = (read_log(spark, storage.join(logs_folder, name), name) for name in ("prediction", "ab"))
+    return prediction_log.response_times(*lines)
+
+
 def log_requests(calls: DataFrame, logs_folder: str) -> None:
     """Append served calls to the 'ab' log."""
     log_writer(tracking.request_records(calls)).save(storage.join(logs_folder, "ab"))

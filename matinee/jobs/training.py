@@ -17,9 +17,10 @@ from matinee.models.evaluation import CUTOFFS, evaluate
 from matinee.models.hybrid import HybridSettings, fit_hybrid
 from matinee.models.neural import NeuralSettings, fit_neural
 from matinee.models.recommenders import Recommender
-from matinee.models.store import BYTES_PER_MIB, load_model, open_models, save_model
+from matinee.models.store import BYTES_PER_MIB, load_model, open_models, save_model, verify_model
 from matinee.models.svd import SvdSettings, fit_svd
 from matinee.operators import splits
+from matinee.operators.drift import row_counts
 from matinee.operators.interactions import conform, rated_rows, time_column, time_order
 from matinee.operators.joins import stack
 from matinee.operators.silver import quality_report
@@ -73,8 +74,8 @@ def train(
     """Train a recommender on the older rated rows, evaluate it on the newer ones, and save it with its reports.
 
     A table without times is split at random. The data is tested against the drift baseline, if there is one; drift
-    is reported but stops nothing. What is evaluated is the model as read back from its files. The training rows then
-    become the new baseline.
+    is reported but stops nothing. What is evaluated is the model as read back from its files. Only if that passes
+    verification do the training rows become the new baseline.
     """
     if model_type not in MODEL_TYPES:
         raise ValueError(f"Unknown model type {model_type!r}; expected one of {MODEL_TYPES}")
@@ -83,7 +84,7 @@ def train(
     interactions = conform(table)
     order = time_order(interactions) if time_column(table) else splits.random_order(interactions)
     split = splits.split_rows if model_type == "svd" else splits.split_with_validation
-    labelled = split(rated_rows(interactions), test_share, order)
+    labelled = materialize(split(rated_rows(interactions), test_share, order))
     training = labelled.where(F.col("split") != "test")
     if training.isEmpty():
         raise ValueError(f"{data_path} has too few rated rows to train on")
@@ -101,12 +102,16 @@ def train(
         lambda: describe_split(labelled),
     )
     saved = load_model(spark, model_path)
-    metrics, description, _ = together(
+    metrics, description, is_valid, counts = together(
         spark,
         lambda: records(evaluate(saved, splits.rows_of(labelled, "test"), cutoffs)),
         saved.describe,
-        lambda: drift.save_baseline(training, baseline_folder),
+        lambda: verify_model(spark, model_path),
+        lambda: materialize(row_counts(training)),
     )
+    if not is_valid:
+        raise RuntimeError(f"The model at {model_path} failed verification")
+    drift.publish_baseline(counts, baseline_folder)
     run = {
         **checks,
         "split": sizes,

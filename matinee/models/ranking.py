@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
@@ -114,8 +115,8 @@ def approximate_catalogue(
     return Catalogue(materialize(indexed), partial(ProbingRanker, global_mean=global_mean), movies_per_block)
 
 
-def ranked_rows(lists: DataFrame) -> DataFrame:
-    """One row per user and ``rank`` from 1, with ``movie_id`` and, if the lists have scores, ``score``."""
+def ranked_rows(lists: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+    """One row per list and ``rank`` from 1, with ``movie_id`` and, if the lists have scores, ``score``."""
     parallel = {"movie_id": "movies"} | ({"score": "scores"} if "scores" in lists.columns else {})
     entries = F.arrays_zip(*(F.col(source).alias(name) for name, source in parallel.items()))
-    return lists.select("user_id", F.posexplode(entries)).selectExpr("user_id", "pos + 1 AS rank", "col.*")
+    return lists.select(*keys, F.posexplode(entries)).selectExpr(*keys, "pos + 1 AS rank", "col.*")

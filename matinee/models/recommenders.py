@@ -15,7 +15,7 @@ from matinee.functions.ratings import clip_to_scale
 from matinee.kernels.ranking import FactorRanker, HybridRanker
 from matinee.models.ranking import MOVIES_PER_BLOCK, Catalogue, approximate_catalogue
 from matinee.operators.interactions import PAIR, with_both_ids
-from matinee.operators.joins import HotKeys, broadcast_if_small, lookup, side_by_side
+from matinee.operators.joins import HotKeys, broadcast_if_small, lookup, side_by_side, stack
 from matinee.operators.ordering import leaders
 from matinee.operators.profiles import as_taste, as_traits, movie_features, user_profiles, with_content_score
 from matinee.operators.requests import DEFAULT_LIST_LENGTH
@@ -45,9 +45,10 @@ def _as_list(ranked: DataFrame, column: str) -> Column:
 
 @dataclass(frozen=True, kw_only=True)
 class Recommender(ABC):
-    """``users`` and ``movies`` hold an id, ``bias`` and ``factors``; ``popular`` holds ``rank`` and ``movie_id``.
+    """``users`` and ``movies`` hold an id, ``bias`` and ``factors``; ``popular`` ranks and scores movies.
 
     A ``long_lived`` model stores what it knows about its users on first use, which pays if it answers many batches.
+    A model that was loaded with some tables ``lacking`` refuses the work that needs them.
     """
 
     card: ModelCard
@@ -56,6 +57,11 @@ class Recommender(ABC):
     popular: DataFrame
     movies_per_block: int = MOVIES_PER_BLOCK
     long_lived: bool = False
+    lacking: tuple[str, ...] = ()
+
+    def _require(self, *tables: str) -> None:
+        if missing := [name for name in tables if name in self.lacking]:
+            raise ValueError(f"The saved model {self.card.model_version} lacks {missing}, so it cannot answer")
 
     @property
     @abstractmethod
@@ -66,13 +72,21 @@ class Recommender(ABC):
     def cold_start(self, users: DataFrame, longest: int) -> DataFrame:
         """Lists of length ``n``, which is at most ``longest``, for users about whom nothing is known."""
 
-    def _ranking_inputs(self) -> DataFrame:
-        """The users with everything that the catalogue needs to rank for them."""
+    def _ranking_inputs(self, among: DataFrame | None) -> DataFrame:
+        """The users with everything that the catalogue needs to rank for them, or at least for those ``among`` some."""
         return self.users
 
     @cached_property
-    def _audience(self) -> DataFrame:
-        return materialize(self._ranking_inputs()) if self.long_lived else self._ranking_inputs()
+    def _stored_audience(self) -> DataFrame:
+        return materialize(self._ranking_inputs(None))
+
+    def _audience(self, among: DataFrame | None) -> DataFrame:
+        return self._stored_audience if self.long_lived else self._ranking_inputs(among)
+
+    def get_ready(self) -> Catalogue:
+        """Prepare the catalogue before the first request has to wait for it; fail if the model cannot serve."""
+        self._require(*self.lacking)
+        return self._catalogue
 
     def _scored(self, pairs: DataFrame, users: DataFrame, movies: DataFrame, hot_users: HotKeys | None) -> DataFrame:
         """Join the parameters to the pairs and add the unclipped ``_score``, which is null for an unknown id."""
@@ -94,7 +108,7 @@ class Recommender(ABC):
 
     def top_movies(self, n: int = DEFAULT_LIST_LENGTH, among: DataFrame | None = None) -> DataFrame:
         """The ``n`` best ``movies`` and their ``scores`` for every user of the model, or for those ``among`` some."""
-        users = self._audience if among is None else self._audience.join(among, "user_id", "left_semi")
+        users = self._audience(None) if among is None else self._audience(among).join(among, "user_id", "left_semi")
         return self._catalogue.rank(users.withColumn("n", F.lit(n)))
 
     def unknown(self, users: DataFrame) -> DataFrame:
@@ -102,17 +116,17 @@ class Recommender(ABC):
         return lookup(users, self.users.select("user_id"), "user_id", "left_anti")
 
     def recommend(self, users: DataFrame, longest: int) -> DataFrame:
-        """``movies`` for distinct users who each want ``n`` of them, at most ``longest``, ``known`` or not."""
+        """``movies`` and ``scores`` for distinct users who each want ``n``, at most ``longest``, ``known`` or not."""
         users = users.select("user_id", "n")
-        personal = self._catalogue.rank(self._audience.join(users, "user_id"))
+        personal = self.get_ready().rank(self._audience(users).join(users, "user_id"))
         general = self.cold_start(self.unknown(users), longest)
-        return personal.selectExpr("user_id", "true AS known", "movies").union(
-            general.selectExpr("user_id", "false AS known", "movies")
-        )
+        lists = stack([personal.withColumn("known", F.lit(True)), general.withColumn("known", F.lit(False))])
+        return lists.select("user_id", "known", "movies", "scores")
 
-    def popular_list(self) -> Column:
-        """The popular movies, best first, as an array to use in any frame."""
-        return _as_list(self.popular, "movie_id")
+    def popular_list(self, column: str = "movie_id") -> Column:
+        """The popular movies, or their scores, best first, as an array to use in any frame."""
+        self._require("popular")
+        return _as_list(self.popular, column)
 
     def tables(self) -> dict[str, DataFrame]:
         """Everything besides the card that must be saved, by name."""
@@ -151,17 +165,29 @@ class SvdModel(Recommender):
 
 @dataclass(frozen=True)
 class Content:
-    """What a hybrid model knows besides its parameters: user profiles, movie features and who has seen what."""
+    """What a hybrid model knows besides its parameters: user profiles, movie features and who has seen what.
+
+    As long as the profiles are not stored, ``interactions`` are the rows that they come from.
+    """
 
     profiles: DataFrame
     features: DataFrame
     seen: DataFrame
+    interactions: DataFrame | None = None
 
     @classmethod
     def of(cls, interactions: DataFrame, seen: DataFrame | None = None) -> Content:
         """Derive all three from interactions, or the last from the rows ``seen`` if given."""
         history = with_both_ids(interactions if seen is None else seen).select(*PAIR)
-        return cls(user_profiles(interactions), movie_features(interactions), history)
+        return cls(user_profiles(interactions), movie_features(interactions), history, interactions)
+
+    def among(self, users: DataFrame) -> Content:
+        """The same for only some users, so that nobody else's rows are aggregated."""
+        asking = users.select("user_id").distinct()
+        seen = lookup(self.seen, asking, "user_id", "left_semi")
+        if self.interactions is None:
+            return Content(self.profiles, self.features, seen)
+        return Content(user_profiles(lookup(self.interactions, asking, "user_id", "left_semi")), self.features, seen)
 
     def stored(self) -> Content:
         """Compute profiles and features once, for work that reads them several times."""
@@ -193,6 +219,7 @@ class HybridModel(Recommender):
 
     @cached_property
     def _candidates(self) -> DataFrame:
+        self._require("movies", "profiles", "features", "seen")
         features = self.content.features.select("movie_id", "genres", "popularity", "vote_average")
         return materialize(self.movies.join(features, "movie_id").select("*", self._noise_key("movie_id")))
 
@@ -207,15 +234,17 @@ class HybridModel(Recommender):
         )
         return Catalogue(self._candidates, ranker, self.movies_per_block)
 
-    def _ranking_inputs(self) -> DataFrame:
+    def _ranking_inputs(self, among: DataFrame | None) -> DataFrame:
+        content = self.content if among is None else self.content.among(among)
         candidates = broadcast_if_small(self._candidates.select("movie_id"), self._catalogue.size)
-        seen = lookup(self.content.seen.where(F.lit(self.exclude_seen)), candidates, "movie_id", "left_semi")
+        seen = lookup(content.seen.where(F.lit(self.exclude_seen)), candidates, "movie_id", "left_semi")
         # A set of candidates cannot outgrow the catalogue, however many rows its user has.
         excluded = seen.groupBy("user_id").agg(F.collect_set("movie_id").alias("seen"))
-        described = self.users.join(self.content.profiles, "user_id", "left").join(excluded, "user_id", "left")
+        described = self.users.join(content.profiles, "user_id", "left").join(excluded, "user_id", "left")
         return described.select("*", self._noise_key("user_id"))
 
     def _scored(self, pairs: DataFrame, users: DataFrame, movies: DataFrame, hot_users: HotKeys | None) -> DataFrame:
+        self._require("profiles", "features")
         users = users.join(as_taste(self.content.profiles), "user_id", "left")
         movies = movies.join(as_traits(self.content.features), "movie_id", "left")
         scored = with_content_score(super()._scored(pairs, users, movies, hot_users))
@@ -233,7 +262,8 @@ class HybridModel(Recommender):
         return listed.selectExpr("user_id", "best.movie_id AS movies", "best.popularity AS scores")
 
     def tables(self) -> dict[str, DataFrame]:
-        return {**super().tables(), **vars(self.content), "seen": self.content.seen.distinct()}
+        described = {"profiles": self.content.profiles, "features": self.content.features}
+        return {**super().tables(), **described, "seen": self.content.seen.distinct()}
 
     def _counted(self) -> dict[str, DataFrame]:
         with_genres = self.content.profiles.where(F.isnotnull("favourites"))

@@ -34,19 +34,22 @@ class Registry:
     def _folder(self) -> str:
         return storage.join(self.models_folder, "_registry")
 
+    def _entries(self) -> list[str]:
+        return [name for name in storage.children(self.spark, self._folder) if name.endswith(".json")]
+
     def assign(self, version: str, stage: str) -> None:
         if stage not in STAGES:
             raise ValueError(f"Unknown stage {stage!r}; expected one of {STAGES}")
-        name = f"{len(storage.children(self.spark, self._folder)):08d}-{stage}.json"
+        name = f"{len(self._entries()):08d}-{stage}.json"
         entry = {"model_version": version, "stage": stage, "assigned_at": datetime.now(UTC)}
-        storage.write_json(self.spark, storage.join(self._folder, name), entry, overwrite=False)
+        storage.add_json(self.spark, storage.join(self._folder, name), entry)
 
     def history(self) -> list[dict[str, str]]:
         """Every assignment, newest first."""
-        names = reversed(storage.children(self.spark, self._folder))
+        names = reversed(self._entries())
         return [storage.read_json(self.spark, storage.join(self._folder, name)) for name in names]
 
     def holder(self, stage: str) -> str | None:
         """The version that was last given the stage."""
-        names = [name for name in storage.children(self.spark, self._folder) if name.endswith(f"-{stage}.json")]
+        names = [name for name in self._entries() if name.endswith(f"-{stage}.json")]
         return storage.read_json(self.spark, storage.join(self._folder, names[-1]))["model_version"] if names else None

@@ -1,8 +1,14 @@
-"""Answer validated requests from a model, and shape the answers as log records."""
+"""Answer validated requests from a model, and shape the answers as log records.
+
+An answer's ``response_seconds`` are measured: from when work on its batch of requests began until the task that made
+its list had it ready. That is what a caller of batch serving waits, so it takes seconds, not milliseconds.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import logging
+import time
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,31 +17,60 @@ from pyspark.sql import functions as F
 from matinee.functions.arms import assign_arm
 from matinee.functions.times import utc_date
 from matinee.models.recommenders import ModelCard, Recommender
-from matinee.operators.joins import hot_keys, lookup, stack
+from matinee.operators.joins import HotKeys, hot_keys, lookup, stack
+from matinee.operators.online_metrics import LATENCY_BUDGET_MS
 from matinee.operators.requests import MAX_LIST_LENGTH
 from matinee.runtime.concurrency import together
 from matinee.runtime.scratch import materialize
 
+log = logging.getLogger(__name__)
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 def _longest_wishes(requests: DataFrame) -> DataFrame:
     return requests.where("accepted").groupBy("user_id").agg(F.max("n").alias("n"))
 
 
-def _hand_out(requests: DataFrame, lists: DataFrame) -> DataFrame:
-    answered = lookup(requests, lists.select("user_id", "movies"), "user_id", hot=hot_keys(requests, "user_id"))
-    return answered.withColumn("recommendations", F.slice("movies", 1, F.col("n"))).drop("movies")
+def _timed_lists(
+    requests: DataFrame, make_lists: Callable[[], DataFrame], store: Store
+) -> tuple[DataFrame, bool, HotKeys]:
+    """Store the lists with their ``response_seconds``; also tells whether any is empty, and who asks very often."""
+
+    def make_and_time() -> tuple[DataFrame, bool]:
+        began_ms = time.time_ns() // 1_000_000
+        elapsed_ms = F.expr("bigint(java_method('java.lang.System', 'currentTimeMillis'))") - began_ms
+        lists = store(make_lists().withColumn("response_seconds", F.greatest(elapsed_ms, F.lit(0)) / 1000))
+        is_slow = 1000 * F.col("response_seconds") > LATENCY_BUDGET_MS
+        n_empty, n_slow = lists.agg(F.count_if(F.size("movies") == 0), F.count_if(is_slow)).first()
+        if n_slow:
+            log.warning("%d users waited longer than %d ms for their answers", n_slow, LATENCY_BUDGET_MS)
+        return lists, n_empty > 0
+
+    made, hot_users = together(requests.sparkSession, make_and_time, lambda: hot_keys(requests, "user_id"))
+    return *made, hot_users
 
 
-def answer(requests: DataFrame, model: Recommender) -> DataFrame:
-    """Add ``recommendations``, which are null for rejected requests. Popular movies stand in for an empty list.
+def _hand_out(requests: DataFrame, lists: DataFrame, hot_users: HotKeys) -> DataFrame:
+    answered = lookup(requests, lists.drop("known"), "user_id", hot=hot_users)
+    wanted = {name: F.slice(name, 1, F.col("n")) for name in ("movies", "scores")}
+    return answered.withColumns(wanted).withColumnRenamed("movies", "recommendations")
 
-    Each user is ranked once, for their longest request, however often they ask.
+
+def answer(requests: DataFrame, model: Recommender, store: Store = materialize) -> DataFrame:
+    """Add ``recommendations``, their ``scores`` and ``source``, and ``response_seconds``; null for rejected requests.
+
+    The source is 'model', 'cold_start' for an unknown user, or 'fallback' where popular movies stand in for an empty
+    list. Each user is ranked once, for their longest request, however often they ask.
     """
-    lists = materialize(model.recommend(_longest_wishes(requests), MAX_LIST_LENGTH))
-    is_empty = F.size("movies") == 0
-    if not lists.where(is_empty).isEmpty():
-        lists = lists.withColumn("movies", F.when(is_empty, model.popular_list()).otherwise(F.col("movies")))
-    return _hand_out(requests, lists)
+    ranking = partial(model.recommend, _longest_wishes(requests), MAX_LIST_LENGTH)
+    lists, any_is_empty, hot_users = _timed_lists(requests, ranking, store)
+    lists = lists.withColumn("source", F.when(F.col("known"), "model").otherwise("cold_start"))
+    if any_is_empty:
+        popular = {"movies": model.popular_list(), "scores": model.popular_list("score"), "source": F.lit("fallback")}
+        is_empty = F.size("movies") == 0
+        lists = lists.withColumns({name: F.when(is_empty, popular[name]).otherwise(F.col(name)) for name in popular})
+    return _hand_out(requests, lists, hot_users)
 
 
 def answer_by_arm(requests: DataFrame, models: Mapping[str, Recommender]) -> DataFrame:
@@ -43,8 +78,12 @@ def answer_by_arm(requests: DataFrame, models: Mapping[str, Recommender]) -> Dat
     arm = assign_arm("user_id") if len(models) > 1 else F.lit(next(iter(models)))
     routed = requests.where("accepted").withColumn("model", arm)
     wishes = _longest_wishes(routed)
-    rankings = (partial(model.recommend, wishes.where(arm == name), MAX_LIST_LENGTH) for name, model in models.items())
-    return _hand_out(routed, materialize(stack(together(requests.sparkSession, *rankings))))
+
+    def ranking() -> DataFrame:
+        return stack([model.recommend(wishes.where(arm == name), MAX_LIST_LENGTH) for name, model in models.items()])
+
+    lists, _, hot_users = _timed_lists(routed, ranking, materialize)
+    return _hand_out(routed, lists, hot_users)
 
 
 def prediction_records(answers: DataFrame, card: ModelCard, run_id: str) -> DataFrame:
@@ -60,7 +99,7 @@ def prediction_records(answers: DataFrame, card: ModelCard, run_id: str) -> Data
         "ts",
         "user_id",
         F.expr("transform(recommendations, movie -> struct(movie AS item_id, double(NULL) AS score)) AS topk"),
-        F.expr("int(NULL) AS latency_ms"),
+        F.expr("int(round(1000 * response_seconds)) AS latency_ms"),
         F.lit(card.model_version or "unknown").alias("model_version"),
         F.lit("unknown" if card.training_commit is None else card.training_commit).alias("pipeline_git_commit"),
         "dt",

@@ -7,11 +7,12 @@ of models has a ``model_version=<version>`` folder for each, so any number of th
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, fields
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -25,6 +26,7 @@ from matinee.operators.features import popular_movies
 from matinee.operators.interactions import rated_rows
 from matinee.operators.joins import lookup, stack
 from matinee.runtime import storage
+from matinee.runtime.concurrency import together
 from matinee.runtime.frames import local_frame, records
 from matinee.sources.interactions import read_interactions
 from matinee.sources.tables import read_or_empty, table_path
@@ -40,7 +42,7 @@ CARD_SCHEMA = (
 PART_SCHEMAS = {
     "users": "user_id string, bias double, factors array<double>",
     "movies": "movie_id string, bias double, factors array<double>",
-    "popular": "rank int, movie_id string",
+    "popular": "rank int, movie_id string, score double",
     "profiles": (
         "user_id string, quality_pref double, popularity_pref double, "
         "favourites array<struct<genre string, weight double>>"
@@ -52,10 +54,13 @@ PART_SCHEMAS = {
 MODEL_CARD = "_model_card.json"
 BYTES_PER_MIB = 1 << 20
 
+_EMPTY_PARTS = "_empty_parts.json"
+_VERSION_PREFIX = "model_version="
+
 
 def version_path(models_folder: str, version: str) -> str:
     """The folder of one version in a collection of models."""
-    return storage.join(models_folder, f"model_version={version}")
+    return storage.join(models_folder, f"{_VERSION_PREFIX}{version}")
 
 
 def _card(row: Mapping[str, Any]) -> ModelCard:
@@ -67,14 +72,31 @@ def _parts(cards: DataFrame, tables: Mapping[str, DataFrame], *keys: str) -> Dat
     return stack([table.withColumn("part", F.lit(name)) for name, table in parts.items()])
 
 
+def _without_folder(spark: SparkSession, path: str, parts: Iterable[str]) -> list[str]:
+    return [name for name in parts if not storage.exists(spark, storage.join(path, f"part={name}"))]
+
+
+def _lacking(spark: SparkSession, path: str, parts: Iterable[str]) -> tuple[str, ...]:
+    record = storage.join(path, _EMPTY_PARTS)
+    empty = storage.read_json(spark, record) if storage.exists(spark, record) else []
+    return tuple(name for name in _without_folder(spark, path, parts) if name not in empty)
+
+
 def save_model(model: Recommender, path: str) -> None:
     """Write a model's card and tables in one job, replacing whatever model is at ``path``."""
-    card = local_frame(model.users.sparkSession, [vars(model.card)], CARD_SCHEMA)
-    _parts(card, model.tables()).write.mode("overwrite").partitionBy("part").parquet(path)
+    spark = model.users.sparkSession
+    tables = {name: table for name, table in model.tables().items() if name not in model.lacking}
+    card = local_frame(spark, [vars(model.card)], CARD_SCHEMA)
+    _parts(card, tables).write.mode("overwrite").partitionBy("part").parquet(path)
+    # An empty table leaves no folder, and must not be mistaken for one that is missing.
+    storage.write_json(spark, storage.join(path, _EMPTY_PARTS), _without_folder(spark, path, tables))
 
 
 def load_model(spark: SparkSession, path: str) -> Recommender:
-    """Read a saved model. Only its card is fetched; the tables stay where they are."""
+    """Read a saved model. Only its card is fetched; the tables stay where they are.
+
+    A model of which only the parameters were saved, or which has lost a table, loads but refuses to serve.
+    """
     card_path = storage.join(path, "part=card")
     storage.require(spark, card_path, "saved model")
     (row,) = records(spark.read.schema(f"card struct<{CARD_SCHEMA}>").parquet(card_path))
@@ -83,12 +105,17 @@ def load_model(spark: SparkSession, path: str) -> Recommender:
     def read(*names: str) -> dict[str, DataFrame]:
         return {name: read_or_empty(spark, storage.join(path, f"part={name}"), PART_SCHEMAS[name]) for name in names}
 
-    common = {"card": card, **read("users", "movies", "popular")}
+    common = read("users", "movies", "popular")
     if card.model_type == "svd":
-        return SvdModel(**common)
+        return SvdModel(card=card, lacking=_lacking(spark, path, common), **common)
     weight = card.hyperparams.get("content_weight")
-    content = Content(**read("profiles", "features", "seen"))
-    return HybridModel(**common, content=content, content_weight=CONTENT_WEIGHT if weight is None else weight)
+    return HybridModel(
+        card=card,
+        lacking=_lacking(spark, path, PART_SCHEMAS),
+        content=Content(**read("profiles", "features", "seen")),
+        content_weight=CONTENT_WEIGHT if weight is None else weight,
+        **common,
+    )
 
 
 def verify_model(spark: SparkSession, path: str) -> bool:
@@ -103,36 +130,47 @@ def verify_model(spark: SparkSession, path: str) -> bool:
     return {"users", "movies"} <= readable
 
 
+def _checked_versions(spark: SparkSession, models_folder: str) -> DataFrame:
+    def check(name: str) -> dict[str, Any]:
+        path = storage.join(models_folder, name)
+        return {
+            "model_version": unquote(name.removeprefix(_VERSION_PREFIX)),
+            "is_valid": verify_model(spark, path),
+            "size_mib": storage.size_bytes(spark, path) / BYTES_PER_MIB,
+        }
+
+    checks = (partial(check, name) for name in storage.matching(spark, models_folder, _VERSION_PREFIX))
+    return local_frame(spark, together(spark, *checks), "model_version string, is_valid boolean, size_mib double")
+
+
 def inspect_models(spark: SparkSession, models_folder: str) -> DataFrame:
-    """One row per saved model: its card's main fields, sizes, checksums of its parameters and whether it is usable."""
+    """One row per saved model: its card's main fields, sizes, checksums of its parameters and whether it is usable.
+
+    Each is loaded and verified on its own, so a damaged one is invalid and described as far as it can be read.
+    """
+    storage.require(spark, models_folder, "collection of models")
     schema = f"model_version string, part string, card struct<{CARD_SCHEMA}>, bias double, factors array<double>"
     magnitude = F.aggregate("factors", F.lit(0.0), lambda total, factor: total + or_zero(F.abs(finite(factor))))
-    per_file = (
+    totals = {
+        "n_users": F.count_if(F.col("part") == "users"),
+        "n_movies": F.count_if(F.col("part") == "movies"),
+        "bias_abs_sum": F.sum(F.abs(finite("bias"))),
+        "factor_abs_sum": F.sum(magnitude),
+    }
+    per_model = (
         spark.read.schema(schema)
+        .option("ignoreCorruptFiles", True)
         .parquet(models_folder, pathGlobFilter="*.parquet")
-        .select("*", "_metadata.file_name", "_metadata.file_size", magnitude.alias("magnitude"))
-        .groupBy("model_version", "part", "file_name", "file_size")
-        .agg(
-            F.first("card", ignorenulls=True).alias("card"),
-            F.count_if(F.col("part") == "users").alias("n_users"),
-            F.count_if(F.col("part") == "movies").alias("n_movies"),
-            F.sum(F.abs(finite("bias"))).alias("bias_abs_sum"),
-            F.sum("magnitude").alias("factor_abs_sum"),
-        )
-    )
-    totals = ["n_users", "n_movies", "bias_abs_sum", "factor_abs_sum"]
-    per_model = per_file.groupBy("model_version").agg(
-        F.first("card", ignorenulls=True).alias("card"),
-        *(or_zero(F.sum(name)).alias(name) for name in totals),
-        (F.sum("file_size") / BYTES_PER_MIB).alias("size_mib"),
+        .groupBy("model_version")
+        .agg(F.first("card", ignorenulls=True).alias("card"), *(total.alias(name) for name, total in totals.items()))
     )
-    return per_model.selectExpr(
+    return lookup(_checked_versions(spark, models_folder), per_model, "model_version").select(
         "model_version",
         "card.model_type",
         "card.hyperparams.n_factors",
         "card.hyperparams.regularization",
-        *totals,
-        "card IS NOT NULL AND n_users > 0 AND n_movies > 0 AS is_valid",
+        *(or_zero(name).alias(name) for name in totals),
+        "is_valid",
         "size_mib",
     )
 
@@ -171,7 +209,7 @@ class Releases:
 
     @cached_property
     def _popular(self) -> DataFrame:
-        return popular_movies(rated_rows(self._interactions)).select("rank", "movie_id")
+        return popular_movies(rated_rows(self._interactions)).select("rank", "movie_id", "score")
 
     def load(self, version: str) -> Recommender:
         of_version = F.col("model_version") == version

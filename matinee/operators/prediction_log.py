@@ -48,6 +48,28 @@ def latency_summary(lines: DataFrame, budget_ms: int = LATENCY_BUDGET_MS) -> Dat
     )
 
 
+def response_times(prediction_lines: DataFrame, ab_lines: DataFrame, budget_ms: int = LATENCY_BUDGET_MS) -> DataFrame:
+    """Requests, items and exact latency statistics per log and ``model``, which is a version or an experiment arm."""
+    by_version = parse_records(prediction_lines, "model_version", "topk", "latency_ms").select(
+        "log_name", _version().alias("model"), F.array_size("topk").alias("items"), F.expr("double(latency_ms) AS ms")
+    )
+    by_arm = parse_records(ab_lines, "model", "success", "n_returned", "response_time_ms").where(F.isnotnull("success"))
+    answers = by_version.union(by_arm.select("log_name", "model", "n_returned", "response_time_ms"))
+    histogram = answers.groupBy("log_name", "model", "ms").agg(F.count("*").alias("n"), F.sum("items").alias("items"))
+    ms, n = F.col("ms"), F.col("n")
+    timed = F.sum(F.when(ms.isNotNull(), n).otherwise(0))
+    return histogram.groupBy("log_name", "model").agg(
+        F.sum(n).alias("requests"),
+        timed.alias("timed_requests"),
+        F.sum("items").alias("items"),
+        F.min(ms).alias("min_ms"),
+        F.try_divide(F.sum(ms * n), timed).alias("mean_ms"),
+        F.percentile(ms, 0.95, n).alias("p95_ms"),
+        F.max(ms).alias("max_ms"),
+        F.sum(F.when(ms > budget_ms, n).otherwise(0)).alias("slow_requests"),
+    )
+
+
 def recommendation_diversity(lines: DataFrame) -> DataFrame:
     """How many different movies each model version recommended, and all versions together."""
     per_movie = materialize(

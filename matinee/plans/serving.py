@@ -42,6 +42,16 @@ def ab_recommend(
     )
 
 
+def serving_latency_report(
+    spark: SparkSession, data_dir: str, version_a: str = HYBRID_VERSION, version_b: str = CHALLENGER_VERSION
+) -> DataFrame:
+    """Answer the waiting requests from one model and by experiment arm, and report the response times that they log."""
+    requests_path, logs_folder = table_path(data_dir, "serve_requests"), new_folder(spark, "logs")
+    serving.recommend(spark, requests_path, data_dir, logs_folder, version=version_a)
+    serving.recommend_by_arm(spark, requests_path, data_dir, version_a, version_b, logs_folder)
+    return serving.report_latency(spark, logs_folder)
+
+
 def trace_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every served request with its log file, model version, training commit and training window."""
     return serving.trace(spark, table_path(data_dir, "service_logs"), data_dir).requests

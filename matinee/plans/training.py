@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from matinee.jobs import drift, releases, training
 from matinee.models import hybrid, neural, store, svd
 from matinee.models.hybrid import HybridSettings
+from matinee.models.ranking import ranked_rows
 from matinee.models.registry import Registry, version_for
 from matinee.operators import splits
 from matinee.operators.drift import row_counts
@@ -22,9 +23,6 @@ from matinee.runtime.frames import local_frame
 from matinee.runtime.scratch import new_folder
 from matinee.sources.tables import table_path
 
-# Merging after every epoch gives each one a validation error.
-LEARNING_CURVE_SETTINGS = HybridSettings(n_merges=50, factor_deviation=0.2)
-
 _TEST_ROW = ("row_no", "user_id", "movie_id", "rating")
 
 
@@ -36,16 +34,15 @@ def fit_svd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_hybrid(spark: SparkSession, data_dir: str, settings: HybridSettings = HybridSettings()) -> DataFrame:
-    """Fit the hybrid model on the older rated rows, and predict the newest ones."""
+    """Fit and save the hybrid model on the older rated rows, and predict the newest ones."""
     labelled = splits.split_with_validation(inputs.rated(spark, data_dir))
     model = hybrid.fit_hybrid(labelled.where(F.col("split") != "test"), settings).model
+    store.save_model(model, new_folder(spark, "model"))
     test = splits.rows_of(labelled, "test").select(*_TEST_ROW)
     return model.predict(test, hot_users=hot_keys(test, "user_id"))
 
 
-def fit_hybrid_epochs(
-    spark: SparkSession, data_dir: str, settings: HybridSettings = LEARNING_CURVE_SETTINGS
-) -> DataFrame:
+def fit_hybrid_epochs(spark: SparkSession, data_dir: str, settings: HybridSettings = HybridSettings()) -> DataFrame:
     """Fit and save the hybrid model; returns its training and validation error after every epoch."""
     labelled = splits.split_with_validation(inputs.rated(spark, data_dir))
     fit = hybrid.fit_hybrid(labelled.where(F.col("split") != "test"), settings)
@@ -135,8 +132,27 @@ def training_manifest(spark: SparkSession, data_dir: str, run_time: datetime = i
     return local_frame(spark, [storage.read_json(spark, path)], schema)
 
 
-def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save every released model under its version, then describe and check each from its saved files."""
+def _saved_releases(spark: SparkSession, data_dir: str) -> str:
     models_folder = storage.join(new_folder(spark, "models"), "versions")
     store.Releases(spark, data_dir).save_all(models_folder)
-    return store.inspect_models(spark, models_folder)
+    return models_folder
+
+
+def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save every released model under its version, then load, check and describe each from its saved files."""
+    return store.inspect_models(spark, _saved_releases(spark, data_dir))
+
+
+def promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the release commands to a new registry: each one's outcome, and who holds each stage after it."""
+    commands_path = table_path(data_dir, "release_commands")
+    return releases.apply_release_commands(spark, commands_path, _saved_releases(spark, data_dir))
+
+
+def train_and_serve(spark: SparkSession, data_dir: str, run_time: datetime = inputs.RETRAINING_TIME) -> DataFrame:
+    """Train and save the hybrid model, and list the movies that the reloaded model gives each waiting request."""
+    data_path, requests_path = table_path(data_dir, "interactions"), table_path(data_dir, "serve_requests")
+    models_folder, logs_folder = new_folder(spark, "models"), new_folder(spark, "logs")
+    answers = releases.train_and_serve(spark, data_path, models_folder, requests_path, logs_folder, run_time=run_time)
+    lists = answers.where("accepted").withColumnRenamed("recommendations", "movies")
+    return ranked_rows(lists, ["request_no", "user_id", "source"])

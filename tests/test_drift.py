@@ -63,3 +63,21 @@ def test_a_report_becomes_dated_gauges_once(spark, tmp_path):
         gauges = jobs.publish_drift(spark, report_path, metrics, date(2025, 4, day))
     assert (gauges["data_drift_detected"], gauges["data_drift_rating_mean_shift_pct"]) == (1, 150)
     assert MetricStore(spark, metrics).gauges().count() == 2 * 22
+
+
+def test_baseline_statistics_by_hand(spark, tmp_path):
+    rows = ratings(spark, [("u", "a", 1), ("u", "b", 2), ("u", "a", 4.5), ("v", "a", 4.5)])
+    found = {(row["section"], row["name"]): row["value"] for row in jobs.save_baseline(rows, str(tmp_path))}
+    expected = {
+        ("size", "rows"): 4,
+        ("size", "sparsity"): 0,
+        (drift.RATING, "mean"): 3,
+        (drift.RATING, "std"): (9.5 / 3) ** 0.5,
+        (drift.RATING, "median"): 3.25,
+        (drift.RATING, "p25"): 1.75,
+        (drift.USER_ACTIVITY, "p90"): 2.8,
+        (drift.MOVIE_POPULARITY, "std"): 2**0.5,
+        ("rating_histogram", "4"): 2,
+        ("top_movie", "a"): 3,
+    }
+    assert {key: found[key] for key in expected} == pytest.approx(expected)

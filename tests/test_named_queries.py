@@ -108,11 +108,38 @@ STATEMENTS = {
 UNSCALABLE_STEPS = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Window.*\n.*Sort.*\n.*Single")
 
 
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """The physical plan of every frame that is written, stored or fetched during a test."""
+    found, frame_type = [], type(spark.range(0))
+
+    def noting(action):
+        def noted(frame, *arguments, **options):
+            found.append(frame._jdf.queryExecution().executedPlan().toString())
+            return action(frame, *arguments, **options)
+
+        return noted
+
+    for name in ("checkpoint", "collect", "toArrow"):
+        monkeypatch.setattr(frame_type, name, noting(getattr(frame_type, name)))
+    monkeypatch.setattr(frame_type, "write", property(noting(frame_type.write.fget)))
+    return found
+
+
+def test_the_plan_check_sees_the_steps_before_a_job_writes_its_table(spark, tiny_dir, plans):
+    layers.build_silver(spark, tiny_dir)
+    assert any("watch_events" in plan and "HashAggregate" in plan for plan in plans)
+
+
+def test_the_watch_through_report_decodes_each_table_once(spark, tiny_dir, plans):
+    watch_through.watch_through_report(spark, tiny_dir)
+    assert len(re.findall(r"FileScan parquet \[\w", "".join(plans))) == 2
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query, capsys):
-    result = query(spark, data_dir)
-    result.explain()
-    assert not UNSCALABLE_STEPS.search(capsys.readouterr().out)
+def test_query_matches_its_sql(spark, data_dir, query, plans):
+    result = query(spark, data_dir).toArrow()
+    assert not any(map(UNSCALABLE_STEPS.search, plans))
     expected = run_sql(STATEMENTS[query], data_dir)
     assert len(expected)
     assert_same_rows(result, expected)

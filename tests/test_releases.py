@@ -11,6 +11,7 @@ from pathlib import Path
 import pytest
 
 from matinee.jobs import releases, serving, training
+from matinee.jobs.layers import read_silver
 from matinee.models import store
 from matinee.models.hybrid import HybridSettings
 from matinee.models.ranking import ranked_rows
@@ -20,6 +21,7 @@ from matinee.models.svd import SvdSettings
 from matinee.operators.requests import REQUEST_SCHEMA
 from matinee.plans import training as training_queries
 from matinee.plans.inputs import CHALLENGER_VERSION
+from matinee.sources.replaced_table import replace_table
 from tests.builders import RATINGS_SCHEMA, at, only_row, planted_ratings, rows_of, write_bronze, write_file
 from tests.comparison import assert_same_rows, run_sql
 from tests.models import hybrid_model, random_parameters, svd_model
@@ -64,6 +66,50 @@ def test_released_models_survive_saving_with_every_value(spark, data_dir, tmp_pa
     assert_same_rows(store.inspect_models(spark, folder).where("size_mib > 0").select(expected.column_names), expected)
 
 
+def test_a_damaged_model_is_invalid_beside_valid_ones_and_gets_no_stage(spark, tmp_path):
+    models = str(tmp_path / "models")
+    for version in ("old", "new", "damaged"):
+        store.save_model(svd_model(spark, USERS, MOVIES), store.version_path(models, version))
+    # A deliberately corrupt file, made up for this test.
+    Path(store.version_path(models, "damaged"), "part=users", "extra.parquet").write_bytes(b"not Parquet")
+    inspected = rows_of(store.inspect_models(spark, models), "model_version", "n_users", "is_valid")
+    assert inspected == [("damaged", 5, False), ("new", 5, True), ("old", 5, True)]
+
+    cases = [
+        ("default", "new", "applied", 5, 12, None, None, "new"),
+        ("default", "damaged", "invalid_model", 5, 12, None, None, "new"),
+        ("Stable", "old", "bad_stage", None, None, None, None, "new"),
+        (None, None, "bad_stage", None, None, None, None, "new"),
+        ("stable", "old ", "unknown_version", None, None, None, None, "new"),
+        ("stable", "new", "applied", 5, 12, None, "new", "new"),
+        ("default", "old", "applied", 5, 12, None, "new", "old"),
+    ]
+    expected = [(number, *case) for number, case in enumerate(cases)]
+    commands = write_file(tmp_path / "commands.parquet", releases.COMMAND_SCHEMA, expected[::-1])
+    assert rows_of(releases.apply_release_commands(spark, commands, models)) == expected
+    assert [entry["model_version"] for entry in Registry(spark, models).history()] == ["old", "new", "new"]
+
+
+def test_a_model_that_lacks_a_table_refuses_to_serve(spark, data_dir, tmp_path):
+    models = str(tmp_path / "models")
+    store.Releases(spark, data_dir).save_all(models)
+    requests = write_file(tmp_path / "requests.parquet", REQUEST_SCHEMA, [(1, at(), "1", None)])
+    with pytest.raises(ValueError, match="lacks.*features"):
+        serving.recommend(spark, requests, models, str(tmp_path / "logs"), version=CHALLENGER_VERSION)
+    with pytest.raises(ValueError, match="lacks.*features"):
+        store.open_models(spark, models).load(CHALLENGER_VERSION).top_movies()
+
+
+def test_a_rejected_model_leaves_the_baseline_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "verify_model", lambda *_: False)
+    rows = [(number, *triple) for number, triple in enumerate(planted_ratings(30))]
+    paths = [write_file(tmp_path / "rows.parquet", RATINGS_SCHEMA, rows)]
+    paths += [str(tmp_path / name) for name in ("model", "baseline", "reports")]
+    with pytest.raises(RuntimeError, match="verification"):
+        training.train(spark, *paths, model_type="svd")
+    assert not (tmp_path / "baseline").exists()
+
+
 def test_a_training_run_checks_drift_once_it_has_a_baseline(spark, tmp_path):
     rows = [
         (number, *triple) for number, triple in enumerate([*planted_ratings(1000), (None, "m1", 3), ("1", "m1", 9)])
@@ -107,14 +153,14 @@ def test_retraining_releases_only_verified_models_and_every_answer_traces_back(s
     assert (second["silver_refreshed"], second["replaces"]) == (False, first["model_version"])
     assert second["quality"] == first["quality"]
 
-    before = rows_of(spark.read.parquet(silver))
-    failing_write = spark.range(1).selectExpr("string(raise_error('disk full')) AS user_id").write.mode("overwrite")
+    before = rows_of(read_silver(spark, silver))
+    failing_rows = spark.range(1).selectExpr("string(raise_error('disk full')) AS user_id")
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="verification"):
-        patch.setattr(releases, "build_silver", lambda *paths: failing_write.parquet(silver))
+        patch.setattr(releases, "build_silver", lambda *paths: replace_table(failing_rows, silver))
         patch.setattr(releases, "train", lambda *paths, **options: second)
         retrain(12)
     assert registry.holder("default") == second["model_version"]
-    assert rows_of(spark.read.parquet(silver)) == before
+    assert rows_of(read_silver(spark, silver)) == before != []
 
     releases.promote(spark, models, first["model_version"], stage="default")
     assert [entry["stage"] for entry in registry.history()] == ["default", *["default", "candidate"] * 2]

@@ -1,16 +1,21 @@
 from __future__ import annotations
 
 import json
+import time
+from dataclasses import replace
 
 import pytest
 
 from matinee.jobs import serving
-from matinee.models.store import save_model, version_path
-from matinee.operators import prediction_log, tracking
+from matinee.models.recommenders import Content
+from matinee.models.store import CARD_SCHEMA, save_model, version_path
+from matinee.operators import experiments, online_metrics, prediction_log, tracking
+from matinee.operators.interactions import conform
 from matinee.operators.joins import stack
 from matinee.operators.requests import REQUEST_SCHEMA, validate_requests
-from matinee.sources.logs import read_log
-from tests.builders import at, frame, log_lines, only_row, rows_of, write_file
+from matinee.runtime.frames import records
+from matinee.sources.logs import ARCHIVE_SCHEMA, read_log
+from tests.builders import RATINGS_SCHEMA, at, frame, log_lines, only_row, rows_of, write_file
 from tests.models import hybrid_model, random_parameters, svd_model
 
 MOVIES = random_parameters("m", 15, seed=2)
@@ -141,3 +146,44 @@ def test_the_approximate_summary_is_close_to_the_exact_one(spark):
     assert summary["requests"] == 90_000
     assert (summary["approx_users"], summary["approx_movies"]) == pytest.approx((60_001, 4000), rel=0.03)
     assert summary["approx_p95_ms"] == pytest.approx(85_500, abs=90)
+
+
+def test_an_explanation_by_hand(spark):
+    schema = f"{RATINGS_SCHEMA}, genres string, vote_average double, popularity double"
+    history = conform(frame(spark, schema, [(1, "u", "seen", 4, "A, B", 8, 0), (2, "v", "new", 4, "C, B", 7, 0)]))
+    model = replace(hybrid_model(spark, [("u", 0.25, [1.0])], [("new", -0.5, [0.5])]), content=Content.of(history))
+    explained = model.explain(frame(spark, "user_id string, movie_id string", [("u", "new")]))
+    content_score = 2 * 0.5 + 0.5 * (1 - 1 / 5)
+    assert rows_of(explained, "predicted", "matching_genres") == [(pytest.approx(3.25 + content_score / 4), ["B"])]
+
+
+def test_a_request_is_traced_by_its_first_record_in_the_first_file(spark):
+    places = [(1, "day2", 10), (9, "day1", 20), (5, "day1", 30)]
+    lines = [(line, "prediction", file, json.dumps({"request_id": "r", "latency_ms": ms})) for line, file, ms in places]
+    traced = prediction_log.trace_requests(frame(spark, ARCHIVE_SCHEMA, lines), frame(spark, CARD_SCHEMA, []))
+    assert rows_of(traced, "log_file", "latency_ms", "card_found") == [("day1", 30, False)]
+
+
+def test_only_the_users_who_ask_are_profiled(spark):
+    content = hybrid_model(spark, random_parameters("", 5, seed=1), MOVIES).content
+    narrowed = content.among(frame(spark, "user_id string", [("3",), ("3",), ("stranger",)]))
+    assert rows_of(narrowed.profiles) == rows_of(content.profiles.where("user_id = '3'"))
+    assert set(rows_of(narrowed.seen, "user_id")) == {("3",)}
+
+
+def test_logs_carry_measured_times_that_the_reports_can_read(spark, tmp_path, caplog, monkeypatch):
+    monkeypatch.setattr("matinee.models.serving.LATENCY_BUDGET_MS", 0)
+    models, logs = str(tmp_path / "models"), str(tmp_path / "logs")
+    save_model(hybrid_model(spark, random_parameters("", 8, seed=1), MOVIES), version_path(models, "v1"))
+    requests = request_file(tmp_path, *((str(user), [("n", "2")]) for user in range(21)))
+    began = time.monotonic()
+    serving.recommend(spark, requests, models, logs, version="v1")
+    serving.recommend_by_arm(spark, requests, models, "v1", "v1", logs)
+    elapsed_ms = 1000 * (time.monotonic() - began)
+
+    report = records(serving.report_latency(spark, logs))
+    assert sum(row["timed_requests"] for row in report) == sum(row["items"] for row in report) / 2 == 40
+    assert all(0 < row["min_ms"] <= row["mean_ms"] <= row["max_ms"] < elapsed_ms for row in report)
+    assert only_row(prediction_log.latency_summary(read_log(spark, f"{logs}/prediction", "prediction")))["mean_ms"] > 0
+    assert experiments.latency_t_test(online_metrics.arm_latencies(read_log(spark, f"{logs}/ab", "ab"))).count() == 1
+    assert "20 users waited longer" in caplog.text

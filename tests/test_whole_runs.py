@@ -10,6 +10,7 @@ from matinee.plans.experiments_sql import ASSIGNMENT_AUDIT, CLICK_THROUGH, ONLIN
 from matinee.plans.features_sql import POPULAR_MOVIES, by_time
 from matinee.plans.inputs import SVD_VERSION
 from matinee.plans.layers_sql import SILVER
+from matinee.plans.serving_sql import VALIDATED_REQUESTS
 from tests.builders import only_row, rows_of
 from tests.comparison import run_sql
 
@@ -78,3 +79,15 @@ def test_the_approximate_summary_of_each_log_file(spark, data_dir):
     for found, file in zip(rows_of(serving.approx_serving_summary(spark, data_dir)), exact, strict=True):
         assert (*found[:2], found[4]) == (file["log_file"], file["requests"], file["p95"])
         assert found[2:4] == pytest.approx((file["users"], file["movies"]), rel=0.02)
+
+
+def test_a_freshly_trained_model_answers_every_accepted_request(spark, tiny_dir):
+    listed = rows_of(training.train_and_serve(spark, tiny_dir))
+    fitting = run_sql(f"SELECT user_id, movie_id FROM ({by_time(RATED)}) WHERE place <= n_train * 4 // 5", tiny_dir)
+    users, movies = (column.to_pylist() for column in fitting.columns)
+    for request in run_sql(f"FROM ({VALIDATED_REQUESTS}) WHERE accepted", tiny_dir).to_pylist():
+        _, _, sources, ranks, given, scores = zip(*(row for row in listed if row[0] == request["request_no"]))
+        candidates = set(movies) - {movie for user, movie in zip(users, movies) if user == request["user_id"]}
+        assert set(sources) == {"model" if request["user_id"] in users else "cold_start"}
+        assert ranks == tuple(range(1, min(request["n"], len(candidates)) + 1))
+        assert set(given) <= candidates and list(scores) == sorted(scores, reverse=True)
