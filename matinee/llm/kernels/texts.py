@@ -21,10 +21,14 @@ def slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in non-empty batches of about ``size`` bytes of one column. A longer value is never cut."""
-    for batch in batches:
-        weights = numbers(pc.binary_length(batch[column]).fill_null(0)).astype(np.int64) + _ROW_OVERHEAD_BYTES
-        for start, end in pairwise(run_bounds(offsets_of(weights)[:-1] // size)):
+    for batch in filter(len, batches):
+        lengths = numbers(pc.binary_length(batch[column]).fill_null(0)).astype(np.int64)
+        offsets = offsets_of(lengths + _ROW_OVERHEAD_BYTES)
+        n_slices = max(1, round(offsets[-1] / size))
+        for start, end in pairwise(run_bounds(offsets[:-1] * n_slices // offsets[-1])):
             yield batch.slice(start, end - start)
+        # Workers are reused, and Arrow would keep the most memory that any task has needed.
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -18,8 +18,21 @@ from matinee.sources.tables import read_for_parsing, table_path
 DOCUMENT_SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 TOKENIZER_FILE = "word_bpe_49k.json"
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python a few MB at a time, unless a size was chosen for it.
+
+    Spark's default suits short rows. With whole documents it fills batches of 64 MB, and each task holds several
+    copies of one outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_small_batches(spark)
     return read_for_parsing(spark, table_path(data_dir, "documents"), DOCUMENT_SCHEMA)
 
 
@@ -38,6 +51,7 @@ def with_current_length(documents: DataFrame) -> DataFrame:
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article on each web page."""
+    use_small_batches(spark)
     pages = read_for_parsing(spark, table_path(data_dir, "pages"), "page_id long, url string, html string")
     return extract_main_text(pages)
 
