@@ -19,7 +19,13 @@ from matinee.llm import bpe
 from matinee.llm.line_dedup import drop_boilerplate_lines
 from matinee.llm.packing import pack
 from matinee.llm.quality_classifier import drop_low_quality
-from matinee.llm.queries import production_tokenizer, read_documents, read_trusted_ids, with_current_length
+from matinee.llm.queries import (
+    production_tokenizer,
+    read_documents,
+    read_trusted_ids,
+    use_small_batches,
+    with_current_length,
+)
 from matinee.llm.secret_scan import fit_scanner, redact_secrets
 from matinee.llm.simhash import SimHashSettings, drop_near_duplicates
 from matinee.runtime import storage
@@ -29,29 +35,34 @@ from matinee.runtime.session import get_session
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def _documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    use_small_batches(spark)
+    return docs.select(COLUMNS)
+
+
 def keep_fluent_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without words, and those that a model of the well-labelled ones finds too perplexing."""
-    return drop_low_quality(docs.select(COLUMNS), read_trusted_ids(spark, sf_dir))
+    return drop_low_quality(_documents(spark, docs), read_trusted_ids(spark, sf_dir))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that a source repeats on many of its pages. Every document stays, even if nothing is left."""
-    return with_current_length(drop_boilerplate_lines(docs.select(COLUMNS))).select(COLUMNS)
+    return with_current_length(drop_boilerplate_lines(_documents(spark, docs))).select(COLUMNS)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    return drop_near_duplicates(docs.select(COLUMNS), SimHashSettings(shingle_words=3, max_distance=3))
+    return drop_near_duplicates(_documents(spark, docs), SimHashSettings(shingle_words=3, max_distance=3))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a placeholder. Every document stays."""
-    return with_current_length(redact_secrets(docs.select(COLUMNS), fit_scanner(docs)))
+    return with_current_length(redact_secrets(_documents(spark, docs), fit_scanner(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and cut them into sequences: a row per piece, with its ids and their checksum."""
-    pieces = pack(bpe.encode(docs, production_tokenizer()))
+    pieces = pack(bpe.encode(_documents(spark, docs), production_tokenizer()))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
