@@ -120,7 +120,10 @@ class TokenAutomaton:
         last_tokens = np.zeros(len(data), np.int64)
         ends_token = np.zeros(len(data), bool)
         is_short = ends - starts <= _LOCKSTEP_BYTES
-        self._walk_together(symbols, starts[is_short], ends[is_short], last_tokens, ends_token)
+        # Words that begin alike look up the same table entries, which is much faster when they do so in a row.
+        beginnings = np.ndarray(len(data), ">u8", np.pad(data.astype(np.uint8), (0, 8)), strides=(1,))[starts[is_short]]
+        short = np.flatnonzero(is_short)[np.argsort(beginnings.astype(np.uint64))]
+        self._walk_together(symbols, starts[short], ends[short], last_tokens, ends_token)
         for start, end in zip(starts[~is_short], ends[~is_short]):
             self._walk_alone(*(memoryview(array[start:end]) for array in (symbols, last_tokens, ends_token)))
         return last_tokens[ends_token], segment_sums(ends_token, offsets)
