@@ -24,6 +24,7 @@ from matinee.models.recommenders import ModelCard, SvdModel
 from matinee.operators import features
 from matinee.operators.joins import broadcast_if_small, lookup
 from matinee.operators.ordering import with_position
+from matinee.runtime.concurrency import task_count
 from matinee.runtime.scratch import materialize
 
 SPECTRUM_SCHEMA = "component int, singular_value double, energy_share double, n_users bigint, n_movies bigint"
@@ -129,6 +130,7 @@ def _sparse_rows(residuals: DataFrame, long_key: str, numbered: DataFrame) -> Da
     """One row per id of the longer side. Cells are distinct, so a row is at most as long as the shorter side."""
     return materialize(
         lookup(residuals, numbered, numbered.columns[0], "inner")
+        .repartition(task_count(residuals.sparkSession), long_key)
         .groupBy(long_key)
         .agg(
             F.sort_array(F.collect_list(F.struct("index", "residual"))).alias("cells"),
