@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.joins import lookup
 from matinee.runtime.scratch import materialize
 
+_LINKS_PER_TASK = 100_000
+_FEWEST_TASKS = 4
+
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
     """For each linked ``node``, the ``root`` that comes first among itself and its neighbours in a hashed order."""
@@ -16,10 +21,10 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("root", F.xxhash64("root", F.lit(seed))).alias("root"))
 
 
-def _renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+def _renamed(rows: DataFrame, column: str, roots: DataFrame, n_tasks: int) -> DataFrame:
     """Replace the nodes in a column by their roots, where they have one."""
     found = lookup(rows, roots.toDF(column, "_renamed"), column)
-    return found.withColumn(column, F.coalesce("_renamed", column)).drop("_renamed")
+    return found.withColumn(column, F.coalesce("_renamed", column)).drop("_renamed").coalesce(n_tasks)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -30,13 +35,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     chain takes a logarithmic number of steps, and no step gathers a node's neighbours in one place.
     """
     links = materialize(links.select("a", "b"))
-    steps: list[DataFrame] = []
-    while not steps or not links.isEmpty():
-        leaders = materialize(_leaders(links, seed=len(steps)))
-        contracted = _renamed(_renamed(links, "a", leaders), "b", leaders).where(F.col("a") != F.col("b"))
-        links = materialize(contracted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        steps.append(leaders)
-    roots = steps.pop()
-    for leaders in reversed(steps):
-        roots = _renamed(leaders, "root", roots)
+    n_links = links.count()
+    steps: list[tuple[DataFrame, int]] = []
+    while n_links or not steps:
+        # The graph shrinks quickly, and the last steps should not pay for the tasks that the first ones need.
+        n_tasks = max(_FEWEST_TASKS, math.ceil(n_links / _LINKS_PER_TASK))
+        links = links.coalesce(n_tasks)
+        leaders = materialize(_leaders(links, seed=len(steps)).coalesce(n_tasks))
+        contracted = _renamed(_renamed(links, "a", leaders, n_tasks), "b", leaders, n_tasks).where("a <> b")
+        distinct = contracted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        links = materialize(distinct.coalesce(n_tasks))
+        n_links = links.count()
+        steps.append((leaders, n_tasks))
+    roots, _ = steps.pop()
+    for leaders, n_tasks in reversed(steps):
+        roots = _renamed(leaders, "root", roots, n_tasks)
     return roots
