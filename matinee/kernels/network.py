@@ -13,8 +13,11 @@ from matinee.kernels.arrays import matrix, numbers, owners
 
 # Adam's decay rates for the two moments, and its guard against division by zero (Kingma and Ba, 2015).
 _FIRST_DECAY, _SECOND_DECAY, _EPSILON = 0.9, 0.999, 1e-8
-# Adam's steps do not depend on curvature, so an example counts as this many times the rate in a merge.
-_EFFORT_PER_RATE = 10
+# Adam's steps do not depend on curvature, so a merge counts these multiples of the rate: for each visit of an
+# embedding, and for each step of the layers.
+_EFFORT_PER_VISIT, _EFFORT_PER_STEP = 10, 100
+# A tiny shard takes smaller batches, or the layers would hardly move between two merges.
+_FEWEST_STEPS = 16
 _INPUTS_PER_STEP = 1 << 22
 
 Layers = list[tuple[np.ndarray, np.ndarray]]
@@ -111,8 +114,12 @@ class NetworkLearner:
 
     def effort(self, vectors: np.ndarray, examples: np.ndarray) -> np.ndarray:
         visits = sum(np.bincount(examples[side], minlength=len(vectors)) for side in ("user", "movie"))
-        visits[-self.n_shared :] = len(examples)
-        return np.outer(visits, [_EFFORT_PER_RATE * self.learning_rate] * 2)
+        efforts = _EFFORT_PER_VISIT * visits
+        efforts[-self.n_shared :] = _EFFORT_PER_STEP * len(self._batch_starts(examples))
+        return np.outer(efforts, [self.learning_rate] * 2)
+
+    def _batch_starts(self, examples: np.ndarray) -> range:
+        return range(0, len(examples), min(self.batch_size, max(1, len(examples) // _FEWEST_STEPS)))
 
     def train(self, vectors: np.ndarray, examples: np.ndarray) -> float:
         """One epoch of Adam with fresh moments. Only the embeddings that a batch uses are touched."""
@@ -120,9 +127,9 @@ class NetworkLearner:
         first, second = np.zeros((2, *vectors.shape), np.float32)
         gradient = np.zeros_like(vectors[shared])
         layers, gradients = self.layers(vectors[shared]), self.layers(gradient)
-        squared_error = 0.0
-        for step, start in enumerate(range(0, len(examples), self.batch_size), 1):
-            batch = examples[start : start + self.batch_size]
+        squared_error, starts = 0.0, self._batch_starts(examples)
+        for step, start in enumerate(starts, 1):
+            batch = examples[start : start + starts.step]
             error, slope = self.backpropagate(layers, self._inputs(vectors, batch), batch["rating"], gradients)
             squared_error += error
             rate = self.learning_rate * math.sqrt(1 - _SECOND_DECAY**step) / (1 - _FIRST_DECAY**step)

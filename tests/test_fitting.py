@@ -22,6 +22,7 @@ from matinee.operators.interactions import conform
 from matinee.plans import training
 from matinee.plans.common_sql import RATED
 from matinee.plans.features_sql import by_time
+from matinee.plans.inputs import rated as rated_rows_in
 from tests.builders import RATINGS_SCHEMA, frame, only_row, planted_ratings, ratings, rows_of
 from tests.comparison import run_sql
 
@@ -168,6 +169,18 @@ def test_default_settings_beat_the_mean_on_held_out_rows(spark, data_dir, query)
     assert math.sqrt(np.mean((given - guessed) ** 2)) < 0.8 * given.std()
 
 
+def test_the_network_learns_about_as_well_in_many_tiny_shards_as_in_one(spark, data_dir):
+    labelled = splits.split_rows(rated_rows_in(spark, data_dir))
+
+    def held_out_error(n_shards):
+        settings = NeuralSettings(sharding=Sharding(min_shards=n_shards))
+        model = fit_neural(splits.rows_of(labelled, "train"), settings).model
+        predicted = model.predict(splits.rows_of(labelled, "test"), "rating")
+        return predicted.selectExpr("sqrt(avg(pow(rating - predicted, 2)))").first()[0]
+
+    assert held_out_error(128) < 1.05 * held_out_error(1)
+
+
 def test_the_rate_decays_once_validation_stalls(spark):
     noise = [(user, movie, 1 + number % 5) for number, (user, movie, _) in enumerate(planted_ratings(400))]
     rows = splits.split_with_validation(ratings(spark, noise)).where("split != 'test'")
