@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import pyarrow as pa
 
@@ -31,8 +32,14 @@ _BLOCKS = _HEADINGS | set(
     "footer form header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead "
     "tr ul".split()
 )
-_ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
-_ENDED_BY |= {"tr": {"tr"}}
+_ENDED_BY = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "tr": {"tr"},
+    "td": {"td", "th", "tr"},
+    "th": {"td", "th", "tr"},
+}
 _CHROME_TAGS = set("aside audio button canvas dialog footer form menu nav object select svg template video".split())
 
 # Words in classes, ids and roles by which sites commonly name what surrounds an article, and the article itself.
@@ -126,18 +133,26 @@ def _parse(page: str) -> tuple[list[_Element], list[Block]]:
     return elements, blocks
 
 
-def _clear_wrappers(elements: list[_Element]) -> None:
-    """Whatever holds the main landmark, or an article with a headline, is layout and not chrome, whatever its name."""
-    has_headline, has_content = set(), set()
+def _clear_wrappers(elements: list[_Element], blocks: list[Block]) -> None:
+    """Whatever its name, an element is layout and not chrome if it holds the content.
+
+    That is the main landmark, an article with a headline, or a headline and most of the text that is not links.
+    """
+    sizes: Counter[_Element | None] = Counter()
+    for text, at in chain.from_iterable(blocks):
+        sizes[at] += len(text.strip()) * (at.tag != "a" and at.tag != "h1")
+    total, has_headline, has_content = sizes.total(), set(), set()
     for element in reversed(elements):
+        sizes[element.parent] += sizes[element]
         if element.tag == "h1" or element in has_headline:
             has_headline.add(element.parent)
-        if element in has_headline and element.tag in ("article", "form"):
-            element.role = _ARTICLE if element.tag == "article" else _PLAIN
-            has_content.add(element.parent)
+        is_headed_article = element in has_headline and element.tag == "article"
+        is_bulk = element in has_headline and element.role == _CHROME and 2 * sizes[element] > total
+        if is_headed_article or is_bulk:
+            element.role = _ARTICLE if is_headed_article else _PLAIN
         if element in has_content and element.role != _MAIN:
             element.role = _PLAIN
-        if element in has_content or element.role == _MAIN:
+        if is_headed_article or element in has_content or element.role == _MAIN:
             has_content.add(element.parent)
 
 
@@ -175,7 +190,7 @@ def candidate_blocks(page: str) -> tuple[list[str], list[int] | None]:
     A block's ring is the number of elements that hold both it and the headline.
     """
     elements, parsed = _parse(page)
-    _clear_wrappers(elements)
+    _clear_wrappers(elements, parsed)
     _hand_down(elements)
     visible = (
         [(text, at) for text, at in block if not at.is_dropped and (at.heading or not at.in_title)] for block in parsed

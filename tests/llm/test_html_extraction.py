@@ -87,6 +87,7 @@ def test_text_that_only_other_hosts_repeat_stays(spark):
         ('<div><a href="/">Home</a> | <a href="/b">Contact</a></div><p>see <a>this</a> page', ["see this page"]),
         ("<p>out</p><article><header><h1>T</h1>by me</header>kept<article>reply</article></article>", ["T", "kept"]),
         ('<form><div class="with-sidebar"><article><h1>Title</h1>kept</article><article>teaser', ["Title", "kept"]),
+        ('<div class="has-sidebar"><h1>Title</h1>kept text<div class="sidebar">s</div></div>', ["Title", "kept text"]),
         ('<div class="ad">never closed<main>kept</main>', ["kept"]),
         ("<p>kept<script>never closed", ["kept"]),
         ('<p>kept<a href="cut', ["kept"]),
