@@ -40,8 +40,8 @@ def read_trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_classifier.trusted_ids(spark.read.parquet(table_path(data_dir, "labels")))
 
 
-def production_tokenizer() -> bpe.CompiledTokenizer:
-    return bpe.compile_tokenizer(bpe.tokenizer_path(TOKENIZER_FILE))
+def production_tokenizer(tokenizer_dir: str | None = None) -> bpe.CompiledTokenizer:
+    return bpe.compile_tokenizer(bpe.tokenizer_path(TOKENIZER_FILE, tokenizer_dir))
 
 
 def with_current_length(documents: DataFrame) -> DataFrame:
@@ -98,9 +98,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    pieces = pack(bpe.encode(read_documents(spark, data_dir), production_tokenizer()))
+    pieces = pack(bpe.encode(read_documents(spark, data_dir), production_tokenizer(tokenizer_dir)))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
@@ -115,9 +115,9 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicate_groups(read_documents(spark, data_dir))
 
 
-def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: its number of tokens, and digests of its ids and of the text that they decode to."""
-    tokenizer = production_tokenizer()
+    tokenizer = production_tokenizer(tokenizer_dir)
     return bpe.decode(bpe.encode(read_documents(spark, data_dir), tokenizer), tokenizer).select(
         "doc_id",
         bpe.token_count().alias("n_tokens"),
