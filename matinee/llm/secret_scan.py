@@ -8,18 +8,32 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.columns import document_id, text_of, whole_row
 from matinee.llm.kernels.formats import infer_format
 from matinee.llm.kernels.secret_spans import MAX_EXAMPLE_CHARS, N_PAIRS, SecretScanner, gather_evidence, pair_costs
+from matinee.operators.joins import broadcast_if_small, lookup
 from matinee.runtime.scratch import materialize
 
 MAX_EXAMPLES = 1000
 MIN_ODDS_BITS = 20.0
 REPLACEMENT = "[SECRET]"
 
+_SPARE_EXAMPLES = 50
+
+
+def _examples(labelled: DataFrame, max_examples: int) -> DataFrame:
+    """One row per kind, with the usable values that have the lowest hashes."""
+    usable = materialize(labelled.dropna().where(F.length("value").between(1, MAX_EXAMPLE_CHARS)).distinct())
+    sized = lookup(usable, broadcast_if_small(usable.groupBy("kind").count()), "kind")
+    draw = (F.shiftrightunsigned(F.xxhash64("value"), 11) / 2**53).alias("draw")
+    # Only about twice the number that is wanted are gathered, however many a kind has.
+    likely = sized.where(draw * F.col("count") < 2 * max_examples + _SPARE_EXAMPLES)
+    lowest = F.slice(F.sort_array(F.collect_list(F.struct(draw, "value"))), 1, max_examples)
+    return likely.groupBy("kind").agg(lowest.getField("value"))
+
 
 def fit_scanner(
     documents: DataFrame,
@@ -42,10 +56,7 @@ def fit_scanner(
     labelled = evidence.select("kind", "value")
     if credentials is not None:
         labelled = labelled.unionByName(credentials.select("kind", "value"))
-    usable = labelled.dropna().where(F.length("value").between(1, MAX_EXAMPLE_CHARS)).distinct()
-    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
-    examples = usable.withColumn("place", place).where(F.col("place") <= max_examples)
-    by_kind = sorted(examples.groupBy("kind").agg(F.collect_list("value")).collect())
+    by_kind = sorted(_examples(labelled, max_examples).collect())
     return SecretScanner({kind: infer_format(values) for kind, values in by_kind}, pair_costs(counts), min_odds_bits)
 
 
