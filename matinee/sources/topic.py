@@ -71,7 +71,9 @@ def _from_archive(rows: DataFrame, start: Position) -> DataFrame:
     return rows.withColumn("partition", F.lit(int(_ARCHIVE_PARTITION))).where(~_precedes(start))
 
 
-def read_topic(spark: SparkSession, source: str, start: Position | None = None, end: Position | None = None) -> DataFrame:
+def read_topic(
+    spark: SparkSession, source: str, start: Position | None = None, end: Position | None = None
+) -> DataFrame:
     """Everything that the topic holds now, or the part of it between two positions."""
     rows = _partitioned(spark, source, start or {})
     return (rows if end is None else rows.where(_precedes(end))).drop("partition")
