@@ -21,6 +21,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -95,6 +96,11 @@ def _role(tag: str, attributes: str) -> int:
     return _PLAIN
 
 
+def _decoded(text: str) -> str:
+    """Decode character references. Python refuses numbers of thousands of digits, so those are shortened first."""
+    return html.unescape(_LONG_NUMBER.sub(lambda match: f"&#0{match[1].lstrip('0')[:8]}", text))
+
+
 def _parse(page: str) -> tuple[list[_Element], list[Block]]:
     """All elements, parents first, and the runs of text in each block. Missing and stray end tags are tolerated."""
     elements = [current := _Element("", None)]
@@ -111,7 +117,7 @@ def _parse(page: str) -> tuple[list[_Element], list[Block]]:
     position = 0
     for match in _MARKUP.finditer(page):
         if match.start() > position:
-            blocks[-1].append((html.unescape(page[position : match.start()]), current))
+            blocks[-1].append((_decoded(page[position : match.start()]), current))
         position = match.end()
         if not (tag := (match["tag"] or "").lower()):
             continue
@@ -129,7 +135,7 @@ def _parse(page: str) -> tuple[list[_Element], list[Block]]:
             if tag not in _VOID and not (tag == "svg" and match["attributes"].endswith("/")):
                 elements.append(current := _Element(tag, current, _role(tag, match["attributes"])))
                 n_open[tag] += 1
-    blocks[-1].append((html.unescape(page[position:]), current))
+    blocks[-1].append((_decoded(page[position:]), current))
     return elements, blocks
 
 

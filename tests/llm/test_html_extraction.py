@@ -89,6 +89,7 @@ def test_text_that_only_other_hosts_repeat_stays(spark):
         ('<form><div class="with-sidebar"><article><h1>Title</h1>kept</article><article>teaser', ["Title", "kept"]),
         ('<div class="has-sidebar"><h1>Title</h1>kept text<div class="sidebar">s</div></div>', ["Title", "kept text"]),
         ('<div class="ad">never closed<main>kept</main>', ["kept"]),
+        pytest.param(f"&#{'9' * 5000};&#{'0' * 5000}65;", ["\N{REPLACEMENT CHARACTER}A"], id="endless numbers"),
         ("<p>kept<script>never closed", ["kept"]),
         ('<p>kept<a href="cut', ["kept"]),
     ],
