@@ -2,20 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.columns import text_of
 from matinee.llm.kernels.markup import replace_html_by_blocks
-from matinee.llm.kernels.suffix_array import BoilerplateRules, keep_unique_runs
-from matinee.operators.joins import broadcast_if_small, lookup
+from matinee.llm.kernels.suffix_array import (
+    ARRAY_BYTES,
+    NOMINATING_SHARE,
+    REPEATS_SCHEMA,
+    TEXTS_SCHEMA,
+    BoilerplateRules,
+    count_repeats,
+    keep_uncounted_runs,
+    keep_unique_runs,
+    nominate_repeats,
+)
+from matinee.operators.joins import broadcast_if_small, lookup, stack
+from matinee.runtime.concurrency import task_count
 from matinee.runtime.scratch import materialize
 
 GROUP_PAGES = 500
 
+_GROUP_BYTES = 64 << 20
+_GROUPS_PER_RELAY = 256
+_GROUP = ["host", "group"]
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]/]*\]|[^/?#:\s]+)"
 
 
@@ -24,6 +35,68 @@ def host_of(url: str = "url") -> Column:
     return F.nullif(F.lower(F.regexp_extract(F.col(url).cast("string"), _HOST, 1)), F.lit("")).alias("host")
 
 
+def _parsed(pages: DataFrame) -> DataFrame:
+    parsed = pages.drop("host").mapInArrow(
+        replace_html_by_blocks, "page_id long, url string, blocks string, rings array<int>"
+    )
+    return parsed.withColumn("host", host_of())
+
+
+def _row_hash() -> Column:
+    return F.xxhash64("page_id", "url", "blocks")
+
+
+def _texts_of_small_hosts(pages: DataFrame, rules: BoilerplateRules) -> DataFrame:
+    grouped = pages.withColumn("group", F.when(F.isnull("host"), _row_hash())).groupBy(_GROUP)
+    return grouped.applyInArrow(lambda host: keep_unique_runs(host, rules), TEXTS_SCHEMA)
+
+
+def _to_every_group(hosts: DataFrame) -> DataFrame:
+    """Copy a host's row to each of its groups, by way of relays, so that no task writes all copies for a huge host."""
+    last = F.col("n_groups") - 1
+    relays = hosts.withColumn("relay", F.explode(F.sequence(F.lit(0), last, F.lit(_GROUPS_PER_RELAY))))
+    spread = relays.repartition(task_count(hosts.sparkSession), "host", "relay")
+    groups = F.sequence("relay", F.least(F.col("relay") + _GROUPS_PER_RELAY - 1, last))
+    return spread.withColumn("group", F.explode(groups)).drop("relay", "n_groups")
+
+
+def _host_repeats(dealt: DataFrame, rules: BoilerplateRules) -> DataFrame:
+    """Per host: the sorted ``keys`` of its common repeats, their exact ``n_pages``, and its distinct ``host_pages``.
+
+    The groups' suffix arrays nominate repeats. What they pass over is less than half of the share that the rules ask
+    for, so a repeat with that share is nominated on more than the other half. A quarter is asked, which leaves room
+    for texts that lie in several groups and still bounds the list by some hundred pages' worth of words.
+    """
+    held = dealt.groupBy(_GROUP).applyInArrow(
+        lambda pages: pages.select([*_GROUP, "digest"]), "host string, group long, digest long"
+    )
+    # Of the groups that hold copies of one text, just one counts it.
+    counted_by = held.groupBy("host", "digest").agg(F.min("group").alias("group"))
+    sizes = counted_by.groupBy("host").agg(F.count("group").alias("host_pages"))
+
+    def totals(repeats: DataFrame) -> DataFrame:
+        return repeats.groupBy("host", "n_groups", "key").agg(F.sum("n_pages").alias("n_pages"))
+
+    nominated = totals(dealt.groupBy(_GROUP).applyInArrow(lambda pages: nominate_repeats(pages, rules), REPEATS_SCHEMA))
+    least_pages = NOMINATING_SHARE / 2 * rules.least_share * F.col("host_pages")
+    likely = lookup(nominated, sizes, "host").where(F.col("n_pages") >= least_pages)
+    listed = likely.groupBy("host", "n_groups").agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    asked = dealt.groupBy(_GROUP).cogroup(stack([counted_by, _to_every_group(listed)]).groupBy(_GROUP))
+    counts = asked.applyInArrow(lambda pages, wanted: count_repeats(pages, wanted, rules.repeat_tokens), REPEATS_SCHEMA)
+
+    repeats = F.sort_array(F.collect_list(F.when(F.isnotnull("key"), F.struct("key", "n_pages"))))
+    host_pages = F.max(F.when(F.isnull("key"), F.col("n_pages"))).alias("host_pages")
+    by_host = totals(counts).groupBy("host", "n_groups")
+    return by_host.agg(repeats["key"].alias("keys"), repeats["n_pages"].alias("n_pages"), host_pages)
+
+
+def _texts_of_large_hosts(pages: DataFrame, rules: BoilerplateRules) -> DataFrame:
+    """All steps are one plan over the same groups, so the pages are parsed and shuffled once and only read again."""
+    dealt = pages.withColumns({"group": F.pmod(_row_hash(), "n_groups"), "digest": F.xxhash64("blocks")})
+    informed = dealt.groupBy(_GROUP).cogroup(_to_every_group(_host_repeats(dealt, rules)).groupBy(_GROUP))
+    return informed.applyInArrow(lambda group, host: keep_uncounted_runs(group, host, rules), TEXTS_SCHEMA)
+
+
 def extract_main_text(
     pages: DataFrame, rules: BoilerplateRules = BoilerplateRules(), group_pages: int = GROUP_PAGES
 ) -> DataFrame:
@@ -39,22 +112,22 @@ def extract_main_text(
     count as one, so copies and repeated rows never erase each other, and each gets its own result. A page without a
     host, or alone on its host, has only its markup to go by.
 
-    A host with more than ``group_pages`` pages is dealt by hash into groups of about that size, each with its own
-    suffix array. Every page is in one. The rules speak of shares, so a template is as evident there as in the whole
-    host; only text whose share is close to a limit can fall on different sides of it in different groups.
+    A host with more than ``group_pages`` pages, or too much text for one suffix array, is dealt by hash into groups.
+    Their suffix arrays find the repeats, which are then counted exactly over all of the host's pages, so every page
+    is judged by the shares of its whole host. A repeat close to ``repeat_share`` is sure to be found as long as an
+    array holds ``2 / repeat_share`` pages, two thirds of which are in no other group.
     """
-    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), text_of("html").alias("html"))
-    n_groups = F.ceil(F.count("*") / group_pages).alias("n_groups")
-    large_hosts = rows.groupBy(host_of()).agg(n_groups).where("n_groups > 1")
-
-    parsed = rows.mapInArrow(replace_html_by_blocks, "page_id long, url string, blocks string, rings array<int>")
-    sized = lookup(parsed.withColumn("host", host_of()), broadcast_if_small(materialize(large_hosts)), "host")
-    identity = F.xxhash64("page_id", "url", "blocks")
-    group = F.when(F.isnull("host"), identity).otherwise(F.pmod(identity, F.coalesce("n_groups", F.lit(1))))
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return keep_unique_runs(batches, rules)
-
-    grouped = sized.withColumn("group", group).drop("n_groups").groupBy("host", "group")
-    texts = grouped.applyInArrow(extract, "page_id long, url string, text string, n_blocks_removed long")
+    html = text_of("html").alias("html")
+    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html, host_of())
+    n_bytes = F.sum(F.octet_length("html"))
+    n_groups = F.ceil(F.greatest(F.count("*") / group_pages, n_bytes / _GROUP_BYTES)).alias("n_groups")
+    hosts = rows.dropna(subset="host").groupBy("host").agg(n_groups, n_bytes.alias("n_bytes"))
+    is_large = (F.col("n_groups") > 1) | (F.col("n_bytes") > ARRAY_BYTES)
+    large = materialize(hosts.where(is_large).drop("n_bytes"))
+    large = broadcast_if_small(large, n_large := large.count())
+
+    texts = _texts_of_small_hosts(_parsed(lookup(rows, large, "host", "left_anti")), rules)
+    if n_large:
+        sized = lookup(_parsed(lookup(rows, large, "host", "left_semi")), large, "host")
+        texts = texts.union(_texts_of_large_hosts(sized, rules))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_blocks_removed")

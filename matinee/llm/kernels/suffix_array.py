@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import compress, pairwise
@@ -9,11 +10,30 @@ from itertools import compress, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh64_intdigest
 
 from matinee.kernels.arrays import numbers, owners
-from matinee.llm.kernels.texts import Words, coded, offsets_of, run_bounds, segment_ids, segment_sums, slices
-
-_ARRAY_BYTES = 8 << 20
+from matinee.llm.kernels.texts import (
+    Words,
+    coded,
+    find_sorted,
+    offsets_of,
+    run_bounds,
+    segment_ids,
+    segment_sums,
+    slices,
+)
+
+ARRAY_BYTES = 8 << 20
+"""About the most text that one suffix array is built over."""
+NOMINATING_SHARE = 1 / 2
+"""A suffix array reports a repeat that has this much of the share at which the rules begin to take notice."""
+REPEATS_SCHEMA = "host string, n_groups long, key long, n_pages long"
+TEXTS_SCHEMA = "page_id long, url string, text string, n_blocks_removed long"
+
+_REPEATS = pa.schema({"host": pa.string(), "n_groups": pa.int64(), "key": pa.int64(), "n_pages": pa.int64()})
+_TEXTS = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string(), "n_blocks_removed": pa.int64()})
+_KEY_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -34,6 +54,11 @@ class BoilerplateRules:
         if self.repeat_tokens < 2:
             raise ValueError("A repeat has two tokens at least")
 
+    @property
+    def least_share(self) -> float:
+        """A repeat on a smaller share of the pages decides nothing."""
+        return min(self.template_share, self.repeat_share)
+
 
 def repeated_suffixes(stream: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array of a stream, sorted ``depth`` tokens deep, and the bounds of its intervals of equal prefixes.
@@ -57,31 +82,59 @@ def repeated_suffixes(stream: np.ndarray, depth: int) -> tuple[np.ndarray, np.nd
     return suffixes, run_bounds(ranks[suffixes])
 
 
-def block_spreads(pages: pa.ListArray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """For all blocks of distinct pages: their number of words, and on how many pages most of those are in a repeat."""
-    words = Words(pages.flatten())
-    block_of_word = segment_ids(words.offsets)
-    # A page is a token of its own and then its blocks, with a gap of zeros before and after each.
-    gap, page_numbers, first_blocks = depth // 2, np.arange(len(pages) + 1), numbers(pages.offsets)
-    page_starts = words.offsets[first_blocks] + gap * first_blocks + (gap + 1) * page_numbers
-    places = np.arange(len(block_of_word)) + gap * block_of_word + (gap + 1) * (owners(pages)[block_of_word] + 1)
-    stream = np.zeros(page_starts[-1], np.int64)
-    stream[page_starts[:-1]] = page_numbers[1:]
-    stream[places] = coded(words.column())[0] + len(page_numbers)
-
-    suffixes, bounds = repeated_suffixes(stream, depth)
-    is_new_page = np.diff(np.searchsorted(page_starts, suffixes, "right"), prepend=-1) != 0
-    is_new_page[bounds[:-1]] = True
-    n_pages = np.repeat(segment_sums(is_new_page, bounds), np.diff(bounds))
-    # Gaps make up for missing words only around whole blocks; a few words on either side of one gap meet by chance.
-    gaps_before = offsets_of(stream == 0)
-    is_whole = (stream[suffixes] == 0) & (stream[suffixes + depth - 1] == 0)
-    n_pages[~is_whole & (gaps_before[suffixes + depth] - gaps_before[suffixes] > 1)] = 1
-    spreads = np.ones(len(stream), np.int64)
-    for shift in range(depth):
-        spreads[suffixes + shift] = np.maximum(spreads[suffixes + shift], n_pages)
-    ascending = np.append(np.sort(block_of_word << 32 | spreads[places]) & 0xFFFFFFFF, 1)
-    return words.counts, ascending[words.offsets[:-1] + (words.counts - 1) // 2]
+class TokenStream:
+    """Distinct pages end to end. Each is a token of its own and then its blocks, with a gap of zeros around each."""
+
+    def __init__(self, texts: pa.Array, depth: int):
+        pages = pc.split_pattern(texts, "\n")
+        self.first_blocks, self.words, self._depth = numbers(pages.offsets), Words(pages.flatten()), depth
+        block_of_word, gap, page_numbers = segment_ids(self.words.offsets), depth // 2, np.arange(len(pages) + 1)
+        skipped = gap * block_of_word + (gap + 1) * (owners(pages)[block_of_word] + 1)
+        self._places = np.arange(len(block_of_word)) + skipped
+        self._page_starts = self.words.offsets[self.first_blocks] + gap * self.first_blocks + (gap + 1) * page_numbers
+        codes, self._vocabulary = coded(self.words.column())
+        self._tokens = np.zeros(self._page_starts[-1], np.int64)
+        self._tokens[self._page_starts[:-1]] = page_numbers[1:]
+        self._tokens[self._places] = codes + len(page_numbers)
+
+    def page_at(self, starts: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._page_starts, starts, "right")
+
+    def repeats(self) -> tuple[np.ndarray, np.ndarray]:
+        """Wherever a stretch starts that distinct pages share, and how many pages do."""
+        suffixes, bounds = repeated_suffixes(self._tokens, self._depth)
+        is_new_page = np.diff(self.page_at(suffixes), prepend=-1) != 0
+        is_new_page[bounds[:-1]] = True
+        n_pages = np.repeat(segment_sums(is_new_page, bounds), np.diff(bounds))
+        # Gaps make up for missing words only around whole blocks; a few words on either side of one gap meet by chance.
+        is_gap, ends = self._tokens == 0, suffixes + self._depth
+        gaps_before = offsets_of(is_gap)
+        is_telling = (is_gap[suffixes] & is_gap[ends - 1]) | (gaps_before[ends] - gaps_before[suffixes] <= 1)
+        is_shared = is_telling & (n_pages > 1)
+        return suffixes[is_shared], n_pages[is_shared]
+
+    def keys(self) -> np.ndarray:
+        """For each stretch, a 64-bit key that it also has in any other stream."""
+        hashes = np.fromiter(map(xxh64_intdigest, self._vocabulary.to_pylist()), np.uint64, len(self._vocabulary))
+        values = np.concatenate([np.arange(len(self._page_starts), dtype=np.uint64), hashes])[self._tokens]
+        keys = np.zeros(len(values) - self._depth + 1, np.uint64)
+        for shift in range(self._depth):
+            keys *= _KEY_BASE
+            keys += values[shift : shift + len(keys)]
+        return keys.view(np.int64)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Wherever a stretch with one of the sorted keys starts, and which key it has."""
+        found = find_sorted(keys, self.keys())
+        return np.flatnonzero(found >= 0), found[found >= 0]
+
+    def block_spreads(self, starts: np.ndarray, n_pages: np.ndarray) -> np.ndarray:
+        """For each block, on how many pages most of its words are in one of the given repeats."""
+        spreads = np.ones(len(self._tokens), np.int64)
+        for shift in range(self._depth):
+            spreads[starts + shift] = np.maximum(spreads[starts + shift], n_pages)
+        ascending = np.sort(segment_ids(self.words.offsets) << 32 | spreads[self._places]) & 0xFFFFFFFF
+        return np.append(ascending, 1)[self.words.offsets[:-1] + (self.words.counts - 1) // 2]
 
 
 def _around_headline(is_unique: np.ndarray, sizes: np.ndarray, rings: np.ndarray) -> np.ndarray:
@@ -105,29 +158,71 @@ def _is_main(
     return _around_headline(is_own, sizes, np.array(rings))
 
 
-def _main_texts(pages: pa.RecordBatch, rules: BoilerplateRules) -> pa.RecordBatch:
-    codes, distinct = coded(pages["blocks"])
-    blocks = pc.split_pattern(distinct, "\n")
-    sizes, spreads = block_spreads(blocks, rules.repeat_tokens)
-    ranges = [slice(*pair) for pair in pairwise(blocks.offsets.to_pylist())]
+def _main_texts(
+    pages: pa.Table, codes: np.ndarray, stream: TokenStream, spreads: np.ndarray, n_pages: int, rules: BoilerplateRules
+) -> pa.Table:
+    """``codes`` says which of the stream's pages each row has, and ``n_pages`` how many the whole host has."""
+    ranges, sizes = [slice(*pair) for pair in pairwise(stream.first_blocks.tolist())], stream.words.counts
     texts, n_removed = [], []
-    for code, rings in zip(codes.tolist(), pages["rings"].to_pylist()):
-        is_main = _is_main(sizes[ranges[code]], spreads[ranges[code]], rings, len(distinct), rules)
-        texts.append("\n\n".join(compress(distinct[code].as_py().split("\n"), is_main)))
+    for code, blocks, rings in zip(codes.tolist(), pages["blocks"].to_pylist(), pages["rings"].to_pylist()):
+        is_main = _is_main(sizes[ranges[code]], spreads[ranges[code]], rings, n_pages, rules)
+        texts.append("\n\n".join(compress(blocks.split("\n"), is_main)))
         n_removed.append(np.count_nonzero(~is_main))
-    return pa.record_batch(
-        {"page_id": pages["page_id"], "url": pages["url"], "text": texts, "n_blocks_removed": n_removed}
-    )
-
-
-def keep_unique_runs(batches: Iterator[pa.RecordBatch], rules: BoilerplateRules) -> Iterator[pa.RecordBatch]:
-    """The main texts of one group of a host's pages. A group of very long pages takes several suffix arrays."""
-    held, n_bytes = [], 0
-    for batch in slices(batches, "blocks"):
-        if n_bytes >= _ARRAY_BYTES:
-            yield _main_texts(pa.concat_batches(held), rules)
-            held, n_bytes = [], 0
-        held.append(batch)
-        n_bytes += batch.nbytes
-    if held:
-        yield _main_texts(pa.concat_batches(held), rules)
+    return pa.table([pages["page_id"], pages["url"], texts, n_removed], _TEXTS)
+
+
+def keep_unique_runs(pages: pa.Table, rules: BoilerplateRules) -> pa.Table:
+    """The main texts of a whole host, whose pages fit one suffix array."""
+    codes, distinct = coded(pages["blocks"].combine_chunks())
+    stream = TokenStream(distinct, rules.repeat_tokens)
+    return _main_texts(pages, codes, stream, stream.block_spreads(*stream.repeats()), len(distinct), rules)
+
+
+def _distinct_texts(pages: pa.Table) -> Iterator[pa.Array]:
+    """The pages' different texts in even portions that fit a suffix array, whatever order the rows came in."""
+    texts = pages["blocks"].take(np.unique(numbers(pages["digest"]), return_index=True)[1]).combine_chunks()
+    if len(texts):
+        starts = offsets_of(numbers(pc.binary_length(texts)) + 1)
+        portions = starts[:-1] * math.ceil(starts[-1] / ARRAY_BYTES) // starts[-1]
+        yield from (texts[first:end] for first, end in pairwise(run_bounds(portions).tolist()))
+
+
+def _repeat_rows(pages: pa.Table, keys: np.ndarray | list[None], n_pages: np.ndarray | list[int]) -> pa.RecordBatch:
+    host = [pa.repeat(pages[name][0], len(keys)) for name in ("host", "n_groups")]
+    return pa.record_batch([*host, keys, n_pages], _REPEATS)
+
+
+def nominate_repeats(pages: pa.Table, rules: BoilerplateRules) -> pa.Table:
+    """The repeats that are common enough in one group of a host's pages to be worth counting in all groups."""
+    rows = []
+    for texts in _distinct_texts(pages):
+        stream = TokenStream(texts, rules.repeat_tokens)
+        starts, n_pages = stream.repeats()
+        is_common = n_pages >= NOMINATING_SHARE * rules.least_share * len(texts)
+        keys, firsts = np.unique(stream.keys()[starts[is_common]], return_index=True)
+        rows.append(_repeat_rows(pages, keys, n_pages[is_common][firsts]))
+    return pa.Table.from_batches(rows, _REPEATS)
+
+
+def count_repeats(pages: pa.Table, wanted: pa.Table, depth: int) -> pa.Table:
+    """On how many of the texts with a ``wanted`` digest each of its ``keys`` is. A null key counts all those texts."""
+    keys, rows = numbers(pc.list_flatten(wanted["keys"])), []
+    for texts in _distinct_texts(pages.filter(pc.is_in(pages["digest"], wanted["digest"]))):
+        stream = TokenStream(texts, depth)
+        starts, found = stream.find(keys)
+        met, n_pages = np.unique(np.unique(found << 32 | stream.page_at(starts)) >> 32, return_counts=True)
+        rows += [_repeat_rows(pages, keys[met], n_pages), _repeat_rows(pages, [None], [len(texts)])]
+    return pa.Table.from_batches(rows, _REPEATS)
+
+
+def keep_uncounted_runs(pages: pa.Table, host: pa.Table, rules: BoilerplateRules) -> pa.Table:
+    """The main texts of one group, given the ``keys`` and ``n_pages`` of its host's repeats, and its ``host_pages``."""
+    keys, n_pages = (numbers(pc.list_flatten(host[name])) for name in ("keys", "n_pages"))
+    texts = [_TEXTS.empty_table()]
+    for part in slices(pages.to_batches(), "blocks"):
+        codes, distinct = coded(part["blocks"])
+        stream = TokenStream(distinct, rules.repeat_tokens)
+        starts, found = stream.find(keys)
+        spreads = stream.block_spreads(starts, n_pages[found])
+        texts.append(_main_texts(pa.table(part), codes, stream, spreads, host["host_pages"][0].as_py(), rules))
+    return pa.concat_tables(texts)

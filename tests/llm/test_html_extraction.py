@@ -56,6 +56,31 @@ def test_repeats_alone_reveal_the_template_also_when_the_host_is_split(spark, gr
     assert found == ["\n\n".join(article(n)) for n in range(200)]
 
 
+def test_a_split_host_is_judged_by_the_shares_of_all_its_distinct_pages(spark):
+    # Of the 1,000 distinct pages, the passages are on 7 to 13, and the limit of 1% lies at 10.
+    carried = [n_pages for n_pages in range(7, 14) for _ in range(n_pages)]
+    extras = [[prose(("passage", n_pages), 12)] for n_pages in carried] + [[]] * (1000 - len(carried))
+    pages = [unmarked_page([*article(n), *extra], n) for n, extra in enumerate(extras)]
+    n_rare = sum(n_pages < 10 for n_pages in carried)
+    expected = ["\n\n".join([*article(n), *extra * (n < n_rare)]) for n, extra in enumerate(extras)]
+    for group_pages in (400, 2000):
+        assert extracted(spark, pages + pages[:1] * 500, group_pages=group_pages) == expected + expected[:1] * 500
+
+
+def test_a_host_with_too_much_text_for_one_array_loses_its_template_on_every_page(spark):
+    own = [" ".join(f"{n}x{at:0100}" for at in range(9000)) for n in range(11)]
+    found = extracted(spark, [f"<article>{paragraphs([text, 'Please support our work'])}</article>" for text in own])
+    assert [len(text) for text in found] == [len(text) for text in own]
+
+
+def test_a_split_host_is_parsed_once_and_may_have_empty_groups_and_pages(spark):
+    rows = [(n, "https://site.example/", page) for n, page in enumerate([None, "", "<p>a", "<p>a", "<p>b"] * 2)]
+    texts = extract_main_text(frame(spark, PAGES, rows), group_pages=1)
+    assert [row.text for row in sorted(texts.collect())] == ["", "", "a", "a", "b"] * 2
+    final_plan = texts._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final_plan.count("replace_html_by_blocks") <= 2
+
+
 def test_copies_of_an_article_do_not_erase_each_other(spark):
     seeds = [0, 0, 0, *range(1, 10)]
     pages = [unmarked_page(article(seed), number) for number, seed in enumerate(seeds)]
