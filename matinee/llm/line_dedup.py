@@ -26,18 +26,40 @@ def _line_keys(lines: Column | str) -> Column:
     return F.transform(trimmed, lambda line: F.when(line != "", F.xxhash64(line)))
 
 
+def _is_among(key: Column, ordered: Column) -> Column:
+    """Binary search in a sorted array, since a scan per line would take quadratic time on a very long text."""
+    powers = F.sequence(F.length(F.bin(F.size(ordered))) - 1, F.lit(0))
+
+    def advance(at: Column, power: Column) -> Column:
+        further = at + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.get(ordered, further) <= key, further).otherwise(at)
+
+    is_found = F.get(ordered, F.aggregate(powers, F.lit(-1), advance)) == key
+    return (F.size(ordered) > 0) & F.coalesce(is_found, F.lit(False))
+
+
 def boilerplate_lines(
-    documents: DataFrame, host: str = "source", max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES
+    documents: DataFrame,
+    host: str = "source",
+    max_share: float = MAX_SHARE,
+    min_pages: int = MIN_PAGES,
+    count_copies: bool = True,
 ) -> DataFrame:
     """The lines that over ``max_share`` of a site's pages contain: ``site``, ``line_key``, ``n_pages``, ``site_pages``.
 
     A line at exactly that share is not boilerplate, nor is one on fewer than ``min_pages`` pages, which protects small
     sites. A line counts once per page. Every row is a page, also a repeated or empty one, and rows whose ``host`` is
     null or empty form one site. Only keys are shuffled, after each task has added up its own.
+
+    Without ``count_copies``, a site's rows with the same lines are one page. A much copied text is then not taken for
+    boilerplate, which matters where duplicates are removed afterwards and one of them should stay.
     """
     # The null key stands for the page itself, so one aggregation counts both lines and pages.
     keys = F.array_union(_line_keys(F.split(text_of(), "\n")), F.array(F.lit(None).cast("long")))
-    seen = documents.select(_site(host), F.explode(keys).alias("line_key"))
+    pages = documents.select(_site(host), keys.alias("keys"))
+    if not count_copies:
+        pages = pages.withColumn("keys", F.sort_array("keys")).distinct()
+    seen = pages.select("site", F.explode_outer("keys").alias("line_key"))
     counts = seen.groupBy("site", "line_key").agg(F.count("*").alias("n_pages"))
     repeated = materialize(counts.where(F.col("n_pages") >= min_pages))
     totals = repeated.where(F.isnull("line_key")).select("site", F.col("n_pages").alias("site_pages"))
@@ -62,9 +84,9 @@ def remove_lines(documents: DataFrame, boilerplate: DataFrame, host: str = "sour
 
     split = pages.select("row", "listed", F.split(text_of("row.text"), "\n").alias("lines"))
     keyed = split.withColumn("keys", _line_keys("lines"))
-    found = F.coalesce(F.array_intersect("keys", "listed"), F.array())
+    found = F.sort_array(F.coalesce(F.array_intersect("keys", "listed"), F.array()))
     matched = keyed.select("row", "lines", "keys", computed_once(found=found))
-    staying = F.filter("lines", lambda _, at: ~F.coalesce(F.array_contains("found", F.col("keys")[at]), F.lit(False)))
+    staying = F.filter("lines", lambda _, at: ~_is_among(F.col("keys")[at], F.col("found")))
     cleaned = matched.select("row", F.size("lines").alias("n_lines"), staying.alias("staying"))
     n_removed = (F.col("n_lines") - F.size("staying")).cast("long")
     text = F.when(n_removed > 0, F.array_join("staying", "\n")).otherwise(F.col("row.text"))
@@ -73,7 +95,11 @@ def remove_lines(documents: DataFrame, boilerplate: DataFrame, host: str = "sour
 
 
 def drop_boilerplate_lines(
-    documents: DataFrame, host: str = "source", max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES
+    documents: DataFrame,
+    host: str = "source",
+    max_share: float = MAX_SHARE,
+    min_pages: int = MIN_PAGES,
+    count_copies: bool = True,
 ) -> DataFrame:
     """Find each site's :func:`boilerplate_lines` in the documents and :func:`remove_lines` from them."""
-    return remove_lines(documents, boilerplate_lines(documents, host, max_share, min_pages), host)
+    return remove_lines(documents, boilerplate_lines(documents, host, max_share, min_pages, count_copies), host)

@@ -41,6 +41,25 @@ def test_repeated_and_empty_rows_count_as_pages(spark):
     assert rows_of(boilerplate_lines(documents(spark, rows)), "site", "n_pages", "site_pages") == [("site", 3, 5)]
 
 
+def test_copies_can_count_as_one_page(spark):
+    texts = ["menu\ncopied"] * 5 + ["menu \n\ncopied", "menu\nsecond", "menu\nthird", None, ""]
+    pages = documents(spark, [(number, text, "en", "site") for number, text in enumerate(texts)])
+    assert rows_of(boilerplate_lines(pages, count_copies=False), "n_pages", "site_pages") == [(3, 4)]
+    cleaned = rows_of(drop_boilerplate_lines(pages, count_copies=False), "doc_id", "text")
+    assert [text for _, text in cleaned] == ["copied"] * 5 + ["\ncopied", "second", "third", None, ""]
+
+
+def test_any_number_of_lines_is_removed_from_one_text(spark):
+    sizes = [*range(10), 15, 16, 17, 200_000]
+    rows = [
+        (size, "\n".join([f"first {page}", *map(str, range(size)), "", f"last {page}"]), "en", f"site {size}")
+        for size in sizes
+        for page in range(3)
+    ]
+    cleaned = rows_of(drop_boilerplate_lines(documents(spark, rows)), "n_lines_removed", "text")
+    assert cleaned == [(size, f"first {page}\n\nlast {page}") for size in sizes for page in range(3)]
+
+
 def test_odd_rows_and_other_columns_come_back_untouched(spark):
     cleaned = drop_boilerplate_lines(odd_documents(spark))
     assert cleaned.dtypes == [*odd_documents(spark).dtypes, ("n_lines_removed", "bigint")]

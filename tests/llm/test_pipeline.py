@@ -43,6 +43,13 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, l
     assert unpacked(pieces, 4096) == encoded
 
 
+def test_a_much_copied_text_stays_once_and_whole(spark, tmp_path):
+    docs = documents(spark, [(doc_id, prose(max(doc_id, 9)), "en", "site") for doc_id in range(12)])
+    for stage in (corpus_pipeline.strip_boilerplate, corpus_pipeline.keep_one_of_near_duplicates):
+        docs = stage(spark, docs, str(tmp_path))
+    assert rows_of(docs, "doc_id", "text") == [(0, prose(9)), (10, prose(10)), (11, prose(11))]
+
+
 @pytest.mark.parametrize(
     ("name", "n_documents"),
     [("quality_classifier", 15), ("line_dedup", 19), ("simhash_near_dedup", 12), ("secret_scan", 19), ("packing", 19)],
