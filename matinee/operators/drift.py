@@ -1,8 +1,8 @@
 """Baselines of the training data, and tests for drift away from them.
 
 Rows are reduced to histograms (``distribution``, ``value``, ``n``) of the ratings, the rows per user and the rows
-per movie. Those are exact, yet tiny: stars have a handful of values, and N rows give at most sqrt(2N) different
-counts. All statistics and tests work on the histograms alone.
+per movie. All statistics and tests work on those alone, and are exact. N rows give at most sqrt(2N) different counts,
+but ratings that are not whole stars may all differ, so running totals are taken within narrow bands of values.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ TEST_NAMES = {
     USER_ACTIVITY: "user_activity_ks",
     MOVIE_POPULARITY: "movie_popularity_psi",
 }
+_BANDS_PER_UNIT = 10_000
 _MESSAGES = {
     RATING: "Rating distribution has drifted",
     USER_ACTIVITY: "User activity pattern has drifted",
@@ -67,6 +68,31 @@ def histograms(counts: DataFrame) -> DataFrame:
     return counts.groupBy("distribution", value.alias("value")).agg(F.sum(n).alias("n"))
 
 
+def _with_running_totals(histogram: DataFrame, *names: str) -> DataFrame:
+    """Add each named column's sum within the distribution: ``<name>_up_to`` the row's value, and ``<name>_in_all``."""
+    banded = histogram.withColumn("band", F.floor(F.col("value") * _BANDS_PER_UNIT))
+    whole = Window.partitionBy("distribution")
+    earlier = whole.orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    bands = banded.groupBy("distribution", "band").agg(*(F.sum(name).alias(name) for name in names))
+    offsets = bands.select(
+        "distribution",
+        "band",
+        *(or_zero(F.sum(name).over(earlier)).alias(f"{name}_before") for name in names),
+        *(F.sum(name).over(whole).alias(f"{name}_in_all") for name in names),
+    )
+    in_band = Window.partitionBy("distribution", "band").orderBy("value")
+    return banded.join(offsets, ["distribution", "band"]).withColumns(
+        {f"{name}_up_to": F.col(f"{name}_before") + F.sum(name).over(in_band) for name in names}
+    )
+
+
+def _percentile(share: float) -> Column:
+    """An aggregate over running totals of ``n`` that interpolates between the two values around the position."""
+    position = share * (F.col("n_in_all") - 1)
+    low, high = (F.min(F.when(F.col("n_up_to") > near(position), F.col("value"))) for near in (F.floor, F.ceil))
+    return low + (high - low) * F.max(position % 1)
+
+
 def _named(frame: DataFrame, section: Column, names: Sequence[str]) -> DataFrame:
     values = frame.select(section.alias("section"), *(F.col(name).cast("double") for name in names))
     return values.unpivot("section", list(names), "name", "value")
@@ -84,15 +110,13 @@ def baseline_statistics(counts: DataFrame, histogram: DataFrame) -> DataFrame:
     # A blank row gives a distribution without values its statistics too, as nulls.
     blanks = [{"distribution": name} for name in DISTRIBUTIONS]
     every_section = local_frame(counts.sparkSession, blanks, HISTOGRAM_SCHEMA)
-    section = Window.partitionBy("distribution")
-    centred = stack([histogram, every_section]).withColumn(
-        "mean", F.sum(value * n).over(section) / F.sum(n).over(section)
-    )
+    totalled = _with_running_totals(histogram.withColumn("mass", value * n), "n", "mass")
+    centred = stack([totalled.withColumn("mean", F.expr("mass_in_all / n_in_all")), every_section])
     shapes = centred.groupBy("distribution").agg(
-        F.first("mean").alias("mean"),
+        F.max("mean").alias("mean"),
         F.sqrt(F.try_divide(F.sum(n * (value - F.col("mean")) ** 2), F.sum(n) - 1)).alias("std"),
-        F.percentile(value, 0.5, n).alias("median"),
-        *(F.percentile(value, point / 100, n).alias(f"p{point}") for point in PERCENTILES),
+        _percentile(0.5).alias("median"),
+        *(_percentile(point / 100).alias(f"p{point}") for point in PERCENTILES),
     )
     summaries = _named(shapes, F.col("distribution"), shapes.columns[1:]).where(
         (F.col("section") != MOVIE_POPULARITY) | ~F.col("name").startswith("p")
@@ -113,22 +137,16 @@ def baseline_statistics(counts: DataFrame, histogram: DataFrame) -> DataFrame:
 def compare(baseline: DataFrame, recent: DataFrame) -> DataFrame:
     """Align two sets of histograms: one row per distribution and value, with ``n_baseline`` and ``n_recent``."""
     both = stack([baseline.withColumnRenamed("n", "n_baseline"), recent.withColumnRenamed("n", "n_recent")])
-    return (
-        both.repartition("distribution")
-        .groupBy("distribution", "value")
-        .agg(*(or_zero(F.sum(f"n_{side}")).alias(f"n_{side}") for side in SIDES))
-    )
+    totals = (or_zero(F.sum(f"n_{side}")).alias(f"n_{side}") for side in SIDES)
+    return both.groupBy("distribution", "value").agg(*totals)
 
 
 def ks_tests(compared: DataFrame, level: float = SIGNIFICANCE_LEVEL) -> DataFrame:
     """The two-sample Kolmogorov-Smirnov test, for each distribution that has values on both sides."""
-    whole = Window.partitionBy("distribution")
-
-    def share_up_to(n: str) -> Column:
-        return F.try_divide(F.sum(n).over(whole.orderBy("value")), F.sum(n).over(whole))
-
+    baseline, recent = (F.try_divide(f"n_{side}_up_to", f"n_{side}_in_all") for side in SIDES)
     tests = (
-        compared.withColumn("gap", F.abs(share_up_to("n_baseline") - share_up_to("n_recent")))
+        _with_running_totals(compared, "n_baseline", "n_recent")
+        .withColumn("gap", F.abs(baseline - recent))
         .groupBy("distribution")
         .agg(
             *(F.sum(f"n_{side}").alias(f"n_{side}") for side in SIDES),

@@ -3,6 +3,7 @@ from __future__ import annotations
 from collections import Counter
 from datetime import date
 
+import numpy as np
 import pytest
 
 from matinee.jobs import drift as jobs
@@ -23,6 +24,21 @@ def test_equal_values_step_together_in_the_ks_test(spark):
     assert only_row(drift.ks_tests(compared(spark, [1] * 50, [2] * 50)))["p_value"] == 0
 
 
+def test_ratings_that_all_differ_stay_spread_out_and_exact(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    older, recent = (np.sort(np.random.default_rng(size).normal(3, 0.002, size)) for size in (1000, 700))
+    both = compared(spark, older.tolist(), recent.tolist())
+    assert both.selectExpr("spark_partition_id()").distinct().count() > 1
+    shares = [np.searchsorted(side, [*older, *recent], "right") / len(side) for side in (older, recent)]
+    assert only_row(drift.ks_tests(both))["ks_statistic"] == pytest.approx(np.abs(shares[0] - shares[1]).max())
+
+    saved = jobs.save_baseline(ratings(spark, [("u", "m", stars) for stars in older.tolist()]), str(tmp_path))
+    found = {row["name"]: row["value"] for row in saved if row["section"] == drift.RATING}
+    expected = {f"p{point}": np.percentile(older, point) for point in drift.PERCENTILES}
+    expected |= {"median": np.median(older), "mean": older.mean(), "std": older.std(ddof=1)}
+    assert found == pytest.approx(expected, rel=1e-10)
+
+
 def test_a_value_outside_the_baseline_is_in_no_bin_but_counts(spark):
     bins = rows_of(
         drift.stability_index(compared(spark, range(1, 11), [1, 1, 2, 5, 10, 12])), "bin", "recent_share", "psi"
