@@ -24,7 +24,7 @@ _OTHER_BYTES = sorted(set(range(0x100)) - set(_PRINTABLE_BYTES))
 _BYTE_OF_CHARACTER = {chr(byte): byte for byte in _PRINTABLE_BYTES}
 _BYTE_OF_CHARACTER |= {chr(0x100 + place): byte for place, byte in enumerate(_OTHER_BYTES)}
 
-# The preparation of text that the encoder implements, as tokenizer files state it.
+# The two preparations of text that the encoder implements, as tokenizer files state them.
 _NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
@@ -33,6 +33,8 @@ _NORMALIZERS = [
 _PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _SPLIT = {"type": "Split", "pattern": {"Regex": _PIECE_PATTERN}, "behavior": "Removed", "invert": True}
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+_LOSSLESS_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_SPLITTING_BYTE_LEVEL = _BYTE_LEVEL | {"use_regex": True}
 _UNSUPPORTED_OF_MODEL = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_OF_SPECIALS = ("single_word", "lstrip", "rstrip", "normalized")
 
@@ -44,6 +46,7 @@ class CompiledTokenizer:
     tables: dict[str, np.ndarray]
     special_ids: dict[str, int]
     labels: pa.Array
+    is_lossless: bool
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -51,15 +54,30 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _is_lossless(file: dict[str, Any]) -> bool:
+    return (
+        not file["model"].get("end_of_word_suffix")
+        and file["normalizer"] is None
+        and file["pre_tokenizer"] == _SPLITTING_BYTE_LEVEL
+        and (file["decoder"] or {}).get("type") == "ByteLevel"
+    )
+
+
+def _marks_word_ends(file: dict[str, Any]) -> bool:
+    return (
+        bool(file["model"].get("end_of_word_suffix"))
+        and (file["normalizer"] or {}).get("normalizers") == _NORMALIZERS
+        and (file["pre_tokenizer"] or {}).get("pretokenizers") == [_SPLIT, _BYTE_LEVEL]
+        and file["decoder"] is None
+    )
+
+
 def _is_supported(file: dict[str, Any]) -> bool:
     return (
         file["model"].get("type") == "BPE"
-        and bool(file["model"].get("end_of_word_suffix"))
         and not any(map(file["model"].get, _UNSUPPORTED_OF_MODEL))
         and not any(token.get(option) for token in file["added_tokens"] for option in _UNSUPPORTED_OF_SPECIALS)
-        and (file["normalizer"] or {}).get("normalizers") == _NORMALIZERS
-        and (file["pre_tokenizer"] or {}).get("pretokenizers") == [_SPLIT, _BYTE_LEVEL]
-        and file["decoder"] is None
+        and (_is_lossless(file) or _marks_word_ends(file))
     )
 
 
@@ -67,27 +85,29 @@ def _is_supported(file: dict[str, Any]) -> bool:
 def _compile(content: str) -> CompiledTokenizer:
     file = json.loads(content)
     if not _is_supported(file):
-        raise ValueError("Only lower-casing byte-level BPE with word ends and no decoder is supported")
-    vocabulary, suffix = file["model"]["vocab"], file["model"]["end_of_word_suffix"]
+        raise ValueError("Only byte-level BPE is supported, either lossless or lower-casing with word ends")
+    vocabulary, suffix = file["model"]["vocab"], file["model"].get("end_of_word_suffix") or ""
     special_ids = {token["content"]: token["id"] for token in file["added_tokens"]}
 
     def spelling(label: str) -> tuple[int, ...]:
         *inner, last = (_BYTE_OF_CHARACTER[character] for character in label.removesuffix(suffix))
-        return (*inner, last + WORD_END * label.endswith(suffix))
+        return (*inner, last + WORD_END if suffix and label.endswith(suffix) else last)
 
     spellings = {token: spelling(label) for label, token in vocabulary.items() if label not in special_ids}
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in file["model"]["merges"])
     merges = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
-    labels = {token: label for label, token in (vocabulary | special_ids).items()}
-    by_id = pa.array(map(labels.get, range(max(labels) + 1)), pa.string())
-    return CompiledTokenizer(compile_merges(spellings, merges), special_ids, by_id)
+    labels = {token: label.encode() for label, token in (vocabulary | special_ids).items()}
+    if is_lossless := _is_lossless(file):
+        labels |= {token: bytes(symbols) for token, symbols in spellings.items()}
+    by_id = pa.array(map(labels.get, range(max(labels) + 1)), pa.binary())
+    return CompiledTokenizer(compile_merges(spellings, merges), special_ids, by_id, is_lossless)
 
 
 def compile_tokenizer(path: str) -> CompiledTokenizer:
     """Compile a local JSON file of the ``tokenizers`` library. Executors need no copy of the file.
 
-    It must describe lower-casing byte-level BPE with word ends; anything else is refused, not approximated.
-    Truncation, padding and post-processing are never applied.
+    It must describe byte-level BPE, either lossless or lower-casing with word ends; anything else is refused, not
+    approximated. Truncation, padding and post-processing are never applied.
     """
     return _compile(Path(path).read_text(encoding="utf-8"))
 
@@ -100,18 +120,26 @@ def encode(documents: DataFrame, tokenizer: CompiledTokenizer) -> DataFrame:
     """Per document: ``doc_id`` and its ``ids``, as little-endian unsigned 32-bit integers in one binary value.
 
     The ids are those of the ``tokenizers`` library without added special tokens; a special token that is spelled out
-    in the text is recognised. A null or blank text has no ids. Rows are encoded one by one and never shuffled, in time
+    in the text is recognised. A null or empty text has no ids. Rows are encoded one by one and never shuffled, in time
     proportional to their length, also if a text is one endless word.
     """
-    parts = {"tables": tokenizer.tables, "special_ids": tokenizer.special_ids, "piece_pattern": _PIECE_PATTERN}
+    parts = {
+        "tables": tokenizer.tables,
+        "special_ids": tokenizer.special_ids,
+        "is_lossless": tokenizer.is_lossless,
+        "piece_pattern": _LOSSLESS_PATTERN if tokenizer.is_lossless else _PIECE_PATTERN,
+    }
     encoding = partial(encode_texts, tokenizer=documents.sparkSession.sparkContext.broadcast(parts))
     return documents.select(document_id(), text_of().alias("text")).mapInArrow(encoding, "doc_id long, ids binary")
 
 
 def decode(encoded: DataFrame, tokenizer: CompiledTokenizer) -> DataFrame:
-    """Per row of :func:`encode`: ``doc_id``, ``ids``, and as ``decoded`` the labels of their arcs, joined by spaces.
+    """Per row of :func:`encode`: ``doc_id``, ``ids``, and as ``decoded`` the labels of their arcs.
 
-    Special tokens and word-end marks are kept. Null or no ids give an empty text; unknown ids are passed over.
+    A lossless vocabulary gives back the very text, with replacement characters where the ids cut a character apart.
+    One with word ends keeps those marks and joins its labels by spaces. Special tokens are kept. Null or no ids give
+    an empty text; unknown ids are passed over.
     """
-    decoding = partial(decode_ids, labels=encoded.sparkSession.sparkContext.broadcast(tokenizer.labels))
+    labels = encoded.sparkSession.sparkContext.broadcast(tokenizer.labels)
+    decoding = partial(decode_ids, labels=labels, gap=b"" if tokenizer.is_lossless else b" ")
     return encoded.select(document_id(), "ids").mapInArrow(decoding, "doc_id long, ids binary, decoded string")

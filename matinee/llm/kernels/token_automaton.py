@@ -20,7 +20,7 @@ import numpy as np
 from matinee.llm.kernels.texts import find_sorted, segment_sums
 
 WORD_END = 256
-"""Added to the last byte of a word to make its symbol."""
+"""Added to the last byte of a word to make its symbol, if the vocabulary marks the ends of words."""
 
 _N_SYMBOLS = 2 * WORD_END
 _LOCKSTEP_BYTES = 128
@@ -70,8 +70,9 @@ def compile_merges(spellings: Mapping[int, Spelling], merges: Sequence[Merge]) -
         if left not in made or right not in made or merged in made:
             raise ValueError("Every merge must make a new token from tokens that earlier merges made")
         made.add(merged)
-    if len(singles) != _N_SYMBOLS:
-        raise ValueError("The vocabulary must have a token for every byte, within and at the end of a word")
+    alphabet = sorted(spellings[token][0] for token in singles)
+    if alphabet not in (list(range(WORD_END)), list(range(_N_SYMBOLS))):
+        raise ValueError("The vocabulary must have a token for every byte, and for all or none at the end of a word")
 
     columns = _arc_columns(singles, merges)
     gaps = _apply_gadgets(singles, merges, columns)
@@ -85,6 +86,7 @@ def compile_merges(spellings: Mapping[int, Spelling], merges: Sequence[Merge]) -
 
     tokens = range(max(spellings) + 1)
     return {
+        "word_end": np.array(len(alphabet) - WORD_END, np.int16),
         "columns": np.array([columns.get(token, 0) for token in tokens]),
         "gaps": np.array([state * len(tokens) + state + bound for state in sorted(gaps) for bound in gaps[state]], int),
         "lengths": np.array([len(spellings.get(token, ())) for token in tokens]),
@@ -116,7 +118,7 @@ class TokenAutomaton:
         """The tokens of the non-empty words that lie between ``offsets`` in ``data``, and how many each has."""
         starts, ends = offsets[:-1], offsets[1:]
         symbols = data.astype(np.int16)
-        symbols[ends - 1] += WORD_END
+        symbols[ends - 1] += self._tables["word_end"]
         last_tokens = np.zeros(len(data), np.int64)
         ends_token = np.zeros(len(data), bool)
         is_short = ends - starts <= _LOCKSTEP_BYTES

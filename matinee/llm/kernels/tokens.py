@@ -5,7 +5,7 @@ Ids travel as binary values of little-endian unsigned 32-bit integers, the layou
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
 import numpy as np
@@ -34,55 +34,80 @@ STABLE_RANGES = (
     (0xAC00, 0xD7A3),
 )
 
-_STABLE_WORD = "^[" + "".join(rf"\x{{{first:x}}}-\x{{{last:x}}}" for first, last in STABLE_RANGES) + "]+ $"
+_STABLE = "".join(rf"\x{{{first:x}}}-\x{{{last:x}}}" for first, last in STABLE_RANGES)
+_STABLE_WORD = f"^[{_STABLE}]+ $"
+_STABLE_TEXT = rf"^[{_STABLE}\x20\x09-\x0D]*$"
 _WORD_GAP = " "
 _REMEMBERED_BYTES = 16 << 20
 _ENCODED_SLICE_BYTES = 4 << 20
 
 
-class _TextEncoder:
-    """Cuts texts into pieces as the tokenizer's file prescribes, and has the automaton encode each distinct one.
+class _PieceEncoder:
+    """Has the automaton encode each distinct piece of text once. Special tokens and ``silent`` pieces bypass it."""
 
-    No piece spans white space, so the ids of the words met first, which tend to be the frequent ones, are remembered.
-    """
-
-    def __init__(self, tokenizer: Mapping[str, Any]):
+    def __init__(self, tokenizer: Mapping[str, Any], silent: Sequence[str] = ()):
         self._automaton = TokenAutomaton(tokenizer["tables"])
-        self._fixed_ids = {_WORD_GAP: []} | {text: [token] for text, token in tokenizer["special_ids"].items()}
-        specials = sorted(tokenizer["special_ids"], key=len, reverse=True)
-        self._specials = specials
-        self._around_specials = regex.compile(f"({'|'.join(map(regex.escape, specials)) or '(?!)'})")
-        self._piece_or_gap = regex.compile(f"{tokenizer['piece_pattern']}|{_WORD_GAP}")
-        self._normalizer = tokenizers.normalizers.Sequence(
-            [tokenizers.normalizers.NFC(), tokenizers.normalizers.Lowercase()]
-        )
+        self._fixed_ids = {text: [token] for text, token in tokenizer["special_ids"].items()}
+        self._fixed_ids |= {piece: [] for piece in silent}
+        self._specials = sorted(tokenizer["special_ids"], key=len, reverse=True)
+        self._around_specials = regex.compile(f"({'|'.join(map(regex.escape, self._specials)) or '(?!)'})")
         self._splitter = tokenizers.pre_tokenizers.Split(tokenizers.Regex(tokenizer["piece_pattern"]), "removed", True)
-        self._known_words = pa.array([], pa.binary())
-        self._known_ids = pa.array([], pa.list_(pa.uint32()))
 
-    def _unusual_pieces(self, word: str) -> Iterator[str]:
-        """The pieces of any word, by the Unicode tables of the library that the tokenizer's file is written for."""
-        for place, part in enumerate(self._around_specials.split(word)):
+    def _unusual_pieces(self, text: str, normalize: Callable[[str], str] = str) -> Iterator[str]:
+        """The pieces of any text, by the Unicode tables of the library that the tokenizer's file is written for."""
+        for place, part in enumerate(self._around_specials.split(text)):
             if place % 2:
                 yield part
             else:
-                yield from (piece for piece, _ in self._splitter.pre_tokenize_str(self._normalizer.normalize_str(part)))
-        yield _WORD_GAP
+                yield from (piece for piece, _ in self._splitter.pre_tokenize_str(normalize(part)))
 
     def _ids_of_pieces(self, pieces: pa.Array) -> pa.ListArray:
         fixed = pa.array(self._fixed_ids.keys(), pa.string())
         codes, distinct = coded(pa.concat_arrays([fixed, pieces]))
         ids, counts = self._automaton.encode(*flat_bytes(distinct[len(fixed) :]))
-        fixed_ids = pa.array(self._fixed_ids.values(), self._known_ids.type)
+        fixed_ids = pa.array(self._fixed_ids.values(), pa.list_(pa.uint32()))
         return pa.concat_arrays([fixed_ids, ragged_lists(counts, ids.astype(np.uint32))]).take(codes[len(fixed) :])
 
+
+class _LosslessEncoder(_PieceEncoder):
+    """For vocabularies that keep case and white space, so that the pieces of a text add up to it."""
+
+    def __init__(self, tokenizer: Mapping[str, Any]):
+        super().__init__(tokenizer)
+        self._piece = regex.compile(tokenizer["piece_pattern"])
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        pieces, ends = [], [0]
+        for text, is_stable in zip(texts.to_pylist(), pc.match_substring_regex(texts, _STABLE_TEXT).to_pylist()):
+            is_usual = is_stable and not any(special in text for special in self._specials)
+            pieces += self._piece.findall(text) if is_usual else self._unusual_pieces(text)
+            ends.append(len(pieces))
+        ids = self._ids_of_pieces(pa.array(pieces, pa.string()))
+        return binary_column(numbers(ids.values).astype(ID_TYPE), numbers(ids.offsets)[ends].astype(np.int64))
+
+
+class _WordEncoder(_PieceEncoder):
+    """For vocabularies that lower-case texts, drop white space and mark the ends of words.
+
+    No piece spans white space, so the ids of the words met first, which tend to be the frequent ones, are remembered.
+    """
+
+    def __init__(self, tokenizer: Mapping[str, Any]):
+        super().__init__(tokenizer, silent=[_WORD_GAP])
+        self._piece_or_gap = regex.compile(f"{tokenizer['piece_pattern']}|{_WORD_GAP}")
+        self._normalizer = tokenizers.normalizers.Sequence(
+            [tokenizers.normalizers.NFC(), tokenizers.normalizers.Lowercase()]
+        )
+        self._known_words = pa.array([], pa.binary())
+        self._known_ids = pa.array([], pa.list_(pa.uint32()))
+
     def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
         is_usual = numbers(pc.match_substring_regex(words, _STABLE_WORD))
         for special in self._specials:
             is_usual &= ~numbers(pc.match_substring(words, special))
         found = self._piece_or_gap.findall(flat_bytes(words.filter(is_usual))[0].tobytes().decode().lower())
         for word in words.filter(~is_usual).to_pylist():
-            found += self._unusual_pieces(word)
+            found += [*self._unusual_pieces(word, self._normalizer.normalize_str), _WORD_GAP]
         pieces = pa.array(found, pa.string())
         ids = self._ids_of_pieces(pieces)
         word_ends = np.flatnonzero(numbers(pc.equal(pieces, _WORD_GAP)))
@@ -101,7 +126,7 @@ class _TextEncoder:
 
 def encode_texts(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast) -> Iterator[pa.RecordBatch]:
     """From rows ``(doc_id, text)``, rows ``(doc_id, ids)``."""
-    encoder = _TextEncoder(tokenizer.value)
+    encoder = (_LosslessEncoder if tokenizer.value["is_lossless"] else _WordEncoder)(tokenizer.value)
     for batch in slices(batches, size=_ENCODED_SLICE_BYTES):
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encoder.encode(batch["text"])})
 
@@ -113,15 +138,16 @@ def _flat_ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view(ID_TYPE), offsets // ID_TYPE.itemsize
 
 
-def decode_ids(batches: Iterator[pa.RecordBatch], labels: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Add to rows with ``ids`` the ``decoded`` labels of those arcs, joined by spaces. Unknown ids are passed over."""
+def decode_ids(batches: Iterator[pa.RecordBatch], labels: Broadcast, gap: bytes) -> Iterator[pa.RecordBatch]:
+    """Add to rows with ``ids`` the ``decoded`` labels of those arcs, joined by a gap. Unknown ids are passed over."""
     arc_labels = labels.value
     has_label = np.append(numbers(arc_labels.is_valid()), False)
     for batch in slices(batches, "ids"):
         ids, offsets = _flat_ids(batch["ids"])
         is_known = has_label[np.minimum(ids, len(arc_labels))]
         emitted = ragged_lists(np.diff(offsets_of(is_known)[offsets]), arc_labels.take(ids[is_known]))
-        yield batch.append_column("decoded", pc.binary_join(emitted, " "))
+        texts = [joined.decode(errors="replace") for joined in pc.binary_join(emitted, gap).to_pylist()]
+        yield batch.append_column("decoded", pa.array(texts, pa.string()))
 
 
 def _cut(documents: pa.RecordBatch, position: int, window: int) -> tuple[pa.RecordBatch, int]:

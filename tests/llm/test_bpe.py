@@ -1,11 +1,14 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import random
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from matinee.llm import bpe, queries
 from matinee.llm.kernels import tokens
@@ -14,6 +17,8 @@ from matinee.llm.kernels.token_automaton import WORD_END, TokenAutomaton, compil
 from tests.builders import frame, rows_of
 from tests.llm.corpora import ODD_ROWS, in_order, numbered, odd_documents, prose
 
+LOSSLESS_FILE = "byte_bpe_50k.json"
+
 
 def as_bytes(ids):
     return np.array(ids, "<u4").tobytes()
@@ -26,8 +31,8 @@ def by_library(tokenizer, rows):
     )
 
 
-def by_automaton(documents):
-    tokenizer = queries.production_tokenizer()
+def by_automaton(documents, file=queries.TOKENIZER_FILE):
+    tokenizer = bpe.compile_tokenizer(bpe.tokenizer_path(file))
     return rows_of(bpe.decode(bpe.encode(documents, tokenizer), tokenizer))
 
 
@@ -66,7 +71,8 @@ def test_the_automaton_of_any_merges_encodes_as_applying_them_in_turn_does(seed)
     assert list(map(list, np.split(ids, np.cumsum(counts)[:-1]))) == [merge_in_turn(word, merges) for word in words]
 
 
-def test_tricky_texts_are_encoded_and_decoded_as_the_library_does(spark, library_tokenizer):
+@pytest.mark.parametrize("file", [queries.TOKENIZER_FILE, LOSSLESS_FILE])
+def test_tricky_texts_are_encoded_and_decoded_as_the_library_does(spark, file):
     draw = random.Random(3)
     any_character = [*range(0xD800), *range(0xE000, 0x20000)]
     stable = [point for first, last in tokens.STABLE_RANGES for point in range(first, last + 1)]
@@ -74,12 +80,30 @@ def test_tricky_texts_are_encoded_and_decoded_as_the_library_does(spark, library
         "It's they'RE ''s !'s 'twas we'll've 12½³ x</w> </w>y",
         "a<|endoftext|>b <|startoftext|><|endoftext|≯ <|ENDOFTEXT|> <|endoftext|",
         "ΟΔΟΣ İstanbul ǅ ẞ é ́ 한 Å a\u0085b c d　e​f\x1cg᠎h",
+        "  two  gaps\t\tand\r\n\r\n \x0b\x0c more   \n",
         "a" * 3001 + " " + prose("one word", 3000).replace(" ", "") + " " + "=" * 1000,
         " ".join(f"a{chr(point)}'s{chr(point)}{chr(point)}." for point in stable),
     ]
     for _ in range(60):
         texts.append("".join(chr(draw.choice(any_character)) + draw.choice(["", "a", " ", "."]) for _ in range(300)))
-    assert by_automaton(numbered(spark, texts)) == by_library(library_tokenizer, enumerate(texts))
+    expected = by_library(Tokenizer.from_file(bpe.tokenizer_path(file)), enumerate(texts))
+    assert by_automaton(numbered(spark, texts), file) == expected
+
+
+def test_a_lossless_vocabulary_gives_every_odd_text_back(spark):
+    found = [(doc_id, decoded) for doc_id, _, decoded in by_automaton(odd_documents(spark), LOSSLESS_FILE)]
+    assert in_order(found) == in_order([(doc_id, text or "") for doc_id, text, *_ in ODD_ROWS])
+    assert by_automaton(numbered(spark, [None]), LOSSLESS_FILE) == [(0, b"", "")]
+
+
+def test_ids_that_cut_a_character_apart_decode_as_in_the_library(spark):
+    path = bpe.tokenizer_path(LOSSLESS_FILE)
+    library = Tokenizer.from_file(path)
+    ids = library.encode("a 😀 漢字 한").ids
+    cuts = [ids[start:end] for end in range(len(ids) + 1) for start in range(end)]
+    encoded = frame(spark, "doc_id long, ids binary", list(enumerate(map(as_bytes, cuts))))
+    decoded = bpe.decode(encoded, bpe.compile_tokenizer(path))
+    assert rows_of(decoded, "doc_id", "decoded") == list(enumerate(map(library.decode, cuts)))
 
 
 def test_odd_rows_with_a_memory_of_words_that_fills_up(spark, library_tokenizer, monkeypatch):
@@ -107,6 +131,9 @@ def test_an_empty_table_has_no_tokens(spark):
     assert by_automaton(numbered(spark, [])) == []
 
 
-def test_another_kind_of_tokenizer_is_refused():
+@pytest.mark.parametrize("change", [{"normalizer": {"type": "NFKC"}}, {"pre_tokenizer": None}, {"decoder": None}])
+def test_another_kind_of_tokenizer_is_refused(tmp_path, change):
+    file = json.loads(Path(bpe.tokenizer_path(LOSSLESS_FILE)).read_text(encoding="utf-8"))
+    (tmp_path / "other.json").write_text(json.dumps(file | change))
     with pytest.raises(ValueError, match="word ends"):
-        bpe.compile_tokenizer(bpe.tokenizer_path("byte_bpe_50k.json"))
+        bpe.compile_tokenizer(str(tmp_path / "other.json"))
