@@ -15,6 +15,7 @@ from matinee.runtime.frames import local_frame, records
 from matinee.runtime.scratch import materialize
 from matinee.sources.interactions import read_interactions
 from matinee.sources.metric_store import GAUGE_SCHEMA, MetricStore
+from matinee.sources.replaced_table import current_copy, is_written, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -26,17 +27,18 @@ def _histograms_path(baseline_folder: str) -> str:
 
 
 def _saved_histograms(spark: SparkSession, baseline_folder: str) -> DataFrame:
-    storage.require(spark, _histograms_path(baseline_folder), "drift baseline")
-    return spark.read.schema(drift.HISTOGRAM_SCHEMA).parquet(_histograms_path(baseline_folder))
+    if not has_baseline(spark, baseline_folder):
+        raise FileNotFoundError(f"No drift baseline at {baseline_folder}")
+    return spark.read.schema(drift.HISTOGRAM_SCHEMA).parquet(current_copy(spark, _histograms_path(baseline_folder)))
 
 
 def has_baseline(spark: SparkSession, baseline_folder: str) -> bool:
-    return storage.exists(spark, _histograms_path(baseline_folder))
+    return is_written(spark, _histograms_path(baseline_folder))
 
 
 def save_histograms(counts: DataFrame, baseline_folder: str) -> None:
-    """Replace the part of a baseline that the drift tests need."""
-    drift.histograms(counts).write.mode("overwrite").parquet(_histograms_path(baseline_folder))
+    """Replace the part of a baseline that the drift tests need. A write that fails leaves the old one in force."""
+    replace_table(drift.histograms(counts), _histograms_path(baseline_folder))
 
 
 def save_baseline(interactions: DataFrame, baseline_folder: str) -> list[dict[str, Any]]:

@@ -25,6 +25,11 @@ def current_copy(spark: SparkSession, path: str) -> str:
     return path if generation is None else storage.join(path, _COPIES[generation % 2])
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether any write of the table was completed, be it as a plain Parquet table."""
+    return _generation(spark, path) is not None or bool(storage.matching(spark, path, "part-"))
+
+
 def replace_table(rows: DataFrame, path: str) -> None:
     """Make these rows the table's content, all at once."""
     generation = (_generation(rows.sparkSession, path) or 0) + 1

@@ -81,6 +81,22 @@ def test_a_report_becomes_dated_gauges_once(spark, tmp_path):
     assert MetricStore(spark, metrics).gauges().count() == 2 * 22
 
 
+def test_a_failed_write_neither_makes_a_baseline_nor_spoils_one(spark, tmp_path):
+    baseline, report_path = str(tmp_path / "baseline"), str(tmp_path / "report.json")
+    older, recent = (ratings(spark, [(f"u{user}", "m", stars) for user in range(4)]) for stars in (2, 5))
+
+    def fail_to_save():
+        with pytest.raises(Exception, match="disk full"):
+            jobs.save_histograms(drift.row_counts(recent.where("isnull(raise_error('disk full'))")), baseline)
+
+    fail_to_save()
+    assert not jobs.has_baseline(spark, baseline)
+    jobs.save_baseline(older, baseline)
+    before = jobs.check_drift(recent, baseline, report_path)
+    fail_to_save()
+    assert before["any_drift"] and jobs.check_drift(recent, baseline, report_path) == before
+
+
 def test_baseline_statistics_by_hand(spark, tmp_path):
     rows = ratings(spark, [("u", "a", 1), ("u", "b", 2), ("u", "a", 4.5), ("v", "a", 4.5)])
     found = {(row["section"], row["name"]): row["value"] for row in jobs.save_baseline(rows, str(tmp_path))}
