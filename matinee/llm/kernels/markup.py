@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -22,6 +22,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
+_TELLING_ATTRIBUTE = re.compile("class|id|role|style|hidden", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -54,6 +55,9 @@ _ARTICLE_NAMES = set("article content entry post story".split())
 
 _PLAIN, _CHROME, _HEADER, _TITLE, _ARTICLE, _MAIN = range(6)
 
+Roles = dict[tuple[str, str], int]
+"""The role of each start tag met so far, by name and attributes. The pages of a site use the same few."""
+
 
 @dataclass(eq=False, slots=True)
 class _Element:
@@ -98,14 +102,16 @@ def _role(tag: str, attributes: str) -> int:
 
 def _decoded(text: str) -> str:
     """Decode character references. Python refuses numbers of thousands of digits, so those are shortened first."""
+    if "&" not in text:
+        return text
     return html.unescape(_LONG_NUMBER.sub(lambda match: f"&#0{match[1].lstrip('0')[:8]}", text))
 
 
-def _parse(page: str) -> tuple[list[_Element], list[Block]]:
+def _parse(page: str, roles: Roles) -> tuple[list[_Element], list[Block]]:
     """All elements, parents first, and the runs of text in each block. Missing and stray end tags are tolerated."""
     elements = [current := _Element("", None)]
     blocks: list[Block] = [[]]
-    n_open: Counter[str] = Counter()
+    n_open: dict[str, int] = defaultdict(int)
 
     def close(tag: str) -> None:
         nonlocal current
@@ -116,24 +122,29 @@ def _parse(page: str) -> tuple[list[_Element], list[Block]]:
 
     position = 0
     for match in _MARKUP.finditer(page):
-        if match.start() > position:
-            blocks[-1].append((_decoded(page[position : match.start()]), current))
+        if (start := match.start()) > position:
+            blocks[-1].append((_decoded(page[position:start]), current))
         position = match.end()
-        if not (tag := (match["tag"] or "").lower()):
+        _, closes, tag, attributes = match.groups()
+        if not tag:
             continue
+        tag = tag.lower()
         if tag in _BLOCKS and blocks[-1]:
             blocks.append([])
         if tag == "br":
             blocks[-1].append((" ", current))
-        elif match["closes"]:
+        elif closes:
             close(tag)
         else:
-            if tag in _BLOCKS:
+            if tag in _BLOCKS and n_open["p"]:
                 close("p")
             while tag in _ENDED_BY.get(current.tag, ()):
                 close(current.tag)
-            if tag not in _VOID and not (tag == "svg" and match["attributes"].endswith("/")):
-                elements.append(current := _Element(tag, current, _role(tag, match["attributes"])))
+            if tag not in _VOID and not (tag == "svg" and attributes.endswith("/")):
+                start_tag = tag, attributes if attributes and _TELLING_ATTRIBUTE.search(attributes) else ""
+                if start_tag not in roles:
+                    roles[start_tag] = _role(*start_tag)
+                elements.append(current := _Element(tag, current, roles[start_tag]))
                 n_open[tag] += 1
     blocks[-1].append((_decoded(page[position:]), current))
     return elements, blocks
@@ -144,10 +155,10 @@ def _clear_wrappers(elements: list[_Element], blocks: list[Block]) -> None:
 
     That is the main landmark, an article with a headline, or a headline and most of the text that is not links.
     """
-    sizes: Counter[_Element | None] = Counter()
+    sizes: dict[_Element | None, int] = defaultdict(int)
     for text, at in chain.from_iterable(blocks):
         sizes[at] += len(text.strip()) * (at.tag != "a" and at.tag != "h1")
-    total, has_headline, has_content = sizes.total(), set(), set()
+    total, has_headline, has_content = sum(sizes.values()), set(), set()
     for element in reversed(elements):
         sizes[element.parent] += sizes[element]
         if element.tag == "h1" or element in has_headline:
@@ -190,18 +201,18 @@ def _declared_articles(blocks: list[Block], headlines: list[Block]) -> set[_Elem
     return set(sizes) - {None} if 4 * sizes[None] <= 3 * sizes.total() else set()
 
 
-def candidate_blocks(page: str) -> tuple[list[str], list[int] | None]:
+def candidate_blocks(page: str, roles: Roles | None = None) -> tuple[list[str], list[int] | None]:
     """The blocks that may belong to the article, in page order, and their rings unless the markup declares it.
 
     A block's ring is the number of elements that hold both it and the headline.
     """
-    elements, parsed = _parse(page)
+    elements, parsed = _parse(page, {} if roles is None else roles)
     _clear_wrappers(elements, parsed)
     _hand_down(elements)
     visible = (
         [(text, at) for text, at in block if not at.is_dropped and (at.heading or not at.in_title)] for block in parsed
     )
-    blocks = list(filter(_size, visible))
+    blocks = [block for block in visible if block and _size(block)]
     headlines = [block for block in blocks if block[0][1].heading and block[0][1].heading.tag == "h1"]
     if articles := _declared_articles(blocks, headlines):
         blocks, rings = [block for block in blocks if block[0][1].article in articles], None
@@ -223,6 +234,7 @@ def _is_more_than_links(block: Block) -> bool:
 def replace_html_by_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace ``html`` by its candidate ``blocks``, one per line, and their ``rings``."""
     for batch in slices(batches, "html"):
-        blocks, rings = zip(*map(candidate_blocks, batch["html"].to_pylist()))
+        roles: Roles = {}
+        blocks, rings = zip(*(candidate_blocks(page, roles) for page in batch["html"].to_pylist()))
         parsed = batch.drop_columns("html").append_column("blocks", pa.array(map("\n".join, blocks), pa.string()))
         yield parsed.append_column("rings", pa.array(rings, pa.list_(pa.int32())))

@@ -34,6 +34,7 @@ TEXTS_SCHEMA = "page_id long, url string, text string, n_blocks_removed long"
 _REPEATS = pa.schema({"host": pa.string(), "n_groups": pa.int64(), "key": pa.int64(), "n_pages": pa.int64()})
 _TEXTS = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string(), "n_blocks_removed": pa.int64()})
 _KEY_BASE = np.uint64(0x9E3779B97F4A7C15)
+_SIEVE_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -66,12 +67,13 @@ def repeated_suffixes(stream: np.ndarray, depth: int) -> tuple[np.ndarray, np.nd
     Prefix doubling sets a suffix aside as soon as it is unique, so only those that begin a repeat are returned. Within
     an interval they are in stream order.
     """
-    suffixes, ranks, n_sorted = np.arange(len(stream)), np.append(stream, np.full(depth, -1)), 1
+    ranks = np.append(np.where(np.bincount(stream)[stream] > 1, stream, -1), np.full(depth, -1))
+    suffixes, n_sorted = np.flatnonzero(ranks >= 0), 1
     while n_sorted < depth:
         step = min(n_sorted, depth - n_sorted)
         suffixes = suffixes[ranks[suffixes + step] >= 0]
         keys = ranks[suffixes] << 32 | ranks[suffixes + step]
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         bounds = run_bounds(keys[order])
         intervals = segment_ids(bounds)
         is_repeated = np.diff(bounds)[intervals] > 1
@@ -79,6 +81,7 @@ def repeated_suffixes(stream: np.ndarray, depth: int) -> tuple[np.ndarray, np.nd
         ranks = np.full(len(ranks), -1)
         ranks[suffixes] = intervals[is_repeated]
         n_sorted += step
+    suffixes = np.sort(ranks[suffixes] << 32 | suffixes) & 0xFFFFFFFF
     return suffixes, run_bounds(ranks[suffixes])
 
 
@@ -115,7 +118,7 @@ class TokenStream:
 
     def keys(self) -> np.ndarray:
         """For each stretch, a 64-bit key that it also has in any other stream."""
-        hashes = np.fromiter(map(xxh64_intdigest, self._vocabulary.to_pylist()), np.uint64, len(self._vocabulary))
+        hashes = np.fromiter(map(xxh64_intdigest, numbers(self._vocabulary)), np.uint64, len(self._vocabulary))
         values = np.concatenate([np.arange(len(self._page_starts), dtype=np.uint64), hashes])[self._tokens]
         keys = np.zeros(len(values) - self._depth + 1, np.uint64)
         for shift in range(self._depth):
@@ -125,8 +128,12 @@ class TokenStream:
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Wherever a stretch with one of the sorted keys starts, and which key it has."""
-        found = find_sorted(keys, self.keys())
-        return np.flatnonzero(found >= 0), found[found >= 0]
+        # Most stretches are unique, and their leading bits rule them out without a search.
+        own, is_listed = self.keys(), np.zeros(1 << _SIEVE_BITS, bool)
+        is_listed[keys >> (64 - _SIEVE_BITS)] = True
+        starts = np.flatnonzero(is_listed[own >> (64 - _SIEVE_BITS)])
+        found = find_sorted(keys, own[starts])
+        return starts[found >= 0], found[found >= 0]
 
     def block_spreads(self, starts: np.ndarray, n_pages: np.ndarray) -> np.ndarray:
         """For each block, on how many pages most of its words are in one of the given repeats."""
