@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -118,22 +119,16 @@ class ShardedTrainer:
         return frame.repartitionById(self._n_tasks, number).groupBy(number)
 
     def _train(self, state: DataFrame, examples: GroupedData, epochs: Sequence[int]) -> DataFrame:
-        learner, seed, done = self.learner, self._seed, self._epochs_done
-        return (
-            self._by("shard", state)
-            .cogroup(examples)
-            .applyInArrow(
-                lambda replicas, pieces: shards.train_shard(learner, seed, done, epochs, replicas, pieces),
-                shards.STATE_SCHEMA,
-            )
-        )
+        training = partial(shards.train_shard, self.learner, self._seed, self._epochs_done, epochs)
+        paired = self._by("shard", state).cogroup(examples)
+        return paired.applyInArrow(lambda replicas, pieces: training(replicas, pieces), shards.STATE_SCHEMA)
 
     def _merge(self, stored: DataFrame) -> DataFrame:
         """Merge the vectors that several shards have. The others, which are nearly all users', are not sent along."""
-        width, is_shared = self.learner.width, F.isnotnull("leads")
+        merging, is_shared = partial(shards.merge_replicas, self.learner.width), F.isnotnull("leads")
         homed = stored.where(is_shared).selectExpr("*", f"pmod(hash(key), {self._n_shards}) AS home")
         merged = self._by("home", homed).applyInArrow(
-            lambda rows: shards.merge_replicas(width, rows.drop_columns("home")), shards.STATE_SCHEMA
+            lambda rows: merging(rows.drop_columns("home")), shards.STATE_SCHEMA
         )
         return merged.union(stored.where(~is_shared))
 
