@@ -10,6 +10,7 @@ from matinee.llm.kernels.markup import replace_html_by_blocks
 from matinee.llm.kernels.suffix_array import (
     ARRAY_BYTES,
     NOMINATING_SHARE,
+    NOMINEES_SCHEMA,
     REPEATS_SCHEMA,
     TEXTS_SCHEMA,
     BoilerplateRules,
@@ -63,9 +64,10 @@ def _to_every_group(hosts: DataFrame) -> DataFrame:
 def _host_repeats(dealt: DataFrame, rules: BoilerplateRules) -> DataFrame:
     """Per host: the sorted ``keys`` of its common repeats, their exact ``n_pages``, and its distinct ``host_pages``.
 
-    The groups' suffix arrays nominate repeats. What they pass over is less than half of the share that the rules ask
-    for, so a repeat with that share is nominated on more than the other half. A quarter is asked, which leaves room
-    for texts that lie in several groups and still bounds the list by some hundred pages' worth of words.
+    Each distinct text enters one suffix array, and the arrays nominate stretches. However few pages an array holds,
+    what it passes over is on at most half of the share that the rules ask for, so a repeat with that share of the host
+    is nominated on the other half at least. A quarter is asked, which leaves room for rounding and still bounds the
+    list by some hundred pages' worth of words.
     """
     held = dealt.groupBy(_GROUP).applyInArrow(
         lambda pages: pages.select([*_GROUP, "digest"]), "host string, group long, digest long"
@@ -77,8 +79,10 @@ def _host_repeats(dealt: DataFrame, rules: BoilerplateRules) -> DataFrame:
     def totals(repeats: DataFrame) -> DataFrame:
         return repeats.groupBy("host", "n_groups", "key").agg(F.sum("n_pages").alias("n_pages"))
 
-    nominated = totals(dealt.groupBy(_GROUP).applyInArrow(lambda pages: nominate_repeats(pages, rules), REPEATS_SCHEMA))
-    least_pages = NOMINATING_SHARE / 2 * rules.least_share * F.col("host_pages")
+    distinct = dealt.groupBy(_GROUP).cogroup(counted_by.groupBy(_GROUP))
+    nominees = distinct.applyInArrow(lambda pages, wanted: nominate_repeats(pages, wanted, rules), NOMINEES_SCHEMA)
+    nominated = totals(nominees.withColumn("key", F.explode("keys")))
+    least_pages = F.greatest(F.lit(2), NOMINATING_SHARE / 2 * rules.least_share * F.col("host_pages"))
     likely = lookup(nominated, sizes, "host").where(F.col("n_pages") >= least_pages)
     listed = likely.groupBy("host", "n_groups").agg(F.sort_array(F.collect_list("key")).alias("keys"))
     asked = dealt.groupBy(_GROUP).cogroup(stack([counted_by, _to_every_group(listed)]).groupBy(_GROUP))
@@ -113,9 +117,8 @@ def extract_main_text(
     host, or alone on its host, has only its markup to go by.
 
     A host with more than ``group_pages`` pages, or too much text for one suffix array, is dealt by hash into groups.
-    Their suffix arrays find the repeats, which are then counted exactly over all of the host's pages, so every page
-    is judged by the shares of its whole host. A repeat close to ``repeat_share`` is sure to be found as long as an
-    array holds ``2 / repeat_share`` pages, two thirds of which are in no other group.
+    Suffix arrays over its distinct texts nominate every repeat that could decide anything, and those are counted
+    exactly over the whole host. So the result is that of one array, whatever the groups' sizes and the copies in them.
     """
     html = text_of("html").alias("html")
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html, host_of())

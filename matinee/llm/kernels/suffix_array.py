@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sized
 from dataclasses import dataclass
 from itertools import compress, pairwise
 
@@ -28,10 +28,12 @@ ARRAY_BYTES = 8 << 20
 """About the most text that one suffix array is built over."""
 NOMINATING_SHARE = 1 / 2
 """A suffix array reports a repeat that has this much of the share at which the rules begin to take notice."""
+NOMINEES_SCHEMA = "host string, n_groups long, keys array<long>, n_pages long"
 REPEATS_SCHEMA = "host string, n_groups long, key long, n_pages long"
 TEXTS_SCHEMA = "page_id long, url string, text string, n_blocks_removed long"
 
 _REPEATS = pa.schema({"host": pa.string(), "n_groups": pa.int64(), "key": pa.int64(), "n_pages": pa.int64()})
+_NOMINEES = _REPEATS.set(2, pa.field("keys", pa.list_(pa.int64())))
 _TEXTS = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string(), "n_blocks_removed": pa.int64()})
 _KEY_BASE = np.uint64(0x9E3779B97F4A7C15)
 _SIEVE_BITS = 20
@@ -109,12 +111,24 @@ class TokenStream:
         is_new_page = np.diff(self.page_at(suffixes), prepend=-1) != 0
         is_new_page[bounds[:-1]] = True
         n_pages = np.repeat(segment_sums(is_new_page, bounds), np.diff(bounds))
+        is_shared = self._is_telling(suffixes) & (n_pages > 1)
+        return suffixes[is_shared], n_pages[is_shared]
+
+    def stretches(self) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`repeats`, but also the stretches of a single page, which pages of other streams may share."""
+        n_pages = np.ones(len(self._tokens) - self._depth + 1, np.int64)
+        shared, n_sharing = self.repeats()
+        n_pages[shared] = n_sharing
+        starts = np.arange(len(n_pages))
+        is_within_page = self.page_at(starts - 1) == self.page_at(starts + self._depth - 1)
+        starts = starts[is_within_page & self._is_telling(starts)]
+        return starts, n_pages[starts]
+
+    def _is_telling(self, starts: np.ndarray) -> np.ndarray:
         # Gaps make up for missing words only around whole blocks; a few words on either side of one gap meet by chance.
-        is_gap, ends = self._tokens == 0, suffixes + self._depth
+        is_gap, ends = self._tokens == 0, starts + self._depth
         gaps_before = offsets_of(is_gap)
-        is_telling = (is_gap[suffixes] & is_gap[ends - 1]) | (gaps_before[ends] - gaps_before[suffixes] <= 1)
-        is_shared = is_telling & (n_pages > 1)
-        return suffixes[is_shared], n_pages[is_shared]
+        return (is_gap[starts] & is_gap[ends - 1]) | (gaps_before[ends] - gaps_before[starts] <= 1)
 
     def keys(self) -> np.ndarray:
         """For each stretch, a 64-bit key that it also has in any other stream."""
@@ -194,21 +208,30 @@ def _distinct_texts(pages: pa.Table) -> Iterator[pa.Array]:
         yield from (texts[first:end] for first, end in pairwise(run_bounds(portions).tolist()))
 
 
-def _repeat_rows(pages: pa.Table, keys: np.ndarray | list[None], n_pages: np.ndarray | list[int]) -> pa.RecordBatch:
+def _repeat_rows(
+    pages: pa.Table, keys: Sized, n_pages: np.ndarray | list[int], schema: pa.Schema = _REPEATS
+) -> pa.RecordBatch:
     host = [pa.repeat(pages[name][0], len(keys)) for name in ("host", "n_groups")]
-    return pa.record_batch([*host, keys, n_pages], _REPEATS)
+    return pa.record_batch([*host, keys, n_pages], schema)
+
 
+def nominate_repeats(pages: pa.Table, wanted: pa.Table, rules: BoilerplateRules) -> pa.Table:
+    """The stretches that are on enough texts with a ``wanted`` digest to be worth counting, listed by ``n_pages``.
 
-def nominate_repeats(pages: pa.Table, rules: BoilerplateRules) -> pa.Table:
-    """The repeats that are common enough in one group of a host's pages to be worth counting in all groups."""
+    In an array of few pages a single page is enough, so all its stretches are reported, repeated there or not.
+    """
     rows = []
-    for texts in _distinct_texts(pages):
+    for texts in _distinct_texts(pages.filter(pc.is_in(pages["digest"], wanted["digest"]))):
         stream = TokenStream(texts, rules.repeat_tokens)
-        starts, n_pages = stream.repeats()
-        is_common = n_pages >= NOMINATING_SHARE * rules.least_share * len(texts)
+        least_pages = NOMINATING_SHARE * rules.least_share * len(texts)
+        starts, n_pages = stream.repeats() if least_pages >= 1 else stream.stretches()
+        is_common = n_pages >= least_pages
         keys, firsts = np.unique(stream.keys()[starts[is_common]], return_index=True)
-        rows.append(_repeat_rows(pages, keys, n_pages[is_common][firsts]))
-    return pa.Table.from_batches(rows, _REPEATS)
+        n_pages = n_pages[is_common][firsts]
+        counts, n_keys = np.unique(n_pages, return_counts=True)
+        lists = pa.ListArray.from_arrays(offsets_of(n_keys), keys[np.argsort(n_pages)])
+        rows.append(_repeat_rows(pages, lists, counts, _NOMINEES))
+    return pa.Table.from_batches(rows, _NOMINEES)
 
 
 def count_repeats(pages: pa.Table, wanted: pa.Table, depth: int) -> pa.Table:

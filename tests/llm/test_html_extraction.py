@@ -67,6 +67,23 @@ def test_a_split_host_is_judged_by_the_shares_of_all_its_distinct_pages(spark):
         assert extracted(spark, pages + pages[:1] * 500, group_pages=group_pages) == expected + expected[:1] * 500
 
 
+@pytest.mark.parametrize(("copied", "text"), [(None, ""), ("<p>Page not found", "Page not found")])
+def test_thousands_of_copies_of_one_page_change_no_other_text(spark, copied, text):
+    pages = [paragraphs([*article(n), prose(("advert", n // 2), 12)]) for n in range(40)]
+    alone = extracted(spark, pages)
+    assert alone == ["\n\n".join(article(n)) for n in range(40)]
+    assert extracted(spark, pages + [copied] * 5000) == alone + [text] * 5000
+
+
+def test_groups_of_any_size_give_the_texts_of_one_array(spark):
+    draw = random.Random(0)
+    passages = [prose(("passage", n), draw.randint(1, 20)) for n in range(200)]
+    pages = [paragraphs([draw.choice(passages), *article(n), draw.choice(passages)]) for n in range(450)]
+    whole = extracted(spark, pages)
+    for group_pages in (2, 60, 250):
+        assert extracted(spark, pages, group_pages=group_pages) == whole
+
+
 def test_a_host_with_too_much_text_for_one_array_loses_its_template_on_every_page(spark):
     own = [" ".join(f"{n}x{at:0100}" for at in range(9000)) for n in range(11)]
     found = extracted(spark, [f"<article>{paragraphs([text, 'Please support our work'])}</article>" for text in own])
