@@ -53,10 +53,10 @@ def _lower_cased(words: Words) -> tuple[np.ndarray, pa.Array]:
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts ``(word, count)`` of the words in ``text``."""
-    for batch in slices(batches):
+    """Partial counts ``(lang, word, count)`` of the words in rows ``(lang, text)``."""
+    for lang, batch in _by_language(batches):
         codes, distinct = _lower_cased(Words(batch["text"]))
-        yield pa.record_batch({"word": distinct, "count": np.bincount(codes)})
+        yield pa.record_batch({"lang": pa.repeat(lang, len(distinct)), "word": distinct, "count": np.bincount(codes)})
 
 
 def _token_stream(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -87,10 +87,10 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Re
                 yield lang, part
 
 
-def count_trigrams(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
+def count_trigrams(batches: Iterator[pa.RecordBatch], vocabularies: Broadcast) -> Iterator[pa.RecordBatch]:
     """Partial counts ``(lang, gram, count)`` of the trigrams in rows ``(lang, text)``."""
     for lang, batch in _by_language(batches):
-        stream, _ = _token_stream(batch["text"], vocabulary.value)
+        stream, _ = _token_stream(batch["text"], vocabularies.value[lang])
         grams, counts = np.unique(_trigrams(stream, _is_middle(stream)), return_counts=True)
         yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": counts})
 
@@ -109,10 +109,10 @@ def request_trigrams(batches: Iterator[pa.RecordBatch], layout: Broadcast) -> It
 
     A shard is sent an excerpt of the texts, its own middle words and their neighbours, in which trigrams overlap.
     """
-    vocabulary, shards_of = layout.value
+    vocabularies, shards_of = layout.value
     modelled = (batch.filter(pc.is_in(batch["lang"], pa.array(shards_of.keys(), pa.string()))) for batch in batches)
     for lang, batch in _by_language(modelled):
-        stream, offsets = _token_stream(batch["text"], vocabulary)
+        stream, offsets = _token_stream(batch["text"], vocabularies[lang])
         for share, shard in enumerate(shards_of[lang]):
             is_own = _is_middle(stream, share, len(shards_of[lang]))
             n_tokens = segment_sums(is_own, offsets)
@@ -156,7 +156,7 @@ def _levels(shard: pa.StructScalar) -> list[Level]:
     ]
 
 
-def score_requests(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
+def score_requests(batches: Iterator[pa.RecordBatch], n_words: dict[str, int]) -> Iterator[pa.RecordBatch]:
     """From requests joined to their shards, each document's share of tokens, ends and log10 probability there."""
     current, levels = None, []
     for row in (row for batch in batches for row in batch.to_struct_array()):
@@ -164,7 +164,7 @@ def score_requests(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[
             current, levels = row["shard"].as_py(), _levels(row)
         excerpt, documents = _expand(row["excerpt"]), pa.RecordBatch.from_struct_array(row["documents"].values)
         trigrams = _trigrams(excerpt, _is_middle(excerpt, *row["share"].as_py()))
-        probabilities = 1 / (FIRST_WORD + n_words - 1)
+        probabilities = 1 / (FIRST_WORD + n_words[row["lang"].as_py()] - 1)
         for level in levels:
             probabilities = level.interpolate(trigrams, probabilities)
         predicted, offsets = trigrams & _ID_MASK, offsets_of(numbers(documents["n_tokens"]))

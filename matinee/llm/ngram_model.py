@@ -8,7 +8,7 @@ from functools import partial
 from itertools import accumulate, pairwise
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.llm.columns import document_id, text_of
@@ -30,9 +30,9 @@ _SHARES = "doc_id long, digest long, n_tokens long, lang string, n_ends long, lo
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """The words that have ids, each language's shard numbers, each shard's share of the tokens, and the shards."""
+    """Each language's words with ids and shard numbers, each shard's share of the tokens, and the shards."""
 
-    vocabulary: pa.Array
+    vocabularies: dict[str, pa.Array]
     shards_of: dict[str, range]
     traffic: dict[int, float]
     shards: DataFrame
@@ -47,10 +47,17 @@ def content_digest() -> Column:
     return F.xxhash64(text_of("lang"), text_of()).alias("digest")
 
 
-def _vocabulary(texts: DataFrame, size: int) -> pa.Array:
-    counts = texts.mapInArrow(kneser_ney.count_words, "word string, count long").groupBy("word").sum("count")
-    frequent = counts.toDF("word", "count").where("count > 1").orderBy(F.desc("count"), "word").limit(size)
-    return frequent.toArrow()["word"].combine_chunks()
+def _vocabularies(texts: DataFrame, size: int) -> dict[str, pa.Array]:
+    partial_counts = texts.mapInArrow(kneser_ney.count_words, "lang string, word string, count long")
+    counts = partial_counts.groupBy("lang", "word").agg(F.sum("count").alias("count")).where("count > 1")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    frequent = counts.withColumn("rank", rank).where(F.col("rank") <= size)
+    listed = frequent.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("words"))
+    table = texts.select("lang").distinct().join(listed, "lang", "left").toArrow()
+    no_words = pa.array([], pa.string())
+    # A slice would be pickled with the words of all languages, so each one is copied.
+    own_words = (pa.concat_arrays([words.values or no_words]) for words in table["words"])
+    return dict(zip(table["lang"].to_pylist(), own_words))
 
 
 def _continuations(grams: DataFrame, order: int) -> DataFrame:
@@ -78,16 +85,16 @@ def fit_trigram_model(
 ) -> TrigramModel:
     """Count the word trigrams of all rows ``(lang, text)`` and cut the counts into shards of about ``shard_trigrams``.
 
-    Words end at ASCII white space and are lower-cased. The ``vocabulary_size`` most frequent of those seen twice or
-    more get an id, ties going to the earlier in code-point order; all others are the unknown word. So is a word that
-    repeats both words before it, since a common word said over and over would otherwise look perfectly fluent.
+    Words end at ASCII white space and are lower-cased. In each language, the ``vocabulary_size`` most frequent of those
+    seen twice or more get an id, ties going to the earlier in code-point order; all others are the unknown word. So is
+    a word that repeats both words before it, since a common word said over and over would otherwise look fluent.
     """
     if not 0 < vocabulary_size <= 2**ID_BITS - FIRST_WORD:
         raise ValueError(f"vocabulary_size must lie between 1 and {2**ID_BITS - FIRST_WORD}")
     spark = trusted.sparkSession
     texts = materialize(trusted.select(language(), text_of().alias("text")))
-    vocabulary = _vocabulary(texts, vocabulary_size)
-    counting = partial(kneser_ney.count_trigrams, vocabulary=spark.sparkContext.broadcast(vocabulary))
+    vocabularies = _vocabularies(texts, vocabulary_size)
+    counting = partial(kneser_ney.count_trigrams, vocabularies=spark.sparkContext.broadcast(vocabularies))
     partial_counts = texts.mapInArrow(counting, "lang string, gram long, count long")
     trigrams = materialize(partial_counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
 
@@ -107,7 +114,7 @@ def fit_trigram_model(
     shards = placed.groupBy("shard").applyInArrow(kneser_ney.pack_counts, f"shard long, {packed}")
     n_tokens = sum(tokens.values())
     traffic = {number: count / n_tokens for number, count in tokens.items()}
-    return TrigramModel(vocabulary, shards_of, traffic, materialize(lookup(shards, shared, "lang")))
+    return TrigramModel(vocabularies, shards_of, traffic, materialize(lookup(shards, shared, "lang")))
 
 
 def perplexities(documents: DataFrame, model: TrigramModel) -> DataFrame:
@@ -119,12 +126,13 @@ def perplexities(documents: DataFrame, model: TrigramModel) -> DataFrame:
     """
     spark = documents.sparkSession
     rows = documents.select(document_id(), content_digest(), language(), text_of().alias("text"))
-    layout = spark.sparkContext.broadcast((model.vocabulary, model.shards_of))
+    layout = spark.sparkContext.broadcast((model.vocabularies, model.shards_of))
     requests = rows.mapInArrow(partial(kneser_ney.request_trigrams, layout=layout), _REQUESTS)
     tasks = task_count(spark)
     salts = {shard: math.ceil(share * tasks) for shard, share in model.traffic.items() if share * tasks > 1}
     joined = lookup(requests, model.shards.hint("merge"), "shard", hot=salts)
-    shares = joined.mapInArrow(partial(kneser_ney.score_requests, n_words=len(model.vocabulary)), _SHARES)
+    n_words = {lang: len(words) for lang, words in model.vocabularies.items()}
+    shares = joined.mapInArrow(partial(kneser_ney.score_requests, n_words=n_words), _SHARES)
     # Repeated rows add up, which changes neither ratio.
     return shares.groupBy("doc_id", "digest", "lang").agg(
         (F.sum("n_tokens") / F.sum("n_ends") - 1).cast("long").alias("n_words"),

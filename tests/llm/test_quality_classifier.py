@@ -65,10 +65,12 @@ def test_sharded_counts_give_the_perplexities_of_the_definition(spark):
     model = fit_trigram_model(trusted, vocabulary_size=300, shard_trigrams=500)
     assert len(model.shards_of["en"]) > 5
 
-    uses = Counter(word for texts in training.values() for text in texts for word in words_of(text.lower()))
-    vocabulary = set(sorted((word for word in uses if uses[word] > 1), key=lambda word: (-uses[word], word))[:300])
-    plain = {lang: PlainKneserNey(texts, vocabulary) for lang, texts in training.items()}
-    followers = [*vocabulary, "<unk>", "</s>"]
+    def vocabulary(texts):
+        uses = Counter(word for text in texts for word in words_of(text.lower()))
+        return set(sorted((word for word in uses if uses[word] > 1), key=lambda word: (-uses[word], word))[:300])
+
+    plain = {lang: PlainKneserNey(texts, vocabulary(texts)) for lang, texts in training.items()}
+    followers = [*plain["en"].vocabulary, "<unk>", "</s>"]
     assert sum(plain["en"].probability(("baba", "bane", word)) for word in followers) == pytest.approx(1)
 
     texts = [prose(0), prose("unseen"), prose("unseen").upper(), "baba " * 9, "", "wholly foreign words"]
@@ -80,6 +82,18 @@ def test_sharded_counts_give_the_perplexities_of_the_definition(spark):
     ]
 
 
+def test_a_large_language_takes_no_words_from_a_small_one(spark):
+    small = [(n, prose(n, 50).replace("a", "ä"), "de", "site") for n in range(5)] + [(5, "said once", "fr", "site")]
+    large = [(n, prose(n), "en", "site") for n in range(10, 110)]
+
+    def scores(training):
+        model = fit_trigram_model(documents(spark, training), vocabulary_size=100)
+        return rows_of(perplexities(documents(spark, small), model), "doc_id", "perplexity")
+
+    alone = scores(small)
+    assert len(alone) == len(small) and scores(small + large) == alone
+
+
 def test_verdicts_agree_with_labels_that_were_held_out(spark, data_dir):
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     is_held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
