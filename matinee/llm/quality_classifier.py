@@ -20,15 +20,18 @@ from matinee.operators.joins import broadcast_if_small, lookup
 from matinee.runtime.scratch import materialize
 
 _STEPS_PER_DECADE = 1000
+_SPARE_DRAWS = 50
+_DOCUMENT = ["doc_id", "lang"]
 
 
 @dataclass(frozen=True)
 class ClassifierSettings:
     """How the model is fitted and where the line is drawn.
 
-    Half of the trusted documents by hash, but at most ``max_training_documents``, train the model. It knows those by
-    heart, so all the other trusted documents set each language's threshold: ``tolerance`` times the ``quantile`` of
-    their perplexities.
+    The languages share ``max_training_documents`` in proportion to their trusted documents, and a smaller share than
+    ``min_language_documents`` is raised to that, or to the whole bound if it is lower. No language trains on more than
+    half of its trusted documents, rounded up; they are chosen by hash. The model knows those by heart, so all the other
+    trusted documents set each language's threshold: ``tolerance`` times the ``quantile`` of their perplexities.
     """
 
     max_training_documents: int = 10_000
@@ -36,6 +39,7 @@ class ClassifierSettings:
     tolerance: float = 2.0
     vocabulary_size: int = VOCABULARY_SIZE
     shard_trigrams: int = SHARD_TRIGRAMS
+    min_language_documents: int = 1_000
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
@@ -59,17 +63,30 @@ def language_quantiles(scores: DataFrame, **quantiles: float) -> DataFrame:
     )
 
 
+def _training_sample(documents: DataFrame, trusted: DataFrame, settings: ClassifierSettings) -> DataFrame:
+    """``doc_id`` and ``lang`` of the documents to train on. Every language with trusted words has some."""
+    worded = documents.where(_has_words()).select(document_id(), language())
+    known = materialize(worded.join(trusted, "doc_id", "left_semi").distinct())
+    bound, n_trusted = settings.max_training_documents, F.col("count")
+    share = F.floor(n_trusted * bound / max(known.count(), 1))
+    quota = F.least(F.ceil(n_trusted / 2), F.greatest(share, F.lit(min(settings.min_language_documents, bound))))
+    sized = lookup(known, broadcast_if_small(known.groupBy("lang").count()), "lang")
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53
+    # Only about twice a language's quota are ranked, however many documents it has.
+    likely = sized.where(draw * n_trusted < 2 * quota + _SPARE_DRAWS)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "doc_id"))
+    return likely.withColumn("rank", rank).where(F.col("rank") <= quota).select(_DOCUMENT)
+
+
 def _judged(documents: DataFrame, trusted: DataFrame, settings: ClassifierSettings) -> DataFrame:
     """Per ``row_key`` of a scored document: ``n_words``, ``perplexity``, ``threshold`` and ``bucket``."""
     trusted = trusted.select(document_id()).dropna().distinct()
-    eligible = trusted.where(F.xxhash64("doc_id") >= 0)
-    training = materialize(eligible.orderBy(F.xxhash64("doc_id")).limit(settings.max_training_documents))
-    training = broadcast_if_small(training, settings.max_training_documents)
-    texts = documents.select(document_id(), "lang", "text").join(training, "doc_id", "left_semi")
+    training = broadcast_if_small(materialize(_training_sample(documents, trusted, settings)))
+    texts = documents.select(document_id(), language(), "text").join(training, _DOCUMENT, "left_semi")
     model = fit_trigram_model(texts, settings.vocabulary_size, settings.shard_trigrams)
 
     scores = materialize(perplexities(documents, model))
-    unseen = scores.where("n_words > 0").join(training, "doc_id", "left_anti").join(trusted, "doc_id", "left_semi")
+    unseen = scores.where("n_words > 0").join(training, _DOCUMENT, "left_anti").join(trusted, "doc_id", "left_semi")
     limits = language_quantiles(scores, head=1 / 3, middle=2 / 3).join(
         language_quantiles(unseen, usual=settings.quantile), "lang", "left"
     )

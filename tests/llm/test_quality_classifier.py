@@ -119,6 +119,18 @@ def test_junk_goes_and_odd_rows_get_their_stated_verdicts(spark):
     assert rows_of(survivors, "doc_id") == [(doc_id,) for doc_id, _, kept, _ in verdicts if kept]
 
 
+def test_every_language_with_trusted_text_gets_a_model_however_rare(spark):
+    langs = ["en"] * 3000 + ["de"] * 12 + ["fr"] * 2 + [None]
+    rows = [(n, prose(n % 2, 30) * 2, lang, "site") for n, lang in enumerate(langs)]
+    # A deliberately corrupted text, made up for the test.
+    corpus = documents(spark, [*rows, (-1, prose("symbols").replace(" ", "### "), "de", "site")])
+    verdicts = classify(corpus, spark.range(len(rows)).toDF("doc_id"), ClassifierSettings(max_training_documents=10))
+    found = rows_of(verdicts, "doc_id", "lang", "perplexity", "threshold", "kept")
+    assert {lang for _, lang, perplexity, _, _ in found if perplexity is None} == set()
+    assert {lang for _, lang, _, threshold, _ in found if threshold is None} == {""}
+    assert [doc_id for doc_id, *_, kept in found if not kept] == [-1]
+
+
 def test_each_language_has_its_own_quantiles_and_ties_count(spark):
     scores = [("en", 10.0)] * 6 + [("en", 1000.0)] * 4 + [("de", 10.0**power) for power in range(1, 5)]
     found = language_quantiles(frame(spark, "lang string, perplexity double", scores), median=0.5, high=0.61)
