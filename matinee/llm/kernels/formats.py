@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import groupby
 
 END = ""
 
@@ -15,10 +17,26 @@ _TOLERATED_BITS = 16.0
 
 @dataclass(eq=False)
 class _State:
-    """How often strings went on from here with each character or ended, and where they went."""
+    """How often strings went on from here with each character or ended, and where they went.
 
-    counts: Counter[str] = field(default_factory=Counter)
-    targets: dict[str, _State] = field(default_factory=dict)
+    It begins as a node of the prefix tree, with the sorted ``examples`` that share their first ``depth`` characters.
+    The tree unfolds only where it is looked at, so long examples do not hold a state per character.
+    """
+
+    examples: list[str]
+    depth: int = 0
+
+    def _next_symbol(self, example: str) -> str:
+        return example[self.depth : self.depth + 1]
+
+    @cached_property
+    def counts(self) -> Counter[str]:
+        return Counter(map(self._next_symbol, self.examples))
+
+    @cached_property
+    def targets(self) -> dict[str, _State]:
+        branches = groupby(self.examples, self._next_symbol)
+        return {symbol: _State(list(branch), self.depth + 1) for symbol, branch in branches if symbol != END}
 
 
 @dataclass(frozen=True)
@@ -47,17 +65,6 @@ class FormatAutomaton:
         return total
 
 
-def _prefix_tree(examples: Iterable[str]) -> _State:
-    root = _State()
-    for example in examples:
-        state = root
-        for character in example:
-            state.counts[character] += 1
-            state = state.targets.get(character) or state.targets.setdefault(character, _State())
-        state.counts[END] += 1
-    return root
-
-
 def _are_compatible(kept: _State, candidate: _State, significance: float) -> bool:
     """Whether Hoeffding's bound finds no difference between two states, nor between any of their successors."""
     width = math.sqrt(math.log(2 / significance) / 2)
@@ -84,6 +91,7 @@ def _fold(kept: _State, merged: _State) -> None:
         for symbol, state in source.targets.items():
             if into.targets.setdefault(symbol, state) is not state:
                 waiting.append((into.targets[symbol], state))
+        source.targets.clear()
 
 
 def infer_format(examples: Iterable[str], significance: float = 0.01) -> FormatAutomaton:
@@ -92,7 +100,7 @@ def infer_format(examples: Iterable[str], significance: float = 0.01) -> FormatA
     The best attested state at the fringe goes first, and tries the nearest of the settled states first.
     """
     examples = sorted(examples)
-    settled = {_prefix_tree(examples): 0}
+    settled = {_State(examples): 0}
     while fringe := [(at, symbol) for at in settled for symbol, state in at.targets.items() if state not in settled]:
         parent, symbol = max(fringe, key=lambda arc: arc[0].counts[arc[1]])
         state = parent.targets[symbol]

@@ -5,21 +5,20 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from functools import lru_cache
+from itertools import accumulate, pairwise, product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from matinee.llm.kernels.formats import FormatAutomaton
+from matinee.llm.kernels.formats import FormatAutomaton, infer_format
 from matinee.llm.kernels.texts import SPACE, flat_bytes, slices
 
 KINDS = ("assign", "access", "hex", "learned")
 MIN_ASSIGNED_CHARS = 6
-MIN_CANDIDATE_CHARS = 16
-MAX_EXAMPLE_CHARS = 128
 
 # Values given to a telling name, cloud access key ids, and long hexadecimal strings.
 _ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -27,7 +26,9 @@ _ACCESS = r"AKIA[A-Z0-9]{16,}"
 _HEX = r"[0-9a-f]{24,}"
 
 _KEY_CHARACTER = "[A-Za-z0-9+/_-]"
-_CANDIDATE = re.compile(f"(?<!{_KEY_CHARACTER}){_KEY_CHARACTER}{{{MIN_CANDIDATE_CHARS},}}")
+_KEY_RUN = re.compile(f"{_KEY_CHARACTER}+")
+_KEY_CHARACTERS = frozenset(filter(_KEY_RUN.match, map(chr, range(128))))
+_REMEMBERED_RUNS = 1 << 16
 _AS_KEY_BYTE = np.array([byte if re.match(_KEY_CHARACTER, chr(byte)) else SPACE for byte in range(256)], np.uint16)
 N_PAIRS = 128 * 128
 
@@ -71,7 +72,7 @@ def gather_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in slices(batches):
         labelled, ordinary = set(), []
         for text, spans in _with_pattern_spans(batch["text"]):
-            labelled |= {(kind, text[start:end]) for kind, start, end in spans if end - start <= MAX_EXAMPLE_CHARS}
+            labelled |= {(kind, text[start:end]) for kind, start, end in spans}
             ordinary.append(f" {replace_spans(text, spans, ' ')} ")
         characters = _AS_KEY_BYTE[flat_bytes(pa.array(ordinary))[0]]
         counts += np.bincount(characters[:-1] << 7 | characters[1:], minlength=N_PAIRS)
@@ -86,36 +87,104 @@ def pair_costs(counts: np.ndarray) -> list[float]:
     return np.log2(smoothed.sum(axis=1, keepdims=True) / smoothed).ravel().tolist()
 
 
+def _one_of(characters: Iterable[str]) -> str:
+    listed = re.escape("".join(sorted(characters)))
+    return f"[{listed}]" if listed else r"[^\s\S]"
+
+
+@dataclass(frozen=True)
+class SecretFormat:
+    """An automaton, and the shape of the stretches that are put to it.
+
+    A credential consists of parts: runs of letters, digits and ``+/_-``. The examples tell which other characters
+    stand before, between and after the parts, as the dots of a signed token and the padding of Base64 do.
+    """
+
+    automaton: FormatAutomaton
+    alphabet: frozenset[str]
+    part: re.Pattern
+    chain: re.Pattern
+    most_parts: int
+    leads: frozenset[str]
+    tails: frozenset[str]
+
+    @classmethod
+    def infer(cls, examples: list[str]) -> SecretFormat:
+        alphabet = _KEY_CHARACTERS.union(*examples)
+        part = re.compile(f"{_one_of(_KEY_CHARACTERS.union(filter(str.isalnum, alphabet)))}+")
+        marks = [part.split(example) for example in examples]
+        joints = {character for around in marks for joint in around[1:-1] for character in joint}
+        chain = re.compile(f"{part.pattern}(?:{_one_of(joints)}+{part.pattern})*")
+        leads, tails = (frozenset(["", *(around[side] for around in marks)]) for side in (0, -1))
+        return cls(infer_format(examples), alphabet, part, chain, max(map(len, marks)) - 1, leads, tails)
+
+    def candidates(self, run: str) -> Iterator[tuple[int, int]]:
+        """Each chain of parts, and each section of it with no more parts than an example, as marks also join words."""
+        for chain in self.chain.finditer(run):
+            parts = [part.span() for part in self.part.finditer(run, *chain.span())]
+            sections = {(part[0], end) for at, part in enumerate(parts) for _, end in parts[at : at + self.most_parts]}
+            for start, end in sections | {chain.span()}:
+                starts = [start - len(lead) for lead in self.leads if run.endswith(lead, 0, start)]
+                yield from product(starts, [end + len(tail) for tail in self.tails if run.startswith(tail, end)])
+
+
+def _learned_spans(stretches: list[tuple[int, int]], spans: list[Span]) -> list[Span]:
+    """The ordered stretches that lie within none of the ordered spans, overlapping ones joined."""
+    starts = [start for _, start, _ in spans]
+    covered_to = list(accumulate((end for _, _, end in spans), max, initial=0))
+    learned = []
+    for start, end in stretches:
+        if covered_to[bisect_left(starts, start + 1)] >= end:
+            continue
+        if learned and start < learned[-1][2]:
+            _, start, earlier_end = learned.pop()
+            end = max(end, earlier_end)
+        learned.append(("learned", start, end))
+    return learned
+
+
 @dataclass(frozen=True)
 class SecretScanner:
-    """An automaton per kind of credential, and a character-pair model of ordinary text to hold candidates against.
+    """A format per kind of credential, and a character-pair model of ordinary text to hold candidates against.
 
-    A candidate is a run of 16 or more letters, digits and ``+/_-``. It is a secret if some format explains it in at
-    least ``min_odds_bits`` fewer bits than ordinary text does.
+    A candidate has the shape of a format and at least the length of its shortest example. It is a secret if the format
+    explains it in at least ``min_odds_bits`` fewer bits than ordinary text explains its parts.
     """
 
-    formats: dict[str, FormatAutomaton]
+    formats: dict[str, SecretFormat]
     ordinary_costs: list[float]
     min_odds_bits: float
 
-    def odds_bits(self, candidate: str) -> float:
-        as_secret = min((automaton.bits(candidate) for automaton in self.formats.values()), default=math.inf)
+    def odds_bits(self, candidate: str, automaton: FormatAutomaton) -> float:
+        as_secret = automaton.bits(candidate)
         if as_secret == math.inf:
             return -math.inf
-        return sum(self.ordinary_costs[a << 7 | b] for a, b in pairwise(f" {candidate} ".encode())) - as_secret
+        words = " ".join(["", *_KEY_RUN.findall(candidate), ""])
+        return sum(self.ordinary_costs[a << 7 | b] for a, b in pairwise(words.encode())) - as_secret
+
+    def _secrets_in(self, run: str) -> list[tuple[int, int]]:
+        return sorted(
+            (start, end)
+            for known in self.formats.values()
+            if len(run) >= known.automaton.min_length
+            for start, end in known.candidates(run)
+            if self.odds_bits(run[start:end], known.automaton) >= self.min_odds_bits
+        )
 
     def _scan(self, texts: pa.Array) -> Iterator[tuple[str, list[Span]]]:
+        character = _one_of(set().union(*(known.alphabet for known in self.formats.values())))
+        shortest = min((known.automaton.min_length for known in self.formats.values()), default=1)
+        runs = re.compile(f"(?<!{character}){character}{{{shortest},}}")
+        # A short format makes most words candidates, and words recur.
+        secrets_in = lru_cache(_REMEMBERED_RUNS)(self._secrets_in)
         for batch in slices([pa.record_batch({"text": texts})]):
             for text, spans in _with_pattern_spans(batch["text"]):
-                starts = [start for _, start, _ in spans]
-                covered_to = list(accumulate((end for _, _, end in spans), max, initial=0))
-                learned = [
-                    ("learned", *match.span())
-                    for match in _CANDIDATE.finditer(text)
-                    if covered_to[bisect_left(starts, match.start() + 1)] < match.end()
-                    and self.odds_bits(match[0]) >= self.min_odds_bits
+                stretches = [
+                    (run.start() + start, run.start() + end)
+                    for run in runs.finditer(text)
+                    for start, end in secrets_in(run[0])
                 ]
-                yield text, _in_order(spans + learned)
+                yield text, _in_order(spans + _learned_spans(stretches, spans))
 
     def spans(self, texts: pa.Array) -> pa.Array:
         return pa.array([spans for _, spans in self._scan(texts)], pa.list_(SPAN_TYPE))

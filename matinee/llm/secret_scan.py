@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.columns import document_id, text_of, whole_row
-from matinee.llm.kernels.formats import infer_format
-from matinee.llm.kernels.secret_spans import MAX_EXAMPLE_CHARS, N_PAIRS, SecretScanner, gather_evidence, pair_costs
+from matinee.llm.kernels.secret_spans import N_PAIRS, SecretFormat, SecretScanner, gather_evidence, pair_costs
 from matinee.operators.joins import broadcast_if_small, lookup
 from matinee.runtime.scratch import materialize
 
@@ -26,7 +25,7 @@ _SPARE_EXAMPLES = 50
 
 def _examples(labelled: DataFrame, max_examples: int) -> DataFrame:
     """One row per kind, with the usable values that have the lowest hashes."""
-    usable = materialize(labelled.dropna().where(F.length("value").between(1, MAX_EXAMPLE_CHARS)).distinct())
+    usable = materialize(labelled.dropna().where(F.col("value") != "").distinct())
     sized = lookup(usable, broadcast_if_small(usable.groupBy("kind").count()), "kind")
     draw = (F.shiftrightunsigned(F.xxhash64("value"), 11) / 2**53).alias("draw")
     # Only about twice the number that is wanted are gathered, however many a kind has.
@@ -44,7 +43,7 @@ def fit_scanner(
     """Infer a format for each kind of credential, and count what ordinary text looks like in all documents.
 
     The examples are what the patterns label in the documents, and any further ``credentials`` as rows ``(kind,
-    value)``. Per kind, at most ``max_examples`` distinct values of 1 to 128 characters are used, chosen by hash.
+    value)``. Per kind, at most ``max_examples`` distinct non-empty values of any length are used, chosen by hash.
     Without examples, the scanner finds only what the patterns find.
     """
     texts = documents.select(text_of().alias("text"))
@@ -57,7 +56,8 @@ def fit_scanner(
     if credentials is not None:
         labelled = labelled.unionByName(credentials.select("kind", "value"))
     by_kind = sorted(_examples(labelled, max_examples).collect())
-    return SecretScanner({kind: infer_format(values) for kind, values in by_kind}, pair_costs(counts), min_odds_bits)
+    formats = {kind: SecretFormat.infer(values) for kind, values in by_kind}
+    return SecretScanner(formats, pair_costs(counts), min_odds_bits)
 
 
 def find_secrets(documents: DataFrame, scanner: SecretScanner) -> DataFrame:

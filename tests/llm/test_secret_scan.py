@@ -70,6 +70,22 @@ def test_unseen_credentials_are_found_without_any_telling_name(spark, scanner):
     assert sum(spans == f"learned:3:{3 + len(secret)}" for spans, secret in zip(found, secrets)) >= 97
 
 
+@pytest.mark.parametrize("shape", ["k_{0:.10}", "v1.{0:.8}.{1:.8}.{2:.8}", "{0:.22}==", "long_{0}{1}"])
+def test_short_dotted_padded_and_long_credentials_are_found_whole(spark, shape):
+    def key(seed):
+        return shape.format(*(made_up((seed, part), string.ascii_letters + string.digits, 100) for part in range(3)))
+
+    # Ordinary text must show how every letter and digit is used, or a short key would not stand out from it.
+    ordinary = " ".join([*(f"{letter}ane" for letter in string.ascii_letters), string.digits] * 20)
+    fitted = fit_scanner(numbered(spark, [f"{prose(n)} {ordinary} token={key(n)}" for n in range(200)]))
+    secrets = [key(f"unseen {n}") for n in range(50)]
+    cases = [(before, secret) for secret in secrets for before in ("use ", "x=")]
+    found = spans_in(spark, fitted, [*(f"{before}{secret}. Done" for before, secret in cases), prose("plain", 2000)])
+    whole = [f"learned:{len(before)}:{len(before + secret)}" for before, secret in cases]
+    assert sum(spans == wanted for spans, wanted in zip(found, whole)) >= 97
+    assert found[-1] == ""
+
+
 def test_long_words_numbers_and_paths_are_left_alone(spark, scanner):
     harmless = [prose(n, 6).replace(" ", joint) for n in range(30) for joint in ("", "-", "/", "_")]
     harmless += [made_up(f"number {n}", string.digits, 20) for n in range(30)] + ["Donaudampfschifffahrt", "-" * 80]
