@@ -20,8 +20,7 @@ from matinee.models.hybrid import HybridSettings
 from matinee.models.registry import STAGES, Registry, version_for
 from matinee.models.store import MODEL_CARD, inspect_models, verify_model, version_path
 from matinee.runtime import storage
-from matinee.runtime.concurrency import together
-from matinee.runtime.frames import records
+from matinee.runtime.concurrency import task_count, together
 from matinee.runtime.scratch import materialize
 from matinee.sources.digests import combined_digest, file_digests
 from matinee.sources.replaced_table import current_copy
@@ -152,10 +151,30 @@ def promote(spark: SparkSession, models_folder: str, version: str, *, stage: str
     Registry(spark, models_folder).assign(version, stage)
 
 
+def _with_holders(judged: DataFrame) -> DataFrame:
+    """Add each stage's holder after every command: the latest in its range of numbers, or else in any earlier range."""
+    stages, n_ranges = ("candidate", "stable", "default"), task_count(judged.sparkSession)
+    bounds = judged.approxQuantile("command_no", [step / n_ranges for step in range(n_ranges)], 0.1 / n_ranges)
+    passed = F.filter(F.lit(bounds).cast("array<double>"), lambda bound: bound < F.col("command_no"))
+    ranged = judged.withColumn("range", F.size(passed))
+
+    def latest(stage: str) -> Column:
+        is_given = (F.col("outcome") == "applied") & (F.col("stage") == stage)
+        return F.max(F.when(is_given, F.struct("command_no", "model_version")))
+
+    closing = ranged.groupBy("range").agg(*(latest(stage).alias(stage) for stage in stages))
+    handed_on = closing.withColumn("range", F.explode(F.sequence(F.col("range") + 1, F.lit(n_ranges + 1))))
+    opening = handed_on.groupBy("range").agg(*(F.max(stage).alias(stage) for stage in stages))
+    so_far = Window.partitionBy("range").orderBy("command_no")
+    holders = {f"{stage}_version": F.coalesce(latest(stage).over(so_far), stage)["model_version"] for stage in stages}
+    return ranged.join(F.broadcast(opening), "range", "left").withColumns(holders).drop("range", *stages)
+
+
 def apply_release_commands(spark: SparkSession, commands_path: str, models_folder: str) -> DataFrame:
     """Carry out a table of promotions in order of arrival; returns each one's outcome and the stages' holders after it.
 
     A command that names no stage, no saved version or one that fails verification is refused and changes nothing.
+    Commands with the same number take effect together, and of two for one stage the greater version wins.
     """
     saved = inspect_models(spark, models_folder).select("model_version", "n_users", "n_movies", "is_valid")
     commands = spark.read.schema(COMMAND_SCHEMA).parquet(commands_path).join(saved, "model_version", "left")
@@ -166,16 +185,8 @@ def apply_release_commands(spark: SparkSession, commands_path: str, models_folde
         .when(~F.col("is_valid"), "invalid_model")
         .otherwise("applied")
     )
-
-    def holder(stage: str) -> Column:
-        given = F.when((outcome == "applied") & (F.col("stage") == stage), F.col("model_version"))
-        # Commands come from people and scheduled runs, so their number does not grow with the data.
-        return F.last(given, ignorenulls=True).over(Window.orderBy("command_no")).alias(f"{stage}_version")
-
     sizes = (F.when(has_stage, F.col(name)).alias(name) for name in ("n_users", "n_movies"))
-    holders = map(holder, ("candidate", "stable", "default"))
-    judged = commands.select("command_no", "stage", "model_version", outcome.alias("outcome"), *sizes, *holders)
-    judged, registry = materialize(judged), Registry(spark, models_folder)
-    for command in records(judged.where("outcome = 'applied'").orderBy("command_no")):
-        registry.assign(command["model_version"], command["stage"])
-    return judged
+    judged = materialize(commands.select("command_no", "stage", "model_version", outcome.alias("outcome"), *sizes))
+    reported = materialize(_with_holders(judged))
+    Registry(spark, models_folder).assign_all(judged.where("outcome = 'applied'"))
+    return reported

@@ -2,29 +2,40 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matinee.functions.times import as_utc
 from matinee.runtime import storage
+from matinee.runtime.frames import records
 
 # The newest trained model, the one that serves unless another is named, and the one approved for good.
 STAGES = ("candidate", "default", "stable")
 
+_BATCH = "batch"
+
 
 def version_for(run_time: datetime) -> str:
     """The name of the version that a run at this time produces."""
     return f"recsys-{as_utc(run_time):%Y%m%d-%H%M}"
 
 
+def _require_stage(stage: str) -> None:
+    if stage not in STAGES:
+        raise ValueError(f"Unknown stage {stage!r}; expected one of {STAGES}")
+
+
 @dataclass(frozen=True)
 class Registry:
     """An append-only history beside a collection of models.
 
     Giving a version a stage adds one small file and moves no model, so a switch is all or nothing and can be undone
-    by naming the earlier version again.
+    by naming the earlier version again. A batch of assignments is one table, which one such file commits.
     """
 
     spark: SparkSession
@@ -37,19 +48,49 @@ class Registry:
     def _entries(self) -> list[str]:
         return [name for name in storage.children(self.spark, self._folder) if name.endswith(".json")]
 
+    def _read(self, name: str) -> dict[str, Any]:
+        return storage.read_json(self.spark, storage.join(self._folder, name))
+
+    def _table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(storage.join(self._folder, name))
+
+    def _add(self, kind: str, entry: dict[str, Any]) -> None:
+        name = f"{len(self._entries()):08d}-{kind}.json"
+        storage.add_json(self.spark, storage.join(self._folder, name), {**entry, "assigned_at": datetime.now(UTC)})
+
     def assign(self, version: str, stage: str) -> None:
-        if stage not in STAGES:
-            raise ValueError(f"Unknown stage {stage!r}; expected one of {STAGES}")
-        name = f"{len(self._entries()):08d}-{stage}.json"
-        entry = {"model_version": version, "stage": stage, "assigned_at": datetime.now(UTC)}
-        storage.add_json(self.spark, storage.join(self._folder, name), entry)
+        _require_stage(stage)
+        self._add(stage, {"model_version": version, "stage": stage})
+
+    def assign_all(self, assignments: DataFrame) -> None:
+        """Record rows ``(command_no, stage, model_version)`` in order of number and then version: all, or none."""
+        table = f"{_BATCH}-{uuid.uuid4().hex}"
+        latest = F.max(F.struct("command_no", "model_version"))["model_version"]
+        holders = dict(assignments.groupBy("stage").agg(latest).collect())
+        for stage in holders:
+            _require_stage(stage)
+        if holders:
+            assignments.select("command_no", "stage", "model_version").write.parquet(storage.join(self._folder, table))
+            self._add(_BATCH, {"table": table, "holders": holders})
 
     def history(self) -> list[dict[str, str]]:
         """Every assignment, newest first."""
-        names = reversed(self._entries())
-        return [storage.read_json(self.spark, storage.join(self._folder, name)) for name in names]
+        assignments = []
+        for entry in map(self._read, reversed(self._entries())):
+            if "table" in entry:
+                ordered = self._table(entry["table"]).orderBy(F.desc("command_no"), F.desc("model_version"), "stage")
+                rows = records(ordered.select("model_version", "stage"))
+                assignments += [{**row, "assigned_at": entry["assigned_at"]} for row in rows]
+            else:
+                assignments.append(entry)
+        return assignments
 
     def holder(self, stage: str) -> str | None:
         """The version that was last given the stage."""
-        names = [name for name in self._entries() if name.endswith(f"-{stage}.json")]
-        return storage.read_json(self.spark, storage.join(self._folder, names[-1]))["model_version"] if names else None
+        for name in reversed(self._entries()):
+            if name.endswith(f"-{_BATCH}.json"):
+                if stage in (holders := self._read(name)["holders"]):
+                    return holders[stage]
+            elif name.endswith(f"-{stage}.json"):
+                return self._read(name)["model_version"]
+        return None

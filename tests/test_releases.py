@@ -90,6 +90,25 @@ def test_a_damaged_model_is_invalid_beside_valid_ones_and_gets_no_stage(spark, t
     assert [entry["model_version"] for entry in Registry(spark, models).history()] == ["old", "new", "new"]
 
 
+def test_a_long_command_history_is_carried_across_ranges_and_committed_at_once(spark, tmp_path):
+    models, versions = str(tmp_path / "models"), ("old", "new")
+    for version in versions:
+        store.save_model(svd_model(spark, USERS, MOVIES), store.version_path(models, version))
+    registry = Registry(spark, models)
+    registry.assign("old", "candidate")
+    given = [(None, "stable", "new"), *((n * n, "default", versions[n % 2]) for n in range(300))]
+    commands = write_file(tmp_path / "commands.parquet", releases.COMMAND_SCHEMA, given[::-1])
+
+    reported = releases.apply_release_commands(spark, commands, models)
+    assert rows_of(reported, "command_no", "stable_version", "default_version") == [
+        (number, "new", version if stage == "default" else None) for number, stage, version in given
+    ]
+    assert len(list(Path(models, "_registry").glob("*.json"))) == 2
+    assert [entry["model_version"] for entry in registry.history()] == [*(row[2] for row in given[::-1]), "old"]
+    registry.assign("old", "stable")
+    assert [registry.holder(stage) for stage in ("candidate", "default", "stable")] == ["old", "new", "old"]
+
+
 def test_a_model_that_lacks_a_table_refuses_to_serve(spark, data_dir, tmp_path):
     models = str(tmp_path / "models")
     store.Releases(spark, data_dir).save_all(models)
