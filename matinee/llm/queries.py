@@ -1,4 +1,4 @@
-"""The corpus operators with production settings, over a folder with ``documents``, ``pages`` and ``labels``."""
+"""The corpus operators with production settings, over a folder of the tables that they read."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.llm import bpe, quality_classifier, quality_rules, secret_scan
+from matinee.llm.clustering import cluster_embeddings
 from matinee.llm.columns import text_of
 from matinee.llm.exact_dedup import exact_duplicate_groups
 from matinee.llm.html_extraction import extract_main_text
@@ -13,6 +14,7 @@ from matinee.llm.line_dedup import drop_boilerplate_lines
 from matinee.llm.lm_scoring import one_fold_of, score_documents
 from matinee.llm.packing import pack
 from matinee.llm.simhash import near_duplicate_groups
+from matinee.llm.substring_dedup import remove_repeated_substrings
 from matinee.sources.tables import read_for_parsing, table_path
 
 DOCUMENT_SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -129,3 +131,27 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of the documents labelled good, and whether it is kept."""
     return quality_classifier.classify(read_documents(spark, data_dir), read_trusted_ids(spark, data_dir))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster and squared distance, the distances' sums, and a digest of the cluster's centroid."""
+    assignments, centroids = cluster_embeddings(spark.read.parquet(table_path(data_dir, "embeddings")))
+    summaries = centroids.select(
+        "cluster",
+        F.col("cluster_inertia").try_cast("long"),
+        centroids.agg(F.sum("cluster_inertia")).scalar().try_cast("long").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    # One row per cluster.
+    return assignments.join(F.broadcast(summaries), "cluster").select(*assignments.columns, *summaries.columns[1:])
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how much of it repeats 100 bytes or more of earlier text, and a digest of the rest."""
+    return remove_repeated_substrings(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
