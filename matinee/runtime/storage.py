@@ -47,11 +47,16 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches exactly this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def matching(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """The names in a folder that begin with a prefix. The others never reach Python, however many they are."""
     if not exists(spark, folder):
         return []
-    system, pattern = file_system(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", join(folder, prefix)) + "*")
+    system, pattern = file_system(spark, literal_pattern(join(folder, prefix)) + "*")
     return [status.getPath().getName() for status in system.globStatus(pattern)]
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import datetime
 from fractions import Fraction
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.times import as_utc, utc_date
@@ -18,6 +19,8 @@ from matinee.operators.ordering import among_first, with_position
 from matinee.operators.parsing import EVENT_TYPES
 from matinee.runtime import storage
 from matinee.runtime.frames import input_files, local_frame
+from matinee.sources.file_table import FileTable, file_key
+from matinee.sources.landing import Landing
 from matinee.sources.tables import stream_table
 from matinee.sources.topic import Position
 
@@ -35,18 +38,23 @@ _STREAMED_SCHEMA = f"{_PARSED_SCHEMA}, dt date, hour int"
 
 FILE_SHARE = 0.3
 
-_LOADED, _STREAMED, _LOAD_RECORDS = "loaded", "streamed", "_loads"
-_BEGUN, _FINISHED = ".begun", ".json"
+_LOADED, _STREAMED = "loaded", "streamed"
 _PARQUET_MAGIC = b"PAR1"
 _LARGEST_EMPTY_FILE = 1 << 16
 
-Opener = Callable[[str, str, bool], DataFrame]
-
 
 def _names(schema: str) -> list[str]:
     return [field.split()[0] for field in schema.split(", ")]
 
 
+def _imported_folders(event_type: str) -> list[str]:
+    return [f"{event_type}_events", f"{event_type}_events.parquet"]
+
+
+def _ingested_folders(event_type: str) -> list[str]:
+    return [f"{writer}/event_type={event_type}" for writer in (_LOADED, _STREAMED)]
+
+
 def _readable_names(chosen: DataFrame) -> list[str]:
     """Spark lists files as URIs, with escapes, but opens them by their plain names."""
     return [unquote(row["path"]) for row in chosen.select("path").collect()]
@@ -58,9 +66,11 @@ class Bronze:
 
     Batch loads go to ``loaded/event_type=<type>/load=<time>/event_date=<day>`` and the stream's files to
     ``streamed/event_type=<type>``. Events from elsewhere may lie at any depth below ``<type>_events`` or
-    ``<type>_events.parquet``. Readers see all of them, except loads that never finished, and a type without files is
-    empty. With ``skip_unreadable``, damaged files are passed over instead of failing the job. A ``period`` promises
-    that only events within it matter, so the loads' folders of other days are not opened.
+    ``<type>_events.parquet``. Readers see all of them, and a type without files is empty. A load or a batch of the
+    stream appears in those folders only once it is committed.
+
+    With ``skip_unreadable``, damaged files are passed over instead of failing the job. A ``period`` promises that only
+    events within it matter, so loaded and streamed files that have none are not opened.
     """
 
     spark: SparkSession
@@ -74,7 +84,6 @@ class Bronze:
 
     @property
     def stream_folder(self) -> str:
-        """Always read as a whole, through the stream's own log, which hides the files of failed batches."""
         return storage.join(self.folder, _STREAMED)
 
     @property
@@ -85,35 +94,39 @@ class Bronze:
         paths = (storage.join(self.folder, name) for name in names)
         return [path for path in paths if storage.exists(self.spark, path)]
 
-    def _loads(self, stage: str) -> list[str]:
-        names = storage.children(self.spark, storage.join(self.folder, _LOAD_RECORDS))
-        return [name.removesuffix(stage) for name in names if name.endswith(stage)]
+    @property
+    def _loads(self) -> Landing:
+        return Landing(self.spark, storage.join(self.folder, _LOADED), storage.join(self.folder, "_loads"))
+
+    def _file_table(self, writer: str) -> FileTable:
+        """Loads and the stream each keep their own, so that they can run at the same time."""
+        return FileTable(self.spark, storage.join(self.folder, "_files", writer))
 
-    def _is_finished(self, load: Column) -> Column:
-        return ~load.isin(sorted(set(self._loads(_BEGUN)) - set(self._loads(_FINISHED))))
+    def _scans(self, event_type: str, folders: Sequence[str]) -> list[DataFrame]:
+        return [self._scan(path, EVENT_SCHEMAS[event_type], recursive=True) for path in self._existing(*folders)]
 
-    def _wanted_loads(self, loaded: DataFrame) -> DataFrame:
-        if self.period:
-            loaded = loaded.where(F.col("event_date").between(*(as_utc(end).date() for end in self.period)))
-        return loaded.where(self._is_finished(F.col("load")))
+    def _scans_of_files(self, event_type: str, files: DataFrame) -> list[DataFrame]:
+        paths = _readable_names(files)
+        return [self._scan(paths, EVENT_SCHEMAS[event_type], recursive=True)] if paths else []
 
-    def _sources(self, event_type: str, opener: Opener) -> list[DataFrame]:
-        schema = EVENT_SCHEMAS[event_type]
-        others = self._existing(f"{event_type}_events", f"{event_type}_events.parquet")
-        sources = [opener(path, schema, True) for path in others]
-        for loaded in self._existing(f"{_LOADED}/event_type={event_type}"):
-            sources.append(self._wanted_loads(opener(loaded, f"{schema}, load string, event_date date", False)))
-        for streamed in self._existing(_STREAMED):
-            sources.append(opener(streamed, _STREAMED_SCHEMA, False).where(F.col("event_type") == event_type))
-        return sources
+    def _paths(self, scans: Sequence[DataFrame]) -> DataFrame:
+        return stack([local_frame(self.spark, [], "path string"), *map(input_files, scans)])
+
+    def _with_coverage(self, files: DataFrame) -> DataFrame:
+        coverage = stack([self._file_table(writer).coverage(*self.period) for writer in (_LOADED, _STREAMED)])
+        return files.select("path", file_key("path")).join(coverage, "file", "left")
 
     def read(self, event_type: str, files: DataFrame | None = None) -> DataFrame:
         """The events of one type; if a choice of :meth:`files` is given, no other file is opened."""
         schema = EVENT_SCHEMAS[event_type]
         if files is None:
-            scans = self._sources(event_type, self._scan)
+            scans = self._scans(event_type, _ingested_folders(event_type))
+            if scans and self.period:
+                needed = self._with_coverage(self._paths(scans)).where("`overlaps` IS NOT FALSE")
+                scans = self._scans_of_files(event_type, needed)
+            scans += self._scans(event_type, _imported_folders(event_type))
         else:
-            scans = [self._scan(paths, schema, recursive=True)] if (paths := _readable_names(files)) else []
+            scans = self._scans_of_files(event_type, files)
         columns = [f"'{event_type}' AS event_type", *_names(schema)]
         return stack([scan.selectExpr(*columns) for scan in scans or [local_frame(self.spark, [], schema)]])
 
@@ -121,31 +134,39 @@ class Bronze:
         """The events of several types in one table; fields that a type lacks are null."""
         return stack([self.read(event_type) for event_type in event_types])
 
-    def follow(self, event_type: str, files_per_batch: int | None = None) -> DataFrame:
-        """The events of one type as a stream: those present, then those of every file that arrives."""
+    def count_outside_period(self, event_type: str) -> int:
+        """How many events lie outside the ``period``. An ingested file is opened only if an end cuts a day of it."""
+        scans, counts = self._scans(event_type, _imported_folders(event_type)), []
+        if ingested := self._scans(event_type, _ingested_folders(event_type)):
+            files = self._with_coverage(self._paths(ingested))
+            scans += self._scans_of_files(event_type, files.where(F.isnull("rows_outside")))
+            counts.append(files.select("rows_outside"))
+        is_inside = F.col("ts").between(*map(as_utc, self.period))
+        counts += [scan.where(~is_inside | F.isnull("ts")).selectExpr("1L AS rows_outside") for scan in scans]
+        return stack(counts).selectExpr("zeroifnull(sum(rows_outside))").first()[0] if counts else 0
 
-        def opener(path: str, schema: str, recursive: bool) -> DataFrame:
-            return stream_table(self.spark, path, schema, files_per_batch, recursive)
+    def follow(self, event_type: str, files_per_batch: int | None = None) -> DataFrame:
+        """The events of one type as a stream: those present, then those of every load, batch or file that is added.
 
-        if not (streams := self._sources(event_type, opener)):
-            raise FileNotFoundError(f"{self.folder} has no folder of {event_type} events to follow")
-        return stack([stream.select(*_names(EVENT_SCHEMAS[event_type])) for stream in streams])
+        It is one source over a pattern of all the type's folders, which is matched anew for each batch. So it does not
+        matter which of them exist when the stream starts or restarts.
+        """
+        folders = ",".join([*_imported_folders(event_type), *_ingested_folders(event_type)])
+        pattern = storage.join(storage.literal_pattern(self.folder), f"{{{folders}}}")
+        return stream_table(self.spark, pattern, EVENT_SCHEMAS[event_type], files_per_batch)
 
     def ingested(self) -> DataFrame:
         """What ingestion wrote: each event's offset, and its ``load_stamp`` or else the ``dt`` and ``hour`` it came."""
         scans = [local_frame(self.spark, [], f"{_STREAMED_SCHEMA}, load_stamp string")]
         scans += [self._scan(path, _STREAMED_SCHEMA, recursive=False) for path in self._existing(_STREAMED)]
         for path in self._existing(_LOADED):
-            loaded = self._wanted_loads(self._scan(path, _LOADED_SCHEMA, recursive=False))
+            loaded = self._scan(path, _LOADED_SCHEMA, recursive=False)
             scans.append(loaded.select(*_names(_PARSED_SCHEMA), F.substring_index("load", "_", 2).alias("load_stamp")))
         return stack(scans)
 
     def files(self, event_type: str) -> DataFrame:
         """The ``path`` of each file of one type."""
-        listed = map(input_files, self._sources(event_type, self._scan))
-        folder_type, load = (F.regexp_extract("path", f"/{name}=([^/]*)/", 1) for name in ("event_type", "load"))
-        files = stack([local_frame(self.spark, [], "path string"), *listed])
-        return files.where(folder_type.isin("", event_type) & self._is_finished(load))
+        return self._paths(self._scans(event_type, [*_imported_folders(event_type), *_ingested_folders(event_type)]))
 
     def inventory(self, event_type: str) -> DataFrame:
         """Each file with its rows and times, and whether :func:`latest_files` and :func:`sample_files` choose it."""
@@ -173,20 +194,46 @@ class Bronze:
         small = self.spark.read.format("binaryFile").load(silent).where(F.col("length") <= _LARGEST_EMPTY_FILE)
         return len(silent) - small.where(F.startswith("content", magic) & F.endswith("content", magic)).count()
 
-    def loaded_position(self) -> Position:
-        """Where in the topic the batch loads that keep track of it have ended."""
-        last = max(self._loads(_FINISHED), key=lambda load: int(load.rpartition("_")[2]), default=None)
-        return storage.read_json(self.spark, storage.join(self.folder, _LOAD_RECORDS, last + _FINISHED)) if last else {}
+    def _position_after(self, load: int) -> Position:
+        return (self._loads.record(load) or {"end": {}})["end"]
 
-    def append(self, events: DataFrame, run_time: datetime, end: Position | None = None) -> None:
-        """Add parsed events as one load, which counts only once its record says where in the topic it ``end``s."""
-        load = f"{as_utc(run_time):%Y%m%d_%H%M%S}_{len(self._loads(_BEGUN)):06d}"
-        record = storage.join(self.folder, _LOAD_RECORDS, load)
-        storage.write_text(self.spark, record + _BEGUN, "", overwrite=False)
+    def loaded_position(self) -> Position:
+        """Where in the topic the batch loads that keep track of it have ended. All their files are then in place."""
+        self._loads.recover()
+        return self._position_after(self._loads.next_number() - 1)
+
+    @contextmanager
+    def loading(self, events: DataFrame, run_time: datetime, end: Position | None = None) -> Iterator[None]:
+        """Write parsed events as one load that ``end``s at a topic position. It counts if the block ends well."""
+        self._loads.recover()
+        number = self._loads.next_number()
+        load = f"{as_utc(run_time):%Y%m%d_%H%M%S}_{number:06d}"
         filed = events.withColumns({"load": F.lit(load), "event_date": utc_date("ts")})
         writer = filed.hint("rebalance", "event_type", "event_date").write.option("mapreduce.output.basename", load)
-        writer.parquet(storage.join(self.folder, _LOADED), "append", ["event_type", "load", "event_date"])
-        storage.add_json(self.spark, record + _FINISHED, end or self.loaded_position())
+        with self._loads.attempt(number, end=end or self._position_after(number - 1)) as staged:
+            writer.parquet(staged, partitionBy=["event_type", "load", "event_date"])
+            self._file_table(_LOADED).add(staged)
+            yield
+
+    def append(self, events: DataFrame, run_time: datetime, end: Position | None = None) -> None:
+        """Add parsed events as one load; see :meth:`loading`."""
+        with self.loading(events, run_time, end):
+            pass
+
+    def batch_writer(self, *filed_by: str) -> Callable[[DataFrame, int], None]:
+        """What adds the ingest stream's batches of parsed events, each exactly once however often it is replayed."""
+        batches = Landing(self.spark, self.stream_folder, storage.join(self.progress_folder, "landing"))
+        file_table = self._file_table(_STREAMED)
+
+        def add_batch(events: DataFrame, batch_id: int) -> None:
+            if batches.record(batch_id):
+                batches.recover()
+                return
+            with batches.attempt(batch_id) as staged:
+                events.write.parquet(staged, partitionBy=["event_type", *filed_by])
+                file_table.add(staged)
+
+        return add_batch
 
 
 def latest_files(files: DataFrame, n: int = 10_000) -> DataFrame:

@@ -11,6 +11,8 @@ from matinee.runtime.frames import count_input_files, local_frame
 
 _WORTH_SPREADING_BYTES = 512 << 10
 _SMALLEST_SPLIT_BYTES = 4 << 20
+# By default a stream passes over files that are a week older than the newest, as a copied backfill's may be.
+_ANY_FILE_AGE = "36500d"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -40,6 +42,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None, recursive: bool = True
 ) -> DataFrame:
-    """Follow a folder in which Parquet files arrive. Unless ``recursive``, subfolders must be partitions."""
+    """Follow a folder, or a pattern, as Parquet files arrive. Unless ``recursive``, subfolders must be partitions."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(schema).options(**limit).parquet(folder, recursiveFileLookup=recursive)
+    reader = spark.readStream.schema(schema).options(maxFileAge=_ANY_FILE_AGE, **limit)
+    return reader.parquet(folder, recursiveFileLookup=recursive)

@@ -7,6 +7,7 @@ Parquet archive of the topic.
 from __future__ import annotations
 
 import json
+from contextlib import closing
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,13 +27,14 @@ _KAFKA = "kafka://"
 _ARCHIVE_PARTITION = "0"
 
 
-def kafka_options(source: str, start: Position | str | None = None) -> dict[str, str]:
-    """Reader options that follow a topic from a position, which must name all partitions, or from either end."""
+def kafka_options(source: str, start: Position | str | None = None, end: Position | None = None) -> dict[str, str]:
+    """Reader options for a topic from a position or either end, up to an ``end``. Positions name all partitions."""
     servers, _, topic = source.removeprefix(_KAFKA).partition("/")
     if not servers or not topic:
         raise ValueError(f"Expected {_KAFKA}<servers>/<topic>, not {source!r}")
     offsets = json.dumps({topic: start}) if start and isinstance(start, dict) else start or EARLIEST
-    return {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": offsets}
+    ending = {} if end is None else {"endingOffsets": json.dumps({topic: end})}
+    return {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": offsets, **ending}
 
 
 def pacing_options(batch_size: int | None, flush_size: int | None, flush_seconds: float | None) -> dict[str, str]:
@@ -54,35 +56,72 @@ def from_kafka(messages: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def _precedes(position: Position) -> Column:
+def precedes(position: Position) -> Column:
+    """Whether a row with ``partition`` and ``msg_offset`` lies before a position."""
     is_before = F.lit(False)
     for partition, offset in position.items():
         is_before |= (F.col("partition") == int(partition)) & (F.col("msg_offset") < offset)
     return is_before
 
 
-def _partitioned(spark: SparkSession, source: str, start: Position) -> DataFrame:
+def _kafka_messages(spark: SparkSession, options: dict[str, str]) -> DataFrame:
+    return spark.read.format("kafka").options(**options).load()
+
+
+def _kafka_bounds(spark: SparkSession, source: str) -> tuple[Position, Position]:
+    """Ask the brokers, through the client that comes with Spark's connector. No message is fetched."""
+    options, jvm = kafka_options(source), spark._jvm
+    raw = "org.apache.kafka.common.serialization.ByteArrayDeserializer"
+    consumer = getattr(jvm, "org.apache.kafka.clients.consumer.KafkaConsumer")(
+        {"bootstrap.servers": options["kafka.bootstrap.servers"], "key.deserializer": raw, "value.deserializer": raw}
+    )
+    with closing(consumer):
+        named = getattr(jvm, "org.apache.kafka.common.TopicPartition")
+        partitions = [named(part.topic(), part.partition()) for part in consumer.partitionsFor(options["subscribe"])]
+        bounds = consumer.beginningOffsets(partitions), consumer.endOffsets(partitions)
+        return tuple({str(part.partition()): offsets[part] for part in partitions} for offsets in bounds)
+
+
+def topic_bounds(spark: SparkSession, source: str) -> tuple[Position, Position]:
+    """Where each partition of the topic begins and ends at present."""
     if source.startswith(_KAFKA):
-        return from_kafka(spark.read.format("kafka").options(**kafka_options(source, start)).load(), "partition")
-    return _from_archive(read_for_parsing(spark, source, TOPIC_SCHEMA), start)
+        return _kafka_bounds(spark, source)
+    archive = spark.read.schema(TOPIC_SCHEMA).parquet(source)
+    lowest, highest = archive.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+    return ({}, {}) if lowest is None else ({_ARCHIVE_PARTITION: lowest}, {_ARCHIVE_PARTITION: highest + 1})
+
+
+def with_all_partitions(spark: SparkSession, source: str, position: Position) -> Position:
+    """The same position in a form that Kafka takes, which has to name even the partitions that it has not entered."""
+    return _kafka_bounds(spark, source)[0] | position if source.startswith(_KAFKA) else position
 
 
 def _from_archive(rows: DataFrame, start: Position) -> DataFrame:
-    return rows.withColumn("partition", F.lit(int(_ARCHIVE_PARTITION))).where(~_precedes(start))
+    return rows.withColumn("partition", F.lit(int(_ARCHIVE_PARTITION))).where(~precedes(start))
+
+
+def read_partitions(spark: SparkSession, source: str, start: Position, end: Position | None = None) -> DataFrame:
+    """The topic's rows between two positions, with their ``partition``. Kafka is asked for those messages only."""
+    if not source.startswith(_KAFKA):
+        rows = _from_archive(read_for_parsing(spark, source, TOPIC_SCHEMA), start)
+        return rows if end is None else rows.where(precedes(end))
+    start = with_all_partitions(spark, source, start)
+    options = kafka_options(source, start, None if end is None else start | end)
+    return from_kafka(_kafka_messages(spark, options), "partition")
 
 
 def read_topic(
     spark: SparkSession, source: str, start: Position | None = None, end: Position | None = None
 ) -> DataFrame:
     """Everything that the topic holds now, or the part of it between two positions."""
-    rows = _partitioned(spark, source, start or {})
-    return (rows if end is None else rows.where(_precedes(end))).drop("partition")
+    return read_partitions(spark, source, start or {}, end).drop("partition")
 
 
 def topic_end(spark: SparkSession, source: str, start: Position, at: datetime | None = None) -> Position:
     """The position after the last message that arrived before ``at``, or at all; never before ``start``."""
-    rows = _partitioned(spark, source, start)
-    arrived = rows if at is None else rows.where(F.col("received_at") < as_utc(at))
+    if at is None:
+        return start | {part: max(end, start.get(part, end)) for part, end in topic_bounds(spark, source)[1].items()}
+    arrived = read_partitions(spark, source, start).where(F.col("received_at") < as_utc(at))
     return start | {str(part): last + 1 for part, last in arrived.groupBy("partition").max("msg_offset").collect()}
 
 

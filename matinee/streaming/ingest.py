@@ -18,8 +18,8 @@ def bronze_writer(
 ) -> DataStreamWriter:
     """Parse lines and file the events by type and by the day and hour of their arrival, skipping malformed lines.
 
-    There is no shuffle and no state. The file sink lists a batch's files only once they are complete, which makes
-    delivery exactly-once for readers of the folder.
+    Events are not shuffled and there is no state. A batch's files reach the layer only once the batch is committed,
+    which makes delivery exactly-once for all who read or follow it.
     """
     arrival = {"dt": utc_date("received_at")}
     if by_hour:
@@ -27,9 +27,5 @@ def bronze_writer(
         arrival["hour"] = F.lpad(utc_hour("received_at"), 2, "0")
     bronze = Bronze(lines.sparkSession, bronze_folder)
     events = parse_events(lines, event_types).withColumns(arrival).drop("received_at")
-    return (
-        events.writeStream.format("parquet")
-        .partitionBy("event_type", *arrival)
-        .option("path", bronze.stream_folder)
-        .option("checkpointLocation", bronze.progress_folder)
-    )
+    writer = events.writeStream.option("checkpointLocation", bronze.progress_folder)
+    return writer.foreachBatch(bronze.batch_writer(*arrival))

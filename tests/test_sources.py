@@ -97,8 +97,8 @@ def test_loads_take_each_line_once_and_are_found_by_load_time_and_pruned_by_even
     assert rows_of(bronze.ingested(), "msg_offset", "load_stamp") == list(enumerate(stamps))
     assert [Path(path).name[:15] for (path,) in rows_of(bronze.files("watch"))] == stamps
     assert rows_of(bronze.read("watch", latest_files(bronze.files("watch"), 2)), "movie_id") == [("m2",), ("m3",)]
-    one_day = replace(bronze, period=(at(days=-15), at(days=-15, hours=1)))
-    assert rows_of(one_day.read("watch"), "movie_id") == [("m1",)]
+    morning, night = (replace(bronze, period=(at(days=-15), at(days=-15, hours=hours))) for hours in (12, 1))
+    assert [rows_of(part.read("watch"), "movie_id") for part in (morning, night)] == [[("m1",)], []]
 
 
 def test_kafka_flushes_on_count_or_time_without_a_ceiling_and_starts_where_it_is_told():
