@@ -1,57 +1,37 @@
-"""Watch-through of one small group of pairs, revised in Spark's state store as their events arrive."""
+"""The watch that earns a pair's impressions their credit, revised in Spark's state store as its minutes arrive."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql.streaming.state import GroupState
 
-STATE_SCHEMA = "watched binary, shown binary"
-CHANGE_SCHEMA = "day bigint, impressions bigint, watched_through bigint"
+STATE_SCHEMA = "minutes bigint, first_micros bigint"
+TOTAL_SCHEMA = f"user_id string, movie_id string, {STATE_SCHEMA}"
+CHANGE_SCHEMA = "user_id string, movie_id string, first_micros bigint, credit bigint"
 
-_CHANGE_COLUMNS = pd.Index(["day", "impressions", "watched_through"])
-_MICROS_PER_DAY = 86_400_000_000
-_NEVER = np.iinfo(np.int64).max
+_CHANGE_COLUMNS = pd.Index(["user_id", "movie_id", "first_micros", "credit"])
 
 
-def _with_watches(watched: np.ndarray, arrived: np.ndarray) -> np.ndarray:
-    """Reduce rows ``(movie, time, minutes)`` to one per movie, sorted, with the first time and all minutes."""
-    movies, times, minutes = np.concatenate([watched, arrived]).T
-    order = np.lexsort((times, movies))
-    distinct, firsts = np.unique(movies[order], return_index=True)
-    return np.column_stack([distinct, times[order][firsts], np.add.reduceat(minutes[order], firsts)])
-
-
-def _delays_and_minutes(watched: np.ndarray, shown: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each impression ``(movie, time)``, how much later its movie was first watched, and for how long in all."""
-    movie, first, minutes = np.vstack([watched, [0, _NEVER, 0]])[np.searchsorted(watched[:, 0], shown[:, 0])].T
-    return np.where(movie == shown[:, 0], first, _NEVER) - shown[:, 1], minutes
+def partial_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce rows of ``TOTAL_SCHEMA`` to one per pair and batch, so that a busy pair sends few to its state."""
+    for batch in batches:
+        pairs = pa.table(batch).group_by(["user_id", "movie_id"], use_threads=False)
+        totals = pairs.aggregate([("minutes", "sum"), ("first_micros", "min")])
+        yield from totals.rename_columns(batch.schema.names).to_batches()
 
 
 def revise(
-    events: Iterator[pd.DataFrame], state: GroupState, min_minutes: float, window_micros: int
+    pair: tuple[str, str], totals: Iterator[pd.DataFrame], state: GroupState, min_minutes: float
 ) -> Iterator[pd.DataFrame]:
-    """Take in events ``(is_watch, movie, time, minutes)``, and give by how much each day's counts change."""
-
-    def credited(watched: np.ndarray, shown: np.ndarray) -> np.ndarray:
-        delays, minutes = _delays_and_minutes(watched, shown)
-        return shown[(delays >= 0) & (delays <= window_micros) & (minutes >= min_minutes), 1]
-
-    stored = state.get if state.exists else (b"", b"")
-    watched, shown = (np.frombuffer(part, np.int64).reshape(-1, width) for part, width in zip(stored, (3, 2)))
-    credited_before, n_known = credited(watched, shown), len(shown)
-    for part in events:
-        rows = part.to_numpy()[:, -4:].astype(np.int64)
-        watched = _with_watches(watched, rows[rows[:, 0] == 1, 1:])
-        shown = np.concatenate([shown, rows[rows[:, 0] == 0, 1:3]])
-    # A first watch only ever moves earlier, so an impression after it can never be credited and is forgotten.
-    state.update((watched.tobytes(), shown[_delays_and_minutes(watched, shown)[0] >= 0].tobytes()))
-
-    times = [shown[n_known:, 1], credited(watched, shown), credited_before]
-    days, day_of = np.unique(np.concatenate(times) // _MICROS_PER_DAY, return_inverse=True)
-    changes = np.zeros((len(days), 2), np.int64)
-    np.add.at(changes, day_of, np.repeat([(1, 0), (0, 1), (0, -1)], list(map(len, times)), axis=0))
-    if changes.any():
-        yield pd.DataFrame(np.column_stack([days, changes])[changes.any(axis=1)], columns=_CHANGE_COLUMNS)
+    """Announce a pair's first watch with ``credit`` 1 once it is long enough, and with -1 when an earlier one comes."""
+    minutes, first = state.get if state.exists else (0, None)
+    announced = first if minutes >= min_minutes else None
+    for *_, more, start in (row for part in totals for row in part.to_numpy().tolist()):
+        minutes, first = minutes + more, start if first is None else min(first, start)
+    state.update((minutes, first))
+    if minutes >= min_minutes and first != announced:
+        withdrawn = [] if announced is None else [(*pair, announced, -1)]
+        yield pd.DataFrame([*withdrawn, (*pair, first, 1)], columns=_CHANGE_COLUMNS)

@@ -2,7 +2,7 @@
 
 from matinee.plans.common_sql import comma_items
 
-_PLAUSIBLE = "BETWEEN TIMESTAMPTZ '1970-01-01 00:00:00Z' AND TIMESTAMPTZ '2100-01-01 00:00:00Z'"
+PLAUSIBLE = "BETWEEN TIMESTAMPTZ '1970-01-01 00:00:00Z' AND TIMESTAMPTZ '2100-01-01 00:00:00Z'"
 _WEEK_SECONDS = 7 * 86_400
 RATE_COLUMNS = """count(*) AS impressions, count(*) FILTER (watched_through) AS watched_through,
                   100 * count(*) FILTER (watched_through) / count(*) AS rate_percent"""
@@ -24,8 +24,8 @@ SELECT shown.*, minutes_watched, first_watch_ts,
        (delay_seconds BETWEEN 0 AND {_WEEK_SECONDS}) IS TRUE AS watched_through
 FROM ({IMPRESSIONS}) shown
 LEFT JOIN (SELECT user_id, movie_id, count(minute) AS minutes_watched, min(ts) AS first_watch_ts
-           FROM watch_events WHERE ts {_PLAUSIBLE} GROUP BY ALL HAVING minutes_watched >= 20) USING (user_id, movie_id)
-WHERE recommended_at {_PLAUSIBLE}
+           FROM watch_events WHERE ts {PLAUSIBLE} GROUP BY ALL HAVING minutes_watched >= 20) USING (user_id, movie_id)
+WHERE recommended_at {PLAUSIBLE}
 """
 
 OVERALL_SUMMARY = f"""
@@ -33,7 +33,7 @@ SELECT {RATE_COLUMNS}, count(DISTINCT user_id) AS users, count(DISTINCT movie_id
        count(*) / users AS impressions_per_user, avg(minutes_watched) FILTER (labelled.watched_through) AS avg_minutes,
        median(delay_seconds) FILTER (labelled.watched_through) AS median_delay_seconds,
        (SELECT count(*) FROM (SELECT ts FROM watch_events UNION ALL SELECT ts FROM request_events)
-        WHERE ts NOT {_PLAUSIBLE}) AS rows_dropped
+        WHERE ts NOT {PLAUSIBLE}) AS rows_dropped
 FROM ({LABELLED_IMPRESSIONS}) labelled
 """
 

@@ -10,15 +10,18 @@ offset, or an offset per partition as JSON. Once it has run, it resumes from its
 from __future__ import annotations
 
 import json
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matinee.jobs.ingest import LOAD_LIMIT, load_new_events
 from matinee.models.store import open_models
 from matinee.operators.parsing import EVENT_TYPES
 from matinee.operators.requests import REQUEST_SCHEMA
 from matinee.operators.silver import SilverRules
 from matinee.operators.watch_through import WatchRule
+from matinee.runtime import storage
 from matinee.sources.bronze import Bronze
 from matinee.sources.logs import stream_log
 from matinee.sources.tables import stream_table
@@ -26,7 +29,7 @@ from matinee.sources.topic import EARLIEST, Position, pinned_start, stream_topic
 from matinee.streaming.ingest import bronze_writer
 from matinee.streaming.live_tables import LiveArmCounters, LiveSilver, LiveWatchMinutes, LiveWatchThrough
 from matinee.streaming.recommend import answer_writer
-from matinee.streaming.running import run, run_until_stopped
+from matinee.streaming.running import alongside, run, run_until_stopped
 
 FLUSH_SECONDS = 30.0
 FLUSH_SIZE = 5_000
@@ -40,6 +43,26 @@ def _position(bronze: Bronze, source: str, start: str, progress_folder: str) ->
     return pinned_start(bronze.spark, source, wanted, progress_folder)
 
 
+def _ingest(
+    bronze: Bronze,
+    source: str,
+    start: str,
+    batch_size: int | None,
+    every_seconds: float | None,
+    *,
+    event_types: Sequence[str] = EVENT_TYPES,
+    by_hour: bool = True,
+    flush_size: int = FLUSH_SIZE,
+    stop: threading.Event | None = None,
+) -> None:
+    position = _position(bronze, source, start, bronze.progress_folder)
+    if every_seconds is not None:
+        paced = stream_topic(bronze.spark, source, batch_size, position, flush_size, every_seconds)
+        writer = bronze_writer(paced, bronze.folder, event_types, by_hour)
+        run_until_stopped(writer, min(every_seconds, _POLL_SECONDS), stop)
+    run(bronze_writer(stream_topic(bronze.spark, source, batch_size, position), bronze.folder, event_types, by_hour))
+
+
 def stream_bronze(
     spark: SparkSession,
     source: str,
@@ -57,12 +80,8 @@ def stream_bronze(
     All that is waiting is written as soon as that is ``flush_size`` messages, and after ``every_seconds`` at the
     latest. An archive's files are written as they arrive.
     """
-    bronze = Bronze(spark, bronze_folder)
-    position = _position(bronze, source, start, bronze.progress_folder)
-    if every_seconds is not None:
-        paced = stream_topic(spark, source, batch_size, position, flush_size, every_seconds)
-        run_until_stopped(bronze_writer(paced, bronze_folder, event_types, by_hour), min(every_seconds, _POLL_SECONDS))
-    run(bronze_writer(stream_topic(spark, source, batch_size, position), bronze_folder, event_types, by_hour))
+    filing = {"event_types": event_types, "by_hour": by_hour, "flush_size": flush_size}
+    _ingest(Bronze(spark, bronze_folder), source, start, batch_size, every_seconds, **filing)
 
 
 def stream_silver(
@@ -113,6 +132,32 @@ def stream_watch_through(
     return live.read()
 
 
+def stream_logs_to_watch_through(
+    spark: SparkSession,
+    source: str,
+    bronze_folder: str,
+    table_folder: str,
+    *,
+    limit: int = LOAD_LIMIT,
+    rule: WatchRule = WatchRule(),
+    batch_size: int | None = None,
+    every_seconds: float | None = FLUSH_SECONDS,
+) -> DataFrame:
+    """Run the live chain: load and then stream the topic into bronze, while daily watch-through follows bronze.
+
+    The first ``limit`` events are added in one load, unless bronze has been filled from the topic before, and the
+    ingest stream takes over where the loads ended. If either stream fails, the other one stops too. Run again, the job
+    resumes each part where it was.
+    """
+    live, bronze, stop = LiveWatchThrough(spark, table_folder, rule), Bronze(spark, bronze_folder), threading.Event()
+    follower = live.writer(bronze.follow("request"), bronze.follow("watch"))
+    with alongside(spark, follower, every_seconds or _POLL_SECONDS, stop):
+        if not bronze.loaded_position() and not storage.exists(spark, bronze.progress_folder):
+            load_new_events(spark, source, bronze_folder, limit=limit)
+        _ingest(bronze, source, AFTER_LOADS, batch_size, every_seconds, stop=stop)
+    return live.activity()
+
+
 def stream_arm_counters(
     spark: SparkSession,
     request_log: str,

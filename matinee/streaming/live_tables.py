@@ -7,12 +7,13 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from matinee.functions.times import MICROS_PER_DAY
+from matinee.functions.times import utc_date
 from matinee.kernels import credits
 from matinee.operators import online_metrics, silver, watch_through
 from matinee.operators.interactions import PAIR
@@ -25,7 +26,7 @@ from matinee.runtime.scratch import materialize
 from matinee.sources.keyed_table import KeyedTable
 
 _TOTALS_SCHEMA = "user_id string, movie_id string, watch_minutes bigint, first_ts timestamp, last_ts timestamp"
-_DAYS_SCHEMA = "request_date date, impressions bigint, watched_through bigint"
+_DAYS_SCHEMA = "event_date date, impressions bigint, watched_through bigint, watch_minutes bigint"
 
 
 class LiveTable(ABC):
@@ -39,8 +40,8 @@ class LiveTable(ABC):
     def _keyed(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self._spark, storage.join(self._folder, name), schema, keys)
 
-    def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        updates = rows.writeStream.outputMode("update").option("checkpointLocation", self.progress_folder)
+    def _writer(self, rows: DataFrame, mode: str = "update") -> DataStreamWriter:
+        updates = rows.writeStream.outputMode(mode).option("checkpointLocation", self.progress_folder)
         return updates.foreachBatch(self.apply)
 
     @abstractmethod
@@ -121,44 +122,55 @@ class LiveSilver(LiveTable):
 class LiveWatchThrough(LiveTable):
     """Daily watch-through, revised as late requests and watches arrive.
 
-    The state store holds each pair's minutes, its first watch and those of its impressions that could still be
-    credited, in ``groups_per_user`` entries per user; that number must stay the same across restarts. A batch labels
-    the entries that it touches before and after its events, and the difference is added to each day, so a credit can
-    be both earned and taken back.
+    All state is keyed by user and movie, so an event touches only that of its own pair. Each watched pair keeps its
+    minutes and its first watch, and announces that watch once it is long enough, or withdraws it for an earlier one. A
+    join of the two streams brings every announcement together with every impression of its pair exactly once, whichever
+    comes first. The credits that they add up to are therefore those of the latest announcement.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rule: WatchRule = WatchRule(), groups_per_user: int = 4):
+    def __init__(self, spark: SparkSession, folder: str, rule: WatchRule = WatchRule()):
         super().__init__(spark, folder)
         self._rule = rule
-        self._groups_per_user = groups_per_user
-        self._days = self._keyed("days", _DAYS_SCHEMA, ["request_date"])
-
-    def writer(self, requests: DataFrame, watches: DataFrame) -> DataStreamWriter:
-        shown = watch_through.impressions(requests.where(watch_through.is_plausible()))
-        watched = watches.where(watch_through.is_plausible()).dropna(subset=PAIR)
-        events = shown.selectExpr(*PAIR, "0 AS is_watch", "recommended_at AS ts", "0 AS minutes").union(
-            watched.selectExpr(*PAIR, "1", "ts", "int(minute IS NOT NULL)")
-        )
-        movie = F.xxhash64("movie_id").alias("movie")
-        group = F.pmod(movie, F.lit(self._groups_per_user)).alias("group")
-        numbers = events.select("user_id", group, "is_watch", movie, F.unix_micros("ts").alias("time"), "minutes")
-        limits = (self._rule.min_minutes, round(self._rule.window_days * MICROS_PER_DAY))
-        changes = numbers.groupBy("user_id", "group").applyInPandasWithState(
-            lambda _, rows, state: credits.revise(rows, state, *limits),
+        self._days = self._keyed("days", _DAYS_SCHEMA, ["event_date"])
+
+    def _announcements(self, watched: DataFrame) -> DataFrame:
+        numbers = watched.selectExpr(*PAIR, "bigint(minute IS NOT NULL) AS minutes", "unix_micros(ts) AS first_micros")
+        pairs = numbers.mapInArrow(credits.partial_totals, credits.TOTAL_SCHEMA).groupBy(PAIR)
+        revising = partial(credits.revise, min_minutes=self._rule.min_minutes)
+        changes = pairs.applyInPandasWithState(
+            lambda pair, totals, state: revising(pair, totals, state),
             credits.CHANGE_SCHEMA,
             credits.STATE_SCHEMA,
-            "update",
+            "append",
             "NoTimeout",
         )
-        return self._writer(changes)
+        return changes.withColumn("first_watch_ts", F.timestamp_micros("first_micros"))
+
+    def writer(self, requests: DataFrame, watches: DataFrame) -> DataStreamWriter:
+        shown = watch_through.impressions(requests.where(watch_through.is_plausible())).drop("position")
+        watched = watches.where(watch_through.is_plausible())
+        met = shown.join(self._announcements(watched.dropna(subset=PAIR)), PAIR)
+        credited = met.where(self._rule.is_in_window("recommended_at", "first_watch_ts"))
+        changes = (
+            shown.selectExpr("recommended_at", "1L", "0L", "0L")
+            .union(credited.selectExpr("recommended_at", "0L", "credit", "0L"))
+            .union(watched.selectExpr("ts", "0L", "0L", "bigint(minute IS NOT NULL)"))
+        )
+        return self._writer(changes.toDF("ts", "impressions", "watched_through", "watch_minutes"), "append")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        totals = [F.sum(name).alias(name) for name in ("impressions", "watched_through")]
-        per_day = batch.groupBy(F.expr("date_from_unix_date(int(day)) AS request_date")).agg(*totals)
+        totals = [F.sum(name).alias(name) for name in ("impressions", "watched_through", "watch_minutes")]
+        per_day = batch.groupBy(utc_date("ts").alias("event_date")).agg(*totals)
         # Fetching these few rows runs a replayed batch too, which the state store expects.
         changes = local_frame(self._spark, records(per_day), _DAYS_SCHEMA)
-        known = self._days.read(before=batch_id, matching=changes.select("request_date"))
-        self._days.upsert(known.union(changes).groupBy("request_date").agg(*totals), batch_id)
+        known = self._days.read(before=batch_id, matching=changes.select("event_date"))
+        self._days.upsert(known.union(changes).groupBy("event_date").agg(*totals), batch_id)
+
+    def activity(self) -> DataFrame:
+        """Each day with impressions or watches: its watch-through, null without impressions, and its minutes."""
+        rate = F.when(F.col("impressions") > 0, watch_through.rate_percent()).alias("rate_percent")
+        return self._days.read().select("event_date", "impressions", "watched_through", rate, "watch_minutes")
 
     def read(self) -> DataFrame:
-        return self._days.read().select("*", watch_through.rate_percent())
+        with_impressions = self.activity().where("impressions > 0").drop("watch_minutes")
+        return with_impressions.withColumnRenamed("event_date", "request_date")

@@ -5,8 +5,11 @@ from __future__ import annotations
 import signal
 import threading
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -47,3 +50,18 @@ def run(writer: DataStreamWriter, every_seconds: float | None = None, stop: thre
     if every_seconds is not None:
         run_until_stopped(writer, every_seconds, stop)
     writer.trigger(availableNow=True).start().awaitTermination()
+
+
+@contextmanager
+def alongside(
+    spark: SparkSession, writer: DataStreamWriter, every_seconds: float, stop: threading.Event
+) -> Iterator[None]:
+    """Run a stream during a block, then stop it and have it catch up. ``stop`` is set when either of the two ends."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(run), writer, every_seconds, stop)
+        running.add_done_callback(lambda _: stop.set())
+        try:
+            yield
+        finally:
+            stop.set()
+    running.result()

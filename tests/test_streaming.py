@@ -103,8 +103,28 @@ def test_a_stream_begins_at_its_start_and_then_follows_its_own_progress(spark, t
     assert rows_of(bronze.ingested().where("load_stamp IS NULL"), "msg_offset") == [(offset,) for offset in streamed]
 
 
-@pytest.mark.parametrize("table", [LiveSilver, LiveWatchThrough])
-def test_a_small_batch_touches_only_its_own_state_however_long_the_history(spark, tmp_path, table):
+def state_rows(query) -> tuple[int, int]:
+    """How many rows of its state the last batch wrote, and how many there are."""
+    operators = query.lastProgress["stateOperators"]
+    return tuple(sum(state[name] for state in operators) for name in ("numRowsUpdated", "numRowsTotal"))
+
+
+def test_one_event_touches_one_movies_state_however_long_its_users_history(spark, tmp_path):
+    live, movies = LiveWatchThrough(spark, str(tmp_path / "table")), [f"m{number}" for number in range(100)]
+
+    def state_after(name, **events):
+        bronze = Bronze(spark, write_bronze(tmp_path, name, **events))
+        query = live.writer(bronze.follow("request"), bronze.follow("watch")).trigger(availableNow=True).start()
+        query.awaitTermination()
+        return state_rows(query)
+
+    history = [row for movie in movies for row in watching("7", movie, 2)]
+    assert state_after("0", watch=history, request=[asking("7", ", ".join(movies))]) == (200, 200)
+    assert state_after("1", watch=watching("7", "m5", 1)) == (1, 200)
+
+
+@pytest.mark.parametrize(("table", "n_added"), [(LiveSilver, 0), (LiveWatchThrough, 1)])
+def test_a_small_batch_touches_only_its_own_state_however_long_the_history(spark, tmp_path, table, n_added):
     live = table(spark, str(tmp_path / "table"))
 
     def state_after(offset, users):
@@ -118,11 +138,10 @@ def test_a_small_batch_touches_only_its_own_state_however_long_the_history(spark
             writer = live.writer(bronze.follow("request"), bronze.follow("watch"))
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
-        (state,) = query.lastProgress["stateOperators"]
-        return state["numRowsUpdated"], state["numRowsTotal"]
+        return state_rows(query)
 
     assert state_after(0, list(map(str, range(200)))) == (200, 200)
-    assert state_after(1000, ["7"]) == (1, 200)
+    assert state_after(1000, ["7"]) == (1, 200 + n_added)
 
 
 def test_watch_minutes_count_rows_that_follow_a_clock_far_in_the_future(spark, tmp_path):
