@@ -11,17 +11,18 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.functions.numbers import finite
 from matinee.functions.times import utc_date
 from matinee.jobs import drift
 from matinee.models.evaluation import CUTOFFS, evaluate
-from matinee.models.hybrid import HybridSettings, fit_hybrid
+from matinee.models.hybrid import HybridSettings, fit_hybrid, validate_pairs, validation_errors
 from matinee.models.neural import NeuralSettings, fit_neural
 from matinee.models.recommenders import Recommender
 from matinee.models.store import BYTES_PER_MIB, load_model, open_models, save_model, verify_model
 from matinee.models.svd import SvdSettings, fit_svd
 from matinee.operators import splits
 from matinee.operators.drift import row_counts
-from matinee.operators.interactions import conform, rated_rows, time_column, time_order
+from matinee.operators.interactions import PAIR, conform, rated_rows, time_column, time_order
 from matinee.operators.joins import stack
 from matinee.operators.silver import quality_report
 from matinee.runtime import storage
@@ -31,6 +32,7 @@ from matinee.runtime.scratch import materialize
 from matinee.sources.interactions import read_interactions, read_pairs_table
 
 MODEL_TYPES = ("hybrid", "svd")
+VALIDATION_RECORD = "_validation.json"
 
 
 def describe_split(labelled: DataFrame) -> dict[str, Any]:
@@ -124,6 +126,36 @@ def train(
     return run
 
 
+def train_with_validation(
+    spark: SparkSession,
+    data_path: str,
+    validation_path: str,
+    model_path: str,
+    *,
+    hybrid: HybridSettings = HybridSettings(),
+) -> DataFrame:
+    """Train the hybrid recommender on all rated rows, and validate the saved model on your own table of ratings.
+
+    That table needs only ``user_id``, ``movie_id`` and ``rating``, and has no effect on the model. The result has the
+    errors of each of its pairs. The numbers of fitting and of usable validation rows, which are those whose user and
+    movie the model knows, are recorded with the error over the latter in the model's ``_validation.json``.
+    """
+    validation = read_pairs_table(spark, validation_path, "rating")
+    fit = fit_hybrid(rated_rows(read_interactions(spark, data_path)).withColumn("split", F.lit("fit")), hybrid)
+    save_model(fit.model, model_path)
+    ratings = validation.select(*PAIR, finite(F.col("rating").try_cast("double")).alias("rating"))
+    validated, is_valid = together(
+        spark,
+        lambda: materialize(validate_pairs(load_model(spark, model_path), ratings)),
+        lambda: verify_model(spark, model_path),
+    )
+    if not is_valid:
+        raise RuntimeError(f"The model at {model_path} failed verification")
+    record = {"validation_path": validation_path, "n_fit": fit.history[-1]["n_fit"], **validation_errors(validated)}
+    storage.write_json(spark, storage.join(model_path, VALIDATION_RECORD), record)
+    return validated
+
+
 def train_neural(
     spark: SparkSession, data_path: str, model_path: str, *, settings: NeuralSettings = NeuralSettings()
 ) -> list[dict[str, Any]]:

@@ -1,8 +1,9 @@
-"""Fit the hybrid recommender: biases and factors by gradient descent, around a content score that stays fixed."""
+"""Fit the hybrid recommender: biases and factors, around a content score that stays fixed."""
 
 from __future__ import annotations
 
 import math
+import time
 from dataclasses import dataclass, replace
 from typing import Any, NamedTuple
 
@@ -11,9 +12,11 @@ from pyspark.sql import functions as F
 
 from matinee.functions.ratings import MAX_STARS, MIN_STARS
 from matinee.kernels.factors import FactorLearner
+from matinee.models.alternating import Alternation, solve
 from matinee.models.recommenders import CONTENT_WEIGHT, Content, HybridModel, ModelCard
 from matinee.models.sharded import ShardedTrainer, Sharding, examples_of
 from matinee.operators.features import of_type, popular_movies
+from matinee.operators.interactions import PAIR
 from matinee.operators.joins import hot_keys
 from matinee.operators.splits import mark_known
 from matinee.runtime.concurrency import together
@@ -23,6 +26,7 @@ HISTORY_SCHEMA = (
     "epoch int, n_fit bigint, n_validation bigint, train_rmse double, validation_rmse double, "
     "baseline_rmse double, seconds double"
 )
+SOLVERS = ("als", "sgd")
 
 _EPOCHS_PER_CHECK = 5
 
@@ -31,25 +35,30 @@ _EPOCHS_PER_CHECK = 5
 class HybridSettings:
     """Hyperparameters. ``regularization`` is the L2 weight per rating.
 
+    The ``solver`` 'als' is alternating least squares, set by ``alternation``. It is the faster and the more accurate.
+
+    The solver 'sgd' is gradient descent, which gives a learning curve and takes the settings from ``learning_rate`` on.
     Every epoch ends in a merge of the shards' vectors and gets a validation error. After ``patience`` checks, one per
     five epochs, without a new best one, the learning rate is multiplied by ``rate_decay``.
     """
 
     n_factors: int = 100
-    learning_rate: float = 0.015
     regularization: float = 0.005
     content_weight: float = CONTENT_WEIGHT
+    seed: int = 42
+    solver: str = "als"
+    alternation: Alternation = Alternation()
+    learning_rate: float = 0.015
     n_epochs: int = 50
     factor_deviation: float = 0.2
     bias_deviation: float = 0.01
     patience: int = 10
     rate_decay: float = 0.95
-    seed: int = 42
     sharding: Sharding = Sharding()
 
 
 class HybridFit(NamedTuple):
-    """``history`` has a record of ``HISTORY_SCHEMA`` for each epoch."""
+    """``history`` has a record of ``HISTORY_SCHEMA`` for each epoch of descent, or for the last round of ALS."""
 
     model: HybridModel
     history: list[dict[str, Any]]
@@ -75,28 +84,8 @@ def _descend(trainer: ShardedTrainer, settings: HybridSettings) -> None:
             trainer.learner, stalled = replace(trainer.learner, learning_rate=slower), 0
 
 
-def fit_hybrid(training: DataFrame, settings: HybridSettings = HybridSettings()) -> HybridFit:
-    """Learn from rated rows whose ``split`` is 'fit' or 'validation'.
-
-    Profiles and movie features come from all of them. Biases and factors are fitted to the 'fit' rows, and those
-    rows count as seen. The content score of each row is computed once, not once per epoch.
-    """
-    fits = F.col("split") == "fit"
-    fitting = training.where(fits)
-    spark = training.sparkSession
-    content, (mean,), hot_users = together(
-        spark,
-        Content.of(training, seen=fitting).stored,
-        fitting.agg(F.avg("rating")).first,
-        lambda: hot_keys(training, "user_id"),
-    )
-    if mean is None:
-        raise ValueError("There are no rated rows to train on")
-    validation = mark_known(training.where(~fits), fitting, hot_users).where("known").drop("known")
-    offset = mean + settings.content_weight * F.col("content_score")
-    scored = content.score(fitting.unionByName(validation), hot_users)
-    examples = materialize(examples_of(scored, F.array(offset), fits))
-
+def _by_descent(examples: DataFrame, mean: float, settings: HybridSettings) -> tuple[DataFrame, list[dict[str, Any]]]:
+    """The parameters of all users and movies, and the learning curve."""
     learner = FactorLearner(
         settings.n_factors,
         settings.learning_rate,
@@ -108,21 +97,11 @@ def fit_hybrid(training: DataFrame, settings: HybridSettings = HybridSettings())
     trainer = ShardedTrainer(examples, learner, settings.sharding, settings.seed)
     _descend(trainer, settings)
     baseline = examples.where(~F.col("fits")).agg(F.avg((F.col("rating") - mean) ** 2))
-    vectors, (baseline_mse,), _ = together(spark, trainer.vectors, baseline.first, trainer.validate)
+    vectors, (baseline_mse,), _ = together(examples.sparkSession, trainer.vectors, baseline.first, trainer.validate)
     parameters = vectors.selectExpr(
         "entity_type", "entity_id", "vector[0] AS bias", f"slice(vector, 2, {settings.n_factors}) AS factors"
     )
-
-    recorded = ("n_factors", "regularization", "learning_rate", "content_weight")
-    model = HybridModel(
-        card=ModelCard("hybrid", mean, {name: getattr(settings, name) for name in recorded}),
-        users=of_type(parameters, "user"),
-        movies=of_type(parameters, "movie"),
-        popular=popular_movies(training).select("rank", "movie_id", "score"),
-        content=content,
-        content_weight=settings.content_weight,
-    )
-    history = [
+    return parameters, [
         {
             "epoch": number,
             "n_fit": trainer.n_fit,
@@ -134,4 +113,71 @@ def fit_hybrid(training: DataFrame, settings: HybridSettings = HybridSettings())
         }
         for number, epoch in trainer.history.items()
     ]
-    return HybridFit(model, history)
+
+
+def validate_pairs(model: HybridModel, ratings: DataFrame) -> DataFrame:
+    """Per rated pair: ``n_ratings``, ``known``, ``predicted``, and the squared errors of the model and of its mean."""
+    moments = F.count("*").alias("n_ratings"), F.avg("rating").alias("mean"), F.var_pop("rating").alias("variance")
+    pairs = ratings.where(F.isnotnull("rating")).groupBy(*PAIR).agg(*moments)
+    guesses = {"squared_error": F.col("predicted"), "baseline_squared_error": model.card.global_mean}
+    errors = {name: F.col("variance") + (F.col("mean") - guess) ** 2 for name, guess in guesses.items()}
+    summed = {name: F.col("n_ratings") * error for name, error in errors.items()}
+    return model.predict(pairs).withColumns(summed).drop("mean", "variance")
+
+
+def validation_errors(validated: DataFrame) -> dict[str, Any]:
+    """The number of the known pairs' ratings, and the root mean squared errors over them."""
+    errors = validated.where("known").selectExpr(
+        "zeroifnull(sum(n_ratings)) AS n_validation",
+        "sqrt(sum(squared_error) / sum(n_ratings)) AS validation_rmse",
+        "sqrt(sum(baseline_squared_error) / sum(n_ratings)) AS baseline_rmse",
+    )
+    return errors.first().asDict()
+
+
+def fit_hybrid(training: DataFrame, settings: HybridSettings = HybridSettings()) -> HybridFit:
+    """Learn from rated rows whose ``split`` is 'fit' or 'validation'.
+
+    Profiles and movie features come from all of them. Biases and factors are fitted to the 'fit' rows, and those
+    rows count as seen. The content score of each row is computed once.
+    """
+    if settings.solver not in SOLVERS:
+        raise ValueError(f"Unknown solver {settings.solver!r}; expected one of {SOLVERS}")
+    fits = F.col("split") == "fit"
+    fitting, validation = training.where(fits), training.where(~fits)
+    content, (mean,), hot_users = together(
+        training.sparkSession,
+        Content.of(training, seen=fitting).stored,
+        fitting.agg(F.avg("rating")).first,
+        lambda: hot_keys(training, "user_id"),
+    )
+    if mean is None:
+        raise ValueError("There are no rated rows to train on")
+
+    def examples(rows: DataFrame) -> DataFrame:
+        offset = mean + settings.content_weight * F.col("content_score")
+        return materialize(examples_of(content.score(rows, hot_users), F.array(offset), fits))
+
+    def assembled(parameters: DataFrame, *of_solver: str) -> HybridModel:
+        recorded = ("n_factors", "regularization", "content_weight", *of_solver)
+        return HybridModel(
+            card=ModelCard("hybrid", mean, {name: getattr(settings, name) for name in recorded}),
+            users=of_type(parameters, "user"),
+            movies=of_type(parameters, "movie"),
+            popular=popular_movies(training).select("rank", "movie_id", "score"),
+            content=content,
+            content_weight=settings.content_weight,
+        )
+
+    if settings.solver == "sgd":
+        known = mark_known(validation, fitting, hot_users).where("known").drop("known")
+        parameters, history = _by_descent(examples(fitting.unionByName(known)), mean, settings)
+        return HybridFit(assembled(parameters, "learning_rate"), history)
+
+    began, targets = time.monotonic(), examples(fitting).selectExpr(*PAIR, "rating - inputs[0] AS target", "row_key")
+    parameters, n_fit, error = solve(
+        targets, settings.n_factors, settings.regularization, settings.alternation, settings.seed
+    )
+    model, seconds = assembled(parameters), time.monotonic() - began
+    outcome = {"epoch": settings.alternation.n_rounds, "n_fit": n_fit, "train_rmse": _root(error), "seconds": seconds}
+    return HybridFit(model, [outcome | validation_errors(validate_pairs(model, validation))])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date, datetime
 from typing import Any
 
@@ -43,9 +44,9 @@ def fit_hybrid(spark: SparkSession, data_dir: str, settings: HybridSettings = Hy
 
 
 def fit_hybrid_epochs(spark: SparkSession, data_dir: str, settings: HybridSettings = HybridSettings()) -> DataFrame:
-    """Fit and save the hybrid model; returns its training and validation error after every epoch."""
+    """Fit and save the hybrid model by gradient descent; returns its training and validation error by epoch."""
     labelled = splits.split_with_validation(inputs.rated(spark, data_dir))
-    fit = hybrid.fit_hybrid(labelled.where(F.col("split") != "test"), settings)
+    fit = hybrid.fit_hybrid(labelled.where(F.col("split") != "test"), replace(settings, solver="sgd"))
     model_path = new_folder(spark, "model")
     store.save_model(fit.model, model_path)
     storage.write_json(spark, storage.join(model_path, "_learning_curve.json"), fit.diagnostics())
@@ -96,6 +97,12 @@ def train_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, [_trained(spark, data_dir, "hybrid")], schema)
 
 
+def train_with_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the hybrid model on the whole training file; returns its errors on each pair rated since."""
+    data_path, validation_path = table_path(data_dir, "interactions"), table_path(data_dir, "rating_events")
+    return training.train_with_validation(spark, data_path, validation_path, new_folder(spark, "model"))
+
+
 def automated_retraining(spark: SparkSession, data_dir: str, run_time: datetime = inputs.RETRAINING_TIME) -> DataFrame:
     """A scheduled retraining from bronze, with the training file as the earlier baseline; describes the release."""
     folder = new_folder(spark, "retraining")

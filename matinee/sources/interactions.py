@@ -10,11 +10,11 @@ from matinee.runtime import storage
 from matinee.sources.replaced_table import current_copy
 
 
-def read_pairs_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table about users and movies with its ids as text; fail if it or one of its id columns is missing."""
+def read_pairs_table(spark: SparkSession, path: str, *needed: str) -> DataFrame:
+    """Read a table about users and movies with its ids as text; fail without it, an id or a ``needed`` column."""
     storage.require(spark, path, "interaction table")
     table = spark.read.parquet(current_copy(spark, path))
-    missing = [name for name in PAIR if name not in table.columns]
+    missing = [name for name in (*PAIR, *needed) if name not in table.columns]
     if missing:
         raise ValueError(f"The table at {path} lacks the columns {missing}")
     return table.withColumns({name: F.col(name).cast("string") for name in PAIR})
