@@ -16,8 +16,6 @@ _FIRST_DECAY, _SECOND_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 # Adam's steps do not depend on curvature, so a merge counts these multiples of the rate: for each visit of an
 # embedding, and for each step of the layers.
 _EFFORT_PER_VISIT, _EFFORT_PER_STEP = 10, 100
-# A tiny shard takes smaller batches, or the layers would hardly move between two merges.
-_FEWEST_STEPS = 16
 _INPUTS_PER_STEP = 1 << 22
 
 Layers = list[tuple[np.ndarray, np.ndarray]]
@@ -119,7 +117,7 @@ class NetworkLearner:
         return np.outer(efforts, [self.learning_rate] * 2)
 
     def _batch_starts(self, examples: np.ndarray) -> range:
-        return range(0, len(examples), min(self.batch_size, max(1, len(examples) // _FEWEST_STEPS)))
+        return range(0, len(examples), self.batch_size)
 
     def train(self, vectors: np.ndarray, examples: np.ndarray) -> float:
         """One epoch of Adam with fresh moments. Only the embeddings that a batch uses are touched."""

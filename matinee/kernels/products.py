@@ -1,66 +1,171 @@
-"""Products of a sparse matrix whose rows arrive in batches, as sorted ``indices`` and their ``values``."""
+"""Products of a sparse matrix in tiles and a set of long vectors in blocks.
+
+The vectors are cut into *blocks* of ``height`` components, stored one vector after the other. The matrix is cut the
+same way along its columns, and its rows are dealt to *strips*. A *tile* holds the cells of one strip and block. No
+function here holds more than one strip and one block at a time.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 
-from matinee.kernels.arrays import add_rows, matrix, numbers, row_lists
+from matinee.kernels.arrays import numbers, row_lists
 
-STRIPE_SCHEMA = "first_row bigint, sums binary"
+TILE_SCHEMA = "strip int, block int, cells binary, energy double"
+BLOCK_SCHEMA = "part int, block int, values binary"
+FACTOR_SCHEMA = "index bigint, factors array<double>"
+CELL = np.dtype([("row", "<i4"), ("column", "<i4"), ("value", "<f8")])
 
-_STRIPE_BYTES = 1 << 20
-_CELLS_PER_STEP = 1 << 21
+_NUMBERS_PER_STEP = 1 << 17
 
+Batches = Iterator[pa.RecordBatch]
 
-def _rows_by_length(batch: pa.RecordBatch, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Row numbers, indices and values of groups of equally long rows, which NumPy can treat as matrices."""
-    lengths = numbers(pc.list_value_length(batch["indices"]))
-    starts = np.cumsum(lengths) - lengths
-    indices, values = (numbers(pc.list_flatten(batch[name])) for name in ("indices", "values"))
-    for length in np.unique(lengths).tolist():
-        rows = np.flatnonzero(lengths == length)
-        step = max(1, _CELLS_PER_STEP // (length * width))
-        for group in np.split(rows, range(step, len(rows), step)):
-            cells = starts[group, None] + np.arange(length)
-            yield group, indices[cells], values[cells]
-
-
-def _stripe(first_row: int, sums: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"first_row": [first_row], "sums": [sums.tobytes()]})
-
-
-def partial_product(vectors: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """This partition's share of A'(A X), in stripes of rows. It takes as much memory as the vectors X do."""
-    product = np.zeros_like(vectors.value)
-    width = product.shape[1]
-    for batch in batches:
-        for _, indices, values in _rows_by_length(batch, width):
-            images = values[:, None, :] @ vectors.value[indices]
-            add_rows(product, indices.ravel(), values[:, :, None] * images)
-    height = max(1, _STRIPE_BYTES // (8 * width))
-    for first in range(0, len(product), height):
-        if product[first : first + height].any():
-            yield _stripe(first, product[first : first + height])
-
-
-def sum_stripe(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the parts of one stripe as they arrive."""
+
+class Layout(NamedTuple):
+    """Row ``r`` lies in strip ``r % n_strips``, and column ``c`` in block ``c // height``; the last one is padded."""
+
+    n_rows: int
+    n_columns: int
+    n_strips: int
+    height: int
+
+    @property
+    def n_blocks(self) -> int:
+        return -(-self.n_columns // self.height)
+
+    def rows_of(self, strip: int) -> np.ndarray:
+        return np.arange(strip, self.n_rows, self.n_strips)
+
+    def columns_of(self, block: int) -> np.ndarray:
+        return np.arange(block * self.height, min((block + 1) * self.height, self.n_columns))
+
+
+def _records(batches: Batches) -> Iterator[pa.StructScalar]:
+    return (record for batch in batches for record in batch.to_struct_array())
+
+
+def _runs(batches: Batches, key: str) -> Iterator[tuple[int, Iterator[pa.StructScalar]]]:
+    return groupby(_records(batches), lambda record: record[key].as_py())
+
+
+def _values(record: pa.StructScalar, height: int = 1) -> np.ndarray:
+    return np.frombuffer(record["values"].as_buffer()).reshape(-1, height)
+
+
+def _block(part: int, block: int, values: np.ndarray) -> pa.RecordBatch:
+    buffers = [None, pa.py_buffer(np.array([0, values.nbytes], np.int32)), pa.py_buffer(np.ascontiguousarray(values))]
+    keys = {"part": pa.array([part], pa.int32()), "block": pa.array([block], pa.int32())}
+    return pa.record_batch(keys | {"values": pa.Array.from_buffers(pa.binary(), 1, buffers)})
+
+
+def pack_tile(rows: pa.Table) -> pa.Table:
+    """The rows ``(strip, block, row, column, value)`` of one tile as a single one, with the sum of their squares."""
+    cells, ordered = np.empty(len(rows), CELL), rows.sort_by([("row", "ascending"), ("column", "ascending")])
+    for name in CELL.names:
+        cells[name] = numbers(ordered[name])
+    tile = rows.select(["strip", "block"]).slice(0, 1).append_column("cells", [[cells.tobytes()]])
+    return tile.append_column("energy", [[np.square(cells["value"]).sum()]])
+
+
+def random_blocks(layout: Layout, n_vectors: int, batches: Batches) -> Batches:
+    """Random vectors for the blocks with the given ``id``. A repeated task draws the same."""
+    for block in (block for batch in batches for block in batch["id"].to_pylist()):
+        values = np.random.default_rng(block).standard_normal((n_vectors, layout.height))
+        values[:, len(layout.columns_of(block)) :] = 0
+        yield _block(0, block, values)
+
+
+def inner_products(layout: Layout, first: int, batches: Batches) -> Batches:
+    """This partition's share of the inner products of all vectors with those from the ``first`` on."""
+    blocks = (_values(record, layout.height) for record in _records(batches))
+    total = sum(values @ values[first:].T for values in blocks)
+    if np.ndim(total):
+        yield _block(TaskContext.get().partitionId(), 0, total)
+
+
+def mix_blocks(layout: Layout, mix: Broadcast, first: int, batches: Batches) -> Batches:
+    """The combinations of the vectors that the columns of ``mix`` give, from its ``first`` on."""
+    for record in _records(batches):
+        yield _block(0, record["block"].as_py(), mix.value[:, first:].T @ _values(record, layout.height))
+
+
+def add_up(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the values of one part of one block as they arrive."""
     total = 0
-    for batch in parts:
-        total = sum((np.frombuffer(sums.as_buffer()) for sums in batch["sums"]), total)
-    yield _stripe(batch["first_row"][0].as_py(), total)
-
-
-def extend_factors(vectors: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Append each row's product with the vectors to its ``factors``."""
-    for batch in filter(len, batches):
-        more = np.zeros((len(batch), vectors.value.shape[1]))
-        for rows, indices, values in _rows_by_length(batch, more.shape[1]):
-            more[rows] = (values[:, None, :] @ vectors.value[indices])[:, 0]
-        factors = row_lists(np.hstack([matrix(batch["factors"]), more]))
-        yield batch.drop_columns("factors").append_column("factors", factors)
+    for record in _records(parts):
+        total += _values(record)
+    yield _block(record["part"].as_py(), record["block"].as_py(), total)
+
+
+def _add_product(
+    sums: np.ndarray, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray
+) -> None:
+    """``sums += sparse @ dense``. Rows with equally many cells are taken together, as NumPy needs them."""
+    order, lengths = np.argsort(rows, kind="stable"), np.bincount(rows)
+    starts = np.cumsum(lengths) - lengths
+    for length in np.unique(lengths[lengths > 0]).tolist():
+        alike = np.flatnonzero(lengths == length)
+        step = max(1, _NUMBERS_PER_STEP // (length * dense.shape[1]))
+        for first in range(0, len(alike), step):
+            group = alike[first : first + step]
+            cells = order[starts[group, None] + np.arange(length)]
+            sums[group] += (values[cells][:, None, :] @ dense[columns[cells]])[:, 0]
+
+
+def _multiply_strip(
+    layout: Layout, strip: int, n_vectors: int, records: Iterable[pa.StructScalar]
+) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+    """A strip times the vectors, and its tiles by block. Each tile must arrive before its block of the vectors."""
+    images, tiles = np.zeros((len(layout.rows_of(strip)), n_vectors)), {}
+    for record in records:
+        block = record["block"].as_py()
+        if record["cells"].is_valid:
+            tiles[block] = np.frombuffer(record["cells"].as_py(), CELL)
+        elif (cells := tiles.get(block)) is not None:
+            _add_product(images, cells["row"], cells["column"], cells["value"], _values(record, layout.height).T.copy())
+    return images, tiles
+
+
+def gram_shares(layout: Layout, n_vectors: int, batches: Batches) -> Batches:
+    """Each strip's share of A'(A X), as the ``part`` of that number of every block in which it has cells."""
+    for strip, records in _runs(batches, "strip"):
+        images, tiles = _multiply_strip(layout, strip, n_vectors, records)
+        for block, cells in tiles.items():
+            share = np.zeros((layout.height, n_vectors))
+            _add_product(share, cells["column"], cells["row"], cells["value"], images)
+            yield _block(strip, block, share.T)
+
+
+def rebuild_blocks(layout: Layout, n_kept: int, mix: Broadcast, n_images: int, batches: Batches) -> Batches:
+    """For each block: its first vectors, then its mixed ones, then the sum of the shares that came with it."""
+    for block, records in _runs(batches, "block"):
+        n_own = n_kept + mix.value.shape[1]
+        rebuilt = np.zeros((n_own + n_images, layout.height))
+        for record in records:
+            values = _values(record, layout.height)
+            if record["is_share"].as_py():
+                rebuilt[n_own:] += values
+            else:
+                rebuilt[:n_kept], rebuilt[n_kept:n_own] = values[:n_kept], mix.value.T @ values
+        yield _block(0, block, rebuilt)
+
+
+def row_factors(layout: Layout, n_vectors: int, batches: Batches) -> Batches:
+    """Each row's products with the vectors."""
+    for strip, records in _runs(batches, "strip"):
+        images, _ = _multiply_strip(layout, strip, n_vectors, records)
+        yield pa.record_batch({"index": layout.rows_of(strip), "factors": row_lists(images)})
+
+
+def column_factors(layout: Layout, batches: Batches) -> Batches:
+    """Each column's components of the vectors."""
+    for record in _records(batches):
+        columns = layout.columns_of(record["block"].as_py())
+        factors = _values(record, layout.height).T[: len(columns)]
+        yield pa.record_batch({"index": columns, "factors": row_lists(factors)})

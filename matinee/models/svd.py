@@ -1,53 +1,42 @@
 """Fit the SVD recommender: a truncated singular value decomposition of the bias-free rating matrix.
 
-The matrix stays distributed, as one sparse row per id of its longer side, normally the users. A block Krylov solver
-has Spark multiply it by blocks of vectors over the shorter side, normally the catalogue. Only those vectors are ever
-held in one place: up to 24 numbers per factor and movie.
+The matrix and the solver's basis both stay distributed, in pieces of bounded size. The basis runs over the shorter
+side, normally the catalogue, and the longer side's factors follow from one more product.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from typing import Any, NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.kernels import products
-from matinee.kernels.arrays import row_lists
+from matinee.models.lanczos import FOLLOWED_PER_WANTED, STORED_PER_WANTED, leading_eigenpairs
 from matinee.models.recommenders import ModelCard, SvdModel
+from matinee.models.tiled import BlockVectors, TiledMatrix, plan_layout
 from matinee.operators import features
-from matinee.operators.joins import broadcast_if_small, lookup
 from matinee.operators.ordering import with_position
-from matinee.runtime.concurrency import task_count
-from matinee.runtime.scratch import materialize
+from matinee.runtime.concurrency import together
 
 SPECTRUM_SCHEMA = "component int, singular_value double, energy_share double, n_users bigint, n_movies bigint"
 
 # Singular values below this share of the largest are rounding noise.
 _NEGLIGIBLE = 1e-6
-# An eigenvector is exact once its residual is below this share of the largest eigenvalue.
-_TOLERANCE = 1e-13
-_BLOCKS_BEFORE_RESTART = 6
-_MOST_PASSES = 1000
 
 
 @dataclass(frozen=True)
 class SvdSettings:
     """``regularization`` is only recorded on the card; the decomposition is exact.
 
-    A block of vectors that exceeds ``broadcast_bytes`` is multiplied a few vectors at a time.
+    ``block_bytes`` is the size of the pieces of the matrix and of the basis that a task works on.
     """
 
     n_factors: int = 100
     regularization: float = 0.01
     n_popular: int = features.POPULAR_POOL
-    broadcast_bytes: int = 128 << 20
+    block_bytes: int = 8 << 20
 
 
 class SvdFit(NamedTuple):
@@ -63,101 +52,31 @@ class SvdFit(NamedTuple):
         }
 
 
-def _panels(spark: SparkSession, vectors: np.ndarray, most_bytes: int) -> Iterator[Broadcast]:
-    """Broadcast the vectors in turn, as many at once as fit the size; each panel is void once the next is taken."""
-    width = max(1, most_bytes // max(vectors[:, :1].nbytes, 1))
-    for first in range(0, vectors.shape[1], width):
-        panel = spark.sparkContext.broadcast(np.ascontiguousarray(vectors[:, first : first + width]))
-        yield panel
-        panel.destroy()
-
-
-def _gram_product(rows: DataFrame, most_bytes: int, vectors: np.ndarray) -> np.ndarray:
-    """A'(A X). The partitions' shares are summed by a shuffle, stripe by stripe, and only the sum is fetched."""
-    columns = []
-    for panel in _panels(rows.sparkSession, vectors, most_bytes):
-        multiplying = partial(products.partial_product, panel)
-        shares = rows.select("indices", "values").mapInArrow(multiplying, products.STRIPE_SCHEMA)
-        stripes = shares.groupBy("first_row").applyInArrow(products.sum_stripe, products.STRIPE_SCHEMA).toArrow()
-        columns.append(product := np.zeros_like(panel.value))
-        for first, sums in zip(stripes["first_row"].to_pylist(), stripes["sums"]):
-            stripe = np.frombuffer(sums.as_buffer()).reshape(-1, product.shape[1])
-            product[first : first + len(stripe)] = stripe
-    return np.hstack(columns)
-
-
-def _new_directions(candidates: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """Orthonormal vectors for what the candidates add to an orthonormal basis. The second turn removes rounding."""
-    directions = candidates / np.linalg.norm(candidates, axis=0)
-    for _ in range(2):
-        directions = directions - basis @ (basis.T @ directions)
-        squares, mixes = np.linalg.eigh(directions.T @ directions)
-        is_new = squares > _NEGLIGIBLE**2
-        directions = directions @ (mixes[:, is_new] / np.sqrt(squares[is_new]))
-    return directions
-
-
-def leading_eigenvectors(
-    multiply: Callable[[np.ndarray], np.ndarray], size: int, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` largest eigenvalues and their vectors of a symmetric operator, by block Lanczos with thick restarts.
-
-    Each pass extends the basis by the residuals of the best approximations so far. Twice as many as are wanted are
-    followed, since passes over the data cost far more than their width.
-    """
-    width = min(2 * k, size)
-    basis, images, projected = np.empty((size, 0)), np.empty((size, 0)), np.empty((0, 0))
-    residuals = np.random.default_rng(0).standard_normal((size, width))
-    for _ in range(_MOST_PASSES):
-        directions = _new_directions(residuals, basis)
-        new_images = multiply(directions)
-        basis, images = np.hstack([basis, directions]), np.hstack([images, new_images])
-        projected = np.hstack([np.pad(projected, ((0, directions.shape[1]), (0, 0))), basis.T @ new_images])
-        values, mixes = np.linalg.eigh(projected, UPLO="U")
-        values, mixes = values[::-1], np.ascontiguousarray(mixes[:, ::-1][:, : 2 * width])
-        vectors = basis @ mixes[:, :width]
-        residuals = images @ mixes[:, :width] - vectors * values[:width]
-        is_open = np.linalg.norm(residuals, axis=0) > _TOLERANCE * values[0]
-        if not is_open[:k].any() or len(values) == size:
-            return values[:k], vectors[:, :k]
-        residuals = residuals[:, is_open]
-        if len(values) + is_open.sum() > _BLOCKS_BEFORE_RESTART * width:
-            basis, images, projected = basis @ mixes, images @ mixes, np.diag(values[: 2 * width])
-    raise RuntimeError(f"The decomposition did not converge in {_MOST_PASSES} passes")
-
-
-def _sparse_rows(residuals: DataFrame, long_key: str, numbered: DataFrame) -> DataFrame:
-    """One row per id of the longer side. Cells are distinct, so a row is at most as long as the shorter side."""
-    return materialize(
-        lookup(residuals, numbered, numbered.columns[0], "inner")
-        .repartition(task_count(residuals.sparkSession), long_key)
-        .groupBy(long_key)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("index", "residual"))).alias("cells"),
-            F.expr("sum(residual * residual) AS energy"),
-        )
-        .selectExpr(long_key, "cells.index AS indices", "cells.residual AS values", "energy")
-    )
+class _Decomposition(NamedTuple):
+    """The singular values, the sum of all squared cells, and each side's ``factors`` by ``index``."""
 
+    values: np.ndarray
+    energy: float
+    factors: dict[str, DataFrame]
 
-def _decompose(rows: DataFrame, size: int, settings: SvdSettings) -> tuple[np.ndarray, np.ndarray, float]:
-    """The leading singular values, their vectors on the shorter side, and the sum of all squared cells."""
-    k = max(min(settings.n_factors, size - 1), 0)
-    (energy,) = rows.agg(F.sum("energy")).first()
-    if not k or not energy:
-        return np.zeros(k), np.eye(size, k), 0.0
-    squares, vectors = leading_eigenvectors(partial(_gram_product, rows, settings.broadcast_bytes), size, k)
-    values = np.sqrt(np.maximum(squares, 0))
-    return np.where(values < _NEGLIGIBLE * values[0], 0, values), vectors, energy
 
+def _decompose(residuals: DataFrame, sizes: dict[str, int], n_cells: int, k: int, block_bytes: int) -> _Decomposition:
+    short, long = ("movie", "user") if sizes["movie"] <= sizes["user"] else ("user", "movie")
+    width, n_stored = (min(per_factor * k, sizes[short]) for per_factor in (FOLLOWED_PER_WANTED, STORED_PER_WANTED))
+    layout = plan_layout((sizes[long], sizes[short]), n_cells, n_stored, width, block_bytes)
+    cells = residuals.select(f"{long}_index", f"{short}_index", "residual").toDF("row", "column", "value")
+    matrix = TiledMatrix.of(cells, layout)
+    squares, vectors, mix = leading_eigenpairs(BlockVectors.random(matrix, width), k)
+    values = np.sqrt(np.maximum(squares, 0))
+    values[values < _NEGLIGIBLE * values[0]] = 0
 
-def _projected(rows: DataFrame, vectors: np.ndarray, most_bytes: int) -> DataFrame:
-    """The rows with their products with the vectors, as ``factors``."""
-    rows = rows.withColumn("factors", F.array().cast("array<double>"))
-    schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
-    for panel in _panels(rows.sparkSession, vectors, most_bytes):
-        rows = materialize(rows.mapInArrow(partial(products.extend_factors, panel), schema))
-    return rows
+    # Projecting onto the vectors multiplies the longer side by the singular values, which belong with the users.
+    short_mix = long_mix = mix
+    if short == "user":
+        short_mix, long_mix = mix * values, mix / np.where(values > 0, values, np.inf)
+    steps = matrix.energy, lambda: vectors.column_factors(short_mix), lambda: vectors.row_factors(long_mix)
+    energy, short_factors, long_factors = together(residuals.sparkSession, *steps)
+    return _Decomposition(values, energy, {short: short_factors, long: long_factors})
 
 
 def fit_svd(rated: DataFrame, settings: SvdSettings = SvdSettings()) -> SvdFit:
@@ -165,29 +84,21 @@ def fit_svd(rated: DataFrame, settings: SvdSettings = SvdSettings()) -> SvdFit:
 
     Movie factors are the right singular vectors, and user factors the left ones times the singular values.
     """
-    cells, biases = features.rating_cells(rated), features.entity_biases(rated)
-    n_users, n_movies, global_mean = biases.selectExpr(
-        "count_if(entity_type = 'user')", "count_if(entity_type = 'movie')", "first(global_mean)"
+    biases = features.entity_biases(rated)
+    n_users, n_movies, n_ratings, global_mean = biases.selectExpr(
+        "count_if(entity_type = 'user')", "count_if(entity_type = 'movie')", "sum(n_ratings) DIV 2", "max(global_mean)"
     ).first()
-    size = min(n_users, n_movies)
-    short, long = ("movie", "user") if n_movies <= n_users else ("user", "movie")
-    numbered = with_position(features.of_type(biases, short).select(f"{short}_id"), [f"{short}_id"], "index")
-    rows = _sparse_rows(features.bias_residuals(cells, biases), f"{long}_id", broadcast_if_small(numbered, size))
-    values, vectors, energy = _decompose(rows, size, settings)
-
-    # Projecting onto the vectors multiplies the longer side by the singular values, which belong with the users.
-    short_factors = basis = vectors
-    if short == "user":
-        short_factors, basis = vectors * values, vectors / np.where(values > 0, values, np.inf)
-    by_index = pa.table({"index": np.arange(size), "factors": row_lists(short_factors)})
-    factors = {
-        short: numbered.join(rated.sparkSession.createDataFrame(by_index), "index"),
-        long: _projected(rows, basis, settings.broadcast_bytes),
-    }
+    numbered = with_position(biases.select("entity_type", "entity_id", "bias"), ["entity_id"], "index", ["entity_type"])
+    sizes, k = {"user": n_users, "movie": n_movies}, min(settings.n_factors, min(n_users, n_movies) - 1)
+    if k > 0:
+        residuals = features.attach(features.bias_residuals(features.rating_cells(rated), biases), numbered, "index")
+        values, energy, factors = _decompose(residuals, sizes, n_ratings, k, settings.block_bytes)
+    else:
+        bare = numbered.withColumn("factors", F.array().cast("array<double>"))
+        values, energy, factors = np.zeros(0), 0.0, {side: features.of_type(bare, side) for side in sizes}
 
     def parameters(side: str) -> DataFrame:
-        key = f"{side}_id"
-        return features.of_type(biases, side).select(key, "bias").join(factors[side].select(key, "factors"), key)
+        return features.of_type(numbered, side).join(factors[side].select("index", "factors"), "index").drop("index")
 
     model = SvdModel(
         card=ModelCard("svd", global_mean, {"n_factors": len(values), "regularization": settings.regularization}),

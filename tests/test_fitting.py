@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -12,17 +12,18 @@ import pytest
 from matinee.kernels.factors import FactorLearner
 from matinee.kernels.network import NetworkLearner
 from matinee.kernels.shards import example_type
+from matinee.models import tiled
 from matinee.models.evaluation import rating_errors
 from matinee.models.hybrid import HybridSettings, fit_hybrid
+from matinee.models.lanczos import leading_eigenpairs
 from matinee.models.neural import NeuralModel, NeuralSettings, fit_neural
 from matinee.models.sharded import Sharding
-from matinee.models.svd import SvdSettings, fit_svd, leading_eigenvectors
+from matinee.models.svd import SvdSettings, fit_svd
 from matinee.operators import splits
 from matinee.operators.interactions import conform
 from matinee.plans import training
 from matinee.plans.common_sql import RATED
 from matinee.plans.features_sql import by_time
-from matinee.plans.inputs import rated as rated_rows_in
 from tests.builders import RATINGS_SCHEMA, frame, only_row, planted_ratings, ratings, rows_of
 from tests.comparison import run_sql
 
@@ -39,9 +40,10 @@ def factors_of(table):
 
 
 @pytest.mark.parametrize(("n_users", "n_movies", "most_bytes"), [(150, 90, 10**6), (70, 150, 10**6), (40, 30, 1000)])
-def test_svd_is_the_best_approximation_of_its_rank(spark, n_users, n_movies, most_bytes):
+def test_svd_is_the_best_approximation_of_its_rank(spark, monkeypatch, n_users, n_movies, most_bytes):
+    monkeypatch.setattr(tiled, "BRANCHES", 5)
     triples = planted_ratings(1200, n_users, n_movies, hot_share=1 / 3)
-    model, spectrum = fit_svd(ratings(spark, triples), SvdSettings(n_factors=6, broadcast_bytes=most_bytes))
+    model, spectrum = fit_svd(ratings(spark, triples), SvdSettings(n_factors=6, block_bytes=most_bytes))
     left, values, right = np.linalg.svd(residual_matrix(triples), full_matrices=False)
     users, movies = factors_of(model.users), factors_of(model.movies)
     assert [part["singular_value"] for part in spectrum] == pytest.approx(values[:6])
@@ -60,19 +62,49 @@ def test_svd_of_degenerate_matrices(spark, triples, values):
     assert rows_of(model.predict(ratings(spark, triples)), "predicted") == [(rating,) for *_, rating in triples]
 
 
+@dataclass
+class LocalVectors:
+    """Vectors in memory, under the diagonal operator with a given spectrum."""
+
+    spectrum: np.ndarray
+    columns: np.ndarray
+    size: int
+
+    def inner_products(self, first):
+        return self.columns.T @ self.columns[:, first:]
+
+    def rebuilt(self, n_kept, mix, n_images):
+        mixed = self.columns @ mix
+        images = self.spectrum[:, None] * mixed[:, mix.shape[1] - n_images :]
+        return replace(self, columns=np.hstack([self.columns[:, :n_kept], mixed, images]))
+
+
 @pytest.mark.parametrize("spectrum", [np.linspace(2, 1, 3000), np.repeat([9, 4, 0], [3, 4, 93]), 0.5 ** np.arange(99)])
 def test_the_solver_copes_with_flat_repeated_and_vanishing_spectra(spectrum):
-    values, vectors = leading_eigenvectors(lambda block: spectrum[:, None] * block, len(spectrum), 10)
+    start = np.random.default_rng(0).standard_normal((len(spectrum), 20))
+    values, basis, mix = leading_eigenpairs(LocalVectors(spectrum, start, len(spectrum)), 10)
+    vectors = basis.columns @ mix
+    np.testing.assert_allclose(spectrum[:, None] * vectors, vectors * values, atol=1e-11)
     np.testing.assert_allclose(values, spectrum[:10], atol=1e-12)
     np.testing.assert_allclose(vectors.T @ vectors, np.eye(10), atol=1e-10)
 
 
-def test_svd_of_a_catalogue_whose_square_would_not_fit(spark):
+def test_svd_of_a_large_catalogue_moves_only_small_matrices_through_the_application(spark, monkeypatch):
     # Separate squares of two users and two movies, whose singular values are twice their swings.
     swings = [2, 1.5, 1, *[0.25] * 6000]
     corners = [(user, movie, (-1) ** (user + movie)) for user in (0, 1) for movie in (0, 1)]
     triples = [(f"{at}/{u}", f"{at}/{m}", 3 + sign * size) for at, size in enumerate(swings) for u, m, sign in corners]
-    _, spectrum = fit_svd(ratings(spark, triples), SvdSettings(n_factors=3))
+    rated, context, moved = ratings(spark, triples), spark.sparkContext, []
+    fetch, send = type(rated).toArrow, context.broadcast
+
+    def noted(numbers):
+        moved.append(numbers.nbytes)
+        return numbers
+
+    monkeypatch.setattr(type(rated), "toArrow", lambda rows: noted(fetch(rows)))
+    monkeypatch.setattr(context, "broadcast", lambda numbers: send(noted(numbers)))
+    _, spectrum = fit_svd(rated, SvdSettings(n_factors=3, block_bytes=1 << 20))
+    assert 0 < max(moved) < 8 * 12_006 / 4
     assert [part["singular_value"] for part in spectrum] == pytest.approx([4, 3, 2])
     assert spectrum[0]["n_movies"] == 12_006
 
@@ -101,7 +133,7 @@ def test_many_shards_learn_as_well_as_one_despite_a_hot_user_and_a_hot_movie(spa
     labelled = splits.split_with_validation(ratings(spark, planted_ratings(6000, hot_share=1 / 3)))
     errors = {}
     for n_shards in (1, 16):
-        settings = HybridSettings(n_factors=8, n_epochs=30, sharding=Sharding(min_shards=n_shards))
+        settings = HybridSettings(solver="sgd", n_factors=8, n_epochs=30, sharding=Sharding(min_shards=n_shards))
         fit = fit_hybrid(labelled.where("split != 'test'"), settings)
         errors[n_shards] = only_row(rating_errors(fit.model, splits.rows_of(labelled, "test")))
     assert errors[16]["rmse"] < 0.6 * errors[16]["baseline_rmse"]
@@ -110,7 +142,7 @@ def test_many_shards_learn_as_well_as_one_despite_a_hot_user_and_a_hot_movie(spa
 
 def test_the_learning_curve_is_true_and_test_ratings_leave_no_trace(spark):
     triples = planted_ratings(1500)
-    settings = HybridSettings(n_factors=4, n_epochs=6, sharding=Sharding(min_shards=3))
+    settings = HybridSettings(solver="sgd", n_factors=4, n_epochs=6, sharding=Sharding(min_shards=3))
     labelled = splits.split_with_validation(ratings(spark, triples))
     model, history = fit_hybrid(labelled.where("split != 'test'"), settings)
     assert [epoch["epoch"] for epoch in history] == [1, 2, 3, 4, 5, 6]
@@ -169,22 +201,23 @@ def test_default_settings_beat_the_mean_on_held_out_rows(spark, data_dir, query)
     assert math.sqrt(np.mean((given - guessed) ** 2)) < 0.8 * given.std()
 
 
-def test_the_network_learns_about_as_well_in_many_tiny_shards_as_in_one(spark, data_dir):
-    labelled = splits.split_rows(rated_rows_in(spark, data_dir))
+@pytest.mark.parametrize("n_rows", [5, 70, 1000])
+def test_the_network_trains_in_batches_of_the_size_asked_for_however_small_a_shard(monkeypatch, n_rows):
+    learner, sizes, backpropagate = NetworkLearner(3, 2, (5, 4), 0.001, 32, 3.0), [], NetworkLearner.backpropagate
 
-    def held_out_error(n_shards):
-        settings = NeuralSettings(sharding=Sharding(min_shards=n_shards))
-        model = fit_neural(splits.rows_of(labelled, "train"), settings).model
-        predicted = model.predict(splits.rows_of(labelled, "test"), "rating")
-        return predicted.selectExpr("sqrt(avg(pow(rating - predicted, 2)))").first()[0]
+    def counted(self, layers, inputs, targets, gradients):
+        sizes.append(len(targets))
+        return backpropagate(self, layers, inputs, targets, gradients)
 
-    assert held_out_error(128) < 1.05 * held_out_error(1)
+    monkeypatch.setattr(NetworkLearner, "backpropagate", counted)
+    learner.train(np.zeros((1 + learner.n_shared, 3), np.float32), np.zeros(n_rows, example_type(learner)))
+    assert sizes == [32] * (n_rows // 32) + [n_rows % 32]
 
 
 def test_the_rate_decays_once_validation_stalls(spark):
     noise = [(user, movie, 1 + number % 5) for number, (user, movie, _) in enumerate(planted_ratings(400))]
     rows = splits.split_with_validation(ratings(spark, noise)).where("split != 'test'")
-    settings = HybridSettings(n_factors=20, learning_rate=0.05, n_epochs=15, factor_deviation=0.1)
+    settings = HybridSettings(solver="sgd", n_factors=20, learning_rate=0.05, n_epochs=15, factor_deviation=0.1)
     history = fit_hybrid(rows, replace(settings, patience=1, rate_decay=1e-9, sharding=Sharding(min_shards=1))).history
     errors = [epoch["train_rmse"] for epoch in history]
     assert errors[9] < 0.99 * errors[5]
