@@ -28,6 +28,11 @@ from matinee.sources.tables import read_for_parsing
 
 log = logging.getLogger(__name__)
 
+_INFERENCE_SCHEMA = (
+    "model_version string, users bigint, items bigint, score_sum double, "
+    "min_ms double, mean_ms double, p95_ms double, max_ms double, requests_per_second double"
+)
+
 
 def screen_requests(spark: SparkSession, requests_path: str, logs_folder: str) -> DataFrame:
     """Validate a table of requests, and append the malformed ones with their reason to the 'malformed' log."""
@@ -102,6 +107,28 @@ def report_latency(spark: SparkSession, logs_folder: str) -> DataFrame:
     return prediction_log.response_times(*lines)
 
 
+def time_models(
+    spark: SparkSession,
+    models_folder: str,
+    report_path: str,
+    *,
+    versions: Sequence[str] = ("default",),
+    n: int = DEFAULT_LIST_LENGTH,
+) -> DataFrame:
+    """Measure the time that saved models themselves take per list, and report it with each model's description.
+
+    Each makes a list for every user that it has, and a model without users gets no row. They take turns, so that they
+    do not compete for cores. A missing version fails the job before anything is measured.
+    """
+    saved = open_models(spark, models_folder, store_content=True)
+    models = [saved.load(version) for version in versions]
+    times = [{"model_version": model.card.model_version, **serving.inference_times(model, n)} for model in models]
+    descriptions = together(spark, *(model.describe for model in models))
+    report = [{**description, "inference": timed} for description, timed in zip(descriptions, times)]
+    storage.write_json(spark, report_path, {"list_length": n, "models": report})
+    return local_frame(spark, [timed for timed in times if timed["users"]], _INFERENCE_SCHEMA)
+
+
 def log_requests(calls: DataFrame, logs_folder: str) -> None:
     """Append served calls to the 'ab' log."""
     log_writer(tracking.request_records(calls)).save(storage.join(logs_folder, "ab"))

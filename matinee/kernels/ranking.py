@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import time
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ DEFAULT_QUALITY_PREF, DEFAULT_POPULARITY_PREF = 5.0, 1.0
 EXCLUDED = -np.inf
 _LOWEST = np.finfo(np.float64).min
 _SCORES_IN_CACHE = 1 << 17
+_USERS_ANSWERED_TOGETHER = 256
 
 Shortlist = tuple[np.ndarray, np.ndarray, np.ndarray]
 MakeRanker = Callable[[pa.Table], "FactorRanker"]
@@ -95,6 +97,20 @@ class FactorRanker:
             }
         )
 
+    def rank_timed(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rank a few users at a time, and measure nothing but that on the task's monotonic clock.
+
+        Each list gets the time until its group was ready as ``response_seconds``, and its equal share of that time as
+        ``list_seconds``.
+        """
+        size = max(self.users_per_step, _USERS_ANSWERED_TOGETHER)
+        for users in (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size)):
+            began = time.perf_counter()
+            lists = self.rank(users)
+            elapsed = np.full(len(users), time.perf_counter() - began)
+            lists = lists.append_column("response_seconds", pa.array(elapsed))
+            yield lists.append_column("list_seconds", pa.array(elapsed / len(users)))
+
 
 class HybridRanker(FactorRanker):
     """Adds the content score, penalises popularity, optionally adds noise, and leaves out the ``seen`` movies."""
@@ -160,13 +176,11 @@ def rank_batches(
     make_ranker: MakeRanker, movies: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Rank a partition's users against a broadcast catalogue."""
-    ranker = make_ranker(movies.value)
-    return (ranker.rank(batch) for batch in batches if len(batch))
+    return make_ranker(movies.value).rank_timed(batches)
 
 
 def rank_tile(make_ranker: MakeRanker, users: pa.Table, movies: pa.Table) -> pa.Table:
     """Rank one group of users against one block of movies."""
     if not len(users) or not len(movies):
         return pa.table({})
-    ranker = make_ranker(movies)
-    return pa.Table.from_batches([ranker.rank(batch) for batch in users.to_batches() if len(batch)])
+    return pa.Table.from_batches(list(make_ranker(movies).rank_timed(users.to_batches())))

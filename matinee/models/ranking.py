@@ -5,36 +5,57 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from functools import partial
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from matinee.functions.numbers import dot, finite
 from matinee.kernels.probing import ProbingRanker, index_block
 from matinee.kernels.ranking import FactorRanker, MakeRanker, rank_batches, rank_tile
+from matinee.operators.ordering import with_position
+from matinee.runtime.frames import local_frame
 from matinee.runtime.scratch import materialize
 
-LIST_SCHEMA = "user_id string, movies array<string>, scores array<double>"
+TIMES = ("response_seconds", "list_seconds")
+LIST_SCHEMA = "user_id string, movies array<string>, scores array<double>, response_seconds double, list_seconds double"
 
 # At 100 factors, a block of movies takes about 45 MB, and the users of a tile about 90 MB.
 MOVIES_PER_BLOCK = 50_000
 USERS_PER_TILE = 100_000
 PANEL_USERS = 512
 
+# Bounds are widened by this share, which is far more than rounding can add to a score.
+_SLACK = 1e-9
 
-def _bucket(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+class ScoreBound(NamedTuple):
+    """No score of the ``users`` exceeds ``user_part + movie_part`` plus the product of both factors' lengths."""
+
+    users: DataFrame
+    user_part: Column
+    movie_part: Column
 
 
-def _every_bucket(buckets: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))
+def _bucket(key: str, buckets: int | Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
 def _count_buckets(frame: DataFrame, rows_per_bucket: int) -> int:
     return max(1, math.ceil(frame.count() / rows_per_bucket))
 
 
+def _factor_length() -> Column:
+    return F.sqrt(dot("factors", "factors"))
+
+
+def _widened(term: Column) -> Column:
+    return term + _SLACK * F.abs(term)
+
+
 def _merge_lists(lists: DataFrame, users: DataFrame) -> DataFrame:
-    """The best ``n`` of each user's several lists; a user without any movie gets an empty list."""
+    """The best ``n`` of each user's several stored lists, with their summed times; an empty list if there is none."""
     entries = lists.select("user_id", F.inline(F.arrays_zip("movies", "scores")).alias("movie_id", "score"))
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "movie_id"))
     wanted = F.when(F.col("rank") <= F.col("n"), F.struct("rank", "movie_id", "score"))
@@ -43,6 +64,7 @@ def _merge_lists(lists: DataFrame, users: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_list(wanted)).alias("best"))
         .selectExpr("user_id", "best.movie_id AS movies", "best.score AS scores")
+        .join(lists.groupBy("user_id").agg(*(F.sum(name).alias(name) for name in TIMES)), "user_id")
     )
 
 
@@ -51,41 +73,83 @@ class Catalogue:
 
     A catalogue that is found to fit into one block is broadcast once, and users stream past it. A larger one is
     cut into blocks that meet groups of users in tiles, and each user's best of every block are merged.
+
+    With a ``bound``, the blocks go from the most promising movies to the least. Everyone is scored against the first,
+    and after that only against those blocks whose bound reaches their n-th best so far. The lists stay exact.
     """
 
-    def __init__(self, movies: DataFrame, make_ranker: MakeRanker, movies_per_block: int = MOVIES_PER_BLOCK):
-        self._movies = movies
+    def __init__(
+        self,
+        movies: DataFrame,
+        make_ranker: MakeRanker,
+        movies_per_block: int = MOVIES_PER_BLOCK,
+        bound: ScoreBound | None = None,
+    ):
         self._make_ranker = make_ranker
+        self._bound = bound
         first_block = movies.limit(movies_per_block + 1).toArrow()
         self.size = len(first_block) if len(first_block) <= movies_per_block else movies.count()
         self._blocks = math.ceil(self.size / movies_per_block)
         if self._blocks == 1:
             self._only_block = movies.sparkSession.sparkContext.broadcast(first_block.combine_chunks())
+        elif self._blocks and bound:
+            self._movies = self._by_promise(movies, movies_per_block)
+        elif self._blocks:
+            self._movies = movies.withColumn("block", _bucket("movie_id", self._blocks))
+
+    def _by_promise(self, movies: DataFrame, movies_per_block: int) -> DataFrame:
+        """Blocks by the bound for a user of average length. Movies without a bound count as NaN and come first."""
+        (usual_length,) = self._bound.users.agg(F.avg(finite(_factor_length()))).first()
+        measured = movies.withColumns({"part": _widened(self._bound.movie_part), "length": _widened(_factor_length())})
+        promise = F.nanvl(F.col("part") + (usual_length or 0) * F.col("length"), F.lit(math.inf))
+        placed = with_position(measured.withColumn("order", -promise), ["order", "movie_id"], "place")
+        return placed.withColumn("block", F.expr(f"int(place DIV {movies_per_block})")).drop("order", "place")
 
     def rank(self, users: DataFrame) -> DataFrame:
-        """For each user, up to ``n`` ``movies``, best first, and their ``scores``."""
+        """For each user, up to ``n`` ``movies``, best first, their ``scores``, and the ``TIMES`` that they took."""
         if not self._blocks:
             empty = {"movies": F.array().cast("array<string>"), "scores": F.array().cast("array<double>")}
-            return users.select("user_id").withColumns(empty)
-        if self._blocks > 1:
-            users = materialize(users)
-            return _merge_lists(self._rank_in_tiles(users), users.select("user_id", "n"))
-        # Scoring a user costs far more than moving one, so evening out the tasks is worth a shuffle.
-        spread = users.repartition("user_id")
-        return spread.mapInArrow(partial(rank_batches, self._make_ranker, self._only_block), LIST_SCHEMA)
-
-    def _rank_in_tiles(self, users: DataFrame) -> DataFrame:
-        """One list per user and block."""
-        groups, make_ranker = _count_buckets(users, USERS_PER_TILE), self._make_ranker
-
-        def tiled(frame: DataFrame, group: Column, block: Column) -> GroupedData:
-            placed = frame.withColumn("group", group).withColumn("block", block)
-            numbered = placed.withColumn("tile", F.col("group") * self._blocks + F.col("block"))
-            return numbered.repartitionById(groups * self._blocks, "tile").groupBy("tile")
-
-        return (
-            tiled(users, _bucket("user_id", groups), _every_bucket(self._blocks))
-            .cogroup(tiled(self._movies, _every_bucket(groups), _bucket("movie_id", self._blocks)))
+            return users.select("user_id").withColumns(empty | dict.fromkeys(TIMES, F.lit(0.0)))
+        if self._blocks == 1:
+            # Scoring a user costs far more than moving one, so evening out the tasks is worth a shuffle.
+            spread = users.repartition("user_id")
+            return spread.mapInArrow(partial(rank_batches, self._make_ranker, self._only_block), LIST_SCHEMA)
+        users = materialize(users)
+        if self._bound:
+            lists = self._rank_in_tiles(users.withColumn("block", F.lit(0)))
+            lists = lists.union(self._rank_in_tiles(self._hopeful_visits(users, lists)))
+        else:
+            lists = self._rank_in_tiles(users.withColumn("block", F.expr(f"explode(sequence(0, {self._blocks - 1}))")))
+        return _merge_lists(lists, users.select("user_id", "n"))
+
+    def _hopeful_visits(self, users: DataFrame, first_lists: DataFrame) -> DataFrame:
+        """Each user once for every further ``block`` that could beat or tie their list. NaN is above any floor."""
+        limits = self._movies.where("block > 0").groupBy("block").agg(F.max("part"), F.max("length"))
+        listed = limits.toDF("block", "part", "length").agg(F.collect_list(F.struct("*"))).scalar()
+        floor = F.coalesce(F.get("scores", F.col("n") - 1), F.lit(-math.inf))
+        hopes = users.join(first_lists.select("user_id", "scores"), "user_id").withColumns(
+            {"limits": listed, "floor": floor, "part": _widened(self._bound.user_part), "length": _factor_length()}
+        )
+        hopeful = "filter(limits, most -> part + most.part + length * most.length >= floor).block"
+        return hopes.select(*users.columns, F.explode(F.expr(hopeful)).alias("block"))
+
+    def _rank_in_tiles(self, visits: DataFrame) -> DataFrame:
+        """One stored list for each visit of a user to a ``block``. A block gets as many tiles as its visitors need."""
+        demand, make_ranker = visits.groupBy("block").agg(F.ceil(F.count("*") / USERS_PER_TILE)), self._make_ranker
+        n_tiles = dict(demand.collect())
+        firsts = accumulate(n_tiles.values(), initial=0)
+        places = [{"block": block, "first": first, "n_tiles": n_tiles[block]} for block, first in zip(n_tiles, firsts)]
+        # One row per block.
+        layout = F.broadcast(local_frame(visits.sparkSession, places, "block int, first int, n_tiles int"))
+
+        def tiled(frame: DataFrame, group: Column) -> GroupedData:
+            placed = frame.join(layout, "block").withColumn("group", group)
+            numbered = placed.withColumn("tile", F.col("first") + F.col("group")).drop("first", "n_tiles", "group")
+            return numbered.repartitionById(max(1, sum(n_tiles.values())), "tile").groupBy("tile")
+
+        return materialize(
+            tiled(visits, _bucket("user_id", F.col("n_tiles")))
+            .cogroup(tiled(self._movies, F.expr("explode(sequence(0, n_tiles - 1))")))
             .applyInArrow(lambda group, block: rank_tile(make_ranker, group, block), LIST_SCHEMA)
         )
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from matinee.functions.numbers import dot
 from matinee.functions.ratings import clip_to_scale
-from matinee.kernels.ranking import FactorRanker, HybridRanker
-from matinee.models.ranking import MOVIES_PER_BLOCK, Catalogue, approximate_catalogue
+from matinee.kernels.ranking import GENRE_WEIGHT, POPULARITY_WEIGHT, QUALITY_WEIGHT, FactorRanker, HybridRanker
+from matinee.models.ranking import MOVIES_PER_BLOCK, TIMES, Catalogue, ScoreBound, approximate_catalogue
 from matinee.operators.interactions import PAIR, with_both_ids
 from matinee.operators.joins import HotKeys, broadcast_if_small, lookup, side_by_side, stack
 from matinee.operators.ordering import leaders
@@ -26,6 +26,9 @@ from matinee.runtime.scratch import materialize
 CONTENT_WEIGHT = 0.25
 SCORE_NOISE = 0.01
 
+# Noise is drawn from 32 random bits, which keeps it within this many deviations.
+_MOST_DEVIATIONS = 7
+
 
 @dataclass(frozen=True)
 class ModelCard:
@@ -69,8 +72,19 @@ class Recommender(ABC):
         """The candidate movies, made ready for ranking once."""
 
     @abstractmethod
+    def _with_cold_lists(self, users: DataFrame, longest: int) -> DataFrame:
+        """Add ``movies``, and ``scores`` if the lists have any."""
+
     def cold_start(self, users: DataFrame, longest: int) -> DataFrame:
         """Lists of length ``n``, which is at most ``longest``, for users about whom nothing is known."""
+        return self._with_cold_lists(users.select("user_id", "n"), longest).drop("n")
+
+    def _timed_cold_start(self, users: DataFrame, longest: int) -> DataFrame:
+        """Spark makes these lists row by row, and never moves a reading of its monotonic clock across other work."""
+        clock = F.expr("bigint(java_method('java.lang.System', 'nanoTime'))")
+        lists = self._with_cold_lists(users.select("user_id", "n", clock.alias("began")), longest)
+        timed = lists.withColumn("response_seconds", (clock - F.col("began")) / 1e9)
+        return timed.withColumn("list_seconds", F.col("response_seconds")).drop("n", "began")
 
     def _ranking_inputs(self, among: DataFrame | None) -> DataFrame:
         """The users with everything that the catalogue needs to rank for them, or at least for those ``among`` some."""
@@ -106,22 +120,33 @@ class Recommender(ABC):
             *pairs.columns, score.isNotNull().alias("known"), predicted.alias("predicted"), *details
         )
 
-    def top_movies(self, n: int = DEFAULT_LIST_LENGTH, among: DataFrame | None = None) -> DataFrame:
-        """The ``n`` best ``movies`` and their ``scores`` for every user of the model, or for those ``among`` some."""
+    def timed_top_movies(self, n: int = DEFAULT_LIST_LENGTH, among: DataFrame | None = None) -> DataFrame:
+        """:meth:`top_movies` with the time of scoring and ranking alone, measured inside the task that does it.
+
+        ``response_seconds`` passed until the few lists that were computed together were ready, and ``list_seconds``
+        is one list's share of that. Neither includes loading the model or waiting for a task.
+        """
         users = self._audience(None) if among is None else self._audience(among).join(among, "user_id", "left_semi")
         return self._catalogue.rank(users.withColumn("n", F.lit(n)))
 
+    def top_movies(self, n: int = DEFAULT_LIST_LENGTH, among: DataFrame | None = None) -> DataFrame:
+        """The ``n`` best ``movies`` and their ``scores`` for every user of the model, or for those ``among`` some."""
+        return self.timed_top_movies(n, among).drop(*TIMES)
+
     def unknown(self, users: DataFrame) -> DataFrame:
         """Those of some distinct users whom the model does not know."""
         return lookup(users, self.users.select("user_id"), "user_id", "left_anti")
 
-    def recommend(self, users: DataFrame, longest: int) -> DataFrame:
-        """``movies`` and ``scores`` for distinct users who each want ``n``, at most ``longest``, ``known`` or not."""
+    def recommend(self, users: DataFrame, longest: int, *times: str) -> DataFrame:
+        """``movies`` and ``scores`` for distinct users who each want ``n``, at most ``longest``, ``known`` or not.
+
+        ``times`` names those of the measurements of :meth:`timed_top_movies` that the lists should carry.
+        """
         users = users.select("user_id", "n")
         personal = self.get_ready().rank(self._audience(users).join(users, "user_id"))
-        general = self.cold_start(self.unknown(users), longest)
+        general = self._timed_cold_start(self.unknown(users), longest)
         lists = stack([personal.withColumn("known", F.lit(True)), general.withColumn("known", F.lit(False))])
-        return lists.select("user_id", "known", "movies", "scores")
+        return lists.select("user_id", "known", "movies", "scores", *times)
 
     def popular_list(self, column: str = "movie_id") -> Column:
         """The popular movies, or their scores, best first, as an array to use in any frame."""
@@ -147,20 +172,22 @@ class SvdModel(Recommender):
 
     @cached_property
     def _catalogue(self) -> Catalogue:
-        return Catalogue(self.movies, partial(FactorRanker, global_mean=self.card.global_mean), self.movies_per_block)
+        mean = self.card.global_mean
+        bound = ScoreBound(self.users, mean + F.col("bias"), F.col("bias"))
+        return Catalogue(self.movies, partial(FactorRanker, global_mean=mean), self.movies_per_block, bound)
 
     def approximate_top_movies(self, n: int = DEFAULT_LIST_LENGTH, recall: float = 0.97) -> DataFrame:
         """Like :meth:`top_movies`, but finding only about ``recall`` of the best, by scoring few of the movies."""
         mean = self.card.global_mean
         catalogue = approximate_catalogue(self.movies, self.users, mean, n, recall, self.movies_per_block)
-        return catalogue.rank(self.users.withColumn("n", F.lit(n)))
+        return catalogue.rank(self.users.withColumn("n", F.lit(n))).drop(*TIMES)
 
-    def cold_start(self, users: DataFrame, longest: int) -> DataFrame:
+    def _with_cold_lists(self, users: DataFrame, longest: int) -> DataFrame:
         """A draw from the popular movies that depends only on the user's id; all of them if they are too few."""
         pool = F.col("pool")
         lots = F.transform(pool, lambda movie: F.struct(F.xxhash64("user_id", movie), movie.alias("movie_id")))
         drawn = F.when(F.size(pool) > F.col("n"), F.slice(F.sort_array(lots)["movie_id"], 1, F.col("n")))
-        return users.withColumn("pool", self.popular_list()).select("user_id", drawn.otherwise(pool).alias("movies"))
+        return users.withColumn("pool", self.popular_list()).withColumn("movies", drawn.otherwise(pool)).drop("pool")
 
 
 @dataclass(frozen=True)
@@ -225,14 +252,19 @@ class HybridModel(Recommender):
 
     @cached_property
     def _catalogue(self) -> Catalogue:
+        noise = 0.0 if self.noise_seed is None else SCORE_NOISE
         ranker = partial(
             HybridRanker,
             global_mean=self.card.global_mean,
             content_weight=self.content_weight,
             popularity_penalty=self.popularity_penalty,
-            noise=0.0 if self.noise_seed is None else SCORE_NOISE,
+            noise=noise,
         )
-        return Catalogue(self._candidates, ranker, self.movies_per_block)
+        weights = F.expr("zeroifnull(aggregate(favourites, 0D, (total, genre) -> total + abs(genre.weight)))")
+        best_content = abs(self.content_weight) * (GENRE_WEIGHT * weights + QUALITY_WEIGHT + POPULARITY_WEIGHT)
+        user_part = self.card.global_mean + F.col("bias") + best_content + _MOST_DEVIATIONS * noise
+        movie_part = F.col("bias") - self.popularity_penalty * F.expr("log1p(greatest(popularity, 0))")
+        return Catalogue(self._candidates, ranker, self.movies_per_block, ScoreBound(self.users, user_part, movie_part))
 
     def _ranking_inputs(self, among: DataFrame | None) -> DataFrame:
         content = self.content if among is None else self.content.among(among)
@@ -254,12 +286,12 @@ class HybridModel(Recommender):
         """Add the prediction and ``matching_genres``, the movie's genres that are among the user's favourites."""
         return self.predict(pairs, "matching_genres")
 
-    def cold_start(self, users: DataFrame, longest: int) -> DataFrame:
+    def _with_cold_lists(self, users: DataFrame, longest: int) -> DataFrame:
         """The same for everyone: the movies with the highest metadata popularity, which is given as their score."""
         ranked = leaders(self._candidates.select("movie_id", "popularity"), [-F.col("popularity"), "movie_id"], longest)
         entries = ranked.select("rank", F.struct("movie_id", "popularity").alias("entry"))
         listed = users.withColumn("best", F.slice(_as_list(entries, "entry"), 1, F.col("n")))
-        return listed.selectExpr("user_id", "best.movie_id AS movies", "best.popularity AS scores")
+        return listed.selectExpr(*users.columns, "best.movie_id AS movies", "best.popularity AS scores")
 
     def tables(self) -> dict[str, DataFrame]:
         described = {"profiles": self.content.profiles, "features": self.content.features}

@@ -1,15 +1,16 @@
 """Answer validated requests from a model, and shape the answers as log records.
 
-An answer's ``response_seconds`` are measured: from when work on its batch of requests began until the task that made
-its list had it ready. That is what a caller of batch serving waits, so it takes seconds, not milliseconds.
+An answer's ``response_seconds`` are measured inside the task that makes its list, from the start of work on the few
+users who are ranked together until their lists are ready. Loading and waiting for a task do not count, and neither
+does the work of another model, so the times of two experiment arms can be compared.
 """
 
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Callable, Mapping
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from matinee.functions.times import utc_date
 from matinee.models.recommenders import ModelCard, Recommender
 from matinee.operators.joins import HotKeys, hot_keys, lookup, stack
 from matinee.operators.online_metrics import LATENCY_BUDGET_MS
+from matinee.operators.ordering import exact_quantile
 from matinee.operators.requests import MAX_LIST_LENGTH
 from matinee.runtime.concurrency import together
 from matinee.runtime.scratch import materialize
@@ -32,22 +34,24 @@ def _longest_wishes(requests: DataFrame) -> DataFrame:
     return requests.where("accepted").groupBy("user_id").agg(F.max("n").alias("n"))
 
 
-def _timed_lists(
+def _lists(model: Recommender, wishes: DataFrame) -> DataFrame:
+    return model.recommend(wishes, MAX_LIST_LENGTH, "response_seconds")
+
+
+def _stored_lists(
     requests: DataFrame, make_lists: Callable[[], DataFrame], store: Store
 ) -> tuple[DataFrame, bool, HotKeys]:
-    """Store the lists with their ``response_seconds``; also tells whether any is empty, and who asks very often."""
+    """Store the lists and warn of slow ones; also tells whether any is empty, and who asks very often."""
 
-    def make_and_time() -> tuple[DataFrame, bool]:
-        began_ms = time.time_ns() // 1_000_000
-        elapsed_ms = F.expr("bigint(java_method('java.lang.System', 'currentTimeMillis'))") - began_ms
-        lists = store(make_lists().withColumn("response_seconds", F.greatest(elapsed_ms, F.lit(0)) / 1000))
+    def make_and_check() -> tuple[DataFrame, bool]:
+        lists = store(make_lists())
         is_slow = 1000 * F.col("response_seconds") > LATENCY_BUDGET_MS
         n_empty, n_slow = lists.agg(F.count_if(F.size("movies") == 0), F.count_if(is_slow)).first()
         if n_slow:
             log.warning("%d users waited longer than %d ms for their answers", n_slow, LATENCY_BUDGET_MS)
         return lists, n_empty > 0
 
-    made, hot_users = together(requests.sparkSession, make_and_time, lambda: hot_keys(requests, "user_id"))
+    made, hot_users = together(requests.sparkSession, make_and_check, lambda: hot_keys(requests, "user_id"))
     return *made, hot_users
 
 
@@ -63,8 +67,8 @@ def answer(requests: DataFrame, model: Recommender, store: Store = materialize)
     The source is 'model', 'cold_start' for an unknown user, or 'fallback' where popular movies stand in for an empty
     list. Each user is ranked once, for their longest request, however often they ask.
     """
-    ranking = partial(model.recommend, _longest_wishes(requests), MAX_LIST_LENGTH)
-    lists, any_is_empty, hot_users = _timed_lists(requests, ranking, store)
+    ranking = partial(_lists, model, _longest_wishes(requests))
+    lists, any_is_empty, hot_users = _stored_lists(requests, ranking, store)
     lists = lists.withColumn("source", F.when(F.col("known"), "model").otherwise("cold_start"))
     if any_is_empty:
         popular = {"movies": model.popular_list(), "scores": model.popular_list("score"), "source": F.lit("fallback")}
@@ -80,9 +84,9 @@ def answer_by_arm(requests: DataFrame, models: Mapping[str, Recommender]) -> Dat
     wishes = _longest_wishes(routed)
 
     def ranking() -> DataFrame:
-        return stack([model.recommend(wishes.where(arm == name), MAX_LIST_LENGTH) for name, model in models.items()])
+        return stack([_lists(model, wishes.where(arm == name)) for name, model in models.items()])
 
-    lists, _, hot_users = _timed_lists(routed, ranking, materialize)
+    lists, _, hot_users = _stored_lists(routed, ranking, materialize)
     return _hand_out(routed, lists, hot_users)
 
 
@@ -99,8 +103,26 @@ def prediction_records(answers: DataFrame, card: ModelCard, run_id: str) -> Data
         "ts",
         "user_id",
         F.expr("transform(recommendations, movie -> struct(movie AS item_id, double(NULL) AS score)) AS topk"),
-        F.expr("int(round(1000 * response_seconds)) AS latency_ms"),
+        F.expr("int(1000 * response_seconds) AS latency_ms"),
         F.lit(card.model_version or "unknown").alias("model_version"),
         F.lit("unknown" if card.training_commit is None else card.training_commit).alias("pipeline_git_commit"),
         "dt",
     )
+
+
+def inference_times(model: Recommender, n: int) -> dict[str, Any]:
+    """Make the top ``n`` for every user of a model, and summarise the lists and the milliseconds that each took."""
+    score_sum = "aggregate(scores, 0D, (total, score) -> total + score) AS score_sum"
+    lists = model.timed_top_movies(n).selectExpr("size(movies) AS items", score_sum, "1000 * list_seconds AS ms")
+    measured = materialize(lists)
+    totals = ("count(*) AS users", "sum(items) AS items", "sum(score_sum) AS score_sum")
+    found = measured.selectExpr(*totals, "min(ms) AS min_ms", "avg(ms) AS mean_ms", "max(ms) AS max_ms").first()
+    if not found["users"]:
+        return found.asDict()
+    # A sum of many equal times can round to just beside them.
+    mean_ms = min(max(found["mean_ms"], found["min_ms"]), found["max_ms"])
+    return found.asDict() | {
+        "mean_ms": mean_ms,
+        "p95_ms": exact_quantile(measured, "ms", found["users"], 0.95),
+        "requests_per_second": 1000 / mean_ms if mean_ms else 0.0,
+    }

@@ -127,3 +127,10 @@ def exact_median(frame: DataFrame, value: str, total: int) -> float | None:
         return None
     (low,), (high,) = keys_at(frame, [value], [(total - 1) // 2, total // 2], total)
     return (low + high) / 2
+
+
+def exact_quantile(frame: DataFrame, value: str, total: int, share: float) -> float:
+    """The linearly interpolated quantile of a column with ``total`` values, at least one, and no nulls."""
+    position = share * (total - 1)
+    (low,), (high,) = keys_at(frame, [value], [math.floor(position), math.ceil(position)], total)
+    return low + (high - low) * (position % 1)

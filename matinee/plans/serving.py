@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.jobs import serving
 from matinee.operators import prediction_log
 from matinee.plans import inputs
-from matinee.plans.inputs import CHALLENGER_VERSION, HYBRID_VERSION
+from matinee.plans.inputs import CHALLENGER_VERSION, HYBRID_VERSION, SVD_VERSION
+from matinee.runtime import storage
 from matinee.runtime.scratch import new_folder
 from matinee.sources.tables import table_path
 
@@ -52,6 +55,14 @@ def serving_latency_report(
     return serving.report_latency(spark, logs_folder)
 
 
+def model_inference_time(
+    spark: SparkSession, data_dir: str, versions: Sequence[str] = (SVD_VERSION, HYBRID_VERSION, CHALLENGER_VERSION)
+) -> DataFrame:
+    """The time that each released model itself takes per list, over all its users: mean, tail and throughput."""
+    report_path = storage.join(new_folder(spark, "inference"), "report.json")
+    return serving.time_models(spark, data_dir, report_path, versions=versions)
+
+
 def trace_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every served request with its log file, model version, training commit and training window."""
     return serving.trace(spark, table_path(data_dir, "service_logs"), data_dir).requests

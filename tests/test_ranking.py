@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.models import evaluation, ranking
+from matinee.kernels.ranking import FactorRanker
+from matinee.models import evaluation, ranking, recommenders
 from matinee.models.ranking import ranked_rows
 from matinee.plans import scoring
 from tests.builders import frame, ratings, rows_of
@@ -35,6 +36,27 @@ def test_lists_equal_brute_force_whether_broadcast_or_tiled(spark, monkeypatch,
     assert rows_of(ranked_rows(model.top_movies(n))) == list(brute_force(USERS, MOVIES, n))
 
 
+def test_blocks_that_cannot_enter_a_list_are_not_scored(spark, monkeypatch):
+    tiles, visits = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    class Counting(FactorRanker):
+        def prepare(self, movies):
+            tiles.add(1)
+
+        def rank(self, users):
+            visits.add(len(users))
+            return super().rank(users)
+
+    monkeypatch.setattr(recommenders, "FactorRanker", Counting)
+    monkeypatch.setattr(ranking, "USERS_PER_TILE", 10)
+    users, even = random_parameters("", 60, seed=3), random_parameters("m", 400, seed=4)
+    scales = (2.0 ** np.rint(np.random.default_rng(5).normal(0, 2, len(even)))).tolist()
+    movies = [(name, bias, [scale * x for x in traits]) for (name, bias, traits), scale in zip(even, scales)]
+    model = replace(svd_model(spark, users, movies), movies_per_block=40)
+    assert rows_of(ranked_rows(model.top_movies(5))) == list(brute_force(users, movies, 5))
+    assert tiles.value < 6 * 10 / 2 and visits.value < 60 * 10 / 3
+
+
 def test_tiles_without_users_or_movies_do_no_harm(spark, monkeypatch):
     monkeypatch.setattr(ranking, "USERS_PER_TILE", 1)
     model = replace(svd_model(spark, USERS[:4], MOVIES[:5]), movies_per_block=1)
@@ -58,7 +80,9 @@ def test_hybrid_lists_equal_pair_scores_less_the_penalty(spark):
             expected[user_id, movie_id] = (MEAN if math.isnan(base) else base) - penalty
     listed = ranked_rows(model.top_movies(100))
     assert {(user, movie): score for user, _, movie, score in rows_of(listed)} == pytest.approx(expected)
-    assert_same_rows(ranked_rows(replace(model, movies_per_block=8).top_movies(100)), listed)
+    tiled = replace(model, movies_per_block=8)
+    for n in (100, 2):
+        assert_same_rows(ranked_rows(tiled.top_movies(n)), listed.where(F.col("rank") <= n))
 
 
 def test_hybrid_options(spark):

@@ -7,15 +7,20 @@ from dataclasses import replace
 import pytest
 
 from matinee.jobs import serving
+from matinee.kernels.ranking import HybridRanker
+from matinee.models import recommenders
 from matinee.models.recommenders import Content
 from matinee.models.store import CARD_SCHEMA, save_model, version_path
 from matinee.operators import experiments, online_metrics, prediction_log, tracking
 from matinee.operators.interactions import conform
 from matinee.operators.joins import stack
 from matinee.operators.requests import REQUEST_SCHEMA, validate_requests
+from matinee.plans import scoring_sql
+from matinee.plans.serving import model_inference_time
 from matinee.runtime.frames import records
 from matinee.sources.logs import ARCHIVE_SCHEMA, read_log
 from tests.builders import RATINGS_SCHEMA, at, frame, log_lines, only_row, rows_of, write_file
+from tests.comparison import run_sql
 from tests.models import hybrid_model, random_parameters, svd_model
 
 MOVIES = random_parameters("m", 15, seed=2)
@@ -171,7 +176,60 @@ def test_only_the_users_who_ask_are_profiled(spark):
     assert set(rows_of(narrowed.seen, "user_id")) == {("3",)}
 
 
+def delay_rankers(monkeypatch, loading_seconds=0.0):
+    """Make every hybrid model take a fifth of its content weight, in seconds, for each group of users."""
+
+    class Delayed(HybridRanker):
+        def prepare(self, movies):
+            time.sleep(loading_seconds)
+            super().prepare(movies)
+
+        def rank(self, users):
+            time.sleep(self.content_weight / 5)
+            return super().rank(users)
+
+    monkeypatch.setattr(recommenders, "HybridRanker", Delayed)
+
+
+def test_a_delay_shows_in_its_own_models_times_alone_and_waiting_in_none(spark, tmp_path, monkeypatch):
+    delay_rankers(monkeypatch, loading_seconds=1)
+    models, logs, report = (str(tmp_path / name) for name in ("models", "logs", "report.json"))
+    model = hybrid_model(spark, random_parameters("", 10, seed=1), MOVIES)
+    for version, weight in {"quick": 0.0, "slow": 2.5}.items():
+        card = replace(model.card, model_version=version, hyperparams={"content_weight": weight})
+        save_model(replace(model, card=card), version_path(models, version))
+    requests = request_file(tmp_path, *((str(user), None) for user in range(1, 11)))
+    serving.recommend_by_arm(spark, requests, models, "quick", "slow", logs)
+    quick, slow = rows_of(serving.report_latency(spark, logs), "model", "min_ms", "max_ms")
+    assert 0 < quick[1] <= quick[2] < 400 and 500 <= slow[1] <= slow[2] < 1000
+
+    times = serving.time_models(spark, models, report, versions=["quick", "slow"], n=3)
+    quick, slow = rows_of(times, "model_version", "users", "items", "mean_ms")
+    assert quick[1:3] == slow[1:3] == (10, 30) and 0 < quick[3] < 40 and 50 <= slow[3] < 100
+    assert json.loads((tmp_path / "report.json").read_text())["models"][1]["n_movies"] == len(MOVIES)
+    with pytest.raises(FileNotFoundError):
+        serving.time_models(spark, models, report, versions=["quick", "absent"])
+
+
+def test_the_timed_lists_are_those_of_the_released_models(spark, data_dir):
+    timed = records(model_inference_time(spark, data_dir))
+    for row, lists in zip(timed, (scoring_sql.SVD_LISTS, scoring_sql.HYBRID_LISTS)):
+        (expected,) = run_sql(f"SELECT count(*) AS items, sum(score) AS score_sum FROM ({lists})", data_dir).to_pylist()
+        assert {name: row[name] for name in expected} == pytest.approx(expected)
+    assert len(timed) == 3
+    for row in timed:
+        assert all(0 < row["min_ms"] <= row[name] <= row["max_ms"] for name in ("mean_ms", "p95_ms"))
+        assert row["requests_per_second"] == pytest.approx(1000 / row["mean_ms"])
+
+
+def test_cold_start_lists_are_timed_too(spark):
+    model = svd_model(spark, random_parameters("", 2, seed=1), MOVIES, popular=["a", "b", "c"])
+    lists = model.recommend(frame(spark, "user_id string, n int", [("1", 2), ("new", 2)]), 2, "response_seconds")
+    assert [0 < seconds < 0.4 for (seconds,) in rows_of(lists, "response_seconds")] == [True, True]
+
+
 def test_logs_carry_measured_times_that_the_reports_can_read(spark, tmp_path, caplog, monkeypatch):
+    delay_rankers(monkeypatch)
     monkeypatch.setattr("matinee.models.serving.LATENCY_BUDGET_MS", 0)
     models, logs = str(tmp_path / "models"), str(tmp_path / "logs")
     save_model(hybrid_model(spark, random_parameters("", 8, seed=1), MOVIES), version_path(models, "v1"))
@@ -183,7 +241,7 @@ def test_logs_carry_measured_times_that_the_reports_can_read(spark, tmp_path, ca
 
     report = records(serving.report_latency(spark, logs))
     assert sum(row["timed_requests"] for row in report) == sum(row["items"] for row in report) / 2 == 40
-    assert all(0 < row["min_ms"] <= row["mean_ms"] <= row["max_ms"] < elapsed_ms for row in report)
+    assert all(0 <= row["min_ms"] < row["mean_ms"] < 50 <= row["max_ms"] < elapsed_ms for row in report)
     assert only_row(prediction_log.latency_summary(read_log(spark, f"{logs}/prediction", "prediction")))["mean_ms"] > 0
     assert experiments.latency_t_test(online_metrics.arm_latencies(read_log(spark, f"{logs}/ab", "ab"))).count() == 1
     assert "20 users waited longer" in caplog.text
