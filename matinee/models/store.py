@@ -7,6 +7,7 @@ of models has a ``model_version=<version>`` folder for each, so any number of th
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, fields
 from datetime import datetime
@@ -56,11 +57,13 @@ BYTES_PER_MIB = 1 << 20
 
 _EMPTY_PARTS = "_empty_parts.json"
 _VERSION_PREFIX = "model_version="
+# The characters that Spark escapes in the name of a partition's folder.
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 
 
 def version_path(models_folder: str, version: str) -> str:
-    """The folder of one version in a collection of models."""
-    return storage.join(models_folder, f"{_VERSION_PREFIX}{version}")
+    """The folder of one version in a collection of models, named as Spark names the partition of that value."""
+    return storage.join(models_folder, _VERSION_PREFIX + _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", version))
 
 
 def _card(row: Mapping[str, Any]) -> ModelCard:

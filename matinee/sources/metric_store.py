@@ -17,7 +17,7 @@ class MetricStore:
     """The gauges in one folder. Jobs that publish to the same folder must not run at the same time."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(spark, folder, _STORED_SCHEMA, ["metric", "labels"], compact_after=1)
+        self._table = KeyedTable(spark, folder, _STORED_SCHEMA, ["metric", "labels"])
 
     def publish(self, gauges: DataFrame) -> None:
         """Set the given gauges and keep all others."""

@@ -50,6 +50,18 @@ def test_missing_empty_and_damaged_models_are_invalid(spark, tmp_path):
     assert not any(store.verify_model(spark, str(tmp_path / name)) for name in ("absent", "empty", "damaged"))
 
 
+def test_versions_with_any_name_are_saved_promoted_and_loaded(spark, tmp_path):
+    versions, models = ["2025-03-04T02:00", "team/a=100% [b]"], str(tmp_path / "models")
+    write_file(tmp_path / "model_cards.parquet", store.CARD_SCHEMA, [(name, at(), "svd", 3.0) for name in versions])
+    for part, rows in {"users": USERS, "movies": MOVIES}.items():
+        schema = f"model_version string, {store.PART_SCHEMAS[part]}"
+        write_file(tmp_path / f"model_{part}.parquet", schema, [(name, *row) for name in versions for row in rows])
+    store.Releases(spark, str(tmp_path)).save_all(models)
+    for version in versions:
+        releases.promote(spark, models, version, stage="default")
+        assert store.open_models(spark, models).load("default").card.model_version == version
+
+
 def test_released_models_survive_saving_with_every_value(spark, data_dir, tmp_path):
     released, folder = store.Releases(spark, data_dir), str(tmp_path / "models")
     released.save_all(folder)
