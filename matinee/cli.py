@@ -43,6 +43,7 @@ JOBS: tuple[Callable[..., Any], ...] = (
     metadata.refresh_cache,
     metadata.report_quality,
     training.train,
+    training.train_with_validation,
     training.train_neural,
     training.evaluate_versions,
     releases.retrain,
@@ -54,6 +55,7 @@ JOBS: tuple[Callable[..., Any], ...] = (
     serving.recommend,
     serving.recommend_by_arm,
     serving.report_latency,
+    serving.time_models,
     serving.trace,
     drift.profile,
     drift.report_drift,
@@ -67,6 +69,7 @@ JOBS: tuple[Callable[..., Any], ...] = (
     streaming.stream_silver,
     streaming.stream_watch_minutes,
     streaming.stream_watch_through,
+    streaming.stream_logs_to_watch_through,
     streaming.stream_arm_counters,
     streaming.stream_recommend,
     run_query,
