@@ -1,14 +1,15 @@
 """Word trigrams of texts, and their interpolated modified Kneser-Ney probabilities from one shard of counts.
 
-A trigram is three 16-bit word ids packed into one integer, the predicted word lowest. Shards are cut by the middle
+A trigram is three 21-bit word ids packed into one integer, the predicted word lowest. Shards are cut by the middle
 word, which a trigram shares with its context, its bigram and that bigram's context. So a shard holds everything that
-its trigrams need, except for a language's unigrams and discounts, of which it carries a copy.
+its trigrams need, except for a language's unigrams and discounts, which are sent to every task.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +19,33 @@ from pyspark import Broadcast
 from matinee.kernels.arrays import numbers
 from matinee.llm.kernels.texts import Words, coded, find_sorted, offsets_of, run_bounds, segment_sums, slices, take_or
 
-ID_BITS = 16
+ID_BITS = 21
 START, END, UNKNOWN, FIRST_WORD = range(4)
 N_UNKNOWN_WORDS = 10**7
 """The unknown word's probability is shared among so many words that it may stand for."""
 LOG_UNITS = 10**6
 """Logarithms are summed as whole millionths, so that a sum does not depend on the order of its parts."""
+MOST_TIMES = 4
+"""Discounts are estimated from the numbers of n-grams that were seen up to this many times."""
 
 _ID_MASK = 2**ID_BITS - 1
 _REQUEST_BYTES = 4 << 20
 
 
+class Lexicon(NamedTuple):
+    """A language's words by falling frequency, and the numbers of its shards."""
+
+    words: pa.Array
+    shards: range
+
+
+class Backoff(NamedTuple):
+    """For each id of a language, after how many different words it was seen; and the discounts of each order."""
+
+    continuations: np.ndarray
+    discounts: list[list[float]]
+
+
 def ngram_mask(order: int) -> int:
     return 2 ** (ID_BITS * order) - 1
 
@@ -65,7 +82,7 @@ def _token_stream(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np
     codes, distinct = _lower_cased(words)
     ids = numbers(pc.index_in(distinct, vocabulary).fill_null(UNKNOWN - FIRST_WORD)) + FIRST_WORD
     edges = np.column_stack([words.offsets[:-1], words.offsets[:-1], words.offsets[1:]]).ravel()
-    stream = np.insert(ids.astype(np.uint16)[codes], edges, np.tile([START, START, END], len(texts)))
+    stream = np.insert(ids.astype(np.uint32)[codes], edges, np.tile([START, START, END], len(texts)))
     stream[2:][(stream[2:] == stream[1:-1]) & (stream[2:] == stream[:-2])] = UNKNOWN
     return stream, offsets_of(words.counts + 3)
 
@@ -104,29 +121,50 @@ def pack_counts(counts: pa.Table) -> pa.Table:
     return packed
 
 
-def request_trigrams(batches: Iterator[pa.RecordBatch], layout: Broadcast) -> Iterator[pa.RecordBatch]:
+def tally_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts ``(lang, order, key, count)`` from packed shards.
+
+    For order 1, they count the words seen before the word ``key``; for the others, the n-grams seen ``key`` times.
+    """
+    for shard in (row for batch in batches for row in batch.to_struct_array()):
+        bigrams, continuations = np.unique(_expand(shard["gram"]) & ngram_mask(2), return_counts=True)
+        counts = _expand(shard["count"])
+        tallied = bigrams & _ID_MASK, continuations[continuations <= MOST_TIMES], counts[counts <= MOST_TIMES]
+        for order, (keys, n_alike) in enumerate((np.unique(keys, return_counts=True) for keys in tallied), 1):
+            labels = {"lang": pa.repeat(shard["lang"], len(keys)), "order": np.full(len(keys), order)}
+            yield pa.record_batch(labels | {"key": keys, "count": n_alike})
+
+
+def _with_neighbours(places: np.ndarray) -> np.ndarray:
+    """Ascending places with those on either side of them, each once."""
+    spread = (places[:, None] + np.arange(-1, 2)).ravel()
+    return spread[np.diff(np.maximum.accumulate(spread), prepend=-1) > 0]
+
+
+def request_trigrams(batches: Iterator[pa.RecordBatch], lexicons: Broadcast) -> Iterator[pa.RecordBatch]:
     """Deal the trigrams of rows ``(doc_id, digest, lang, text)`` to shards: a row per shard and slice of documents.
 
     A shard is sent an excerpt of the texts, its own middle words and their neighbours, in which trigrams overlap.
     """
-    vocabularies, shards_of = layout.value
-    modelled = (batch.filter(pc.is_in(batch["lang"], pa.array(shards_of.keys(), pa.string()))) for batch in batches)
-    for lang, batch in _by_language(modelled):
-        stream, offsets = _token_stream(batch["text"], vocabularies[lang])
-        for share, shard in enumerate(shards_of[lang]):
-            is_own = _is_middle(stream, share, len(shards_of[lang]))
-            n_tokens = segment_sums(is_own, offsets)
+    known = pa.array(lexicons.value.keys(), pa.string())
+    for lang, batch in _by_language(batch.filter(pc.is_in(batch["lang"], known)) for batch in batches):
+        words, shards = lexicons.value[lang]
+        stream, offsets = _token_stream(batch["text"], words)
+        middles = np.flatnonzero(_is_middle(stream))
+        shares = (stream[middles] % len(shards)).astype(np.min_scalar_type(len(shards)))
+        order = np.argsort(shares, kind="stable")
+        for own in np.split(middles[order], run_bounds(shares[order])[1:-1]):
+            share, n_tokens = int(stream[own[0]]) % len(shards), np.diff(np.searchsorted(own, offsets))
             senders = batch.select(["doc_id", "digest"]).append_column("n_tokens", pa.array(n_tokens))
             documents = senders.filter(n_tokens > 0).to_struct_array()
-            if len(documents):
-                yield pa.record_batch(
-                    {
-                        "shard": [shard],
-                        "share": [[share, len(shards_of[lang])]],
-                        "documents": pa.ListArray.from_arrays([0, len(documents)], documents),
-                        "excerpt": [_squeeze(stream[is_own | np.roll(is_own, 1) | np.roll(is_own, -1)])],
-                    }
-                )
+            yield pa.record_batch(
+                {
+                    "shard": [shards[share]],
+                    "share": [[share, len(shards)]],
+                    "documents": pa.ListArray.from_arrays([0, len(documents)], documents),
+                    "excerpt": [_squeeze(stream[_with_neighbours(own)])],
+                }
+            )
 
 
 class Level:
@@ -146,31 +184,35 @@ class Level:
         return take_or(self._kept, find_sorted(self._grams, grams)) + weights * lower
 
 
-def _levels(shard: pa.StructScalar) -> list[Level]:
+def _levels(shard: pa.StructScalar, backoff: Backoff) -> list[Level]:
     """Below the highest order, an n-gram counts once for each word that was seen before it."""
-    trigrams, discounts = _expand(shard["gram"]), shard["discounts"].as_py()
+    trigrams, unigrams = _expand(shard["gram"]), np.flatnonzero(backoff.continuations)
     return [
-        Level(1, _expand(shard["unigram"]), _expand(shard["unigram_count"]), discounts[0]),
-        Level(2, *np.unique(trigrams & ngram_mask(2), return_counts=True), discounts[1]),
-        Level(3, trigrams, _expand(shard["count"]), discounts[2]),
+        Level(1, unigrams, backoff.continuations[unigrams], backoff.discounts[0]),
+        Level(2, *np.unique(trigrams & ngram_mask(2), return_counts=True), backoff.discounts[1]),
+        Level(3, trigrams, _expand(shard["count"]), backoff.discounts[2]),
     ]
 
 
-def score_requests(batches: Iterator[pa.RecordBatch], n_words: dict[str, int]) -> Iterator[pa.RecordBatch]:
-    """From requests joined to their shards, each document's share of tokens, ends and log10 probability there."""
-    current, levels = None, []
+def score_requests(batches: Iterator[pa.RecordBatch], backoffs: Broadcast) -> Iterator[pa.RecordBatch]:
+    """From shards, each followed by requests to it, each document's share of tokens, ends and log10 probability."""
     for row in (row for batch in batches for row in batch.to_struct_array()):
-        if row["shard"].as_py() != current:
-            current, levels = row["shard"].as_py(), _levels(row)
+        if row["gram"].is_valid:
+            lang = row["lang"].as_py()
+            levels = _levels(row, backoffs.value[lang])
+            continue
         excerpt, documents = _expand(row["excerpt"]), pa.RecordBatch.from_struct_array(row["documents"].values)
         trigrams = _trigrams(excerpt, _is_middle(excerpt, *row["share"].as_py()))
-        probabilities = 1 / (FIRST_WORD + n_words[row["lang"].as_py()] - 1)
+        # Searches in ascending order stay in the cache.
+        distinct, places = np.unique(trigrams, return_inverse=True)
+        probabilities = 1 / (len(backoffs.value[lang].continuations) - 1)
         for level in levels:
-            probabilities = level.interpolate(trigrams, probabilities)
+            probabilities = level.interpolate(distinct, probabilities)
+        probabilities = probabilities[places]
         predicted, offsets = trigrams & _ID_MASK, offsets_of(numbers(documents["n_tokens"]))
         probabilities[predicted == UNKNOWN] /= N_UNKNOWN_WORDS
         shares = {
-            "lang": pa.repeat(row["lang"], len(documents)),
+            "lang": pa.repeat(lang, len(documents)),
             "n_ends": segment_sums(predicted == END, offsets),
             "log_units": segment_sums(np.rint(LOG_UNITS * np.log10(probabilities)).astype(np.int64), offsets),
         }

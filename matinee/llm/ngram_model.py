@@ -3,37 +3,46 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, pairwise
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.kernels.arrays import numbers
 from matinee.llm.columns import document_id, text_of
 from matinee.llm.kernels import kneser_ney
-from matinee.llm.kernels.kneser_ney import FIRST_WORD, ID_BITS, LOG_UNITS, ngram_mask
-from matinee.operators.joins import broadcast_if_small, lookup, stack
+from matinee.llm.kernels.kneser_ney import FIRST_WORD, ID_BITS, LOG_UNITS, MOST_TIMES, Backoff, Lexicon, ngram_mask
+from matinee.operators.joins import broadcast_if_small, stack
 from matinee.runtime.concurrency import task_count
 from matinee.runtime.frames import local_frame
 from matinee.runtime.scratch import materialize
 
-VOCABULARY_SIZE = 32_000
+VOCABULARY_BYTES = 64 << 20
 SHARD_TRIGRAMS = 250_000
 
+_BYTES_BESIDE_A_WORD = 12
 _REQUESTS = (
     "shard long, share array<long>, documents array<struct<doc_id long, digest long, n_tokens long>>, excerpt binary"
 )
 _SHARES = "doc_id long, digest long, n_tokens long, lang string, n_ends long, log_units long"
 
 
+class VocabularyTooLarge(ValueError):
+    """The training text has more different words than can be sent to every task. None is ever left out instead."""
+
+
 @dataclass(frozen=True)
 class TrigramModel:
-    """Each language's words with ids and shard numbers, each shard's share of the tokens, and the shards."""
+    """What is known of each language, each shard's share of the tokens, and the shards."""
 
-    vocabularies: dict[str, pa.Array]
-    shards_of: dict[str, range]
+    lexicons: dict[str, Lexicon]
+    backoffs: dict[str, Backoff]
     traffic: dict[int, float]
     shards: DataFrame
 
@@ -47,53 +56,58 @@ def content_digest() -> Column:
     return F.xxhash64(text_of("lang"), text_of()).alias("digest")
 
 
-def _vocabularies(texts: DataFrame, size: int) -> dict[str, pa.Array]:
+def _vocabularies(texts: DataFrame, most_bytes: int) -> dict[str, pa.Array]:
+    """All the words of each language that occur twice or more, the most frequent first, once their size is checked."""
     partial_counts = texts.mapInArrow(kneser_ney.count_words, "lang string, word string, count long")
-    counts = partial_counts.groupBy("lang", "word").agg(F.sum("count").alias("count")).where("count > 1")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    frequent = counts.withColumn("rank", rank).where(F.col("rank") <= size)
-    listed = frequent.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("words"))
-    table = texts.select("lang").distinct().join(listed, "lang", "left").toArrow()
-    no_words = pa.array([], pa.string())
-    # A slice would be pickled with the words of all languages, so each one is copied.
-    own_words = (pa.concat_arrays([words.values or no_words]) for words in table["words"])
-    return dict(zip(table["lang"].to_pylist(), own_words))
+    counts = materialize(partial_counts.groupBy("lang", "word").agg(F.sum("count").alias("count")).where("count > 1"))
+    sizes = counts.groupBy("lang").agg(F.count("*"), F.sum(F.octet_length("word") + _BYTES_BESIDE_A_WORD)).collect()
+    if sum(n_bytes for *_, n_bytes in sizes) > most_bytes or any(FIRST_WORD + n > 2**ID_BITS for _, n, _ in sizes):
+        raise VocabularyTooLarge(f"The words take over {most_bytes} bytes, or a language has over {2**ID_BITS} ids")
+    ranked = counts.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    languages = (lang for (lang,) in texts.select("lang").distinct().collect())
+    return {lang: ranked["word"].filter(pc.equal(ranked["lang"], lang)).combine_chunks() for lang in languages}
+
 
+def _discounts(seen: Sequence[int]) -> list[float]:
+    """For counts of 1, 2 and more, by how many n-grams were ``seen`` how often; half the count if too few were."""
 
-def _continuations(grams: DataFrame, order: int) -> DataFrame:
-    """The n-grams one word shorter, each counted once per word that precedes it."""
-    return grams.groupBy("lang", F.col("gram").bitwiseAND(ngram_mask(order)).alias("gram")).count()
+    def discount(times: int) -> float:
+        if not seen[times] or not seen[1] + seen[2]:
+            return times / 2
+        estimate = times - (times + 1) * seen[1] / (seen[1] + 2 * seen[2]) * seen[times + 1] / seen[times]
+        return estimate if 0 < estimate < times else times / 2
 
+    return [discount(times) for times in range(1, MOST_TIMES)]
 
-def _discounts(*levels: DataFrame) -> DataFrame:
-    """Per language and order, the discounts for counts of 1, 2 and more; half the count where the data are too few."""
-    seen = {times: F.count_if(F.col("count") == times) for times in (1, 2, 3, 4)}
-    scale = F.try_divide(seen[1], seen[1] + 2 * seen[2])
 
-    def discount(times: int) -> Column:
-        estimate = times - (times + 1) * scale * F.try_divide(seen[times + 1], seen[times])
-        return F.when((estimate > 0) & (estimate < times), estimate).otherwise(times / 2)
+def _backoffs(shards: DataFrame, vocabularies: dict[str, pa.Array]) -> dict[str, Backoff]:
+    """Add up the shards' tallies, which come to a row per word and a few more."""
+    partial_tallies = shards.mapInArrow(kneser_ney.tally_shards, "lang string, order long, key long, count long")
+    tallies = partial_tallies.groupBy("lang", "order", "key").agg(F.sum("count").alias("count")).toArrow()
 
-    grams = stack([level.withColumn("order", F.lit(order)) for order, level in enumerate(levels, 1)])
-    by_order = grams.groupBy("lang", "order").agg(F.array(*map(discount, (1, 2, 3))).alias("values"))
-    ordered = F.array_sort(F.collect_list(F.struct("order", "values")))
-    return by_order.groupBy("lang").agg(ordered.getField("values").alias("discounts"))
+    def backoff(lang: str) -> Backoff:
+        own, n_ids = tallies.filter(pc.equal(tallies["lang"], lang)), FIRST_WORD + len(vocabularies[lang])
+        counts = np.zeros((3, n_ids + MOST_TIMES), np.int64)
+        counts[numbers(own["order"]) - 1, numbers(own["key"])] = numbers(own["count"])
+        seen = [np.bincount(counts[0], minlength=MOST_TIMES + 1), *counts[1:]]
+        return Backoff(counts[0, :n_ids].copy(), list(map(_discounts, seen)))
+
+    return {lang: backoff(lang) for lang in vocabularies}
 
 
 def fit_trigram_model(
-    trusted: DataFrame, vocabulary_size: int = VOCABULARY_SIZE, shard_trigrams: int = SHARD_TRIGRAMS
+    trusted: DataFrame, vocabulary_bytes: int = VOCABULARY_BYTES, shard_trigrams: int = SHARD_TRIGRAMS
 ) -> TrigramModel:
     """Count the word trigrams of all rows ``(lang, text)`` and cut the counts into shards of about ``shard_trigrams``.
 
-    Words end at ASCII white space and are lower-cased. In each language, the ``vocabulary_size`` most frequent of those
-    seen twice or more get an id, ties going to the earlier in code-point order; all others are the unknown word. So is
-    a word that repeats both words before it, since a common word said over and over would otherwise look fluent.
+    Words end at ASCII white space and are lower-cased. Every word that a language has twice or more gets an id, and
+    those seen once stand for the unknown word. So does a word that repeats both words before it, since a common word
+    said over and over would otherwise look fluent. If the words with ids take more than ``vocabulary_bytes``, nothing
+    is fetched and :class:`VocabularyTooLarge` is raised.
     """
-    if not 0 < vocabulary_size <= 2**ID_BITS - FIRST_WORD:
-        raise ValueError(f"vocabulary_size must lie between 1 and {2**ID_BITS - FIRST_WORD}")
     spark = trusted.sparkSession
     texts = materialize(trusted.select(language(), text_of().alias("text")))
-    vocabularies = _vocabularies(texts, vocabulary_size)
+    vocabularies = _vocabularies(texts, vocabulary_bytes)
     counting = partial(kneser_ney.count_trigrams, vocabularies=spark.sparkContext.broadcast(vocabularies))
     partial_counts = texts.mapInArrow(counting, "lang string, gram long, count long")
     trigrams = materialize(partial_counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
@@ -106,15 +120,25 @@ def fit_trigram_model(
     placed = trigrams.join(placing, "lang").select(shard.alias("shard"), "lang", "gram", "count")
     tokens = dict(placed.groupBy("shard").sum("count").collect())
 
-    bigrams = _continuations(trigrams, 2)
-    unigrams = _continuations(bigrams, 1)
-    packed = "lang string, gram binary, count binary"
-    shared = unigrams.groupBy("lang").applyInArrow(kneser_ney.pack_counts, packed)
-    shared = shared.toDF("lang", "unigram", "unigram_count").join(_discounts(unigrams, bigrams, trigrams), "lang")
-    shards = placed.groupBy("shard").applyInArrow(kneser_ney.pack_counts, f"shard long, {packed}")
+    packed = "shard long, lang string, gram binary, count binary"
+    shards = materialize(placed.groupBy("shard").applyInArrow(kneser_ney.pack_counts, packed))
     n_tokens = sum(tokens.values())
     traffic = {number: count / n_tokens for number, count in tokens.items()}
-    return TrigramModel(vocabularies, shards_of, traffic, materialize(lookup(shards, shared, "lang")))
+    lexicons = {lang: Lexicon(words, shards_of[lang]) for lang, words in vocabularies.items()}
+    return TrigramModel(lexicons, _backoffs(shards, vocabularies), traffic, shards)
+
+
+def _joined(requests: DataFrame, model: TrigramModel) -> DataFrame:
+    """Partitions that each begin with one copy of a shard and go on with a share of the requests to it."""
+    spark, n_tasks = requests.sparkSession, task_count(requests.sparkSession)
+    n_lanes = {shard: math.ceil(share * n_tasks) for shard, share in model.traffic.items()}
+    firsts = accumulate(n_lanes.values(), initial=0)
+    lanes = [{"shard": shard, "first": first, "n_lanes": n_lanes[shard]} for shard, first in zip(n_lanes, firsts)]
+    layout = broadcast_if_small(local_frame(spark, lanes, "shard long, first int, n_lanes int"), len(lanes))
+    copies = model.shards.join(layout, "shard").selectExpr("*", "explode(sequence(first, first + n_lanes - 1)) AS lane")
+    dealt = requests.join(layout, "shard").selectExpr("*", "first + pmod(hash(excerpt), n_lanes) AS lane")
+    mingled = stack([copies, dealt]).repartitionById(max(1, sum(n_lanes.values())), "lane")
+    return mingled.sortWithinPartitions("lane", F.isnull("gram"))
 
 
 def perplexities(documents: DataFrame, model: TrigramModel) -> DataFrame:
@@ -124,15 +148,11 @@ def perplexities(documents: DataFrame, model: TrigramModel) -> DataFrame:
     join brings them to the counts, and the partial sums are added up per document. A shard is copied to as many tasks
     as its share of the traffic calls for, so neither a large language nor a frequent word holds up the join.
     """
-    spark = documents.sparkSession
+    context = documents.sparkSession.sparkContext
     rows = documents.select(document_id(), content_digest(), language(), text_of().alias("text"))
-    layout = spark.sparkContext.broadcast((model.vocabularies, model.shards_of))
-    requests = rows.mapInArrow(partial(kneser_ney.request_trigrams, layout=layout), _REQUESTS)
-    tasks = task_count(spark)
-    salts = {shard: math.ceil(share * tasks) for shard, share in model.traffic.items() if share * tasks > 1}
-    joined = lookup(requests, model.shards.hint("merge"), "shard", hot=salts)
-    n_words = {lang: len(words) for lang, words in model.vocabularies.items()}
-    shares = joined.mapInArrow(partial(kneser_ney.score_requests, n_words=n_words), _SHARES)
+    asking = partial(kneser_ney.request_trigrams, lexicons=context.broadcast(model.lexicons))
+    scoring = partial(kneser_ney.score_requests, backoffs=context.broadcast(model.backoffs))
+    shares = _joined(rows.mapInArrow(asking, _REQUESTS), model).mapInArrow(scoring, _SHARES)
     # Repeated rows add up, which changes neither ratio.
     return shares.groupBy("doc_id", "digest", "lang").agg(
         (F.sum("n_tokens") / F.sum("n_ends") - 1).cast("long").alias("n_words"),

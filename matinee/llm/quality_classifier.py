@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from matinee.llm.columns import document_id, row_key, text_of, whole_row
 from matinee.llm.ngram_model import (
     SHARD_TRIGRAMS,
-    VOCABULARY_SIZE,
+    VOCABULARY_BYTES,
+    TrigramModel,
+    VocabularyTooLarge,
     content_digest,
     fit_trigram_model,
     language,
@@ -19,6 +22,8 @@ from matinee.llm.ngram_model import (
 from matinee.operators.joins import broadcast_if_small, lookup
 from matinee.runtime.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _STEPS_PER_DECADE = 1000
 _SPARE_DRAWS = 50
 _DOCUMENT = ["doc_id", "lang"]
@@ -32,12 +37,15 @@ class ClassifierSettings:
     ``min_language_documents`` is raised to that, or to the whole bound if it is lower. No language trains on more than
     half of its trusted documents, rounded up; they are chosen by hash. The model knows those by heart, so all the other
     trusted documents set each language's threshold: ``tolerance`` times the ``quantile`` of their perplexities.
+
+    The model knows every word that its sample repeats. If those words take more than ``vocabulary_bytes``, which is
+    what each task is sent, the bound on the sample is halved until they fit.
     """
 
     max_training_documents: int = 10_000
     quantile: float = 0.99
     tolerance: float = 2.0
-    vocabulary_size: int = VOCABULARY_SIZE
+    vocabulary_bytes: int = VOCABULARY_BYTES
     shard_trigrams: int = SHARD_TRIGRAMS
     min_language_documents: int = 1_000
 
@@ -78,20 +86,30 @@ def _training_sample(documents: DataFrame, trusted: DataFrame, settings: Classif
     return likely.withColumn("rank", rank).where(F.col("rank") <= quota).select(_DOCUMENT)
 
 
-def _judged(documents: DataFrame, trusted: DataFrame, settings: ClassifierSettings) -> DataFrame:
-    """Per ``row_key`` of a scored document: ``n_words``, ``perplexity``, ``threshold`` and ``bucket``."""
-    trusted = trusted.select(document_id()).dropna().distinct()
+def _fitted(documents: DataFrame, trusted: DataFrame, settings: ClassifierSettings) -> tuple[DataFrame, TrigramModel]:
+    """The training sample and its model."""
     training = broadcast_if_small(materialize(_training_sample(documents, trusted, settings)))
     texts = documents.select(document_id(), language(), "text").join(training, _DOCUMENT, "left_semi")
-    model = fit_trigram_model(texts, settings.vocabulary_size, settings.shard_trigrams)
+    try:
+        return training, fit_trigram_model(texts, settings.vocabulary_bytes, settings.shard_trigrams)
+    except VocabularyTooLarge:
+        if not (bound := min(settings.max_training_documents, training.count()) // 2):
+            raise
+    log.warning("The training sample has too many different words, so its bound is lowered to %d documents", bound)
+    return _fitted(documents, trusted, replace(settings, max_training_documents=bound))
 
+
+def _judged(documents: DataFrame, trusted: DataFrame, settings: ClassifierSettings) -> DataFrame:
+    """Per ``row_key`` of a scored document: ``n_words``, ``perplexity``, ``threshold`` and ``bucket``."""
+    trusted = trusted.select(document_id()).dropna().distinct()
+    training, model = _fitted(documents, trusted, settings)
     scores = materialize(perplexities(documents, model))
     unseen = scores.where("n_words > 0").join(training, _DOCUMENT, "left_anti").join(trusted, "doc_id", "left_semi")
     limits = language_quantiles(scores, head=1 / 3, middle=2 / 3).join(
         language_quantiles(unseen, usual=settings.quantile), "lang", "left"
     )
     perplexity = F.col("perplexity")
-    return lookup(scores, broadcast_if_small(materialize(limits), len(model.shards_of)), "lang").select(
+    return lookup(scores, broadcast_if_small(materialize(limits), len(model.lexicons)), "lang").select(
         row_key(F.col("doc_id"), F.col("digest")),
         "n_words",
         "perplexity",

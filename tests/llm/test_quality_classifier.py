@@ -59,15 +59,16 @@ class PlainKneserNey:
         return 10 ** (-sum(logs) / len(logs))
 
 
+def vocabulary(texts):
+    uses = Counter(word for text in texts for word in words_of(text.lower()))
+    return {word for word in uses if uses[word] > 1}
+
+
 def test_sharded_counts_give_the_perplexities_of_the_definition(spark):
     training = {"en": [prose(n) for n in range(60)], "de": [prose(-n, 50).replace("a", "Ä") for n in range(15)]}
     trusted = documents(spark, [(0, text, lang, "site") for lang in training for text in training[lang]])
-    model = fit_trigram_model(trusted, vocabulary_size=300, shard_trigrams=500)
-    assert len(model.shards_of["en"]) > 5
-
-    def vocabulary(texts):
-        uses = Counter(word for text in texts for word in words_of(text.lower()))
-        return set(sorted((word for word in uses if uses[word] > 1), key=lambda word: (-uses[word], word))[:300])
+    model = fit_trigram_model(trusted, shard_trigrams=500)
+    assert len(model.lexicons["en"].shards) > 5
 
     plain = {lang: PlainKneserNey(texts, vocabulary(texts)) for lang, texts in training.items()}
     followers = [*plain["en"].vocabulary, "<unk>", "</s>"]
@@ -82,12 +83,47 @@ def test_sharded_counts_give_the_perplexities_of_the_definition(spark):
     ]
 
 
+def test_every_repeated_word_counts_however_many_there_are(spark):
+    words = [f"w{number}" for number in range(71_000)]
+    texts = [" ".join(words[first : first + 500][::step]) for first in range(0, len(words), 500) for step in (1, -1)]
+    model, plain = fit_trigram_model(numbered(spark, texts), shard_trigrams=40_000), PlainKneserNey(texts, set(words))
+    assert len(model.lexicons["en"].words) == len(words)
+    asked = ["w70990 w70991 w70992 w9999 w9998", "w5 w70000 unheard w9"]
+    found = rows_of(perplexities(numbered(spark, asked), model), "doc_id", "perplexity")
+    assert [value for _, value in found] == pytest.approx(list(map(plain.perplexity, asked)), rel=1e-5)
+
+
+def test_a_vocabulary_too_large_to_send_shrinks_the_sample_and_every_row_is_still_scored(spark, caplog):
+    corpus = numbered(spark, [" ".join(f"w{number}x{word}" for word in [*range(50)] * 2) for number in range(16)])
+    verdicts = classify(corpus, spark.range(16).toDF("doc_id"), ClassifierSettings(vocabulary_bytes=5000))
+    assert verdicts.where("perplexity > 0").count() == 16
+    assert "lowered to 4 documents" in caplog.text
+
+
+def test_the_query_leads_from_its_sample_to_the_thresholds_and_verdicts_of_the_definition(spark, data_dir):
+    corpus, trusted = queries.read_documents(spark, data_dir), queries.read_trusted_ids(spark, data_dir)
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11).alias("draw")
+    by_draw = rows_of(corpus.join(trusted, "doc_id").select(draw, "doc_id", "lang", "text"))
+    found = rows_of(queries.perplexity_verdicts(spark, data_dir), "doc_id", "lang", "perplexity", "threshold", "kept")
+    scores = {doc_id: perplexity for doc_id, _, perplexity, *_ in found}
+    assert len(found) == corpus.count()
+    for lang in {row[2] for row in by_draw}:
+        own = [(doc_id, text) for _, doc_id, its_lang, text in by_draw if its_lang == lang and words_of(text)]
+        training, others = [text for _, text in own[: math.ceil(len(own) / 2)]], own[math.ceil(len(own) / 2) :]
+        shortest_id, shortest = min(others, key=lambda row: len(row[1]))
+        expected = PlainKneserNey(training, vocabulary(training)).perplexity(shortest)
+        assert scores[shortest_id] == pytest.approx(expected, rel=1e-5)
+        usual = sorted(scores[doc_id] for doc_id, _ in others)[math.ceil(0.99 * len(others)) - 1]
+        for *_, perplexity, threshold, kept in (row for row in found if row[1] == lang):
+            assert threshold == pytest.approx(2 * usual, rel=0.0024) and kept == (perplexity <= threshold)
+
+
 def test_a_large_language_takes_no_words_from_a_small_one(spark):
     small = [(n, prose(n, 50).replace("a", "ä"), "de", "site") for n in range(5)] + [(5, "said once", "fr", "site")]
     large = [(n, prose(n), "en", "site") for n in range(10, 110)]
 
     def scores(training):
-        model = fit_trigram_model(documents(spark, training), vocabulary_size=100)
+        model = fit_trigram_model(documents(spark, training))
         return rows_of(perplexities(documents(spark, small), model), "doc_id", "perplexity")
 
     alone = scores(small)
