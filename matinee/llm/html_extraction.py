@@ -110,7 +110,8 @@ def extract_main_text(
     sidebars, notices, adverts, forms and comments. The words of a host's pages are then concatenated, a suffix array
     finds the long stretches that distinct pages share, the blocks that those cover are removed by the ``rules``, and
     the unique runs remain. Character references are decoded, white space in a block becomes one space, and blocks
-    are joined by an empty line.
+    are joined by an empty line. A class or id alone never removes words within a line or the body of an article, and a
+    page that shares nearly all its text with others is a near copy and keeps it.
 
     Null or textless HTML gives an empty text, and broken markup is read as far as it goes. Pages with the same text
     count as one, so copies and repeated rows never erase each other, and each gets its own result. A page without a

@@ -7,7 +7,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, takewhile
 
 import pyarrow as pa
 
@@ -44,16 +44,24 @@ _ENDED_BY = {
 }
 _CHROME_TAGS = set("aside audio button canvas dialog footer form menu nav object select svg template video".split())
 
-# Words in classes, ids and roles by which sites commonly name what surrounds an article, and the article itself.
-_CHROME_NAMES = set(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog discussion disqus footer gdpr masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo related replies reply share sidebar social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
+# Words in classes and ids by which sites commonly name reader comments and whatever else surrounds an article.
+_COMMENT_NAMES = set("comment comments disqus replies reply".split())
+_CHROME_NAMES = _COMMENT_NAMES | set(
+    "ad ads advert advertisement adverts breadcrumb breadcrumbs consent cookie cookies footer gdpr masthead menu modal "
+    "nav navbar navigation newsletter pager pagination popup promo share sidebar sponsor sponsored subscribe toolbar "
+    "topbar".split()
 )
+# Words that name such things too, but just as well a part of an article.
+_DOUBTFUL_NAMES = set("alert banner complementary dialog discussion notice related social widget".split())
+# Words with which a class says what an element has or is about, rather than what it is.
+_MODIFIERS = set("cat category format has is no show tag topic type with without".split())
 _ARTICLE_NAMES = set("article content entry post story".split())
+# The ARIA roles of what surrounds an article.
+_CHROME_ROLES = set("alert alertdialog banner complementary contentinfo dialog menu navigation search toolbar".split())
 
-_PLAIN, _CHROME, _HEADER, _TITLE, _ARTICLE, _MAIN = range(6)
+_PLAIN, _CHROME, _NAMED, _DOUBTFUL, _HEADER, _TITLE, _ARTICLE, _MAIN = range(8)
+_UNWANTED = _CHROME, _NAMED, _DOUBTFUL
+_NEARLY_ALL = 0.9
 
 Roles = dict[tuple[str, str], int]
 """The role of each start tag met so far, by name and attributes. The pages of a site use the same few."""
@@ -65,12 +73,15 @@ class _Element:
     parent: _Element | None
     role: int = _PLAIN
     is_dropped: bool = False
+    in_label: bool = False
     in_link: bool = False
     in_main: bool = False
     in_title: bool = False
     heading: _Element | None = None
     article: _Element | None = None
     ring: int = 0
+    body_size: int = 0
+    link_size: int = 0
 
     def lineage(self) -> list[_Element]:
         """The element and all that contain it, outermost first."""
@@ -83,18 +94,32 @@ class _Element:
 Block = list[tuple[str, _Element]]
 
 
+def _names(labels: str) -> set[str]:
+    """The words of some classes, each up to its first modifier."""
+    words = (map(str.lower, _NAME_PART.findall(label)) for label in labels.split())
+    return {name for label in words for name in takewhile(lambda word: word not in _MODIFIERS, label)}
+
+
 def _role(tag: str, attributes: str) -> int:
     given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    labels = " ".join(given.get(name, "") for name in ("class", "id", "role"))
     # A heading's id repeats its words, and the classes of a whole page describe its layout.
-    names = set() if tag in _HEADINGS or tag in ("html", "body") else set(map(str.lower, _NAME_PART.findall(labels)))
+    is_unnamed = tag in _HEADINGS or tag in ("html", "body")
+    classes, ids = (_names("" if is_unnamed else given.get(name, "")) for name in ("class", "id"))
+    names = classes | ids
     if tag == "main" or given.get("role") == "main":
         return _MAIN
     is_invisible = "hidden" in given or _INVISIBLE_STYLE.search(given.get("style", ""))
-    if tag in _CHROME_TAGS or names & _CHROME_NAMES or is_invisible:
+    if tag in _CHROME_TAGS or given.get("role") in _CHROME_ROLES or is_invisible:
+        return _CHROME
+    if tag in _BLOCKS and names & _COMMENT_NAMES:
         return _CHROME
+    # The id of a section is often made from its heading.
+    if (classes if tag == "section" else names) & _CHROME_NAMES:
+        return _NAMED
     if tag == "article" or given.get("role") == "article":
         return _ARTICLE
+    if names & (_CHROME_NAMES | _DOUBTFUL_NAMES):
+        return _DOUBTFUL
     if tag == "header" or "header" in names:
         return _TITLE if names & _ARTICLE_NAMES else _HEADER
     return _PLAIN
@@ -164,7 +189,7 @@ def _clear_wrappers(elements: list[_Element], blocks: list[Block]) -> None:
         if element.tag == "h1" or element in has_headline:
             has_headline.add(element.parent)
         is_headed_article = element in has_headline and element.tag == "article"
-        is_bulk = element in has_headline and element.role == _CHROME and 2 * sizes[element] > total
+        is_bulk = element in has_headline and element.role in _UNWANTED and 2 * sizes[element] > total
         if is_headed_article or is_bulk:
             element.role = _ARTICLE if is_headed_article else _PLAIN
         if element in has_content and element.role != _MAIN:
@@ -173,10 +198,46 @@ def _clear_wrappers(elements: list[_Element], blocks: list[Block]) -> None:
             has_content.add(element.parent)
 
 
+def _measure(elements: list[_Element], blocks: list[Block]) -> None:
+    """Give each element the size of the text in it that lies outside headings, apart from links and in them."""
+    for text, at in chain.from_iterable(blocks):
+        at.body_size += len(text.strip())
+    for element in reversed(elements[1:]):
+        if element.tag == "a":
+            element.body_size, element.link_size = 0, element.body_size + element.link_size
+        if element.tag not in _HEADINGS and element.role != _CHROME:
+            element.parent.body_size += element.body_size
+            element.parent.link_size += element.link_size
+
+
+def _is_ruled_out_by_name(element: _Element, page: _Element) -> bool:
+    """A name alone never removes the bulk of the text, and within an article a doubtful one removes only links.
+
+    What stays for these reasons still goes if the host's other pages turn out to share it.
+    """
+    article = element.parent.article
+    if element.role == _DOUBTFUL:
+        return element.link_size > element.body_size if article else 2 * element.body_size <= page.body_size
+    if element.tag == "article" and not article:
+        return 2 * element.body_size <= page.body_size
+    return not article or element.body_size <= _NEARLY_ALL * article.body_size
+
+
 def _hand_down(elements: list[_Element]) -> None:
-    """Tell each element what it lies in. An article within an article is a comment on it."""
+    """Tell each element what it lies in. An article within an article is a comment on it.
+
+    A *label* is an element within a line that has the name of chrome. It goes only where it is a whole block.
+    """
     for element in elements[1:]:
         parent, role = element.parent, element.role
+        element.in_label = parent.in_label
+        if role in (_NAMED, _DOUBTFUL):
+            if not _is_ruled_out_by_name(element, elements[0]):
+                role = _ARTICLE if element.tag == "article" else _PLAIN
+            elif element.tag in _BLOCKS:
+                role = _CHROME
+            else:
+                element.in_label = True
         if role == _HEADER:
             role = _TITLE if parent.article or parent.in_main else _CHROME
         element.is_dropped = parent.is_dropped or role == _CHROME or (role == _ARTICLE and bool(parent.article))
@@ -208,11 +269,12 @@ def candidate_blocks(page: str, roles: Roles | None = None) -> tuple[list[str],
     """
     elements, parsed = _parse(page, {} if roles is None else roles)
     _clear_wrappers(elements, parsed)
+    _measure(elements, parsed)
     _hand_down(elements)
     visible = (
         [(text, at) for text, at in block if not at.is_dropped and (at.heading or not at.in_title)] for block in parsed
     )
-    blocks = [block for block in visible if block and _size(block)]
+    blocks = [block for block in visible if any(text.strip() and not at.in_label for text, at in block)]
     headlines = [block for block in blocks if block[0][1].heading and block[0][1].heading.tag == "h1"]
     if articles := _declared_articles(blocks, headlines):
         blocks, rings = [block for block in blocks if block[0][1].article in articles], None

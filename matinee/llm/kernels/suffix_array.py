@@ -174,6 +174,9 @@ def _is_main(
     if not rings:
         # A declared article that is mostly shared is a copy, and finding copies is not this operator's business.
         return is_own | (2 * sizes[is_own].sum() < sizes.sum())
+    if not (sizes[is_own] >= rules.repeat_tokens).any() and 2 * sizes[is_own].sum() < sizes.sum():
+        # So is an unmarked page of which only scraps, such as a date or a counter, would be left.
+        is_own[:] = True
     n_copies = spreads[np.argmax(sizes * is_own)]
     is_own &= (spreads <= n_copies) | (spreads < rules.repeat_share * n_pages)
     return _around_headline(is_own, sizes, np.array(rings))

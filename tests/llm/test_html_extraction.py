@@ -18,6 +18,7 @@ from tests.builders import frame, rows_of
 from tests.llm.corpora import in_order, prose, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
+WHOLE = ["all this", "is", "kept"]
 
 
 def article(seed):
@@ -104,6 +105,32 @@ def test_copies_of_an_article_do_not_erase_each_other(spark):
     assert extracted(spark, [*pages, *[pages[-1]] * 30]) == ["\n\n".join(article(seed)) for seed in [*seeds, *[9] * 30]]
 
 
+def test_near_copies_of_an_unmarked_article_keep_it(spark):
+    own = [[*article(0), f"views {count}"] for count in range(4)]
+    assert extracted(spark, map(paragraphs, own)) == ["\n\n".join(blocks) for blocks in own]
+
+
+def test_a_whole_host_matches_a_plain_count_of_its_repeats(spark):
+    draw, pool = random.Random(3), [[f"p{passage}w{word}" for word in range(30)] for passage in range(4)]
+
+    def block(name):
+        shared = draw.choice(pool)[draw.randrange(10) : draw.randrange(20, 31)]
+        return [f"{name}a{word}" for word in range(draw.randrange(4, 14))] + shared + [f"{name}z"]
+
+    pages = [[[f"own{n}w{word}" for word in range(200)], *(block(f"{n}b{at}") for at in range(4))] for n in range(25)]
+    windows = [[[tuple(words[at : at + 8]) for at in range(len(words) - 7)] for words in page] for page in pages]
+    n_pages = Counter(window for page in windows for window in set(sum(page, [])))
+
+    def stays(words, own_windows):
+        covered = {word for window in own_windows if n_pages[window] >= 0.6 * len(pages) for word in window}
+        return 2 * len(covered) <= len(words)
+
+    kept = [[" ".join(words) for words, own in zip(*page) if stays(words, own)] for page in zip(pages, windows)]
+    assert 35 < sum(map(len, kept)) < 115
+    marked = [f"<article>{paragraphs(map(' '.join, page))}</article>" for page in pages]
+    assert extracted(spark, marked) == ["\n\n".join(blocks) for blocks in kept]
+
+
 def test_within_a_declared_article_only_what_most_pages_share_goes(spark):
     quotation, plea = prose("quotation", 20), "Please support our work"
     own = [[*article(n), *[quotation] * (n < 4)] for n in range(10)]
@@ -132,6 +159,16 @@ def test_text_that_only_other_hosts_repeat_stays(spark):
         ('<div class="has-sidebar"><h1>Title</h1>kept text<div class="sidebar">s</div></div>', ["Title", "kept text"]),
         ('<div class="ad">never closed<main>kept</main>', ["kept"]),
         pytest.param(f"&#{'9' * 5000};&#{'0' * 5000}65;", ["\N{REPLACEMENT CHARACTER}A"], id="endless numbers"),
+        ('<article><h1>T</h1><div class="article-body no-ads"><p>kept</div></article>', ["T", "kept"]),
+        ('<article><h1>T</h1>lead<div class="entry-content has-share-buttons">kept', ["T", "lead", "kept"]),
+        ('<article><h1>T</h1><div class="share-wrapper">kept text<div class="ad">a', ["T", "kept text"]),
+        ('<article class="post category-social"><h2>T</h2><p>kept</article>', ["T", "kept"]),
+        ('<article class="sponsored"><h2>T</h2><p>kept</article><article class="promo">x</article>', ["T", "kept"]),
+        ('<article><p>all this<section id="discussion">is</section><section id="related-work">kept', WHOLE),
+        ('<article><p>all this<section id="market-share">is</section><div class="notice">kept', WHOLE),
+        ('<article><p>kept<div class="related"><a href="/">More</a></div><div id="comments">much longer', ["kept"]),
+        ('<p>See <a class="related-link">the report</a> today.<p><span class="ad">Buy', ["See the report today."]),
+        ('<div class="ad">only an advert</div><article></article>', []),
         ("<p>kept<script>never closed", ["kept"]),
         ('<p>kept<a href="cut', ["kept"]),
     ],
