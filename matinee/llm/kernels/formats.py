@@ -52,11 +52,23 @@ class FormatAutomaton:
     min_length: int = 0
     max_bits_per_character: float = math.inf
 
+    def most_bits(self, length: int) -> float:
+        """The highest cost at which a string of some length is still about as typical as an example."""
+        return self.max_bits_per_character * length + _TOLERATED_BITS if length >= self.min_length else -math.inf
+
+    def walk(self, symbols: Iterable[str], state: int) -> tuple[float, int]:
+        """What some symbols cost from a state, and where they lead."""
+        total = 0.0
+        for symbol in symbols:
+            cost, state = self.arcs[state].get(symbol) or (self.unseen_bits[state], state)
+            total += cost
+        return total, state
+
     def bits(self, text: str) -> float:
         """The negative log2 likelihood of a string; infinite as soon as it is clearly less typical than any example."""
         if len(text) < self.min_length:
             return math.inf
-        total, state, limit = 0.0, 0, self.max_bits_per_character * len(text) + _TOLERATED_BITS
+        total, state, limit = 0.0, 0, self.most_bits(len(text))
         for character in (*text, END):
             cost, state = self.arcs[state].get(character) or (self.unseen_bits[state], state)
             total += cost

@@ -5,16 +5,17 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import accumulate, pairwise, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from matinee.llm.kernels.formats import FormatAutomaton, infer_format
+from matinee.llm.kernels.formats import END, FormatAutomaton, infer_format
 from matinee.llm.kernels.texts import SPACE, flat_bytes, slices
 
 KINDS = ("assign", "access", "hex", "learned")
@@ -92,6 +93,15 @@ def _one_of(characters: Iterable[str]) -> str:
     return f"[{listed}]" if listed else r"[^\s\S]"
 
 
+class _Section(NamedTuple):
+    """A stretch of a chain, its ``bits`` under a format, and by how many bits ordinary text explains it worse."""
+
+    start: int
+    end: int
+    bits: float = 0.0
+    odds: float = 0.0
+
+
 @dataclass(frozen=True)
 class SecretFormat:
     """An automaton, and the shape of the stretches that are put to it.
@@ -104,7 +114,6 @@ class SecretFormat:
     alphabet: frozenset[str]
     part: re.Pattern
     chain: re.Pattern
-    most_parts: int
     leads: frozenset[str]
     tails: frozenset[str]
 
@@ -116,16 +125,43 @@ class SecretFormat:
         joints = {character for around in marks for joint in around[1:-1] for character in joint}
         chain = re.compile(f"{part.pattern}(?:{_one_of(joints)}+{part.pattern})*")
         leads, tails = (frozenset(["", *(around[side] for around in marks)]) for side in (0, -1))
-        return cls(infer_format(examples), alphabet, part, chain, max(map(len, marks)) - 1, leads, tails)
-
-    def candidates(self, run: str) -> Iterator[tuple[int, int]]:
-        """Each chain of parts, and each section of it with no more parts than an example, as marks also join words."""
+        return cls(infer_format(examples), alphabet, part, chain, leads, tails)
+
+    def _starts(self, run: str, start: int) -> list[int]:
+        return sorted(start - len(lead) for lead in self.leads if run.endswith(lead, 0, start))
+
+    def _ends(self, run: str, end: int) -> list[int]:
+        return [end + len(tail) for tail in self.tails if run.startswith(tail, end)]
+
+    def _best_sections(
+        self, run: str, parts: list[re.Match], as_ordinary: Callable[[str], float]
+    ) -> Iterator[_Section]:
+        """For each part and state, the section with the best odds that ends there.
+
+        Two sections in one state gain the same from all that follows, so only the better need be carried on, and the
+        chain is walked once however many parts it has.
+        """
+        carried: dict[int, _Section] = {}
+        for part in parts:
+            opened = [(0, _Section(start, start)) for start in self._starts(run, part.start())]
+            going_on, carried, ordinary, reach = [*carried.items(), *opened], {}, as_ordinary(part[0]), part.end()
+            for state, (start, end, bits, odds) in going_on:
+                cost, state = self.automaton.walk(run[end:reach], state)
+                if state not in carried or odds + ordinary - cost > carried[state].odds:
+                    carried[state] = _Section(start, reach, bits + cost, odds + ordinary - cost)
+            for (state, (start, _, bits, odds)), end in product(carried.items(), self._ends(run, reach)):
+                cost, _ = self.automaton.walk([*run[reach:end], END], state)
+                if bits + cost <= self.automaton.most_bits(end - start):
+                    yield _Section(start, end, bits + cost, odds - cost)
+
+    def candidates(self, run: str, as_ordinary: Callable[[str], float]) -> Iterator[_Section]:
+        """The chains of parts that fit the format, and their best sections that do, as marks also join words."""
         for chain in self.chain.finditer(run):
-            parts = [part.span() for part in self.part.finditer(run, *chain.span())]
-            sections = {(part[0], end) for at, part in enumerate(parts) for _, end in parts[at : at + self.most_parts]}
-            for start, end in sections | {chain.span()}:
-                starts = [start - len(lead) for lead in self.leads if run.endswith(lead, 0, start)]
-                yield from product(starts, [end + len(tail) for tail in self.tails if run.startswith(tail, end)])
+            for start, end in product(self._starts(run, chain.start()), self._ends(run, chain.end())):
+                if (bits := self.automaton.bits(run[start:end])) < math.inf:
+                    yield _Section(start, end, bits, as_ordinary(chain[0]) - bits)
+            if len(parts := list(self.part.finditer(run, *chain.span()))) > 1:
+                yield from self._best_sections(run, parts, as_ordinary)
 
 
 def _learned_spans(stretches: list[tuple[int, int]], spans: list[Span]) -> list[Span]:
@@ -155,20 +191,17 @@ class SecretScanner:
     ordinary_costs: list[float]
     min_odds_bits: float
 
-    def odds_bits(self, candidate: str, automaton: FormatAutomaton) -> float:
-        as_secret = automaton.bits(candidate)
-        if as_secret == math.inf:
-            return -math.inf
-        words = " ".join(["", *_KEY_RUN.findall(candidate), ""])
-        return sum(self.ordinary_costs[a << 7 | b] for a, b in pairwise(words.encode())) - as_secret
+    def ordinary_bits(self, stretch: str) -> float:
+        words = " ".join(["", *_KEY_RUN.findall(stretch), ""])
+        return sum(self.ordinary_costs[a << 7 | b] for a, b in pairwise(words.encode()))
 
     def _secrets_in(self, run: str) -> list[tuple[int, int]]:
         return sorted(
-            (start, end)
+            (candidate.start, candidate.end)
             for known in self.formats.values()
             if len(run) >= known.automaton.min_length
-            for start, end in known.candidates(run)
-            if self.odds_bits(run[start:end], known.automaton) >= self.min_odds_bits
+            for candidate in known.candidates(run, self.ordinary_bits)
+            if candidate.odds >= self.min_odds_bits
         )
 
     def _scan(self, texts: pa.Array) -> Iterator[tuple[str, list[Span]]]:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.llm.columns import document_id, text_of, whole_row
@@ -17,21 +17,25 @@ from matinee.operators.joins import broadcast_if_small, lookup
 from matinee.runtime.scratch import materialize
 
 MAX_EXAMPLES = 1000
+MAX_EXAMPLE_BYTES = 256 << 10
 MIN_ODDS_BITS = 20.0
 REPLACEMENT = "[SECRET]"
 
 _SPARE_EXAMPLES = 50
 
 
-def _examples(labelled: DataFrame, max_examples: int) -> DataFrame:
-    """One row per kind, with the usable values that have the lowest hashes."""
-    usable = materialize(labelled.dropna().where(F.col("value") != "").distinct())
+def _examples(labelled: DataFrame, max_examples: int, max_bytes: int) -> DataFrame:
+    """One row per kind, with the usable values that have the lowest hashes, as far as they fit."""
+    usable = materialize(labelled.dropna().where(F.octet_length("value").between(1, max_bytes)).distinct())
     sized = lookup(usable, broadcast_if_small(usable.groupBy("kind").count()), "kind")
-    draw = (F.shiftrightunsigned(F.xxhash64("value"), 11) / 2**53).alias("draw")
+    draw = F.shiftrightunsigned(F.xxhash64("value"), 11) / 2**53
     # Only about twice the number that is wanted are gathered, however many a kind has.
     likely = sized.where(draw * F.col("count") < 2 * max_examples + _SPARE_EXAMPLES)
-    lowest = F.slice(F.sort_array(F.collect_list(F.struct(draw, "value"))), 1, max_examples)
-    return likely.groupBy("kind").agg(lowest.getField("value"))
+    by_kind, size = Window.partitionBy("kind"), F.octet_length("value")
+    ranked = likely.withColumn("rank", F.row_number().over(by_kind.orderBy(draw, "value")))
+    drawn = ranked.where(F.col("rank") <= max_examples)
+    filled = drawn.withColumn("n_bytes", F.sum(size).over(by_kind.orderBy(size, "rank")))
+    return filled.where(F.col("n_bytes") <= max_bytes).groupBy("kind").agg(F.sort_array(F.collect_list("value")))
 
 
 def fit_scanner(
@@ -39,12 +43,14 @@ def fit_scanner(
     credentials: DataFrame | None = None,
     max_examples: int = MAX_EXAMPLES,
     min_odds_bits: float = MIN_ODDS_BITS,
+    max_example_bytes: int = MAX_EXAMPLE_BYTES,
 ) -> SecretScanner:
     """Infer a format for each kind of credential, and count what ordinary text looks like in all documents.
 
     The examples are what the patterns label in the documents, and any further ``credentials`` as rows ``(kind,
-    value)``. Per kind, at most ``max_examples`` distinct non-empty values of any length are used, chosen by hash.
-    Without examples, the scanner finds only what the patterns find.
+    value)``. Per kind, at most ``max_examples`` distinct non-empty values are used, chosen by hash, and of those the
+    shortest that fit into ``max_example_bytes`` together. That bounds only what is learned from; secrets of any length
+    are found. Without examples, the scanner finds only what the patterns find.
     """
     texts = documents.select(text_of().alias("text"))
     evidence = materialize(texts.mapInArrow(gather_evidence, "kind string, value string, pair long, count long"))
@@ -55,7 +61,7 @@ def fit_scanner(
     labelled = evidence.select("kind", "value")
     if credentials is not None:
         labelled = labelled.unionByName(credentials.select("kind", "value"))
-    by_kind = sorted(_examples(labelled, max_examples).collect())
+    by_kind = sorted(_examples(labelled, max_examples, max_example_bytes).collect())
     formats = {kind: SecretFormat.infer(values) for kind, values in by_kind}
     return SecretScanner(formats, pair_costs(counts), min_odds_bits)
 

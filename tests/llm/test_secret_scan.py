@@ -7,7 +7,9 @@ import math
 import random
 import re
 import string
+import time
 
+import pyarrow as pa
 import pytest
 
 from matinee.llm import queries
@@ -86,6 +88,33 @@ def test_short_dotted_padded_and_long_credentials_are_found_whole(spark, shape):
     assert found[-1] == ""
 
 
+def test_learned_spans_are_those_of_scoring_every_section_of_a_chain(spark):
+    def key(seed):
+        return ".".join(["v1", *(made_up((seed, part), string.ascii_uppercase, 9) for part in range(3))])
+
+    fitted = fit_scanner(numbered(spark, [f"{prose(n)} token={key(n)}" for n in range(200)]))
+    automaton = fitted.formats["assign"].automaton
+    for n in range(40):
+        text = ".".join([*prose(n, n % 4).split(), key(f"unseen {n}"), *prose(-n, n % 3).split()])
+        parts = [part.span() for part in re.finditer(r"\w+", text)]
+        sections = [(start, end) for start, _ in parts for _, end in parts if start < end]
+        odds = [fitted.ordinary_bits(text[start:end]) - automaton.bits(text[start:end]) for start, end in sections]
+        covered = {at for section, bits in zip(sections, odds) if bits >= 20 for at in range(*section)}
+        (spans,) = fitted.spans(pa.array([text])).to_pylist()
+        assert covered and covered == {at for span in spans for at in range(span["start"], span["end"])}
+
+
+def test_credentials_of_a_megabyte_are_scanned_in_linear_time_and_found_whole(spark):
+    def dotted(n_parts):
+        digits = made_up(n_parts, HEX_DIGITS, 7 * n_parts)
+        return ".".join(digits[at : at + 7] for at in range(0, len(digits), 7))
+
+    texts = ["token=a1b2c3", f"token={dotted(200)}", f"token={dotted(125_000)}", made_up(0, HEX_DIGITS, 10**6)]
+    began = time.monotonic()
+    assert spans_in(spark, fit_scanner(numbered(spark, texts)), texts) == list(map(plain_spans, texts))
+    assert time.monotonic() - began < 120
+
+
 def test_long_words_numbers_and_paths_are_left_alone(spark, scanner):
     harmless = [prose(n, 6).replace(" ", joint) for n in range(30) for joint in ("", "-", "/", "_")]
     harmless += [made_up(f"number {n}", string.digits, 20) for n in range(30)] + ["Donaudampfschifffahrt", "-" * 80]
