@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from matinee.functions.once import computed_once
 from matinee.llm.columns import text_of, whole_row
-from matinee.operators.joins import BROADCAST_ROWS, lookup, salts_by_size
+from matinee.operators.joins import BROADCAST_ROWS, broadcast_if_small, lookup, salts_by_size
 from matinee.runtime.scratch import materialize
 
 MAX_SHARE = 0.01
 MIN_PAGES = 3
 
 _BLANKS = " \t\x0b\x0c\r"
+_LINE = ["site", "line_key"]
 
 
 def _site(host: str) -> Column:
@@ -38,6 +39,28 @@ def _is_among(key: Column, ordered: Column) -> Column:
     return (F.size(ordered) > 0) & F.coalesce(is_found, F.lit(False))
 
 
+def _distinct_pages(documents: DataFrame, host: str) -> DataFrame:
+    """Each site's different pages, as the sorted ``lines`` that are not blank, each a ``line_key`` and a ``size``."""
+    split = documents.select(_site(host), computed_once(texts=F.split(text_of(), "\n")))
+    sizes = F.transform("texts", lambda line: F.octet_length(F.btrim(line, F.lit(_BLANKS))))
+    lines = F.arrays_zip(_line_keys("texts").alias("line_key"), sizes.alias("size"))
+    pages = split.select("site", F.sort_array(F.filter(lines, lambda line: line["size"] > 0)).alias("lines"))
+    return materialize(pages.distinct())
+
+
+def _without_near_copies(frequent: DataFrame, pages: DataFrame) -> DataFrame:
+    """Lower each line's ``n_pages`` so that all the pages which consist mostly of frequent lines count as one."""
+    page_size = F.aggregate("lines.size", F.lit(0).cast("long"), lambda total, size: total + size)
+    sized = pages.select("site", "lines", computed_once(page=F.xxhash64("lines"), page_size=page_size))
+    lines = sized.select("site", "page", "page_size", F.inline("lines"))
+    shared = lookup(lines, broadcast_if_small(frequent.select(_LINE)), _LINE, "left_semi")
+    by_page = shared.groupBy("site", "page", "page_size")
+    totals = by_page.agg(F.sum("size").alias("shared_size"), F.collect_set("line_key").alias("keys"))
+    copied = totals.where("2 * shared_size > page_size").select("site", F.explode("keys").alias("line_key"))
+    counted = frequent.join(copied.groupBy(_LINE).agg((F.count("*") - 1).alias("n_copies")), _LINE, "left")
+    return counted.withColumn("n_pages", F.expr("n_pages - zeroifnull(n_copies)")).drop("n_copies")
+
+
 def boilerplate_lines(
     documents: DataFrame,
     host: str = "source",
@@ -51,20 +74,25 @@ def boilerplate_lines(
     sites. A line counts once per page. Every row is a page, also a repeated or empty one, and rows whose ``host`` is
     null or empty form one site. Only keys are shuffled, after each task has added up its own.
 
-    Without ``count_copies``, a site's rows with the same lines are one page. A much copied text is then not taken for
-    boilerplate, which matters where duplicates are removed afterwards and one of them should stay.
+    Without ``count_copies``, a site's rows with the same lines are one page. So are its near copies, which are the
+    pages that would lose over half their text: a line goes only if the other pages make it frequent, and then from all
+    of them. A much copied article is thus not taken for boilerplate, while the menu above it is. That matters where
+    duplicates are removed afterwards and one of them should stay.
     """
+    if count_copies:
+        pages, keys = documents.select(_site(host), "text"), _line_keys(F.split(text_of(), "\n"))
+    else:
+        pages, keys = _distinct_pages(documents, host), F.col("lines.line_key")
     # The null key stands for the page itself, so one aggregation counts both lines and pages.
-    keys = F.array_union(_line_keys(F.split(text_of(), "\n")), F.array(F.lit(None).cast("long")))
-    pages = documents.select(_site(host), keys.alias("keys"))
-    if not count_copies:
-        pages = pages.withColumn("keys", F.sort_array("keys")).distinct()
-    seen = pages.select("site", F.explode_outer("keys").alias("line_key"))
+    seen = pages.select("site", F.explode_outer(F.array_union(keys, F.expr("array(bigint(NULL))"))).alias("line_key"))
     counts = seen.groupBy("site", "line_key").agg(F.count("*").alias("n_pages"))
     repeated = materialize(counts.where(F.col("n_pages") >= min_pages))
     totals = repeated.where(F.isnull("line_key")).select("site", F.col("n_pages").alias("site_pages"))
     lines = lookup(repeated.where(F.isnotnull("line_key")), totals, "site", "inner")
-    return lines.where(F.col("n_pages") / F.col("site_pages") > max_share)
+    is_frequent = (F.col("n_pages") >= min_pages) & (F.col("n_pages") / F.col("site_pages") > max_share)
+    if not count_copies:
+        lines = _without_near_copies(materialize(lines.where(is_frequent)), pages)
+    return lines.where(is_frequent)
 
 
 def remove_lines(documents: DataFrame, boilerplate: DataFrame, host: str = "source") -> DataFrame:

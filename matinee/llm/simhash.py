@@ -106,10 +106,17 @@ def drop_near_duplicates(documents: DataFrame, settings: SimHashSettings = SimHa
     """Exactly one row of each of the :func:`near_duplicate_groups`, with all its columns.
 
     The smallest ``doc_id`` stays, null ids coming last. A tie is settled by a hash of the text, and of rows that agree
-    in both id and text any one stays.
+    in both id and text any one stays. Texts are shuffled only if many rows go, or where they are such repeated rows.
     """
-    _, classes = _classes(documents, settings)
+    prints, classes = _classes(documents, settings)
     firsts = classes.groupBy("root").agg(F.min("first").alias("first"))
-    staying = firsts.select(row_key(F.col("first.doc_id"), F.col("first.digest")))
+    staying = firsts.select(row_key(F.col("first.doc_id"), F.col("first.digest")), F.lit(True).alias("stays"))
+    keys = prints.groupBy(row_key(F.col("doc_id"), F.col("digest"))).count().join(staying, "row_key", "left")
+    thinned = materialize(keys.where("stays IS NULL OR count > 1"))
     rows = documents.select(whole_row(), row_key(document_id(), F.xxhash64(text_of())))
-    return rows.dropDuplicates(["row_key"]).join(staying.hint("merge"), "row_key").select("row.*")
+    kept = lookup(rows, broadcast_if_small(thinned.select("row_key")), "row_key", "left_anti")
+    repeated = thinned.where("stays").select("row_key")
+    if n_repeated := repeated.count():
+        copies = lookup(rows, broadcast_if_small(repeated, n_repeated), "row_key", "left_semi")
+        kept = kept.union(copies.dropDuplicates(["row_key"]))
+    return kept.select("row.*")

@@ -3,6 +3,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.builders import frame, rows_of
@@ -50,6 +51,25 @@ def test_a_much_copied_text_stays_once_and_whole(spark, tmp_path):
     assert rows_of(docs, "doc_id", "text") == [(0, prose(9)), (10, prose(10)), (11, prose(11))]
 
 
+def test_near_copies_leave_one_whole_article_each_and_menus_still_go(spark, tmp_path):
+    few, many = ("\n".join(prose((name, line), 100) for line in range(20)) for name in ("few", "many"))
+    texts = [f"{article}\nviews {count}" for count, article in enumerate([few] * 3 + [many] * 300)]
+    texts += ["brief", *map(prose, range(190))]
+    docs = documents(spark, [(doc_id, f"{MENU}\n{text}", "en", "site") for doc_id, text in enumerate(texts)])
+    # The three copies share a site with fewer than 300 pages, on which three make a line frequent.
+    docs = docs.withColumn("source", F.expr("if(doc_id < 3 OR doc_id > 400, 'small', 'large')"))
+    for stage in (corpus_pipeline.strip_boilerplate, corpus_pipeline.keep_one_of_near_duplicates):
+        docs = stage(spark, docs, str(tmp_path))
+    assert rows_of(docs, "doc_id", "text") == [(doc_id, texts[doc_id]) for doc_id in (0, 3, *range(303, len(texts)))]
+
+
+def test_the_classifier_stage_scores_odd_rows(spark, tmp_path):
+    rows = [*ODD_ROWS, *((doc_id, prose(doc_id), "en", "site") for doc_id in range(100, 180))]
+    folder = write_tables(spark, tmp_path, rows, range(100, 180))
+    kept = corpus_pipeline.keep_fluent_documents(spark, with_clashing_columns(documents(spark, rows)), folder)
+    assert [doc_id for (doc_id,) in rows_of(kept.where("doc_id BETWEEN 0 AND 99"), "doc_id")] == [9, 10, 20, 20, 20]
+
+
 @pytest.mark.parametrize(
     ("name", "n_documents"),
     [("quality_classifier", 15), ("line_dedup", 19), ("simhash_near_dedup", 12), ("secret_scan", 19), ("packing", 19)],
