@@ -48,7 +48,7 @@ def keep_fluent_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that a source repeats on many of its pages. Every document stays, even if nothing is left.
 
-    Copies count as one page, so that a much copied text reaches the next stage, which keeps one of them.
+    Copies and near copies count as one page, so that a much copied text reaches the next stage, which keeps one.
     """
     return with_current_length(drop_boilerplate_lines(_documents(spark, docs), count_copies=False)).select(COLUMNS)
 
