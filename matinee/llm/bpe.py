@@ -122,6 +122,8 @@ def encode(documents: DataFrame, tokenizer: CompiledTokenizer) -> DataFrame:
     The ids are those of the ``tokenizers`` library without added special tokens; a special token that is spelled out
     in the text is recognised. A null or empty text has no ids. Rows are encoded one by one and never shuffled, in time
     proportional to their length, also if a text is one endless word.
+
+    An empty table gives no rows, and other columns are ignored.
     """
     parts = {
         "tables": tokenizer.tables,

@@ -111,6 +111,8 @@ def exact_duplicate_groups(documents: DataFrame, block_bytes: int = BLOCK_BYTES)
     Texts are equal when identical after each run of ASCII white space has become one space; nothing is trimmed, null
     equals empty, and ``text_sha256`` is the digest of that form. Exactly one row of a group is ``kept``: that with the
     smallest ``doc_id``, null ids coming last, and just one of several rows that repeat that id.
+
+    Texts of any length are taken whole, an empty table gives no rows, and other columns are ignored.
     """
     identities = text_identities(documents, block_bytes)
     keeper = F.min(smallest_id_first("row")).alias("keeper")

@@ -120,6 +120,8 @@ def extract_main_text(
     A host with more than ``group_pages`` pages, or too much text for one suffix array, is dealt by hash into groups.
     Suffix arrays over its distinct texts nominate every repeat that could decide anything, and those are counted
     exactly over the whole host. So the result is that of one array, whatever the groups' sizes and the copies in them.
+
+    Pages of any length are taken whole, an empty table gives no rows, and other columns are ignored.
     """
     html = text_of("html").alias("html")
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html, host_of())

@@ -101,6 +101,8 @@ def remove_lines(documents: DataFrame, boilerplate: DataFrame, host: str = "sour
     All other lines stay as they are, blank ones included. A text that loses nothing is returned untouched, null too;
     one that loses every line becomes empty. Other columns are handed on; one named ``n_lines_removed`` is replaced.
     A short list is broadcast. Otherwise the pages are shuffled once, those of large sites to many tasks.
+
+    Texts of any length are taken whole, and an empty table gives no rows.
     """
     by_site = boilerplate.groupBy("site")
     lists = materialize(by_site.agg(F.collect_list("line_key").alias("listed"), F.max("site_pages").alias("size")))

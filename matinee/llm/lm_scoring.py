@@ -62,6 +62,8 @@ def score_documents(
     A null or blank text is just the end token. Repeated rows each train and are each scored, and a row for which
     ``held_out`` is null is held out. Without any training text, every byte has probability 1/256. To score a corpus
     by another one's model, pass their union and hold out the former.
+
+    Texts of any length are taken whole, an empty table gives no rows, and other columns are ignored.
     """
     if order not in _ORDERS:
         raise ValueError(f"order must lie between {_ORDERS[0]} and {_ORDERS[-1]}")

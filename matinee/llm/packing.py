@@ -33,6 +33,8 @@ def pack(encoded: DataFrame, sequence_length: int = SEQUENCE_LENGTH, end_id: int
     Documents keep the order of their partitions, so sort or shuffle first to choose it. The ids are stored, which pins
     that order against retries. One pass adds up each partition's tokens; the prefix sums of those totals tell the
     second pass where each partition begins. No token is shuffled.
+
+    Documents of any length are taken whole, an empty table gives no rows, and other columns are ignored.
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive")

@@ -140,6 +140,8 @@ def classify(
     a language without training text has null scores, and one without other trusted text a null threshold. Null and
     empty ``lang`` are one language, reported as empty. Repeated rows each get the same verdict and count once in the
     quantiles.
+
+    Texts of any length are taken whole, an empty table gives no rows, and other columns are ignored.
     """
     rows = documents.select(
         document_id(), language(), _has_words().alias("has_words"), row_key(document_id(), content_digest())

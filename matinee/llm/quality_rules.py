@@ -89,6 +89,8 @@ def build_ledger(documents: DataFrame, path: str | None = None) -> DataFrame:
     The ledger is written as Parquet to a new ``path``, or else kept for the session. Every row gets an entry, also a
     repeated one or one without id. A null or blank text measures zero throughout and so fails only for its length. A
     measurement exactly at a rule's limit passes.
+
+    Texts of any length are taken whole, an empty table gives no rows, and other columns are ignored.
     """
     schema = ", ".join(f"{name} long" for name in ("doc_id", *MEASUREMENTS))
     measured = documents.select(document_id(), text_of().alias("text")).mapInArrow(measure, schema)

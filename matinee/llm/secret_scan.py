@@ -73,6 +73,8 @@ def find_secrets(documents: DataFrame, scanner: SecretScanner) -> DataFrame:
     access key id), ``hex`` (24 or more small hexadecimal digits) and ``learned`` (a candidate that fits an inferred
     format and lies within no other span). Spans of different kinds may overlap; they are ordered by start and then by
     kind as listed. Every row is scanned on its own, and a null or empty text has no spans.
+
+    Texts of any length are taken whole, an empty table gives no rows, and other columns are ignored.
     """
 
     @F.arrow_udf("array<struct<kind string, start long, end long>>")

@@ -91,6 +91,8 @@ def near_duplicate_groups(documents: DataFrame, settings: SimHashSettings = SimH
     component is named by the smallest ``doc_id`` that links reach, and is null only if none of its rows has an id.
     Repeated rows each get a result row and each count. Texts without words link to each other like any equal texts.
     Equal fingerprints are searched once, however many documents share them.
+
+    Texts of any length are taken whole, an empty table gives no rows, and other columns are ignored.
     """
     prints, classes = _classes(documents, settings)
     classes = materialize(classes)
