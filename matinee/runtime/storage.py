@@ -60,6 +60,14 @@ def matching(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     return [status.getPath().getName() for status in system.globStatus(pattern)]
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, unless another job has just done so."""
+    (system, old), (_, new) = file_system(spark, source), file_system(spark, target)
+    system.mkdirs(new.getParent())
+    if not system.rename(old, new) and system.exists(old):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def size_bytes(spark: SparkSession, path: str) -> int:
     system, location = file_system(spark, path)
     return system.getContentSummary(location).getLength()

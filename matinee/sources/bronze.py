@@ -64,8 +64,8 @@ def _readable_names(chosen: DataFrame) -> list[str]:
 class Bronze:
     """A bronze folder.
 
-    Batch loads go to ``loaded/event_type=<type>/load=<time>/event_date=<day>`` and the stream's files to
-    ``streamed/event_type=<type>``. Events from elsewhere may lie at any depth below ``<type>_events`` or
+    Batch loads go to ``loaded/event_type=<type>/load=<time>/event_date=<day>/<type>_<time>*`` and the stream's files
+    to ``streamed/event_type=<type>``. Events from elsewhere may lie at any depth below ``<type>_events`` or
     ``<type>_events.parquet``. Readers see all of them, and a type without files is empty. A load or a batch of the
     stream appears in those folders only once it is committed.
 
@@ -202,6 +202,14 @@ class Bronze:
         self._loads.recover()
         return self._position_after(self._loads.next_number() - 1)
 
+    def _name_by_type(self, staged: str) -> None:
+        """Put the event type before the name of each file of a load, which a single write cannot do."""
+        system, pattern = storage.file_system(self.spark, storage.literal_pattern(staged) + "/*/*/*/*.parquet")
+        for file in [status.getPath() for status in system.globStatus(pattern)]:
+            folder = file.getParent().toString()
+            event_type = folder.rpartition("/event_type=")[2].partition("/")[0]
+            storage.move(self.spark, file.toString(), storage.join(folder, f"{event_type}_{file.getName()}"))
+
     @contextmanager
     def loading(self, events: DataFrame, run_time: datetime, end: Position | None = None) -> Iterator[None]:
         """Write parsed events as one load that ``end``s at a topic position. It counts if the block ends well."""
@@ -212,6 +220,7 @@ class Bronze:
         writer = filed.hint("rebalance", "event_type", "event_date").write.option("mapreduce.output.basename", load)
         with self._loads.attempt(number, end=end or self._position_after(number - 1)) as staged:
             writer.parquet(staged, partitionBy=["event_type", "load", "event_date"])
+            self._name_by_type(staged)
             self._file_table(_LOADED).add(staged)
             yield
 

@@ -62,15 +62,13 @@ class Landing:
         system.delete(emptied, True)
 
     def _move_contents(self, source: str, target: str) -> None:
-        system, parent = storage.file_system(self.spark, target)
+        """Folders that the target lacks move whole, and the others are merged."""
         for name in storage.children(self.spark, source):
             if name.startswith(("_", ".")):
                 continue
-            paths = storage.join(source, name), storage.join(target, name)
-            old, new = (storage.file_system(self.spark, path)[1] for path in paths)
-            if not system.exists(new):
-                system.mkdirs(parent)
-                if not system.rename(old, new) and system.exists(old):
-                    raise OSError(f"Could not move {paths[0]} to {paths[1]}")
-            elif system.getFileStatus(new).isDirectory():
-                self._move_contents(*paths)
+            old, new = storage.join(source, name), storage.join(target, name)
+            system, location = storage.file_system(self.spark, new)
+            if not system.exists(location):
+                storage.move(self.spark, old, new)
+            elif system.getFileStatus(location).isDirectory():
+                self._move_contents(old, new)

@@ -95,7 +95,7 @@ def test_loads_take_each_line_once_and_are_found_by_load_time_and_pruned_by_even
     assert load(4)
     stamps = ["20250404_000000", "20250405_000000", "20250407_000000", "20250407_000000"]
     assert rows_of(bronze.ingested(), "msg_offset", "load_stamp") == list(enumerate(stamps))
-    assert [Path(path).name[:15] for (path,) in rows_of(bronze.files("watch"))] == stamps
+    assert [Path(path).name[:21] for (path,) in rows_of(bronze.files("watch"))] == [f"watch_{at}" for at in stamps]
     assert rows_of(bronze.read("watch", latest_files(bronze.files("watch"), 2)), "movie_id") == [("m2",), ("m3",)]
     morning, night = (replace(bronze, period=(at(days=-15), at(days=-15, hours=hours))) for hours in (12, 1))
     assert [rows_of(part.read("watch"), "movie_id") for part in (morning, night)] == [[("m1",)], []]
