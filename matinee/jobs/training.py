@@ -18,7 +18,7 @@ from matinee.models.evaluation import CUTOFFS, evaluate
 from matinee.models.hybrid import HybridSettings, fit_hybrid, validate_pairs, validation_errors
 from matinee.models.neural import NeuralSettings, fit_neural
 from matinee.models.recommenders import Recommender
-from matinee.models.store import BYTES_PER_MIB, load_model, open_models, save_model, verify_model
+from matinee.models.store import BYTES_PER_MIB, load_model, open_models, replace_model, verify_model
 from matinee.models.svd import SvdSettings, fit_svd
 from matinee.operators import splits
 from matinee.operators.drift import row_counts
@@ -94,7 +94,7 @@ def train(
     def fit_and_save() -> dict[str, Any]:
         fit = fit_svd(training, svd) if model_type == "svd" else fit_hybrid(training, hybrid)
         card = replace(fit.model.card, model_version=model_version, training_commit=training_commit)
-        save_model(replace(fit.model, card=card), model_path)
+        replace_model(replace(fit.model, card=card), model_path)
         return fit.diagnostics()
 
     checks, diagnostics, sizes = together(
@@ -142,7 +142,7 @@ def train_with_validation(
     """
     validation = read_pairs_table(spark, validation_path, "rating")
     fit = fit_hybrid(rated_rows(read_interactions(spark, data_path)).withColumn("split", F.lit("fit")), hybrid)
-    save_model(fit.model, model_path)
+    replace_model(fit.model, model_path)
     ratings = validation.select(*PAIR, finite(F.col("rating").try_cast("double")).alias("rating"))
     validated, is_valid = together(
         spark,

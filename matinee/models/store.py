@@ -29,6 +29,7 @@ from matinee.operators.joins import lookup, stack
 from matinee.runtime import storage
 from matinee.runtime.concurrency import together
 from matinee.runtime.frames import local_frame, records
+from matinee.runtime.scratch import new_folder
 from matinee.sources.interactions import read_interactions
 from matinee.sources.tables import read_or_empty, table_path
 
@@ -133,6 +134,18 @@ def verify_model(spark: SparkSession, path: str) -> bool:
     return {"users", "movies"} <= readable
 
 
+def replace_model(model: Recommender, path: str) -> None:
+    """Like :func:`save_model`, but a model that is there already stays unless the new one passes verification first."""
+    spark = model.users.sparkSession
+    if storage.exists(spark, storage.join(path, "part=card")):
+        trial = new_folder(spark, "model")
+        save_model(model, trial)
+        if not verify_model(spark, trial):
+            raise RuntimeError(f"The new model failed verification, so the one at {path} stays")
+        model = load_model(spark, trial)
+    save_model(model, path)
+
+
 def _checked_versions(spark: SparkSession, models_folder: str) -> DataFrame:
     def check(name: str) -> dict[str, Any]:
         path = storage.join(models_folder, name)

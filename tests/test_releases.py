@@ -50,6 +50,14 @@ def test_missing_empty_and_damaged_models_are_invalid(spark, tmp_path):
     assert not any(store.verify_model(spark, str(tmp_path / name)) for name in ("absent", "empty", "damaged"))
 
 
+def test_a_saved_model_gives_way_only_to_a_valid_one(spark, tmp_path):
+    for n_movies in (3, 5):
+        store.replace_model(svd_model(spark, USERS, MOVIES[:n_movies]), str(tmp_path))
+    with pytest.raises(RuntimeError, match="stays"):
+        store.replace_model(svd_model(spark, USERS, []), str(tmp_path))
+    assert store.load_model(spark, str(tmp_path)).movies.count() == 5
+
+
 def test_versions_with_any_name_are_saved_promoted_and_loaded(spark, tmp_path):
     versions, models = ["2025-03-04T02:00", "team/a=100% [b]"], str(tmp_path / "models")
     write_file(tmp_path / "model_cards.parquet", store.CARD_SCHEMA, [(name, at(), "svd", 3.0) for name in versions])
