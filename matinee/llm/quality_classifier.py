@@ -26,6 +26,7 @@ log = logging.getLogger(__name__)
 
 _STEPS_PER_DECADE = 1000
 _SPARE_DRAWS = 50
+_DRAWS_PER_BAND = 200
 _DOCUMENT = ["doc_id", "lang"]
 
 
@@ -80,10 +81,13 @@ def _training_sample(documents: DataFrame, trusted: DataFrame, settings: Classif
     quota = F.least(F.ceil(n_trusted / 2), F.greatest(share, F.lit(min(settings.min_language_documents, bound))))
     sized = lookup(known, broadcast_if_small(known.groupBy("lang").count()), "lang")
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53
-    # Only about twice a language's quota are ranked, however many documents it has.
+    # Only about twice a language's quota are ranked, and those in short bands of draws, not all in one task.
     likely = sized.where(draw * n_trusted < 2 * quota + _SPARE_DRAWS)
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "doc_id"))
-    return likely.withColumn("rank", rank).where(F.col("rank") <= quota).select(_DOCUMENT)
+    banded, band = likely.withColumn("band", F.floor(draw * n_trusted / _DRAWS_PER_BAND)), ["lang", "band"]
+    n_earlier = F.sum("count").over(Window.partitionBy("lang").orderBy("band")) - F.col("count")
+    offsets = banded.groupBy(band).count().select(*band, n_earlier.alias("n_earlier"))
+    rank = F.col("n_earlier") + F.row_number().over(Window.partitionBy(band).orderBy(draw, "doc_id"))
+    return banded.join(offsets, band).withColumn("rank", rank).where(F.col("rank") <= quota).select(_DOCUMENT)
 
 
 def _fitted(documents: DataFrame, trusted: DataFrame, settings: ClassifierSettings) -> tuple[DataFrame, TrigramModel]:
