@@ -10,14 +10,15 @@ from __future__ import annotations
 import math
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from matinee.kernels.arrays import numbers
 from matinee.llm.columns import document_id, text_of
 from matinee.llm.kernels.blocks import census, pack_blocks, score_block, tally_grams, tally_words
 from matinee.llm.kernels.ppm import TRUNK_ORDER, gram_mask, grow, weigh_branch
-from matinee.operators.joins import stack
+from matinee.operators.joins import broadcast_if_small, stack
+from matinee.operators.ordering import with_position
 from matinee.runtime.scratch import materialize
 
 ORDER = 4
@@ -37,6 +38,20 @@ def _total_counts(listed: DataFrame, key: Column | str) -> DataFrame:
     return listed.groupBy(key).agg(F.sum("count").alias("count"))
 
 
+def _numbered(packed: DataFrame) -> tuple[DataFrame, int]:
+    """Store the blocks, and give each a ``block`` number from 0 without moving it; also returns how many there are."""
+    stored = materialize(packed.withColumn("place", F.monotonically_increasing_id()))
+    places = with_position(stored.select("place"), ["place"], "block")
+    n_blocks = places.count()
+    return stored.join(broadcast_if_small(places, n_blocks), "place").drop("place"), n_blocks
+
+
+def _one_per_task(rows: DataFrame, n_blocks: int) -> GroupedData:
+    """Blocks are large and few, so a hash would give some tasks several and others none."""
+    numbered = rows.withColumn("block", F.col("block").cast("int"))
+    return numbered.repartitionById(max(1, n_blocks), "block").groupBy("block")
+
+
 def gram_weights(counts: DataFrame, order: int) -> DataFrame:
     """From stored rows ``(gram, count)``, each gram's log10 probability under the trie of those counts, as ``weight``.
 
@@ -69,7 +84,7 @@ def score_documents(
         raise ValueError(f"order must lie between {_ORDERS[0]} and {_ORDERS[-1]}")
     rows = documents.select(document_id(), F.coalesce(held_out, F.lit(True)).alias("held_out"), text_of().alias("text"))
     packed = rows.mapInArrow(partial(pack_blocks, block_bytes=block_bytes), "documents binary")
-    blocks = materialize(packed.withColumn("block", F.monotonically_increasing_id()))
+    blocks, n_blocks = _numbered(packed)
 
     words = blocks.mapInArrow(partial(census, key="word", tally=tally_words), "block long, word binary, count long")
     grams = blocks.mapInArrow(
@@ -82,7 +97,7 @@ def score_documents(
         words.drop("count").join(word_weights.hint("merge"), "word"),
         grams.drop("count").join(gram_weights(materialize(_total_counts(grams, "gram")), order).hint("merge"), "gram"),
     ]
-    answered = blocks.groupBy("block").cogroup(stack(answers).groupBy("block"))
+    answered = _one_per_task(blocks, n_blocks).cogroup(_one_per_task(stack(answers), n_blocks))
     sums = answered.applyInArrow(lambda block, weights: score_block(block, weights, order, SMOOTHING), _SUMS)
 
     log_total = math.log10(n_training + SMOOTHING * (n_distinct + 1))
