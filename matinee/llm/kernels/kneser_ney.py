@@ -194,26 +194,32 @@ def _levels(shard: pa.StructScalar, backoff: Backoff) -> list[Level]:
     ]
 
 
+def _log_units(probabilities: np.ndarray, trigrams: np.ndarray) -> np.ndarray:
+    n_words = np.where(trigrams & _ID_MASK == UNKNOWN, N_UNKNOWN_WORDS, 1)
+    return np.rint(LOG_UNITS * np.log10(probabilities / n_words)).astype(np.int64)
+
+
 def score_requests(batches: Iterator[pa.RecordBatch], backoffs: Broadcast) -> Iterator[pa.RecordBatch]:
-    """From shards, each followed by requests to it, each document's share of tokens, ends and log10 probability."""
+    """From shards, each followed by requests to it, each document's share of tokens, ends and log10 probability.
+
+    The probability is given by the whole model, and by its unigrams alone.
+    """
     for row in (row for batch in batches for row in batch.to_struct_array()):
         if row["gram"].is_valid:
             lang = row["lang"].as_py()
-            levels = _levels(row, backoffs.value[lang])
+            lowest, middle, highest = _levels(row, backoffs.value[lang])
             continue
         excerpt, documents = _expand(row["excerpt"]), pa.RecordBatch.from_struct_array(row["documents"].values)
         trigrams = _trigrams(excerpt, _is_middle(excerpt, *row["share"].as_py()))
         # Searches in ascending order stay in the cache.
         distinct, places = np.unique(trigrams, return_inverse=True)
-        probabilities = 1 / (len(backoffs.value[lang].continuations) - 1)
-        for level in levels:
-            probabilities = level.interpolate(distinct, probabilities)
-        probabilities = probabilities[places]
-        predicted, offsets = trigrams & _ID_MASK, offsets_of(numbers(documents["n_tokens"]))
-        probabilities[predicted == UNKNOWN] /= N_UNKNOWN_WORDS
+        by_unigrams = lowest.interpolate(distinct, 1 / (len(backoffs.value[lang].continuations) - 1))
+        probabilities = highest.interpolate(distinct, middle.interpolate(distinct, by_unigrams))
+        offsets = offsets_of(numbers(documents["n_tokens"]))
         shares = {
             "lang": pa.repeat(lang, len(documents)),
-            "n_ends": segment_sums(predicted == END, offsets),
-            "log_units": segment_sums(np.rint(LOG_UNITS * np.log10(probabilities)).astype(np.int64), offsets),
+            "n_ends": segment_sums(trigrams & _ID_MASK == END, offsets),
+            "log_units": segment_sums(_log_units(probabilities, distinct)[places], offsets),
+            "unigram_units": segment_sums(_log_units(by_unigrams, distinct)[places], offsets),
         }
         yield pa.record_batch(dict(zip(documents.schema.names, documents.columns)) | shares)

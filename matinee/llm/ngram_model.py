@@ -30,7 +30,7 @@ _BYTES_BESIDE_A_WORD = 12
 _REQUESTS = (
     "shard long, share array<long>, documents array<struct<doc_id long, digest long, n_tokens long>>, excerpt binary"
 )
-_SHARES = "doc_id long, digest long, n_tokens long, lang string, n_ends long, log_units long"
+_SHARES = "doc_id long, digest long, n_tokens long, lang string, n_ends long, log_units long, unigram_units long"
 
 
 class VocabularyTooLarge(ValueError):
@@ -147,6 +147,8 @@ def perplexities(documents: DataFrame, model: TrigramModel) -> DataFrame:
     Perplexity is per token, the end of the text being one. Each task deals its documents' trigrams to the shards, a
     join brings them to the counts, and the partial sums are added up per document. A shard is copied to as many tasks
     as its share of the traffic calls for, so neither a large language nor a frequent word holds up the join.
+
+    ``unigram_perplexity`` is that of the model's lowest level alone, to which the order of the words means nothing.
     """
     context = documents.sparkSession.sparkContext
     rows = documents.select(document_id(), content_digest(), language(), text_of().alias("text"))
@@ -157,4 +159,5 @@ def perplexities(documents: DataFrame, model: TrigramModel) -> DataFrame:
     return shares.groupBy("doc_id", "digest", "lang").agg(
         (F.sum("n_tokens") / F.sum("n_ends") - 1).cast("long").alias("n_words"),
         F.pow(10, -F.sum("log_units") / F.sum("n_tokens") / LOG_UNITS).alias("perplexity"),
+        F.pow(10, -F.sum("unigram_units") / F.sum("n_tokens") / LOG_UNITS).alias("unigram_perplexity"),
     )

@@ -39,6 +39,11 @@ class ClassifierSettings:
     half of its trusted documents, rounded up; they are chosen by hash. The model knows those by heart, so all the other
     trusted documents set each language's threshold: ``tolerance`` times the ``quantile`` of their perplexities.
 
+    Rare words move a perplexity far more than word order does, so that threshold lets jumbled text pass. A second one
+    goes by the ratio of a text's perplexity to that of its unigrams, in which rare words cancel. The limit is the same
+    ``quantile`` of the trusted ratios, and 1 at least. As short texts vary more, a whole text may be ``order_odds``
+    times less probable than the limit allows. A language whose trusted text gains nothing from order has no limit.
+
     The model knows every word that its sample repeats. If those words take more than ``vocabulary_bytes``, which is
     what each task is sent, the bound on the sample is halved until they fit.
     """
@@ -49,6 +54,7 @@ class ClassifierSettings:
     vocabulary_bytes: int = VOCABULARY_BYTES
     shard_trigrams: int = SHARD_TRIGRAMS
     min_language_documents: int = 1_000
+    order_odds: float = 1_000.0
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
@@ -57,12 +63,12 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
     return verdicts.where("doc_id IS NOT NULL AND quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
 
 
-def language_quantiles(scores: DataFrame, **quantiles: float) -> DataFrame:
-    """Per ``lang``, the named quantiles of ``perplexity`` over all rows, rounded up by at most 0.23%.
+def language_quantiles(scores: DataFrame, measure: Column | str = "perplexity", **quantiles: float) -> DataFrame:
+    """Per ``lang``, the named quantiles of a positive ``measure`` over all rows, rounded up by at most 0.23%.
 
     They are read from a histogram, so a language's window holds some thousand rows however large the language is.
     """
-    step = F.ceil(F.log10("perplexity") * _STEPS_PER_DECADE).alias("step")
+    step = F.ceil(F.log10(measure) * _STEPS_PER_DECADE).alias("step")
     by_language = Window.partitionBy("lang")
     reached = F.sum("count").over(by_language.orderBy("step")) / F.sum("count").over(by_language)
     histogram = scores.groupBy("lang", step).count().withColumn("reached", reached)
@@ -104,20 +110,25 @@ def _fitted(documents: DataFrame, trusted: DataFrame, settings: ClassifierSettin
 
 
 def _judged(documents: DataFrame, trusted: DataFrame, settings: ClassifierSettings) -> DataFrame:
-    """Per ``row_key`` of a scored document: ``n_words``, ``perplexity``, ``threshold`` and ``bucket``."""
+    """Per ``row_key`` of a scored document: ``n_words``, ``perplexity``, both thresholds and ``bucket``."""
     trusted = trusted.select(document_id()).dropna().distinct()
     training, model = _fitted(documents, trusted, settings)
     scores = materialize(perplexities(documents, model))
     unseen = scores.where("n_words > 0").join(training, _DOCUMENT, "left_anti").join(trusted, "doc_id", "left_semi")
-    limits = language_quantiles(scores, head=1 / 3, middle=2 / 3).join(
-        language_quantiles(unseen, usual=settings.quantile), "lang", "left"
+    unseen, perplexity, unordered = materialize(unseen), F.col("perplexity"), F.col("unigram_perplexity")
+    ratios = language_quantiles(unseen, perplexity / unordered, median_ratio=0.5, usual_ratio=settings.quantile)
+    limits = (
+        language_quantiles(scores, head=1 / 3, middle=2 / 3)
+        .join(language_quantiles(unseen, usual=settings.quantile), "lang", "left")
+        .join(ratios.where("median_ratio < 1"), "lang", "left")
     )
-    perplexity = F.col("perplexity")
+    ratio_limit = F.when(F.col("usual_ratio") < 1, 1).otherwise(F.col("usual_ratio"))
     return lookup(scores, broadcast_if_small(materialize(limits), len(model.lexicons)), "lang").select(
         row_key(F.col("doc_id"), F.col("digest")),
         "n_words",
         "perplexity",
         (settings.tolerance * F.col("usual")).alias("threshold"),
+        (unordered * ratio_limit * F.pow(settings.order_odds, 1 / (F.col("n_words") + 1))).alias("order_threshold"),
         F.when(perplexity <= F.col("head"), "head")
         .when(perplexity <= F.col("middle"), "middle")
         .otherwise("tail")
@@ -130,20 +141,20 @@ def _has_words() -> Column:
 
 
 def _is_too_perplexing() -> Column:
-    return F.coalesce(F.col("perplexity") > F.col("threshold"), F.lit(False))
+    return F.coalesce(F.col("perplexity") > F.least("threshold", "order_threshold"), F.lit(False))
 
 
 def classify(
     documents: DataFrame, trusted: DataFrame, settings: ClassifierSettings = ClassifierSettings()
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``lang``, ``n_words``, ``perplexity``, ``threshold``, ``bucket`` and ``kept``.
+    """Per document: ``doc_id``, ``lang``, ``n_words``, ``perplexity``, two thresholds, ``bucket`` and ``kept``.
 
     ``trusted`` lists the ``doc_id`` of good documents among them. ``bucket`` is the third of all the language's
     documents that this one falls in: head, middle or tail. A document is rejected if it has no words, as a null text
-    has none, or if its perplexity is above the threshold; at the threshold it stays. What cannot be judged is kept:
-    a language without training text has null scores, and one without other trusted text a null threshold. Null and
-    empty ``lang`` are one language, reported as empty. Repeated rows each get the same verdict and count once in the
-    quantiles.
+    has none, or if its perplexity is above the language's ``threshold`` or above the ``order_threshold`` for its own
+    words; at a threshold it stays. What cannot be judged is kept: a language without training text has null scores,
+    and one without other trusted text null thresholds. Null and empty ``lang`` are one language, reported as empty.
+    Repeated rows each get the same verdict and count once in the quantiles.
 
     Texts of any length are taken whole, an empty table gives no rows, and other columns are ignored.
     """

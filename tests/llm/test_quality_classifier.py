@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -25,7 +26,7 @@ class PlainKneserNey:
     def __init__(self, texts, vocabulary):
         self.vocabulary = vocabulary
         counts = Counter(trigram for text in texts for trigram in self.trigrams(text))
-        self.followers, self.discounts = defaultdict(dict), {}
+        self.followers, self.discounts, self.sums = defaultdict(dict), {}, {}
         for order in (3, 2, 1):
             for gram, count in counts.items():
                 self.followers[gram[:-1]][gram[-1]] = count
@@ -51,11 +52,13 @@ class PlainKneserNey:
         counts, discounts = self.followers[gram[:-1]], self.discounts[len(gram)]
         if not counts:
             return self.probability(gram[1:])
-        own, spare = counts.get(gram[-1], 0), sum(discounts[min(count, 3)] for count in counts.values())
-        return (own - discounts[min(own, 3)] + spare * self.probability(gram[1:])) / sum(counts.values())
+        if gram[:-1] not in self.sums:
+            self.sums[gram[:-1]] = sum(discounts[min(count, 3)] for count in counts.values()), sum(counts.values())
+        own, (spare, total) = counts.get(gram[-1], 0), self.sums[gram[:-1]]
+        return (own - discounts[min(own, 3)] + spare * self.probability(gram[1:])) / total
 
-    def perplexity(self, text):
-        logs = [math.log10(self.probability(gram)) - 7 * (gram[-1] == "<unk>") for gram in self.trigrams(text)]
+    def perplexity(self, text, order=3):
+        logs = [math.log10(self.probability(gram[-order:])) - 7 * (gram[-1] == "<unk>") for gram in self.trigrams(text)]
         return 10 ** (-sum(logs) / len(logs))
 
 
@@ -77,8 +80,8 @@ def test_sharded_counts_give_the_perplexities_of_the_definition(spark):
     texts = [prose(0), prose("unseen"), prose("unseen").upper(), "baba " * 9, "", "wholly foreign words"]
     rows = [(number, text, lang, "site") for number, text in enumerate(texts) for lang in ("de", "en")]
     scored = perplexities(documents(spark, [*rows, rows[0], (9, "baba", "fr", "site")]), model)
-    assert rows_of(scored, "doc_id", "lang", "n_words", "perplexity") == [
-        (number, lang, len(words_of(text)), pytest.approx(plain[lang].perplexity(text), rel=1e-5))
+    assert rows_of(scored, "doc_id", "lang", "n_words", "perplexity", "unigram_perplexity") == [
+        (number, lang, len(words_of(text)), *(pytest.approx(plain[lang].perplexity(text, n), rel=1e-5) for n in (3, 1)))
         for number, text, lang, _ in rows
     ]
 
@@ -104,18 +107,36 @@ def test_the_query_leads_from_its_sample_to_the_thresholds_and_verdicts_of_the_d
     corpus, trusted = queries.read_documents(spark, data_dir), queries.read_trusted_ids(spark, data_dir)
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11).alias("draw")
     by_draw = rows_of(corpus.join(trusted, "doc_id").select(draw, "doc_id", "lang", "text"))
-    found = rows_of(queries.perplexity_verdicts(spark, data_dir), "doc_id", "lang", "perplexity", "threshold", "kept")
+    verdicts = queries.perplexity_verdicts(spark, data_dir)
+    found = rows_of(verdicts, "doc_id", "lang", "perplexity", "threshold", "order_threshold", "kept")
     scores = {doc_id: perplexity for doc_id, _, perplexity, *_ in found}
     assert len(found) == corpus.count()
     for lang in {row[2] for row in by_draw}:
         own = [(doc_id, text) for _, doc_id, its_lang, text in by_draw if its_lang == lang and words_of(text)]
         training, others = [text for _, text in own[: math.ceil(len(own) / 2)]], own[math.ceil(len(own) / 2) :]
-        shortest_id, shortest = min(others, key=lambda row: len(row[1]))
-        expected = PlainKneserNey(training, vocabulary(training)).perplexity(shortest)
-        assert scores[shortest_id] == pytest.approx(expected, rel=1e-5)
-        usual = sorted(scores[doc_id] for doc_id, _ in others)[math.ceil(0.99 * len(others)) - 1]
-        for *_, perplexity, threshold, kept in (row for row in found if row[1] == lang):
-            assert threshold == pytest.approx(2 * usual, rel=0.0024) and kept == (perplexity <= threshold)
+        plain, place = PlainKneserNey(training, vocabulary(training)), math.ceil(0.99 * len(others)) - 1
+        assert all(scores[doc_id] == pytest.approx(plain.perplexity(text), rel=1e-5) for doc_id, text in others)
+        usual = sorted(scores[doc_id] for doc_id, _ in others)[place]
+        ratio = max(1, sorted(scores[doc_id] / plain.perplexity(text, 1) for doc_id, text in others)[place])
+        for doc_id, _, perplexity, threshold, order_threshold, kept in (row for row in found if row[1] == lang):
+            assert threshold == pytest.approx(2 * usual, rel=0.0024)
+            assert kept == (perplexity <= min(threshold, order_threshold))
+            if text := dict(others).get(doc_id):
+                allowed = plain.perplexity(text, 1) * ratio * 1000 ** (1 / (len(words_of(text)) + 1))
+                assert order_threshold == pytest.approx(allowed, rel=0.0024)
+
+
+def test_the_same_words_in_a_jumbled_order_are_rejected(spark):
+    phrases, draw = [prose(number, 4) for number in range(300)], random.Random(0)
+    fluent = [" ".join(draw.choices(phrases, k=draw.randrange(10, 60))) for _ in range(300)]
+    # Deliberately jumbled texts, made up for the test.
+    jumbled = [" ".join(draw.sample(text.split(), len(text.split()))) for text in fluent[200:]]
+    # A few trusted texts full of rare names put the language's threshold out of reach, as they do in real corpora.
+    fluent[:20] = [" ".join([text[:60], *(f"name{n}x{m}" for m in range(40))]) for n, text in enumerate(fluent[:20])]
+    verdicts = classify(numbered(spark, fluent + jumbled), spark.range(200).toDF("doc_id"))
+    found = rows_of(verdicts, "doc_id", "kept", "perplexity", "threshold")
+    assert all(perplexity < threshold for *_, perplexity, threshold in found[300:])
+    assert [kept for _, kept, *_ in found] == [True] * 300 + [False] * 100
 
 
 def test_a_large_language_takes_no_words_from_a_small_one(spark):
