@@ -1,5 +1,11 @@
 from __future__ import annotations
 
+import random
+from collections import Counter
+from fractions import Fraction
+
+import pytest
+
 from matinee.llm import line_dedup, queries, queries_sql
 from matinee.llm.line_dedup import boilerplate_lines, drop_boilerplate_lines
 from tests.builders import rows_of
@@ -7,6 +13,37 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpora import ODD_ROWS, documents, in_order, numbered, odd_documents
 
 
+def brute_force(rows, max_share, min_pages):
+    """``(doc_id, text)`` of rows ``(doc_id, text, source)``, from each page's set of lines."""
+
+    def lines_of(text, source):
+        return [(line, (source or "", line.strip(" \t\x0b\x0c\r"))) for line in (text or "").split("\n")]
+
+    sizes = Counter(source or "" for *_, source in rows)
+    uses = Counter(key for _, *page in rows for key in {key for _, key in lines_of(*page) if key[1]})
+    listed = {key for key, count in uses.items() if count >= min_pages and count > max_share * sizes[key[0]]}
+    return in_order(
+        (doc_id, text and "\n".join(line for line, key in lines_of(text, source) if key not in listed))
+        for doc_id, text, source in rows
+    )
+
+
+def test_the_query_matches_brute_force(spark, data_dir):
+    rows = rows_of(queries.read_documents(spark, data_dir), "doc_id", "text", "source")
+    found = rows_of(queries.texts_without_boilerplate(spark, data_dir), "doc_id", "text")
+    assert found == brute_force(rows, Fraction(1, 100), 3)
+
+
+@pytest.mark.parametrize("max_share", [Fraction(1, 16), Fraction(1, 4)])
+def test_lines_around_the_share_match_brute_force(spark, max_share):
+    draw, pool = random.Random(7), ["", " ", "é", "É", *(f"line {n}{end}" for n in range(12) for end in ("", "\r"))]
+    texts = [None, *("\n".join(draw.choices(pool, range(len(pool), 0, -1), k=draw.randrange(6))) for _ in range(300))]
+    rows = [(number, text, draw.choice(["a", "a", "a", "A", "", None])) for number, text in enumerate(texts)]
+    pages = documents(spark, [(number, text, "en", source) for number, text, source in rows]).repartition(3)
+    cleaned = drop_boilerplate_lines(pages, max_share=float(max_share))
+    assert rows_of(cleaned, "doc_id", "text") == brute_force(rows, max_share, 3)
+
+
 def test_the_query_agrees_with_sql(spark, data_dir):
     found = queries.texts_without_boilerplate(spark, data_dir).toArrow()
     assert_same_rows(found, run_sql(queries_sql.TEXTS_WITHOUT_BOILERPLATE, data_dir))
