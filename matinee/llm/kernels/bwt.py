@@ -3,7 +3,7 @@
 The *rows* of a transform are the sorted suffixes of its strings. Each string closes with an end mark of its own, which
 sorts before all bytes, so no common prefix reaches past the end of a string. An *interleave* lists the rows of several
 transforms in their joint order. Holt and McMillan (2014) refine it by one symbol per pass, and Egidi and Manzini
-(2017) read the common prefixes off those passes. Here each pass doubles the depth, so 100 bytes take seven.
+(2017) read the common prefixes off those passes. Here each pass multiplies the depth, so 100 bytes take four.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from matinee.llm.kernels.texts import offsets_of
+from matinee.llm.kernels.texts import offsets_of, run_bounds
 
 MOST_ROWS = 2**21 - 256
 """Up to this size of a transform, two ranks and a position fit one integer, which sorts several times faster."""
@@ -26,29 +26,27 @@ class Transform(NamedTuple):
     whole_rows: np.ndarray
 
 
-def _dense_ranks(ordered: np.ndarray) -> np.ndarray:
-    ranks = np.zeros(len(ordered), np.int32)
-    np.cumsum(ordered[1:] != ordered[:-1], dtype=np.int32, out=ranks[1:])
-    return ranks
-
-
 def _sorted_suffixes(symbols: np.ndarray) -> np.ndarray:
-    """The suffix array, by sorting on as many ranks of shorter prefixes as fit beside the position."""
-    ranks, positions, depth = symbols.astype(np.int32), np.arange(len(symbols)), 1
-    position_bits = len(symbols).bit_length()
-    while True:
-        rank_bits = max(1, int(ranks.max()).bit_length())
-        n_ranks, keys = (63 - position_bits) // rank_bits, ranks.astype(np.int64)
+    """The suffix array. Suffixes that are still tied are sorted on as many ranks as fit beside their position."""
+    ranks, rank_bits, depth = symbols.astype(np.int64), max(1, int(symbols.max()).bit_length()), 1
+    tied = slots = np.arange(len(symbols))
+    position_bits, order = len(symbols).bit_length(), np.empty_like(slots)
+    while len(tied):
+        n_ranks, keys = (63 - position_bits) // rank_bits, ranks.take(tied)
         for ahead in range(depth, n_ranks * depth, depth):
             keys <<= rank_bits
-            keys[:-ahead] |= ranks[ahead:]
+            keys |= ranks.take(tied + ahead, mode="clip")
         keys <<= position_bits
-        keys |= positions
+        keys |= tied
         keys.sort()
-        order, new_ranks = keys & (2**position_bits - 1), _dense_ranks(keys >> position_bits)
-        if new_ranks[-1] == len(symbols) - 1:
-            return order
-        ranks[order], depth = new_ranks, depth * n_ranks
+        tied, bounds = keys & (2**position_bits - 1), run_bounds(keys >> position_bits)
+        sizes = np.diff(bounds)
+        order[slots], ranks[tied] = tied, np.repeat(slots.take(bounds[:-1]), sizes)
+        is_tied = np.ones(len(tied), bool)
+        is_tied[bounds[:-1]] = sizes > 1
+        remaining = np.flatnonzero(is_tied)
+        tied, slots, rank_bits, depth = tied.take(remaining), slots.take(remaining), position_bits, depth * n_ranks
+    return order
 
 
 def transform(data: np.ndarray, offsets: np.ndarray) -> Transform:
@@ -107,32 +105,60 @@ class Interleave(NamedTuple):
         return np.append(np.flatnonzero(self.common < length), len(self.order))
 
 
+class _Pass:
+    """One refinement of blocks of rows that share ``length`` symbols.
+
+    A row's key is its own block, followed by the blocks that it reaches in steps of that length: as many as fit one
+    integer, or as it takes to reach ``depth``.
+    """
+
+    def __init__(self, blocks: np.ndarray, onward: np.ndarray, length: int, depth: int):
+        self.onward, self.length, self.bits = onward, length, max(1, int(blocks.max()).bit_length())
+        self.n_blocks, self.keys = min(63 // self.bits, -(-depth // length)), blocks.astype(np.int64)
+        for _ in range(1, self.n_blocks):
+            blocks = blocks.take(onward)
+            self.keys <<= self.bits
+            self.keys |= blocks
+
+    def beyond(self) -> np.ndarray:
+        """For each row, the one that remains after all the symbols that its key stands for."""
+        reached = self.onward
+        for _ in range(1, self.n_blocks):
+            reached = reached.take(self.onward)
+        return reached
+
+    def skip_shared(self, above: np.ndarray, below: np.ndarray, shared: np.ndarray) -> None:
+        """Move pairs of rows with different keys past the blocks that they share, and add up those symbols."""
+        differences, tied = self.keys.take(above) ^ self.keys.take(below), np.arange(len(above))
+        for n_left in reversed(range(1, self.n_blocks)):
+            remaining = np.flatnonzero(differences < 1 << self.bits * n_left)
+            differences, tied = differences.take(remaining), tied.take(remaining)
+            shared[tied] += self.length
+            above[tied], below[tied] = self.onward.take(above.take(tied)), self.onward.take(below.take(tied))
+
+
 def merge(rows: Rows, depth: int) -> Interleave:
     """Interleave the transforms by their rows' first ``depth`` symbols; longer common prefixes count as that long.
 
     Rows that the interleave cannot yet tell apart form a block. A pass splits each block by the blocks in which its
-    rows continue. Within one transform those pairs of blocks already ascend, so the stable sort only merges one run
-    per transform, and no suffix is ever sorted again.
+    rows continue. Within one transform those keys already ascend, so the stable sort only merges one run per
+    transform, and no suffix is ever sorted again.
     """
-    blocks, onward, reached, passes = rows.heads, rows.following, 1, []
+    passes = [_Pass(rows.heads, rows.following, 1, depth)]
     while True:
-        passes.append((reached, blocks, onward.astype(np.int32)))
-        pairs = blocks.astype(np.int64) << 32
-        pairs |= blocks[onward]
-        order = np.argsort(pairs, kind="stable")
-        ordered_blocks, blocks = _dense_ranks(pairs[order]), np.empty_like(blocks)
-        blocks[order], reached = ordered_blocks, 2 * reached
+        last = passes[-1]
+        order = np.argsort(last.keys, kind="stable")
+        bounds, reached = run_bounds(last.keys.take(order)), last.length * last.n_blocks
         if reached >= depth:
             break
-        onward = onward[onward]
-
-    # Neighbours that were split skip ahead by each pass, the deepest first, that still had them in one block.
-    split = np.flatnonzero(np.diff(ordered_blocks)) + 1
-    above, below, shared = order[split - 1], order[split], np.zeros(len(split), np.int32)
-    for length, blocks, onward in reversed(passes):
-        tied = np.flatnonzero(blocks[above] == blocks[below])
-        shared[tied] += length
-        above[tied], below[tied] = onward[above[tied]], onward[below[tied]]
+        blocks = np.empty(len(order), np.int32)
+        blocks[order] = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
+        passes.append(_Pass(blocks, last.beyond(), reached, depth))
+
+    split = bounds[1:-1]
+    above, below, shared = order.take(split - 1), order.take(split), np.zeros(len(split), np.int32)
+    for refinement in reversed(passes):
+        refinement.skip_shared(above, below, shared)
     common = np.full(len(order), depth, np.int32)
     common[0], common[split] = 0, np.minimum(shared, depth)
     return Interleave(order, common)

@@ -17,6 +17,7 @@ from matinee.llm.kernels.anchors import MEMBER_BITS, REPLY, Runs, ballots
 from matinee.llm.kernels.bwt import MOST_ROWS, Rows, Transform, merge, transform
 from matinee.llm.kernels.texts import (
     binary_column,
+    coded,
     find_sorted,
     flat_bytes,
     offsets_of,
@@ -30,7 +31,7 @@ from matinee.llm.kernels.texts import (
 BLOCK_SCHEMA = "block long, n_bytes long, packed binary"
 PIECE_SCHEMA = "id_order long, text_order long, row long, start long, text binary"
 PASSAGE_SCHEMA = f"{PIECE_SCHEMA}, family long"
-SHARD_SCHEMA = "group int, preceding binary, strings binary"
+SHARD_SCHEMA = "group int, preceding binary, uses binary"
 FINDING_SCHEMA = f"{PIECE_SCHEMA}, end long"
 REMAINDER_SCHEMA = "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary"
 
@@ -99,14 +100,21 @@ def cut_passages(blocks: pa.Table, replies: pa.Table, find_runs: FindRuns, lengt
 
 
 def transform_shard(passages: pa.Table) -> pa.Table:
-    """A shard's passages as their Burrows-Wheeler transform, which is all that is kept of their text."""
-    shards = []
-    for part in slices(passages.combine_chunks().to_batches(), size=MOST_ROWS // 2):
-        data, offsets = flat_bytes(part["text"])
+    """A shard's passages as their Burrows-Wheeler transform, which is all that is kept of their text.
+
+    Identical passages are one string of the transform. Its ``uses`` list them all, and mark the earliest as first.
+    """
+    shards, by_age = [], passages.sort_by([(name, "ascending") for name in (*_ORDER, "start")])
+    for part in slices(by_age.combine_chunks().to_batches(), size=MOST_ROWS // 2):
+        strings, distinct = coded(part["text"])
+        data, offsets = flat_bytes(distinct)
         preceding, whole_rows = transform(data, offsets)
-        strings = {name: part[name] for name in (*_ORDER, "start", "is_split")}
-        strings |= {"length": np.diff(offsets), "whole_row": whole_rows}
-        shards.append({"preceding": preceding.tobytes(), "strings": _pack(pa.record_batch(strings))})
+        uses = {name: part[name] for name in (*_ORDER, "start", "is_split")} | {
+            "length": np.diff(offsets)[strings],
+            "whole_row": whole_rows[strings],
+            "is_first": np.diff(np.maximum.accumulate(strings), prepend=-1) > 0,
+        }
+        shards.append({"preceding": preceding.tobytes(), "uses": _pack(pa.record_batch(uses))})
     return pa.Table.from_pylist(shards).add_column(0, "group", pa.repeat(passages["group"][0], len(shards)))
 
 
@@ -115,13 +123,19 @@ def _true_runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def _spans(places: pa.Table, lengths: np.ndarray) -> pa.Table:
+    without_text = places.select([*_ORDER, "start"]).append_column("text", pa.nulls(len(places), pa.binary()))
+    return without_text.append_column("end", pa.array(numbers(places["start"]) + lengths))
+
+
 def merge_shards(shards: pa.Table, length: int) -> pa.Table:
     """Merge a group's transforms. In each interval of rows that share ``length`` bytes, all but the earliest repeat.
 
     Repeated bytes are reported from ``start`` to ``end``. The other windows of a family that was split over several
     groups may yet repeat one in another group, so they are returned as pieces, with their ``text``.
     """
-    described = list(map(_unpack, shards["strings"]))
+    uses = list(map(_unpack, shards["uses"]))
+    described = [part.filter(part["is_first"]) for part in uses]
     preceding = (np.frombuffer(column.as_buffer(), np.uint8) for column in shards["preceding"])
     rows = Rows([Transform(column, numbers(part["whole_row"])) for column, part in zip(preceding, described)])
     interleave, strings = merge(rows, length), pa.Table.from_batches(described)
@@ -135,15 +149,17 @@ def merge_shards(shards: pa.Table, length: int) -> pa.Table:
     is_repeat[ordered] = ages > np.repeat(np.minimum.reduceat(ages, intervals[:-1]), np.diff(intervals))
 
     starts, ends = _true_runs(is_repeat)
-    repeated = _parts_of(strings, offsets, starts).append_column("text", pa.nulls(len(starts), pa.binary()))
-    repeated = repeated.append_column("end", pa.array(numbers(repeated["start"]) + ends - starts + length - 1))
+    repeated = _spans(_parts_of(strings, offsets, starts), ends - starts + length - 1)
+    # A string's later uses have the same rows as its first, so none of them is the earliest of an interval.
+    later = pa.Table.from_batches([part.filter(~numbers(part["is_first"])) for part in uses])
 
     n_undecided = np.where(numbers(strings["is_split"]), lengths - length + 1, 0)
     starts, ends = _true_runs((within < np.repeat(n_undecided, lengths + 1)) & ~is_repeat)
     data = np.empty(len(positions), np.uint8)
     data[positions] = rows.heads - rows.n_strings
     undecided = _parts_of(strings, offsets, starts).append_column("text", _excerpts(data, starts, ends + length - 1))
-    return pa.concat_tables([repeated, undecided.append_column("end", pa.nulls(len(starts), pa.int64()))])
+    undecided = undecided.append_column("end", pa.nulls(len(starts), pa.int64()))
+    return pa.concat_tables([repeated, _spans(later, numbers(later["length"])), undecided])
 
 
 def remove_spans(blocks: pa.Table, repeated: pa.Table) -> pa.Table:

@@ -2,8 +2,8 @@
 
 One transform of a whole corpus would take a shuffle of all its suffixes for each pass of the merge. Instead, the
 corpus is first cut so that all copies of a window fall into one group of bounded size, and text that cannot repeat is
-left where it is. Each shard of a group is then transformed on its own, and the group's transforms are merged. Only
-that merge ever declares a byte repeated, and it compares bytes, not hashes.
+left where it is. Each shard of a group is then transformed on its own, identical passages as one string, and the
+group's transforms are merged. Hashes only route text: a byte is declared repeated by comparing bytes.
 
 The copies of a very frequent passage are spread over many groups. What each of those keeps goes through the same
 steps again, until every window has met the earliest of its kind.
@@ -103,7 +103,7 @@ def _merge_in_groups(passages: DataFrame, settings: SubstringSettings) -> DataFr
         *_PIECE,
         F.isnotnull("n_parts").alias("is_split"),
         F.pmod(F.xxhash64("family", part), F.lit(n_groups)).cast("int").alias("group"),
-        F.pmod(F.hash("row", "start"), F.lit(settings.shards_per_group)).alias("shard"),
+        F.pmod(F.hash("text"), F.lit(settings.shards_per_group)).alias("shard"),
     )
     shards = placed.repartition(_n_tasks(placed, n_groups), "group", "shard").groupBy("group", "shard")
     transforms = _dealt(shards.applyInArrow(repeats.transform_shard, repeats.SHARD_SCHEMA), "group", n_groups)
