@@ -35,6 +35,7 @@ log = logging.getLogger("matinee")
 JOBS: tuple[Callable[..., Any], ...] = (
     ingest.ingest,
     ingest.load_new_events,
+    ingest.index_bronze,
     ingest.scan_range,
     layers.build_silver,
     layers.build_gold,

@@ -19,7 +19,8 @@ from matinee.operators.ordering import among_first, with_position
 from matinee.operators.parsing import EVENT_TYPES
 from matinee.runtime import storage
 from matinee.runtime.frames import input_files, local_frame
-from matinee.sources.file_table import FileTable, file_key
+from matinee.runtime.scratch import materialize
+from matinee.sources.file_table import FileTable, file_key, list_editions
 from matinee.sources.landing import Landing
 from matinee.sources.tables import stream_table
 from matinee.sources.topic import Position
@@ -38,7 +39,8 @@ _STREAMED_SCHEMA = f"{_PARSED_SCHEMA}, dt date, hour int"
 
 FILE_SHARE = 0.3
 
-_LOADED, _STREAMED = "loaded", "streamed"
+_LOADED, _STREAMED, _IMPORTED = "loaded", "streamed", "imported"
+_FILE_TABLES = "_files"
 _PARQUET_MAGIC = b"PAR1"
 _LARGEST_EMPTY_FILE = 1 << 16
 
@@ -70,7 +72,8 @@ class Bronze:
     stream appears in those folders only once it is committed.
 
     With ``skip_unreadable``, damaged files are passed over instead of failing the job. A ``period`` promises that only
-    events within it matter, so loaded and streamed files that have none are not opened.
+    events within it matter, so loaded and streamed files that have none are not opened. Nor are those from elsewhere,
+    once :meth:`index_imports` has described them.
     """
 
     spark: SparkSession
@@ -99,8 +102,12 @@ class Bronze:
         return Landing(self.spark, storage.join(self.folder, _LOADED), storage.join(self.folder, "_loads"))
 
     def _file_table(self, writer: str) -> FileTable:
-        """Loads and the stream each keep their own, so that they can run at the same time."""
-        return FileTable(self.spark, storage.join(self.folder, "_files", writer))
+        """Loads, the stream and the index of imports each keep their own, so that they can run at the same time."""
+        return FileTable(self.spark, storage.join(self.folder, _FILE_TABLES, writer))
+
+    @property
+    def _file_tables(self) -> list[FileTable]:
+        return [self._file_table(writer) for writer in (_LOADED, _STREAMED, _IMPORTED)]
 
     def _scans(self, event_type: str, folders: Sequence[str]) -> list[DataFrame]:
         return [self._scan(path, EVENT_SCHEMAS[event_type], recursive=True) for path in self._existing(*folders)]
@@ -112,21 +119,50 @@ class Bronze:
     def _paths(self, scans: Sequence[DataFrame]) -> DataFrame:
         return stack([local_frame(self.spark, [], "path string"), *map(input_files, scans)])
 
-    def _with_coverage(self, files: DataFrame) -> DataFrame:
-        coverage = stack([self._file_table(writer).coverage(*self.period) for writer in (_LOADED, _STREAMED)])
-        return files.select("path", file_key("path")).join(coverage, "file", "left")
+    def _keyed_files(self, event_type: str) -> tuple[list[DataFrame], list[DataFrame]]:
+        """Listings of the ``path`` and ``file`` key of all that the file tables may describe, and scans of the rest."""
+        ingested = self._scans(event_type, _ingested_folders(event_type))
+        listings = [self._paths(ingested).select("path", file_key("path"))] if ingested else []
+        imports = self._existing(*_imported_folders(event_type))
+        if imports and self._existing(f"{_FILE_TABLES}/{_IMPORTED}"):
+            return [*listings, list_editions(self.spark, imports)], []
+        return listings, self._scans(event_type, _imported_folders(event_type))
+
+    def _with_coverage(self, listings: Sequence[DataFrame]) -> DataFrame:
+        coverage = stack([table.coverage(*self.period) for table in self._file_tables])
+        return stack(listings).join(coverage, "file", "left")
+
+    def index_imports(self, event_type: str) -> None:
+        """Describe the files from elsewhere that are new or changed since the last call. No others are opened."""
+        if folders := self._existing(*_imported_folders(event_type)):
+            table = self._file_table(_IMPORTED)
+            unknown = materialize(list_editions(self.spark, folders).join(table.read(), "file", "left_anti"))
+            for scan in self._scans_of_files(event_type, unknown):
+                table.add_editions(unknown, scan)
+
+    def calendar(self, event_type: str) -> DataFrame:
+        """Per ``event_date``: ``n_files``, ``n_rows``, ``first_ts`` and ``last_ts`` of described files, unopened."""
+        present = stack([local_frame(self.spark, [], "file string"), *self._keyed_files(event_type)[0]])
+        days = stack([table.read() for table in self._file_tables]).join(present, "file", "left_semi")
+        return days.groupBy(F.lit(event_type).alias("event_type"), "event_date").agg(
+            F.count("*").alias("n_files"),
+            F.sum("n_rows").alias("n_rows"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+        )
 
     def read(self, event_type: str, files: DataFrame | None = None) -> DataFrame:
         """The events of one type; if a choice of :meth:`files` is given, no other file is opened."""
         schema = EVENT_SCHEMAS[event_type]
-        if files is None:
-            scans = self._scans(event_type, _ingested_folders(event_type))
-            if scans and self.period:
-                needed = self._with_coverage(self._paths(scans)).where("`overlaps` IS NOT FALSE")
-                scans = self._scans_of_files(event_type, needed)
-            scans += self._scans(event_type, _imported_folders(event_type))
-        else:
+        if files is not None:
             scans = self._scans_of_files(event_type, files)
+        elif self.period:
+            listings, scans = self._keyed_files(event_type)
+            if listings:
+                needed = self._with_coverage(listings).where("`overlaps` IS NOT FALSE")
+                scans += self._scans_of_files(event_type, needed)
+        else:
+            scans = self._scans(event_type, [*_ingested_folders(event_type), *_imported_folders(event_type)])
         columns = [f"'{event_type}' AS event_type", *_names(schema)]
         return stack([scan.selectExpr(*columns) for scan in scans or [local_frame(self.spark, [], schema)]])
 
@@ -135,10 +171,10 @@ class Bronze:
         return stack([self.read(event_type) for event_type in event_types])
 
     def count_outside_period(self, event_type: str) -> int:
-        """How many events lie outside the ``period``. An ingested file is opened only if an end cuts a day of it."""
-        scans, counts = self._scans(event_type, _imported_folders(event_type)), []
-        if ingested := self._scans(event_type, _ingested_folders(event_type)):
-            files = self._with_coverage(self._paths(ingested))
+        """How many events lie outside the ``period``. A described file is opened only if an end cuts a day of it."""
+        (listings, scans), counts = self._keyed_files(event_type), []
+        if listings:
+            files = self._with_coverage(listings)
             scans += self._scans_of_files(event_type, files.where(F.isnull("rows_outside")))
             counts.append(files.select("rows_outside"))
         is_inside = F.col("ts").between(*map(as_utc, self.period))

@@ -1,4 +1,4 @@
-"""What each file of ingested events holds, so that a query over a period need not open the others.
+"""What each file of events holds, so that a query over a period need not open the others.
 
 A file has a row for every day on which it has events. One range for the whole file would not do, since a single late
 event or wrong clock stretches it over all periods.
@@ -6,6 +6,7 @@ event or wrong clock stretches it over all periods.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,22 @@ def file_key(path: Column | str) -> Column:
     return F.substring_index(path, "/event_type=", -1).alias("file")
 
 
+def list_editions(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The ``path`` and the key as a ``file`` of everything that others have put below some folders, unopened.
+
+    Such a file may be rewritten under its old name, so its key includes its size and the time of its last change.
+    """
+    listed = spark.read.load(list(folders), "binaryFile", recursiveFileLookup=True)
+    facts = listed.select("length", F.unix_millis("modificationTime").alias("time"), F.input_file_name().alias("path"))
+    return facts.select("path", F.concat_ws(":", *facts.columns).alias("file"))
+
+
+def _days_by_path(scan: DataFrame) -> DataFrame:
+    dated = scan.select(F.input_file_name().alias("path"), utc_date("ts").alias("event_date"), "ts")
+    totals = (F.count("*").alias("n_rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    return dated.groupBy("path", "event_date").agg(*totals)
+
+
 class FileTable:
     """The table only ever rules files out, so one that it lacks is read, and a row without a file does no harm."""
 
@@ -30,11 +47,13 @@ class FileTable:
         self._days = KeyedTable(spark, folder, SCHEMA, ["file", "event_date"])
 
     def add(self, folder: str) -> None:
-        """Describe the files below a folder. Only their times are read."""
+        """Describe the ingested files below a folder. Only their times are read."""
         times = self._spark.read.schema("ts timestamp").parquet(folder, recursiveFileLookup=True)
-        dated = times.select(file_key(F.input_file_name()), utc_date("ts").alias("event_date"), "ts")
-        totals = (F.count("*").alias("n_rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-        self._days.upsert(dated.groupBy("file", "event_date").agg(*totals))
+        self._days.upsert(_days_by_path(times).select(file_key("path"), "*").drop("path"))
+
+    def add_editions(self, editions: DataFrame, scan: DataFrame) -> None:
+        """Describe the files of a scan by a listing stored before it, so one that changes meanwhile stays unknown."""
+        self._days.upsert(editions.join(_days_by_path(scan), "path").drop("path"))
 
     def read(self) -> DataFrame:
         return self._days.read()

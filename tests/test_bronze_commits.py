@@ -10,10 +10,10 @@ from pathlib import Path
 
 import pytest
 
-from matinee.jobs.ingest import first_events, ingest, load_new_events, scan_range
+from matinee.jobs.ingest import first_events, index_bronze, ingest, load_new_events, scan_range
 from matinee.runtime import storage
 from matinee.sources import topic
-from matinee.sources.bronze import Bronze
+from matinee.sources.bronze import EVENT_SCHEMAS, Bronze
 from matinee.sources.landing import Landing
 from matinee.streaming import jobs
 from tests.builders import asking, at, frame, rows_of, watching, write_bronze, write_file
@@ -127,6 +127,50 @@ def test_a_week_opens_only_the_files_with_its_events_and_counts_the_rest_unopene
     assert scan.rows_out_of_range == 13
 
 
+def imported(bronze: Bronze, name: str, *days: int) -> Path:
+    """A file from elsewhere, with a made-up minute on each of some days."""
+    path = Path(bronze.folder, "watch_events", name, "part 1+1.parquet")
+    write_file(path, EVENT_SCHEMAS["watch"], [(at(days=day), "7", "a", 1) for day in days])
+    return path
+
+
+def spoil_unnoticed(path: Path) -> None:
+    """Deliberately corrupt a file for the test, keeping its size and time, so that only opening it can tell."""
+    before = path.stat()
+    path.write_bytes(b"?" * before.st_size)
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def test_indexed_imports_are_passed_over_and_indexing_again_reads_only_new_files(spark, bronze):
+    old, week = imported(bronze, "old", -40, -39, -39), replace(bronze, period=(at(), at(days=7)))
+    imported(bronze, "late", 3, 20)
+    index_bronze(spark, bronze.folder)
+    spoil_unnoticed(old)
+    imported(bronze, "new", 20)
+    calendar = rows_of(index_bronze(spark, bronze.folder), "event_date", "n_files", "n_rows")
+    days = {-40: (1, 1), -39: (1, 2), 3: (1, 1), 20: (2, 2)}
+    assert calendar == [(at(days=day).date(), *counts) for day, counts in days.items()]
+    assert rows_of(week.read("watch"), "ts") == [(at(days=3),), (at(days=20),)]
+    assert week.count_outside_period("watch") == 5
+
+
+def test_a_stale_index_loses_no_rows_of_rewritten_added_or_loaded_files(spark, bronze, tmp_path):
+    imported(bronze, "rewritten", -40)
+    removed = imported(bronze, "removed", -30, 1)
+    index_bronze(spark, bronze.folder)
+    imported(bronze, "rewritten", 2)
+    imported(bronze, "added", 4, 50)
+    removed.unlink()
+    load_new_events(spark, minutes_arrive(tmp_path, 0, at(days=5), at(days=60)), bronze.folder)
+    scan = scan_range(spark, bronze.folder, at(), at(days=7))
+    assert rows_of(scan.events, "ts") == [(at(days=day),) for day in (2, 4, 5)]
+    assert scan.rows_out_of_range == 2
+
+
+def test_an_empty_layer_has_an_empty_calendar(spark, bronze):
+    assert index_bronze(spark, bronze.folder).count() == 0
+
+
 class Broker:
     """Stands in for a Kafka topic of made-up lines, and records which messages the reader's options ask for."""
 
