@@ -207,13 +207,14 @@ def score_requests(batches: Iterator[pa.RecordBatch], backoffs: Broadcast) -> It
     for row in (row for batch in batches for row in batch.to_struct_array()):
         if row["gram"].is_valid:
             lang = row["lang"].as_py()
-            lowest, middle, highest = _levels(row, backoffs.value[lang])
+            backoff = Backoff(*backoffs.value[lang])
+            lowest, middle, highest = _levels(row, backoff)
             continue
         excerpt, documents = _expand(row["excerpt"]), pa.RecordBatch.from_struct_array(row["documents"].values)
         trigrams = _trigrams(excerpt, _is_middle(excerpt, *row["share"].as_py()))
         # Searches in ascending order stay in the cache.
         distinct, places = np.unique(trigrams, return_inverse=True)
-        by_unigrams = lowest.interpolate(distinct, 1 / (len(backoffs.value[lang].continuations) - 1))
+        by_unigrams = lowest.interpolate(distinct, 1 / (len(backoff.continuations) - 1))
         probabilities = highest.interpolate(distinct, middle.interpolate(distinct, by_unigrams))
         offsets = offsets_of(numbers(documents["n_tokens"]))
         shares = {

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, pairwise
@@ -11,6 +11,7 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -141,6 +142,11 @@ def _joined(requests: DataFrame, model: TrigramModel) -> DataFrame:
     return mingled.sortWithinPartitions("lane", F.isnull("gram"))
 
 
+def _sent(context: SparkContext, by_language: Mapping[str, tuple]) -> Broadcast:
+    """As plain tuples: a broadcast refers to classes by name, and executors need not have the library."""
+    return context.broadcast({lang: tuple(parts) for lang, parts in by_language.items()})
+
+
 def perplexities(documents: DataFrame, model: TrigramModel) -> DataFrame:
     """Per distinct document in a modelled language: ``doc_id``, ``digest``, ``lang``, ``n_words``, ``perplexity``.
 
@@ -152,8 +158,8 @@ def perplexities(documents: DataFrame, model: TrigramModel) -> DataFrame:
     """
     context = documents.sparkSession.sparkContext
     rows = documents.select(document_id(), content_digest(), language(), text_of().alias("text"))
-    asking = partial(kneser_ney.request_trigrams, lexicons=context.broadcast(model.lexicons))
-    scoring = partial(kneser_ney.score_requests, backoffs=context.broadcast(model.backoffs))
+    asking = partial(kneser_ney.request_trigrams, lexicons=_sent(context, model.lexicons))
+    scoring = partial(kneser_ney.score_requests, backoffs=_sent(context, model.backoffs))
     shares = _joined(rows.mapInArrow(asking, _REQUESTS), model).mapInArrow(scoring, _SHARES)
     # Repeated rows add up, which changes neither ratio.
     return shares.groupBy("doc_id", "digest", "lang").agg(
