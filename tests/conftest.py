@@ -1,8 +1,11 @@
 from __future__ import annotations
 
 import os
+import pickle
+from unittest import mock
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +25,20 @@ def spark() -> SparkSession:
     )
 
 
+@pytest.fixture(scope="session", autouse=True)
+def portable_broadcasts():
+    """Refuse a broadcast that names a class of the library. Local workers could import it, but a cluster's cannot."""
+    broadcast = SparkContext.broadcast
+
+    def checked(context: SparkContext, value: object):
+        names_the_library = b"matinee." in pickle.dumps(value)
+        assert not names_the_library, "Executors without the library could not read this broadcast"
+        return broadcast(context, value)
+
+    with mock.patch.object(SparkContext, "broadcast", checked):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
