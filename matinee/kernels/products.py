@@ -1,8 +1,9 @@
 """Products of a sparse matrix in tiles and a set of long vectors in blocks.
 
 The vectors are cut into *blocks* of ``height`` components, stored one vector after the other. The matrix is cut the
-same way along its columns, and its rows are dealt to *strips*. A *tile* holds the cells of one strip and block. No
-function here holds more than one strip and one block at a time.
+same way along its columns, and its rows are dealt to *strips*. A *tile* holds the cells of one strip and block. What
+travels between blocks and strips are *pieces*: the vectors' components for just some ascending ``columns`` of a block,
+one column after the other. No function here holds more than one strip and one block at a time.
 """
 
 from __future__ import annotations
@@ -17,11 +18,14 @@ from pyspark import Broadcast, TaskContext
 
 from matinee.kernels.arrays import numbers, row_lists
 
-TILE_SCHEMA = "strip int, block int, cells binary, energy double"
-BLOCK_SCHEMA = "part int, block int, values binary"
+TILE_SCHEMA = "strip int, block int, cells binary, columns array<int>, energy double"
+PIECE_SCHEMA = "part int, block int, columns array<int>, values binary"
+# A row is either a block's ``vectors`` or a piece with one ``part`` of their inner products.
+STATE_SCHEMA = f"{PIECE_SCHEMA}, vectors binary"
 FACTOR_SCHEMA = "index bigint, factors array<double>"
 CELL = np.dtype([("row", "<i4"), ("column", "<i4"), ("value", "<f8")])
 
+_PIECE = pa.schema({"part": pa.int32(), "block": pa.int32(), "columns": pa.list_(pa.int32()), "values": pa.binary()})
 _NUMBERS_PER_STEP = 1 << 17
 
 Batches = Iterator[pa.RecordBatch]
@@ -54,14 +58,41 @@ def _runs(batches: Batches, key: str) -> Iterator[tuple[int, Iterator[pa.StructS
     return groupby(_records(batches), lambda record: record[key].as_py())
 
 
-def _values(record: pa.StructScalar, height: int = 1) -> np.ndarray:
-    return np.frombuffer(record["values"].as_buffer()).reshape(-1, height)
+def _vectors(record: pa.StructScalar, layout: Layout) -> np.ndarray:
+    return np.frombuffer(record["vectors"].as_buffer()).reshape(-1, layout.height)
 
 
-def _block(part: int, block: int, values: np.ndarray) -> pa.RecordBatch:
+def _columns(record: pa.StructScalar) -> np.ndarray:
+    return numbers(record["columns"].values)
+
+
+def _unpacked(piece: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
+    columns = _columns(piece)
+    return columns, np.frombuffer(piece["values"].as_buffer()).reshape(len(columns), -1)
+
+
+def _binary(values: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(np.array([0, values.nbytes], np.int32)), pa.py_buffer(np.ascontiguousarray(values))]
-    keys = {"part": pa.array([part], pa.int32()), "block": pa.array([block], pa.int32())}
-    return pa.record_batch(keys | {"values": pa.Array.from_buffers(pa.binary(), 1, buffers)})
+    return pa.Array.from_buffers(pa.binary(), 1, buffers)
+
+
+def _listed(columns: np.ndarray) -> pa.ListArray:
+    return row_lists(columns.astype(np.int32)[None])
+
+
+def _piece(part: int, block: int, columns: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([[part], [block], _listed(columns), _binary(values)], schema=_PIECE)
+
+
+def _state(blocks: Iterable[tuple[int, np.ndarray]], first: int) -> Batches:
+    """The blocks, and then their share of the inner products of all vectors with those from the ``first`` on."""
+    total = 0
+    for block, vectors in blocks:
+        total += vectors @ vectors[first:].T
+        yield pa.RecordBatch.from_pylist([{"block": block}], _PIECE).append_column("vectors", _binary(vectors))
+    if np.ndim(total):
+        share = _piece(TaskContext.get().partitionId(), 0, np.arange(len(total)), total)
+        yield share.append_column("vectors", pa.nulls(1, pa.binary()))
 
 
 def pack_tile(rows: pa.Table) -> pa.Table:
@@ -70,37 +101,50 @@ def pack_tile(rows: pa.Table) -> pa.Table:
     for name in CELL.names:
         cells[name] = numbers(ordered[name])
     tile = rows.select(["strip", "block"]).slice(0, 1).append_column("cells", [[cells.tobytes()]])
+    tile = tile.append_column("columns", _listed(np.unique(cells["column"])))
     return tile.append_column("energy", [[np.square(cells["value"]).sum()]])
 
 
 def random_blocks(layout: Layout, n_vectors: int, batches: Batches) -> Batches:
-    """Random vectors for the blocks with the given ``id``. A repeated task draws the same."""
-    for block in (block for batch in batches for block in batch["id"].to_pylist()):
-        values = np.random.default_rng(block).standard_normal((n_vectors, layout.height))
-        values[:, len(layout.columns_of(block)) :] = 0
-        yield _block(0, block, values)
+    """The state of random vectors for the blocks with the given ``id``. A repeated task draws the same."""
 
+    def drawn(block: int) -> np.ndarray:
+        vectors = np.random.default_rng(block).standard_normal((n_vectors, layout.height))
+        vectors[:, len(layout.columns_of(block)) :] = 0
+        return vectors
 
-def inner_products(layout: Layout, first: int, batches: Batches) -> Batches:
-    """This partition's share of the inner products of all vectors with those from the ``first`` on."""
-    blocks = (_values(record, layout.height) for record in _records(batches))
-    total = sum(values @ values[first:].T for values in blocks)
-    if np.ndim(total):
-        yield _block(TaskContext.get().partitionId(), 0, total)
+    return _state(((block, drawn(block)) for batch in batches for block in batch["id"].to_pylist()), 0)
 
 
 def mix_blocks(layout: Layout, mix: Broadcast, first: int, batches: Batches) -> Batches:
-    """The combinations of the vectors that the columns of ``mix`` give, from its ``first`` on."""
+    """A piece for each whole block: the combinations of the vectors that ``mix`` gives, from its ``first`` on."""
     for record in _records(batches):
-        yield _block(0, record["block"].as_py(), mix.value[:, first:].T @ _values(record, layout.height))
+        block = record["block"].as_py()
+        n_columns = len(layout.columns_of(block))
+        yield _piece(0, block, np.arange(n_columns), _vectors(record, layout).T[:n_columns] @ mix.value[:, first:])
 
 
-def add_up(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the values of one part of one block as they arrive."""
-    total = 0
-    for record in _records(parts):
-        total += _values(record)
-    yield _block(record["part"].as_py(), record["block"].as_py(), total)
+def forward(batches: Batches) -> Batches:
+    """Cut each piece down for the rows that follow it, which name a ``branch`` and the ``columns`` that it uses."""
+    for record in _records(batches):
+        if record["values"].is_valid:
+            columns, values = _unpacked(record)
+        else:
+            used = _columns(record)
+            yield _piece(record["branch"].as_py(), record["block"].as_py(), used, values[columns.searchsorted(used)])
+
+
+def add_up(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the pieces of one part of one block as they arrive; the sum has every column that any of them has."""
+    known, total = np.empty(0, np.int32), 0
+    for record in _records(pieces):
+        columns, values = _unpacked(record)
+        merged = np.union1d(known, columns)
+        sums = np.zeros((len(merged), values.shape[1]))
+        sums[merged.searchsorted(known)] = total
+        sums[merged.searchsorted(columns)] += values
+        known, total = merged, sums
+    yield _piece(record["part"].as_py(), record["block"].as_py(), known, total)
 
 
 def _add_product(
@@ -121,44 +165,50 @@ def _add_product(
 def _multiply_strip(
     layout: Layout, strip: int, n_vectors: int, records: Iterable[pa.StructScalar]
 ) -> tuple[np.ndarray, dict[int, np.ndarray]]:
-    """A strip times the vectors, and its tiles by block. Each tile must arrive before its block of the vectors."""
+    """A strip times the vectors, and its tiles by block. Each tile must arrive before its piece of the vectors."""
     images, tiles = np.zeros((len(layout.rows_of(strip)), n_vectors)), {}
     for record in records:
         block = record["block"].as_py()
         if record["cells"].is_valid:
             tiles[block] = np.frombuffer(record["cells"].as_py(), CELL)
         elif (cells := tiles.get(block)) is not None:
-            _add_product(images, cells["row"], cells["column"], cells["value"], _values(record, layout.height).T.copy())
+            columns, values = _unpacked(record)
+            _add_product(images, cells["row"], columns.searchsorted(cells["column"]), cells["value"], values)
     return images, tiles
 
 
 def gram_shares(layout: Layout, n_vectors: int, batches: Batches) -> Batches:
-    """Each strip's share of A'(A X), as the ``part`` of that number of every block in which it has cells."""
-    for strip, records in _runs(batches, "strip"):
+    """Each strip's share of A'(A X), as pieces with just the columns in which it has cells."""
+    for strip, records in _runs(batches, "part"):
         images, tiles = _multiply_strip(layout, strip, n_vectors, records)
         for block, cells in tiles.items():
-            share = np.zeros((layout.height, n_vectors))
-            _add_product(share, cells["column"], cells["row"], cells["value"], images)
-            yield _block(strip, block, share.T)
+            columns, places = np.unique(cells["column"], return_inverse=True)
+            share = np.zeros((len(columns), n_vectors))
+            _add_product(share, places, cells["row"], cells["value"], images)
+            yield _piece(strip, block, columns, share)
 
 
 def rebuild_blocks(layout: Layout, n_kept: int, mix: Broadcast, n_images: int, batches: Batches) -> Batches:
-    """For each block: its first vectors, then its mixed ones, then the sum of the shares that came with it."""
-    for block, records in _runs(batches, "block"):
-        n_own = n_kept + mix.value.shape[1]
-        rebuilt = np.zeros((n_own + n_images, layout.height))
+    """The next state: each block's first vectors, then its mixed ones, then the sum of the pieces that came with it."""
+    n_own = n_kept + mix.value.shape[1]
+
+    def rebuilt(records: Iterable[pa.StructScalar]) -> np.ndarray:
+        vectors = np.zeros((n_own + n_images, layout.height))
         for record in records:
-            values = _values(record, layout.height)
-            if record["is_share"].as_py():
-                rebuilt[n_own:] += values
+            if record["vectors"].is_valid:
+                earlier = _vectors(record, layout)
+                vectors[:n_kept], vectors[n_kept:n_own] = earlier[:n_kept], mix.value.T @ earlier
             else:
-                rebuilt[:n_kept], rebuilt[n_kept:n_own] = values[:n_kept], mix.value.T @ values
-        yield _block(0, block, rebuilt)
+                columns, values = _unpacked(record)
+                vectors[n_own:, columns] += values.T
+        return vectors
+
+    return _state(((block, rebuilt(records)) for block, records in _runs(batches, "block")), n_kept)
 
 
 def row_factors(layout: Layout, n_vectors: int, batches: Batches) -> Batches:
     """Each row's products with the vectors."""
-    for strip, records in _runs(batches, "strip"):
+    for strip, records in _runs(batches, "part"):
         images, _ = _multiply_strip(layout, strip, n_vectors, records)
         yield pa.record_batch({"index": layout.rows_of(strip), "factors": row_lists(images)})
 
@@ -166,6 +216,6 @@ def row_factors(layout: Layout, n_vectors: int, batches: Batches) -> Batches:
 def column_factors(layout: Layout, batches: Batches) -> Batches:
     """Each column's components of the vectors."""
     for record in _records(batches):
-        columns = layout.columns_of(record["block"].as_py())
-        factors = _values(record, layout.height).T[: len(columns)]
-        yield pa.record_batch({"index": columns, "factors": row_lists(factors)})
+        columns, values = _unpacked(record)
+        index = layout.columns_of(record["block"].as_py())[columns]
+        yield pa.record_batch({"index": index, "factors": row_lists(values)})

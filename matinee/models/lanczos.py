@@ -28,7 +28,7 @@ class Vectors(Protocol):
     size: int
 
     def inner_products(self, first: int) -> np.ndarray:
-        """``S.T @ S[:, first:]``."""
+        """``S.T @ S[:, first:]``, where ``first`` lies past the columns that were kept when S was made."""
 
     def rebuilt(self, n_kept: int, mix: np.ndarray, n_images: int) -> Vectors:
         """The first ``n_kept`` columns, then ``S @ mix``, then the operator times the last ``n_images`` of those."""

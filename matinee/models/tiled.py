@@ -1,7 +1,8 @@
 """A sparse matrix A and a set of vectors over its columns, both as tables, so that neither side has to fit anywhere.
 
-A product sends each block of the vectors to the strips of the matrix, and adds up what they return for each block.
-Both ways go through trees of shuffles, so no task sends or receives more than a few blocks' worth at any size.
+A product sends the blocks of the vectors to the strips of the matrix, and adds up what they return for each block.
+Both ways go through one tree of shuffles, so that no task grows with the matrix. Below its root, a branch carries only
+the columns in which its strips have cells. Traffic therefore follows the number of cells, not rows times columns.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import Broadcast
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.kernels import products
-from matinee.kernels.products import BLOCK_SCHEMA, FACTOR_SCHEMA, Layout
+from matinee.kernels.products import FACTOR_SCHEMA, PIECE_SCHEMA, STATE_SCHEMA, Layout
 from matinee.operators.joins import stack
 from matinee.runtime.concurrency import task_count
 from matinee.runtime.scratch import RollingTable, materialize
@@ -33,13 +35,34 @@ def _n_tasks(rows: DataFrame, n_units: int) -> int:
     return max(min(n_units, task_count(rows.sparkSession)), n_units // _UNITS_PER_TASK)
 
 
-def _few_parts(parts: DataFrame, n_parts: int, n_blocks: int) -> DataFrame:
-    """Add up the numbered parts of each block until at most ``BRANCHES`` are left."""
+def _one_level_up(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("part", F.expr(f"int(part DIV {BRANCHES})"))
+
+
+def _summed(pieces: DataFrame, n_tasks: int) -> DataFrame:
+    """For each block, add up the pieces of every ``BRANCHES`` neighbouring parts."""
+    gathered = _one_level_up(pieces).repartition(n_tasks, "part", "block").groupBy("part", "block")
+    return gathered.applyInArrow(products.add_up, PIECE_SCHEMA)
+
+
+class Level(NamedTuple):
+    """A level of the tree. Its ``routes`` say which ``columns`` of a ``block`` each ``branch`` of a ``part`` uses."""
+
+    routes: DataFrame
+    n_parts: int
+    n_tasks: int
+
+
+def _levels(tiles: DataFrame, layout: Layout) -> Iterator[Level]:
+    """The levels between the strips and the root, from the strips up; none if the root can reach them all."""
+    used, n_parts = tiles.select(F.col("strip").alias("part"), "block", "columns"), layout.n_strips
     while n_parts > BRANCHES:
-        parts, n_parts = parts.withColumn("part", F.expr(f"int(part DIV {BRANCHES})")), math.ceil(n_parts / BRANCHES)
-        sums = parts.repartition(_n_tasks(parts, n_parts * n_blocks), "part", "block").groupBy("part", "block")
-        parts = sums.applyInArrow(products.add_up, BLOCK_SCHEMA)
-    return parts
+        routes = materialize(_one_level_up(used.withColumn("branch", F.col("part"))))
+        (n_sent,) = routes.agg(F.sum(F.size("columns"))).first()
+        n_parts, n_units = math.ceil(n_parts / BRANCHES), max(layout.n_blocks, n_sent // (BRANCHES * layout.height))
+        yield Level(routes, n_parts, _n_tasks(routes, n_units))
+        of_any_branch = F.sort_array(F.array_distinct(F.flatten(F.collect_list("columns"))))
+        used = routes.groupBy("part", "block").agg(of_any_branch.alias("columns"))
 
 
 def plan_layout(shape: tuple[int, int], n_cells: int, n_stored: int, n_multiplied: int, block_bytes: int) -> Layout:
@@ -56,10 +79,11 @@ class TiledMatrix:
 
     tiles: DataFrame
     layout: Layout
+    levels: tuple[Level, ...]
 
     @classmethod
     def of(cls, cells: DataFrame, layout: Layout) -> TiledMatrix:
-        """Store distinct cells ``(row, column, value)``, whose rows and columns are numbered from 0."""
+        """Store distinct cells ``(row, column, value)``, whose rows and columns are numbered from 0 without gaps."""
         placed = cells.selectExpr(
             f"int(`row` % {layout.n_strips}) AS strip",
             f"int(`column` DIV {layout.height}) AS block",
@@ -68,42 +92,57 @@ class TiledMatrix:
             "value",
         )
         by_tile = placed.repartition(_n_tasks(cells, layout.n_strips), "strip", "block").groupBy("strip", "block")
-        return cls(materialize(by_tile.applyInArrow(products.pack_tile, products.TILE_SCHEMA)), layout)
+        tiles = materialize(by_tile.applyInArrow(products.pack_tile, products.TILE_SCHEMA))
+        return cls(tiles, layout, tuple(_levels(tiles, layout)))
 
     def energy(self) -> float:
         """The sum of all squared cells."""
         return self.tiles.agg(F.sum("energy")).first()[0]
 
-    def strips_with(self, blocks: DataFrame) -> DataFrame:
-        """Each strip's tiles, each followed by a copy of its block of some vectors."""
-        n_strips, copies, reach = self.layout.n_strips, blocks.withColumn("strip", F.lit(0)), BRANCHES
-        while reach < n_strips:
-            reach *= BRANCHES
-        while reach > 1:
-            onward = f"sequence(strip, int(least(strip + {reach}L, {n_strips}) - 1), {reach // BRANCHES})"
-            copies, reach = copies.withColumn("strip", F.explode(F.expr(onward))), reach // BRANCHES
-            if reach > 1:
-                n_copies = math.ceil(n_strips / reach) * self.layout.n_blocks
-                copies = copies.repartition(_n_tasks(copies, n_copies), "strip", "block")
-        mingled = stack([self.tiles.drop("energy"), copies]).repartitionById(_n_tasks(copies, n_strips), "strip")
-        return mingled.sortWithinPartitions("strip", "block", F.isnull("cells"))
+    def strips_with(self, pieces: DataFrame) -> DataFrame:
+        """Each strip as a ``part``: its tiles, each followed by what it needs of the one piece of its block."""
+        n_branches = self.levels[-1].n_parts if self.levels else self.layout.n_strips
+        pieces = pieces.withColumn("part", F.expr(f"explode(sequence(0, {n_branches - 1}))"))
+        for routes, _, n_tasks in reversed(self.levels):
+            met = stack([pieces, routes]).repartition(n_tasks, "part", "block")
+            pieces = met.sortWithinPartitions("part", "block", "branch").mapInArrow(products.forward, PIECE_SCHEMA)
+        tiles = self.tiles.select(F.col("strip").alias("part"), "block", "cells")
+        mingled = stack([tiles, pieces]).repartitionById(_n_tasks(tiles, self.layout.n_strips), "part")
+        return mingled.sortWithinPartitions("part", "block", F.isnull("cells"))
+
+    def gram_shares(self, pieces: DataFrame, n_vectors: int) -> DataFrame:
+        """A'A times the vectors, as at most ``BRANCHES`` pieces per block that add up to it."""
+        multiplying = partial(products.gram_shares, self.layout, n_vectors)
+        shares = self.strips_with(pieces).mapInArrow(multiplying, PIECE_SCHEMA)
+        for level in self.levels:
+            shares = _summed(shares, level.n_tasks)
+        return shares
 
 
 @dataclass(frozen=True)
 class BlockVectors:
-    """The ``Vectors`` of the eigensolver for the operator A'A. Each state is saved, and voids the one before."""
+    """The ``Vectors`` of the eigensolver for the operator A'A. Each state is saved, and voids the one before.
+
+    The task that makes a block also takes the inner products of its vectors with the new ones, those after the first
+    ``n_kept``. They are saved in columns of their own, so fetching them reads none of the vectors.
+    """
 
     matrix: TiledMatrix
-    blocks: DataFrame
+    state: DataFrame
     count: int
+    n_kept: int
     saved: RollingTable
 
     @classmethod
     def random(cls, matrix: TiledMatrix, n_vectors: int) -> BlockVectors:
         spark, n_blocks = matrix.tiles.sparkSession, matrix.layout.n_blocks
         numbers = spark.range(n_blocks, numPartitions=_n_tasks(matrix.tiles, n_blocks))
-        blocks = numbers.mapInArrow(partial(products.random_blocks, matrix.layout, n_vectors), BLOCK_SCHEMA)
-        return cls(matrix, blocks, n_vectors, RollingTable(spark, "basis"))
+        state = numbers.mapInArrow(partial(products.random_blocks, matrix.layout, n_vectors), STATE_SCHEMA)
+        return cls(matrix, state, n_vectors, 0, RollingTable(spark, "basis"))
+
+    @property
+    def blocks(self) -> DataFrame:
+        return self.state.where(F.isnull("part")).select("block", "vectors")
 
     @property
     def size(self) -> int:
@@ -112,32 +151,30 @@ class BlockVectors:
     @contextmanager
     def _sent(self, mix: np.ndarray) -> Iterator[Broadcast]:
         """A mix has a row per vector, so its size does not depend on that of the matrix."""
-        shared = self.blocks.sparkSession.sparkContext.broadcast(mix)
+        shared = self.state.sparkSession.sparkContext.broadcast(mix)
         yield shared
         shared.destroy()
 
     def _mixed(self, mix: Broadcast, first: int = 0) -> DataFrame:
-        return self.blocks.mapInArrow(partial(products.mix_blocks, self.matrix.layout, mix, first), BLOCK_SCHEMA)
+        return self.blocks.mapInArrow(partial(products.mix_blocks, self.matrix.layout, mix, first), PIECE_SCHEMA)
 
     def inner_products(self, first: int) -> np.ndarray:
-        layout = self.matrix.layout
-        shares = self.blocks.mapInArrow(partial(products.inner_products, layout, first), BLOCK_SCHEMA)
-        parts = _few_parts(shares.withColumn("part", F.col("part") % layout.n_blocks), layout.n_blocks, 1).toArrow()
-        total = sum(np.frombuffer(values.as_buffer()) for values in parts["values"])
-        return total.reshape(self.count, self.count - first)
+        shares, n_parts = self.state.where(F.isnotnull("part")).drop("vectors"), self.matrix.layout.n_blocks
+        while n_parts > BRANCHES:
+            n_parts = math.ceil(n_parts / BRANCHES)
+            shares = _summed(shares, _n_tasks(shares, n_parts))
+        total = sum(np.frombuffer(values.as_buffer()) for values in shares.select("values").toArrow()["values"])
+        return total.reshape(self.count, self.count - self.n_kept)[:, first - self.n_kept :]
 
     def rebuilt(self, n_kept: int, mix: np.ndarray, n_images: int) -> BlockVectors:
-        layout, rows = self.matrix.layout, self.blocks.withColumn("is_share", F.lit(False))
+        layout, rows = self.matrix.layout, self.blocks.withColumn("part", F.lit(-1))
         with self._sent(mix) as shared:
             if n_images:
-                strips = self.matrix.strips_with(self._mixed(shared, mix.shape[1] - n_images))
-                shares = strips.mapInArrow(partial(products.gram_shares, layout, n_images), BLOCK_SCHEMA)
-                shares = _few_parts(shares, layout.n_strips, layout.n_blocks)
-                rows = rows.union(shares.withColumn("is_share", F.lit(True)))
+                rows = stack([rows, self.matrix.gram_shares(self._mixed(shared, mix.shape[1] - n_images), n_images)])
             dealt = rows.repartitionById(_n_tasks(rows, layout.n_blocks), "block").sortWithinPartitions("block", "part")
             rebuilding = partial(products.rebuild_blocks, layout, n_kept, shared, n_images)
-            blocks = self.saved.save(dealt.mapInArrow(rebuilding, BLOCK_SCHEMA))
-        return replace(self, blocks=blocks, count=n_kept + mix.shape[1] + n_images)
+            state = self.saved.save(dealt.mapInArrow(rebuilding, STATE_SCHEMA))
+        return replace(self, state=state, count=n_kept + mix.shape[1] + n_images, n_kept=n_kept)
 
     def column_factors(self, mix: np.ndarray) -> DataFrame:
         """The ``index`` of each column of the matrix, with its components of the mixed vectors as ``factors``."""
