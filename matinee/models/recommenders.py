@@ -266,13 +266,21 @@ class HybridModel(Recommender):
         movie_part = F.col("bias") - self.popularity_penalty * F.expr("log1p(greatest(popularity, 0))")
         return Catalogue(self._candidates, ranker, self.movies_per_block, ScoreBound(self.users, user_part, movie_part))
 
+    def _profiles(self, content: Content) -> DataFrame:
+        """If both are still to be made, the profiles are computed beside the catalogue instead of after it."""
+        if content.interactions is None or "_catalogue" in vars(self):
+            return content.profiles
+        stored, _ = together(self.users.sparkSession, partial(materialize, content.profiles), lambda: self._catalogue)
+        return stored
+
     def _ranking_inputs(self, among: DataFrame | None) -> DataFrame:
         content = self.content if among is None else self.content.among(among)
+        profiles = self._profiles(content)
         candidates = broadcast_if_small(self._candidates.select("movie_id"), self._catalogue.size)
         seen = lookup(content.seen.where(F.lit(self.exclude_seen)), candidates, "movie_id", "left_semi")
         # A set of candidates cannot outgrow the catalogue, however many rows its user has.
         excluded = seen.groupBy("user_id").agg(F.collect_set("movie_id").alias("seen"))
-        described = self.users.join(content.profiles, "user_id", "left").join(excluded, "user_id", "left")
+        described = self.users.join(profiles, "user_id", "left").join(excluded, "user_id", "left")
         return described.select("*", self._noise_key("user_id"))
 
     def _scored(self, pairs: DataFrame, users: DataFrame, movies: DataFrame, hot_users: HotKeys | None) -> DataFrame:

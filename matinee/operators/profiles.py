@@ -19,6 +19,8 @@ FAVOURITE_GENRES = 10
 # Watching a movie at all shows interest, so a row never counts for less than this many stars.
 MIN_GENRE_VOTE = 3.0
 
+_PREFERENCES = {"quality_pref": "vote_average", "popularity_pref": "popularity"}
+
 
 def movie_features(interactions: DataFrame) -> DataFrame:
     """Each movie's genres, popularity and votes as its first row gives them; missing numbers are 0."""
@@ -35,50 +37,49 @@ def movie_features(interactions: DataFrame) -> DataFrame:
     )
 
 
-def genre_profiles(interactions: DataFrame, n_genres: int = FAVOURITE_GENRES) -> DataFrame:
-    """Each user's favourite genres, ranked and weighted by their share of the user's votes for all genres."""
-    vote = F.greatest(finite("rating"), F.lit(MIN_GENRE_VOTE))
-    scores = (
-        with_both_ids(interactions)
-        .select("user_id", F.explode(genre_list(interactions)).alias("genre"), vote.alias("vote"))
-        .groupBy("user_id", "genre")
-        .agg(F.sum("vote").alias("score"))
-    )
+def _if_known(name: str) -> Column:
+    return F.when(F.col(name) > 0, F.col(name))
+
+
+def _ranked_genres(interactions: DataFrame, *totals: Column) -> DataFrame:
+    """Each user's genres with their ``rank``, ``weight`` and ``totals``. Rows without a genre make an unranked null.
+
+    A row is repeated for each of its genres, and ``is_first`` marks one of those repeats.
+    """
+    entries = F.posexplode_outer(genre_list(interactions)).alias("place", "genre")
+    rows = with_both_ids(interactions).select("*", entries).withColumn("is_first", F.zeroifnull("place") == 0)
+    vote = F.when(F.isnotnull("genre"), F.greatest(finite("rating"), F.lit(MIN_GENRE_VOTE)))
+    scores = rows.groupBy("user_id", "genre").agg(F.sum(vote).alias("score"), *totals)
     # After the aggregation a user has one row per genre, however much they watched.
     user = Window.partitionBy("user_id")
-    return scores.select(
-        "user_id",
-        "genre",
-        F.row_number().over(user.orderBy(F.desc("score"), "genre")).alias("rank"),
-        (F.col("score") / F.sum("score").over(user)).alias("weight"),
-    ).where(F.col("rank") <= n_genres)
+    rank = F.when(F.isnotnull("genre"), F.row_number().over(user.orderBy(F.desc("score"), "genre")))
+    return scores.withColumns({"rank": rank, "weight": F.col("score") / F.sum("score").over(user)})
 
 
-def taste_profiles(interactions: DataFrame) -> DataFrame:
-    """The mean quality and popularity of what each user watches, over the rows where they are known (above 0)."""
+def genre_profiles(interactions: DataFrame, n_genres: int = FAVOURITE_GENRES) -> DataFrame:
+    """Each user's favourite genres, ranked and weighted by their share of the user's votes for all genres."""
+    return _ranked_genres(interactions).where(F.col("rank") <= n_genres).select("user_id", "genre", "rank", "weight")
 
-    def typical(name: str) -> Column:
-        return F.avg(F.when(F.col(name) > 0, F.col(name)))
 
-    return (
-        with_both_ids(interactions)
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("n_rows"),
-            typical("vote_average").alias("quality_pref"),
-            typical("popularity").alias("popularity_pref"),
-        )
-    )
+def taste_profiles(interactions: DataFrame) -> DataFrame:
+    """The mean quality and popularity of what each user watches, over the rows where they are known (above 0)."""
+    means = (F.avg(_if_known(source)).alias(name) for name, source in _PREFERENCES.items())
+    return with_both_ids(interactions).groupBy("user_id").agg(F.count("*").alias("n_rows"), *means)
 
 
 def user_profiles(interactions: DataFrame) -> DataFrame:
-    """One row per user: both taste preferences, and ``favourites``, the weighted top genres (null if none)."""
-    favourites = (
-        genre_profiles(interactions)
-        .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list(F.struct("genre", "weight"))).alias("favourites"))
-    )
-    return taste_profiles(interactions).drop("n_rows").join(favourites, "user_id", "left")
+    """One row per user: both taste preferences, and ``favourites``, the weighted top genres (null if none).
+
+    The sums behind the preferences travel with the genres' votes, so the interactions are read and shuffled once.
+    """
+    totals, means = [], []
+    for name, source in _PREFERENCES.items():
+        value = F.when(F.col("is_first"), _if_known(source))
+        totals += [F.sum(value).alias(f"{name}_sum"), F.count(value).alias(f"{name}_count")]
+        means.append(F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(name))
+    favourite = F.when(F.col("rank") <= FAVOURITE_GENRES, F.struct("genre", "weight"))
+    favourites = F.when(F.count("genre") > 0, F.sort_array(F.collect_list(favourite)))
+    return _ranked_genres(interactions, *totals).groupBy("user_id").agg(*means, favourites.alias("favourites"))
 
 
 def user_history(interactions: DataFrame) -> DataFrame:

@@ -117,6 +117,18 @@ def test_genre_weights_are_shares_of_all_votes_even_beyond_the_top(spark):
     assert rows_of(profiles.genre_profiles(rows, 2), "rank", "genre", "weight") == [(1, "C", 20 / 26), (2, "A", 3 / 26)]
 
 
+def test_a_profile_counts_each_row_once_for_taste_however_many_genres_it_has(spark):
+    many = ", ".join(f"g{number:02}" for number in range(12))
+    rows = [
+        *[(1, "u", "m1", 4, many, 9, 0), (2, "u", "m2", 5, None, 3, 8), (3, "u", "m3", 1, "g11, g11", None, 2)],
+        *[(4, "blank", "m2", 5, "", 0, None), (5, None, "m1", 5, "A", 1, 1)],
+    ]
+    blank, (*taste, favourites) = rows_of(profiles.user_profiles(conform(frame(spark, DESCRIBED, rows))))
+    assert (blank, taste) == (("blank", None, None, None), ["u", 6, 5])
+    expected = [*((f"g{number:02}", 4 / 54) for number in range(9)), ("g11", 10 / 54)]
+    assert [(entry["genre"], entry["weight"]) for entry in favourites] == expected
+
+
 def test_content_terms_are_zero_where_something_is_unknown(spark):
     rows = [
         (1, "u", "m1", 5, "A, A, B", 8, math.e - 1), (2, "u", "m2", 5, "B", 0, -3), (3, "blank", "m2", 5, None, 0, None)
