@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +22,13 @@ log = logging.getLogger(__name__)
 STATISTICS_SCHEMA = "section string, name string, value double"
 
 
+class Baseline(NamedTuple):
+    """The stored histograms of the three distributions, and records of ``STATISTICS_SCHEMA``."""
+
+    histograms: DataFrame
+    statistics: list[dict[str, Any]]
+
+
 def _histograms_path(baseline_folder: str) -> str:
     return storage.join(baseline_folder, "histograms")
 
@@ -41,18 +48,25 @@ def save_histograms(counts: DataFrame, baseline_folder: str) -> None:
     replace_table(drift.histograms(counts), _histograms_path(baseline_folder))
 
 
-def save_baseline(interactions: DataFrame, baseline_folder: str) -> list[dict[str, Any]]:
-    """Replace the baseline by the three full distributions of these rows and their statistics, which are returned."""
-    return publish_baseline(materialize(drift.row_counts(interactions)), baseline_folder)
+def prepare_baseline(interactions: DataFrame) -> Baseline:
+    """Do all the work for a baseline of these rows, before it is known whether it will be published."""
+    counts = materialize(drift.row_counts(interactions))
+    histograms = materialize(drift.histograms(counts))
+    return Baseline(histograms, records(drift.baseline_statistics(counts, histograms)))
 
 
-def publish_baseline(counts: DataFrame, baseline_folder: str) -> list[dict[str, Any]]:
-    """The same from stored row counts, which can be prepared before it is known whether they will be published."""
-    spark = counts.sparkSession
-    save_histograms(counts, baseline_folder)
-    statistics = records(drift.baseline_statistics(counts, _saved_histograms(spark, baseline_folder)))
-    storage.write_json(spark, storage.join(baseline_folder, "statistics.json"), statistics)
-    return statistics
+def publish_baseline(baseline: Baseline, baseline_folder: str) -> None:
+    """Put a prepared baseline in force. A write that fails leaves the old distributions."""
+    histograms, statistics = baseline
+    replace_table(histograms, _histograms_path(baseline_folder))
+    storage.write_json(histograms.sparkSession, storage.join(baseline_folder, "statistics.json"), statistics)
+
+
+def save_baseline(interactions: DataFrame, baseline_folder: str) -> list[dict[str, Any]]:
+    """Replace the baseline by the three full distributions of these rows and their statistics, which are returned."""
+    baseline = prepare_baseline(interactions)
+    publish_baseline(baseline, baseline_folder)
+    return baseline.statistics
 
 
 def check_drift(

@@ -21,7 +21,6 @@ from matinee.models.recommenders import Recommender
 from matinee.models.store import BYTES_PER_MIB, load_model, open_models, replace_model, verify_model
 from matinee.models.svd import SvdSettings, fit_svd
 from matinee.operators import splits
-from matinee.operators.drift import row_counts
 from matinee.operators.interactions import PAIR, conform, rated_rows, time_column, time_order
 from matinee.operators.joins import stack
 from matinee.operators.silver import quality_report
@@ -97,23 +96,23 @@ def train(
         replace_model(replace(fit.model, card=card), model_path)
         return fit.diagnostics()
 
-    checks, diagnostics, sizes = together(
+    checks, diagnostics, sizes, baseline = together(
         spark,
         lambda: _check_data(interactions, baseline_folder, reports_folder),
         fit_and_save,
         lambda: describe_split(labelled),
+        lambda: drift.prepare_baseline(training),
     )
     saved = load_model(spark, model_path)
-    metrics, description, is_valid, counts = together(
+    metrics, description, is_valid = together(
         spark,
         lambda: records(evaluate(saved, splits.rows_of(labelled, "test"), cutoffs)),
         saved.describe,
         lambda: verify_model(spark, model_path),
-        lambda: materialize(row_counts(training)),
     )
     if not is_valid:
         raise RuntimeError(f"The model at {model_path} failed verification")
-    drift.publish_baseline(counts, baseline_folder)
+    drift.publish_baseline(baseline, baseline_folder)
     run = {
         **checks,
         "split": sizes,

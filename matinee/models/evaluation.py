@@ -11,6 +11,7 @@ from matinee.functions.numbers import or_zero
 from matinee.models.recommenders import Recommender
 from matinee.operators.interactions import PAIR
 from matinee.operators.joins import hot_keys, lookup, side_by_side
+from matinee.runtime.concurrency import together
 
 CUTOFFS = (5, 10, 20)
 RELEVANT_STARS = 3.5
@@ -52,7 +53,10 @@ def evaluate(model: Recommender, test: DataFrame, cutoffs: Sequence[int] = CUTOF
     ratings = test.where(F.isnotnull("rating"))
     relevant = relevant_pairs(ratings)
     users = relevant.select("user_id").distinct().withColumn("n", F.lit(max(cutoffs)))
-    hits = relevant_hits(relevant, model.recommend(users, max(cutoffs)), cutoffs)
+    lists, errors = together(
+        test.sparkSession, lambda: model.recommend(users, max(cutoffs)), lambda: rating_errors(model, ratings)
+    )
+    hits = relevant_hits(relevant, lists, cutoffs)
 
     def at(k: int) -> Column:
         found = F.col(f"hits_at_{k}")
@@ -66,4 +70,4 @@ def evaluate(model: Recommender, test: DataFrame, cutoffs: Sequence[int] = CUTOF
     ranking = hits.agg(
         F.count("*").alias("users"), F.count_if("known").alias("known_users"), F.array(*map(at, cutoffs)).alias("by_k")
     )
-    return side_by_side(rating_errors(model, ratings), ranking).select("*", F.inline("by_k")).drop("by_k")
+    return side_by_side(errors, ranking).select("*", F.inline("by_k")).drop("by_k")
