@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.times import as_utc
+from matinee.operators.joins import stack
 from matinee.runtime import storage
-from matinee.runtime.frames import records
+from matinee.runtime.frames import local_frame
 
 # The newest trained model, the one that serves unless another is named, and the one approved for good.
 STAGES = ("candidate", "default", "stable")
 
 _BATCH = "batch"
+_ASSIGNMENT_SCHEMA = "model_version string, stage string, assigned_at string, entry_no int, command_no bigint"
 
 
 def version_for(run_time: datetime) -> str:
@@ -73,17 +75,17 @@ class Registry:
             assignments.select("command_no", "stage", "model_version").write.parquet(storage.join(self._folder, table))
             self._add(_BATCH, {"table": table, "holders": holders})
 
-    def history(self) -> list[dict[str, str]]:
-        """Every assignment, newest first."""
-        assignments = []
-        for entry in map(self._read, reversed(self._entries())):
-            if "table" in entry:
-                ordered = self._table(entry["table"]).orderBy(F.desc("command_no"), F.desc("model_version"), "stage")
-                rows = records(ordered.select("model_version", "stage"))
-                assignments += [{**row, "assigned_at": entry["assigned_at"]} for row in rows]
-            else:
-                assignments.append(entry)
-        return assignments
+    def history(self) -> DataFrame:
+        """Every assignment, newest first. The tables of batches, which may have any size, are not fetched."""
+        entries = [{**self._read(name), "entry_no": number} for number, name in enumerate(self._entries())]
+        singles = local_frame(self.spark, [entry for entry in entries if "table" not in entry], _ASSIGNMENT_SCHEMA)
+        batches = (
+            self._table(entry["table"]).withColumns({name: F.lit(entry[name]) for name in ("assigned_at", "entry_no")})
+            for entry in entries
+            if "table" in entry
+        )
+        order = F.desc("entry_no"), F.desc("command_no"), F.desc("model_version"), "stage"
+        return stack([singles, *batches]).orderBy(*order).drop("entry_no", "command_no")
 
     def holder(self, stage: str) -> str | None:
         """The version that was last given the stage."""

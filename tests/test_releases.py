@@ -7,6 +7,7 @@ import json
 import re
 from dataclasses import replace
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -107,7 +108,7 @@ def test_a_damaged_model_is_invalid_beside_valid_ones_and_gets_no_stage(spark, t
     expected = [(number, *case) for number, case in enumerate(cases)]
     commands = write_file(tmp_path / "commands.parquet", releases.COMMAND_SCHEMA, expected[::-1])
     assert rows_of(releases.apply_release_commands(spark, commands, models)) == expected
-    assert [entry["model_version"] for entry in Registry(spark, models).history()] == ["old", "new", "new"]
+    assert [entry["model_version"] for entry in Registry(spark, models).history().collect()] == ["old", "new", "new"]
 
 
 def test_a_long_command_history_is_carried_across_ranges_and_committed_at_once(spark, tmp_path):
@@ -124,7 +125,8 @@ def test_a_long_command_history_is_carried_across_ranges_and_committed_at_once(s
         (number, "new", version if stage == "default" else None) for number, stage, version in given
     ]
     assert len(list(Path(models, "_registry").glob("*.json"))) == 2
-    assert [entry["model_version"] for entry in registry.history()] == [*(row[2] for row in given[::-1]), "old"]
+    versions = [entry["model_version"] for entry in registry.history().collect()]
+    assert versions == [*(row[2] for row in given[::-1]), "old"]
     registry.assign("old", "stable")
     assert [registry.holder(stage) for stage in ("candidate", "default", "stable")] == ["old", "new", "old"]
 
@@ -139,12 +141,16 @@ def test_a_model_that_lacks_a_table_refuses_to_serve(spark, data_dir, tmp_path):
         store.open_models(spark, models).load(CHALLENGER_VERSION).top_movies()
 
 
-def test_a_rejected_model_leaves_the_baseline_alone(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(training, "verify_model", lambda *_: False)
+@pytest.mark.parametrize("failing", ["verification", "evaluation"])
+def test_a_rejected_model_leaves_the_baseline_alone(spark, tmp_path, monkeypatch, failing):
+    if failing == "verification":
+        monkeypatch.setattr(training, "verify_model", lambda *_: False)
+    else:
+        monkeypatch.setattr(training, "evaluate", mock.Mock(side_effect=RuntimeError("The evaluation broke off")))
     rows = [(number, *triple) for number, triple in enumerate(planted_ratings(30))]
     paths = [write_file(tmp_path / "rows.parquet", RATINGS_SCHEMA, rows)]
     paths += [str(tmp_path / name) for name in ("model", "baseline", "reports")]
-    with pytest.raises(RuntimeError, match="verification"):
+    with pytest.raises(RuntimeError, match=failing):
         training.train(spark, *paths, model_type="svd")
     assert not (tmp_path / "baseline").exists()
 
@@ -202,7 +208,7 @@ def test_retraining_releases_only_verified_models_and_every_answer_traces_back(s
     assert rows_of(read_silver(spark, silver)) == before != []
 
     releases.promote(spark, models, first["model_version"], stage="default")
-    assert [entry["stage"] for entry in registry.history()] == ["default", *["default", "candidate"] * 2]
+    assert [entry["stage"] for entry in registry.history().collect()] == ["default", *["default", "candidate"] * 2]
     requests = write_file(tmp_path / "requests.parquet", REQUEST_SCHEMA, [(1, at(), "1", None)])
     serving.recommend(spark, requests, models, str(tmp_path / "logs"))
     traced = only_row(serving.trace(spark, str(tmp_path / "logs" / "prediction"), models).requests)
