@@ -41,18 +41,18 @@ def _in_order(spans: list[Span]) -> list[Span]:
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
-def _pattern_spans(text: str) -> list[Span]:
-    assigned = (match.span(1) for match in re.finditer(_ASSIGN, text, re.ASCII))
-    spans = [("assign", start, end) for start, end in assigned if end - start >= MIN_ASSIGNED_CHARS]
+def _pattern_spans(text: str, with_names: bool) -> list[Span]:
+    assigned = (match for match in re.finditer(_ASSIGN, text, re.ASCII) if len(match[1]) >= MIN_ASSIGNED_CHARS)
+    spans = [("assign", *match.span(0 if with_names else 1)) for match in assigned]
     spans += [("access", *match.span()) for match in re.finditer(_ACCESS, text)]
     return _in_order(spans + [("hex", *match.span()) for match in re.finditer(_HEX, text)])
 
 
-def _with_pattern_spans(texts: pa.Array) -> Iterator[tuple[str, list[Span]]]:
+def _with_pattern_spans(texts: pa.Array, with_names: bool = False) -> Iterator[tuple[str, list[Span]]]:
     """Each text with its matches. Arrow's far faster matcher rules out most texts first."""
     may_match = pc.match_substring_regex(texts, "|".join([_ASSIGN, _ACCESS, _HEX]))
     for text, is_suspect in zip(texts.to_pylist(), may_match.to_pylist()):
-        yield text, _pattern_spans(text) if is_suspect else []
+        yield text, _pattern_spans(text, with_names) if is_suspect else []
 
 
 def replace_spans(text: str, spans: list[Span], replacement: str) -> str:
@@ -204,14 +204,14 @@ class SecretScanner:
             if candidate.odds >= self.min_odds_bits
         )
 
-    def _scan(self, texts: pa.Array) -> Iterator[tuple[str, list[Span]]]:
+    def _scan(self, texts: pa.Array, with_names: bool = False) -> Iterator[tuple[str, list[Span]]]:
         character = _one_of(set().union(*(known.alphabet for known in self.formats.values())))
         shortest = min((known.automaton.min_length for known in self.formats.values()), default=1)
         runs = re.compile(f"(?<!{character}){character}{{{shortest},}}")
         # A short format makes most words candidates, and words recur.
         secrets_in = lru_cache(_REMEMBERED_RUNS)(self._secrets_in)
         for batch in slices([pa.record_batch({"text": texts})]):
-            for text, spans in _with_pattern_spans(batch["text"]):
+            for text, spans in _with_pattern_spans(batch["text"], with_names):
                 stretches = [
                     (run.start() + start, run.start() + end)
                     for run in runs.finditer(text)
@@ -219,8 +219,8 @@ class SecretScanner:
                 ]
                 yield text, _in_order(spans + _learned_spans(stretches, spans))
 
-    def spans(self, texts: pa.Array) -> pa.Array:
-        return pa.array([spans for _, spans in self._scan(texts)], pa.list_(SPAN_TYPE))
+    def spans(self, texts: pa.Array, with_names: bool = False) -> pa.Array:
+        return pa.array([spans for _, spans in self._scan(texts, with_names)], pa.list_(SPAN_TYPE))
 
     def redacted(self, texts: pa.Array, replacement: str) -> pa.Array:
         """The texts with their secrets replaced; null for a text without any, which need not travel back."""

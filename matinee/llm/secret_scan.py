@@ -66,7 +66,7 @@ def fit_scanner(
     return SecretScanner(formats, pair_costs(counts), min_odds_bits)
 
 
-def find_secrets(documents: DataFrame, scanner: SecretScanner) -> DataFrame:
+def find_secrets(documents: DataFrame, scanner: SecretScanner, with_names: bool = False) -> DataFrame:
     """Per document: ``doc_id`` and its ``spans``, each a ``kind`` with ``start`` and exclusive ``end`` in code points.
 
     Kinds are ``assign`` (six or more characters assigned to a password, secret, token or API key), ``access`` (an
@@ -74,12 +74,15 @@ def find_secrets(documents: DataFrame, scanner: SecretScanner) -> DataFrame:
     format and lies within no other span). Spans of different kinds may overlap; they are ordered by start and then by
     kind as listed. Every row is scanned on its own, and a null or empty text has no spans.
 
+    An ``assign`` span is the value alone, which is what redaction replaces. ``with_names``, it is the whole assignment,
+    from the telling name to the end of the value.
+
     Texts of any length are taken whole, an empty table gives no rows, and other columns are ignored.
     """
 
     @F.arrow_udf("array<struct<kind string, start long, end long>>")
     def spans(texts: pa.Array) -> pa.Array:
-        return scanner.spans(texts)
+        return scanner.spans(texts, with_names)
 
     return documents.select(document_id(), spans(text_of()).alias("spans"))
 

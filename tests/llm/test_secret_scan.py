@@ -15,7 +15,7 @@ import pytest
 from matinee.llm import queries
 from matinee.llm.kernels.formats import infer_format
 from matinee.llm.secret_scan import describe_spans, find_secrets, fit_scanner, redact_secrets
-from tests.builders import frame, rows_of
+from tests.builders import frame, rows_of, write_file
 from tests.llm.corpora import ODD_ROWS, in_order, numbered, odd_documents, prose
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -35,9 +35,9 @@ def vendor_key(seed):
     return made_up(seed, string.ascii_letters + string.digits, 24, "demo_")
 
 
-def plain_spans(text):
+def plain_spans(text, whole=False):
     spans = [
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (start := match.start(0 if whole else group), rank, f"{kind}:{start}:{match.end(group)}")
         for rank, (kind, pattern, group, shortest) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -136,7 +136,7 @@ def test_patterns_match_leftmost_and_a_failing_match_still_uses_up_its_text(spar
 
 def test_the_query_agrees_with_plain_matching(spark, data_dir):
     texts = rows_of(queries.read_documents(spark, data_dir), "doc_id", "text")
-    plain = [(doc_id, plain_spans(text)) for doc_id, text in texts]
+    plain = [(doc_id, plain_spans(text, whole=True)) for doc_id, text in texts]
     found = rows_of(queries.secret_findings(spark, data_dir))
     assert [row[:5] for row in found] == [
         (doc_id, *(spans.count(kind) for kind, *_ in PATTERNS), hashlib.sha256(spans.encode()).hexdigest())
@@ -145,6 +145,16 @@ def test_the_query_agrees_with_plain_matching(spark, data_dir):
     assert [row[5] for row in found] == [spans for _, spans in plain]
 
 
+def test_a_reported_assignment_runs_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    texts = ["😀 API_KEY = 'abcdef' password=12345", f"secret={access_key(1)}", f"token:{'0a' * 12}", None]
+    write_file(tmp_path / "documents.parquet", "doc_id long, text string", list(enumerate(texts)))
+    expected = ["assign:2:19", "assign:0:27,access:7:27", "assign:0:30,hex:6:30", ""]
+    assert rows_of(queries.secret_findings(spark, str(tmp_path)).drop("spans")) == [
+        (doc_id, *(spans.count(kind) for kind, *_ in PATTERNS), hashlib.sha256(spans.encode()).hexdigest())
+        for doc_id, spans in enumerate(expected)
+    ]
+
+
 def test_overlapping_spans_are_replaced_once(spark, scanner):
     texts = [f'é token = "{made_up(1, HEX_DIGITS, 40)}" and {vendor_key("new")}!', "nothing here", None]
     redacted = rows_of(redact_secrets(numbered(spark, texts), scanner), "doc_id", "text")
