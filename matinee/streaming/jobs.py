@@ -22,6 +22,7 @@ from matinee.operators.requests import REQUEST_SCHEMA
 from matinee.operators.silver import SilverRules
 from matinee.operators.watch_through import WatchRule
 from matinee.runtime import storage
+from matinee.runtime.session import state_on_disk
 from matinee.sources.bronze import Bronze
 from matinee.sources.logs import stream_log
 from matinee.sources.tables import stream_table
@@ -128,7 +129,8 @@ def stream_watch_through(
 ) -> DataFrame:
     """Keep daily watch-through current as requests and watches reach the bronze layer."""
     live, bronze = LiveWatchThrough(spark, table_folder, rule), Bronze(spark, bronze_folder)
-    run(live.writer(bronze.follow("request", batch_size), bronze.follow("watch", batch_size)), every_seconds)
+    with state_on_disk(spark):
+        run(live.writer(bronze.follow("request", batch_size), bronze.follow("watch", batch_size)), every_seconds)
     return live.read()
 
 
@@ -151,7 +153,7 @@ def stream_logs_to_watch_through(
     """
     live, bronze, stop = LiveWatchThrough(spark, table_folder, rule), Bronze(spark, bronze_folder), threading.Event()
     follower = live.writer(bronze.follow("request"), bronze.follow("watch"))
-    with alongside(spark, follower, every_seconds or _POLL_SECONDS, stop):
+    with state_on_disk(spark), alongside(spark, follower, every_seconds or _POLL_SECONDS, stop):
         if not bronze.loaded_position() and not storage.exists(spark, bronze.progress_folder):
             load_new_events(spark, source, bronze_folder, limit=limit)
         _ingest(bronze, source, AFTER_LOADS, batch_size, every_seconds, stop=stop)

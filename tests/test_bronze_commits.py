@@ -106,6 +106,13 @@ def test_the_live_chain_covers_history_load_and_stream_once_however_often_it_run
     assert bronze.ingested().where("load_stamp IS NOT NULL").count() == 4
 
 
+def test_the_live_chain_keeps_its_impressions_off_the_heap(spark, bronze, tmp_path):
+    write_bronze(Path(bronze.folder), request=[asking("7", "a, b")], watch=[])
+    source, table = minutes_arrive(tmp_path, 0, at(days=1)), tmp_path / "days"
+    jobs.stream_logs_to_watch_through(spark, source, bronze.folder, str(table), **CATCH_UP)
+    assert "RocksDBStateStoreProvider" in (table / "progress" / "offsets" / "0").read_text()
+
+
 def test_a_week_opens_only_the_files_with_its_events_and_counts_the_rest_unopened(spark, bronze, tmp_path):
     wrong_clocks = [at(days=-20_000), at(days=30_000)]
     source = minutes_arrive(tmp_path, 0, at(days=-30), at(days=2))

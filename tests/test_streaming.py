@@ -202,6 +202,14 @@ def test_watch_through_in_random_order_equals_the_batch_labels(spark, tmp_path):
     assert rows_of(live.drop("rate_percent")) == [(day, len(credits), sum(credits)) for day, credits in days.items()]
 
 
+def test_impressions_are_kept_off_the_heap_and_the_session_is_left_as_it_was(spark, tmp_path):
+    bronze = write_bronze(tmp_path, watch=watching("7", "a", 20), request=[asking("7", "a, b")])
+    live = jobs.stream_watch_through(spark, bronze, str(tmp_path / "table"), **CATCH_UP)
+    assert rows_of(live, "impressions", "watched_through") == [(2, 1)]
+    assert "RocksDBStateStoreProvider" in (tmp_path / "table" / "progress" / "offsets" / "0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_arm_counters_follow_json_lines(spark, tmp_path):
     log, table = tmp_path / "ab", tmp_path / "table"
     log.mkdir()
