@@ -1,7 +1,11 @@
 """Fit biases and factors to observed ratings by alternating least squares.
 
 Every step solves for one kind of parameter exactly while the others stay fixed: the biases by grouped means, and the
-factors by Spark's ALS, whose penalty is weighted per rating (Zhou et al., 2008).
+factors by ridge regression, whose penalty is weighted per rating (Zhou et al., 2008).
+
+The ratings are dealt once into blocks of users and of movies, and after that only factors move. They start from the
+same draws as in Spark's ALS and solve the same equations. But Spark's ALS factorises a matrix of factors by factors for
+everyone, whereas most users have so few ratings that one of ratings by ratings is far smaller.
 
 A user or movie with very many ratings is split into *replicas*, each with a random share of them, which are fitted as
 if they were different ones and averaged in the end. No group, join key or least-squares problem is therefore ever
@@ -12,23 +16,36 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
+import numpy as np
+from pyspark import RDD
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.functions.numbers import dot
+from matinee.kernels import least_squares
+from matinee.kernels.blocks import unpack_tables
 from matinee.operators.features import of_type, per_entity
 from matinee.operators.interactions import PAIR
 from matinee.operators.joins import broadcast_if_small, lookup, stack
 from matinee.operators.ordering import with_position
-from matinee.runtime.scratch import materialize
+from matinee.runtime.blocks import as_blocks, deliver
+from matinee.runtime.scratch import held_blocks, materialize
 
 _SIDES = ("movie", "user")
 _FEWEST_BLOCKS = 8
 _RATINGS_PER_BLOCK = 5_000_000
 _OPENING_ROUNDS = 2
+_ROUNDS_PER_CHECKPOINT = 5
+_RATINGS_WORTH_A_TASK = 5_000
+_RATINGS_PER_USER_BLOCK = 1_000_000
+# Nearly every block of movies needs a user's factors, so there are few unless their size calls for more.
+_USUAL_MOVIE_BLOCKS = 4
+
+_RATING = [("user", "i4"), ("movie", "i4"), ("residual", "f4")]
+_LAYOUTS = {"movie": np.dtype(_RATING), "user": np.dtype([*_RATING, ("target", "f8"), ("user_bias", "f8")])}
 
 
 @dataclass(frozen=True)
@@ -91,6 +108,62 @@ def _averaged(fitted: DataFrame) -> DataFrame:
     return fitted.where("n_replicas = 1").select(*entity, "bias", "factors").union(merged)
 
 
+def _starting_factors(users: DataFrame, n_ratings: int, n_factors: int, seed: int) -> DataFrame:
+    """Random ``features`` of length 1 for the ``id`` of each user. Spark's ALS draws them whatever the ratings are."""
+    # The number of blocks depends on the data alone, so a model does not change with the size of the cluster.
+    n_blocks = max(_FEWEST_BLOCKS, math.ceil(n_ratings / _RATINGS_PER_BLOCK))
+    listed = users.selectExpr("int(index) AS `user`", "int(index DIV 1000) AS item", "0F AS rating")
+    return ALS(rank=n_factors, maxIter=0, seed=seed).setNumBlocks(n_blocks).fit(listed).userFactors
+
+
+def _block_counts(n_ratings: int, cores: int) -> dict[str, int]:
+    """Into how many blocks each side is dealt, which has no effect on the factors."""
+    waves = math.ceil(n_ratings / _RATINGS_PER_USER_BLOCK / cores)
+    users = min(waves * cores, math.ceil(n_ratings / _RATINGS_WORTH_A_TASK))
+    return {"user": users, "movie": max(min(users, _USUAL_MOVIE_BLOCKS), math.ceil(n_ratings / _RATINGS_PER_BLOCK))}
+
+
+def alternate(
+    indexed: DataFrame, start: DataFrame, n_ratings: int, n_factors: int, regularization: float, n_rounds: int
+) -> tuple[DataFrame, DataFrame]:
+    """Fit factors to the ``residual`` of rows with a ``user`` and a ``movie`` index, from the users' ``start``.
+
+    Returns the ``features`` of each ``entity_type`` and ``id``, and the rows with their ``user_bias`` and with what
+    the factors leave of their ``target``.
+    """
+    if n_rounds < 1:
+        raise ValueError(f"Alternating least squares needs at least one round, not {n_rounds}")
+    spark = indexed.sparkSession
+    n_blocks = _block_counts(n_ratings, spark.sparkContext.defaultParallelism)
+    with held_blocks() as hold:
+        blocks = {}
+        for side, other in (_SIDES, _SIDES[::-1]):
+            dealt = as_blocks(indexed, F.col(side) % n_blocks[side], n_blocks[side], _LAYOUTS[side])
+            blocks[side] = hold(dealt.mapValues(partial(least_squares.arrange, side, other, n_blocks[other])))
+
+        def receiving(side: str, messages: RDD) -> RDD:
+            return deliver(messages, n_blocks[side], [blocks[side]])
+
+        cutting = partial(least_squares.cut_factors, n_blocks["user"])
+        drawn = start.mapInArrow(cutting, "block long, ids binary, factors binary").rdd.map(lambda r: (r[0], r[1:]))
+        solved = {"user": receiving("user", drawn).mapValues(partial(least_squares.begin, n_factors))}
+        for number in range(1, n_rounds + 1):
+            for side, other in (_SIDES, _SIDES[::-1]):
+                sent = solved[other].values().flatMap(least_squares.send).partitionBy(n_blocks[side])
+                if side == "user" and number % _ROUNDS_PER_CHECKPOINT == 0 and number < n_rounds:
+                    sent.checkpoint()
+                    sent.count()
+                solved[side] = receiving(side, sent).mapValues(partial(least_squares.solve, n_factors, regularization))
+        movies, users = (solved[side].values().flatMap(partial(least_squares.results, side)) for side in _SIDES)
+        pieces = materialize(spark.createDataFrame(movies.union(users), "name string, piece binary"))
+
+    def table(name: str, schema: str) -> DataFrame:
+        return pieces.where(F.col("name") == name).mapInArrow(unpack_tables, schema)
+
+    factors = [table(side, "id int, features array<float>").withColumn("entity_type", F.lit(side)) for side in _SIDES]
+    return stack(factors), table("ratings", "movie int, user int, user_bias double, target double")
+
+
 def solve(rows: DataFrame, n_factors: int, regularization: float, settings: Alternation, seed: int) -> Solution:
     """Explain the ``target`` of stored rows by two biases and a product of factors, with an L2 weight per row.
 
@@ -108,17 +181,9 @@ def solve(rows: DataFrame, n_factors: int, regularization: float, settings: Alte
     restored = {"residual": residual, "target": F.col("target") + level, "user_bias": F.col("user_bias") + level / 2}
     indexed = materialize(opening.withColumns(restored))
 
-    # The number of blocks depends on the data alone, so a model does not change with the size of the cluster.
-    n_blocks = max(_FEWEST_BLOCKS, math.ceil(n_ratings / _RATINGS_PER_BLOCK))
-    learner = ALS(rank=n_factors, maxIter=settings.n_rounds, regParam=regularization, seed=seed, checkpointInterval=5)
-    model = learner.setParams(userCol="user", itemCol="movie", ratingCol="residual").setNumBlocks(n_blocks).fit(indexed)
-    sides = {"user": model.userFactors, "movie": model.itemFactors}
-    factors = materialize(stack([own.select(F.lit(side).alias("entity_type"), "*") for side, own in sides.items()]))
-
-    for side in _SIDES:
-        indexed = indexed.join(of_type(factors, side).toDF(side, f"{side}_factors"), side)
-    left = (F.col("target") - dot("user_factors", "movie_factors")).alias("target")
-    closing = materialize(_with_biases(indexed.select(*_SIDES, "user_bias", left), regularization))
+    start = _starting_factors(of_type(replicas, "user"), n_ratings, n_factors, seed)
+    factors, left = alternate(indexed, start, n_ratings, n_factors, regularization, settings.n_rounds)
+    closing = materialize(_with_biases(left, regularization))
     by_side = "stack(2, 'user', `user`, user_bias, 'movie', movie, movie_bias) AS (entity_type, id, bias)"
     biases = closing.selectExpr(by_side).groupBy("entity_type", "id").agg(F.max("bias").alias("bias"))
     fitted = replicas.withColumnRenamed("index", "id").join(biases, ["entity_type", "id"])

@@ -10,6 +10,8 @@ import numpy as np
 import pytest
 
 from matinee.jobs import training
+from matinee.kernels import least_squares
+from matinee.models import alternating
 from matinee.models.alternating import Alternation
 from matinee.models.evaluation import rating_errors
 from matinee.models.hybrid import HybridSettings, fit_hybrid
@@ -17,7 +19,7 @@ from matinee.models.store import load_model
 from matinee.operators import splits
 from matinee.plans import training as queries
 from matinee.plans.common_sql import RATED
-from tests.builders import RATINGS_SCHEMA, only_row, planted_ratings, ratings, rows_of, write_file
+from tests.builders import RATINGS_SCHEMA, frame, only_row, planted_ratings, ratings, rows_of, write_file
 from tests.comparison import assert_same_rows, run_sql
 
 SETTINGS = HybridSettings(n_factors=3)
@@ -57,6 +59,17 @@ def test_test_ratings_leave_no_trace(spark, plain_fit):
     np.testing.assert_allclose(found, expected, atol=1e-5)
 
 
+def test_a_user_with_few_ratings_takes_only_as_many_equations(monkeypatch):
+    shapes, solve = [], np.linalg.solve
+    monkeypatch.setattr(np.linalg, "solve", lambda left, right: shapes.append(left.shape) or solve(left, right))
+    rows = [(user, movie, 1) for user in range(50) for movie in range(3)]
+    block = least_squares.arrange("user", "movie", 1, {"rows": np.array(rows, alternating._RATING)})
+    movies = np.arange(3, dtype=np.int32).tobytes(), np.eye(3, 100, dtype=np.float32).tobytes()
+    factors = least_squares.solve(100, 1.0, (block, [movies]))["factors"]
+    assert shapes == [(50, 3, 3)]
+    assert factors.tolist() == [[0.25] * 3 + [0] * 97] * 50
+
+
 def test_an_unknown_solver_is_refused(spark):
     with pytest.raises(ValueError, match="Unknown solver"):
         fit_hybrid(ratings(spark, []), HybridSettings(solver="guessing"))
