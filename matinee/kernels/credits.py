@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql.streaming.state import GroupState
 
-STATE_SCHEMA = "minutes bigint, first_micros bigint"
-TOTAL_SCHEMA = f"user_id string, movie_id string, {STATE_SCHEMA}"
+# A bucket's state is a JSON list with one row of totals for each of its pairs.
+STATE_SCHEMA = "totals string"
+TOTAL_SCHEMA = "user_id string, movie_id string, minutes bigint, first_micros bigint"
 CHANGE_SCHEMA = "user_id string, movie_id string, first_micros bigint, credit bigint"
 
 _CHANGE_COLUMNS = pd.Index(["user_id", "movie_id", "first_micros", "credit"])
@@ -23,15 +25,24 @@ def partial_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield from totals.rename_columns(batch.schema.names).to_batches()
 
 
-def revise(
-    pair: tuple[str, str], totals: Iterator[pd.DataFrame], state: GroupState, min_minutes: float
-) -> Iterator[pd.DataFrame]:
-    """Announce a pair's first watch with ``credit`` 1 once it is long enough, and with -1 when an earlier one comes."""
-    minutes, first = state.get if state.exists else (0, None)
-    announced = first if minutes >= min_minutes else None
-    for *_, more, start in (row for part in totals for row in part.to_numpy().tolist()):
-        minutes, first = minutes + more, start if first is None else min(first, start)
-    state.update((minutes, first))
-    if minutes >= min_minutes and first != announced:
-        withdrawn = [] if announced is None else [(*pair, announced, -1)]
-        yield pd.DataFrame([*withdrawn, (*pair, first, 1)], columns=_CHANGE_COLUMNS)
+def revise(totals: Iterator[pd.DataFrame], state: GroupState, min_minutes: float) -> Iterator[pd.DataFrame]:
+    """Add to the totals of a bucket's pairs.
+
+    A pair's first watch is announced with ``credit`` 1 once it is long enough, and with -1 when an earlier one comes.
+    """
+    stored = json.loads(state.get[0]) if state.exists else []
+    known, announced = {(user, movie): (minutes, first) for user, movie, minutes, first in stored}, {}
+    for user, movie, more, start, *_ in (row for part in totals for row in part.to_numpy().tolist()):
+        minutes, first = known.get((user, movie), (0, None))
+        announced.setdefault((user, movie), first if minutes >= min_minutes else None)
+        known[user, movie] = minutes + more, start if first is None else min(first, start)
+    state.update((json.dumps([pair + total for pair, total in known.items()], separators=(",", ":")),))
+
+    changes = []
+    for pair, earlier in announced.items():
+        minutes, first = known[pair]
+        if minutes >= min_minutes and first != earlier:
+            withdrawn = [] if earlier is None else [(*pair, earlier, -1)]
+            changes += [*withdrawn, (*pair, first, 1)]
+    if changes:
+        yield pd.DataFrame(changes, columns=_CHANGE_COLUMNS)

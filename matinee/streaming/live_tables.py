@@ -27,6 +27,8 @@ from matinee.sources.keyed_table import KeyedTable
 
 _TOTALS_SCHEMA = "user_id string, movie_id string, watch_minutes bigint, first_ts timestamp, last_ts timestamp"
 _DAYS_SCHEMA = "event_date date, impressions bigint, watched_through bigint, watch_minutes bigint"
+# Stored state is laid out by this number, so a stream cannot resume with another.
+_PAIR_BUCKETS = 1 << 14
 
 
 class LiveTable(ABC):
@@ -122,10 +124,13 @@ class LiveSilver(LiveTable):
 class LiveWatchThrough(LiveTable):
     """Daily watch-through, revised as late requests and watches arrive.
 
-    All state is keyed by user and movie, so an event touches only that of its own pair. Each watched pair keeps its
-    minutes and its first watch, and announces that watch once it is long enough, or withdraws it for an earlier one. A
-    join of the two streams brings every announcement together with every impression of its pair exactly once, whichever
-    comes first. The credits that they add up to are therefore those of the latest announcement.
+    Each watched pair keeps its minutes and its first watch, and announces that watch once it is long enough, or
+    withdraws it for an earlier one. A join of the two streams brings every announcement together with every impression
+    of its pair exactly once, whichever comes first. The credits that they add up to are therefore those of the latest
+    announcement.
+
+    Handing a row of state to Python costs as much as revising hundreds of pairs. The pairs' totals therefore share
+    rows, in buckets by a hash of user and movie, which spreads a busy user or movie over all of them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rule: WatchRule = WatchRule()):
@@ -135,10 +140,11 @@ class LiveWatchThrough(LiveTable):
 
     def _announcements(self, watched: DataFrame) -> DataFrame:
         numbers = watched.selectExpr(*PAIR, "bigint(minute IS NOT NULL) AS minutes", "unix_micros(ts) AS first_micros")
-        pairs = numbers.mapInArrow(credits.partial_totals, credits.TOTAL_SCHEMA).groupBy(PAIR)
+        pairs = numbers.mapInArrow(credits.partial_totals, credits.TOTAL_SCHEMA)
+        buckets = pairs.withColumn("bucket", F.pmod(F.xxhash64(*PAIR), F.lit(_PAIR_BUCKETS))).groupBy("bucket")
         revising = partial(credits.revise, min_minutes=self._rule.min_minutes)
-        changes = pairs.applyInPandasWithState(
-            lambda pair, totals, state: revising(pair, totals, state),
+        changes = buckets.applyInPandasWithState(
+            lambda _, totals, state: revising(totals, state),
             credits.CHANGE_SCHEMA,
             credits.STATE_SCHEMA,
             "append",

@@ -21,7 +21,7 @@ from matinee.operators.requests import REQUEST_SCHEMA
 from matinee.sources.bronze import Bronze
 from matinee.sources.logs import read_log
 from matinee.sources.topic import TOPIC_SCHEMA, read_topic, stream_topic
-from matinee.streaming import jobs
+from matinee.streaming import jobs, live_tables
 from matinee.streaming.ingest import bronze_writer
 from matinee.streaming.live_tables import LiveSilver, LiveWatchThrough
 from matinee.streaming.running import run
@@ -202,6 +202,23 @@ def test_watch_through_in_random_order_equals_the_batch_labels(spark, tmp_path):
     assert rows_of(live.drop("rate_percent")) == [(day, len(credits), sum(credits)) for day, credits in days.items()]
 
 
+def test_pairs_that_share_a_row_of_state_earn_and_lose_their_credits_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(live_tables, "_PAIR_BUCKETS", 2)
+    live, movies = LiveWatchThrough(spark, str(tmp_path / "table")), [f'é"{number}' for number in range(30)]
+
+    def after(name, **events):
+        bronze = Bronze(spark, write_bronze(tmp_path, name, **events))
+        query = live.writer(bronze.follow("request"), bronze.follow("watch")).trigger(availableNow=True).start()
+        query.awaitTermination()
+        return state_rows(query)[1], rows_of(live.read(), "impressions", "watched_through")
+
+    assert after("0", watch=[row for movie in movies for row in watching("7", movie, 19)], request=[]) == (2, [])
+    more = [row for movie in movies[:10] for row in watching("7", movie, 1)]
+    assert after("1", watch=more, request=[asking("7", ", ".join(movies))])[1] == [(30, 10)]
+    earlier = [row for movie in movies[7:13] for row in watching("7", movie, 1, at(days=-1))]
+    assert after("2", watch=earlier)[1] == [(30, 7)]
+
+
 def test_impressions_are_kept_off_the_heap_and_the_session_is_left_as_it_was(spark, tmp_path):
     bronze = write_bronze(tmp_path, watch=watching("7", "a", 20), request=[asking("7", "a, b")])
     live = jobs.stream_watch_through(spark, bronze, str(tmp_path / "table"), **CATCH_UP)
