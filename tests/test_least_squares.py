@@ -8,6 +8,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 
 from matinee.jobs import training
 from matinee.kernels import least_squares
@@ -19,6 +20,7 @@ from matinee.models.store import load_model
 from matinee.operators import splits
 from matinee.plans import training as queries
 from matinee.plans.common_sql import RATED
+from matinee.runtime.scratch import materialize
 from tests.builders import RATINGS_SCHEMA, frame, only_row, planted_ratings, ratings, rows_of, write_file
 from tests.comparison import assert_same_rows, run_sql
 
@@ -59,6 +61,23 @@ def test_test_ratings_leave_no_trace(spark, plain_fit):
     np.testing.assert_allclose(found, expected, atol=1e-5)
 
 
+def test_the_factors_are_those_of_sparks_own_als(spark, monkeypatch):
+    monkeypatch.setattr(alternating, "_RATINGS_WORTH_A_TASK", 300)
+    draw = np.random.default_rng(0)
+    rows = zip(draw.geometric(0.03, 900).tolist(), draw.geometric(0.05, 900).tolist(), draw.normal(size=900).tolist())
+    rated = frame(spark, "user int, movie int, residual double", list(rows))
+    indexed = materialize(rated.selectExpr("*", "residual AS target", "0D AS user_bias"))
+    model = ALS(rank=12, maxIter=6, regParam=0.05, seed=3, itemCol="movie", ratingCol="residual").setNumBlocks(8)
+    expected = model.fit(indexed)
+    start = alternating._starting_factors(indexed.select("user").distinct().toDF("index"), 900, 12, 3)
+    factors, left = alternating.alternate(indexed, start, 900, 12, 0.05, 6)
+    wanted = [[number, *row] for side in (expected.itemFactors, expected.userFactors) for number, row in rows_of(side)]
+    found = [[number, *row] for _, number, row in rows_of(factors, "entity_type", "id", "features")]
+    np.testing.assert_allclose(found, wanted, atol=1e-5)
+    errors = expected.transform(indexed).selectExpr("movie", "`user`", "user_bias", "target - prediction")
+    np.testing.assert_allclose(rows_of(left), rows_of(errors), atol=1e-5)
+
+
 def test_a_user_with_few_ratings_takes_only_as_many_equations(monkeypatch):
     shapes, solve = [], np.linalg.solve
     monkeypatch.setattr(np.linalg, "solve", lambda left, right: shapes.append(left.shape) or solve(left, right))
