@@ -89,6 +89,13 @@ def test_a_user_with_few_ratings_takes_only_as_many_equations(monkeypatch):
     assert factors.tolist() == [[0.25] * 3 + [0] * 97] * 50
 
 
+@pytest.mark.parametrize("n_ratings", [500_000, 5_000_000, 500_000_000])
+def test_blocks_of_users_keep_every_core_busy_and_all_blocks_stay_small(n_ratings):
+    counts = alternating._block_counts(n_ratings, cores=12)
+    assert counts["user"] % 12 == 0
+    assert n_ratings <= 1_000_000 * counts["user"] and n_ratings <= 5_000_000 * counts["movie"]
+
+
 def test_an_unknown_solver_is_refused(spark):
     with pytest.raises(ValueError, match="Unknown solver"):
         fit_hybrid(ratings(spark, []), HybridSettings(solver="guessing"))
