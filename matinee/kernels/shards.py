@@ -3,20 +3,17 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from matinee.kernels.arrays import add_rows, hashed_normal, matrix, numbers, pack_rows, unpack_rows
+from matinee.kernels.arrays import add_rows, hashed_normal, matrix, numbers, row_lists
+from matinee.kernels.blocks import Block, Message, in_parts, pack_table, places_by_value
 
 PACKED_SCHEMA = "shard int, slot int, entity_type string, entity_id string, examples binary"
-STATE_SCHEMA = (
-    "shard int, slot int, key bigint, leads boolean, vector binary, effort binary, start binary, report array<double>"
-)
-REPORT_FIELDS = ("epoch", "fit_error", "validation_error", "seconds")
+REPLICA_TYPE = np.dtype([("shard", "i4"), ("slot", "i4"), ("key", "i8"), ("leads", "?"), ("is_shared", "?")])
 
 _EXAMPLES_PER_PIECE = 1 << 14
 
@@ -81,63 +78,87 @@ def pack_shard(learner: Learner, rows: pa.Table) -> pa.Table:
     return packed.add_column(0, "shard", pa.repeat(rows["shard"][0], len(packed)))
 
 
-def _split_state(state: pa.Table) -> tuple[pa.Table, pa.Table]:
-    is_report = pc.is_valid(state["report"])
-    return state.filter(pc.invert(is_report)), state.filter(is_report)
+def assemble_shard(learner: Learner, delivered: tuple[Block, list[Message]]) -> Block:
+    """What training never changes in a shard: its ``replicas`` by slot, and ``fitting`` and ``held_out`` examples."""
+    block, pieces = delivered
+    examples = np.frombuffer(b"".join(piece for _, piece in sorted(pieces)), example_type(learner))
+    replicas, fits = block["rows"][np.argsort(block["rows"]["slot"])], examples["fits"] == 1
+    return {"replicas": replicas, "fitting": examples[fits], "held_out": examples[~fits]}
 
 
-def _replaced(table: pa.Table, **columns: pa.Array) -> pa.Table:
-    return pa.table([columns.get(name, table[name]) for name in table.column_names], table.schema)
+def _current_vectors(learner: Learner, seed: int, shard: Block, steps: list[Message]) -> np.ndarray:
+    """The starting vectors or, after an epoch, the shard's own with the merged steps of those that it shares."""
+    if "vectors" not in shard:
+        noise = hashed_normal(shard["replicas"]["key"], np.arange(learner.width) + seed * learner.width)
+        return learner.initialise(noise).astype(np.float32)
+    vectors = shard["vectors"].copy()
+    for slots, step in steps:
+        vectors[slots] += step
+    return vectors
 
 
-def train_shard(
-    learner: Learner, seed: int, epochs_done: int, epochs: Sequence[int], state: pa.Table, pieces: pa.Table
-) -> pa.Table:
-    """Validate the vectors as they stand, then train them for some epochs.
+def _held_out_error(learner: Learner, shard: Block, vectors: np.ndarray) -> float:
+    parts = in_parts(shard["held_out"], _EXAMPLES_PER_PIECE)
+    return float(sum(np.square(learner.predict(vectors, part) - part["rating"], dtype=float).sum() for part in parts))
 
-    Losses travel with the state as ``report`` rows, which unlike accumulators count once if a task is repeated.
+
+def validate_shard(learner: Learner, seed: int, delivered: tuple[Block, list[Message]]) -> float:
+    """The squared error of the vectors as they stand."""
+    return _held_out_error(learner, delivered[0], _current_vectors(learner, seed, *delivered))
+
+
+def train_shard(learner: Learner, seed: int, epoch: int, delivered: tuple[Block, list[Message]]) -> Block:
+    """Validate the vectors as they stand, then train them for an epoch. Shared ones set their ``changes`` aside.
+
+    Losses travel with the state as ``reports``, which unlike accumulators count once if a task is repeated.
     """
-    replicas, earlier_reports = _split_state(state)
-    replicas, shard = replicas.sort_by("slot"), replicas["shard"][0].as_py()
-    examples = np.frombuffer(b"".join(pieces.sort_by("piece")["examples"].to_pylist()), example_type(learner))
-    fitting, held_out = examples[examples["fits"] == 1], examples[examples["fits"] == 0]
-    reports = []
-    if epochs_done:
-        start = unpack_rows(replicas["vector"], learner.width)
-        parts = np.split(held_out, range(_EXAMPLES_PER_PIECE, len(held_out), _EXAMPLES_PER_PIECE))
-        error = sum(np.square(learner.predict(start, part) - part["rating"], dtype=float).sum() for part in parts)
-        reports.append([epochs_done, None, error, None])
-    else:
-        noise = hashed_normal(numbers(replicas["key"]), np.arange(learner.width) + seed * learner.width)
-        start = learner.initialise(noise).astype(np.float32)
-
-    vectors, effort = start.copy(), np.zeros((len(start), 2))
-    for epoch in epochs:
-        began = time.perf_counter()
-        effort += learner.effort(vectors, fitting)
-        order = np.random.default_rng([seed, shard, epoch]).permutation(len(fitting))
-        reports.append([epoch, learner.train(vectors, fitting.take(order)), None, time.perf_counter() - began])
-
-    # The merge needs a vector's starting value just once, so only its leading replica sends it.
-    sent_start = pc.if_else(replicas["leads"], pack_rows(start), None)
-    trained = _replaced(replicas, vector=pack_rows(vectors), effort=pack_rows(effort), start=sent_start)
-    report_rows = pa.Table.from_pylist([{"shard": shard, "report": report} for report in reports], trained.schema)
-    return pa.concat_tables([trained, earlier_reports, report_rows])
-
-
-def merge_replicas(width: int, replicas: pa.Table) -> pa.Table:
-    """Give all replicas of a ``key`` one value: the start plus their summed changes, scaled by the gain."""
-    keys, key_numbers = np.unique(numbers(replicas["key"]), return_inverse=True)
-    start = unpack_rows(replicas.filter(replicas["leads"]).sort_by("key")["start"], width)
+    shard, vectors = delivered[0], _current_vectors(learner, seed, *delivered)
+    replicas, fitting = shard["replicas"], shard["fitting"]
+    error_before, shared = _held_out_error(learner, shard, vectors), replicas["is_shared"]
+
+    began, start = time.perf_counter(), vectors[shared]
+    effort = learner.effort(vectors, fitting)[shared].astype(np.float32)
+    order = np.random.default_rng([seed, int(replicas["shard"][0]), epoch]).permutation(len(fitting))
+    error = learner.train(vectors, fitting.take(order))
+    reports = shard.get("reports", {}) | {epoch: (error_before, error, time.perf_counter() - began)}
+    changes, vectors[shared] = vectors[shared] - start, start
+    return {"vectors": vectors, "shared": replicas[shared], "changes": changes, "effort": effort, "reports": reports}
+
+
+def add_reports(one: dict[int, tuple], other: dict[int, tuple]) -> dict[int, tuple]:
+    """For each epoch of two shards, the sums of their errors and the longer of their times."""
+    return {
+        epoch: (before + other[epoch][0], during + other[epoch][1], max(seconds, other[epoch][2]))
+        for epoch, (before, during, seconds) in one.items()
+    }
+
+
+def send_changes(n_homes: int, trained: Block) -> Iterator[tuple[int, Message]]:
+    """The changes of the shared vectors, each to the home where all replicas of its ``key`` meet."""
+    for home, places in places_by_value(trained["shared"]["key"] % n_homes):
+        yield home, tuple(trained[name][places] for name in ("shared", "changes", "effort"))
+
+
+def merge_replicas(delivered: tuple[Block, list[Message]]) -> Iterator[tuple[int, Message]]:
+    """Give all replicas of a ``key`` one step from their common start: their summed changes, scaled by the gain."""
+    by_shard = sorted(delivered[1], key=lambda message: message[0]["shard"][0])
+    replicas, changes, effort = map(np.concatenate, zip(*by_shard))
+    keys, key_numbers = np.unique(replicas["key"], return_inverse=True)
 
     def per_key(values: np.ndarray) -> np.ndarray:
         sums = np.zeros((len(keys), values.shape[1]), np.float32)
         add_rows(sums, key_numbers, values)
         return sums
 
-    effort = unpack_rows(replicas["effort"], 2) + np.finfo(np.float32).tiny
+    effort += np.finfo(np.float32).tiny
     gain = np.expm1(-per_key(effort)) / per_key(np.expm1(-effort))
-    changes = per_key(unpack_rows(replicas["vector"], width) - start[key_numbers])
-    merged = start + np.repeat(gain, [1, width - 1], axis=1) * changes
-    spent = pa.nulls(len(replicas), pa.binary())
-    return _replaced(replicas, vector=pack_rows(merged[key_numbers]), effort=spent, start=spent)
+    steps = np.repeat(gain, [1, changes.shape[1] - 1], axis=1) * per_key(changes)
+    for shard, places in places_by_value(replicas["shard"]):
+        yield shard, (replicas["slot"][places], steps[key_numbers[places]])
+
+
+def final_vectors(learner: Learner, seed: int, delivered: tuple[Block, list[Message]]) -> Iterator[tuple[bytes]]:
+    """Pieces of a table with the ``key`` and ``vector`` of each replica that leads."""
+    replicas, vectors = delivered[0]["replicas"], _current_vectors(learner, seed, *delivered)
+    leads = replicas["leads"]
+    return zip(pack_table(pa.table({"key": replicas["key"][leads], "vector": row_lists(vectors[leads])})))

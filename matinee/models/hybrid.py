@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import time
+from contextlib import closing
 from dataclasses import dataclass, replace
 from typing import Any, NamedTuple
 
@@ -94,10 +95,10 @@ def _by_descent(examples: DataFrame, mean: float, settings: HybridSettings) -> t
         settings.bias_deviation,
         (MIN_STARS, MAX_STARS),
     )
-    trainer = ShardedTrainer(examples, learner, settings.sharding, settings.seed)
-    _descend(trainer, settings)
     baseline = examples.where(~F.col("fits")).agg(F.avg((F.col("rating") - mean) ** 2))
-    vectors, (baseline_mse,), _ = together(examples.sparkSession, trainer.vectors, baseline.first, trainer.validate)
+    with closing(ShardedTrainer(examples, learner, settings.sharding, settings.seed)) as trainer:
+        _descend(trainer, settings)
+        vectors, (baseline_mse,), _ = together(examples.sparkSession, trainer.vectors, baseline.first, trainer.validate)
     parameters = vectors.selectExpr(
         "entity_type", "entity_id", "vector[0] AS bias", f"slice(vector, 2, {settings.n_factors}) AS factors"
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any, NamedTuple
@@ -105,11 +106,12 @@ def fit_neural(rated: DataFrame, settings: NeuralSettings = NeuralSettings()) ->
         n_genres=len(encoders.genres),
         n_genre_slots=n_inputs - len(encoders.means),
     )
-    trainer = ShardedTrainer(examples, network, settings.sharding, settings.seed)
-    for done in range(0, settings.n_epochs, _EPOCHS_PER_JOB):
-        trainer.run(min(_EPOCHS_PER_JOB, settings.n_epochs - done))
+    with closing(ShardedTrainer(examples, network, settings.sharding, settings.seed)) as trainer:
+        for done in range(0, settings.n_epochs, _EPOCHS_PER_JOB):
+            trainer.run(min(_EPOCHS_PER_JOB, settings.n_epochs - done))
+        vectors = trainer.vectors()
 
-    vectors, shared = trainer.vectors(), F.col("entity_type") == "shared"
+    shared = F.col("entity_type") == "shared"
     layers = vectors.where(shared).select(F.col("entity_id").cast("int"), "vector").toArrow().sort_by("entity_id")
     model = NeuralModel(encoders, vectors.where(~shared), network, matrix(layers["vector"]).astype(np.float32))
     history = [

@@ -3,6 +3,7 @@
 The examples are cut into shards of bounded size, by user. Each shard keeps a *replica* of just the vectors that its
 examples touch and trains them locally; a shuffle then merges the replicas of each vector and sends the result back.
 No vector is broadcast or collected, and a hot movie costs one replica per shard however many ratings it has.
+Examples, and vectors that only one shard has, which are nearly all users', stay in their partition throughout.
 
 Merging must neither add the shards' changes, which overshoots for a vector that every shard has already fitted, nor
 average them, which starves a vector whose few ratings lie in different shards. Descent with *effort* e, the sum of
@@ -14,22 +15,21 @@ sequential training would.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from operator import itemgetter
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from matinee.kernels import shards
-from matinee.kernels.arrays import row_lists, unpack_rows
+from matinee.kernels.blocks import unpack_tables
 from matinee.kernels.shards import Learner
 from matinee.operators.interactions import PAIR, file_order
-from matinee.runtime.concurrency import task_count, together
-from matinee.runtime.scratch import RollingTable, held_for_now, materialize
+from matinee.runtime.blocks import as_blocks, deliver
+from matinee.runtime.concurrency import task_count
+from matinee.runtime.scratch import held_blocks, materialize
 
 # A user with more than this share of a shard's rows is spread over several shards.
 _HEAVY_SHARE = 1 / 8
@@ -79,97 +79,79 @@ def _place() -> Column:
 
 
 def _link_replicas(replicas: DataFrame) -> DataFrame:
-    """Give the replicas of a vector one ``key``, the place of the one that ``leads``; that is null for a sole one."""
+    """Give the replicas of a vector one ``key``, the place of the one that ``leads``, and tell if it ``is_shared``."""
     # A vector has at most one replica per shard.
     vector = Window.partitionBy("entity_type", "entity_id")
     key = F.min(_place()).over(vector)
-    return replicas.withColumns({"key": key, "leads": F.when(F.count("*").over(vector) > 1, key == _place())})
+    return replicas.withColumns({"key": key, "leads": key == _place(), "is_shared": F.count("*").over(vector) > 1})
 
 
 class ShardedTrainer:
-    """Trains a learner on the output of :func:`examples_of`, which is read several times and should be stored."""
+    """Trains a learner on the output of :func:`examples_of`, which is read several times and should be stored.
+
+    The executors hold the shards until the trainer is closed.
+    """
 
     def __init__(self, examples: DataFrame, learner: Learner, sharding: Sharding, seed: int):
         self.learner = learner
         self.history: dict[int, Epoch] = {}
         self._seed = seed
-        self._epochs_done = 0
-        self._saved = RollingTable(examples.sparkSession, "training")
 
         n_rows, self.n_fit = examples.agg(F.count("*"), F.count_if("fits")).first()
         self.n_validation = n_rows - self.n_fit
         if not self.n_fit:
             raise ValueError("There are no rated rows to train on")
         self._n_shards = sharding.count(n_rows)
-        self._n_tasks = min(self._n_shards, task_count(examples.sparkSession))
-        packed = materialize(
-            self._by("shard", assign_shards(examples, n_rows, self._n_shards)).applyInArrow(
-                lambda rows: shards.pack_shard(learner, rows), shards.PACKED_SCHEMA
-            )
-        )
-        pieces = packed.where(F.isnotnull("examples")).selectExpr("shard AS owner", "slot AS piece", "examples")
-        replicas = _link_replicas(packed.where(F.isnull("examples")).drop("examples"))
-        self._pieces, self._replicas = together(
-            packed.sparkSession, lambda: materialize(pieces), lambda: materialize(replicas)
-        )
-        self._state = self._replicas.to(StructType.fromDDL(shards.STATE_SCHEMA))
-
-    def _by(self, number: str, frame: DataFrame) -> GroupedData:
-        """Group by a number below the number of shards, with the groups dealt evenly to the tasks."""
-        return frame.repartitionById(self._n_tasks, number).groupBy(number)
-
-    def _train(self, state: DataFrame, examples: GroupedData, epochs: Sequence[int]) -> DataFrame:
-        training = partial(shards.train_shard, self.learner, self._seed, self._epochs_done, epochs)
-        paired = self._by("shard", state).cogroup(examples)
-        return paired.applyInArrow(lambda replicas, pieces: training(replicas, pieces), shards.STATE_SCHEMA)
-
-    def _merge(self, stored: DataFrame) -> DataFrame:
-        """Merge the vectors that several shards have. The others, which are nearly all users', are not sent along."""
-        merging, is_shared = partial(shards.merge_replicas, self.learner.width), F.isnotnull("leads")
-        homed = stored.where(is_shared).selectExpr("*", f"pmod(hash(key), {self._n_shards}) AS home")
-        merged = self._by("home", homed).applyInArrow(
-            lambda rows: merging(rows.drop_columns("home")), shards.STATE_SCHEMA
-        )
-        return merged.union(stored.where(~is_shared))
-
-    def _record(self, state: DataFrame) -> None:
-        fields = (F.col("report")[at].alias(name) for at, name in enumerate(shards.REPORT_FIELDS))
-        reports = state.where(F.isnotnull("report")).select(*fields).groupBy("epoch")
-        totals = reports.agg(F.sum("fit_error"), F.sum("validation_error"), F.max("seconds"))
-        for number, fit_error, validation_error, seconds in sorted(totals.collect()):
-            epoch = self.history.setdefault(int(number), Epoch())
-            if fit_error is not None:
-                epoch.fit_mse, epoch.seconds = fit_error / self.n_fit, seconds
-            if validation_error is not None and self.n_validation:
-                epoch.validation_mse = validation_error / self.n_validation
+        n_tasks = min(self._n_shards, task_count(examples.sparkSession))
+        dealt = assign_shards(examples, n_rows, self._n_shards).repartitionById(n_tasks, "shard").groupBy("shard")
+        packed = materialize(dealt.applyInArrow(lambda rows: shards.pack_shard(learner, rows), shards.PACKED_SCHEMA))
+        self._replicas = materialize(_link_replicas(packed.where(F.isnull("examples")).drop("examples")))
+        links = as_blocks(self._replicas, F.col("shard"), self._n_shards, shards.REPLICA_TYPE)
+        pieces = packed.where(F.isnotnull("examples")).rdd.map(lambda row: (row.shard, (row.slot, row.examples)))
+        assembled = deliver(pieces, self._n_shards, [links]).mapValues(partial(shards.assemble_shard, learner))
+        self._shards = assembled.persist(StorageLevel.MEMORY_AND_DISK)
+        self._state = self._shards.mapValues(lambda shard: (shard, []))
+
+    def close(self) -> None:
+        self._shards.unpersist()
+
+    def _merge(self, trained: RDD) -> RDD:
+        """Each shard with its trained vectors, and the steps of those that it shares with others."""
+        changes = trained.values().flatMap(partial(shards.send_changes, self._n_shards))
+        steps = deliver(changes, self._n_shards).values().flatMap(shards.merge_replicas)
+        return deliver(steps, self._n_shards, [self._shards, trained])
+
+    def _record_validation(self, epoch: int, error: float) -> None:
+        if epoch and self.n_validation:
+            self.history[epoch].validation_mse = error / self.n_validation
 
     def run(self, n_epochs: int) -> None:
-        """Train further. Each epoch's result is saved, so that a lost executor costs at most part of one.
+        """Train further. The last epoch's result is saved, so that a lost executor costs at most part of one call.
 
         An epoch's validation error arrives with the step after it.
         """
-        with held_for_now() as hold:
-            # The examples are dealt to the tasks once and stay there; only vectors move.
-            pieces = hold(self._pieces.repartitionById(self._n_tasks, "owner"))
-            for epoch in range(self._epochs_done + 1, self._epochs_done + n_epochs + 1):
-                trained = self._saved.save(self._train(self._state, pieces.groupBy("owner"), [epoch]))
-                self._state, self._epochs_done = self._merge(trained), epoch
-        self._record(trained)
-        self._state = self._state.where(F.isnull("report"))
+        epochs = range(len(self.history) + 1, len(self.history) + n_epochs + 1)
+        with held_blocks() as hold:
+            for epoch in epochs:
+                trained = hold(self._state.mapValues(partial(shards.train_shard, self.learner, self._seed, epoch)))
+                self._state = self._merge(trained)
+            trained.checkpoint()
+            reports = trained.values().map(itemgetter("reports")).reduce(shards.add_reports)
+        for epoch in epochs:
+            error_before, error, seconds = reports[epoch]
+            self._record_validation(epoch - 1, error_before)
+            self.history[epoch] = Epoch(fit_mse=error / self.n_fit, seconds=seconds)
 
     def validate(self) -> None:
         """Measure the validation error of the last epoch."""
         if self.n_validation:
-            self._record(self._train(self._state, self._by("owner", self._pieces), []))
+            errors = self._state.values().map(partial(shards.validate_shard, self.learner, self._seed))
+            self._record_validation(len(self.history), errors.sum())
 
     def vectors(self) -> DataFrame:
         """The trained ``vector`` of each ``entity_type`` ('user', 'movie' or 'shared') and ``entity_id``."""
-        width = self.learner.width
-
-        def decode(packed: pa.Array) -> pa.Array:
-            return row_lists(unpack_rows(packed, width).astype(np.float64))
-
-        first = F.col("key") == _place()
-        named = self._replicas.where(first).select("key", "entity_type", "entity_id")
-        values = self._state.where(first).select("key", F.arrow_udf(decode, "array<double>")("vector").alias("vector"))
-        return materialize(values.join(named, "key").drop("key"))
+        packed = self._state.values().flatMap(partial(shards.final_vectors, self.learner, self._seed))
+        pieces = self._replicas.sparkSession.createDataFrame(packed, "piece binary")
+        values = pieces.mapInArrow(unpack_tables, "key bigint, vector array<float>")
+        named = values.join(self._replicas.where("leads"), "key")
+        return materialize(named.select(F.col("vector").cast("array<double>"), "entity_type", "entity_id"))
