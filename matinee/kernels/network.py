@@ -17,14 +17,16 @@ _FIRST_DECAY, _SECOND_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 # embedding, and for each step of the layers.
 _EFFORT_PER_VISIT, _EFFORT_PER_STEP = 10, 100
 _INPUTS_PER_STEP = 1 << 22
+_INPUTS_IN_CACHE = 1 << 16
+_CACHE_LINE_BYTES = 64
 
 Layers = list[tuple[np.ndarray, np.ndarray]]
 
 
 def _adam_step(gradient: np.ndarray, first: np.ndarray, second: np.ndarray, rate: float) -> np.ndarray:
-    """Update both moments, which are kept as decayed sums, in place, and return the step to subtract."""
+    """Update both moments, which are decayed sums, in place, and turn the gradient into the step to subtract."""
     # The tiny offset keeps idle moments from decaying into subnormal numbers, which are very slow.
-    gradient = gradient + 1e-15
+    gradient += 1e-15
     first *= _FIRST_DECAY
     first += gradient
     second *= _SECOND_DECAY
@@ -36,6 +38,14 @@ def _adam_step(gradient: np.ndarray, first: np.ndarray, second: np.ndarray, rate
     return step
 
 
+def _aligned_zeros(*shape: int) -> np.ndarray:
+    """Zeros that start on a cache line, which NumPy does not ensure. Vector instructions are slow across two lines."""
+    n_bytes = 4 * math.prod(shape)
+    memory = np.zeros(n_bytes + _CACHE_LINE_BYTES, np.uint8)
+    start = -memory.ctypes.data % _CACHE_LINE_BYTES
+    return memory[start : start + n_bytes].view(np.float32).reshape(shape)
+
+
 @dataclass(frozen=True)
 class NetworkLearner:
     """User embedding, movie embedding and metadata, through ReLU layers to one unclipped rating.
@@ -86,11 +96,14 @@ class NetworkLearner:
         weights, biases = layers[-1]
         return [*values, values[-1] @ weights + biases]
 
-    def _inputs(self, vectors: np.ndarray, examples: np.ndarray) -> np.ndarray:
+    def _metadata(self, examples: np.ndarray) -> np.ndarray:
         genres, scaled = np.split(examples["inputs"], [self.n_genre_slots], axis=1)
         flags = np.zeros((len(examples), self.n_genres + 1), np.float32)
         flags[np.arange(len(examples))[:, None], genres.astype(np.intp)] = 1
-        return np.concatenate([vectors[examples["user"]], vectors[examples["movie"]], flags[:, :-1], scaled], axis=1)
+        return np.concatenate([flags[:, :-1], scaled], axis=1)
+
+    def _inputs(self, vectors: np.ndarray, examples: np.ndarray) -> np.ndarray:
+        return np.concatenate([vectors[examples["user"]], vectors[examples["movie"]], self._metadata(examples)], axis=1)
 
     def predict(self, vectors: np.ndarray, examples: np.ndarray) -> np.ndarray:
         return self.activations(self.layers(vectors[-self.n_shared :]), self._inputs(vectors, examples))[-1][:, 0]
@@ -119,26 +132,45 @@ class NetworkLearner:
     def _batch_starts(self, examples: np.ndarray) -> range:
         return range(0, len(examples), self.batch_size)
 
+    def _batches(self, examples: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Each batch's rows of embeddings, metadata and ratings. They are prepared for many batches at once."""
+        size = self.batch_size * max(1, _INPUTS_IN_CACHE // (self.batch_size * (self.n_genres + self.n_inputs + 1)))
+        for some in (examples[start : start + size] for start in range(0, len(examples), size)):
+            rows = np.column_stack([some["user"], some["movie"]]).astype(np.intp)
+            metadata, ratings = self._metadata(some), some["rating"].copy()
+            for start in self._batch_starts(some):
+                batch = slice(start, start + self.batch_size)
+                yield rows[batch].ravel(), metadata[batch], ratings[batch]
+
     def train(self, vectors: np.ndarray, examples: np.ndarray) -> float:
-        """One epoch of Adam with fresh moments. Only the embeddings that a batch uses are touched."""
-        shared = slice(-self.n_shared, None)
-        first, second = np.zeros((2, *vectors.shape), np.float32)
-        gradient = np.zeros_like(vectors[shared])
-        layers, gradients = self.layers(vectors[shared]), self.layers(gradient)
-        squared_error, starts = 0.0, self._batch_starts(examples)
-        for step, start in enumerate(starts, 1):
-            batch = examples[start : start + starts.step]
-            error, slope = self.backpropagate(layers, self._inputs(vectors, batch), batch["rating"], gradients)
+        """One epoch of Adam with fresh moments. Only the embeddings that a batch uses are touched.
+
+        They are copied to lie behind the layers' weights, with their moments, so that one update serves all.
+        """
+        n_shared, width = self.n_shared, self.width
+        stored = _aligned_zeros(len(vectors), 3, width)
+        stored[:, 0] = vectors
+        work = _aligned_zeros(4, n_shared + 2 * min(self.batch_size, len(examples)), width)
+        values, first, second, gradient = work
+        values[:n_shared] = vectors[-n_shared:]
+        layers, gradients = self.layers(values[:n_shared]), self.layers(gradient[:n_shared])
+        padding = gradient[:n_shared].reshape(-1)[sum(weights.size + biases.size for weights, biases in layers) :]
+        squared_error = 0.0
+        for step, (rows, metadata, ratings) in enumerate(self._batches(examples), 1):
+            end = n_shared + len(rows)
+            copies = work[:3, n_shared:end].swapaxes(0, 1)
+            copies[:] = stored.take(rows, axis=0)
+            inputs = np.concatenate([values[n_shared:end].reshape(-1, 2 * width), metadata], axis=1)
+            error, slope = self.backpropagate(layers, inputs, ratings, gradients)
             squared_error += error
-            rate = self.learning_rate * math.sqrt(1 - _SECOND_DECAY**step) / (1 - _FIRST_DECAY**step)
-            vectors[shared] -= _adam_step(gradient, first[shared], second[shared], rate)
-
-            rows = np.column_stack([batch["user"], batch["movie"]]).ravel()
             # A row that occurs twice gets the sum of its gradients both times, so the two writes agree.
-            summed = (rows[:, None] == rows).astype(np.float32) @ slope[:, : 2 * self.width].reshape(-1, self.width)
-            moments = first[rows], second[rows]
-            vectors[rows] -= _adam_step(summed, *moments, rate)
-            first[rows], second[rows] = moments
+            is_same = (rows[:, None] == rows).astype(np.float32)
+            np.matmul(is_same, slope[:, : 2 * width].reshape(-1, width), out=gradient[n_shared:end])
+            padding[:] = 0
+            rate = self.learning_rate * math.sqrt(1 - _SECOND_DECAY**step) / (1 - _FIRST_DECAY**step)
+            values[:end] -= _adam_step(gradient[:end], first[:end], second[:end], rate)
+            stored[rows] = copies
+        vectors[:-n_shared], vectors[-n_shared:] = stored[:-n_shared, 0], values[:n_shared]
         return squared_error
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from matinee.kernels import network
 from matinee.kernels.factors import FactorLearner
 from matinee.kernels.network import NetworkLearner
 from matinee.kernels.shards import example_type
@@ -214,6 +215,31 @@ def test_the_network_trains_in_batches_of_the_size_asked_for_however_small_a_sha
     assert sizes == [32] * (n_rows // 32) + [n_rows % 32]
 
 
+def test_one_update_per_batch_moves_layers_and_embeddings_as_plain_adam_does(monkeypatch):
+    learner, random = NetworkLearner(3, 2, (5, 4), 0.001, 32, 3.0), np.random.default_rng(0)
+    rows = [(*random.integers((0, 40), (40, 45)), 1, random.integers(1, 6), random.normal(size=2)) for _ in range(70)]
+    examples, expected = np.array(rows, example_type(learner)), random.normal(size=(45 + learner.n_shared, 3))
+    vectors, (first, second) = expected.astype(np.float32), np.zeros((2, *expected.shape))
+    for step, batch in enumerate(np.split(examples, [32, 64]), 1):
+        gradient = np.zeros_like(expected)
+        layers, gradients = learner.layers(expected[45:]), learner.layers(gradient[45:])
+        inputs = np.hstack([expected[batch["user"]], expected[batch["movie"]], batch["inputs"]])
+        _, slope = learner.backpropagate(layers, inputs, batch["rating"], gradients)
+        np.add.at(gradient, batch["user"], slope[:, :3])
+        np.add.at(gradient, batch["movie"], slope[:, 3:6])
+        used = np.unique([*batch["user"], *batch["movie"], *range(45, len(expected))])
+        first[used] = 0.9 * first[used] + 0.1 * gradient[used]
+        second[used] = 0.999 * second[used] + 0.001 * gradient[used] ** 2
+        rate = 0.001 * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+        expected[used] -= rate * first[used] / (np.sqrt(second[used]) + 1e-8)
+
+    updates, update = [], network._adam_step
+    monkeypatch.setattr(network, "_adam_step", lambda *arguments: updates.append(1) or update(*arguments))
+    learner.train(vectors, examples)
+    np.testing.assert_allclose(vectors, expected, atol=1e-5)
+    assert len(updates) == 3
+
+
 def test_the_rate_decays_once_validation_stalls(spark):
     noise = [(user, movie, 1 + number % 5) for number, (user, movie, _) in enumerate(planted_ratings(400))]
     rows = splits.split_with_validation(ratings(spark, noise)).where("split != 'test'")
