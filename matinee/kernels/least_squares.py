@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,17 +12,62 @@ from matinee.kernels.arrays import matrix, numbers, row_lists
 from matinee.kernels.blocks import ROWS_PER_PIECE, Block, Message, in_parts, pack_table, places_by_value
 
 _RATINGS_IN_CACHE = 1 << 10
+_HANDED_RATING = np.dtype([("user", "i4"), ("movie", "i4"), ("residual", "f4")])
 
 
-def arrange(side: str, other: str, n_other_blocks: int, block: Block) -> Block:
-    """Sort a block's ratings by its own ``ids``, and note whom they have ``met`` and which blocks need which ids."""
+def arrange(side: str, other: str, n_other_blocks: int, block: Block, least_pooled: float = np.inf) -> Block:
+    """Sort a block's ratings by its own ``ids``, and note whom they have ``met`` and which blocks need which ids.
+
+    Those who are met ``least_pooled`` times or more are ``pooled``: they get sums from this block instead of factors.
+    """
     rows = block["rows"]
-    rows = rows[np.lexsort((rows["residual"], rows[side].astype(np.int64) << 32 | rows[other]))]
-    ids, owners, counts = np.unique(rows[side], return_inverse=True, return_counts=True)
-    met, partners = np.unique(rows[other], return_inverse=True)
-    routes = {to: np.unique(owners[places]) for to, places in places_by_value(rows[other] % n_other_blocks)}
-    values = {name: rows[name].copy() for name in rows.dtype.names if name not in (side, other)}
-    return {"ids": ids, "counts": counts, "met": met, "partners": partners.astype(np.int32), "routes": routes, **values}
+    rows = rows.take(np.lexsort((rows["residual"], rows[side].astype(np.int64) << 32 | rows[other])))
+    ids, counts = np.unique(rows[side], return_counts=True)
+    met, partners, meetings = np.unique(rows[other], return_inverse=True, return_counts=True)
+    block = {"ids": ids, "counts": counts, "met": met, "partners": partners.astype(np.int32)}
+    pooled = meetings >= least_pooled
+    owners, theirs = (values[~pooled[partners]] for values in (_owners(block), rows[other]))
+    routes = {to: np.unique(owners[places]) for to, places in places_by_value(theirs % n_other_blocks)}
+    return block | {"pooled": pooled, "routes": routes, "residual": rows["residual"].copy()}
+
+
+def _owners(block: Block) -> np.ndarray:
+    """For each rating, the place of its owner among the block's ids."""
+    return np.repeat(np.arange(len(block["ids"]), dtype=np.int32), block["counts"])
+
+
+def with_pools(n_movie_blocks: int, users: Block) -> Block:
+    """The block with its ``pools``: the block, id, raters and residuals of each pooled movie."""
+    chosen = users["pooled"][users["partners"]]
+    owners, residuals = _owners(users)[chosen], users["residual"][chosen]
+    by_movie = places_by_value(users["met"][users["partners"][chosen]])
+    return users | {"pools": [(movie % n_movie_blocks, movie, owners[at], residuals[at]) for movie, at in by_movie]}
+
+
+def hand_over(n_movie_blocks: int, numbered: tuple[int, Block]) -> Iterator[tuple[int, Message]]:
+    """Tell each block of movies which of them a block of users pools, and give it the ratings of the others."""
+    number, users = numbered
+    apart, pooled = ~users["pooled"][users["partners"]], users["met"][users["pooled"]]
+    rows = np.empty(np.count_nonzero(apart), _HANDED_RATING)
+    rows["user"], rows["movie"] = users["ids"][_owners(users)[apart]], users["met"][users["partners"][apart]]
+    rows["residual"] = users["residual"][apart]
+    places = dict(places_by_value(rows["movie"] % n_movie_blocks))
+    for to in np.unique(users["met"] % n_movie_blocks).tolist():
+        yield to, (number, pooled[pooled % n_movie_blocks == to], rows[places.get(to, [])])
+
+
+def take_over(n_user_blocks: int, delivered: tuple[Block, list[Message]]) -> Block:
+    """A block of movies from what :func:`hand_over` sent. Its ``counts`` are of the ratings that it holds itself."""
+    senders, pooled, rows = zip(*delivered[1])
+    block = arrange("movie", "user", n_user_blocks, {"rows": np.concatenate(rows)})
+    ids = np.unique(np.concatenate([block["ids"], *pooled]))
+    counts, places = np.zeros(len(ids), np.int64), np.searchsorted(ids, block["ids"])
+    counts[places] = block["counts"]
+    routes = {
+        sender: np.union1d(places[block["routes"].get(sender, [])], np.searchsorted(ids, movies))
+        for sender, movies in zip(senders, pooled)
+    }
+    return block | {"ids": ids, "counts": counts, "routes": routes, "pools": []}
 
 
 def cut_factors(n_blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,28 +93,54 @@ def _received(wanted: np.ndarray, n_factors: int, messages: list[Message]) -> tu
     return factors, places
 
 
+def _sums(fixed: np.ndarray, partners: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both sides of the normal equations, without the penalty, for the ratings along the last axis."""
+    products = right = 0
+    for start in range(0, partners.shape[-1], _RATINGS_IN_CACHE):
+        part = slice(start, start + _RATINGS_IN_CACHE)
+        met = fixed.take(partners[..., part], axis=0).astype(np.float64)
+        products += met.mT @ met
+        right += met.mT @ targets[..., part, None].astype(np.float64)
+    return products, right
+
+
+def _penalised(products: np.ndarray, right: np.ndarray, penalty: float) -> np.ndarray:
+    np.einsum("...ii->...i", products)[:] += penalty
+    return np.linalg.solve(products, right)
+
+
 def _ridge(fixed: np.ndarray, partners: np.ndarray, targets: np.ndarray, regularization: float) -> np.ndarray:
     """The exact factors for several ids with equally many ratings.
 
     With fewer ratings than factors, the solution is a mix of the factors met, and takes one equation per rating.
     """
     n_ratings, n_factors = partners.shape[1], fixed.shape[1]
-    targets = targets.astype(np.float64)[..., None]
-
-    def solved(products: np.ndarray, right: np.ndarray) -> np.ndarray:
-        np.einsum("...ii->...i", products)[:] += regularization * n_ratings
-        return np.linalg.solve(products, right)
-
+    penalty = regularization * n_ratings
     if n_ratings < n_factors:
         met = fixed.take(partners, axis=0).astype(np.float64)
-        return (met.mT @ solved(met @ met.mT, targets))[..., 0]
-    products = right = 0
-    for start in range(0, n_ratings, _RATINGS_IN_CACHE):
-        part = slice(start, start + _RATINGS_IN_CACHE)
-        met = fixed.take(partners[:, part], axis=0).astype(np.float64)
-        products += met.mT @ met
-        right += met.mT @ targets[:, part]
-    return solved(products, right)[..., 0]
+        return (met.mT @ _penalised(met @ met.mT, targets.astype(np.float64)[..., None], penalty))[..., 0]
+    return _penalised(*_sums(fixed, partners, targets), penalty)[..., 0]
+
+
+def _pooled_sums(messages: list[Message]) -> dict[int, list[Message]]:
+    """Take the sums out of the messages, by movie. Those that stay have two parts, ids and factors."""
+    by_movie = defaultdict(list)
+    for movie, *sums in (message for message in messages if len(message) > 2):
+        by_movie[movie].append(sums)
+    messages[:] = [message for message in messages if len(message) == 2]
+    return by_movie
+
+
+def _pooled_ridge(
+    fixed: np.ndarray, partners: np.ndarray, targets: np.ndarray, regularization: float, pools: list[Message]
+) -> np.ndarray:
+    """The exact factors of one movie, from the ratings at hand and the sums of the others, added in a fixed order."""
+    _, counts, triangles, rights = zip(*sorted(pools))
+    products, lower = np.empty((fixed.shape[1],) * 2), np.tri(fixed.shape[1], dtype=bool)
+    products[lower] = products.T[lower] = sum(map(np.frombuffer, triangles))
+    right = sum(map(np.frombuffer, rights))[:, None]
+    own_products, own_right = _sums(fixed, partners, targets)
+    return _penalised(products + own_products, right + own_right, regularization * (len(partners) + sum(counts)))[:, 0]
 
 
 def begin(n_factors: int, delivered: tuple[Block, list[Message]]) -> Block:
@@ -81,31 +153,41 @@ def begin(n_factors: int, delivered: tuple[Block, list[Message]]) -> Block:
 def solve(n_factors: int, regularization: float, delivered: tuple[Block, list[Message]]) -> Block:
     """The block with the ``factors`` that best explain each ``residual``, given the other side's ``fixed`` ones."""
     block, messages = delivered
+    pools = _pooled_sums(messages)
     fixed, places = _received(block["met"], n_factors, messages)
     fixed_rows, counts = places[block["partners"]], block["counts"]
     starts, factors = np.cumsum(counts) - counts, np.empty((len(counts), n_factors), np.float32)
-    for count, alike in places_by_value(counts):
-        for some in in_parts(alike, max(1, _RATINGS_IN_CACHE // count)):
+    pooled = np.searchsorted(block["ids"], list(pools))
+    for own, sums in zip(pooled, pools.values()):
+        rated = slice(starts[own], starts[own] + counts[own])
+        factors[own] = _pooled_ridge(fixed, fixed_rows[rated], block["residual"][rated], regularization, sums)
+    whole = np.delete(np.arange(len(counts)), pooled)
+    for count, alike in places_by_value(counts[whole]):
+        for some in in_parts(whole[alike], max(1, _RATINGS_IN_CACHE // count)):
             rated = starts[some, None] + np.arange(count)
             factors[some] = _ridge(fixed, fixed_rows[rated], block["residual"][rated], regularization)
     return block | {"factors": factors, "fixed": fixed, "fixed_rows": fixed_rows}
 
 
 def send(block: Block) -> Iterator[tuple[int, Message]]:
-    """The factors of each id, once to every block of the other side that has a rating of it."""
+    """The factors of each id, once to every block of the other side that has a rating of it, and each pool's sums."""
     for to, needed in block["routes"].items():
         for some in in_parts(needed, ROWS_PER_PIECE):
             yield to, (block["ids"][some].tobytes(), block["factors"][some].tobytes())
+    first_id, lower = int(block["ids"][0]), np.tri(block["factors"].shape[1], dtype=bool)
+    for to, movie, raters, residuals in block["pools"]:
+        products, right = _sums(block["factors"], raters, residuals)
+        yield to, (movie, first_id, len(raters), products[lower].tobytes(), right.tobytes())
 
 
 def _unexplained(users: Block) -> pa.Table:
-    owners = np.repeat(np.arange(len(users["ids"])), users["counts"])
+    owners = _owners(users)
     products = [
-        (users["factors"][own] * users["fixed"][met]).sum(axis=1, dtype=np.float64)
+        (users["factors"].take(own, axis=0) * users["fixed"].take(met, axis=0)).sum(axis=1, dtype=np.float64)
         for own, met in zip(in_parts(owners, _RATINGS_IN_CACHE), in_parts(users["fixed_rows"], _RATINGS_IN_CACHE))
     ]
     pairs = {"movie": users["met"][users["partners"]], "user": users["ids"][owners]}
-    return pa.table(pairs | {"user_bias": users["user_bias"], "target": users["target"] - np.concatenate(products)})
+    return pa.table(pairs | {"user_bias": users["bias"][owners], "target": users["target"] - np.concatenate(products)})
 
 
 def results(side: str, block: Block) -> Iterator[tuple[str, bytes]]:

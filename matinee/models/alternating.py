@@ -7,6 +7,9 @@ The ratings are dealt once into blocks of users and of movies, and after that on
 same draws as in Spark's ALS and solve the same equations. But Spark's ALS factorises a matrix of factors by factors for
 everyone, whereas most users have so few ratings that one of ratings by ratings is far smaller.
 
+A block of users that has very many ratings of one movie *pools* them: it keeps them, and sends their share of the
+movie's equations. The work for popular movies is thereby spread over all blocks of users.
+
 A user or movie with very many ratings is split into *replicas*, each with a random share of them, which are fitted as
 if they were different ones and averaged in the end. No group, join key or least-squares problem is therefore ever
 larger than a replica. Each has so many ratings that their average is as good as one fit (Zhang et al., 2013).
@@ -22,14 +25,14 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import RDD
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.kernels import least_squares
+from matinee.kernels import biases, least_squares
 from matinee.kernels.blocks import unpack_tables
 from matinee.operators.features import of_type, per_entity
 from matinee.operators.interactions import PAIR
-from matinee.operators.joins import broadcast_if_small, lookup, stack
+from matinee.operators.joins import broadcast_if_small, stack
 from matinee.operators.ordering import with_position
 from matinee.runtime.blocks import as_blocks, deliver
 from matinee.runtime.scratch import held_blocks, materialize
@@ -43,9 +46,11 @@ _RATINGS_WORTH_A_TASK = 5_000
 _RATINGS_PER_USER_BLOCK = 1_000_000
 # Nearly every block of movies needs a user's factors, so there are few unless their size calls for more.
 _USUAL_MOVIE_BLOCKS = 4
+# A pool's sums take as much room as the factors of one user per factor.
+_POOLED_RATINGS_PER_FACTOR = 4
+_RATINGS_WORTH_A_POOL = 256
 
-_RATING = [("user", "i4"), ("movie", "i4"), ("residual", "f4")]
-_LAYOUTS = {"movie": np.dtype(_RATING), "user": np.dtype([*_RATING, ("target", "f8"), ("user_bias", "f8")])}
+_RATING = np.dtype([("user", "i4"), ("movie", "i4"), ("residual", "f8")])
 
 
 @dataclass(frozen=True)
@@ -61,6 +66,14 @@ class Alternation:
     ratings_per_replica: int = 200_000
 
 
+class Opening(NamedTuple):
+    """How the first biases are estimated: in how many rounds of grouped means, and how much those are shrunk."""
+
+    n_rounds: int = 0
+    regularization: float = 0
+    prior_ratings: float = 0
+
+
 class Solution(NamedTuple):
     """``parameters`` has ``entity_type``, ``entity_id``, ``bias`` and ``factors``."""
 
@@ -69,33 +82,53 @@ class Solution(NamedTuple):
     mean_squared_error: float
 
 
-def _replicas(rows: DataFrame, ratings_per_replica: int) -> DataFrame:
-    """Each user's and movie's replicas, with an ``index`` that runs from 0 on either side."""
-    n_replicas = F.ceil(F.count("*") / ratings_per_replica).alias("n_replicas")
-    entities = per_entity(rows.select(*PAIR)).groupBy("entity_type", "entity_id").agg(n_replicas)
+class Replicas(NamedTuple):
+    """Each user's and movie's replicas, ``numbered`` by an ``index`` from 0 on either side, and the users' start."""
+
+    numbered: DataFrame
+    n_ratings: int
+    start: DataFrame
+
+    def of(self, side: str) -> DataFrame:
+        """One row per user or movie, with the column that its ratings must bring to :func:`solve`."""
+        firsts = of_type(self.numbered, side).where("replica = 0")
+        return firsts.select(f"{side}_id", F.struct("index", "n_replicas").alias(f"{side}_replicas"))
+
+
+def prepare_replicas(rows: DataFrame, n_factors: int, settings: Alternation, seed: int) -> Replicas | None:
+    """Number the users and movies of some pairs, if there are any, and draw the starting factors."""
+    counted = materialize(per_entity(rows.select(*PAIR)).groupBy("entity_type", "entity_id").count())
+    (n_ratings,) = of_type(counted, "movie").agg(F.sum("count")).first()
+    if not n_ratings:
+        return None
+    entities = counted.withColumn("n_replicas", F.ceil(F.col("count") / settings.ratings_per_replica)).drop("count")
     replicas = entities.withColumn("replica", F.expr("explode(sequence(0, n_replicas - 1))"))
-    return with_position(replicas, ["entity_id", "replica"], "index", ["entity_type"])
+    numbered = with_position(replicas, ["entity_id", "replica"], "index", ["entity_type"])
+    return Replicas(numbered, n_ratings, _starting_factors(of_type(numbered, "user"), n_ratings, n_factors, seed))
+
 
+def _replica_index(side: str) -> Column:
+    """The index of the replica of its user or movie to which a row belongs. One id's replicas follow each other."""
+    own = F.col(f"{side}_replicas")
+    return (own["index"] + F.pmod(F.xxhash64("row_key", F.lit(side)), own["n_replicas"])).cast("int").alias(side)
 
-def _by_replica(rows: DataFrame, replicas: DataFrame, most_split: int) -> DataFrame:
-    """The rows with the indexes of a replica of their ``user`` and of their ``movie`` in place of the ids."""
-    for side in _SIDES:
-        key, own = f"{side}_id", of_type(replicas, side)
-        split = broadcast_if_small(own.where("replica = 1").select(key, "n_replicas"), most_split)
-        replica = F.coalesce(F.pmod(F.xxhash64("row_key", F.lit(side)), "n_replicas"), F.lit(0))
-        dealt = lookup(rows, split, key).withColumn("replica", replica)
-        indexes = own.select(key, "replica", F.col("index").cast("int").alias(side))
-        rows = dealt.join(indexes, [key, "replica"]).drop(key, "replica", "n_replicas")
-    return rows.drop("row_key")
 
+def _closing_biases(left: DataFrame, regularization: float) -> DataFrame:
+    """The ``bias`` of each movie, and then of each user, that best explains the rows' ``target``.
+
+    Users also have the ``squared_error`` that remains. Every task sums its own rows before the shuffle.
+    """
 
-def _with_biases(rows: DataFrame, regularization: float, prior_ratings: float = 0) -> DataFrame:
-    """The rows with the ``movie_bias``, and then the ``user_bias``, that best explains their ``target``."""
-    for side, other in (_SIDES, _SIDES[::-1]):
-        own = Window.partitionBy(side)
-        weight = F.count("*").over(own) * (1 + regularization) + prior_ratings
-        rows = rows.withColumn(f"{side}_bias", F.sum(F.col("target") - F.col(f"{other}_bias")).over(own) / weight)
-    return rows
+    def bias(error: Column) -> Column:
+        return F.sum(error) / (F.count("*") * (1 + regularization))
+
+    movies = materialize(left.groupBy("movie").agg(bias(F.expr("target - user_bias")).alias("bias")))
+    errors = left.join(broadcast_if_small(movies), "movie").select("user", F.expr("target - bias AS error"))
+    own = bias(F.col("error"))
+    remaining = F.count("*") * (F.var_pop("error") + (F.avg("error") - own) ** 2)
+    users = materialize(errors.groupBy("user").agg(own.alias("bias"), remaining.alias("squared_error")))
+    sides = zip(_SIDES, (movies, users))
+    return stack([rows.withColumnRenamed(side, "id").withColumn("entity_type", F.lit(side)) for side, rows in sides])
 
 
 def _averaged(fitted: DataFrame) -> DataFrame:
@@ -117,29 +150,54 @@ def _starting_factors(users: DataFrame, n_ratings: int, n_factors: int, seed: in
 
 
 def _block_counts(n_ratings: int, cores: int) -> dict[str, int]:
-    """Into how many blocks each side is dealt, which has no effect on the factors."""
+    """Into how many blocks each side is dealt, which affects nothing but the rounding of the factors."""
     waves = math.ceil(n_ratings / _RATINGS_PER_USER_BLOCK / cores)
     users = min(waves * cores, math.ceil(n_ratings / _RATINGS_WORTH_A_TASK))
     return {"user": users, "movie": max(min(users, _USUAL_MOVIE_BLOCKS), math.ceil(n_ratings / _RATINGS_PER_BLOCK))}
 
 
+def _opened(users: RDD, n_blocks: dict[str, int], opening: Opening) -> RDD:
+    """Held blocks of users with the first estimates of their biases, and the residuals around those."""
+    if not opening.n_rounds:
+        return users.mapValues(partial(biases.end, 0))
+    # The first biases shrink towards the targets' own mean, which both sides then share. One pair per block is fetched.
+    totals, counts = zip(*users.values().map(biases.target_sum).collect())
+    level, shrinking = math.fsum(totals) / sum(counts), (opening.regularization, opening.prior_ratings)
+    biased = users
+    for _ in range(opening.n_rounds):
+        sums = deliver(biased.flatMap(partial(biases.movie_sums, level, n_blocks["movie"])), n_blocks["movie"])
+        answers = deliver(sums.values().flatMap(partial(biases.of_movies, shrinking)), n_blocks["user"], [users])
+        biased = answers.mapValues(partial(biases.of_users, level, shrinking))
+    return biased.mapValues(partial(biases.end, level))
+
+
 def alternate(
-    indexed: DataFrame, start: DataFrame, n_ratings: int, n_factors: int, regularization: float, n_rounds: int
+    indexed: DataFrame,
+    start: DataFrame,
+    n_ratings: int,
+    n_factors: int,
+    regularization: float,
+    n_rounds: int,
+    opening: Opening = Opening(),
 ) -> tuple[DataFrame, DataFrame]:
-    """Fit factors to the ``residual`` of rows with a ``user`` and a ``movie`` index, from the users' ``start``.
+    """Fit factors to the ``target`` of rows with a ``user`` and a ``movie`` index, from the users' ``start``.
 
-    Returns the ``features`` of each ``entity_type`` and ``id``, and the rows with their ``user_bias`` and with what
-    the factors leave of their ``target``.
+    The biases that the ``opening`` estimates are taken off first. Returns the ``features`` of each ``entity_type``
+    and ``id``, and the rows with their ``user_bias`` and with what the factors leave of their ``target``.
     """
     if n_rounds < 1:
         raise ValueError(f"Alternating least squares needs at least one round, not {n_rounds}")
     spark = indexed.sparkSession
     n_blocks = _block_counts(n_ratings, spark.sparkContext.defaultParallelism)
+    least_pooled = max(_RATINGS_WORTH_A_POOL, _POOLED_RATINGS_PER_FACTOR * n_factors)
     with held_blocks() as hold:
-        blocks = {}
-        for side, other in (_SIDES, _SIDES[::-1]):
-            dealt = as_blocks(indexed, F.col(side) % n_blocks[side], n_blocks[side], _LAYOUTS[side])
-            blocks[side] = hold(dealt.mapValues(partial(least_squares.arrange, side, other, n_blocks[other])))
+        rated = indexed.withColumn("residual", F.col("target"))
+        dealt = as_blocks(rated, F.col("user") % n_blocks["user"], n_blocks["user"], _RATING)
+        arranging = partial(least_squares.arrange, "user", "movie", n_blocks["movie"], least_pooled=least_pooled)
+        opened = _opened(hold(dealt.mapValues(arranging).mapValues(biases.begin)), n_blocks, opening)
+        blocks = {"user": hold(opened.mapValues(partial(least_squares.with_pools, n_blocks["movie"])))}
+        handed = deliver(blocks["user"].flatMap(partial(least_squares.hand_over, n_blocks["movie"])), n_blocks["movie"])
+        blocks["movie"] = hold(handed.mapValues(partial(least_squares.take_over, n_blocks["user"])))
 
         def receiving(side: str, messages: RDD) -> RDD:
             return deliver(messages, n_blocks[side], [blocks[side]])
@@ -164,28 +222,19 @@ def alternate(
     return stack(factors), table("ratings", "movie int, user int, user_bias double, target double")
 
 
-def solve(rows: DataFrame, n_factors: int, regularization: float, settings: Alternation, seed: int) -> Solution:
-    """Explain the ``target`` of stored rows by two biases and a product of factors, with an L2 weight per row.
+def solve(
+    rows: DataFrame, replicas: Replicas, n_factors: int, regularization: float, settings: Alternation
+) -> Solution:
+    """Explain the ``target`` of rows, read once, by two biases and a product of factors, with an L2 weight per row.
 
-    The rows also have ``user_id``, ``movie_id`` and a ``row_key`` that tells repeated pairs apart.
+    The rows also have both columns of :meth:`Replicas.of`, and a ``row_key`` that tells repeated pairs apart.
     """
-    n_ratings, level = rows.agg(F.count("*"), F.avg("target")).first()
-    replicas = _replicas(rows, settings.ratings_per_replica)
-    # The first biases shrink towards the targets' own mean, which both sides then share.
-    opening = _by_replica(rows, replicas, n_ratings // settings.ratings_per_replica).withColumns(
-        {"target": F.col("target") - level, "user_bias": F.lit(0.0)}
-    )
-    for _ in range(_OPENING_ROUNDS):
-        opening = _with_biases(opening, regularization, settings.prior_ratings)
-    residual = F.expr("target - user_bias - movie_bias")
-    restored = {"residual": residual, "target": F.col("target") + level, "user_bias": F.col("user_bias") + level / 2}
-    indexed = materialize(opening.withColumns(restored))
-
-    start = _starting_factors(of_type(replicas, "user"), n_ratings, n_factors, seed)
-    factors, left = alternate(indexed, start, n_ratings, n_factors, regularization, settings.n_rounds)
-    closing = materialize(_with_biases(left, regularization))
-    by_side = "stack(2, 'user', `user`, user_bias, 'movie', movie, movie_bias) AS (entity_type, id, bias)"
-    biases = closing.selectExpr(by_side).groupBy("entity_type", "id").agg(F.max("bias").alias("bias"))
-    fitted = replicas.withColumnRenamed("index", "id").join(biases, ["entity_type", "id"])
+    numbered, n_ratings, start = replicas
+    indexed = rows.select("target", *map(_replica_index, _SIDES))
+    opening = Opening(_OPENING_ROUNDS, regularization, settings.prior_ratings)
+    factors, left = alternate(indexed, start, n_ratings, n_factors, regularization, settings.n_rounds, opening)
+    closing = _closing_biases(left, regularization)
+    fitted = numbered.withColumnRenamed("index", "id").join(closing, ["entity_type", "id"])
     fitted = fitted.join(factors, ["entity_type", "id"]).withColumn("factors", F.col("features").cast("array<double>"))
-    return Solution(materialize(_averaged(fitted)), n_ratings, closing.agg(F.avg(residual**2)).first()[0])
+    (squared_error,) = closing.agg(F.sum("squared_error")).first()
+    return Solution(materialize(_averaged(fitted)), n_ratings, squared_error / n_ratings)

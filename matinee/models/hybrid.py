@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from matinee.functions.ratings import MAX_STARS, MIN_STARS
 from matinee.kernels.factors import FactorLearner
-from matinee.models.alternating import Alternation, solve
+from matinee.models.alternating import Alternation, prepare_replicas, solve
 from matinee.models.recommenders import CONTENT_WEIGHT, Content, HybridModel, ModelCard
 from matinee.models.sharded import ShardedTrainer, Sharding, examples_of
 from matinee.operators.features import of_type, popular_movies
 from matinee.operators.interactions import PAIR
-from matinee.operators.joins import hot_keys
+from matinee.operators.joins import broadcast_if_small, hot_keys, lookup
+from matinee.operators.profiles import with_content_score
 from matinee.operators.splits import mark_known
 from matinee.runtime.concurrency import together
 from matinee.runtime.scratch import materialize
@@ -123,7 +124,7 @@ def validate_pairs(model: HybridModel, ratings: DataFrame) -> DataFrame:
     guesses = {"squared_error": F.col("predicted"), "baseline_squared_error": model.card.global_mean}
     errors = {name: F.col("variance") + (F.col("mean") - guess) ** 2 for name, guess in guesses.items()}
     summed = {name: F.col("n_ratings") * error for name, error in errors.items()}
-    return model.predict(pairs).withColumns(summed).drop("mean", "variance")
+    return model.for_many_pairs().predict(pairs).withColumns(summed).drop("mean", "variance")
 
 
 def validation_errors(validated: DataFrame) -> dict[str, Any]:
@@ -146,18 +147,20 @@ def fit_hybrid(training: DataFrame, settings: HybridSettings = HybridSettings())
         raise ValueError(f"Unknown solver {settings.solver!r}; expected one of {SOLVERS}")
     fits = F.col("split") == "fit"
     fitting, validation = training.where(fits), training.where(~fits)
-    content, (mean,), hot_users = together(
+    alternates = settings.solver == "als"
+    content, (mean,), hot_users, replicas = together(
         training.sparkSession,
         Content.of(training, seen=fitting).stored,
         fitting.agg(F.avg("rating")).first,
         lambda: hot_keys(training, "user_id"),
+        lambda: alternates and prepare_replicas(fitting, settings.n_factors, settings.alternation, settings.seed),
     )
     if mean is None:
         raise ValueError("There are no rated rows to train on")
 
-    def examples(rows: DataFrame) -> DataFrame:
+    def examples(scored: DataFrame, *kept: str) -> DataFrame:
         offset = mean + settings.content_weight * F.col("content_score")
-        return materialize(examples_of(content.score(rows, hot_users), F.array(offset), fits))
+        return examples_of(scored, F.array(offset), fits, *kept)
 
     def assembled(parameters: DataFrame, *of_solver: str) -> HybridModel:
         recorded = ("n_factors", "regularization", "content_weight", *of_solver)
@@ -170,14 +173,18 @@ def fit_hybrid(training: DataFrame, settings: HybridSettings = HybridSettings())
             content_weight=settings.content_weight,
         )
 
-    if settings.solver == "sgd":
+    if not alternates:
         known = mark_known(validation, fitting, hot_users).where("known").drop("known")
-        parameters, history = _by_descent(examples(fitting.unionByName(known)), mean, settings)
+        stored = materialize(examples(content.score(fitting.unionByName(known), hot_users)))
+        parameters, history = _by_descent(stored, mean, settings)
         return HybridFit(assembled(parameters, "learning_rate"), history)
 
-    began, targets = time.monotonic(), examples(fitting).selectExpr(*PAIR, "rating - inputs[0] AS target", "row_key")
+    began, (users, movies) = time.monotonic(), content.attach(replicas.of("user"), replicas.of("movie"))
+    movies = broadcast_if_small(materialize(movies))
+    scored = with_content_score(lookup(lookup(fitting, users, "user_id", hot=hot_users), movies, "movie_id"))
+    targets = examples(scored, "user_replicas", "movie_replicas").withColumn("target", F.expr("rating - inputs[0]"))
     parameters, n_fit, error = solve(
-        targets, settings.n_factors, settings.regularization, settings.alternation, settings.seed
+        targets, replicas, settings.n_factors, settings.regularization, settings.alternation
     )
     model, seconds = assembled(parameters), time.monotonic() - began
     outcome = {"epoch": settings.alternation.n_rounds, "n_fit": n_fit, "train_rmse": _root(error), "seconds": seconds}

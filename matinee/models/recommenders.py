@@ -3,21 +3,28 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.numbers import dot
+from matinee.functions.numbers import compiled_dot
 from matinee.functions.ratings import clip_to_scale
 from matinee.kernels.ranking import GENRE_WEIGHT, POPULARITY_WEIGHT, QUALITY_WEIGHT, FactorRanker, HybridRanker
 from matinee.models.ranking import MOVIES_PER_BLOCK, TIMES, Catalogue, ScoreBound, approximate_catalogue
-from matinee.operators.interactions import PAIR, with_both_ids
+from matinee.operators.interactions import PAIR, with_both_ids, with_genre_list
 from matinee.operators.joins import HotKeys, broadcast_if_small, lookup, side_by_side, stack
 from matinee.operators.ordering import leaders
-from matinee.operators.profiles import as_taste, as_traits, movie_features, user_profiles, with_content_score
+from matinee.operators.profiles import (
+    as_taste,
+    as_traits,
+    earliest_rows,
+    movie_features,
+    user_profiles,
+    with_content_score,
+)
 from matinee.operators.requests import DEFAULT_LIST_LENGTH
 from matinee.runtime.concurrency import together
 from matinee.runtime.frames import records
@@ -51,7 +58,8 @@ class Recommender(ABC):
     """``users`` and ``movies`` hold an id, ``bias`` and ``factors``; ``popular`` ranks and scores movies.
 
     A ``long_lived`` model stores what it knows about its users on first use, which pays if it answers many batches.
-    A model that was loaded with some tables ``lacking`` refuses the work that needs them.
+    A model that was loaded with some tables ``lacking`` refuses the work that needs them. One that is known to have
+    ``few_movies`` broadcasts them to the pairs that it rates, and products of ``compiled_factors`` are written out.
     """
 
     card: ModelCard
@@ -61,6 +69,8 @@ class Recommender(ABC):
     movies_per_block: int = MOVIES_PER_BLOCK
     long_lived: bool = False
     lacking: tuple[str, ...] = ()
+    few_movies: bool = False
+    compiled_factors: int | None = None
 
     def _require(self, *tables: str) -> None:
         if missing := [name for name in tables if name in self.lacking]:
@@ -104,9 +114,19 @@ class Recommender(ABC):
 
     def _scored(self, pairs: DataFrame, users: DataFrame, movies: DataFrame, hot_users: HotKeys | None) -> DataFrame:
         """Join the parameters to the pairs and add the unclipped ``_score``, which is null for an unknown id."""
-        score = self.card.global_mean + F.expr("_user_bias + _movie_bias") + dot("_user_factors", "_movie_factors")
+        product = compiled_dot("_user_factors", "_movie_factors", self.compiled_factors)
+        score = self.card.global_mean + F.expr("_user_bias + _movie_bias") + product
+        movies = F.broadcast(movies) if self.few_movies else movies
         return lookup(lookup(pairs, users, "user_id", hot=hot_users), movies, "movie_id").withColumn("_score", score)
 
+    def for_many_pairs(self) -> Recommender:
+        """The same model, slower to plan and faster per pair. Its movies are counted now.
+
+        If they fit one block, no pair is shuffled again with its user's factors on board.
+        """
+        few_movies = self.movies.count() <= self.movies_per_block
+        return replace(self, few_movies=few_movies, compiled_factors=self.card.hyperparams.get("n_factors"))
+
     def predict(self, pairs: DataFrame, *details: str, hot_users: HotKeys | None = None) -> DataFrame:
         """Add ``predicted`` stars and whether both ids are ``known``. If not, or for NaN, the mean is predicted.
 
@@ -218,7 +238,11 @@ class Content:
 
     def stored(self) -> Content:
         """Compute profiles and features once, for work that reads them several times."""
-        steps = (partial(materialize, table) for table in (self.profiles, self.features))
+        rows = self.interactions
+        steps = (
+            lambda: materialize(self.profiles if rows is None else user_profiles(with_genre_list(rows))),
+            lambda: materialize(self.features if rows is None else movie_features(earliest_rows(rows))),
+        )
         return Content(*together(self.seen.sparkSession, *steps), self.seen)
 
     def score(self, pairs: DataFrame, hot_users: HotKeys | None = None) -> DataFrame:
@@ -226,6 +250,11 @@ class Content:
         with_taste = lookup(pairs, as_taste(self.profiles), "user_id", hot=hot_users)
         return with_content_score(lookup(with_taste, as_traits(self.features), "movie_id"))
 
+    def attach(self, users: DataFrame, movies: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Give users their taste and movies their traits, so that pairs need only one join to either side."""
+        with_taste = users.join(as_taste(self.profiles), "user_id", "left")
+        return with_taste, movies.join(as_traits(self.features), "movie_id", "left")
+
 
 @dataclass(frozen=True, kw_only=True)
 class HybridModel(Recommender):
@@ -285,9 +314,7 @@ class HybridModel(Recommender):
 
     def _scored(self, pairs: DataFrame, users: DataFrame, movies: DataFrame, hot_users: HotKeys | None) -> DataFrame:
         self._require("profiles", "features")
-        users = users.join(as_taste(self.content.profiles), "user_id", "left")
-        movies = movies.join(as_traits(self.content.features), "movie_id", "left")
-        scored = with_content_score(super()._scored(pairs, users, movies, hot_users))
+        scored = with_content_score(super()._scored(pairs, *self.content.attach(users, movies), hot_users))
         return scored.withColumn("_score", F.col("_score") + self.content_weight * F.col("content_score"))
 
     def explain(self, pairs: DataFrame) -> DataFrame:

@@ -55,12 +55,11 @@ class Epoch:
     seconds: float | None = None
 
 
-def examples_of(rows: DataFrame, inputs: Column, fits: Column) -> DataFrame:
+def examples_of(rows: DataFrame, inputs: Column, fits: Column, *kept: str) -> DataFrame:
     """Rated rows as examples. Those that do not fit validate; their user and movie must occur in ones that do."""
     row_key = F.xxhash64(*PAIR, "ts", *file_order(rows))
-    return rows.select(
-        *PAIR, "rating", inputs.cast("array<float>").alias("inputs"), fits.alias("fits"), row_key.alias("row_key")
-    )
+    added = inputs.cast("array<float>").alias("inputs"), fits.alias("fits"), row_key.alias("row_key")
+    return rows.select(*PAIR, "rating", *added, *kept)
 
 
 def assign_shards(examples: DataFrame, n_rows: int, n_shards: int) -> DataFrame:

@@ -96,6 +96,10 @@ def save_model(model: Recommender, path: str) -> None:
     storage.write_json(spark, storage.join(path, _EMPTY_PARTS), _without_folder(spark, path, tables))
 
 
+def _read_part(spark: SparkSession, path: str, name: str) -> DataFrame:
+    return read_or_empty(spark, storage.join(path, f"part={name}"), PART_SCHEMAS[name])
+
+
 def load_model(spark: SparkSession, path: str) -> Recommender:
     """Read a saved model. Only its card is fetched; the tables stay where they are.
 
@@ -107,7 +111,7 @@ def load_model(spark: SparkSession, path: str) -> Recommender:
     card = _card(row["card"])
 
     def read(*names: str) -> dict[str, DataFrame]:
-        return {name: read_or_empty(spark, storage.join(path, f"part={name}"), PART_SCHEMAS[name]) for name in names}
+        return {name: _read_part(spark, path, name) for name in names}
 
     common = read("users", "movies", "popular")
     if card.model_type == "svd":
@@ -125,7 +129,7 @@ def load_model(spark: SparkSession, path: str) -> Recommender:
 def verify_model(spark: SparkSession, path: str) -> bool:
     """Whether a model loads, every value of it can be read, and it has at least one user and one movie."""
     try:
-        tables = load_model(spark, path).tables()
+        tables = {name: _read_part(spark, path, name) for name in load_model(spark, path).tables()}
         digests = [table.selectExpr(f"'{name}' AS part", "xxhash64(*) AS digest") for name, table in tables.items()]
         readable = {part for part, _ in stack(digests).groupBy("part").agg(F.bit_xor("digest")).collect()}
     except (FileNotFoundError, ValueError, PySparkException, Py4JJavaError) as failure:

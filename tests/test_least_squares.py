@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -89,6 +90,53 @@ def test_a_user_with_few_ratings_takes_only_as_many_equations(monkeypatch):
     assert factors.tolist() == [[0.25] * 3 + [0] * 97] * 50
 
 
+def test_a_popular_movie_gets_one_set_of_sums_instead_of_its_raters_factors():
+    rows = np.array([(user, 0, 1) for user in range(5000)] + [(7, 1, 1)], alternating._RATING)
+    users = least_squares.with_pools(2, least_squares.arrange("user", "movie", 2, {"rows": rows}, least_pooled=400))
+    sent = dict(least_squares.send(users | {"factors": np.ones((5000, 10), np.float32)}))
+    assert len(pickle.dumps(sent)) < 1000
+    handed = dict(least_squares.hand_over(2, (0, users)))
+    popular = least_squares.take_over(1, ({}, [handed[0]]))
+    assert popular["counts"].tolist() == [0]
+    np.testing.assert_allclose(least_squares.solve(10, 10.0, (popular, [sent[0]]))["factors"], [[0.05] * 10])
+
+
+@pytest.mark.parametrize("least_pooled", [1, 6, 1000])
+def test_biases_and_factors_solve_their_equations_however_many_movies_are_pooled(spark, monkeypatch, least_pooled):
+    monkeypatch.setattr(alternating, "_RATINGS_WORTH_A_TASK", 200)
+    monkeypatch.setattr(alternating, "_POOLED_RATINGS_PER_FACTOR", 0)
+    monkeypatch.setattr(alternating, "_RATINGS_WORTH_A_POOL", least_pooled)
+    draw = np.random.default_rng(1)
+    users, movies = (np.unique(draw.geometric(share, 600), return_inverse=True)[1] for share in (0.03, 0.08))
+    targets, user_factors = draw.normal(1, size=600), draw.normal(size=(users.max() + 1, 4))
+    indexed = frame(spark, "user int, movie int, target double", list(zip(users.tolist(), movies.tolist(), targets)))
+    start = frame(spark, "id int, features array<float>", list(enumerate(user_factors.tolist())))
+    factors, left = alternating.alternate(indexed, start, 600, 4, 0.05, 2, alternating.Opening(2, 0.05, 2.0))
+
+    def means(own, errors, prior):
+        return (np.bincount(own, errors) / (np.bincount(own) * 1.05 + prior))[own]
+
+    def ridge(own, met):
+        systems = ((met[own == one], residuals[own == one]) for one in range(own.max() + 1))
+        return np.array([np.linalg.solve(x.T @ x + 0.05 * len(x) * np.eye(4), x.T @ y) for x, y in systems])
+
+    centred, user_bias = targets - targets.mean(), 0
+    for _ in range(2):
+        movie_bias = means(movies, centred - user_bias, 2)
+        user_bias = means(users, centred - movie_bias, 2)
+    residuals = centred - user_bias - movie_bias
+    for _ in range(2):
+        movie_factors = ridge(movies, user_factors[users])
+        user_factors = ridge(users, movie_factors[movies])
+    found = [row for *_, row in rows_of(factors, "entity_type", "id", "features")]
+    np.testing.assert_allclose(found, [*movie_factors, *user_factors], atol=1e-5)
+
+    rest = targets - (user_factors[users] * movie_factors[movies]).sum(axis=1)
+    rest -= means(movies, rest - user_bias - targets.mean() / 2, 0)
+    (error,) = alternating._closing_biases(left, 0.05).selectExpr("sum(squared_error)").first()
+    assert error == pytest.approx(((rest - means(users, rest, 0)) ** 2).sum())
+
+
 @pytest.mark.parametrize("n_ratings", [500_000, 5_000_000, 500_000_000])
 def test_blocks_of_users_keep_every_core_busy_and_all_blocks_stay_small(n_ratings):
     counts = alternating._block_counts(n_ratings, cores=12)
