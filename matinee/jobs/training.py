@@ -85,7 +85,8 @@ def train(
     interactions = conform(table)
     order = time_order(interactions) if time_column(table) else splits.random_order(interactions)
     split = splits.split_rows if model_type == "svd" else splits.split_with_validation
-    labelled = materialize(split(rated_rows(interactions), test_share, order))
+    # A split is a fixed condition, so each step can read just its own columns from the files.
+    labelled = split(rated_rows(interactions), test_share, order)
     training = labelled.where(F.col("split") != "test")
     if training.isEmpty():
         raise ValueError(f"{data_path} has too few rated rows to train on")

@@ -38,7 +38,7 @@ def rating_errors(model: Recommender, ratings: DataFrame) -> DataFrame:
     def rmse(predicted: Column) -> Column:
         return F.sqrt(F.avg((predicted - F.col("rating")) ** 2))
 
-    return model.predict(ratings.select(*PAIR, "rating"), hot_users=hot_keys(ratings, "user_id")).agg(
+    return model.for_many_pairs().predict(ratings.select(*PAIR, "rating"), hot_users=hot_keys(ratings, "user_id")).agg(
         F.count("*").alias("n_test"),
         rmse(F.col("predicted")).alias("rmse"),
         rmse(F.lit(model.card.global_mean)).alias("baseline_rmse"),

@@ -129,7 +129,9 @@ def validate_pairs(model: HybridModel, ratings: DataFrame) -> DataFrame:
 
 def validation_errors(validated: DataFrame) -> dict[str, Any]:
     """The number of the known pairs' ratings, and the root mean squared errors over them."""
-    errors = validated.where("known").selectExpr(
+    # Spark would push a filter on ``known`` below the prediction, and so compute every score twice.
+    names = ("n_ratings", "squared_error", "baseline_squared_error")
+    errors = validated.select(*(F.when(F.col("known"), F.col(name)).alias(name) for name in names)).selectExpr(
         "zeroifnull(sum(n_ratings)) AS n_validation",
         "sqrt(sum(squared_error) / sum(n_ratings)) AS validation_rmse",
         "sqrt(sum(baseline_squared_error) / sum(n_ratings)) AS baseline_rmse",
